@@ -1,0 +1,41 @@
+"""Random start values that depend only on a seed and the sample's id.
+
+``rand()`` would change with the partitioning and whenever a lost task is run again.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The increment and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+_INCREMENT = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def _mix(bits: np.ndarray) -> np.ndarray:
+    bits = (bits ^ (bits >> np.uint64(30))) * _MULTIPLIERS[0]
+    bits = (bits ^ (bits >> np.uint64(27))) * _MULTIPLIERS[1]
+    return bits ^ (bits >> np.uint64(31))
+
+
+def uniform_rows(sample_ids: np.ndarray, width: int, seed: int, stream: int) -> np.ndarray:
+    """``width`` values uniform on [0, 1) per id. Different streams are independent."""
+    salt = _mix(_mix(np.array([seed % 2**64], np.uint64) + _INCREMENT) + np.uint64(stream))
+    origins = _mix(sample_ids.astype(np.uint64) * _INCREMENT + salt)
+    steps = np.arange(1, width + 1, dtype=np.uint64) * _INCREMENT
+    return (_mix(origins[:, None] + steps) >> np.uint64(11)) * 2.0**-53
+
+
+def portable_uniform(sample_id: Column, width: int, seed: int, name: str) -> Column:
+    """Like :func:`uniform_rows` but slower, and reproducible by any engine that has MD5.
+
+    Element ``j`` is the first 32 bits of the digest of ``seed:name:id:j``, divided by 2^32.
+    """
+
+    def element(position: Column) -> Column:
+        digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:{name}"), sample_id, position))
+        return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2.0**32
+
+    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), element)
