@@ -10,14 +10,11 @@ Matrices have one row per sample. ``projection`` always means ``W a``, a layer's
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
 ACTIVATIONS = ("relu", "sigmoid")
 
-# Singular values of a layer's input below this share of the largest count as zero.
-SINGULAR_CUTOFF = 1e-6
+NEWTON_STEPS = 2
 
 
 def activate(values: np.ndarray, activation: str) -> np.ndarray:
@@ -28,31 +25,6 @@ def activate(values: np.ndarray, activation: str) -> np.ndarray:
         return 1.0 / (1.0 + np.exp(-values))
 
 
-class InputBasis(NamedTuple):
-    """The directions that a layer's inputs span, and the sum of squares along each."""
-
-    directions: np.ndarray
-    energies: np.ndarray
-
-    @classmethod
-    def of(cls, gram: np.ndarray) -> InputBasis:
-        """From ``gram``, the sum over samples of ``a a^T``. Energies come in ascending order."""
-        if not np.isfinite(gram).all():
-            raise FloatingPointError("a layer's inputs are not finite")
-        live = np.flatnonzero(gram.diagonal() > 0)
-        energies, live_directions = np.linalg.eigh(gram[np.ix_(live, live)])
-        kept = energies >= SINGULAR_CUTOFF**2 * energies.max(initial=0.0)
-        directions = np.zeros((len(gram), np.count_nonzero(kept)))
-        directions[live] = live_directions[:, kept]
-        return cls(directions, energies[kept])
-
-    def fit(self, cross: np.ndarray) -> np.ndarray:
-        """The minimum-norm least-squares weights, given the sum over samples of ``z a^T``."""
-        if not np.isfinite(cross).all():
-            raise FloatingPointError("a layer's outputs are not finite")
-        return (cross @ self.directions / self.energies) @ self.directions.T
-
-
 class ActivationUpdate:
     """Activations that best agree with their own pre-activations and with the next layer's.
 
@@ -78,7 +50,7 @@ def hidden_update(
     """Per element, the cheaper of a non-negative and a non-positive candidate; the first on ties.
 
     The candidates are the exact minimisers on either side of ReLU's kink. The sigmoid has no
-    closed form and chooses between the same two.
+    closed form and chooses between the same two; see :func:`newton_hidden_update`.
     """
     upper = activations * (gamma / (gamma + beta))
     upper += projection * (beta / (gamma + beta))
@@ -95,6 +67,23 @@ def hidden_update(
     return np.where(cost(upper) <= cost(lower), upper, lower)
 
 
+def newton_hidden_update(
+    activations: np.ndarray, projection: np.ndarray, beta: float, gamma: float
+) -> np.ndarray:
+    """The sigmoid's own minimiser of the same cost, by Gauss-Newton steps from the projection.
+
+    ReLU's candidates pull a sigmoid unit towards ``z = h(z)`` whatever its input, and so wear away
+    what the layer has learned. This update leaves a unit that meets its constraints where it is.
+    """
+    estimate = projection
+    for _ in range(NEWTON_STEPS):
+        activated = activate(estimate, "sigmoid")
+        slope = activated * (1.0 - activated)
+        pull = gamma * slope * (activations - activated) + beta * (projection - estimate)
+        estimate = estimate + pull / (gamma * slope * slope + beta)
+    return estimate
+
+
 def output_update(
     targets: np.ndarray, multiplier: np.ndarray, projection: np.ndarray, beta: float
 ) -> np.ndarray:

@@ -1,51 +1,46 @@
-"""Element-wise sums of large arrays by key: partial in each task, then merged in a tree."""
+"""Merging the partial totals of tasks, which are rows of ``<keys>, term, total``."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradfree.functions.batches import to_matrix, to_vectors
+from gradfree.functions.batches import to_vectors
+from gradfree.functions.moments import Totals
 from gradfree.session import ship_package
 
 FAN_IN = 256
 
 
-class Totals(dict):
-    """Running sums of arrays, by name."""
+def read_totals(batches: Iterable[pa.RecordBatch]) -> Totals:
+    """Rows of ``term, total``, merged by term."""
+    totals = Totals()
+    for batch in batches:
+        for term, total in zip(batch["term"].to_pylist(), batch["total"]):
+            totals.add(term, total.values.to_numpy())
+    return totals
 
-    def add(self, name: object, values: np.ndarray) -> None:
-        if name in self:
-            self[name] += values
-        else:
-            self[name] = np.array(values, np.float64)
 
+def merge_totals(partials: DataFrame, keys: Sequence[str], fan_in: int | None = None) -> DataFrame:
+    """One row per key and term; with ``fan_in``, one for each so many neighbouring partitions.
 
-def sum_vectors(partials: DataFrame, keys: Sequence[str], fan_in: int | None = FAN_IN) -> DataFrame:
-    """One row per key, in which every other column is the element-wise sum of its arrays.
-
-    Neighbouring partitions are merged ``fan_in`` at a time first, so that no task has to add up
-    the partial sums of a whole large table. ``None`` skips that level.
+    Merging neighbours first means that no task has to read the partial totals of a whole large
+    table. A task holds one total at a time, however many rows it merges.
     """
     ship_package(partials.sparkSession)
-    columns = partials.columns
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = Totals()
-        for batch in batches:
-            for name in columns:
-                if name not in keys:
-                    totals.add(name, to_matrix(batch[name]).sum(axis=0, keepdims=True))
-        yield pa.record_batch(
-            {name: batch[name][:1] if name in keys else to_vectors(totals[name]) for name in columns}
-        )
-
     schema = partials.schema
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        (total,) = read_totals(chain([first], batches)).values()
+        row = {name: first[name][:1] for name in schema.names}
+        yield pa.record_batch(row | {"total": to_vectors(total[None])})
+
     if fan_in:
         lanes = partials.withColumn("lane", F.floor(F.spark_partition_id() / fan_in))
-        partials = lanes.groupBy(*keys, "lane").applyInArrow(add_up, schema)
-    return partials.groupBy(*keys).applyInArrow(add_up, schema)
+        return lanes.groupBy(*keys, "term", "lane").applyInArrow(merge, schema)
+    return partials.groupBy(*keys, "term").applyInArrow(merge, schema)

@@ -117,10 +117,14 @@ def image_networks(spark: SparkSession, data_dir: str) -> dict[str, Network]:
 
 
 def stopped_runs(spark: SparkSession, data_dir: str) -> dict[str, Run]:
-    """The saved runs that have per-sample state."""
+    """The saved runs that have per-sample state.
+
+    Saved state can hold extreme values and nearly copied units, so they go on with the QR solver.
+    """
     with_state = read_table(spark, data_dir, "sample_states").select("network").distinct()
     described = read_table(spark, data_dir, "networks").join(with_state, "network", "semi")
-    return load_catalogue(described, read_table(spark, data_dir, "network_weights"))
+    runs = load_catalogue(described, read_table(spark, data_dir, "network_weights"))
+    return {name: run.with_settings(solver="qr") for name, run in runs.items()}
 
 
 def epoch_network(spark: SparkSession, data_dir: str, epoch: int) -> Network:

@@ -26,7 +26,9 @@ from gradfree.settings import DEFAULT_SEED
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one least-squares layer from pixels to digits: the baseline that a network must beat."""
     pairs = _training_pairs(image_samples(spark, data_dir, TRAIN), IMAGE_PIXELS)
-    fitted = least_squares.weight_update(pairs, "features", "target", input_divisor=MAX_GREY)
+    fitted = least_squares.weight_update(
+        pairs, "features", "target", solver="normal", input_divisor=MAX_GREY
+    )
     rows = sorted(collect_small(fitted, max_rows=N_DIGITS))
     layer = Network((np.array([row.weights for row in rows]),), input_divisor=MAX_GREY)
     judged = judge(labelled_deliveries(spark, data_dir), layer)

@@ -6,8 +6,10 @@ import configparser
 import math
 from dataclasses import dataclass
 
+from gradfree.functions.moments import SOLVERS
 from gradfree.functions.updates import ACTIVATIONS
 
+HIDDEN_RULES = ("candidates", "newton")
 MULTIPLIER_RULES = ("replace", "accumulate")
 
 DEFAULT_BEST_LOSS = 9999.0
@@ -38,9 +40,13 @@ class Settings:
         patience: Stop once more than this many epochs in a row have not lowered the validation
             loss. ``None`` runs all epochs.
         initial_best_loss: The validation loss that the first epoch has to beat.
+        hidden_rule: How hidden pre-activations are updated: by the cheaper of two ``candidates``,
+            which is exact for ReLU, or by ``newton`` steps, with which a sigmoid learns far better.
         multiplier_rule: Whether an epoch's output residual replaces the Lagrange multiplier
             (``replace``) or is added to it, as in the textbook method (``accumulate``).
         multiplier_start: The multiplier of a random start.
+        solver: ``normal`` equations, or the slower ``qr``, which stays accurate where a layer's
+            inputs are nearly dependent.
         input_divisor: Features are divided by this; 255 for grey values.
         seed: Decides the random start, together with each sample's id.
     """
@@ -53,8 +59,10 @@ class Settings:
     max_epochs: int = DEFAULT_MAX_EPOCHS
     patience: int | None = None
     initial_best_loss: float = DEFAULT_BEST_LOSS
+    hidden_rule: str = "candidates"
     multiplier_rule: str = "replace"
     multiplier_start: float = 1.0
+    solver: str = "normal"
     input_divisor: float = 1.0
     seed: int = DEFAULT_SEED
 
@@ -71,10 +79,15 @@ class Settings:
             "max_epochs must not be negative": self.max_epochs >= 0,
             "patience must not be negative": self.patience is None or self.patience >= 0,
             "initial_best_loss must be a number": not math.isnan(self.initial_best_loss),
+            f"hidden_rule must be one of {HIDDEN_RULES}": self.hidden_rule in HIDDEN_RULES,
+            "newton steps need the sigmoid": (
+                self.hidden_rule != "newton" or self.activation == "sigmoid"
+            ),
             f"multiplier_rule must be one of {MULTIPLIER_RULES}": (
                 self.multiplier_rule in MULTIPLIER_RULES
             ),
             "multiplier_start must be finite": math.isfinite(self.multiplier_start),
+            f"solver must be one of {SOLVERS}": self.solver in SOLVERS,
             "input_divisor must be finite and above 0": 0 < self.input_divisor < math.inf,
         }
         broken = [rule for rule, holds in rules.items() if not holds]
@@ -95,7 +108,14 @@ _REQUIRED_KEYS = {
     "initial_best_loss": float,
     "patience": int,
 }
-_OPTIONAL_KEYS = {"partitions": int, "seed": int, "multiplier_rule": str}
+_OPTIONAL_KEYS = {
+    "partitions": int,
+    "seed": int,
+    "hidden_rule": str,
+    "multiplier_rule": str,
+    "multiplier_start": float,
+    "solver": str,
+}
 
 # Other spellings that existing properties files use, and keys of theirs that need no effect here:
 # the number of samples is counted, and curves go to the output folder.
@@ -129,8 +149,7 @@ def parse_settings(text: str) -> tuple[Settings, int | None]:
         max_epochs=values["max_epochs"],
         patience=values["patience"],
         initial_best_loss=values["initial_best_loss"],
-        multiplier_rule=values.get("multiplier_rule", "replace"),
-        seed=values.get("seed", DEFAULT_SEED),
+        **{key: values[key] for key in _OPTIONAL_KEYS if key in values and key != "partitions"},
     )
     return settings, values.get("partitions")
 

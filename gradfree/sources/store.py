@@ -60,15 +60,17 @@ class Commit(Snapshot):
         return self._write(table, rows, partition_by, kept=[])
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table, and return just them as stored."""
+        """Add ``rows`` to the table, and return what this commit has added to it."""
         kept = self.tables[table]["versions"] if table in self else []
         return self._write(table, rows, partition_by, kept)
 
     def _write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], kept: list[int]
     ) -> DataFrame:
-        rows.write.partitionBy(*partition_by).parquet(self._folder(table, self.version))
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "versions": [*kept, self.version]}
+        writer = rows.write.mode("append" if self.version in kept else "errorifexists")
+        writer.partitionBy(*partition_by).parquet(self._folder(table, self.version))
+        versions = sorted({*kept, self.version})
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "versions": versions}
         return self._scan(table, [self.version])
 
 

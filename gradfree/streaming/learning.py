@@ -6,30 +6,32 @@ widths. Sums and weights are published in one commit per micro-batch.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gradfree.digits import TRAIN
+from gradfree.functions.moments import Totals
 from gradfree.operators.least_squares import moments, solve_moments, with_zero_sample
-from gradfree.operators.totals import sum_vectors
+from gradfree.operators.samples import held
+from gradfree.operators.totals import merge_totals, read_totals
 from gradfree.run import Run
 from gradfree.settings import Settings
-from gradfree.sources.networks import load_runs, save_runs
+from gradfree.sources.networks import MODEL, load_runs, save_runs
 from gradfree.sources.store import Commit, Store
 from gradfree.streaming.delivery import Trigger, commit_batches, first_deliveries
 from gradfree.training.saving import HISTORY_TABLE
-from gradfree.training.sweep import Sums, forward_start, random_start
+from gradfree.training.sweep import forward_start
 from gradfree.training.trainer import Trainer, history_table, sample_columns
 
 LAYER_TABLE = "layer_weights"
-ONLINE_RUN = "online"
 
 EPOCHS_PER_UPDATE = 10
+FOUNDING_SAMPLES_PER_UNIT = 16
 
 _MOMENTS_TABLE = "moments"
+_WAITING_TABLE = "waiting_samples"
 
 
 def track_least_squares(
@@ -39,10 +41,11 @@ def track_least_squares(
 
     def refit(new: DataFrame, commit: Commit) -> None:
         shaped = with_zero_sample(new, features=n_inputs, target=n_outputs)
-        summed = moments(shaped, "features", "target")
+        summaries = moments(shaped, "features", "target")
         if _MOMENTS_TABLE in commit:
-            summed = sum_vectors(summed.unionByName(commit.read(_MOMENTS_TABLE)), [], fan_in=None)
-        commit.replace(LAYER_TABLE, solve_moments(commit.replace(_MOMENTS_TABLE, summed)))
+            summaries = summaries.unionByName(commit.read(_MOMENTS_TABLE))
+        merged = commit.replace(_MOMENTS_TABLE, merge_totals(summaries, ["n_inputs"]))
+        commit.replace(LAYER_TABLE, solve_moments(merged))
 
     distinct = first_deliveries(samples.select("sample_id", "features", "target"), "sample_id")
     return commit_batches(distinct, store, refit, trigger)
@@ -58,46 +61,56 @@ def train_online(
 ) -> StreamingQuery:
     """Train one network on a stream of samples, publishing weights after every micro-batch.
 
-    The first training samples get a whole run from a random start. Later ones start from the
-    published network's forward pass and are swept ``epochs_per_update`` times. Every refit also
-    counts the sums that earlier samples left behind, so a small or one-sided micro-batch cannot
-    overturn what many samples have taught. ``retention`` below 1 fades those sums with each
-    update, to follow data that drifts.
+    The first samples found the network, in a whole run from a random start. Later ones start from
+    its forward pass and are swept ``epochs_per_update`` times. Every refit also counts the sums
+    that earlier samples left behind, so a small or one-sided micro-batch cannot overturn what many
+    samples have taught. ``retention`` below 1 fades those sums with each update, to follow drift.
+
+    A network founded on a handful of samples would never recover from them. So until a few for
+    each unit have arrived, they are kept, and each update publishes a provisional run on them all.
 
     The ``history`` table reports each update's epochs on that update's samples, by ``split``.
     """
     if not 0 <= retention <= 1:
         raise ValueError("retention must be between 0 and 1")
+    fresh = Run.start(settings).with_settings(patience=None)
+
+    def found(new: DataFrame, commit: Commit) -> Trainer:
+        if _WAITING_TABLE in commit:
+            new = new.unionByName(commit.read(_WAITING_TABLE))
+        with held(new), Trainer(new, {MODEL: fresh}) as trainer:
+            report = trainer.finish().final_reports()[MODEL].get(TRAIN)
+            if report and report.n >= FOUNDING_SAMPLES_PER_UNIT * max(settings.layers):
+                _save_memory(commit, trainer.moments(MODEL))
+            else:
+                commit.replace(_WAITING_TABLE, new.where(F.col("split") == TRAIN))
+        return trainer
+
+    def refine(new: DataFrame, commit: Commit) -> Trainer:
+        published = load_runs(commit)[MODEL]
+        runs = {MODEL: published.with_settings(max_epochs=published.epochs_done + epochs_per_update)}
+        memory = {MODEL: _load_memory(commit).weighted(retention)}
+        with Trainer(new, runs, start=forward_start, memory=memory) as trainer:
+            if any(report.split == TRAIN for report in trainer.start_reports):
+                trainer.finish()
+                _save_memory(commit, trainer.moments(MODEL))
+        return trainer
 
     def update(new: DataFrame, commit: Commit) -> None:
-        run, start, memory = Run.start(settings), random_start, _load_memory(commit, retention)
-        if memory:
-            published = load_runs(commit)[ONLINE_RUN]
-            further = replace(published.settings, max_epochs=published.epochs_done + epochs_per_update)
-            run, start = replace(published, settings=further), forward_start
-        runs = {ONLINE_RUN: run.with_settings(patience=None)}
-        with Trainer(new, runs, start=start, memory={ONLINE_RUN: memory}) as trainer:
-            trainer.finish()
-            save_runs(commit, trainer.runs)
-            _save_memory(commit, trainer.moments(ONLINE_RUN))
+        trainer = refine(new, commit) if _MOMENTS_TABLE in commit else found(new, commit)
+        save_runs(commit, trainer.runs)
         history = history_table(store.spark, trainer.reports)
-        commit.append(HISTORY_TABLE, history.withColumn("update", F.lit(commit.notes["batch_id"] + 1)))
+        number = F.lit(commit.notes["batch_id"] + 1)
+        commit.append(HISTORY_TABLE, history.withColumn("update", number))
 
     distinct = first_deliveries(samples.select("split", *sample_columns(samples)), "sample_id")
     return commit_batches(distinct, store, update, trigger)
 
 
-def _load_memory(commit: Commit, retention: float) -> Sums:
-    """The faded sums of all earlier training samples; empty if there have been none."""
-    if _MOMENTS_TABLE not in commit:
-        return {}
-    terms, totals = commit.read(_MOMENTS_TABLE).toArrow().columns
-    sums = {term.as_py(): total.values.to_numpy() for term, total in zip(terms, totals)}
-    if not any(total.any() for total in sums.values()):
-        return {}
-    return {term: retention * total for term, total in sums.items()}
+def _load_memory(commit: Commit) -> Totals:
+    return read_totals(commit.read(_MOMENTS_TABLE).toArrow().to_batches())
 
 
-def _save_memory(commit: Commit, sums: Sums) -> None:
-    table = pa.table({"term": list(sums), "total": [total.ravel() for total in sums.values()]})
+def _save_memory(commit: Commit, sums: Totals) -> None:
+    table = pa.table({"term": list(sums), "total": list(sums.values())})
     commit.replace(_MOMENTS_TABLE, commit.spark.createDataFrame(table).coalesce(1))

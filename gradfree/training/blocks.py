@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gradfree.functions.batches import Batches, to_vectors
-from gradfree.operators.totals import Totals
+from gradfree.functions.moments import Totals
 from gradfree.run import Run
 
 BLOCK_BYTES = 2**19
@@ -99,9 +99,7 @@ def read_blocks(batches: Batches, runs: Mapping[str, Run]) -> Iterator[Block]:
 def totals_to_batches(run: str, totals: Totals) -> Batches:
     """A task's partial sums for one run as rows of :data:`PASS_SCHEMA`."""
     for term, total in totals.items():
-        yield _row(
-            run=_as_string(run), term=_as_string(term), total=to_vectors(total.reshape(1, -1))
-        )
+        yield _row(run=_as_string(run), term=_as_string(term), total=to_vectors(total[None]))
 
 
 def sample_bytes(layers: Sequence[int]) -> int:

@@ -12,7 +12,7 @@ pre-activation. So the same numbers result from two alternating halves:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -21,24 +21,23 @@ import pyarrow as pa
 
 from gradfree.digits import TRAIN, VALIDATION
 from gradfree.functions.batches import one_hot_rows, slices, to_matrix
+from gradfree.functions.moments import InputBasis, Totals
 from gradfree.functions.starts import uniform_rows
 from gradfree.functions.updates import (
     ActivationUpdate,
-    InputBasis,
     hidden_update,
     multiplier_step,
+    newton_hidden_update,
     output_update,
 )
-from gradfree.operators.totals import Totals
 from gradfree.training.blocks import Block, block_rows, narrowest
 from gradfree.run import Run
 
-Sums = Mapping[str, np.ndarray]
-
 # Gives training samples their first pre-activations, layer by layer, and their multiplier.
 Start = Callable[[Run, pa.RecordBatch], tuple[list[np.ndarray], np.ndarray]]
 
 _SCORES_PREFIX = "scores:"
+_REPORTED = (_SCORES_PREFIX, "residual")
 
 
 def random_start(run: Run, rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
@@ -91,9 +90,8 @@ class SamplePass:
                 self._evaluate(block, self._run.network.scores(features))
             if split == TRAIN:
                 inputs = self._run.network.inputs(features)
-                self.totals.add("gram:1", inputs.T @ inputs)
                 pre_activations, multiplier = start(self._run, some)
-                activations = self._look_ahead(inputs, pre_activations)
+                activations = self._look_ahead(inputs, pre_activations, entering=True)
                 block = replace(block, multiplier=multiplier, activations=activations)
             yield block
 
@@ -112,10 +110,7 @@ class SamplePass:
         if block.split != TRAIN:
             return block
 
-        pre_activations = [
-            hidden_update(activated, projection, settings.beta, settings.gamma, settings.activation)
-            for activated, projection in zip(block.activations, projections)
-        ]
+        pre_activations = list(map(self._hidden, block.activations, projections))
         outputs = output_update(block.targets, block.multiplier, projections[-1], settings.beta)
         pre_activations.append(outputs)
         return replace(
@@ -125,6 +120,13 @@ class SamplePass:
             pre_activations=pre_activations if keep_pre_activations else (),
         )
 
+    def _hidden(self, activations: np.ndarray, projection: np.ndarray) -> np.ndarray:
+        settings = self._run.settings
+        penalties = settings.beta, settings.gamma
+        if settings.hidden_rule == "newton":
+            return newton_hidden_update(activations, projection, *penalties)
+        return hidden_update(activations, projection, *penalties, settings.activation)
+
     def _next_multiplier(
         self, multiplier: np.ndarray, outputs: np.ndarray, projection: np.ndarray
     ) -> np.ndarray:
@@ -135,15 +137,20 @@ class SamplePass:
         step = multiplier_step(outputs, projection, settings.beta)
         return multiplier + step if settings.multiplier_rule == "accumulate" else step
 
-    def _look_ahead(self, inputs: np.ndarray, pre_activations: list[np.ndarray]) -> list[np.ndarray]:
+    def _look_ahead(
+        self, inputs: np.ndarray, pre_activations: list[np.ndarray], entering: bool = False
+    ) -> list[np.ndarray]:
+        solver = self._run.settings.solver
         activations = [
             update(pre_activations[layer], pre_activations[layer + 1])
             for layer, update in enumerate(self._activation_updates)
         ]
-        for layer, layer_input in enumerate([inputs, *activations], start=1):
-            self.totals.add(f"cross:{layer}", pre_activations[layer - 1].T @ layer_input)
-            if layer > 1:
-                self.totals.add(f"gram:{layer}", layer_input.T @ layer_input)
+        for layer, (given, wanted) in enumerate(zip([inputs, *activations], pre_activations), 1):
+            if layer == 1 and solver == "normal" and not entering:
+                # The inputs never change, so the widest product is needed only once.
+                self.totals.add("cross:1", wanted.T @ given)
+            else:
+                self.totals.add_samples(given, wanted, solver, layer)
         return activations
 
     def _evaluate(self, block: Block, scores: np.ndarray) -> None:
@@ -177,40 +184,41 @@ class Progress:
     has yet to warm up.
     """
 
-    def __init__(self, name: str, run: Run, entry_sums: Sums, memory: Sums | None = None):
+    def __init__(self, name: str, run: Run, entry_sums: Totals, memory: Totals | None = None):
         self.name = name
         self.run = run
         self.start_reports = self._reports(entry_sums)
-        self._sums = dict(entry_sums)
-        self._memory = memory or {}
-        # The inputs never change, so the widest decomposition is needed only once.
-        self._input_basis = InputBasis.of(self._moment("gram", 1))
+        self._sums = Totals(entry_sums)
+        self._memory = memory
+        gram = self.moments().get("gram:1")
+        self._input_basis = None if gram is None else InputBasis.of(gram)
 
     def refit(self) -> Run:
-        """Move on to the next sweep's weights."""
-        weights = []
-        for layer in range(1, len(self.run.settings.layers)):
-            basis = self._input_basis if layer == 1 else InputBasis.of(self._moment("gram", layer))
-            weights.append(basis.fit(self._moment("cross", layer)))
+        """Move on to the next sweep's weights. Without training samples they are zero."""
+        moments, weights = self.moments(), []
+        for layer, old in enumerate(self.run.network.weights, start=1):
+            if not moments:
+                weights.append(np.zeros_like(old))
+            elif layer == 1 and self._input_basis:
+                weights.append(self._input_basis.fit(moments["cross:1"]))
+            else:
+                weights.append(moments.fit(old.shape[1], layer))
         self.run = replace(self.run, network=replace(self.run.network, weights=tuple(weights)))
         return self.run
 
-    def record(self, sums: Sums) -> list[EpochReport]:
+    def record(self, sums: Totals) -> list[EpochReport]:
         """Count the sweep that a pass has completed. Reports each split that it evaluated."""
         self._sums.update(sums)
         losses = {report.split: report.loss for report in self._reports(sums)}
         self.run = self.run.after_sweep(losses.get(VALIDATION))
         return self._reports(sums)
 
-    def moments(self) -> dict[str, np.ndarray]:
+    def moments(self) -> Totals:
         """The least-squares sums as they stand, memory included: a later run's ``memory``."""
-        return {
-            f"{kind}:{layer}": self._moment(kind, layer)
-            for layer in range(1, len(self.run.settings.layers))
-            for kind in ("gram", "cross")
-        }
+        own = Totals(item for item in self._sums.items() if not item[0].startswith(_REPORTED))
+        return own.merged(self._memory) if self._memory else own
 
-    def _reports(self, sums: Sums) -> list[EpochReport]:
+    def _reports(self, sums: Totals) -> list[EpochReport]:
         run, reports = self.run, []
         for term in sorted(term for term in sums if term.startswith(_SCORES_PREFIX)):
             split, (n, squared_error, n_right) = term.removeprefix(_SCORES_PREFIX), sums[term]
@@ -229,11 +237,3 @@ class Progress:
             )
             reports.append(report)
         return reports
-
-    def _moment(self, kind: str, layer: int) -> np.ndarray:
-        n_inputs, n_units = self.run.settings.layers[layer - 1 : layer + 1]
-        total = np.zeros((n_inputs if kind == "gram" else n_units, n_inputs))
-        for sums in (self._sums, self._memory):
-            if (part := sums.get(f"{kind}:{layer}")) is not None:
-                total += part.reshape(total.shape)
-        return total

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from gradfree.digits import TRAIN
 from gradfree.functions.batches import Batches, map_batches, split_by, to_vectors
+from gradfree.functions.moments import Totals
 from gradfree.operators.samples import held
-from gradfree.operators.totals import FAN_IN, sum_vectors
+from gradfree.operators.totals import FAN_IN, merge_totals, read_totals
 from gradfree.session import broadcast_weights, in_waves, local_table, session_config
 from gradfree.sources.files import ScratchFolder
 from gradfree.training.blocks import PASS_SCHEMA, read_blocks, sample_bytes, totals_to_batches
@@ -34,7 +35,6 @@ from gradfree.training.sweep import (
     Progress,
     SamplePass,
     Start,
-    Sums,
     random_start,
     stored_start,
 )
@@ -88,7 +88,7 @@ class Trainer:
         roles: Column | None = None,
         start: Start = random_start,
         partitions: int | None = None,
-        memory: Mapping[str, Sums] | None = None,
+        memory: Mapping[str, Totals] | None = None,
         checkpoint_interval: int = CHECKPOINT_INTERVAL,
     ):
         self.reports: list[EpochReport] = []
@@ -135,7 +135,7 @@ class Trainer:
         """How the runs that needed no warm-up did before their first sweep here."""
         return [report for each in self._progress.values() for report in each.start_reports]
 
-    def moments(self, run: str) -> Sums:
+    def moments(self, run: str) -> Totals:
         """A run's least-squares sums, to serve as ``memory`` when it meets other samples."""
         return self._progress[run].moments()
 
@@ -180,7 +180,7 @@ class Trainer:
 
     def _enter(
         self, samples: DataFrame, runs: Mapping[str, Run], start: Start, partitions: int | None
-    ) -> dict[str, Sums]:
+    ) -> dict[str, Totals]:
         with held(samples):
             self._partitions = partitions or self._size_partitions(samples, runs)
             if len(runs) <= MAX_RUNS_IN_EVERY_PARTITION:
@@ -200,7 +200,7 @@ class Trainer:
 
     def _pass(
         self, source: DataFrame, work: Callable, runs: Mapping[str, Run], keep_blocks: bool
-    ) -> dict[str, Sums]:
+    ) -> dict[str, Totals]:
         rows = map_batches(source, partial(work, shared=self._broadcast(runs)), PASS_SCHEMA)
         if not keep_blocks:
             return self._merged_sums(rows)
@@ -234,16 +234,17 @@ class Trainer:
             self._rows.unpersist()
         self._rows = rows
 
-    def _merged_sums(self, rows: DataFrame) -> dict[str, Sums]:
+    def _merged_sums(self, rows: DataFrame) -> dict[str, Totals]:
         partials = rows.where("term IS NOT NULL").selectExpr("run", "term", "total")
+        if self._partitions > FAN_IN:
+            partials = merge_totals(partials, ["run"], FAN_IN)
         if self._partitions * self._sums_bytes > MAX_UNMERGED_BYTES:
-            fan_in = FAN_IN if self._partitions > FAN_IN else None
-            partials = sum_vectors(partials, ["run", "term"], fan_in)
-        sums = defaultdict(dict)
-        for name, term, total in zip(*partials.toArrow().columns):
-            of_run, term = sums[name.as_py()], term.as_py()
-            of_run[term] = of_run.get(term, 0.0) + total.values.to_numpy()
-        return sums
+            partials = merge_totals(partials, ["run"])
+        by_run = defaultdict(list)
+        for batch in partials.toArrow().to_batches():
+            for (name,), of_run in split_by(batch, ["run"]):
+                by_run[name].append(of_run)
+        return defaultdict(Totals, {name: read_totals(parts) for name, parts in by_run.items()})
 
 
 @dataclass(frozen=True)
@@ -292,7 +293,10 @@ def history_table(spark: SparkSession, reports: Sequence[EpochReport]) -> DataFr
 
 def sums_bytes(run: Run) -> int:
     """The size of a run's least-squares sums, which also bounds that of its weights."""
-    return 8 * sum(inputs * (inputs + units) for inputs, units in pairwise(run.settings.layers))
+    shapes = list(pairwise(run.settings.layers))
+    if run.settings.solver == "qr":
+        return 8 * sum((inputs + units) ** 2 for inputs, units in shapes)
+    return 8 * sum(inputs * (inputs + units) for inputs, units in shapes)
 
 
 def state_columns(depth: int) -> list[str]:
