@@ -6,6 +6,8 @@ still does the scanning, partitioning, shuffling and aggregating around them.
 
 from __future__ import annotations
 
+import functools
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -81,12 +83,27 @@ def split_by(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple
         yield tuple(rows[key][0].as_py() for key in keys), rows
 
 
+@functools.cache
+def settle_worker() -> None:
+    """Exempt the modules that a Python worker has loaded from garbage collection.
+
+    A reused worker runs a full collection after every task. With pandas and Arrow imported that
+    takes a tenth of a second, which is more than many tasks take.
+    """
+    gc.freeze()
+
+
 def map_batches(
     table: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
     ship_package(table.sparkSession)
-    return table.mapInArrow(function, schema)
+
+    def in_worker(batches: Batches) -> Batches:
+        settle_worker()
+        return function(batches)
+
+    return table.mapInArrow(in_worker, schema)
 
 
 def map_vectors(vector: Column, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
@@ -98,6 +115,7 @@ def map_vectors(vector: Column, width: int, function: Callable[[np.ndarray], np.
 
     @F.arrow_udf("array<double>")
     def mapped(vectors: pa.Array) -> pa.Array:
+        settle_worker()
         fits = pc.fill_null(pc.equal(pc.list_value_length(vectors), width), False)
         usable = fits.to_numpy(zero_copy_only=False, writable=True)
         fitting = vectors if usable.all() else vectors.filter(fits)

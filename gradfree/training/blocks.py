@@ -6,6 +6,7 @@ whole matrix pass between the JVM and Python as one value instead of element by
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,21 +18,19 @@ from gradfree.functions.batches import Batches, to_vectors
 from gradfree.functions.moments import Totals
 from gradfree.run import Run
 
-BLOCK_BYTES = 2**19
-MIN_BLOCK_ROWS = 256
+BLOCK_BYTES = 2**20
+MIN_BLOCK_ROWS = 512
 
-# A pass over the samples yields two kinds of rows: blocks, and each task's partial sums. A row of
-# sums has a ``term`` and a ``total``; a block has neither.
+_MATRICES = ("sample_ids", "features", "targets", "multiplier", "activations", "pre_activations")
+
+# A pass over the samples yields two kinds of rows: a ``block`` with its ``split``, and one of a
+# task's partial sums as ``term`` and ``total``. Spark moves a struct from operator to operator as
+# it is, whereas it would copy bare binary columns at every step.
 _PASS_SCHEMA = pa.schema(
     {
         "run": pa.string(),
         "split": pa.string(),
-        "sample_ids": pa.binary(),
-        "features": pa.binary(),
-        "targets": pa.binary(),
-        "multiplier": pa.binary(),
-        "activations": pa.binary(),
-        "pre_activations": pa.binary(),
+        "block": pa.struct(dict.fromkeys(_MATRICES, pa.binary())),
         "term": pa.string(),
         "total": pa.list_(pa.float64()),
     }
@@ -61,32 +60,25 @@ class Block:
 
     def to_batch(self) -> pa.RecordBatch:
         """This block as one row of :data:`PASS_SCHEMA`."""
-        matrices = {
-            "sample_ids": [self.sample_ids],
-            "features": [self.features],
-            "targets": [self.targets],
-            "multiplier": [] if self.multiplier is None else [self.multiplier],
-            "activations": self.activations,
-            "pre_activations": self.pre_activations,
-        }
-        values = {name: _as_binary(parts) for name, parts in matrices.items() if parts}
-        return _row(run=_as_string(self.run), split=_as_string(self.split), **values)
+        multiplier = [] if self.multiplier is None else [self.multiplier]
+        given = [self.sample_ids], [self.features], [self.targets]
+        values = map(_as_binary, [*given, multiplier, self.activations, self.pre_activations])
+        block = pa.StructArray.from_arrays(list(values), _MATRICES)
+        return _row(run=_as_string(self.run), split=_as_string(self.split), block=block)
 
 
 def read_blocks(batches: Batches, runs: Mapping[str, Run]) -> Iterator[Block]:
     """The blocks in rows of :data:`PASS_SCHEMA`, as views of the Arrow buffers."""
     for batch in batches:
-        columns = dict(zip(batch.schema.names, batch.columns))
-        for position in range(batch.num_rows):
-            row = {name: column[position] for name, column in columns.items()}
-            name = row["run"].as_py()
+        names, splits = batch["run"].to_pylist(), batch["split"].to_pylist()
+        for name, split, row in zip(names, splits, batch["block"]):
             n_inputs, *hidden, n_outputs = runs[name].settings.layers
             sample_ids = np.frombuffer(row["sample_ids"].as_buffer(), np.int64)
             n_rows = len(sample_ids)
             multiplier = _as_matrices(row["multiplier"], n_rows, [n_outputs])
             yield Block(
                 run=name,
-                split=row["split"].as_py(),
+                split=split,
                 sample_ids=sample_ids,
                 features=_as_matrices(row["features"], n_rows, [n_inputs])[0],
                 targets=_as_matrices(row["targets"], n_rows, [n_outputs])[0],
@@ -127,11 +119,14 @@ def _row(**values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list((_EMPTY_ROW | values).values()), schema=_PASS_SCHEMA)
 
 
+@functools.lru_cache
 def _as_string(text: str) -> pa.Array:
     return pa.array([text], pa.string())
 
 
 def _as_binary(matrices: Sequence[np.ndarray]) -> pa.Array:
+    if not matrices:
+        return pa.nulls(1, pa.binary())
     flat = matrices[0].ravel() if len(matrices) == 1 else np.concatenate(matrices, axis=None)
     offsets = np.array([0, flat.nbytes], np.int32)
     return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(offsets), pa.py_buffer(flat)])

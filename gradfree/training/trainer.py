@@ -3,12 +3,14 @@
 Samples are shuffled once. From then on their state stays where it is; a sweep broadcasts the
 weights, maps the state to its successor and merges width-sized sums. Each state is cached until
 the next one exists. Every few sweeps one is written to the shared checkpoint folder instead, which
-bounds both the plan's depth and the work that a lost executor costs.
+bounds both the plan's depth and the work that a lost executor costs. Reading it back also cuts it
+into even partitions by its real size, which is many times that of the input.
 """
 
 from __future__ import annotations
 
-import math
+import logging
+import time
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 from gradfree.digits import TRAIN
 from gradfree.functions.batches import Batches, map_batches, split_by, to_vectors
 from gradfree.functions.moments import Totals
-from gradfree.operators.samples import held
 from gradfree.operators.totals import FAN_IN, merge_totals, read_totals
 from gradfree.session import broadcast_weights, in_waves, local_table, session_config
 from gradfree.sources.files import ScratchFolder
@@ -40,8 +41,6 @@ from gradfree.training.sweep import (
 )
 
 CHECKPOINT_INTERVAL = 10
-MIN_PARTITION_BYTES = 4 * 2**20
-MAX_PARTITION_BYTES = 128 * 2**20
 MAX_UNMERGED_BYTES = 64 * 2**20
 MAX_RUNS_IN_EVERY_PARTITION = 16
 
@@ -55,7 +54,7 @@ _BLOCK_WRITE_OPTIONS = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
-    "parquet.block.size": str(8 * 2**20),
+    "parquet.block.size": str(2 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "4",
 }
@@ -64,6 +63,8 @@ _BLOCK_READ_CONFIG = {
     "spark.sql.parquet.enableVectorizedReader": "false",
 }
 
+_log = logging.getLogger(__name__)
+
 
 class Trainer:
     """Trains runs side by side. Use it as a context manager, which releases all that it holds.
@@ -76,7 +77,7 @@ class Trainer:
             are evaluated. By default every run takes every sample by its ``split`` column.
         start: Where the per-sample state comes from: ``random_start``, ``forward_start`` or
             ``stored_start``.
-        partitions: By default sized to the state.
+        partitions: About how many tasks a sweep should have. By default sized to the state.
         memory: By run, least-squares sums of earlier samples that count without being swept.
         checkpoint_interval: The number of sweeps after which the state is written out.
     """
@@ -95,12 +96,15 @@ class Trainer:
         self._spark = samples.sparkSession
         self._checkpoint_interval = checkpoint_interval
         self._sums_bytes = sum(map(sums_bytes, runs.values()))
+        self._config = _BLOCK_READ_CONFIG | _split_config(partitions)
         self._passes = 0
+        self._n_partials = 0
         self._rows: DataFrame | None = None
         self._has_state = False
         self._lineage = ExitStack()
         try:
-            sums = self._enter(_trainer_input(samples, runs, roles, start), runs, start, partitions)
+            placed = _place(_memberships(samples, runs, roles, start), len(runs), partitions)
+            sums = self._pass(placed, partial(_enter_partition, start=start), runs, True)
             self._progress = {
                 name: Progress(name, run, sums[name], (memory or {}).get(name))
                 for name, run in runs.items()
@@ -147,15 +151,17 @@ class Trainer:
         active = [each for each in self._progress.values() if each.run.sweeps_left]
         if not active:
             return []
+        started = time.perf_counter()
         keep_blocks = keep_state or any(each.run.sweeps_left > 1 for each in active)
         for progress in active:
             progress.refit()
         work = partial(_advance_partition, keep_state=keep_state, keep_blocks=keep_blocks)
-        with session_config(self._spark, _BLOCK_READ_CONFIG):
-            sums = self._pass(self._rows.where("term IS NULL"), work, self.runs, keep_blocks)
+        with session_config(self._spark, self._config):
+            sums = self._pass(self._rows.where("split IS NOT NULL"), work, self.runs, keep_blocks)
         self._has_state = keep_state
         reports = [report for each in active for report in each.record(sums[each.name])]
         self.reports.extend(reports)
+        _log_sweep(time.perf_counter() - started, reports)
         return reports
 
     def finish(self) -> TrainingResult:
@@ -178,26 +184,6 @@ class Trainer:
         work = partial(_unstack_partition, shared=self._broadcast(self.runs), vectors=vectors)
         return map_batches(self._rows.where(F.col("split") == TRAIN), work, schema)
 
-    def _enter(
-        self, samples: DataFrame, runs: Mapping[str, Run], start: Start, partitions: int | None
-    ) -> dict[str, Totals]:
-        with held(samples):
-            self._partitions = partitions or self._size_partitions(samples, runs)
-            if len(runs) <= MAX_RUNS_IN_EVERY_PARTITION:
-                placed = _memberships(samples.repartition(self._partitions), runs)
-            else:
-                # Each partition emits sums for each run that it holds, so keep runs together.
-                members = _memberships(samples, runs)
-                placed = members.repartitionByRange(self._partitions, "run", "sample_id")
-            return self._pass(placed, partial(_enter_partition, start=start), runs, True)
-
-    def _size_partitions(self, samples: DataFrame, runs: Mapping[str, Run]) -> int:
-        counts = _memberships(samples, runs).groupBy("run").count().collect()
-        n_bytes = sum(count * sample_bytes(runs[name].settings.layers) for name, count in counts)
-        worthwhile = n_bytes // max(MIN_PARTITION_BYTES, 2 * self._sums_bytes // max(len(runs), 1))
-        cores = self._spark.sparkContext.defaultParallelism
-        return max(min(worthwhile, cores * math.ceil(n_bytes / MAX_PARTITION_BYTES / cores)), 1)
-
     def _pass(
         self, source: DataFrame, work: Callable, runs: Mapping[str, Run], keep_blocks: bool
     ) -> dict[str, Totals]:
@@ -227,7 +213,10 @@ class Trainer:
             path = self._lineage.enter_context(ScratchFolder(self._spark, "state")).path + "/blocks"
             rows.write.options(**_BLOCK_WRITE_OPTIONS).parquet(path)
             self._replace_rows(None)
-        return self._spark.read.schema(PASS_SCHEMA).parquet(path)
+        stored = self._spark.read.schema(PASS_SCHEMA).parquet(path)
+        with session_config(self._spark, self._config):
+            self._n_partials = max(len(stored.inputFiles()), stored.rdd.getNumPartitions())
+        return stored
 
     def _replace_rows(self, rows: DataFrame | None) -> None:
         if self._rows is not None and self._rows.is_cached:
@@ -236,9 +225,9 @@ class Trainer:
 
     def _merged_sums(self, rows: DataFrame) -> dict[str, Totals]:
         partials = rows.where("term IS NOT NULL").selectExpr("run", "term", "total")
-        if self._partitions > FAN_IN:
+        if self._n_partials > FAN_IN:
             partials = merge_totals(partials, ["run"], FAN_IN)
-        if self._partitions * self._sums_bytes > MAX_UNMERGED_BYTES:
+        if self._n_partials * self._sums_bytes > MAX_UNMERGED_BYTES:
             partials = merge_totals(partials, ["run"])
         by_run = defaultdict(list)
         for batch in partials.toArrow().to_batches():
@@ -316,18 +305,34 @@ def in_every_run(runs: Mapping[str, Run]) -> Column:
     return F.map_from_arrays(names, F.array_repeat("split", len(runs)))
 
 
-def _trainer_input(
+def _memberships(
     samples: DataFrame, runs: Mapping[str, Run], roles: Column | None, start: Start
 ) -> DataFrame:
-    roles = in_every_run(runs) if roles is None else roles
+    """One row for each sample and run that uses it."""
+    role = F.explode(in_every_run(runs) if roles is None else roles).alias("run", "split")
     depth = max((len(run.settings.layers) - 1 for run in runs.values()), default=0)
     stored = state_columns(depth) if start is stored_start else []
-    return samples.select(roles.alias("roles"), *sample_columns(samples), *stored)
+    members = samples.select(role, *sample_columns(samples), *stored)
+    return members.where(F.col("run").isin(list(runs)) & F.col("split").isNotNull())
 
 
-def _memberships(samples: DataFrame, runs: Mapping[str, Run]) -> DataFrame:
-    members = samples.select("*", F.explode("roles").alias("run", "split")).drop("roles")
-    return members.where(F.col("run").isin(list(runs)) & F.col("split").isNotNull())
+def _place(members: DataFrame, n_runs: int, partitions: int | None) -> DataFrame:
+    if partitions:
+        return members.repartition(partitions)
+    # A partition emits sums for every run that it holds, so many runs are each kept together.
+    # Unlike a plain repartition, a rebalance splits up a key that has too many rows.
+    return members.hint("rebalance", "run" if n_runs > MAX_RUNS_IN_EVERY_PARTITION else "sample_id")
+
+
+def _split_config(partitions: int | None) -> dict[str, str]:
+    keys = ["spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionNum"]
+    return dict.fromkeys(keys, str(partitions)) if partitions else {}
+
+
+def _log_sweep(seconds: float, reports: Sequence[EpochReport]) -> None:
+    _log.info("%s sweep took %.1f s", "training" if reports else "warm-up", seconds)
+    for run, epoch, split, _, loss, accuracy, *_ in reports:
+        _log.info("%s, epoch %d, %s: loss %.6f, accuracy %.4f", run, epoch, split, loss, accuracy)
 
 
 class _Passes(dict):
