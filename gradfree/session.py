@@ -52,6 +52,12 @@ def session_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[N
             spark.conf.unset(key)
 
 
+def storage_memory(spark: SparkSession) -> int:
+    """The bytes that all executors together can cache in memory."""
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, so that it need not be installed there."""
     _ship_once(spark.sparkContext)

@@ -77,7 +77,12 @@ class ScratchFolder:
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def release(self) -> None:
+        """Remove the folder."""
         self._file_system.delete(self._location, True)
 
     def __enter__(self) -> ScratchFolder:

@@ -17,6 +17,8 @@ from gradfree.sources.store import Commit, Store
 # arrived and ends; ``{"processingTime": "1 minute"}`` keeps it running.
 Trigger = Mapping[str, Any] | None
 
+MIN_STATE_PARTITIONS = 8
+
 # Rows may come any time late, so no watermark can expire state. It has to live off the heap.
 _STATE_CONFIG = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,9 +44,14 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 
 def start(writer: DataStreamWriter, store: Store, trigger: Trigger) -> StreamingQuery:
-    """Start a stream that keeps its progress in the output folder and resumes from there."""
+    """Start a stream that keeps its progress in the output folder and resumes from there.
+
+    Adaptive execution cannot resize the partitions of a stream's state. If the session does not
+    set ``spark.sql.shuffle.partitions``, there is one for each core at the first start.
+    """
+    cores = max(store.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
     writer = writer.option("checkpointLocation", f"{store.path}/_stream")
-    with session_config(store.spark, _STATE_CONFIG):
+    with session_config(store.spark, _STATE_CONFIG | {"spark.sql.shuffle.partitions": str(cores)}):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

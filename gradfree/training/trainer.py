@@ -19,7 +19,7 @@ from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,13 @@ from gradfree.digits import TRAIN
 from gradfree.functions.batches import Batches, map_batches, split_by, to_vectors
 from gradfree.functions.moments import Totals
 from gradfree.operators.totals import FAN_IN, merge_totals, read_totals
-from gradfree.session import broadcast_weights, in_waves, local_table, session_config
+from gradfree.session import (
+    broadcast_weights,
+    in_waves,
+    local_table,
+    session_config,
+    storage_memory,
+)
 from gradfree.sources.files import ScratchFolder
 from gradfree.training.blocks import PASS_SCHEMA, read_blocks, sample_bytes, totals_to_batches
 from gradfree.run import Run
@@ -44,6 +50,10 @@ CHECKPOINT_INTERVAL = 10
 MAX_UNMERGED_BYTES = 64 * 2**20
 MAX_RUNS_IN_EVERY_PARTITION = 16
 
+# Two states exist at a time. Any that is larger than this share of the executors' memory is cached
+# on their disks, where it cannot crowd out the running tasks.
+MAX_MEMORY_SHARE = 0.2
+
 HISTORY_SCHEMA = (
     "run string, epoch int, split string, n bigint, loss double, accuracy double, "
     "residual double, stale_epochs int, best_epoch int"
@@ -99,6 +109,7 @@ class Trainer:
         self._config = _BLOCK_READ_CONFIG | _split_config(partitions)
         self._passes = 0
         self._n_partials = 0
+        self._storage = StorageLevel.DISK_ONLY
         self._rows: DataFrame | None = None
         self._has_state = False
         self._lineage = ExitStack()
@@ -193,7 +204,7 @@ class Trainer:
         if self._passes % self._checkpoint_interval == 0:
             rows = self._cut_lineage(rows)
         else:
-            rows.persist()
+            rows.persist(self._storage)
         self._passes += 1
         try:
             return self._merged_sums(rows)
@@ -210,10 +221,12 @@ class Trainer:
 
     def _cut_lineage(self, rows: DataFrame) -> DataFrame:
         with self._lineage.pop_all():
-            path = self._lineage.enter_context(ScratchFolder(self._spark, "state")).path + "/blocks"
-            rows.write.options(**_BLOCK_WRITE_OPTIONS).parquet(path)
+            folder = self._lineage.enter_context(ScratchFolder(self._spark, "state"))
+            rows.write.options(**_BLOCK_WRITE_OPTIONS).parquet(f"{folder.path}/blocks")
             self._replace_rows(None)
-        stored = self._spark.read.schema(PASS_SCHEMA).parquet(path)
+        stored = self._spark.read.schema(PASS_SCHEMA).parquet(f"{folder.path}/blocks")
+        fits = folder.size() <= MAX_MEMORY_SHARE * storage_memory(self._spark)
+        self._storage = StorageLevel.MEMORY_AND_DISK_DESER if fits else StorageLevel.DISK_ONLY
         with session_config(self._spark, self._config):
             self._n_partials = max(len(stored.inputFiles()), stored.rdd.getNumPartitions())
         return stored
