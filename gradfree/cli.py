@@ -45,7 +45,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gradfree", description="Train networks without gradients.")
+    parser = argparse.ArgumentParser("gradfree", description="Gradient-free networks on Spark")
     commands = parser.add_subparsers(required=True)
 
     train = commands.add_parser("train", help="train a digit classifier from IDX files")

@@ -2,9 +2,9 @@
 
 A layer with inputs ``a`` and outputs ``z`` can be summarised for one of two solvers:
 
-* ``normal`` keeps the sums of ``a a^T`` (``gram``) and of ``z a^T`` (``cross``). It is several times
-  faster, but its relative error grows with the square of the inputs' condition number: 1e-10 at a
-  condition of 1e3, 1e-6 at 1e5.
+* ``normal`` keeps the sums of ``a a^T`` (``gram``) and of ``z a^T`` (``cross``). It is several
+  times faster, but its relative error grows with the square of the inputs' condition number: about
+  1e-10 at a condition of 1e3, and 1e-6 at 1e5.
 * ``qr`` keeps the triangular ``factor`` of the rows ``[a z]``, and its error grows only linearly.
 
 Summaries of disjoint samples merge in any order, which is what lets Spark aggregate them.
@@ -34,7 +34,9 @@ class Totals(dict):
         else:
             self[term] += np.ravel(values)
 
-    def add_samples(self, inputs: np.ndarray, outputs: np.ndarray, solver: str, layer: int = 1) -> None:
+    def add_samples(
+        self, inputs: np.ndarray, outputs: np.ndarray, solver: str, layer: int = 1
+    ) -> None:
         """Summarise more rows of a layer."""
         if solver == "qr":
             term, rows = f"factor:{layer}", np.hstack([inputs, outputs])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -39,8 +40,16 @@ class Network:
 
     @property
     def n_bytes(self) -> int:
+        """The size of all weights."""
         return sum(matrix.nbytes for matrix in self.weights)
 
+    def keeping(self, units: Sequence[Sequence[int]]) -> Network:
+        """The network with only the listed units of each hidden layer."""
+        everything = slice(None)
+        bounds = zip(self.weights, [*units, everything], [everything, *units], strict=True)
+        weights = tuple(matrix[rows][:, columns] for matrix, rows, columns in bounds)
+        return replace(self, weights=weights)
+
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """Stored feature rows as the doubles that the first layer sees."""
         return np.divide(features, self.input_divisor, dtype=np.float64)

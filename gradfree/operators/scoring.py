@@ -90,9 +90,9 @@ def judge_all(samples: DataFrame, networks: Sequence[Network]) -> DataFrame:
                 | {"losses": to_vectors(np.square(scores - targets[:, None]).mean(axis=2))}
             )
 
-    schema = StructType([*kept, *StructType.fromDDL("predictions array<int>, losses array<double>")])
+    added = StructType.fromDDL("predictions array<int>, losses array<double>")
     scorable = samples.select(*kept.names, "features").where(F.lit(len(networks) > 0))
-    return map_batches(scorable, judge_batches, schema)
+    return map_batches(scorable, judge_batches, StructType([*kept, *added]))
 
 
 def ensemble(samples: DataFrame, networks: Sequence[Network]) -> DataFrame:

@@ -27,13 +27,17 @@ def track_best(losses: DataFrame, epochs_per_stretch: int = EPOCHS_PER_STRETCH)
     in_stretch = Window.partitionBy("run_id", "stretch").orderBy("epoch")
     so_far = in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     comparable = F.col("loss").isNotNull() & ~F.isnan("loss")
+    candidate = F.when(comparable, F.struct("loss", "epoch", "position"))
     scanned = (
         losses.withColumn("stretch", F.floor(F.col("epoch") / epochs_per_stretch))
+        # Left to itself, the window would settle for input that is partitioned by run alone.
+        .repartition("run_id", "stretch")
         .withColumn("position", F.row_number().over(in_stretch).cast("bigint"))
-        .withColumn("low", F.min(F.when(comparable, F.struct("loss", "epoch", "position"))).over(so_far))
+        .withColumn("low", F.min(candidate).over(so_far))
     )
 
-    earlier = Window.partitionBy("run_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    in_run = Window.partitionBy("run_id").orderBy("stretch")
+    earlier = in_run.rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce("offset", F.lit(0))
     low_in_run = F.col("low").withField("position", F.col("low.position") + offset)
     carried = (

@@ -71,5 +71,6 @@ def pixel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_pairs(samples: DataFrame, n_inputs: int) -> DataFrame:
-    pairs = samples.select("sample_id", "features", one_hot(F.col("label"), N_DIGITS).alias("target"))
+    target = one_hot(F.col("label"), N_DIGITS).alias("target")
+    pairs = samples.select("sample_id", "features", target)
     return least_squares.with_zero_sample(pairs, features=n_inputs, target=N_DIGITS)

@@ -34,12 +34,16 @@ def score_images(
     The network is one of ``network_weights``, or the one that a job saved in ``model_dir``. The
     table ``predictions`` is divided by ``status``, which sets images of another size aside.
     """
-    saved = trained_network(spark, model_dir) if model_dir else image_network(spark, data_dir, network)
+    if model_dir:
+        saved = trained_network(spark, model_dir)
+    else:
+        saved = image_network(spark, data_dir, network)
     images = spread(read_table(spark, data_dir, "digit_images"))
     scored = scoring.feed_forward(images.withColumnRenamed("pixels", "features"), saved)
     status = image_status(F.col("features"), IMAGE_PIXELS).alias("status")
-    predictions = scored.select("sample_id", "scores", "prediction", status).dropDuplicates(["sample_id"])
-    stored = Store(spark, output_dir).publish("predictions", predictions, ["status"])
+    predictions = scored.select("sample_id", "scores", "prediction", status)
+    store = Store(spark, output_dir)
+    stored = store.publish("predictions", predictions.dropDuplicates(["sample_id"]), ["status"])
     return stored.where(F.col("status") == OK).drop("status")
 
 

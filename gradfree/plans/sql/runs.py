@@ -4,7 +4,7 @@ from gradfree.plans.sql.inputs import REPORTS
 
 
 def stop_rule(rules: str) -> str:
-    """Expressions up to ``replayed``, for the ``run_id, first_best, patience`` rows of ``rules``."""
+    """Expressions up to ``replayed``, for ``rules`` of ``run_id, first_best, patience``."""
     return f"""{REPORTS},
 marked AS (
     SELECT run_id, patience, epoch, loss, row_number() OVER run AS position,

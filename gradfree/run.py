@@ -42,8 +42,17 @@ class Run:
         """The same run at the same point, with some settings changed."""
         return replace(self, settings=replace(self.settings, **changes))
 
+    @property
+    def sums_bytes(self) -> int:
+        """The size of the run's least-squares sums, which also bounds that of its weights."""
+        shapes = pairwise(self.settings.layers)
+        if self.settings.solver == "qr":
+            return 8 * sum((inputs + units) ** 2 for inputs, units in shapes)
+        return 8 * sum(inputs * (inputs + units) for inputs, units in shapes)
+
     @property
     def warming_up(self) -> bool:
+        """Whether the next sweep is one of the warm-up."""
         return self.warmups_done < self.settings.warmup_sweeps
 
     @property
@@ -54,6 +63,12 @@ class Run:
         warmups = max(self.settings.warmup_sweeps - self.warmups_done, 0)
         return warmups + max(self.settings.max_epochs - self.epochs_done, 0)
 
+    @property
+    def evaluates(self) -> bool:
+        """Whether the next sweep has to measure loss and accuracy."""
+        wanted = self.settings.report_every_epoch or self.settings.patience is not None
+        return not self.warming_up and (wanted or self.sweeps_left == 1)
+
     def after_sweep(self, validation_loss: float | None) -> Run:
         """Count a sweep. An equal loss is no improvement; a missing one changes no counter."""
         if self.warming_up:

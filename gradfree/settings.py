@@ -49,6 +49,7 @@ class Settings:
             inputs are nearly dependent.
         input_divisor: Features are divided by this; 255 for grey values.
         seed: Decides the random start, together with each sample's id.
+        report_every_epoch: If false, a run without a stop rule evaluates only its last epoch.
     """
 
     layers: tuple[int, ...]
@@ -65,6 +66,7 @@ class Settings:
     solver: str = "normal"
     input_divisor: float = 1.0
     seed: int = DEFAULT_SEED
+    report_every_epoch: bool = True
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "layers", tuple(self.layers))

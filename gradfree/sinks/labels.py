@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradfree.digits import N_DIGITS
 from gradfree.functions.vectors import is_class
-from gradfree.operators.samples import OK, held, label_status
+from gradfree.operators.samples import OK, label_status
 from gradfree.sources.store import Commit, Snapshot
 
 
@@ -28,14 +28,13 @@ def upsert_labels(commit: Commit, labels: DataFrame) -> None:
 
     Labels that are no digit or belong to no stored sample are set aside with their ``status``.
     """
-    known = commit.read("samples").select("sample_id", F.lit(True).alias("known"))
-    own_status = label_status(F.col("label"), N_DIGITS)
-    is_orphan = (own_status == OK) & F.col("known").isNull()
-    status = F.when(is_orphan, "unknown_sample").otherwise(own_status)
-    joined = labels.dropDuplicates(["label_id"]).join(known, "sample_id", "left")
-    with held(joined.select(*labels.columns, status.alias("status"))) as judged:
-        commit.append("labels", newest_labels(judged.where(F.col("status") == OK)))
-        commit.append("rejected_labels", judged.where(F.col("status") != OK))
+    known = commit.read("samples").select("sample_id")
+    judged = labels.withColumn("status", label_status(F.col("label"), N_DIGITS))
+    valid, invalid = judged.where(F.col("status") == OK), judged.where(F.col("status") != OK)
+    commit.append("labels", newest_labels(valid).join(known, "sample_id", "semi"))
+
+    orphans = valid.join(known, "sample_id", "anti").withColumn("status", F.lit("unknown_sample"))
+    commit.append("rejected_labels", invalid.unionByName(orphans).dropDuplicates(["label_id"]))
 
 
 def newest_labels(labels: DataFrame) -> DataFrame:

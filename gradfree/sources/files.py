@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,12 +15,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -66,27 +66,30 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/gradfree/{purpose}-{uuid.uuid4().hex}"
 
 
-class ScratchFolder:
-    """A folder for intermediate tables, made here under a new name and removed on release.
-
-    It is the only thing that the library ever deletes.
-    """
+class OwnFolder:
+    """A folder that this object has made itself. Nothing else is ever removed by the library."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self.path = fresh_folder(spark, purpose)
-        self._file_system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
 
     def size(self) -> int:
         """The bytes of all files in the folder."""
         return self._file_system.getContentSummary(self._location).getLength()
 
-    def release(self) -> None:
-        """Remove the folder."""
+    def remove(self) -> None:
+        """Remove the folder with all that has been written into it."""
         self._file_system.delete(self._location, True)
 
-    def __enter__(self) -> ScratchFolder:
-        return self
 
-    def __exit__(self, *exception) -> None:
-        self.release()
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
+    """A new folder under the shared checkpoint folder, for the length of a block."""
+    folder = OwnFolder(spark, fresh_folder(spark, purpose))
+    try:
+        yield folder
+    finally:
+        folder.remove()

@@ -9,6 +9,7 @@ An output folder has one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -16,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gradfree.sources.files import create_file, fresh_folder, list_names, read_bytes
+from gradfree.sources.files import OwnFolder, create_file, exists, fresh_folder, read_bytes
 
 
 class Snapshot:
@@ -54,6 +55,7 @@ class Commit(Snapshot):
     def __init__(self, base: Snapshot, version: int):
         super().__init__(base.spark, base.path, dict(base.tables), dict(base.notes))
         self.version = version
+        self._written: dict[str, OwnFolder] = {}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -64,11 +66,18 @@ class Commit(Snapshot):
         kept = self.tables[table]["versions"] if table in self else []
         return self._write(table, rows, partition_by, kept)
 
+    def discard(self, table: str) -> None:
+        """Remove what this commit wrote to a table, once a later commit has replaced it."""
+        if self.version in Store(self.spark, self.path).snapshot().tables[table]["versions"]:
+            raise ValueError(f"version {self.version} of '{table}' is still in use")
+        self._written.pop(table).remove()
+
     def _write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], kept: list[int]
     ) -> DataFrame:
-        writer = rows.write.mode("append" if self.version in kept else "errorifexists")
-        writer.partitionBy(*partition_by).parquet(self._folder(table, self.version))
+        if self.version not in kept:
+            self._written[table] = OwnFolder(self.spark, self._folder(table, self.version))
+        rows.write.mode("append").partitionBy(*partition_by).parquet(self._written[table].path)
         versions = sorted({*kept, self.version})
         self.tables[table] = {"schema": rows.schema.jsonValue(), "versions": versions}
         return self._scan(table, [self.version])
@@ -84,11 +93,11 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The state after the last complete commit; empty before the first."""
-        complete = self._versions(".json")
-        if not complete:
-            return Snapshot(self.spark, self.path, {}, {})
-        record = json.loads(read_bytes(self.spark, self._marker(max(complete), ".json")))
-        return Snapshot(self.spark, self.path, record["tables"], record["notes"])
+        for version in range(self._last_started(), 0, -1):
+            if exists(self.spark, self._marker(version, ".json")):
+                record = json.loads(read_bytes(self.spark, self._marker(version, ".json")))
+                return Snapshot(self.spark, self.path, record["tables"], record["notes"])
+        return Snapshot(self.spark, self.path, {}, {})
 
     def read(self, table: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """A table as of the last complete commit."""
@@ -97,7 +106,7 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Publish all that the block writes, unless it raises."""
-        version = max(self._versions(".started"), default=0) + 1
+        version = self._last_started() + 1
         create_file(self.spark, self._marker(version, ".started"), b"")
         commit = Commit(self.snapshot(), version)
         yield commit
@@ -112,6 +121,13 @@ class Store:
     def _marker(self, version: int, suffix: str) -> str:
         return f"{self.path}/_commits/{version}{suffix}"
 
-    def _versions(self, suffix: str) -> list[int]:
-        names = list_names(self.spark, f"{self.path}/_commits")
-        return [int(name.removesuffix(suffix)) for name in names if name.endswith(suffix)]
+    def _last_started(self) -> int:
+        """Versions have no gaps, so a binary search spares a long stream from listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not exists(self.spark, self._marker(version, ".started"))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1

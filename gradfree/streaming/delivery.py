@@ -76,4 +76,5 @@ def commit_batches(
             commit.notes["batch_id"] = batch_id
             write(batch, commit)
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(write_once), store, trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once)
+    return start(writer, store, trigger)

@@ -27,10 +27,12 @@ def _ingest_batch(files: DataFrame, commit: Commit) -> None:
     new = files.dropDuplicates(["file_id"])
     if "uploads" in commit:
         new = new.join(commit.read("uploads"), "file_id", "anti")
-    arrived = commit.append("uploads", inspect_files(new).withColumn("stored_in", F.lit(commit.version)))
+    inspected = inspect_files(new).withColumn("stored_in", F.lit(commit.version))
+    arrived = commit.append("uploads", inspected)
 
     uploads = commit.read("uploads")
     affected = uploads.join(arrived.select("shard_id").distinct(), "shard_id", "semi")
+    # Naming the commits that hold the affected files lets the scan skip all other contents.
     needed = collect_small(affected.select("stored_in").distinct(), max_rows=commit.version)
     contents = uploads.where(F.col("stored_in").isin([row.stored_in for row in needed]))
     store_shards(commit, contents, audit_shards(affected.select(VERDICT_COLUMNS)))

@@ -70,6 +70,8 @@ def train_online(
     each unit have arrived, they are kept, and each update publishes a provisional run on them all.
 
     The ``history`` table reports each update's epochs on that update's samples, by ``split``.
+    After the founding, an update's first epoch is that of the network as it was published before:
+    it tells how the samples were predicted when they were still new.
     """
     if not 0 <= retention <= 1:
         raise ValueError("retention must be between 0 and 1")
@@ -88,9 +90,9 @@ def train_online(
 
     def refine(new: DataFrame, commit: Commit) -> Trainer:
         published = load_runs(commit)[MODEL]
-        runs = {MODEL: published.with_settings(max_epochs=published.epochs_done + epochs_per_update)}
+        run = published.with_settings(max_epochs=published.epochs_done + epochs_per_update)
         memory = {MODEL: _load_memory(commit).weighted(retention)}
-        with Trainer(new, runs, start=forward_start, memory=memory) as trainer:
+        with Trainer(new, {MODEL: run}, start=forward_start, memory=memory) as trainer:
             if any(report.split == TRAIN for report in trainer.start_reports):
                 trainer.finish()
                 _save_memory(commit, trainer.moments(MODEL))
@@ -99,7 +101,7 @@ def train_online(
     def update(new: DataFrame, commit: Commit) -> None:
         trainer = refine(new, commit) if _MOMENTS_TABLE in commit else found(new, commit)
         save_runs(commit, trainer.runs)
-        history = history_table(store.spark, trainer.reports)
+        history = history_table(store.spark, [*trainer.start_reports, *trainer.reports])
         number = F.lit(commit.notes["batch_id"] + 1)
         commit.append(HISTORY_TABLE, history.withColumn("update", number))
 

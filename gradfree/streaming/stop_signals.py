@@ -43,4 +43,5 @@ def read_stop_signals(snapshot: Snapshot) -> DataFrame:
         return standings.groupBy("run_id").agg(*(F.max_by(c, "revision").alias(c) for c in figures))
 
     stopped = snapshot.read("standings", newest).where("stopped")
-    return stopped.select("run_id", F.col("last_epoch").alias("stop_epoch"), "best_epoch", "best_loss")
+    stop_epoch = F.col("last_epoch").alias("stop_epoch")
+    return stopped.select("run_id", stop_epoch, "best_epoch", "best_loss")

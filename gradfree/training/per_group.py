@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,12 @@ from gradfree.network import Network
 from gradfree.operators.samples import held
 from gradfree.run import Run
 from gradfree.settings import Settings
-from gradfree.sources.files import ScratchFolder
+from gradfree.sources.files import scratch_folder
 from gradfree.sources.networks import unit_rows
 from gradfree.sources.store import Commit
 from gradfree.training.blocks import sample_bytes
 from gradfree.training.sweep import EpochReport, Progress, SamplePass, random_start
-from gradfree.training.trainer import sample_columns, sums_bytes, train
+from gradfree.training.trainer import sample_columns, train
 
 MAX_TASK_BYTES = 64 * 2**20
 MAX_GROUPS_PER_WAVE = 1000
@@ -54,10 +55,10 @@ def train_per_group(
     a task. A larger one never meets a single task: it goes through the distributed trainer, side
     by side with other large ones. Both ways give the same network.
     """
-    spark = samples.sparkSession
+    spark, settings = samples.sparkSession, replace(settings, report_every_epoch=False)
     max_task_rows = max_task_rows or MAX_TASK_BYTES // sample_bytes(settings.layers)
     keyed = samples.where(F.col(key).isNotNull()).select(key, "split", *sample_columns(samples))
-    with held(keyed), ScratchFolder(spark, "groups") as scratch:
+    with held(keyed), scratch_folder(spark, "groups") as scratch:
         # As a written table its size is known, and Spark broadcasts it only if that is small.
         _oversized(keyed, key, max_task_rows).write.parquet(f"{scratch.path}/large")
         large = spark.read.parquet(f"{scratch.path}/large")
@@ -158,7 +159,7 @@ def _waves(
     samples: DataFrame, large: DataFrame, key: str, settings: Settings, path: str
 ) -> Iterator[DataFrame]:
     """The large groups' samples, a bounded number of whole groups at a time."""
-    fitting = max(session.MAX_BROADCAST_BYTES // sums_bytes(Run.start(settings)), 1)
+    fitting = max(session.MAX_BROADCAST_BYTES // Run.start(settings).sums_bytes, 1)
     n_waves = math.ceil(large.count() / min(fitting, MAX_GROUPS_PER_WAVE))
     members = samples.join(large, key, "semi")
     if n_waves == 1:

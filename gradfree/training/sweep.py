@@ -30,8 +30,8 @@ from gradfree.functions.updates import (
     newton_hidden_update,
     output_update,
 )
-from gradfree.training.blocks import Block, block_rows, narrowest
 from gradfree.run import Run
+from gradfree.training.blocks import Block, block_rows, narrowest
 
 # Gives training samples their first pre-activations, layer by layer, and their multiplier.
 Start = Callable[[Run, pa.RecordBatch], tuple[list[np.ndarray], np.ndarray]]
@@ -98,14 +98,14 @@ class SamplePass:
     def advance(self, block: Block, keep_pre_activations: bool = False) -> Block:
         """Complete the sweep whose weights the run holds, and prepare the next."""
         run, settings = self._run, self._run.settings
-        if block.split != TRAIN and run.warming_up:
+        if block.split != TRAIN and not run.evaluates:
             return block
         inputs = run.network.inputs(block.features)
         projections = [
             layer_input @ weights.T
             for layer_input, weights in zip([inputs, *block.activations], run.network.weights)
         ]
-        if not run.warming_up:
+        if run.evaluates:
             self._evaluate(block, run.network.propagate(projections[0])[-1])
         if block.split != TRAIN:
             return block

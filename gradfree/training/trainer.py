@@ -1,42 +1,29 @@
 """The training loop: one Spark job per sweep, for any number of runs at once.
 
-Samples are shuffled once. From then on their state stays where it is; a sweep broadcasts the
-weights, maps the state to its successor and merges width-sized sums. Each state is cached until
-the next one exists. Every few sweeps one is written to the shared checkpoint folder instead, which
-bounds both the plan's depth and the work that a lost executor costs. Reading it back also cuts it
-into even partitions by its real size, which is many times that of the input.
+Samples are shuffled once. From then on their state stays on the executors: a sweep broadcasts the
+weights, maps the state to its successor, and brings back only sums as large as the layers are wide.
 """
 
 from __future__ import annotations
 
 import logging
 import time
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradfree.digits import TRAIN
-from gradfree.functions.batches import Batches, map_batches, split_by, to_vectors
+from gradfree.functions.batches import Batches, split_by, to_vectors
 from gradfree.functions.moments import Totals
-from gradfree.operators.totals import FAN_IN, merge_totals, read_totals
-from gradfree.session import (
-    broadcast_weights,
-    in_waves,
-    local_table,
-    session_config,
-    storage_memory,
-)
-from gradfree.sources.files import ScratchFolder
-from gradfree.training.blocks import PASS_SCHEMA, read_blocks, sample_bytes, totals_to_batches
 from gradfree.run import Run
+from gradfree.session import in_waves, local_table
+from gradfree.training.blocks import read_blocks, totals_to_batches
+from gradfree.training.lineage import StateLineage
 from gradfree.training.sweep import (
     EpochReport,
     Progress,
@@ -47,32 +34,13 @@ from gradfree.training.sweep import (
 )
 
 CHECKPOINT_INTERVAL = 10
-MAX_UNMERGED_BYTES = 64 * 2**20
 MAX_RUNS_IN_EVERY_PARTITION = 16
 
-# Two states exist at a time. Any that is larger than this share of the executors' memory is cached
-# on their disks, where it cannot crowd out the running tasks.
-MAX_MEMORY_SHARE = 0.2
-
 HISTORY_SCHEMA = (
     "run string, epoch int, split string, n bigint, loss double, accuracy double, "
     "residual double, stale_epochs int, best_epoch int"
 )
 
-# Blocks are few, large and incompressible, the opposite of what the defaults expect of rows.
-_BLOCK_WRITE_OPTIONS = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.column.statistics.enabled": "false",
-    "parquet.block.size": str(2 * 2**20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "4",
-}
-_BLOCK_READ_CONFIG = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**20),
-    "spark.sql.parquet.enableVectorizedReader": "false",
-}
-
 _log = logging.getLogger(__name__)
 
 
@@ -104,18 +72,11 @@ class Trainer:
     ):
         self.reports: list[EpochReport] = []
         self._spark = samples.sparkSession
-        self._checkpoint_interval = checkpoint_interval
-        self._sums_bytes = sum(map(sums_bytes, runs.values()))
-        self._config = _BLOCK_READ_CONFIG | _split_config(partitions)
-        self._passes = 0
-        self._n_partials = 0
-        self._storage = StorageLevel.DISK_ONLY
-        self._rows: DataFrame | None = None
         self._has_state = False
-        self._lineage = ExitStack()
+        self._lineage = StateLineage(self._spark, checkpoint_interval, partitions)
         try:
             placed = _place(_memberships(samples, runs, roles, start), len(runs), partitions)
-            sums = self._pass(placed, partial(_enter_partition, start=start), runs, True)
+            sums = self._lineage.begin(placed, partial(_enter_partition, start=start), runs)
             self._progress = {
                 name: Progress(name, run, sums[name], (memory or {}).get(name))
                 for name, run in runs.items()
@@ -132,7 +93,6 @@ class Trainer:
 
     def close(self) -> None:
         """Release the cached state, its checkpoint and the broadcast weights."""
-        self._replace_rows(None)
         self._lineage.close()
 
     @property
@@ -167,8 +127,7 @@ class Trainer:
         for progress in active:
             progress.refit()
         work = partial(_advance_partition, keep_state=keep_state, keep_blocks=keep_blocks)
-        with session_config(self._spark, self._config):
-            sums = self._pass(self._rows.where("split IS NOT NULL"), work, self.runs, keep_blocks)
+        sums = self._lineage.advance(work, self.runs, keep=keep_blocks)
         self._has_state = keep_state
         reports = [report for each in active for report in each.record(sums[each.name])]
         self.reports.extend(reports)
@@ -192,61 +151,8 @@ class Trainer:
         depth = max((len(run.settings.layers) - 1 for run in self.runs.values()), default=3)
         vectors = ["features", "target", *state_columns(depth)]
         schema = "run string, sample_id bigint, " + ", ".join(f"{v} array<double>" for v in vectors)
-        work = partial(_unstack_partition, shared=self._broadcast(self.runs), vectors=vectors)
-        return map_batches(self._rows.where(F.col("split") == TRAIN), work, schema)
-
-    def _pass(
-        self, source: DataFrame, work: Callable, runs: Mapping[str, Run], keep_blocks: bool
-    ) -> dict[str, Totals]:
-        rows = map_batches(source, partial(work, shared=self._broadcast(runs)), PASS_SCHEMA)
-        if not keep_blocks:
-            return self._merged_sums(rows)
-        if self._passes % self._checkpoint_interval == 0:
-            rows = self._cut_lineage(rows)
-        else:
-            rows.persist(self._storage)
-        self._passes += 1
-        try:
-            return self._merged_sums(rows)
-        finally:
-            self._replace_rows(rows)
-
-    def _broadcast(self, runs: Mapping[str, Run]) -> Broadcast:
-        # A lost partition is recomputed with the weights of its time, so these must stay until
-        # the lineage is cut.
-        n_bytes = sum(run.network.n_bytes for run in runs.values())
-        shared = broadcast_weights(self._spark, dict(runs), n_bytes)
-        self._lineage.callback(shared.destroy)
-        return shared
-
-    def _cut_lineage(self, rows: DataFrame) -> DataFrame:
-        with self._lineage.pop_all():
-            folder = self._lineage.enter_context(ScratchFolder(self._spark, "state"))
-            rows.write.options(**_BLOCK_WRITE_OPTIONS).parquet(f"{folder.path}/blocks")
-            self._replace_rows(None)
-        stored = self._spark.read.schema(PASS_SCHEMA).parquet(f"{folder.path}/blocks")
-        fits = folder.size() <= MAX_MEMORY_SHARE * storage_memory(self._spark)
-        self._storage = StorageLevel.MEMORY_AND_DISK_DESER if fits else StorageLevel.DISK_ONLY
-        with session_config(self._spark, self._config):
-            self._n_partials = max(len(stored.inputFiles()), stored.rdd.getNumPartitions())
-        return stored
-
-    def _replace_rows(self, rows: DataFrame | None) -> None:
-        if self._rows is not None and self._rows.is_cached:
-            self._rows.unpersist()
-        self._rows = rows
-
-    def _merged_sums(self, rows: DataFrame) -> dict[str, Totals]:
-        partials = rows.where("term IS NOT NULL").selectExpr("run", "term", "total")
-        if self._n_partials > FAN_IN:
-            partials = merge_totals(partials, ["run"], FAN_IN)
-        if self._n_partials * self._sums_bytes > MAX_UNMERGED_BYTES:
-            partials = merge_totals(partials, ["run"])
-        by_run = defaultdict(list)
-        for batch in partials.toArrow().to_batches():
-            for (name,), of_run in split_by(batch, ["run"]):
-                by_run[name].append(of_run)
-        return defaultdict(Totals, {name: read_totals(parts) for name, parts in by_run.items()})
+        work = partial(_unstack_partition, vectors=vectors)
+        return self._lineage.map_blocks(work, self.runs, StructType.fromDDL(schema))
 
 
 @dataclass(frozen=True)
@@ -280,7 +186,7 @@ def train(samples: DataFrame, runs: Mapping[str, Run], **options) -> TrainingRes
     Runs share their passes over the samples as far as their weights can be broadcast together.
     """
     ended, reports = {}, []
-    for wave in in_waves({name: sums_bytes(run) for name, run in runs.items()}):
+    for wave in in_waves({name: run.sums_bytes for name, run in runs.items()}):
         with Trainer(samples, {name: runs[name] for name in wave}, **options) as trainer:
             result = trainer.finish()
         ended |= result.runs
@@ -293,14 +199,6 @@ def history_table(spark: SparkSession, reports: Sequence[EpochReport]) -> DataFr
     return local_table(spark, reports, HISTORY_SCHEMA)
 
 
-def sums_bytes(run: Run) -> int:
-    """The size of a run's least-squares sums, which also bounds that of its weights."""
-    shapes = list(pairwise(run.settings.layers))
-    if run.settings.solver == "qr":
-        return 8 * sum((inputs + units) ** 2 for inputs, units in shapes)
-    return 8 * sum(inputs * (inputs + units) for inputs, units in shapes)
-
-
 def state_columns(depth: int) -> list[str]:
     """The names of the per-sample state of a network with ``depth`` weight matrices."""
     return [*(f"z{layer}" for layer in range(1, depth + 1)), "multiplier"]
@@ -337,11 +235,6 @@ def _place(members: DataFrame, n_runs: int, partitions: int | None) -> DataFrame
     return members.hint("rebalance", "run" if n_runs > MAX_RUNS_IN_EVERY_PARTITION else "sample_id")
 
 
-def _split_config(partitions: int | None) -> dict[str, str]:
-    keys = ["spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionNum"]
-    return dict.fromkeys(keys, str(partitions)) if partitions else {}
-
-
 def _log_sweep(seconds: float, reports: Sequence[EpochReport]) -> None:
     _log.info("%s sweep took %.1f s", "training" if reports else "warm-up", seconds)
     for run, epoch, split, _, loss, accuracy, *_ in reports:
@@ -363,8 +256,8 @@ class _Passes(dict):
             yield from totals_to_batches(name, sample_pass.totals)
 
 
-def _enter_partition(batches: Batches, shared: Broadcast, start: Start) -> Batches:
-    passes = _Passes(shared.value)
+def _enter_partition(batches: Batches, runs: Mapping[str, Run], start: Start) -> Batches:
+    passes = _Passes(runs)
     for batch in batches:
         for (name, split), rows in split_by(batch, ["run", "split"]):
             for block in passes[name].enter(name, split, rows, start):
@@ -373,9 +266,8 @@ def _enter_partition(batches: Batches, shared: Broadcast, start: Start) -> Batch
 
 
 def _advance_partition(
-    batches: Batches, shared: Broadcast, keep_state: bool, keep_blocks: bool
+    batches: Batches, runs: Mapping[str, Run], keep_state: bool, keep_blocks: bool
 ) -> Batches:
-    runs = shared.value
     passes = _Passes(runs)
     for block in read_blocks(batches, runs):
         if runs[block.run].sweeps_left:
@@ -385,8 +277,10 @@ def _advance_partition(
     yield from passes.partial_sums()
 
 
-def _unstack_partition(batches: Batches, shared: Broadcast, vectors: Sequence[str]) -> Batches:
-    for block in read_blocks(batches, shared.value):
+def _unstack_partition(batches: Batches, runs: Mapping[str, Run], vectors: list[str]) -> Batches:
+    for block in read_blocks(batches, runs):
+        if block.split != TRAIN:
+            continue
         n_rows = len(block.sample_ids)
         names = ["features", "target", *state_columns(len(block.pre_activations))]
         matrices = [block.features, block.targets, *block.pre_activations, block.multiplier]

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from gradfree.digits import SPLITS
 from tests.support import INF, NAN, TABLES_OF_WEIGHTS, at, copy_tables, read_rows, write_table
 
 FORTNIGHT = 336
@@ -27,7 +28,7 @@ def write_awkward_tables(data_dir, source):
 def _images(source):
     legible = [row for row in read_rows(source, "digit_images") if len(row["pixels"] or []) == 784]
     rows = [
-        row | {"sample_id": n, "split": ("train", "validation", "test")[n % 3], "captured_at": at(n)}
+        row | {"sample_id": n, "split": SPLITS[n % 3], "captured_at": at(n)}
         for n, row in enumerate(legible[:60], start=1)
     ]
     changes = [
@@ -94,8 +95,8 @@ def _states(source):
         widths |= {"features": 16, "z3": 10, "multiplier": 10}
         for sample_id, scale in enumerate([1, 1, 1, 0, 800], start=1):
             row = {name: (scale * random.normal(size=n)).tolist() for name, n in widths.items()}
-            target = np.eye(10)[sample_id].tolist()
-            rows.append(row | {"sample_id": sample_id, "network": network["network"], "target": target})
+            row["target"] = np.eye(10)[sample_id].tolist()
+            rows.append(row | {"sample_id": sample_id, "network": network["network"]})
     return rows
 
 

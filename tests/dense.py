@@ -40,9 +40,9 @@ class DenseModel:
             self.weights = [np.zeros((units.shape[1], given.shape[1])) for units, given in pairs]
 
     def activations(self, layer):
-        following = self.weights[layer + 1]
-        stacked = np.vstack([self.beta**0.5 * following, self.gamma**0.5 * np.eye(following.shape[1])])
-        wanted = np.hstack([self.beta**0.5 * self.z[layer + 1], self.gamma**0.5 * self.h(self.z[layer])])
+        following, beta, gamma = self.weights[layer + 1], self.beta**0.5, self.gamma**0.5
+        stacked = np.vstack([beta * following, gamma * np.eye(following.shape[1])])
+        wanted = np.hstack([beta * self.z[layer + 1], gamma * self.h(self.z[layer])])
         return np.linalg.lstsq(stacked, wanted.T)[0].T
 
     def sweep(self, multiplier_rule="replace"):
@@ -92,10 +92,14 @@ def distinct(rows):
     return list({row["sample_id"]: row for row in rows}.values())
 
 
+def matrices(units):
+    units = sorted(units, key=lambda unit: unit["out_idx"])
+    return [column([unit for unit in units if unit["layer"] == n], "weights") for n in (1, 2, 3)]
+
+
 def saved_weights(data_dir, network):
-    rows = [row for row in read_rows(data_dir, "network_weights") if row["network"] == network]
-    rows.sort(key=lambda row: row["out_idx"])
-    return [column([row for row in rows if row["layer"] == n], "weights") for n in (1, 2, 3)]
+    units = read_rows(data_dir, "network_weights")
+    return matrices(unit for unit in units if unit["network"] == network)
 
 
 def stopped_networks(data_dir):
@@ -123,7 +127,8 @@ def image_splits(data_dir):
     splits = {}
     for split in {row["split"] for row in usable}:
         members = [row for row in usable if row["split"] == split]
-        splits[split] = column(members, "pixels") / 255, np.eye(10)[[row["label"] for row in members]]
+        labels = [row["label"] for row in members]
+        splits[split] = column(members, "pixels") / 255, np.eye(10)[labels]
     return splits
 
 

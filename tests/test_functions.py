@@ -72,7 +72,7 @@ def test_activation_update(weights, beta, gamma, expected):
     ],
 )
 def test_hidden_update(a, m, beta, gamma, activation, expected):
-    found = updates.hidden_update(np.array([a], float), np.array([m], float), beta, gamma, activation)
+    found = updates.hidden_update(*np.array([[a], [m]], float), beta, gamma, activation)
     assert_close(found, [expected])
 
 
@@ -127,8 +127,9 @@ def test_random_starts_are_uniform_independent_and_keyed_by_id():
     assert values.min() >= 0 and values.max() < 1
     assert np.abs(shares - 0.1).max() < 2 / np.sqrt(values.size)
     assert np.array_equal(uniform_rows(ids[::-7], 50, seed=42, stream=1), values[::-7])
-    others = [uniform_rows(ids, 50, 42, 2), uniform_rows(ids, 50, 43, 1), np.roll(values, 1, axis=0)]
-    for other in [*others, np.roll(values, 1, axis=1), uniform_rows(ids + 1, 50, 42, 1)]:
+    other_draws = [uniform_rows(ids, 50, 42, 2), uniform_rows(ids, 50, 43, 1)]
+    neighbours = [np.roll(values, 1, axis=0), np.roll(values, 1, axis=1)]
+    for other in [*other_draws, *neighbours, uniform_rows(ids + 1, 50, 42, 1)]:
         assert abs(np.corrcoef(values.ravel(), other.ravel())[0, 1]) < 0.02
 
 

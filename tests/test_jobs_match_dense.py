@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from gradfree.plans import linear, steps, streams, training
+from gradfree.plans import linear, selection, steps, streams, training
 from gradfree.sources.networks import load_runs
 from gradfree.sources.store import Store
 from tests import dense
@@ -29,7 +29,7 @@ def per_sample(network, rows, **matrices):
 def test_weight_update(spark, data_dir):
     expected = []
     for network, rows, _ in dense.stopped_networks(data_dir):
-        for layer, (given, wanted) in enumerate([("features", "z1"), ("a1", "z2"), ("a2", "z3")], 1):
+        for layer, given, wanted in [(1, "features", "z1"), (2, "a1", "z2"), (3, "a2", "z3")]:
             weights = dense.least_squares(column(rows, given), column(rows, wanted))
             expected += entries(weights, network=network["network"], layer=layer)
     assert_same_rows(steps.weight_update(spark, data_dir), expected)
@@ -148,6 +148,22 @@ def test_refit_output_layer(spark, data_dir):
     assert_same_rows(linear.refit_output_layer(spark, data_dir), expected)
 
 
+def test_prune_hidden_units(spark, data_dir):
+    splits, expected = dense.image_splits(data_dir), []
+    (x, y), (first, second, third) = splits["train"], dense.saved_weights(data_dir, "compact")
+    hidden = dense.relu(x @ first.T)
+    worth_1 = hidden.mean(axis=0) * np.sqrt((second**2).sum(axis=0))
+    worth_2 = dense.relu(hidden @ second.T).mean(axis=0) * np.sqrt((third**2).sum(axis=0))
+    for percent, width in [(100, 32), (20, 7)]:
+        kept_1, kept_2 = np.argsort(worth_1)[-width:], np.argsort(worth_2)[-width:]
+        model = dense.DenseModel(x, y, [], None, [first[kept_1], second[np.ix_(kept_2, kept_1)]])
+        model.weights.append(dense.least_squares(dense.relu(model.forward(x)[-1]), y))
+        key = {"pct": percent, "n_weights": width * (784 + width + 10)}
+        expected += [key | {"split": name} | model.figures(*rows) for name, rows in splits.items()]
+    pruned = selection.prune_hidden_units(spark, data_dir, network="compact", percents=[100, 20])
+    assert_same_rows(pruned, expected)
+
+
 def test_approx_weight_update_is_close_to_the_best_fit(spark, data_dir):
     x, y = dense.image_splits(data_dir)["train"]
     rows = rows_of(linear.approx_weight_update(spark, data_dir).orderBy("out_idx", "in_idx"))

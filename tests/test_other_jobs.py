@@ -38,10 +38,13 @@ def test_init_state(spark, medium_tables, split_sizes):
         assert abs(values.mean() - 0.5) < 2 / math.sqrt(values.size)
 
 
-def test_samples_are_spread_evenly_whatever_their_order(spark, medium_tables, split_sizes, tmp_path):
+def test_samples_are_spread_evenly_whatever_their_order(
+    spark, medium_tables, split_sizes, tmp_path
+):
     placed = rows_of(preparation.distribute_samples(spark, medium_tables))
     assert Counter(row["split"] for row in placed) == split_sizes
-    for (split, partition), n in Counter((row["split"], row["partition_no"]) for row in placed).items():
+    sizes = Counter((row["split"], row["partition_no"]) for row in placed)
+    for (split, partition), n in sizes.items():
         mean = split_sizes[split] / 400
         assert 0 <= partition < 400 and n <= mean + 6 * math.sqrt(mean) + 6
 
@@ -79,11 +82,13 @@ def test_loss_quantiles_are_within_their_rank_error(spark, medium_tables):
         losses = sorted(row["loss"] for row in exact if row["split"] == split)
         rank, slack = n * percent / 100, 0.001 * n + 1
         assert n == len(losses)
-        assert losses[math.floor(rank - slack) - 1] <= loss <= losses[min(math.ceil(rank + slack), n) - 1]
+        lowest, highest = math.floor(rank - slack), min(math.ceil(rank + slack), n)
+        assert losses[lowest - 1] <= loss <= losses[highest - 1]
 
 
 def test_only_large_splits_are_sampled(spark, medium_tables, split_sizes):
-    exact = {row[:2]: row.accuracy for row in evaluation.evaluate_splits(spark, medium_tables).collect()}
+    whole = evaluation.evaluate_splits(spark, medium_tables).collect()
+    exact = {row[:2]: row.accuracy for row in whole}
     rows = evaluation.sampled_evaluation(spark, medium_tables, subset_size=1000).collect()
     assert len(rows) == len(exact)
     assert len({(row.split, row.n_scored) for row in rows}) == 3
@@ -129,8 +134,11 @@ def test_epochs_too_many_to_broadcast_are_taken_in_waves(spark, small_tables, mo
         (lambda rows: [], "no weights"),
     ],
 )
-def test_weights_that_do_not_fit_together_are_refused(spark, small_tables, tmp_path, spoil, message):
-    rows = [row for row in read_rows(small_tables, "network_weights") if row["network"] == "compact"]
+def test_weights_that_do_not_fit_together_are_refused(
+    spark, small_tables, tmp_path, spoil, message
+):
+    saved = read_rows(small_tables, "network_weights")
+    rows = [row for row in saved if row["network"] == "compact"]
     rows.sort(key=lambda row: (row["layer"], row["out_idx"]))
     copy_tables(small_tables, tmp_path, ["digit_images", "networks"])
     write_table(tmp_path, "network_weights", spoil(rows))

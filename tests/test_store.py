@@ -5,7 +5,7 @@ import pytest
 from gradfree.plans import preparation, runs, scoring, sql
 from gradfree.sinks.curves import compact_curves, read_curves
 from gradfree.sinks.labels import read_rejected_labels, read_samples
-from gradfree.sources.files import create_file
+from gradfree.sources.files import OwnFolder, create_file
 from gradfree.sources.store import Store
 from tests.support import assert_same_rows, query_tables, read_rows, write_table
 
@@ -43,6 +43,27 @@ def test_nothing_in_an_output_folder_is_overwritten(spark, tmp_path):
         create_file(spark, str(tmp_path / "table" / "notes.txt"), b"theirs")
 
 
+def test_a_commit_can_discard_only_its_own_replaced_rows(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.commit() as first:
+        first.replace("table", spark.range(3))
+    with pytest.raises(ValueError, match="still in use"):
+        first.discard("table")
+    store.publish("table", spark.range(1))
+    first.discard("table")
+    assert [folder.name for folder in (tmp_path / "table").iterdir()] == ["version=2"]
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+
+
+def test_the_newest_commit_is_found_however_many_there_are(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for number in range(1, 19):
+        with store.commit() as commit:
+            commit.notes["number"] = number
+        assert commit.version == store.snapshot().notes["number"] == number
+
+
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_says_so(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.publish("table", spark.range(0).selectExpr("'train' AS split", "id"), ["split"])

@@ -67,13 +67,17 @@ def crash_at_commit(monkeypatch, after_publishing):
     ],
     ids=["scores", "daily metrics", "late labels", "stop signals"],
 )
-def test_order_repeats_and_restarts_do_not_matter(spark, small_tables, tmp_path, job, tables, statement):
+def test_order_repeats_and_restarts_do_not_matter(
+    spark, small_tables, tmp_path, job, tables, statement
+):
     for data_dir in deliveries(small_tables, tables, tmp_path / "in"):
         assert_same_rows(job(spark, data_dir, tmp_path / "out"), query_tables(data_dir, statement))
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_crash_around_a_commit_counts_no_sample_twice(spark, small_tables, tmp_path, after_publishing):
+def test_a_crash_around_a_commit_counts_no_sample_twice(
+    spark, small_tables, tmp_path, after_publishing
+):
     for step, data_dir in enumerate(deliveries(small_tables, ["pen_vectors"], tmp_path / "in")):
         if step == 1:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -12,6 +12,7 @@ from gradfree.functions.batches import to_vectors
 from gradfree.operators.updates import init_state
 from gradfree.run import Run
 from gradfree.settings import Settings
+from gradfree.training import lineage
 from gradfree.training import trainer as trainer_module
 from gradfree.training.sweep import stored_start
 from gradfree.training.trainer import Trainer, train
@@ -62,7 +63,10 @@ def assert_matches_brute_force(samples, run):
 
 
 def test_two_sweeps_worked_by_hand(spark):
-    rows = [(1, [1.0], [1.0], [1.0], [1.0], [2.0], [1.0]), (2, [2.0], [0.0], [1.0], [2.0], [1.0], [1.0])]
+    rows = [
+        (1, [1.0], [1.0], [1.0], [1.0], [2.0], [1.0]),
+        (2, [2.0], [0.0], [1.0], [2.0], [1.0], [1.0]),
+    ]
     names = ["sample_id", "features", "target", "z1", "z2", "z3", "multiplier"]
     states = spark.createDataFrame(rows, names).withColumn("split", F.lit("train"))
     run = Run.start(Settings((1, 1, 1, 1), warmup_sweeps=1, max_epochs=1))
@@ -103,10 +107,10 @@ def test_the_paths_for_large_jobs_give_the_same_weights(samples, monkeypatch):
         str(seed): Run.start(replace(SETTINGS, seed=seed, solver=solver, max_epochs=1))
         for seed, solver in enumerate(["qr", "normal", "qr"])
     }
-    monkeypatch.setattr(trainer_module, "MAX_UNMERGED_BYTES", 0)
-    monkeypatch.setattr(trainer_module, "FAN_IN", 2)
+    monkeypatch.setattr(lineage, "MAX_UNMERGED_BYTES", 0)
+    monkeypatch.setattr(lineage, "FAN_IN", 2)
     monkeypatch.setattr(trainer_module, "MAX_RUNS_IN_EVERY_PARTITION", 1)
-    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 2 * trainer_module.sums_bytes(runs["0"]))
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 2 * runs["0"].sums_bytes)
     result = train(samples, runs, partitions=5)
     assert list(result.runs) == list(runs)
     for run in result.runs.values():
@@ -156,9 +160,9 @@ def test_sweeps_shuffle_nothing_and_hold_a_bounded_amount(spark, samples, checkp
 def test_bad_samples_fail_clearly_and_leave_nothing_held(
     spark, samples, checkpoints, features, label, message
 ):
-    spoiled = samples.union(spark.createDataFrame([(999, features, label, "train")], samples.schema))
+    bad = spark.createDataFrame([(999, features, label, "train")], samples.schema)
     with pytest.raises(PySparkException, match=message):
-        train(spoiled, {"run": Run.start(SETTINGS)})
+        train(samples.union(bad), {"run": Run.start(SETTINGS)})
     assert cached_tables(spark) == 0
     assert not list(checkpoints.rglob("*.parquet"))
 
