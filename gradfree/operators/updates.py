@@ -23,7 +23,7 @@ from gradfree.functions.batches import (
     to_matrix,
     to_vectors,
 )
-from gradfree.functions.starts import portable_uniform, uniform_rows
+from gradfree.functions.draws import uniform_rows
 from gradfree.run import Run
 from gradfree.session import broadcast_weights
 from gradfree.settings import Settings
@@ -45,22 +45,8 @@ def init_state(samples: DataFrame, settings: Settings) -> DataFrame:
 
     schema = "sample_id bigint, " + ", ".join(f"{name} array<double>" for name in widths)
     state = map_batches(samples.select(F.col("sample_id").cast("bigint")), draw, schema)
-    return with_start_multiplier(state, settings)
-
-
-def with_portable_start(samples: DataFrame, settings: Settings) -> DataFrame:
-    """Add a start state, ``z1, z2, ..., multiplier``, that any SQL engine can reproduce."""
-    drawn = {
-        f"z{layer}": portable_uniform(F.col("sample_id"), width, settings.seed, f"z{layer}")
-        for layer, width in enumerate(settings.layers[1:], start=1)
-    }
-    return with_start_multiplier(samples.withColumns(drawn), settings)
-
-
-def with_start_multiplier(samples: DataFrame, settings: Settings) -> DataFrame:
-    """Set every sample's ``multiplier`` to its value before training."""
-    start = F.array_repeat(F.lit(float(settings.multiplier_start)), settings.layers[-1])
-    return samples.withColumn("multiplier", start)
+    multiplier = F.array_repeat(F.lit(float(settings.multiplier_start)), settings.layers[-1])
+    return state.withColumn("multiplier", multiplier)
 
 
 def activation_update(states: DataFrame, runs: Mapping[str, Run]) -> DataFrame:

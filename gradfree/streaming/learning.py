@@ -22,7 +22,7 @@ from gradfree.sources.networks import MODEL, load_runs, save_runs
 from gradfree.sources.store import Commit, Store
 from gradfree.streaming.delivery import Trigger, commit_batches, first_deliveries
 from gradfree.training.saving import HISTORY_TABLE
-from gradfree.training.sweep import forward_start
+from gradfree.training.starts import forward_start
 from gradfree.training.trainer import Trainer, history_table, sample_columns
 
 LAYER_TABLE = "layer_weights"

@@ -25,7 +25,8 @@ from gradfree.sources.files import scratch_folder
 from gradfree.sources.networks import unit_rows
 from gradfree.sources.store import Commit
 from gradfree.training.blocks import sample_bytes
-from gradfree.training.sweep import EpochReport, Progress, SamplePass, random_start
+from gradfree.training.starts import random_start
+from gradfree.training.sweep import EpochReport, Progress, SamplePass
 from gradfree.training.trainer import sample_columns, train
 
 MAX_TASK_BYTES = 64 * 2**20

@@ -12,7 +12,7 @@ pre-activation. So the same numbers result from two alternating halves:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -22,7 +22,6 @@ import pyarrow as pa
 from gradfree.digits import TRAIN, VALIDATION
 from gradfree.functions.batches import one_hot_rows, slices, to_matrix
 from gradfree.functions.moments import InputBasis, Totals
-from gradfree.functions.starts import uniform_rows
 from gradfree.functions.updates import (
     ActivationUpdate,
     hidden_update,
@@ -32,37 +31,12 @@ from gradfree.functions.updates import (
 )
 from gradfree.run import Run
 from gradfree.training.blocks import Block, block_rows, narrowest
-
-# Gives training samples their first pre-activations, layer by layer, and their multiplier.
-Start = Callable[[Run, pa.RecordBatch], tuple[list[np.ndarray], np.ndarray]]
+from gradfree.training.starts import Start
 
 _SCORES_PREFIX = "scores:"
 _REPORTED = (_SCORES_PREFIX, "residual")
 
 
-def random_start(run: Run, rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
-    """Uniform pre-activations, decided by the run's seed and the sample's id."""
-    settings, sample_ids = run.settings, rows["sample_id"].to_numpy()
-    pre_activations = [
-        uniform_rows(sample_ids, width, settings.seed, stream=layer)
-        for layer, width in enumerate(settings.layers[1:], start=1)
-    ]
-    return pre_activations, np.full_like(pre_activations[-1], settings.multiplier_start)
-
-
-def forward_start(run: Run, rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
-    """The forward pass of the run's weights, which meets every constraint: no multiplier."""
-    pre_activations = run.network.pre_activations(to_matrix(rows["features"]))
-    return pre_activations, np.zeros_like(pre_activations[-1])
-
-
-def stored_start(run: Run, rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
-    """The samples' own ``z1``, ``z2``, ... and ``multiplier`` columns, checked for their widths."""
-    widths = run.settings.layers[1:]
-    pre_activations = [to_matrix(rows[f"z{n}"], width) for n, width in enumerate(widths, start=1)]
-    return pre_activations, to_matrix(rows["multiplier"], widths[-1])
-
-
 class SamplePass:
     """One task's share of a pass over a run's samples, with the sums that it has gathered."""
 

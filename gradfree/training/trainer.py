@@ -24,14 +24,8 @@ from gradfree.run import Run
 from gradfree.session import in_waves, local_table
 from gradfree.training.blocks import read_blocks, totals_to_batches
 from gradfree.training.lineage import StateLineage
-from gradfree.training.sweep import (
-    EpochReport,
-    Progress,
-    SamplePass,
-    Start,
-    random_start,
-    stored_start,
-)
+from gradfree.training.starts import Start, random_start, stored_start
+from gradfree.training.sweep import EpochReport, Progress, SamplePass
 
 CHECKPOINT_INTERVAL = 10
 MAX_RUNS_IN_EVERY_PARTITION = 16
@@ -53,8 +47,7 @@ class Trainer:
         roles: Per sample, a map from the name of each run that uses it to its split in that run.
             Only split ``train`` affects weights and only ``validation`` the stop rule; all splits
             are evaluated. By default every run takes every sample by its ``split`` column.
-        start: Where the per-sample state comes from: ``random_start``, ``forward_start`` or
-            ``stored_start``.
+        start: Where the per-sample state comes from: a function of ``training.starts``.
         partitions: About how many tasks a sweep should have. By default sized to the state.
         memory: By run, least-squares sums of earlier samples that count without being swept.
         checkpoint_interval: The number of sweeps after which the state is written out.

@@ -14,7 +14,7 @@ from gradfree.run import Run
 from gradfree.settings import Settings
 from gradfree.training import lineage
 from gradfree.training import trainer as trainer_module
-from gradfree.training.sweep import stored_start
+from gradfree.training.starts import stored_start
 from gradfree.training.trainer import Trainer, train
 from tests import dense
 from tests.support import NAN, assert_close, cached_tables, physical_plan, rows_of
