@@ -52,6 +52,15 @@ def session_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[N
             spark.conf.unset(key)
 
 
+def sibling_session(spark: SparkSession, config: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some SQL settings, which no other query will notice."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(config)).items():
+        if not key.startswith("spark.") or sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def storage_memory(spark: SparkSession) -> int:
     """The bytes that all executors together can cache in memory."""
     executors = spark._jsc.sc().statusTracker().getExecutorInfos()

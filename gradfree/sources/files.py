@@ -76,9 +76,10 @@ class OwnFolder:
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        return self._file_system.getContentSummary(self._location).getLength()
+    def contents(self) -> tuple[int, int]:
+        """The number of files in the folder, and their bytes."""
+        summary = self._file_system.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
 
     def remove(self) -> None:
         """Remove the folder with all that has been written into it."""

@@ -20,7 +20,7 @@ from gradfree.functions.batches import Batches, map_batches, split_by
 from gradfree.functions.moments import Totals
 from gradfree.operators.totals import FAN_IN, merge_totals, read_totals
 from gradfree.run import Run
-from gradfree.session import broadcast_weights, session_config, storage_memory
+from gradfree.session import broadcast_weights, sibling_session, storage_memory
 from gradfree.sources.files import scratch_folder
 from gradfree.training.blocks import PASS_SCHEMA
 
@@ -56,12 +56,12 @@ class StateLineage:
     """The current blocks of some runs, and all that is needed to recompute a lost part of them."""
 
     def __init__(self, spark: SparkSession, checkpoint_interval: int, partitions: int | None):
-        self._spark = spark
-        self._checkpoint_interval = checkpoint_interval
-        self._config = dict(_READ_CONFIG)
+        config = dict(_READ_CONFIG)
         if partitions:
-            self._config["spark.sql.files.minPartitionNum"] = str(partitions)
-            self._config["spark.sql.files.maxPartitionNum"] = str(partitions)
+            config["spark.sql.files.minPartitionNum"] = str(partitions)
+            config["spark.sql.files.maxPartitionNum"] = str(partitions)
+        self._spark = sibling_session(spark, config)
+        self._checkpoint_interval = checkpoint_interval
         self._rows: DataFrame | None = None
         self._depth = 0
         self._n_partitions = 0
@@ -75,18 +75,17 @@ class StateLineage:
 
     def advance(self, work: Work, runs: Mapping[str, Run], keep: bool) -> dict[str, Totals]:
         """Pass over the blocks, and with ``keep`` make the result the current ones."""
-        with session_config(self._spark, self._config):
-            rows = self.map_blocks(work, runs, PASS_SCHEMA)
-            if not keep:
-                return self._sums(rows, runs)
-            self._depth += 1
-            if self._depth >= self._checkpoint_interval:
-                self._checkpoint(rows)
-                return self._sums(self._rows, runs)
-            try:
-                return self._sums(rows.persist(self._storage), runs)
-            finally:
-                self._replace_rows(rows)
+        rows = self.map_blocks(work, runs, PASS_SCHEMA)
+        if not keep:
+            return self._sums(rows, runs)
+        self._depth += 1
+        if self._depth >= self._checkpoint_interval:
+            self._checkpoint(rows)
+            return self._sums(self._rows, runs)
+        try:
+            return self._sums(rows.persist(self._storage), runs)
+        finally:
+            self._replace_rows(rows)
 
     def map_blocks(self, work: Work, runs: Mapping[str, Run], schema: StructType) -> DataFrame:
         """A table computed from the current blocks, valid until they are replaced."""
@@ -113,11 +112,10 @@ class StateLineage:
             rows.write.options(**_WRITE_OPTIONS).mode("append").parquet(folder.path)
             self._replace_rows(self._spark.read.schema(PASS_SCHEMA).parquet(folder.path))
         self._depth = 0
-        fits = folder.size() <= MAX_MEMORY_SHARE * storage_memory(self._spark)
+        n_files, n_bytes = folder.contents()
+        fits = n_bytes <= MAX_MEMORY_SHARE * storage_memory(self._spark)
         self._storage = StorageLevel.MEMORY_AND_DISK_DESER if fits else StorageLevel.DISK_ONLY
-        with session_config(self._spark, self._config):
-            n_splits = self._rows.rdd.getNumPartitions()
-        self._n_partitions = max(len(self._rows.inputFiles()), n_splits)
+        self._n_partitions = max(n_files, self._rows.rdd.getNumPartitions())
 
     def _replace_rows(self, rows: DataFrame | None) -> None:
         if self._rows is not None and self._rows.is_cached:

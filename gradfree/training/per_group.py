@@ -64,8 +64,9 @@ def train_per_group(
         _oversized(keyed, key, max_task_rows).write.parquet(f"{scratch.path}/large")
         large = spark.read.parquet(f"{scratch.path}/large")
 
-        cores = spark.sparkContext.defaultParallelism
-        tasks = max(TASKS_PER_CORE * cores, keyed.count() // max_task_rows)
+        # Groups take far more time than their bytes suggest, so the partitions must not be merged.
+        at_least = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        tasks = max(at_least, int(spark.conf.get("spark.sql.shuffle.partitions")))
         small = keyed.join(large, key, "anti").repartition(tasks, key)
         commit.replace(MODELS_TABLE, _train_small_groups(small, key, settings))
 
