@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import importlib
 import inspect
 import logging
@@ -64,6 +65,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=available_jobs(), metavar="job", help="see the jobs command")
     run.add_argument("--input", required=True, help="folder with the input tables")
     run.add_argument("--output", required=True, help="folder for the job's tables")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_job_argument,
+        metavar="NAME=VALUE",
+        help="a further argument of the job, such as network=compact or seeds=[1,2,3]",
+    )
     run.set_defaults(command=_run)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -79,6 +88,14 @@ def _settings_file(path: str) -> tuple[Settings, int | None]:
     return settings, partitions
 
 
+def _job_argument(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    try:
+        return name, ast.literal_eval(value)
+    except (ValueError, SyntaxError):
+        return name, value
+
+
 def _train(options: argparse.Namespace) -> None:
     spark = build_session("gradfree train")
     history = train_from_image_files(spark, options.input, options.output, *options.settings)
@@ -91,11 +108,16 @@ def _score(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, job = build_session(f"gradfree {options.job}"), available_jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, options.input, output_dir=options.output)
+    job, arguments = available_jobs()[options.job], dict(options.set)
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if unknown := sorted(arguments.keys() - accepted):
+        raise SystemExit(f"{options.job} takes no argument {', '.join(unknown)}")
+    spark = build_session(f"gradfree {options.job}")
+    if "output_dir" in accepted:
+        result = job(spark, options.input, **arguments | {"output_dir": options.output})
     else:
-        result = Store(spark, options.output).publish(options.job, job(spark, options.input))
+        result = job(spark, options.input, **arguments)
+        result = Store(spark, options.output).publish(options.job, result)
     result.show(SHOWN_ROWS)
 
 

@@ -28,19 +28,19 @@ def activate(values: np.ndarray, activation: str) -> np.ndarray:
 class ActivationUpdate:
     """Activations that best agree with their own pre-activations and with the next layer's.
 
-    The linear system is the same for all samples, so it is inverted once.
+    They are ``h(z)``, corrected by a share of what the next layer misses with it. That share is the
+    same matrix for all samples, so it is solved for once.
     """
 
     def __init__(self, next_weights: np.ndarray, beta: float, gamma: float, activation: str):
-        system = beta * next_weights.T @ next_weights + gamma * np.eye(next_weights.shape[1])
-        inverse = np.linalg.inv(system)
-        self._from_own = gamma * inverse
-        self._from_next = beta * next_weights @ inverse
+        system = next_weights @ next_weights.T + gamma / beta * np.eye(len(next_weights))
+        self._gain = np.linalg.solve(system, next_weights)
+        self._next_weights = next_weights
         self._activation = activation
 
     def __call__(self, own: np.ndarray, following: np.ndarray) -> np.ndarray:
-        activations = activate(own, self._activation) @ self._from_own
-        activations += following @ self._from_next
+        activations = activate(own, self._activation)
+        activations += (following - activations @ self._next_weights.T) @ self._gain
         return activations
 
 

@@ -20,12 +20,17 @@ _REPORTED = ("loss", "accuracy", "logged_at")
 
 def curves(logs: DataFrame) -> DataFrame:
     """One row per run and epoch, with each split's ``loss``, ``accuracy`` and ``logged_at``."""
+    return merge_curves(partial_curves(logs))
+
+
+def partial_curves(logs: DataFrame) -> DataFrame:
+    """Each report as a row of :func:`curves` in which only its own split is filled in."""
     by_split = [
         F.when(F.col("split") == split, F.col(figure)).alias(f"{split}_{figure}")
         for figure in _REPORTED
         for split in SPLITS
     ]
-    return merge_curves(logs.select("run_id", "epoch", *by_split))
+    return logs.select("run_id", "epoch", *by_split)
 
 
 def merge_curves(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Streaming jobs that work off the files that have arrived, then end and return their table.
+"""Streaming jobs. By default each works off the files that have arrived and returns its table.
 
-Run again with the same output folder, each goes on with the files that have come since. For a
-stream that keeps running, give the functions of ``gradfree.streaming`` another trigger.
+Run again with the same output folder, a job goes on with the files that have come since. With a
+``trigger`` such as ``{"processingTime": "1 minute"}`` it keeps running instead.
 """
 
 from __future__ import annotations
@@ -23,65 +23,78 @@ from gradfree.sinks.images import read_images
 from gradfree.sources.store import Store
 from gradfree.sources.tables import stream_table
 from gradfree.streaming import ingestion, learning, monitoring, stop_signals
+from gradfree.streaming.delivery import Trigger
 from gradfree.training.saving import HISTORY_TABLE
 
 
 def stream_ingest_image_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = None
 ) -> DataFrame:
     """Ingest files as they arrive, pairing late partners and replacing re-uploaded shards."""
-    store = Store(spark, output_dir)
-    ingestion.ingest_files(stream_table(spark, data_dir, "image_files"), store).awaitTermination()
+    store, files = Store(spark, output_dir), stream_table(spark, data_dir, "image_files")
+    ingestion.ingest_files(files, store, trigger).awaitTermination()
     return read_images(store.snapshot())
 
 
 def stream_score_images(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: str = MAIN_NETWORK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Trigger = None,
+    network: str = MAIN_NETWORK,
 ) -> DataFrame:
     """Score images as they arrive, and store each one's prediction once."""
     store, saved = Store(spark, output_dir), image_network(spark, data_dir, network)
     images = stream_table(spark, data_dir, "digit_images")
-    monitoring.score_images(images, saved, store).awaitTermination()
+    monitoring.score_images(images, saved, store, trigger).awaitTermination()
     return monitoring.read_predictions(store).where(F.col("status") == OK).drop("status")
 
 
 def stream_daily_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: str = MAIN_NETWORK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Trigger = None,
+    network: str = MAIN_NETWORK,
 ) -> DataFrame:
     """Monitor a network's loss and accuracy per day, late and repeated images included."""
     store, saved = Store(spark, output_dir), image_network(spark, data_dir, network)
     images = stream_table(spark, data_dir, "digit_images")
-    monitoring.track_daily_metrics(images, saved, store).awaitTermination()
+    monitoring.track_daily_metrics(images, saved, store, trigger).awaitTermination()
     return store.read(monitoring.DAILY_METRICS_TABLE)
 
 
 def stream_late_label_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: str = MAIN_NETWORK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Trigger = None,
+    network: str = MAIN_NETWORK,
 ) -> DataFrame:
     """Match predictions with labels from a second stream, and report live accuracy per day."""
     store, saved = Store(spark, output_dir), image_network(spark, data_dir, network)
     images = stream_table(spark, data_dir, "digit_images")
     labels = stream_table(spark, data_dir, "late_labels")
-    monitoring.track_label_accuracy(images, labels, saved, store).awaitTermination()
+    monitoring.track_label_accuracy(images, labels, saved, store, trigger).awaitTermination()
     return store.read(monitoring.LABEL_ACCURACY_TABLE)
 
 
 def stream_weight_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = None
 ) -> DataFrame:
     """Keep a least-squares layer on the pen vectors equal to a fit on all that have arrived."""
     store = Store(spark, output_dir)
     sound = stream_table(spark, data_dir, "pen_vectors").where(pen_status() == OK)
-    learning.track_least_squares(sound, PEN_FEATURES, N_DIGITS, store).awaitTermination()
+    learning.track_least_squares(sound, PEN_FEATURES, N_DIGITS, store, trigger).awaitTermination()
     return weight_entries(store.read(learning.LAYER_TABLE))
 
 
 def stream_early_stopping(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = None
 ) -> DataFrame:
     """Watch the reports of running jobs, and signal each one that should stop."""
-    store = Store(spark, output_dir)
-    stop_signals.signal_stops(stream_table(spark, data_dir, "epoch_logs"), store).awaitTermination()
+    store, logs = Store(spark, output_dir), stream_table(spark, data_dir, "epoch_logs")
+    stop_signals.signal_stops(logs, store, trigger).awaitTermination()
     return stop_signals.read_stop_signals(store.snapshot())
 
 
@@ -89,6 +102,7 @@ def stream_online_training(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    trigger: Trigger = None,
     files_per_update: int | None = None,
 ) -> DataFrame:
     """Keep training a network on pen vectors as they arrive, never sweeping old ones again.
@@ -99,5 +113,5 @@ def stream_online_training(
     store = Store(spark, output_dir)
     sound = sound_pen_vectors(stream_table(spark, data_dir, "pen_vectors", files_per_update))
     samples = sound.withColumn("split", split_of(F.col("sample_id")))
-    learning.train_online(samples, PEN_SETTINGS, store).awaitTermination()
+    learning.train_online(samples, PEN_SETTINGS, store, trigger).awaitTermination()
     return store.read(HISTORY_TABLE).select("update", "epoch", "split", "n", "loss", "accuracy")

@@ -9,18 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gradfree.operators.metrics import CURVE_COLUMNS
-from gradfree.operators.run_logs import curves, merge_curves
+from gradfree.operators.run_logs import merge_curves, partial_curves
 from gradfree.sources.store import Commit, Snapshot
 
 
 def upsert_reports(commit: Commit, logs: DataFrame) -> None:
     """Take a delivery of rows like those of ``epoch_logs``."""
-    commit.append("curves", curves(logs))
-
-
-def compact_curves(commit: Commit) -> None:
-    """Merge all deliveries so far into one, after which reading needs no shuffle."""
-    commit.replace("curves", commit.read("curves", merge_curves))
+    commit.upsert("curves", partial_curves(logs), merge_curves)
 
 
 def read_curves(snapshot: Snapshot) -> DataFrame:

@@ -27,14 +27,15 @@ def upsert_labels(commit: Commit, labels: DataFrame) -> None:
     """Take a delivery of ``label_id, sample_id, label, labeled_at``.
 
     Labels that are no digit or belong to no stored sample are set aside with their ``status``.
+    One of the latter still takes effect if its sample is added later.
     """
     known = commit.read("samples").select("sample_id")
     judged = labels.withColumn("status", label_status(F.col("label"), N_DIGITS))
     valid, invalid = judged.where(F.col("status") == OK), judged.where(F.col("status") != OK)
-    commit.append("labels", newest_labels(valid).join(known, "sample_id", "semi"))
+    commit.upsert("labels", valid, newest_labels)
 
     orphans = valid.join(known, "sample_id", "anti").withColumn("status", F.lit("unknown_sample"))
-    commit.append("rejected_labels", invalid.unionByName(orphans).dropDuplicates(["label_id"]))
+    commit.upsert("rejected_labels", invalid.unionByName(orphans), _once_per_label)
 
 
 def newest_labels(labels: DataFrame) -> DataFrame:
@@ -63,5 +64,9 @@ def read_samples(snapshot: Snapshot) -> DataFrame:
 
 
 def read_rejected_labels(snapshot: Snapshot) -> DataFrame:
-    """The labels that were set aside, each once."""
-    return snapshot.read("rejected_labels", lambda rows: rows.dropDuplicates(["label_id"]))
+    """The labels that were set aside when they were delivered, each once."""
+    return snapshot.read("rejected_labels", _once_per_label)
+
+
+def _once_per_label(labels: DataFrame) -> DataFrame:
+    return labels.dropDuplicates(["label_id"])

@@ -19,6 +19,11 @@ from pyspark.sql.types import StructType
 
 from gradfree.sources.files import OwnFolder, create_file, exists, fresh_folder, read_bytes
 
+MAX_VERSIONS = 64
+
+# Reconciles the rows of several deliveries, for example by keeping the latest for each key.
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class Snapshot:
     """The tables of an output folder as of one commit, and the notes that were saved with them."""
@@ -32,13 +37,12 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """A table's rows. ``merge`` reconciles them if they were appended in several commits."""
+    def read(self, table: str, merge: Merge | None = None) -> DataFrame:
+        """A table's rows, passed through ``merge`` if any were appended to earlier ones."""
         if table not in self:
             raise FileNotFoundError(f"no complete table '{table}' in {self.path}")
-        versions = self.tables[table]["versions"]
-        rows = self._scan(table, versions)
-        return merge(rows) if merge and len(versions) > 1 else rows
+        rows = self._scan(table, self.tables[table]["versions"])
+        return merge(rows) if merge and self.tables[table]["appended"] else rows
 
     def _scan(self, table: str, versions: Sequence[int]) -> DataFrame:
         schema = StructType.fromJson(self.tables[table]["schema"])
@@ -66,6 +70,17 @@ class Commit(Snapshot):
         kept = self.tables[table]["versions"] if table in self else []
         return self._write(table, rows, partition_by, kept)
 
+    def upsert(self, table: str, rows: DataFrame, merge: Merge) -> None:
+        """Add a delivery to a table that is read through ``merge``.
+
+        This costs only as much as the delivery, until the table has :data:`MAX_VERSIONS` versions.
+        Then they are merged into one, so that reading it does not get slower for ever.
+        """
+        if table in self and len(self.tables[table]["versions"]) >= MAX_VERSIONS:
+            self.replace(table, merge(self.read(table).unionByName(merge(rows))))
+        else:
+            self.append(table, merge(rows))
+
     def discard(self, table: str) -> None:
         """Remove what this commit wrote to a table, once a later commit has replaced it."""
         if self.version in Store(self.spark, self.path).snapshot().tables[table]["versions"]:
@@ -78,8 +93,11 @@ class Commit(Snapshot):
         if self.version not in kept:
             self._written[table] = OwnFolder(self.spark, self._folder(table, self.version))
         rows.write.mode("append").partitionBy(*partition_by).parquet(self._written[table].path)
-        versions = sorted({*kept, self.version})
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "versions": versions}
+        self.tables[table] = {
+            "schema": rows.schema.jsonValue(),
+            "versions": sorted({*kept, self.version}),
+            "appended": bool(kept),
+        }
         return self._scan(table, [self.version])
 
 
@@ -99,7 +117,7 @@ class Store:
                 return Snapshot(self.spark, self.path, record["tables"], record["notes"])
         return Snapshot(self.spark, self.path, {}, {})
 
-    def read(self, table: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, table: str, merge: Merge | None = None) -> DataFrame:
         """A table as of the last complete commit."""
         return self.snapshot().read(table, merge)
 

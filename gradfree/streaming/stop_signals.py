@@ -24,24 +24,25 @@ def signal_stops(
     """
 
     def revise(reports: DataFrame, commit: Commit) -> None:
-        heard_from = commit.append("losses", latest_losses(reports)).select("run_id").distinct()
+        commit.upsert("losses", reports, latest_losses)
+        heard_from = reports.select("run_id").distinct()
         # Run ids grow with time, so their range lets the scan skip the files of long-ended runs.
-        first, last = heard_from.agg(F.min("run_id"), F.max("run_id")).first()
+        first, last = reports.agg(F.min("run_id"), F.max("run_id")).first()
         recent = commit.read("losses").where(F.col("run_id").between(first, last))
         losses = latest_losses(recent.join(heard_from, "run_id", "semi"))
         standings = replay(losses.withColumn("patience", F.lit(patience))).drop("epochs_saved")
-        commit.append("standings", standings.withColumn("revision", F.lit(commit.version)))
+        commit.upsert("standings", standings.withColumn("revision", F.lit(commit.version)), _newest)
 
     return commit_batches(logs.where(F.col("split") == VALIDATION), store, revise, trigger)
 
 
 def read_stop_signals(snapshot: Snapshot) -> DataFrame:
     """``run_id, stop_epoch, best_epoch, best_loss`` of the runs that should stop."""
-
-    def newest(standings: DataFrame) -> DataFrame:
-        figures = standings.drop("run_id").columns
-        return standings.groupBy("run_id").agg(*(F.max_by(c, "revision").alias(c) for c in figures))
-
-    stopped = snapshot.read("standings", newest).where("stopped")
+    stopped = snapshot.read("standings", _newest).where("stopped")
     stop_epoch = F.col("last_epoch").alias("stop_epoch")
     return stopped.select("run_id", stop_epoch, "best_epoch", "best_loss")
+
+
+def _newest(standings: DataFrame) -> DataFrame:
+    figures = (F.max_by(name, "revision").alias(name) for name in standings.drop("run_id").columns)
+    return standings.groupBy("run_id").agg(*figures)

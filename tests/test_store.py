@@ -3,11 +3,10 @@
 import pytest
 
 from gradfree.plans import preparation, runs, scoring, sql
-from gradfree.sinks.curves import compact_curves, read_curves
 from gradfree.sinks.labels import read_rejected_labels, read_samples
 from gradfree.sources.files import OwnFolder, create_file
 from gradfree.sources.store import Store
-from tests.support import assert_same_rows, query_tables, read_rows, write_table
+from tests.support import assert_same_rows, at, query_tables, read_rows, write_table
 
 
 def ids(table):
@@ -72,7 +71,11 @@ def test_an_empty_table_keeps_its_columns_and_a_missing_one_says_so(spark, tmp_p
         store.read("other")
 
 
-def test_reports_can_be_delivered_twice_and_newest_first(spark, awkward_tables, tmp_path):
+@pytest.mark.parametrize(("max_versions", "versions_left"), [(64, [1, 2, 3]), (2, [3])])
+def test_reports_can_be_delivered_twice_and_newest_first(
+    spark, awkward_tables, tmp_path, monkeypatch, max_versions, versions_left
+):
+    monkeypatch.setattr("gradfree.sources.store.MAX_VERSIONS", max_versions)
     logs = sorted(read_rows(awkward_tables, "epoch_logs"), key=lambda row: row["logged_at"])
     write_table(tmp_path / "older", "epoch_logs", logs[:-30])
     write_table(tmp_path / "newer", "epoch_logs", logs[-30:])
@@ -80,11 +83,7 @@ def test_reports_can_be_delivered_twice_and_newest_first(spark, awkward_tables,
         curves = runs.merge_epoch_logs(spark, str(tmp_path / delivery), tmp_path / "out")
     expected = query_tables(awkward_tables, sql.runs.MERGED_CURVES)
     assert_same_rows(curves, expected)
-
-    store = Store(spark, tmp_path / "out")
-    with store.commit() as commit:
-        compact_curves(commit)
-    assert_same_rows(read_curves(store.snapshot()), expected)
+    assert Store(spark, tmp_path / "out").snapshot().tables["curves"]["versions"] == versions_left
 
 
 def test_labels_can_be_delivered_twice_and_newest_first(spark, awkward_tables, tmp_path):
@@ -102,6 +101,17 @@ def test_labels_can_be_delivered_twice_and_newest_first(spark, awkward_tables, t
     assert statuses == ["bad_label", "no_label", "unknown_sample"]
 
 
+def test_a_label_waits_for_its_sample(spark, tmp_path):
+    label = {"label_id": 1, "sample_id": 5, "label": 3, "labeled_at": at(0)}
+    deliveries = {"label": ([], [label]), "image": ([{"sample_id": 5, "split": "test"}], [])}
+    results = []
+    for name, (images, labels) in deliveries.items():
+        write_table(tmp_path / name, "digit_images", images)
+        write_table(tmp_path / name, "late_labels", labels)
+        results.append(preparation.merge_late_labels(spark, str(tmp_path / name), tmp_path / "out"))
+    assert [result.collect() for result in results] == [[], [(5, 3, "added")]]
+
+
 def test_scoring_again_doubles_nothing(spark, awkward_tables, tmp_path):
     first = scoring.score_images(spark, awkward_tables, tmp_path)
     assert_same_rows(scoring.score_images(spark, awkward_tables, tmp_path), first)
