@@ -53,6 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--input", required=True, help="drop folder, or folder with image_files")
     train.add_argument("--output", required=True, help="folder for images, history and weights")
     train.add_argument("--settings", required=True, type=_settings_file, help="key = value file")
+    train.add_argument(
+        "--save-every",
+        type=_positive,
+        metavar="SWEEPS",
+        help="save the whole state this often, and go on from the last save when started again",
+    )
     train.set_defaults(command=_train)
 
     score = commands.add_parser("score", help="score images with a trained model")
@@ -88,6 +94,12 @@ def _settings_file(path: str) -> tuple[Settings, int | None]:
     return settings, partitions
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _job_argument(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)
     try:
@@ -98,7 +110,9 @@ def _job_argument(text: str) -> tuple[str, object]:
 
 def _train(options: argparse.Namespace) -> None:
     spark = build_session("gradfree train")
-    history = train_from_image_files(spark, options.input, options.output, *options.settings)
+    history = train_from_image_files(
+        spark, options.input, options.output, *options.settings, save_every=options.save_every
+    )
     history.orderBy("epoch", "split").show(SHOWN_ROWS)
 
 

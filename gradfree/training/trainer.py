@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradfree.digits import TRAIN
 from gradfree.functions.batches import Batches, split_by, to_vectors
 from gradfree.functions.moments import Totals
 from gradfree.run import Run
@@ -116,7 +115,9 @@ class Trainer:
         if not active:
             return []
         started = time.perf_counter()
-        keep_blocks = keep_state or any(each.run.sweeps_left > 1 for each in active)
+        # After the very last sweep, blocks are needed only to deliver or to supersede a state.
+        is_last = all(each.run.sweeps_left == 1 for each in active)
+        keep_blocks = not is_last or keep_state or self._has_state
         for progress in active:
             progress.refit()
         work = partial(_advance_partition, keep_state=keep_state, keep_blocks=keep_blocks)
@@ -137,9 +138,10 @@ class Trainer:
         """``run, sample_id, features, target, z1, z2, ..., multiplier`` of the training samples.
 
         ``stored_start`` continues from such rows. Write them out before the next sweep or the end
-        of the ``with`` block, which release what they are computed from.
+        of the ``with`` block, which release what they are computed from. A run that has ended in a
+        sweep without ``keep_state`` has no rows.
         """
-        if not self._has_state and self._progress:
+        if not self._has_state and not self.finished:
             raise RuntimeError("the state is only available after a sweep with keep_state")
         depth = max((len(run.settings.layers) - 1 for run in self.runs.values()), default=3)
         vectors = ["features", "target", *state_columns(depth)]
@@ -272,7 +274,7 @@ def _advance_partition(
 
 def _unstack_partition(batches: Batches, runs: Mapping[str, Run], vectors: list[str]) -> Batches:
     for block in read_blocks(batches, runs):
-        if block.split != TRAIN:
+        if not block.pre_activations:
             continue
         n_rows = len(block.sample_ids)
         names = ["features", "target", *state_columns(len(block.pre_activations))]
