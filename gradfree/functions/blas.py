@@ -1,0 +1,28 @@
+"""Control over the threads of the linear algebra library that NumPy's wheels come with."""
+
+from __future__ import annotations
+
+import ctypes
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from numpy.linalg import lapack_lite
+
+
+@contextmanager
+def single_threaded() -> Iterator[None]:
+    """Keep OpenBLAS to one thread for the length of a block. Any other library is left as it is.
+
+    Small decompositions gain nothing from threads, and idle ones go on spinning for a while. Where
+    the application shares its machine with executors, that slows the tasks that follow.
+    """
+    library = ctypes.CDLL(lapack_lite.__file__)
+    if not hasattr(library, "scipy_openblas_set_num_threads64_"):
+        yield
+        return
+    threads = library.scipy_openblas_get_num_threads64_()
+    library.scipy_openblas_set_num_threads64_(1)
+    try:
+        yield
+    finally:
+        library.scipy_openblas_set_num_threads64_(threads)

@@ -25,7 +25,7 @@ from gradfree.sources.files import scratch_folder
 from gradfree.training.blocks import PASS_SCHEMA
 
 # Partial sums of at most this size are collected as they are, which saves a stage.
-MAX_UNMERGED_BYTES = 64 * 2**20
+MAX_UNMERGED_BYTES = 96 * 2**20
 
 # Two states exist at a time. Any that is larger than this share of the executors' memory is cached
 # on their disks, where it cannot crowd out the running tasks.
