@@ -24,6 +24,9 @@ from gradfree.session import broadcast_weights, sibling_session, storage_memory
 from gradfree.sources.files import scratch_folder
 from gradfree.training.blocks import PASS_SCHEMA
 
+# Just below the size at which Spark cuts files, to leave room for its cost of opening one.
+PARTITION_BYTES = 120 * 2**20
+
 # Partial sums of at most this size are collected as they are, which saves a stage.
 MAX_UNMERGED_BYTES = 96 * 2**20
 
@@ -56,11 +59,8 @@ class StateLineage:
     """The current blocks of some runs, and all that is needed to recompute a lost part of them."""
 
     def __init__(self, spark: SparkSession, checkpoint_interval: int, partitions: int | None):
-        config = dict(_READ_CONFIG)
-        if partitions:
-            config["spark.sql.files.minPartitionNum"] = str(partitions)
-            config["spark.sql.files.maxPartitionNum"] = str(partitions)
-        self._spark = sibling_session(spark, config)
+        self._spark = sibling_session(spark, _READ_CONFIG)
+        self._wanted_partitions = partitions
         self._checkpoint_interval = checkpoint_interval
         self._rows: DataFrame | None = None
         self._depth = 0
@@ -110,12 +110,19 @@ class StateLineage:
         with self._ancestors.pop_all():
             folder = self._ancestors.enter_context(scratch_folder(self._spark, "state"))
             rows.write.options(**_WRITE_OPTIONS).mode("append").parquet(folder.path)
+            n_files, n_bytes = folder.contents()
+            for bound in ("spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionNum"):
+                self._spark.conf.set(bound, self._wanted_partitions or self._whole_waves(n_bytes))
             self._replace_rows(self._spark.read.schema(PASS_SCHEMA).parquet(folder.path))
         self._depth = 0
-        n_files, n_bytes = folder.contents()
+        self._n_partitions = max(n_files, self._rows.rdd.getNumPartitions())
         fits = n_bytes <= MAX_MEMORY_SHARE * storage_memory(self._spark)
         self._storage = StorageLevel.MEMORY_AND_DISK_DESER if fits else StorageLevel.DISK_ONLY
-        self._n_partitions = max(n_files, self._rows.rdd.getNumPartitions())
+
+    def _whole_waves(self, n_bytes: int) -> int:
+        """A number of partitions that leaves no cores idle while a last few tasks run."""
+        cores = self._spark.sparkContext.defaultParallelism
+        return cores * (n_bytes // (cores * PARTITION_BYTES) + 1)
 
     def _replace_rows(self, rows: DataFrame | None) -> None:
         if self._rows is not None and self._rows.is_cached:
