@@ -136,5 +136,6 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
-    for name, job in sorted(available_jobs().items()):
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+    jobs = sorted(available_jobs().items())
+    lines = (f"{name:30}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs)
+    print("".join(lines), end="")

@@ -102,8 +102,8 @@ def train_online(
         trainer = refine(new, commit) if _MOMENTS_TABLE in commit else found(new, commit)
         save_runs(commit, trainer.runs)
         history = history_table(store.spark, [*trainer.start_reports, *trainer.reports])
-        number = F.lit(commit.notes["batch_id"] + 1)
-        commit.append(HISTORY_TABLE, history.withColumn("update", number))
+        numbered = history.withColumn("update", F.lit(commit.notes["batch_id"] + 1))
+        commit.upsert(HISTORY_TABLE, numbered, merge=lambda rows: rows.coalesce(1))
 
     distinct = first_deliveries(samples.select("split", *sample_columns(samples)), "sample_id")
     return commit_batches(distinct, store, update, trigger)
