@@ -33,6 +33,9 @@ MAX_TASK_BYTES = 64 * 2**20
 MAX_GROUPS_PER_WAVE = 1000
 TASKS_PER_CORE = 2
 
+# The list of large groups is repeated this often, so that joining it crowds no task.
+SALTS = 1024
+
 MODELS_TABLE = "group_networks"
 
 _MODEL_COLUMNS = (
@@ -67,7 +70,7 @@ def train_per_group(
         # Groups take far more time than their bytes suggest, so the partitions must not be merged.
         at_least = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
         tasks = max(at_least, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        small = keyed.join(large, key, "anti").repartition(tasks, key)
+        small = _join_large(keyed, large, key, "anti").repartition(tasks, key)
         commit.replace(MODELS_TABLE, _train_small_groups(small, key, settings))
 
         for wave in _waves(keyed, large, key, settings, f"{scratch.path}/waves"):
@@ -89,19 +92,14 @@ def score_by_group(
     """
     session.ship_package(samples.sparkSession)
     max_task_rows = max_task_rows or MAX_TASK_BYTES // sample_bytes(settings.layers)
-    large = _oversized(samples, key, max_task_rows)
-    shares = session.checkpointed(
-        large.select(F.col(key).alias("large"), F.ceil(F.col("count") / max_task_rows).alias("n"))
-    )
-
-    def with_shares(table: DataFrame) -> DataFrame:
-        joined = table.join(shares, F.col(key).eqNullSafe(F.col("large")), "left")
-        return joined.select(*table.columns, F.coalesce(shares["n"], F.lit(1)).alias("shares"))
-
-    salted = with_shares(samples).withColumn("share", F.pmod(F.xxhash64("sample_id"), "shares"))
-    copies = with_shares(models.select(key, "units")).withColumn(
-        "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    large = session.checkpointed(_oversized(samples, key, max_task_rows))
+    shares = F.coalesce(F.ceil(F.col("large_size") / max_task_rows), F.lit(1))
+    salted = _join_large(samples, large, key, "left").select(
+        *samples.columns, F.pmod(F.xxhash64("sample_id"), shares).alias("share")
     )
+    sized_models = models.join(large.where("salt = 0"), F.col(key) == F.col("large_key"), "left")
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
+    copies = sized_models.select(key, "units", every_share)
     kept = samples.drop("features").schema
 
     def score(rows: pa.Table, model: pa.Table) -> pa.Table:
@@ -119,7 +117,15 @@ def score_by_group(
 
 
 def _oversized(samples: DataFrame, key: str, max_rows: int) -> DataFrame:
-    return samples.groupBy(key).count().where(F.col("count") > max_rows)
+    """``large_key, large_size, salt``: each group of more than ``max_rows``, once for each salt."""
+    sizes = samples.groupBy(F.col(key).alias("large_key")).agg(F.count("*").alias("large_size"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    return sizes.where(F.col("large_size") > max_rows).withColumn("salt", every_salt)
+
+
+def _join_large(samples: DataFrame, large: DataFrame, key: str, how: str) -> DataFrame:
+    same_salt = F.pmod(F.hash("sample_id"), F.lit(SALTS)) == F.col("salt")
+    return samples.join(large, F.col(key).eqNullSafe(F.col("large_key")) & same_salt, how)
 
 
 def _model_schema(samples: DataFrame, key: str) -> StructType:
@@ -162,8 +168,8 @@ def _waves(
 ) -> Iterator[DataFrame]:
     """The large groups' samples, a bounded number of whole groups at a time."""
     fitting = max(session.MAX_BROADCAST_BYTES // Run.start(settings).sums_bytes, 1)
-    n_waves = math.ceil(large.count() / min(fitting, MAX_GROUPS_PER_WAVE))
-    members = samples.join(large, key, "semi")
+    n_waves = math.ceil(large.count() / SALTS / min(fitting, MAX_GROUPS_PER_WAVE))
+    members = _join_large(samples, large, key, "semi")
     if n_waves == 1:
         yield members
     elif n_waves > 1:
