@@ -30,6 +30,8 @@ def track_best(losses: DataFrame, epochs_per_stretch: int = EPOCHS_PER_STRETCH)
     candidate = F.when(comparable, F.struct("loss", "epoch", "position"))
     scanned = (
         losses.withColumn("stretch", F.floor(F.col("epoch") / epochs_per_stretch))
+        # The join below implies this for one side only. On both, they can share one shuffle.
+        .where("run_id IS NOT NULL AND stretch IS NOT NULL")
         # Left to itself, the window would settle for input that is partitioned by run alone.
         .repartition("run_id", "stretch")
         .withColumn("position", F.row_number().over(in_stretch).cast("bigint"))
