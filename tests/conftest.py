@@ -13,10 +13,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         # A time zone far from UTC shows up any job that takes its days from the session.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # Thousands of tiny jobs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
-        ),
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
