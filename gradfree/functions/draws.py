@@ -5,9 +5,9 @@
 
 from __future__ import annotations
 
-from hashlib import md5
-
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The increment and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
@@ -28,12 +28,14 @@ def uniform_rows(sample_ids: np.ndarray, width: int, seed: int, stream: int) ->
     return (_mix(origins[:, None] + steps) >> np.uint64(11)) * 2.0**-53
 
 
-def portable_rows(sample_ids: np.ndarray, width: int, seed: int, stream: int) -> np.ndarray:
-    """Like :func:`uniform_rows` but much slower, and reproducible by any engine that has MD5.
+def portable_vector(sample_id: Column, width: int, seed: int, stream: int) -> Column:
+    """Like a row of :func:`uniform_rows`, but reproducible by any engine that has MD5.
 
     Element ``j`` is the first 32 bits of the digest of ``<seed>:z<stream>:<id>:<j>`` over 2^32.
     """
-    positions = [b"%d" % position for position in range(width)]
-    prefixes = (b"%d:z%d:%d:" % (seed, stream, sample_id) for sample_id in sample_ids.tolist())
-    digests = b"".join([md5(prefix + tail).digest() for prefix in prefixes for tail in positions])
-    return np.frombuffer(digests, ">u4")[::4].reshape(-1, width) / 2.0**32
+
+    def element(position: Column) -> Column:
+        digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:z{stream}"), sample_id, position))
+        return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2.0**32
+
+    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), element)

@@ -6,10 +6,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradfree.functions.batches import to_matrix
-from gradfree.functions.draws import portable_rows, uniform_rows
+from gradfree.functions.draws import portable_vector, uniform_rows
 from gradfree.run import Run
+from gradfree.settings import Settings
 
 # The pre-activations, layer by layer, and the multiplier of some samples.
 State = tuple[list[np.ndarray], np.ndarray]
@@ -18,12 +21,12 @@ Start = Callable[[Run, pa.RecordBatch], State]
 
 def random_start(run: Run, rows: pa.RecordBatch) -> State:
     """Uniform pre-activations, decided by the run's seed and the sample's id."""
-    return _drawn(run, rows, uniform_rows)
-
-
-def portable_start(run: Run, rows: pa.RecordBatch) -> State:
-    """A random start from MD5 digests, which other engines can reproduce."""
-    return _drawn(run, rows, portable_rows)
+    settings, sample_ids = run.settings, rows["sample_id"].to_numpy()
+    pre_activations = [
+        uniform_rows(sample_ids, width, settings.seed, stream=layer)
+        for layer, width in enumerate(settings.layers[1:], start=1)
+    ]
+    return pre_activations, np.full_like(pre_activations[-1], settings.multiplier_start)
 
 
 def forward_start(run: Run, rows: pa.RecordBatch) -> State:
@@ -39,10 +42,11 @@ def stored_start(run: Run, rows: pa.RecordBatch) -> State:
     return pre_activations, to_matrix(rows["multiplier"], widths[-1])
 
 
-def _drawn(run: Run, rows: pa.RecordBatch, draw: Callable[..., np.ndarray]) -> State:
-    settings, sample_ids = run.settings, rows["sample_id"].to_numpy()
-    pre_activations = [
-        draw(sample_ids, width, settings.seed, stream=layer)
+def with_portable_state(samples: DataFrame, settings: Settings) -> DataFrame:
+    """Add a random start for :func:`stored_start` from MD5 digests, which any engine can repeat."""
+    state = {
+        f"z{layer}": portable_vector(F.col("sample_id"), width, settings.seed, stream=layer)
         for layer, width in enumerate(settings.layers[1:], start=1)
-    ]
-    return pre_activations, np.full_like(pre_activations[-1], settings.multiplier_start)
+    }
+    multiplier = F.array_repeat(F.lit(float(settings.multiplier_start)), settings.layers[-1])
+    return samples.withColumns(state | {"multiplier": multiplier})

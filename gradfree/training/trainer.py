@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradfree.functions.batches import Batches, split_by, to_vectors
-from gradfree.functions.blas import single_threaded
 from gradfree.functions.moments import Totals
 from gradfree.run import Run
 from gradfree.session import in_waves, local_table
@@ -30,7 +28,6 @@ from gradfree.training.sweep import EpochReport, Progress, SamplePass
 
 CHECKPOINT_INTERVAL = 10
 MAX_RUNS_IN_EVERY_PARTITION = 16
-MAX_SINGLE_THREAD_WIDTH = 1024
 
 HISTORY_SCHEMA = (
     "run string, epoch int, split string, n bigint, loss double, accuracy double, "
@@ -121,10 +118,8 @@ class Trainer:
         # After the very last sweep, blocks are needed only to deliver or to supersede a state.
         is_last = all(each.run.sweeps_left == 1 for each in active)
         keep_blocks = not is_last or keep_state or self._has_state
-        widest = max(max(each.run.settings.layers) for each in active)
-        with single_threaded() if widest <= MAX_SINGLE_THREAD_WIDTH else nullcontext():
-            for progress in active:
-                progress.refit()
+        for progress in active:
+            progress.refit()
         work = partial(_advance_partition, keep_state=keep_state, keep_blocks=keep_blocks)
         sums = self._lineage.advance(work, self.runs, keep=keep_blocks)
         self._has_state = keep_state

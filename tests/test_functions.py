@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradfree.functions import updates, vectors
 from gradfree.functions.batches import in_tiles, map_vectors, one_hot_rows, split_by, to_matrix
-from gradfree.functions.draws import portable_rows, uniform_rows
+from gradfree.functions.draws import portable_vector, uniform_rows
 from gradfree.functions.moments import SOLVERS, Totals
 from tests.support import INF, NAN, assert_close
 
@@ -133,8 +133,8 @@ def test_random_starts_are_uniform_independent_and_keyed_by_id():
         assert abs(np.corrcoef(values.ravel(), other.ravel())[0, 1]) < 0.02
 
 
-def test_portable_start():
-    drawn = portable_rows(np.array([0, 1]), width=3, seed=42, stream=1)
+def test_portable_start(spark):
+    drawn = evaluate(spark, lambda n: portable_vector(n, 3, seed=42, stream=1), 0, 1, kind="bigint")
     expected = [[0.560601, 0.657756, 0.537732], [0.810070, 0.919416, 0.190208]]
     np.testing.assert_allclose(drawn, expected, atol=1e-6)
 
