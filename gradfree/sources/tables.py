@@ -18,6 +18,9 @@ SCHEMAS = {
         "sample_id bigint, writer_id bigint, features array<float>, target array<float>, "
         "captured_at timestamp"
     ),
+    "pen_deliveries": (
+        "sample_id bigint, delivery_no int, features array<float>, target array<float>"
+    ),
     "networks": (
         "network string, input_kind string, n_inputs int, n_hidden int, n_outputs int, "
         "h_function int, beta double, gamma double, epochs_done int, best_loss double, "
@@ -25,6 +28,7 @@ SCHEMAS = {
     ),
     "network_weights": "network string, layer int, out_idx int, weights array<float>",
     "epoch_weights": "epoch int, layer int, out_idx int, weights array<float>",
+    "writer_weights": "writer_id bigint, layer int, out_idx int, weights array<float>",
     "sample_states": (
         "sample_id bigint, network string, features array<double>, target array<double>, "
         "z1 array<double>, a1 array<double>, z2 array<double>, a2 array<double>, "
@@ -41,7 +45,7 @@ SCHEMAS = {
     ),
 }
 
-BYTES_PER_CORE_AND_TRIGGER = 256 * 2**20
+BYTES_PER_TRIGGER = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,14 +58,14 @@ def stream_table(
 ) -> DataFrame:
     """One of the tables in :data:`SCHEMAS` as a stream of its files.
 
-    A backlog is worked off in micro-batches sized to the cluster, or of ``files_per_trigger``.
+    A backlog is worked off in micro-batches of :data:`BYTES_PER_TRIGGER`, or of
+    ``files_per_trigger``. They are the same on any cluster, because online training depends on them.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BYTES_PER_CORE_AND_TRIGGER)
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

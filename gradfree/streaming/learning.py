@@ -1,37 +1,32 @@
 """Learning from samples as they arrive, without ever reading an old sample again.
 
-What old samples have to say is kept in their least-squares sums, whose size depends only on the
+What old samples have to say is kept in sums of their products, whose size depends only on the
 widths. Sums and weights are published in one commit per micro-batch.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradfree.digits import TRAIN
-from gradfree.functions.moments import Totals
 from gradfree.operators.least_squares import moments, solve_moments, with_zero_sample
 from gradfree.operators.samples import held
-from gradfree.operators.totals import merge_totals, read_totals
+from gradfree.operators.totals import merge_totals
 from gradfree.run import Run
 from gradfree.settings import Settings
-from gradfree.sources.networks import MODEL, load_runs, save_runs
+from gradfree.sources.networks import MODEL, save_runs
 from gradfree.sources.store import Commit, Store
 from gradfree.streaming.delivery import Trigger, commit_batches, first_deliveries
+from gradfree.training.rehearsal import CLASS_KEYS, Rehearsal, class_moments
 from gradfree.training.saving import HISTORY_TABLE
-from gradfree.training.starts import forward_start
-from gradfree.training.trainer import Trainer, history_table, sample_columns
+from gradfree.training.trainer import train
 
 LAYER_TABLE = "layer_weights"
 
-EPOCHS_PER_UPDATE = 10
-FOUNDING_SAMPLES_PER_UNIT = 16
-
 _MOMENTS_TABLE = "moments"
-_WAITING_TABLE = "waiting_samples"
+_CLASS_MOMENTS_TABLE = "class_moments"
 
 
 def track_least_squares(
@@ -56,63 +51,34 @@ def train_online(
     settings: Settings,
     store: Store,
     trigger: Trigger = None,
-    epochs_per_update: int = EPOCHS_PER_UPDATE,
     retention: float = 1.0,
 ) -> StreamingQuery:
-    """Train one network on a stream of samples, publishing weights after every micro-batch.
-
-    The first samples found the network, in a whole run from a random start. Later ones start from
-    its forward pass and are swept ``epochs_per_update`` times. Every refit also counts the sums
-    that earlier samples left behind, so a small or one-sided micro-batch cannot overturn what many
-    samples have taught. ``retention`` below 1 fades those sums with each update, to follow drift.
+    """Train a network on a stream of labelled samples, publishing weights after every micro-batch.
 
-    A network founded on a handful of samples would never recover from them. So until a few for
-    each unit have arrived, they are kept, and each update publishes a provisional run on them all.
+    Every update is the same, whatever its size: a run over the new samples and a ``Rehearsal`` of
+    the earlier ones, of which only the count, mean and covariance of each class are kept. Those say
+    nothing of hidden layers, and the run begins with a warm-up, so a tiny or one-sided delivery can
+    neither overturn what many samples have taught nor leave the network stuck when it comes first.
+    ``retention`` below 1 fades the earlier samples with each update, to follow drift.
 
     The ``history`` table reports each update's epochs on that update's samples, by ``split``.
-    After the founding, an update's first epoch is that of the network as it was published before:
-    it tells how the samples were predicted when they were still new.
     """
     if not 0 <= retention <= 1:
         raise ValueError("retention must be between 0 and 1")
-    fresh = Run.start(settings).with_settings(patience=None)
-
-    def found(new: DataFrame, commit: Commit) -> Trainer:
-        if _WAITING_TABLE in commit:
-            new = new.unionByName(commit.read(_WAITING_TABLE))
-        with held(new), Trainer(new, {MODEL: fresh}) as trainer:
-            report = trainer.finish().final_reports()[MODEL].get(TRAIN)
-            if report and report.n >= FOUNDING_SAMPLES_PER_UNIT * max(settings.layers):
-                _save_memory(commit, trainer.moments(MODEL))
-            else:
-                commit.replace(_WAITING_TABLE, new.where(F.col("split") == TRAIN))
-        return trainer
-
-    def refine(new: DataFrame, commit: Commit) -> Trainer:
-        published = load_runs(commit)[MODEL]
-        run = published.with_settings(max_epochs=published.epochs_done + epochs_per_update)
-        memory = {MODEL: _load_memory(commit).weighted(retention)}
-        with Trainer(new, {MODEL: run}, start=forward_start, memory=memory) as trainer:
-            if any(report.split == TRAIN for report in trainer.start_reports):
-                trainer.finish()
-                _save_memory(commit, trainer.moments(MODEL))
-        return trainer
+    run = Run.start(settings).with_settings(patience=None)
+    faded = F.transform("total", lambda total: total * retention)
 
     def update(new: DataFrame, commit: Commit) -> None:
-        trainer = refine(new, commit) if _MOMENTS_TABLE in commit else found(new, commit)
-        save_runs(commit, trainer.runs)
-        history = history_table(store.spark, [*trainer.start_reports, *trainer.reports])
-        numbered = history.withColumn("update", F.lit(commit.notes["batch_id"] + 1))
+        with held(new):
+            added = class_moments(new.where(F.col("split") == TRAIN))
+            known = _CLASS_MOMENTS_TABLE in commit
+            earlier = commit.read(_CLASS_MOMENTS_TABLE) if known else added.limit(0)
+            earlier = earlier.withColumn("total", faded)
+            result = train(new, {MODEL: run}, memory={MODEL: Rehearsal(earlier, run)})
+            commit.replace(_CLASS_MOMENTS_TABLE, merge_totals(added.union(earlier), CLASS_KEYS))
+        save_runs(commit, result.runs)
+        numbered = result.history().withColumn("update", F.lit(commit.notes["batch_id"] + 1))
         commit.upsert(HISTORY_TABLE, numbered, merge=lambda rows: rows.coalesce(1))
 
-    distinct = first_deliveries(samples.select("split", *sample_columns(samples)), "sample_id")
-    return commit_batches(distinct, store, update, trigger)
-
-
-def _load_memory(commit: Commit) -> Totals:
-    return read_totals(commit.read(_MOMENTS_TABLE).toArrow().to_batches())
-
-
-def _save_memory(commit: Commit, sums: Totals) -> None:
-    table = pa.table({"term": list(sums), "total": list(sums.values())})
-    commit.replace(_MOMENTS_TABLE, commit.spark.createDataFrame(table).coalesce(1))
+    labelled = samples.select("sample_id", "split", "features", "label")
+    return commit_batches(first_deliveries(labelled, "sample_id"), store, update, trigger)

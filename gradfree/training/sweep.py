@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import replace
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -150,26 +150,35 @@ class EpochReport(NamedTuple):
     best_epoch: int | None
 
 
+class Memory(Protocol):
+    """What takes part in a run beside its samples."""
+
+    sums: Totals
+
+    def advance(self, run: Run) -> None:
+        """Complete the sweep whose weights the run holds, and renew ``sums``."""
+
+
 class Progress:
     """A run between passes: it takes the sums of one pass and gives the weights for the next.
 
-    ``memory`` holds least-squares sums of samples that are no longer swept. They count in every
-    refit as they are. ``start_reports`` tell how the weights did that the run came with, unless it
-    has yet to warm up.
+    ``memory`` speaks for samples that are not swept: its sums count in every refit, and it follows
+    the weights as the samples do. ``start_reports`` tell how the weights did that the run came
+    with, unless it has yet to warm up.
     """
 
-    def __init__(self, name: str, run: Run, entry_sums: Totals, memory: Totals | None = None):
+    def __init__(self, name: str, run: Run, entry_sums: Totals, memory: Memory | None = None):
         self.name = name
         self.run = run
         self.start_reports = self._reports(entry_sums)
         self._sums = Totals(entry_sums)
         self._memory = memory
-        gram = self.moments().get("gram:1")
+        gram = self._moments().get("gram:1")
         self._input_basis = None if gram is None else InputBasis.of(gram)
 
     def refit(self) -> Run:
         """Move on to the next sweep's weights. Without training samples they are zero."""
-        moments, weights = self.moments(), []
+        moments, weights = self._moments(), []
         for layer, old in enumerate(self.run.network.weights, start=1):
             if not moments:
                 weights.append(np.zeros_like(old))
@@ -183,14 +192,15 @@ class Progress:
     def record(self, sums: Totals) -> list[EpochReport]:
         """Count the sweep that a pass has completed. Reports each split that it evaluated."""
         self._sums.update(sums)
+        if self._memory:
+            self._memory.advance(self.run)
         losses = {report.split: report.loss for report in self._reports(sums)}
         self.run = self.run.after_sweep(losses.get(VALIDATION))
         return self._reports(sums)
 
-    def moments(self) -> Totals:
-        """The least-squares sums as they stand, memory included: a later run's ``memory``."""
-        own = Totals(item for item in self._sums.items() if not item[0].startswith(_REPORTED))
-        return own.merged(self._memory) if self._memory else own
+    def _moments(self) -> Totals:
+        sums = self._sums.merged(self._memory.sums) if self._memory else self._sums
+        return Totals(item for item in sums.items() if not item[0].startswith(_REPORTED))
 
     def _reports(self, sums: Totals) -> list[EpochReport]:
         run, reports = self.run, []

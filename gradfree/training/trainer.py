@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradfree.functions.batches import Batches, split_by, to_vectors
-from gradfree.functions.moments import Totals
 from gradfree.run import Run
 from gradfree.session import in_waves, local_table
 from gradfree.training.blocks import read_blocks, totals_to_batches
 from gradfree.training.lineage import StateLineage
 from gradfree.training.starts import Start, random_start, stored_start
-from gradfree.training.sweep import EpochReport, Progress, SamplePass
+from gradfree.training.sweep import EpochReport, Memory, Progress, SamplePass
 
 CHECKPOINT_INTERVAL = 10
 MAX_RUNS_IN_EVERY_PARTITION = 16
@@ -48,7 +47,7 @@ class Trainer:
             are evaluated. By default every run takes every sample by its ``split`` column.
         start: Where the per-sample state comes from: a function of ``training.starts``.
         partitions: About how many tasks a sweep should have. By default sized to the state.
-        memory: By run, least-squares sums of earlier samples that count without being swept.
+        memory: By run, what counts for earlier samples that are not swept again.
         checkpoint_interval: The number of sweeps after which the state is written out.
     """
 
@@ -59,7 +58,7 @@ class Trainer:
         roles: Column | None = None,
         start: Start = random_start,
         partitions: int | None = None,
-        memory: Mapping[str, Totals] | None = None,
+        memory: Mapping[str, Memory] | None = None,
         checkpoint_interval: int = CHECKPOINT_INTERVAL,
     ):
         self.reports: list[EpochReport] = []
@@ -102,10 +101,6 @@ class Trainer:
         """How the runs that needed no warm-up did before their first sweep here."""
         return [report for each in self._progress.values() for report in each.start_reports]
 
-    def moments(self, run: str) -> Totals:
-        """A run's least-squares sums, to serve as ``memory`` when it meets other samples."""
-        return self._progress[run].moments()
-
     def sweep(self, keep_state: bool = False) -> list[EpochReport]:
         """Take every run that has not ended through its next sweep. Warm-up reports nothing.
 
