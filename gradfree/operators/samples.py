@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradfree.digits import TEST, TRAIN, VALIDATION
+from gradfree.functions.batches import Batches, map_batches
 from gradfree.functions.vectors import all_finite, has_width, is_class, is_one_hot, one_hot
 
 OK = "ok"
@@ -120,6 +122,19 @@ def each_class(n_classes: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1)))
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies, by an integer key, that a task sees together.
+
+    Ahead of a shuffle that has no partial step, this keeps a flood of one row from any single task.
+    """
+
+    def thin_out(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return map_batches(rows, thin_out, rows.schema)
+
+
 @contextmanager
 def held(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block, and release it also after a failure."""

@@ -50,13 +50,14 @@ def approx_weight_update(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     """Fit the layer from pixels to digits on a sketch, within a few percent of the least error.
 
     The products that make an exact fit expensive are taken of a fixed number of sketch rows,
-    however many samples there are. A set too small to gain from that is fitted exactly.
+    however many samples there are. The one shuffle that gathers those rows also drops the copies.
     """
-    samples = image_samples(spark, data_dir, TRAIN)
-    fold = least_squares.sketch_fold(samples.count(), IMAGE_PIXELS)
-    pairs = _training_pairs(samples, IMAGE_PIXELS)
-    sketch = least_squares.sketched_moments(pairs, "features", "target", fold, seed, MAX_GREY)
-    return least_squares.weight_entries(least_squares.solve_moments(sketch))
+    training = labelled_deliveries(spark, data_dir).where(F.col("split") == TRAIN)
+    pairs = training.withColumn("target", one_hot(F.col("label"), N_DIGITS))
+    sketch = least_squares.sketched_moments(pairs, "features", "target", seed, MAX_GREY)
+    nothing = _training_pairs(training.limit(0), IMAGE_PIXELS)
+    zeros = least_squares.moments(nothing, "features", "target", solver="normal")
+    return least_squares.weight_entries(least_squares.solve_moments(sketch.union(zeros)))
 
 
 def input_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gradfree.functions.batches import Batches, map_batches
+from gradfree.operators.samples import thin_out_copies
 from gradfree.session import session_config
 from gradfree.sources.store import Commit, Store
 
@@ -30,17 +29,8 @@ _STATE_CONFIG = {
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The first row with each value of an integer key, however late its copies come.
-
-    Only the keys are kept as state. Streaming deduplication has no partial step, so tasks first
-    thin out the copies that they see together; a flood of one row then reaches no single task.
-    """
-
-    def thin_out(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return map_batches(stream, thin_out, stream.schema).dropDuplicates([key])
+    """The first row with each integer key, however late its copies come. Only keys are kept."""
+    return thin_out_copies(stream, key).dropDuplicates([key])
 
 
 def start(writer: DataStreamWriter, store: Store, trigger: Trigger) -> StreamingQuery:
