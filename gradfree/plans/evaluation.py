@@ -1,4 +1,8 @@
-"""How well saved networks do on the labelled images."""
+"""How well saved networks do on the labelled images.
+
+A job on one network takes ``main``, another ``network`` of the catalogue, or one that a training job
+saved in ``model_dir``.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,6 @@ from gradfree.operators import metrics
 from gradfree.operators.samples import draw
 from gradfree.operators.scoring import judge, judge_all
 from gradfree.plans.inputs import (
-    MAIN_NETWORK,
     epoch_networks,
     image_network,
     image_networks,
@@ -28,9 +31,12 @@ from gradfree.sources.store import Store
 from gradfree.sources.tables import read_table
 
 
-def evaluate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and accuracy of each saved image network on each split, in one pass over the images."""
-    networks = image_networks(spark, data_dir)
+def evaluate_splits(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Loss and accuracy of each saved image network on each split, in one pass over the images.
+
+    The networks are those of the catalogue, or those that a job saved in ``model_dir``.
+    """
+    networks = image_networks(spark, data_dir, model_dir)
     return _evaluate_each(labelled_deliveries(spark, data_dir), "network", networks)
 
 
@@ -79,49 +85,70 @@ def compare_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.compare_pairs(_outcomes(tests, networks), list(networks))
 
 
-def sample_mse_loss(spark: SparkSession, data_dir: str, network: str = MAIN_NETWORK) -> DataFrame:
+def sample_mse_loss(
+    spark: SparkSession, data_dir: str, network: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """The mean squared error of every labelled image, and whether it was predicted right."""
-    return _judged(spark, data_dir, network).select("sample_id", "split", "loss", "is_right")
+    judged = _judged(spark, data_dir, network, model_dir)
+    return judged.select("sample_id", "split", "loss", "is_right")
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, network: str = MAIN_NETWORK) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, network: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Count, for each split, which digits a network takes for which."""
-    return metrics.confusion_matrix(_judged(spark, data_dir, network), N_DIGITS)
+    judged = _judged(spark, data_dir, network, model_dir)
+    return metrics.confusion_matrix(judged, N_DIGITS)
 
 
-def class_report(spark: SparkSession, data_dir: str, network: str = MAIN_NETWORK) -> DataFrame:
+def class_report(
+    spark: SparkSession, data_dir: str, network: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Precision, recall and F1 of a network for each split and digit."""
-    return metrics.class_report(_judged(spark, data_dir, network), N_DIGITS)
+    judged = _judged(spark, data_dir, network, model_dir)
+    return metrics.class_report(judged, N_DIGITS)
 
 
 def accuracy_by_writer(
-    spark: SparkSession, data_dir: str, network: str = MAIN_NETWORK
+    spark: SparkSession, data_dir: str, network: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Loss and accuracy for each writer, to find handwriting that a network fails on."""
-    return metrics.evaluate(_judged(spark, data_dir, network), "writer_id")
+    judged = _judged(spark, data_dir, network, model_dir)
+    return metrics.evaluate(judged, "writer_id")
 
 
 def worst_samples(
-    spark: SparkSession, data_dir: str, network: str = MAIN_NETWORK, per_digit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    network: str | None = None,
+    per_digit: int = 10,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The misclassified images with the highest loss for each split and digit."""
-    return metrics.worst_samples(_judged(spark, data_dir, network), per_digit)
+    judged = _judged(spark, data_dir, network, model_dir)
+    return metrics.worst_samples(judged, per_digit)
 
 
-def reject_curve(spark: SparkSession, data_dir: str, network: str = MAIN_NETWORK) -> DataFrame:
+def reject_curve(
+    spark: SparkSession, data_dir: str, network: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """How accuracy rises and coverage falls when uncertain images are left to a person."""
-    return metrics.reject_curve(_judged(spark, data_dir, network))
+    judged = _judged(spark, data_dir, network, model_dir)
+    return metrics.reject_curve(judged)
 
 
 def approx_loss_quantiles(
-    spark: SparkSession, data_dir: str, network: str = MAIN_NETWORK
+    spark: SparkSession, data_dir: str, network: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The median and the tail of the loss per image, which the mean hides."""
-    return metrics.loss_quantiles(_judged(spark, data_dir, network), (50, 90, 99), rank_error=2e-4)
+    judged = _judged(spark, data_dir, network, model_dir)
+    return metrics.loss_quantiles(judged, (50, 90, 99), rank_error=2e-4)
 
 
-def _judged(spark: SparkSession, data_dir: str, network: str) -> DataFrame:
-    saved = image_network(spark, data_dir, network)
+def _judged(
+    spark: SparkSession, data_dir: str, network: str | None, model_dir: str | None
+) -> DataFrame:
+    saved = image_network(spark, data_dir, network, model_dir)
     return once_per_image(judge(labelled_deliveries(spark, data_dir), saved))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from gradfree.operators.samples import OK, split_of, vector_status
 from gradfree.run import Run
 from gradfree.settings import Settings
 from gradfree.sources.networks import (
-    MODEL,
     Matrices,
     load_catalogue,
+    load_model,
     load_runs,
+    load_settings,
     load_weights,
     load_weights_in_waves,
 )
@@ -94,26 +96,64 @@ def pen_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound.dropDuplicates(["sample_id"]).withColumn("split", split_of(F.col("sample_id")))
 
 
+def delivered_pen_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sample_id, features, label`` of each delivered sample's first delivery without a flaw."""
+    sound = read_table(spark, data_dir, "pen_deliveries").where(pen_status() == OK)
+    sample = F.struct("features", predict_class(F.col("target")).alias("label"))
+    first = sound.groupBy("sample_id").agg(F.min_by(sample, "delivery_no").alias("first"))
+    return first.select("sample_id", "first.*")
+
+
 def sample_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stopped networks' per-sample state, each row once."""
     return read_table(spark, data_dir, "sample_states").dropDuplicates(["network", "sample_id"])
 
 
-def image_network(spark: SparkSession, data_dir: str, name: str) -> Network:
-    """A saved ReLU network on pixels."""
-    return _one_on_pixels(read_table(spark, data_dir, "network_weights"), "network", name)
-
-
-def trained_network(spark: SparkSession, model_dir: str) -> Network:
-    """The network on pixels that a job saved in its output folder."""
-    return _checked(load_runs(Store(spark, model_dir).snapshot())[MODEL].network)
+def image_network(
+    spark: SparkSession,
+    data_dir: str,
+    name: str | None = None,
+    model_dir: str | None = None,
+    default: str = MAIN_NETWORK,
+) -> Network:
+    """The network on pixels that a job's arguments ask for, with its own activation.
 
-
-def image_networks(spark: SparkSession, data_dir: str) -> dict[str, Network]:
-    """All saved networks on pixels, in name order."""
+    That is one that a job saved in ``model_dir``, or else the one that ``networks`` lists under
+    ``name``. The ``default`` ones are known to use ReLU, so they need only their weights.
+    """
+    if model_dir:
+        return load_model(spark, model_dir, name).checked(IMAGE_PIXELS, N_DIGITS)
+    weight_rows = read_table(spark, data_dir, "network_weights")
+    if name is None:
+        return _one_on_pixels(weight_rows, "network", default)
+    described = read_table(spark, data_dir, "networks").where(F.col("network") == name)
+    if not (runs := load_catalogue(described, weight_rows)):
+        raise ValueError(f"no network {name} in the table networks")
+    return runs[name].network.checked(IMAGE_PIXELS, N_DIGITS)
+
+
+def image_settings(network: Network, **changes) -> Settings:
+    """The standard settings for training on pixels, fitted to a network's widths and activation."""
+    hidden_rule = "newton" if network.activation == "sigmoid" else IMAGE_SETTINGS.hidden_rule
+    own = {"layers": network.layers, "activation": network.activation, "hidden_rule": hidden_rule}
+    return replace(IMAGE_SETTINGS, **own, **changes)
+
+
+def image_networks(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> dict[str, Network]:
+    """All networks on pixels of the catalogue, in name order, or all of a ``model_dir``."""
+    if model_dir:
+        runs = load_runs(Store(spark, model_dir).snapshot())
+    else:
+        runs = image_runs(spark, data_dir)
+    return {name: run.network.checked(IMAGE_PIXELS, N_DIGITS) for name, run in runs.items()}
+
+
+def image_runs(spark: SparkSession, data_dir: str) -> dict[str, Run]:
+    """The catalogue's networks on pixels with their settings, in name order."""
     described = read_table(spark, data_dir, "networks").where(F.col("input_kind") == "pixels")
-    runs = load_catalogue(described, read_table(spark, data_dir, "network_weights"))
-    return {name: run.network for name, run in runs.items()}
+    return load_catalogue(described, read_table(spark, data_dir, "network_weights"))
 
 
 def stopped_runs(spark: SparkSession, data_dir: str) -> dict[str, Run]:
@@ -121,12 +161,17 @@ def stopped_runs(spark: SparkSession, data_dir: str) -> dict[str, Run]:
 
     Saved state can hold extreme values and nearly copied units, so they go on with the QR solver.
     """
-    with_state = read_table(spark, data_dir, "sample_states").select("network").distinct()
-    described = read_table(spark, data_dir, "networks").join(with_state, "network", "semi")
-    runs = load_catalogue(described, read_table(spark, data_dir, "network_weights"))
+    weight_rows = read_table(spark, data_dir, "network_weights")
+    runs = load_catalogue(_stopped_networks(spark, data_dir), weight_rows)
     return {name: run.with_settings(solver="qr") for name, run in runs.items()}
 
 
+def stopped_settings(spark: SparkSession, data_dir: str) -> dict[str, Settings]:
+    """The settings of the :func:`stopped_runs`, for a job that has no use for their weights."""
+    described = load_settings(_stopped_networks(spark, data_dir))
+    return {name: replace(settings, solver="qr") for name, settings in described.items()}
+
+
 def epoch_network(spark: SparkSession, data_dir: str, epoch: int) -> Network:
     """The network as it was saved after one epoch."""
     return _one_on_pixels(read_table(spark, data_dir, "epoch_weights"), "epoch", epoch)
@@ -138,6 +183,11 @@ def epoch_networks(spark: SparkSession, data_dir: str) -> Iterator[dict[int, Net
         yield {epoch: _on_pixels(weights) for epoch, weights in wave.items()}
 
 
+def _stopped_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    with_state = read_table(spark, data_dir, "sample_states").select("network").distinct()
+    return read_table(spark, data_dir, "networks").join(with_state, "network", "semi")
+
+
 def _one_on_pixels(weight_rows: DataFrame, key: str, value: object) -> Network:
     weights = load_weights(weight_rows.where(F.col(key) == value), key)
     if value not in weights:
@@ -146,10 +196,4 @@ def _one_on_pixels(weight_rows: DataFrame, key: str, value: object) -> Network:
 
 
 def _on_pixels(weights: Matrices) -> Network:
-    return _checked(Network(weights, "relu", MAX_GREY))
-
-
-def _checked(network: Network) -> Network:
-    if (network.layers[0], network.layers[-1]) != (IMAGE_PIXELS, N_DIGITS):
-        raise ValueError(f"a network of widths {network.layers} does not map images to digits")
-    return network
+    return Network(weights, "relu", MAX_GREY).checked(IMAGE_PIXELS, N_DIGITS)

@@ -36,10 +36,10 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refit_output_layer(
-    spark: SparkSession, data_dir: str, network: str = COMPACT_NETWORK
+    spark: SparkSession, data_dir: str, network: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Adapt a saved network to the current training images by refitting only its last layer."""
-    saved = image_network(spark, data_dir, network)
+    saved = image_network(spark, data_dir, network, model_dir, default=COMPACT_NETWORK)
     training = labelled_deliveries(spark, data_dir).where(F.col("split") == TRAIN)
     hidden = training.withColumn("features", hidden_features(F.col("features"), saved))
     pairs = _training_pairs(hidden.dropDuplicates(["sample_id"]), saved.layers[-2])

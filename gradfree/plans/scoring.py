@@ -11,12 +11,10 @@ from gradfree.operators.profiles import unit_activity
 from gradfree.operators.samples import OK, image_status
 from gradfree.plans.inputs import (
     COMPACT_NETWORK,
-    MAIN_NETWORK,
     distinct_images,
     image_deliveries,
     image_network,
     image_networks,
-    trained_network,
 )
 from gradfree.sources.store import Store
 from gradfree.sources.tables import read_table, spread
@@ -26,7 +24,7 @@ def score_images(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    network: str = MAIN_NETWORK,
+    network: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Score every image and store the predictions; a rerun replaces them.
@@ -34,10 +32,7 @@ def score_images(
     The network is one of ``network_weights``, or the one that a job saved in ``model_dir``. The
     table ``predictions`` is divided by ``status``, which sets images of another size aside.
     """
-    if model_dir:
-        saved = trained_network(spark, model_dir)
-    else:
-        saved = image_network(spark, data_dir, network)
+    saved = image_network(spark, data_dir, network, model_dir)
     images = spread(read_table(spark, data_dir, "digit_images"))
     scored = scoring.feed_forward(images.withColumnRenamed("pixels", "features"), saved)
     status = image_status(F.col("features"), IMAGE_PIXELS).alias("status")
@@ -47,9 +42,11 @@ def score_images(
     return stored.where(F.col("status") == OK).drop("status")
 
 
-def linear_project(spark: SparkSession, data_dir: str, network: str = MAIN_NETWORK) -> DataFrame:
+def linear_project(
+    spark: SparkSession, data_dir: str, network: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Multiply every image by the first weight matrix of a saved network."""
-    saved = image_network(spark, data_dir, network)
+    saved = image_network(spark, data_dir, network, model_dir)
     projection = scoring.linear_project(F.col("features"), saved.weights[0], saved.input_divisor)
     return distinct_images(spark, data_dir).select("sample_id", projection.alias("projection"))
 
@@ -65,10 +62,12 @@ def export_hidden_features(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    network: str = COMPACT_NETWORK,
+    network: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Store each image's last hidden layer, as a compact feature vector for other models."""
-    hidden = scoring.hidden_features(F.col("features"), image_network(spark, data_dir, network))
+    saved = image_network(spark, data_dir, network, model_dir, default=COMPACT_NETWORK)
+    hidden = scoring.hidden_features(F.col("features"), saved)
     vectors = image_deliveries(spark, data_dir).select(
         "sample_id", "split", "label", hidden.alias("features")
     )

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from gradfree.digits import TRAIN
 from gradfree.functions.vectors import relu, sigmoid
 from gradfree.operators import least_squares, updates
-from gradfree.plans.inputs import IMAGE_SETTINGS, image_samples, sample_states, stopped_runs
+from gradfree.plans.inputs import (
+    IMAGE_SETTINGS,
+    image_samples,
+    sample_states,
+    stopped_runs,
+    stopped_settings,
+)
 from gradfree.run import Run
 from gradfree.settings import DEFAULT_SEED, Settings
 from gradfree.sources.networks import WEIGHTS_TABLE
@@ -101,8 +107,8 @@ def warm_start(spark: SparkSession, data_dir: str, output_dir: str | None = None
     warmed state is saved with the weights, ready for training epochs.
     """
     runs = {
-        name: Run.start(replace(run.settings, warmup_sweeps=Settings.warmup_sweeps))
-        for name, run in stopped_runs(spark, data_dir).items()
+        name: Run.start(replace(settings, warmup_sweeps=Settings.warmup_sweeps))
+        for name, settings in stopped_settings(spark, data_dir).items()
     }
     ones = F.array_repeat(F.lit(Settings.multiplier_start), F.size("target"))
     states = sample_states(spark, data_dir).withColumn("multiplier", ones)

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from gradfree.digits import N_DIGITS, PEN_FEATURES
 from gradfree.operators.least_squares import weight_entries
 from gradfree.operators.samples import OK, split_of
-from gradfree.plans.inputs import (
-    MAIN_NETWORK,
-    PEN_SETTINGS,
-    image_network,
-    pen_status,
-    sound_pen_vectors,
-)
+from gradfree.plans.inputs import PEN_SETTINGS, image_network, pen_status, sound_pen_vectors
 from gradfree.sinks.images import read_images
 from gradfree.sources.store import Store
 from gradfree.sources.tables import stream_table
@@ -41,10 +35,11 @@ def stream_score_images(
     data_dir: str,
     output_dir: str | None = None,
     trigger: Trigger = None,
-    network: str = MAIN_NETWORK,
+    network: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score images as they arrive, and store each one's prediction once."""
-    store, saved = Store(spark, output_dir), image_network(spark, data_dir, network)
+    store, saved = Store(spark, output_dir), image_network(spark, data_dir, network, model_dir)
     images = stream_table(spark, data_dir, "digit_images")
     monitoring.score_images(images, saved, store, trigger).awaitTermination()
     return monitoring.read_predictions(store).where(F.col("status") == OK).drop("status")
@@ -55,10 +50,11 @@ def stream_daily_metrics(
     data_dir: str,
     output_dir: str | None = None,
     trigger: Trigger = None,
-    network: str = MAIN_NETWORK,
+    network: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Monitor a network's loss and accuracy per day, late and repeated images included."""
-    store, saved = Store(spark, output_dir), image_network(spark, data_dir, network)
+    store, saved = Store(spark, output_dir), image_network(spark, data_dir, network, model_dir)
     images = stream_table(spark, data_dir, "digit_images")
     monitoring.track_daily_metrics(images, saved, store, trigger).awaitTermination()
     return store.read(monitoring.DAILY_METRICS_TABLE)
@@ -69,10 +65,11 @@ def stream_late_label_accuracy(
     data_dir: str,
     output_dir: str | None = None,
     trigger: Trigger = None,
-    network: str = MAIN_NETWORK,
+    network: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Match predictions with labels from a second stream, and report live accuracy per day."""
-    store, saved = Store(spark, output_dir), image_network(spark, data_dir, network)
+    store, saved = Store(spark, output_dir), image_network(spark, data_dir, network, model_dir)
     images = stream_table(spark, data_dir, "digit_images")
     labels = stream_table(spark, data_dir, "late_labels")
     monitoring.track_label_accuracy(images, labels, saved, store, trigger).awaitTermination()

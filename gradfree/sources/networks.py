@@ -8,7 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gradfree.digits import MAX_GREY
@@ -17,7 +17,7 @@ from gradfree.network import Network
 from gradfree.run import Run
 from gradfree.session import check_broadcast_size, collect_small, in_waves
 from gradfree.settings import DEFAULT_PATIENCE, Settings, activation_name
-from gradfree.sources.store import Commit, Snapshot
+from gradfree.sources.store import Commit, Snapshot, Store
 
 MAX_NETWORKS = 100_000
 
@@ -66,6 +66,11 @@ def _fetch(weight_rows: DataFrame, key: str) -> dict[Any, Matrices]:
     return found
 
 
+def load_settings(networks: DataFrame) -> dict[str, Settings]:
+    """The settings that rows of the ``networks`` table state, by name and in name order."""
+    return {row.network: _settings(row) for row in sorted(collect_small(networks, MAX_NETWORKS))}
+
+
 def load_catalogue(networks: DataFrame, weight_rows: DataFrame) -> dict[str, Run]:
     """The runs that rows of the ``networks`` table describe, by name and in name order.
 
@@ -77,26 +82,25 @@ def load_catalogue(networks: DataFrame, weight_rows: DataFrame) -> dict[str, Run
         raise ValueError(f"no weights for {', '.join(missing)}")
     runs = {}
     for name, row in sorted(described.items()):
-        settings = Settings(
-            layers=(row.n_inputs, row.n_hidden, row.n_hidden, row.n_outputs),
-            activation=activation_name(row.h_function),
-            beta=row.beta,
-            gamma=row.gamma,
-            warmup_sweeps=0,
-            patience=DEFAULT_PATIENCE,
-            input_divisor=MAX_GREY if row.input_kind == "pixels" else 1.0,
-        )
+        settings = _settings(row)
         network = Network(weights[name], settings.activation, settings.input_divisor)
-        runs[name] = Run(
-            settings,
-            network,
-            row.best_loss,
-            epochs_done=row.epochs_done,
-            stale_epochs=row.stale_epochs,
-        )
+        counters = {"epochs_done": row.epochs_done, "stale_epochs": row.stale_epochs}
+        runs[name] = Run(settings, network, row.best_loss, **counters)
     return runs
 
 
+def _settings(row: Row) -> Settings:
+    return Settings(
+        layers=(row.n_inputs, row.n_hidden, row.n_hidden, row.n_outputs),
+        activation=activation_name(row.h_function),
+        beta=row.beta,
+        gamma=row.gamma,
+        warmup_sweeps=0,
+        patience=DEFAULT_PATIENCE,
+        input_divisor=MAX_GREY if row.input_kind == "pixels" else 1.0,
+    )
+
+
 def unit_rows(network: Network) -> pa.Table:
     """A network's weights as ``layer, out_idx, weights``."""
     return pa.concat_tables(
@@ -148,3 +152,11 @@ def load_runs(snapshot: Snapshot) -> dict[str, Run]:
         network = Network(weights[name], settings.activation, settings.input_divisor)
         runs[name] = replace(Run.start(settings, network), **counters)
     return runs
+
+
+def load_model(spark: SparkSession, model_dir: str, name: str | None = None) -> Network:
+    """The network that a job saved in its output folder; by ``name`` if it saved several."""
+    runs = load_runs(Store(spark, model_dir).snapshot())
+    if (name or MODEL) not in runs:
+        raise ValueError(f"no network {name or MODEL} among {sorted(runs)} in {model_dir}")
+    return runs[name or MODEL].network
