@@ -14,6 +14,7 @@ from gradfree.network import Network
 from gradfree.operators.samples import OK, split_of, vector_status
 from gradfree.run import Run
 from gradfree.settings import Settings
+from gradfree.sinks.images import read_images
 from gradfree.sources.networks import (
     Matrices,
     load_catalogue,
@@ -79,6 +80,12 @@ def image_samples(spark: SparkSession, data_dir: str, split: str | None = None)
     return distinct_images(spark, data_dir, has_digit_label() & in_split)
 
 
+def ingested_samples(store: Store) -> DataFrame:
+    """The labelled images that an ingest has stored, as samples."""
+    images = read_images(store.snapshot()).withColumnRenamed("pixels", "features")
+    return images.withColumn("sample_id", F.xxhash64("shard_id", "record_no"))
+
+
 def pen_status() -> Column:
     """A pen vector's first flaw, or ``ok``."""
     return vector_status(F.col("features"), F.col("target"), PEN_FEATURES, N_DIGITS)

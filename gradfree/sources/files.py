@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -44,6 +44,17 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that a scan has listed, also of the empty ones that it skips.
+
+    The names go from Spark's file index straight to the executors, not through Python or a plan.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = spark._jsc.parallelize(jvm.java.util.Arrays.asList(scan._jdf.inputFiles()))
+    paths = spark._jsparkSession.createDataset(names.rdd(), jvm.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).toDF("path")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that outlives executors, as named by ``spark.checkpoint.dir``.
 
