@@ -120,12 +120,16 @@ def in_waves(sizes: Mapping[Key, int]) -> list[list[Key]]:
     return waves
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows as a DataFrame of one partition, which is read without a Python worker."""
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """A few rows with the columns of a Spark schema."""
     columns = StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(columns))
-    return spark.createDataFrame(table, columns).coalesce(1)
+    return pa.Table.from_pylist(records, to_arrow_schema(columns))
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame of one partition, which is read without a Python worker."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema)).coalesce(1)
 
 
 def collect_small(table: DataFrame, max_rows: int) -> list[Row]:

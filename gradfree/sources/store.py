@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gradfree.session import arrow_table
 from gradfree.sources.files import OwnFolder, create_file, exists, fresh_folder, read_bytes
 
-MAX_VERSIONS = 64
+MERGE_FAN_IN = 8
 
 # Reconciles the rows of several deliveries, for example by keeping the latest for each key.
 Merge = Callable[[DataFrame], DataFrame]
@@ -41,10 +44,17 @@ class Snapshot:
         """A table's rows, passed through ``merge`` if any were appended to earlier ones."""
         if table not in self:
             raise FileNotFoundError(f"no complete table '{table}' in {self.path}")
-        rows = self._scan(table, self.tables[table]["versions"])
-        return merge(rows) if merge and self.tables[table]["appended"] else rows
+        versions = self.versions(table)
+        rows = self.read_versions(table, versions)
+        return merge(rows) if merge and len(versions) > 1 else rows
 
-    def _scan(self, table: str, versions: Sequence[int]) -> DataFrame:
+    def versions(self, table: str) -> list[int]:
+        """The commits whose folders make up a table. The record holds them as ranges."""
+        ranges = self.tables[table]["ranges"] if table in self else []
+        return [version for start, stop in ranges for version in range(start, stop)]
+
+    def read_versions(self, table: str, versions: Sequence[int]) -> DataFrame:
+        """What some of a table's commits have added to it. The other folders are not even listed."""
         schema = StructType.fromJson(self.tables[table]["schema"])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}")
         return reader.parquet(*(self._folder(table, n) for n in versions)).select(*schema.names)
@@ -67,38 +77,55 @@ class Commit(Snapshot):
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, and return what this commit has added to it."""
-        kept = self.tables[table]["versions"] if table in self else []
-        return self._write(table, rows, partition_by, kept)
+        return self._write(table, rows, partition_by, self.versions(table))
+
+    def replace_small(self, table: str, rows: Iterable[Sequence], schema: str) -> None:
+        """Like :meth:`replace` for a few rows that the application holds, without a Spark job."""
+        content = pa.BufferOutputStream()
+        pq.write_table(arrow_table(rows, schema), content)
+        folder = self._open(table, StructType.fromDDL(schema), kept=[])
+        create_file(self.spark, f"{folder}/rows.parquet", content.getvalue().to_pybytes())
 
-    def upsert(self, table: str, rows: DataFrame, merge: Merge) -> None:
-        """Add a delivery to a table that is read through ``merge``.
+    def upsert(self, table: str, rows: DataFrame, merge: Merge, is_merged: bool = False) -> None:
+        """Add a delivery to a table that is read through ``merge``, as it is if it ``is_merged``.
 
-        This costs only as much as the delivery, until the table has :data:`MAX_VERSIONS` versions.
-        Then they are merged into one, so that reading it does not get slower for ever.
+        Folders are merged as the digits of a counter carry: :data:`MERGE_FAN_IN` deliveries become
+        one folder, as many of those become one, and so on. Both the number of folders and how often
+        a row is rewritten grow only with the logarithm of the number of deliveries.
         """
-        if table in self and len(self.tables[table]["versions"]) >= MAX_VERSIONS:
-            self.replace(table, merge(self.read(table).unionByName(merge(rows))))
-        else:
-            self.append(table, merge(rows))
+        kept = self.versions(table)
+        number = carried = self.tables.get(table, {}).get("deliveries", 0) + 1
+        rows, merged = rows if is_merged else merge(rows), []
+        while carried % MERGE_FAN_IN == 0:
+            kept, merged = kept[: 1 - MERGE_FAN_IN], kept[1 - MERGE_FAN_IN :] + merged
+            carried //= MERGE_FAN_IN
+        if merged:
+            rows = merge(self.read_versions(table, merged).unionByName(rows))
+        self._write(table, rows, (), kept)
+        self.tables[table]["deliveries"] = number
 
     def discard(self, table: str) -> None:
         """Remove what this commit wrote to a table, once a later commit has replaced it."""
-        if self.version in Store(self.spark, self.path).snapshot().tables[table]["versions"]:
+        if self.version in Store(self.spark, self.path).snapshot().versions(table):
             raise ValueError(f"version {self.version} of '{table}' is still in use")
         self._written.pop(table).remove()
 
     def _write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], kept: list[int]
     ) -> DataFrame:
+        folder = self._open(table, rows.schema, kept)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+        return self.read_versions(table, [self.version])
+
+    def _open(self, table: str, schema: StructType, kept: list[int]) -> str:
+        """Make a table the kept folders and one of this commit, and return the path of that."""
         if self.version not in kept:
             self._written[table] = OwnFolder(self.spark, self._folder(table, self.version))
-        rows.write.mode("append").partitionBy(*partition_by).parquet(self._written[table].path)
-        self.tables[table] = {
-            "schema": rows.schema.jsonValue(),
-            "versions": sorted({*kept, self.version}),
-            "appended": bool(kept),
-        }
-        return self._scan(table, [self.version])
+        versions = {*kept, self.version}
+        edges = sorted(versions ^ {version + 1 for version in versions})
+        ranges = list(zip(edges[::2], edges[1::2], strict=True))
+        self.tables[table] = {"schema": schema.jsonValue(), "ranges": ranges}
+        return self._written[table].path
 
 
 class Store:

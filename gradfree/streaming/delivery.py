@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradfree.operators.samples import thin_out_copies
 from gradfree.session import session_config
+from gradfree.sources.files import scratch_folder
 from gradfree.sources.store import Commit, Store
 
 # The keyword arguments of ``DataStreamWriter.trigger``. By default a stream works off what has
@@ -33,6 +36,19 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return thin_out_copies(stream, key).dropDuplicates([key])
 
 
+@contextmanager
+def staged(batch: DataFrame, commit: Commit) -> Iterator[DataFrame]:
+    """A micro-batch computed once, as a table whose size Spark knows when it plans joins."""
+    with scratch_folder(commit.spark, "batch") as folder:
+        batch.write.mode("append").parquet(folder.path)
+        yield commit.spark.read.schema(batch.schema).parquet(folder.path)
+
+
+def in_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows within a batch's range of a key. Where keys grow with time, old files are skipped."""
+    return table.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+
+
 def start(writer: DataStreamWriter, store: Store, trigger: Trigger) -> StreamingQuery:
     """Start a stream that keeps its progress in the output folder and resumes from there.
 

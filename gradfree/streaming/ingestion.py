@@ -6,33 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradfree.session import collect_small
+from gradfree.session import checkpointed, collect_small
 from gradfree.sinks.images import VERDICT_COLUMNS, store_shards
 from gradfree.sources.idx import audit_shards, inspect_files
 from gradfree.sources.store import Commit, Store
-from gradfree.streaming.delivery import Trigger, commit_batches
+from gradfree.streaming.delivery import Trigger, commit_batches, in_range_of
 
 
 def ingest_files(files: DataFrame, store: Store, trigger: Trigger = None) -> StreamingQuery:
     """Keep the image table of ``sinks.images`` equal to an ingest of all files seen so far.
 
-    Files wait for their partners in an ``uploads`` table, with their verdicts, rather than in the
-    stream's state: they are large, and the wait has no limit. Each micro-batch judges its own
-    files and then decodes again only the shards that they belong to.
+    Files wait for their partners in an ``uploads`` table rather than in the stream's state: they
+    are large, and the wait has no limit. Each micro-batch judges its own files, looks their shards
+    up in the narrow table ``verdicts``, and opens only the folders that hold their usable files.
     """
     return commit_batches(files, store, _ingest_batch, trigger)
 
 
 def _ingest_batch(files: DataFrame, commit: Commit) -> None:
-    new = files.dropDuplicates(["file_id"])
-    if "uploads" in commit:
-        new = new.join(commit.read("uploads"), "file_id", "anti")
-    inspected = inspect_files(new).withColumn("stored_in", F.lit(commit.version))
-    arrived = commit.append("uploads", inspected)
-
-    uploads = commit.read("uploads")
-    affected = uploads.join(arrived.select("shard_id").distinct(), "shard_id", "semi")
-    # Naming the commits that hold the affected files lets the scan skip all other contents.
-    needed = collect_small(affected.select("stored_in").distinct(), max_rows=commit.version)
-    contents = uploads.where(F.col("stored_in").isin([row.stored_in for row in needed]))
-    store_shards(commit, contents, audit_shards(affected.select(VERDICT_COLUMNS)))
+    arrived = commit.append("uploads", inspect_files(files)).select(VERDICT_COLUMNS)
+    commit.upsert("verdicts", arrived.withColumn("stored_in", F.lit(commit.version)), _last_copies)
+
+    known = in_range_of(commit.read("verdicts"), arrived, "shard_id")
+    affected = known.join(arrived.select("shard_id").distinct(), "shard_id", "semi")
+    audit = checkpointed(audit_shards(_last_copies(affected)))
+    folders = audit.where("is_current AND shard_status = 'ok'").select("stored_in").distinct()
+    needed = {row.stored_in for row in collect_small(folders, max_rows=commit.version)}
+    store_shards(commit, commit.read_versions("uploads", sorted(needed | {commit.version})), audit)
+
+
+def _last_copies(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy(VERDICT_COLUMNS).agg(F.max("stored_in").alias("stored_in"))

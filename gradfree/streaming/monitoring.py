@@ -17,13 +17,20 @@ from gradfree.operators.metrics import accuracy
 from gradfree.operators.samples import image_status
 from gradfree.operators.scoring import feed_forward, judge
 from gradfree.sources.store import Commit, Store
-from gradfree.streaming.delivery import Trigger, commit_batches, first_deliveries, start
+from gradfree.streaming.delivery import (
+    Trigger,
+    commit_batches,
+    first_deliveries,
+    in_range_of,
+    staged,
+    start,
+)
 
 DAILY_METRICS_TABLE = "daily_metrics"
 LABEL_ACCURACY_TABLE = "label_accuracy"
 
 LABEL_WINDOW = timedelta(days=14)
-LABEL_SALTS = 4
+LABEL_SALTS = 1024
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -88,41 +95,67 @@ def track_label_accuracy(
     store: Store,
     trigger: Trigger = None,
     window: timedelta = LABEL_WINDOW,
-    salts: int = LABEL_SALTS,
 ) -> StreamingQuery:
     """Keep a table of accuracy per day of labelling up to date, from two streams.
 
     Each label given within ``window`` after its image's capture is one check, whichever of the
-    two arrives first. An image's labels are spread over ``salts`` join keys, in case one image
-    attracts very many; that number must stay the same when the stream is started again.
+    two arrives first. The stream's state holds only ids. Each prediction is stored once, and a
+    label only until the first compaction after its image has come.
     """
     predicted = feed_forward(_scorable(images, network), network)
-    predictions = first_deliveries(
-        predicted.select("sample_id", "captured_at", "prediction"), "sample_id"
-    ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    predictions = predicted.select("sample_id", "captured_at", "prediction")
     valid = labels.where(is_class(F.col("label"), network.layers[-1]))
-    answers = first_deliveries(valid, "label_id").withColumn(
-        "salt", F.pmod(F.hash("label_id"), F.lit(salts))
+
+    def match(batch: DataFrame, commit: Commit) -> None:
+        with staged(batch, commit) as new:
+            new_predictions = new.where(F.col("label_id").isNull()).select(predictions.columns)
+            new_labels = new.where(F.col("label_id").isNotNull()).select(labels.columns)
+            commit.upsert("predictions", new_predictions, _by_sample)
+            known = commit.read("predictions")
+            met = _with_prediction(new_labels, in_range_of(known, new_labels, "sample_id"))
+            unmet = met.where(F.col("prediction").isNull()).select(labels.columns)
+            if "waiting_labels" in commit:
+                waiting = in_range_of(commit.read("waiting_labels"), new_predictions, "sample_id")
+                met = met.unionByName(_with_prediction(waiting, new_predictions))
+            _add_checks(commit, met, window)
+
+            def still_waiting(rows: DataFrame) -> DataFrame:
+                return _with_prediction(rows, known).where("prediction IS NULL").select(rows.columns)
+
+            commit.upsert("waiting_labels", unmet, still_waiting, is_merged=True)
+
+    arrivals = first_deliveries(predictions, "sample_id").unionByName(
+        first_deliveries(valid, "label_id"), allowMissingColumns=True
     )
+    return commit_batches(arrivals, store, match, trigger)
+
+
+def _with_prediction(labels: DataFrame, predictions: DataFrame) -> DataFrame:
+    """A left join that spreads an image's labels over as many keys as they need, up to a limit."""
+    salted = labels.withColumn("salt", F.pmod(F.hash("label_id"), F.lit(LABEL_SALTS)))
+    wanted = salted.select("sample_id", "salt").distinct().join(predictions, "sample_id")
+    return salted.join(wanted, ["sample_id", "salt"], "left").drop("salt")
 
-    def add_checks(matches: DataFrame, commit: Commit) -> None:
-        delay = F.unix_micros("labeled_at") - F.unix_micros("captured_at")
-        checks = matches.where(delay.between(0, window // _MICROSECOND)).select(
-            utc_date(F.col("labeled_at")).alias("label_day"),
-            F.lit(1).alias("n_checks"),
-            (F.col("label") == F.col("prediction")).cast("int").alias("n_right"),
-        )
-        if LABEL_ACCURACY_TABLE in commit:
-            checks = checks.unionByName(commit.read(LABEL_ACCURACY_TABLE).drop("accuracy"))
-        daily = checks.groupBy("label_day").agg(
-            F.sum("n_checks").alias("n_checks"),
-            F.sum("n_right").alias("n_right"),
-            (F.sum("n_right") / F.sum("n_checks")).alias("accuracy"),
-        )
-        commit.replace(LABEL_ACCURACY_TABLE, daily)
 
-    matched = predictions.join(answers, ["sample_id", "salt"])
-    return commit_batches(matched, store, add_checks, trigger)
+def _by_sample(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("sample_id")
+
+
+def _add_checks(commit: Commit, labels: DataFrame, window: timedelta) -> None:
+    delay = F.unix_micros("labeled_at") - F.unix_micros("captured_at")
+    checks = labels.where(delay.between(0, window // _MICROSECOND)).select(
+        utc_date(F.col("labeled_at")).alias("label_day"),
+        F.lit(1).alias("n_checks"),
+        (F.col("label") == F.col("prediction")).cast("int").alias("n_right"),
+    )
+    if LABEL_ACCURACY_TABLE in commit:
+        checks = checks.unionByName(commit.read(LABEL_ACCURACY_TABLE).drop("accuracy"))
+    daily = checks.groupBy("label_day").agg(
+        F.sum("n_checks").alias("n_checks"),
+        F.sum("n_right").alias("n_right"),
+        (F.sum("n_right") / F.sum("n_checks")).alias("accuracy"),
+    )
+    commit.replace(LABEL_ACCURACY_TABLE, daily)
 
 
 def _scorable(images: DataFrame, network: Network) -> DataFrame:

@@ -11,7 +11,7 @@ from gradfree.operators.run_logs import latest_losses
 from gradfree.operators.stop_rule import replay
 from gradfree.settings import DEFAULT_PATIENCE
 from gradfree.sources.store import Commit, Snapshot, Store
-from gradfree.streaming.delivery import Trigger, commit_batches
+from gradfree.streaming.delivery import Trigger, commit_batches, in_range_of, staged
 
 
 def signal_stops(
@@ -23,15 +23,14 @@ def signal_stops(
     micro-batch replays the stop rule for just the runs that it has heard from.
     """
 
-    def revise(reports: DataFrame, commit: Commit) -> None:
-        commit.upsert("losses", reports, latest_losses)
-        heard_from = reports.select("run_id").distinct()
-        # Run ids grow with time, so their range lets the scan skip the files of long-ended runs.
-        first, last = reports.agg(F.min("run_id"), F.max("run_id")).first()
-        recent = commit.read("losses").where(F.col("run_id").between(first, last))
-        losses = latest_losses(recent.join(heard_from, "run_id", "semi"))
-        standings = replay(losses.withColumn("patience", F.lit(patience))).drop("epochs_saved")
-        commit.upsert("standings", standings.withColumn("revision", F.lit(commit.version)), _newest)
+    def revise(batch: DataFrame, commit: Commit) -> None:
+        with staged(latest_losses(batch), commit) as reports:
+            commit.upsert("losses", reports, latest_losses, is_merged=True)
+            recent = in_range_of(commit.read("losses"), reports, "run_id")
+            heard_from = recent.join(reports.select("run_id").distinct(), "run_id", "semi")
+            standings = replay(latest_losses(heard_from).withColumn("patience", F.lit(patience)))
+            revised = standings.drop("epochs_saved").withColumn("revision", F.lit(commit.version))
+            commit.upsert("standings", revised, _newest)
 
     return commit_batches(logs.where(F.col("split") == VALIDATION), store, revise, trigger)
 

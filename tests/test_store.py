@@ -63,6 +63,17 @@ def test_the_newest_commit_is_found_however_many_there_are(spark, tmp_path):
         assert commit.version == store.snapshot().notes["number"] == number
 
 
+def test_deliveries_are_merged_as_a_counter_carries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gradfree.sources.store.MERGE_FAN_IN", 3)
+    store, folders = Store(spark, tmp_path), {}
+    for number in range(1, 14):
+        with store.commit() as commit:
+            commit.upsert("table", spark.range(number, number + 1, 1, 1), lambda rows: rows)
+        folders[number] = store.snapshot().versions("table")
+    assert (folders[8], folders[9], folders[13]) == ([3, 6, 7, 8], [9], [9, 12, 13])
+    assert ids(store.read("table")) == list(range(1, 14))
+
+
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_says_so(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.publish("table", spark.range(0).selectExpr("'train' AS split", "id"), ["split"])
@@ -71,11 +82,11 @@ def test_an_empty_table_keeps_its_columns_and_a_missing_one_says_so(spark, tmp_p
         store.read("other")
 
 
-@pytest.mark.parametrize(("max_versions", "versions_left"), [(64, [1, 2, 3]), (2, [3])])
+@pytest.mark.parametrize(("fan_in", "versions_left"), [(64, [1, 2, 3]), (3, [3])])
 def test_reports_can_be_delivered_twice_and_newest_first(
-    spark, awkward_tables, tmp_path, monkeypatch, max_versions, versions_left
+    spark, awkward_tables, tmp_path, monkeypatch, fan_in, versions_left
 ):
-    monkeypatch.setattr("gradfree.sources.store.MAX_VERSIONS", max_versions)
+    monkeypatch.setattr("gradfree.sources.store.MERGE_FAN_IN", fan_in)
     logs = sorted(read_rows(awkward_tables, "epoch_logs"), key=lambda row: row["logged_at"])
     write_table(tmp_path / "older", "epoch_logs", logs[:-30])
     write_table(tmp_path / "newer", "epoch_logs", logs[-30:])
@@ -83,7 +94,7 @@ def test_reports_can_be_delivered_twice_and_newest_first(
         curves = runs.merge_epoch_logs(spark, str(tmp_path / delivery), tmp_path / "out")
     expected = query_tables(awkward_tables, sql.runs.MERGED_CURVES)
     assert_same_rows(curves, expected)
-    assert Store(spark, tmp_path / "out").snapshot().tables["curves"]["versions"] == versions_left
+    assert Store(spark, tmp_path / "out").snapshot().versions("curves") == versions_left
 
 
 def test_labels_can_be_delivered_twice_and_newest_first(spark, awkward_tables, tmp_path):
