@@ -6,6 +6,8 @@ Run again with the same output folder, a job goes on with the files that have co
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from gradfree.digits import N_DIGITS, PEN_FEATURES
 from gradfree.operators.least_squares import weight_entries
 from gradfree.operators.samples import OK, split_of
 from gradfree.plans.inputs import PEN_SETTINGS, image_network, pen_status, sound_pen_vectors
+from gradfree.session import local_table
 from gradfree.sinks.images import read_images
-from gradfree.sources.store import Store
+from gradfree.sources.store import Snapshot, Store
 from gradfree.sources.tables import stream_table
 from gradfree.streaming import ingestion, learning, monitoring, stop_signals
 from gradfree.streaming.delivery import Trigger
 from gradfree.training.saving import HISTORY_TABLE
+from gradfree.training.trainer import HISTORY_SCHEMA
 
 
 def stream_ingest_image_files(
@@ -27,7 +31,8 @@ def stream_ingest_image_files(
     """Ingest files as they arrive, pairing late partners and replacing re-uploaded shards."""
     store, files = Store(spark, output_dir), stream_table(spark, data_dir, "image_files")
     ingestion.ingest_files(files, store, trigger).awaitTermination()
-    return read_images(store.snapshot())
+    schema = "shard_id bigint, record_no int, split string, label int, pixels array<smallint>"
+    return _so_far(store, read_images, schema)
 
 
 def stream_score_images(
@@ -57,7 +62,8 @@ def stream_daily_metrics(
     store, saved = Store(spark, output_dir), image_network(spark, data_dir, network, model_dir)
     images = stream_table(spark, data_dir, "digit_images")
     monitoring.track_daily_metrics(images, saved, store, trigger).awaitTermination()
-    return store.read(monitoring.DAILY_METRICS_TABLE)
+    schema = "capture_day date, n_images bigint, n_labelled bigint, loss double, accuracy double"
+    return _so_far(store, monitoring.DAILY_METRICS_TABLE, schema)
 
 
 def stream_late_label_accuracy(
@@ -73,7 +79,8 @@ def stream_late_label_accuracy(
     images = stream_table(spark, data_dir, "digit_images")
     labels = stream_table(spark, data_dir, "late_labels")
     monitoring.track_label_accuracy(images, labels, saved, store, trigger).awaitTermination()
-    return store.read(monitoring.LABEL_ACCURACY_TABLE)
+    schema = "label_day date, n_checks bigint, n_right bigint, accuracy double"
+    return _so_far(store, monitoring.LABEL_ACCURACY_TABLE, schema)
 
 
 def stream_weight_update(
@@ -83,7 +90,9 @@ def stream_weight_update(
     store = Store(spark, output_dir)
     sound = stream_table(spark, data_dir, "pen_vectors").where(pen_status() == OK)
     learning.track_least_squares(sound, PEN_FEATURES, N_DIGITS, store, trigger).awaitTermination()
-    return weight_entries(store.read(learning.LAYER_TABLE))
+    zeros = [(digit, [0.0] * PEN_FEATURES) for digit in range(N_DIGITS)]
+    schema = "out_idx int, weights array<double>"
+    return weight_entries(_so_far(store, learning.LAYER_TABLE, schema, zeros))
 
 
 def stream_early_stopping(
@@ -92,7 +101,8 @@ def stream_early_stopping(
     """Watch the reports of running jobs, and signal each one that should stop."""
     store, logs = Store(spark, output_dir), stream_table(spark, data_dir, "epoch_logs")
     stop_signals.signal_stops(logs, store, trigger).awaitTermination()
-    return stop_signals.read_stop_signals(store.snapshot())
+    schema = "run_id bigint, stop_epoch int, best_epoch int, best_loss double"
+    return _so_far(store, stop_signals.read_stop_signals, schema)
 
 
 def stream_online_training(
@@ -111,4 +121,15 @@ def stream_online_training(
     sound = sound_pen_vectors(stream_table(spark, data_dir, "pen_vectors", files_per_update))
     samples = sound.withColumn("split", split_of(F.col("sample_id")))
     learning.train_online(samples, PEN_SETTINGS, store, trigger).awaitTermination()
-    return store.read(HISTORY_TABLE).select("update", "epoch", "split", "n", "loss", "accuracy")
+    history = _so_far(store, HISTORY_TABLE, f"{HISTORY_SCHEMA}, `update` int")
+    return history.select("update", "epoch", "split", "n", "loss", "accuracy")
+
+
+def _so_far(
+    store: Store, table: str | Callable[[Snapshot], DataFrame], schema: str, initial: Sequence = ()
+) -> DataFrame:
+    """A stream's table, by name or by its reader; the ``initial`` rows if no file has come yet."""
+    snapshot = store.snapshot()
+    if not snapshot.tables:
+        return local_table(store.spark, initial, schema)
+    return snapshot.read(table) if isinstance(table, str) else table(snapshot)
