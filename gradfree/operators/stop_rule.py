@@ -15,10 +15,13 @@ from gradfree.settings import DEFAULT_BEST_LOSS, DEFAULT_PATIENCE
 EPOCHS_PER_STRETCH = 2**16
 
 
-def track_best(losses: DataFrame, epochs_per_stretch: int = EPOCHS_PER_STRETCH) -> DataFrame:
+def track_best(
+    losses: DataFrame, epochs_per_stretch: int = EPOCHS_PER_STRETCH, rules: DataFrame | None = None
+) -> DataFrame:
     """Add each epoch's ``position`` in its run, ``best_epoch``, ``best_loss`` and ``stale_epochs``.
 
     The best is null until a loss has beaten the ``initial_best_loss`` column or its default.
+    With ``rules``, one row per ``run_id``, only those runs are kept and get its columns.
 
     No window covers a whole run. Epochs are scanned in stretches of fixed length, and a second
     scan over one summary per stretch carries the count and the best forward. Epochs being 32-bit
@@ -30,7 +33,7 @@ def track_best(losses: DataFrame, epochs_per_stretch: int = EPOCHS_PER_STRETCH)
     candidate = F.when(comparable, F.struct("loss", "epoch", "position"))
     scanned = (
         losses.withColumn("stretch", F.floor(F.col("epoch") / epochs_per_stretch))
-        # The join below implies this for one side only. On both, they can share one shuffle.
+        # Stated once for both sides of the join below, so that they can share one shuffle.
         .where("run_id IS NOT NULL AND stretch IS NOT NULL")
         # Left to itself, the window would settle for input that is partitioned by run alone.
         .repartition("run_id", "stretch")
@@ -47,17 +50,20 @@ def track_best(losses: DataFrame, epochs_per_stretch: int = EPOCHS_PER_STRETCH)
         .agg(F.count("*").alias("length"), F.min("low").alias("low"))
         .withColumn("offset", F.sum("length").over(earlier))
         .select("run_id", "stretch", "offset", F.min(low_in_run).over(earlier).alias("earlier_low"))
-        .where(F.col("offset").isNotNull())
     )
+    columns = losses.columns
+    if rules is not None:
+        # The rules meet the summaries. Joined to the losses, they would gather each run in one task.
+        carried, columns = carried.join(rules, "run_id"), columns + rules.drop("run_id").columns
+    tracked = scanned.join(carried, ["run_id", "stretch"])
 
     low = F.least("earlier_low", low_in_run)
-    initial = _setting(losses, "initial_best_loss", DEFAULT_BEST_LOSS)
+    initial = _setting(tracked, "initial_best_loss", DEFAULT_BEST_LOSS)
     return (
-        scanned.join(carried, ["run_id", "stretch"], "left")
-        .withColumn("best", F.when((low["loss"] < initial) & ~F.isnan(initial), low))
+        tracked.withColumn("best", F.when((low["loss"] < initial) & ~F.isnan(initial), low))
         .withColumn("position", F.col("position") + offset)
         .select(
-            *losses.columns,
+            *columns,
             "position",
             F.col("best.epoch").alias("best_epoch"),
             F.col("best.loss").alias("best_loss"),
@@ -66,17 +72,20 @@ def track_best(losses: DataFrame, epochs_per_stretch: int = EPOCHS_PER_STRETCH)
     )
 
 
-def replay(losses: DataFrame, epochs_per_stretch: int = EPOCHS_PER_STRETCH) -> DataFrame:
+def replay(
+    losses: DataFrame, epochs_per_stretch: int = EPOCHS_PER_STRETCH, rules: DataFrame | None = None
+) -> DataFrame:
     """``run_id, stopped, last_epoch, best_epoch, best_loss, epochs_saved`` for each run.
 
-    Optional ``patience`` and ``initial_best_loss`` columns give a run its own rule.
+    Optional ``patience`` and ``initial_best_loss`` columns give a run its own rule. They are
+    among the losses, or in ``rules`` as for :func:`track_best`.
     """
+    tracked = track_best(losses, epochs_per_stretch, rules)
     standing = F.struct("position", "epoch", "best_epoch", "best_loss")
-    stops = F.col("stale_epochs") > _setting(losses, "patience", DEFAULT_PATIENCE)
+    stops = F.col("stale_epochs") > _setting(tracked, "patience", DEFAULT_PATIENCE)
     end = F.coalesce("stop", "last")
     return (
-        track_best(losses, epochs_per_stretch)
-        .groupBy("run_id")
+        tracked.groupBy("run_id")
         .agg(F.min(F.when(stops, standing)).alias("stop"), F.max(standing).alias("last"))
         .select(
             "run_id",

@@ -24,7 +24,7 @@ def replay_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each run's own stop rule to its logged losses: where it ends and what was best."""
     logs, runs = _logs_and_runs(spark, data_dir)
     rules = runs.select("run_id", "initial_best_loss", "patience")
-    return stop_rule.replay(run_logs.validation_losses(logs).join(rules, "run_id"))
+    return stop_rule.replay(run_logs.validation_losses(logs), rules=rules)
 
 
 def patience_tradeoff(spark: SparkSession, data_dir: str, max_patience: int = 10) -> DataFrame:

@@ -135,7 +135,7 @@ def _sweep_and_save(
     states: DataFrame, runs: Mapping[str, Run], output_dir: str | None, sweeps: int
 ) -> Store:
     store = Store(states.sparkSession, output_dir)
-    with state_trainer(states, runs) as trainer:
+    with state_trainer(states, runs, is_spread=True) as trainer:
         for remaining in reversed(range(sweeps)):
             trainer.sweep(keep_state=remaining == 0)
         save_result(store, trainer, with_state=True)

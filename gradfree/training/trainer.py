@@ -47,6 +47,8 @@ class Trainer:
             are evaluated. By default every run takes every sample by its ``split`` column.
         start: Where the per-sample state comes from: a function of ``training.starts``.
         partitions: About how many tasks a sweep should have. By default sized to the state.
+        is_spread: Whether the samples come from a shuffle by id, such as the one that drops
+            their copies. They are then not shuffled again.
         memory: By run, what counts for earlier samples that are not swept again.
         checkpoint_interval: The number of sweeps after which the state is written out.
     """
@@ -58,6 +60,7 @@ class Trainer:
         roles: Column | None = None,
         start: Start = random_start,
         partitions: int | None = None,
+        is_spread: bool = False,
         memory: Mapping[str, Memory] | None = None,
         checkpoint_interval: int = CHECKPOINT_INTERVAL,
     ):
@@ -66,7 +69,8 @@ class Trainer:
         self._has_state = False
         self._lineage = StateLineage(self._spark, checkpoint_interval, partitions)
         try:
-            placed = _place(_memberships(samples, runs, roles, start), len(runs), partitions)
+            members = _memberships(samples, runs, roles, start)
+            placed = _place(members, len(runs), partitions, is_spread)
             sums = self._lineage.begin(placed, partial(_enter_partition, start=start), runs)
             self._progress = {
                 name: Progress(name, run, sums[name], (memory or {}).get(name))
@@ -217,12 +221,14 @@ def _memberships(
     return members.where(F.col("run").isin(list(runs)) & F.col("split").isNotNull())
 
 
-def _place(members: DataFrame, n_runs: int, partitions: int | None) -> DataFrame:
+def _place(members: DataFrame, n_runs: int, partitions: int | None, is_spread: bool) -> DataFrame:
     if partitions:
         return members.repartition(partitions)
     # A partition emits sums for every run that it holds, so many runs are each kept together.
     # Unlike a plain repartition, a rebalance splits up a key that has too many rows.
-    return members.hint("rebalance", "run" if n_runs > MAX_RUNS_IN_EVERY_PARTITION else "sample_id")
+    if n_runs > MAX_RUNS_IN_EVERY_PARTITION:
+        return members.hint("rebalance", "run")
+    return members if is_spread else members.hint("rebalance", "sample_id")
 
 
 def _log_sweep(seconds: float, reports: Sequence[EpochReport]) -> None:
