@@ -1,4 +1,4 @@
-"""The command line: ``python -m gradfree train | score | run | jobs``."""
+"""The command line: ``python -m gradfree train | evaluate | score | run | jobs``."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from gradfree import plans
+from gradfree.plans.lifecycle import SAMPLE_WIDTHS, evaluate_model
 from gradfree.plans.scoring import score_images
 from gradfree.plans.training import check_image_settings, train_from_image_files
 from gradfree.session import build_session
@@ -61,6 +62,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     train.set_defaults(command=_train)
 
+    evaluate = commands.add_parser("evaluate", help="measure a trained model on labelled samples")
+    evaluate.add_argument("--model", required=True, help="output folder of a training job")
+    evaluate.add_argument("--input", required=True, help="folder with the table")
+    evaluate.add_argument("--table", choices=SAMPLE_WIDTHS, default="digit_images")
+    evaluate.set_defaults(command=_evaluate)
+
     score = commands.add_parser("score", help="score images with a trained model")
     score.add_argument("--model", required=True, help="output folder of a training job")
     score.add_argument("--input", required=True, help="folder with digit_images")
@@ -109,6 +116,12 @@ def _job_argument(text: str) -> tuple[str, object]:
 
 
 def _train(options: argparse.Namespace) -> None:
+    settings, _ = options.settings
+    if (settings.activation, settings.hidden_rule) == ("sigmoid", "candidates"):
+        logging.getLogger("gradfree").warning(
+            "a sigmoid network hardly learns with the default hidden rule; "
+            "try hidden_rule = newton, beta = 1, gamma = 10 and multiplier_start = 0"
+        )
     spark = build_session("gradfree train")
     history = train_from_image_files(
         spark, options.input, options.output, *options.settings, save_every=options.save_every
@@ -116,6 +129,11 @@ def _train(options: argparse.Namespace) -> None:
     history.orderBy("epoch", "split").show(SHOWN_ROWS)
 
 
+def _evaluate(options: argparse.Namespace) -> None:
+    spark = build_session("gradfree evaluate")
+    evaluate_model(spark, options.model, options.input, options.table).orderBy("split").show()
+
+
 def _score(options: argparse.Namespace) -> None:
     spark = build_session("gradfree score")
     score_images(spark, options.input, options.output, model_dir=options.model).show(SHOWN_ROWS)

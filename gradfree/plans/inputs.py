@@ -132,7 +132,7 @@ def image_network(
         return load_model(spark, model_dir, name).checked(IMAGE_PIXELS, N_DIGITS)
     weight_rows = read_table(spark, data_dir, "network_weights")
     if name is None:
-        return _one_on_pixels(weight_rows, "network", default)
+        return _on_pixels(_weights_of(weight_rows, "network", default))
     described = read_table(spark, data_dir, "networks").where(F.col("network") == name)
     if not (runs := load_catalogue(described, weight_rows)):
         raise ValueError(f"no network {name} in the table networks")
@@ -163,6 +163,12 @@ def image_runs(spark: SparkSession, data_dir: str) -> dict[str, Run]:
     return load_catalogue(described, read_table(spark, data_dir, "network_weights"))
 
 
+def pen_network(spark: SparkSession, data_dir: str, name: str) -> Network:
+    """A saved network on pen vectors that is known to use ReLU."""
+    weights = _weights_of(read_table(spark, data_dir, "network_weights"), "network", name)
+    return Network(weights).checked(PEN_FEATURES, N_DIGITS)
+
+
 def stopped_runs(spark: SparkSession, data_dir: str) -> dict[str, Run]:
     """The saved runs that have per-sample state.
 
@@ -181,7 +187,7 @@ def stopped_settings(spark: SparkSession, data_dir: str) -> dict[str, Settings]:
 
 def epoch_network(spark: SparkSession, data_dir: str, epoch: int) -> Network:
     """The network as it was saved after one epoch."""
-    return _one_on_pixels(read_table(spark, data_dir, "epoch_weights"), "epoch", epoch)
+    return _on_pixels(_weights_of(read_table(spark, data_dir, "epoch_weights"), "epoch", epoch))
 
 
 def epoch_networks(spark: SparkSession, data_dir: str) -> Iterator[dict[int, Network]]:
@@ -195,11 +201,11 @@ def _stopped_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "networks").join(with_state, "network", "semi")
 
 
-def _one_on_pixels(weight_rows: DataFrame, key: str, value: object) -> Network:
+def _weights_of(weight_rows: DataFrame, key: str, value: object) -> Matrices:
     weights = load_weights(weight_rows.where(F.col(key) == value), key)
     if value not in weights:
         raise ValueError(f"no weights for {key} {value}")
-    return _on_pixels(weights[value])
+    return weights[value]
 
 
 def _on_pixels(weights: Matrices) -> Network:

@@ -45,12 +45,17 @@ def newest_labels(labels: DataFrame) -> DataFrame:
 
 
 def read_samples(snapshot: Snapshot) -> DataFrame:
-    """The samples with their current ``label`` and its ``outcome``.
+    """The stored samples :func:`with_late_labels`."""
+    return with_late_labels(snapshot.read("samples"), snapshot.read("labels"))
+
+
+def with_late_labels(samples: DataFrame, labels: DataFrame) -> DataFrame:
+    """The samples with their current ``label``, the newest that is a digit, and its ``outcome``.
 
     The outcome is ``missing``, ``added``, ``corrected`` or ``kept``.
     """
-    samples = snapshot.read("samples")
-    late = snapshot.read("labels", newest_labels).select("sample_id", F.col("label").alias("late"))
+    newest = newest_labels(labels.where(is_class(F.col("label"), N_DIGITS)))
+    late = newest.select("sample_id", F.col("label").alias("late"))
     own = F.when(is_class(F.col("label"), N_DIGITS), F.col("label"))
     label = F.coalesce("late", own)
     outcome = (

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, replace
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gradfree.digits import MAX_GREY
 from gradfree.functions.batches import split_by, to_matrix, to_vectors
+from gradfree.functions.vectors import all_finite, has_width
 from gradfree.network import Network
 from gradfree.run import Run
 from gradfree.session import check_broadcast_size, collect_small, in_waves
@@ -66,6 +68,28 @@ def _fetch(weight_rows: DataFrame, key: str) -> dict[Any, Matrices]:
     return found
 
 
+def gather_networks(weight_rows: DataFrame, key: str, layers: Sequence[int]) -> DataFrame:
+    """``<key>, status, units`` for any number of networks that should have the given widths.
+
+    The status is the first of ``bad_shape`` (a row that is null, of another length or out of
+    place), ``incomplete`` and ``not_finite`` that applies, or else ``ok``. Only rows that fit are
+    gathered, so a key with very many others holds no task up.
+    """
+    fits = F.lit(False)
+    for layer, (n_inputs, n_units) in enumerate(pairwise(layers), start=1):
+        in_place = (F.col("layer") == layer) & F.col("out_idx").between(0, n_units - 1)
+        fits |= in_place & has_width(F.col("weights"), n_inputs)
+    unit = F.struct("layer", "out_idx", F.col("weights").cast("array<double>").alias("weights"))
+    status = (
+        F.when(~F.bool_and(fits), "bad_shape")
+        .when(F.count("*") != sum(layers[1:]), "incomplete")
+        .when(~F.bool_and(all_finite(F.col("weights"))), "not_finite")
+        .otherwise("ok")
+    )
+    units = F.sort_array(F.collect_list(F.when(fits, unit)))
+    return weight_rows.groupBy(key).agg(status.alias("status"), units.alias("units"))
+
+
 def load_settings(networks: DataFrame) -> dict[str, Settings]:
     """The settings that rows of the ``networks`` table state, by name and in name order."""
     return {row.network: _settings(row) for row in sorted(collect_small(networks, MAX_NETWORKS))}

@@ -19,6 +19,7 @@ from gradfree.functions.batches import in_tiles, split_by, to_matrix, to_vectors
 from gradfree.functions.vectors import predict_class
 from gradfree.network import Network
 from gradfree.operators.samples import held
+from gradfree.operators.scoring import broadcast_networks
 from gradfree.run import Run
 from gradfree.settings import Settings
 from gradfree.sources.files import scratch_folder
@@ -84,13 +85,15 @@ def score_by_group(
     key: str,
     settings: Settings,
     max_task_rows: int | None = None,
+    fallback: Network | None = None,
 ) -> DataFrame:
-    """Score each sample with its own group's network; a group without one gives null scores.
+    """Score each sample with its own group's network, or else with the ``fallback`` or not at all.
 
-    ``features`` is replaced by ``scores`` and ``prediction``. Nothing is broadcast: weights are
-    shuffled to their samples. A large group is salted into shares that each get a copy of them.
+    ``features`` is replaced by ``used_own``, ``scores`` and ``prediction``. The groups' weights are
+    not broadcast but shuffled to their samples. A large group is salted into shares that each get a
+    copy of them.
     """
-    session.ship_package(samples.sparkSession)
+    shared = broadcast_networks([fallback] if fallback else [])
     max_task_rows = max_task_rows or MAX_TASK_BYTES // sample_bytes(settings.layers)
     large = session.checkpointed(_oversized(samples, key, max_task_rows))
     shares = F.coalesce(F.ceil(F.col("large_size") / max_task_rows), F.lit(1))
@@ -104,13 +107,14 @@ def score_by_group(
 
     def score(rows: pa.Table, model: pa.Table) -> pa.Table:
         scores = pa.nulls(rows.num_rows, pa.list_(pa.float64()))
-        if rows.num_rows and model.num_rows:
-            network = _network_of(model["units"][0].values, settings)
+        own = [_network_of(units.values, settings) for units in model["units"]]
+        if rows.num_rows and (networks := own + shared.value):
             features = to_matrix(rows["features"].combine_chunks(), settings.layers[0])
-            scores = to_vectors(in_tiles(network.scores, features))
-        return rows.select(kept.names).append_column("scores", scores)
+            scores = to_vectors(in_tiles(networks[0].scores, features))
+        marked = rows.select(kept.names).append_column("used_own", pa.repeat(bool(own), len(rows)))
+        return marked.append_column("scores", scores)
 
-    schema = StructType([*kept, *StructType.fromDDL("scores array<double>")])
+    schema = StructType([*kept, *StructType.fromDDL("used_own boolean, scores array<double>")])
     together = salted.groupBy(key, "share").cogroup(copies.groupBy(key, "share"))
     scored = together.applyInArrow(score, schema)
     return scored.withColumn("prediction", predict_class(F.col("scores")))
