@@ -2,11 +2,11 @@
 
 Groups that are often abused are often named in toxic text, and a plain classifier learns to flag
 their names. Here the sentences of labelled documents that name a group are paired with copies that
-name another, and the fit is penalised for scoring the two differently (counterfactual logit pairing,
-Garg et al., AIES 2019).
+name another, and the fit is penalised for scoring the two differently (counterfactual logit
+pairing, Garg et al., AIES 2019).
 
-The model is a logistic regression on which words, word beginnings and word pairs a text has. Its
-weights are not negative, so abuse cannot be hidden by harmless text around it, however much.
+The model is a logistic regression on the logarithms of a text's counts of words, word beginnings and
+word pairs. Its weights are not negative, so no amount of harmless text around it can hide abuse.
 """
 
 from __future__ import annotations
@@ -41,10 +41,11 @@ IDENTITY_TERMS = (
     "deaf blind disabled autistic elderly young",
 )
 
-_BEGINNING_BYTES = (4, 5, 6)
+_BEGINNING_BYTES = range(4, 9)
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 _TEXT_BITS = 16
-_SALTS = odd_constants(8, seed=5)
+_VERSIONS = ("whole", "named", "swapped")
+_SALTS = odd_constants(9, seed=5)
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Training:
 
     max_rows: int = 20_000
     max_features: int = 2048
-    sparsity: float = 0.3
+    sparsity: float = 0.003
     pairing: float = 1.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
     steps: int = 600
@@ -69,7 +70,7 @@ class Training:
 
     @cached_property
     def _stand_ins(self) -> dict[bytes, list[bytes]]:
-        lines = [line.encode().translate(WITHOUT_PUNCTUATION).split() for line in self.identity_terms]
+        lines = [line.encode().lower().split() for line in self.identity_terms]
         return {term: [t for t in line if t != term] or [term] for line in lines for term in line}
 
     def counterfactual(self, text: bytes) -> tuple[bytes, bytes]:
@@ -96,8 +97,8 @@ class ToxicityModel:
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The chance that each text is toxic."""
-        rows, columns = _present(texts, self._index)
-        return _logistic(self.bias + np.bincount(rows, self.weights[columns], len(texts)))
+        rows, columns, values = _entries(texts, self._index)
+        return _logistic(self.bias + np.bincount(rows, self.weights[columns] * values, len(texts)))
 
     def transform(self, docs: DataFrame, score: str = "score", keep_text: bool = True) -> DataFrame:
         """Add to every row the score of its whole ``text``, in place of any column of that name.
@@ -126,7 +127,7 @@ def fit_toxicity(
     """
     chosen, class_weights = _sample(docs, labels, training.max_rows)
     with workspace(docs.sparkSession, "toxicity") as space:
-        labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        labelled = docs.selectExpr("bigint(doc_id)", "text").join(F.broadcast(chosen), "doc_id")
         sample = space.store(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
         features, evidence = _screen(sample, training.max_features)
         encoded = _encode(sample, features, training).toArrow().sort_by("doc_id")
@@ -143,20 +144,22 @@ def _features(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]
     words = Words.of(texts, WITHOUT_PUNCTUATION)
     yield words.owners, hashed(words.hashes, 0)
     firsts = np.flatnonzero(words.owners[:-1] == words.owners[1:])
-    yield words.owners[firsts], hashed(words.hashes[firsts] * _SALTS[2] + words.hashes[firsts + 1], 1)
+    pairs = words.hashes[firsts] * _SALTS[2] + words.hashes[firsts + 1]
+    yield words.owners[firsts], hashed(pairs, 1)
     beginnings = words.prefixes(max(_BEGINNING_BYTES))
     for n_bytes in _BEGINNING_BYTES:
         long = np.flatnonzero(words.lengths >= n_bytes)
         yield words.owners[long], hashed(beginnings[long] & (256**n_bytes - 1), n_bytes)
 
 
-def _present(texts: Sequence[bytes], index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a listed feature that it has, in order."""
-    pairs = []
+def _entries(texts: Sequence[bytes], index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text with each listed feature that it has, in order, and the feature's value there."""
+    occurrences = []
     for owners, hashes in _features(texts):
         positions, places = index.find(hashes)
-        pairs.append(owners[positions] * 2**32 + places)
-    return np.divmod(sorted_distinct(np.concatenate(pairs)), 2**32)
+        occurrences.append(owners[positions] * 2**32 + places)
+    pairs, counts = np.unique(np.concatenate(occurrences), return_counts=True)
+    return *np.divmod(pairs, 2**32), np.log2(1 + counts)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFrame, np.ndarray]:
@@ -210,31 +213,34 @@ def _encode(sample: DataFrame, features: np.ndarray, training: Training) -> Data
         texts, index = utf8_texts(chunk["text"]), HashIndex(features)
         versions = [texts, *zip(*map(training.counterfactual, texts), strict=True)]
         encoded = chunk.select(["doc_id", "toxic"])
-        for name, version in zip(("whole", "named", "swapped"), versions, strict=True):
-            rows, columns = _present(version, index)
+        for name, version in zip(_VERSIONS, versions, strict=True):
+            rows, columns, values = _entries(version, index)
             offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, columns.astype(np.int16))
-            encoded = encoded.append_column(name, lists)
+            entries = pa.StructArray.from_arrays(
+                [columns.astype(np.int16), values.astype(np.float32)], ["feature", "value"]
+            )
+            encoded = encoded.append_column(name, pa.ListArray.from_arrays(offsets, entries))
         return encoded
 
-    lists = "whole array<smallint>, named array<smallint>, swapped array<smallint>"
+    lists = ", ".join(f"{name} array<struct<feature: short, value: float>>" for name in _VERSIONS)
     return map_chunks(sample, "text", encode, f"doc_id bigint, toxic int, {lists}")
 
 
-class _Incidence:
-    """A sparse 0/1 matrix, from lists of the columns that each row has."""
+class _Sparse:
+    """A matrix, from the lists of entries that its rows have."""
 
     def __init__(self, lists: pa.ChunkedArray, n_columns: int):
         lists = lists.combine_chunks()
         self._shape = len(lists), n_columns
         self._rows = lists.value_parent_indices().to_numpy()
-        self._columns = lists.flatten().to_numpy().astype(np.int64)
+        columns, values = (field.to_numpy() for field in lists.flatten().flatten())
+        self._columns, self._values = columns.astype(np.int64), values.astype(np.float64)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, vector[self._columns], self._shape[0])
+        return np.bincount(self._rows, vector.take(self._columns) * self._values, self._shape[0])
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, vector[self._rows], self._shape[1])
+        return np.bincount(self._columns, vector.take(self._rows) * self._values, self._shape[1])
 
 
 def _fit(
@@ -243,11 +249,9 @@ def _fit(
     """Minimise log loss plus the two penalties, by Adam steps that keep the weights from 0 up."""
     labels = encoded["toxic"].to_numpy()
     importance = class_weights[labels] / class_weights.min()
-    whole, named, swapped = (
-        _Incidence(encoded[name], len(evidence)) for name in ("whole", "named", "swapped")
-    )
+    whole, named, swapped = (_Sparse(encoded[name], len(evidence)) for name in _VERSIONS)
     # Among very many features some pass the screen by chance, so weak evidence costs more.
-    sparsity = training.sparsity * evidence.max(initial=0) / np.maximum(evidence, 1e-9)
+    sparsity = training.sparsity * (evidence.max(initial=0) / np.maximum(evidence, 1e-9)) ** 2
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         errors = importance * (_logistic(whole.times(weights) + bias) - labels)
