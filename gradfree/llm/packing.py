@@ -8,7 +8,7 @@ of a shard is padded.
 
 A seed draws on its own shard, so that no two tasks compete for a document. To put its neighbours
 there, documents are routed by the least hash of their long terms, which two documents share with a
-chance equal to the overlap of those terms. A common route is spread over as many shards as it fills.
+chance equal to the overlap of those terms. A common route is spread over all the shards it fills.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import math
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,11 @@ from gradfree.sources.files import read_bytes
 _ROUTES = 2**16
 _LONG_TERM_BYTES = 6
 _DOCUMENT_BYTES = 256
+_CHUNK_BYTES = 2**19
 
 _ROUTED = "shard bigint, doc_id bigint, text string"
 _PIECES = (
-    "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, "
+    "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids_crc32 bigint"
 )
 
@@ -57,19 +59,19 @@ class Packing:
     shard_bytes: int = 2**23
 
     def __post_init__(self):
-        if min(self.window, self.query_terms) < 1 or not 1 <= self.shard_bytes <= 2**26:
-            raise ValueError("expected a window, query terms, and shards of at most 64 MiB")
+        if min(self.window, self.query_terms) < 1 or not 1 <= self.shard_bytes <= 2**24:
+            raise ValueError("expected a window, query terms, and shards of at most 16 MiB")
 
 
 def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) -> DataFrame:
     """Cut documents (``doc_id``, ``text``) into pieces and give each its place in a sequence.
 
     A document is its token ids and then ``end_id``; a null or empty text is that id alone. Every
-    row is packed, also without an id. Rows that share an id, such as the copies in a mix, are
-    numbered in ``copy`` and kept out of each other's sequences while the shard has other documents.
-    Equal scores go to the smaller id. Other columns are ignored.
+    row is packed and gets a unique ``row_id``, also if its id is null. Rows that share an id, such
+    as the copies in a mix, are kept out of each other's sequences while the shard has other
+    documents. Equal scores go to the smaller id. Other columns are ignored.
 
-    Returns for each piece ``doc_id``, ``copy``, its ``start`` and ``length`` among the
+    Returns for each piece ``doc_id``, ``row_id``, its ``start`` and ``length`` among the
     ``doc_tokens`` of its document, its ``sequence_id`` and ``offset`` there, the CRC-32 of its ids
     as little-endian 32-bit integers in ``ids_crc32`` and, if asked for, the ``ids``.
     """
@@ -162,7 +164,7 @@ def _route(chunk: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:
 
 @dataclass(frozen=True)
 class _Packer:
-    """What a task does with its shards. ``shared`` holds the tokenizer and the corpus statistics."""
+    """What a task does with its shards. ``shared`` has the tokenizer and the corpus statistics."""
 
     packing: Packing
     shared: Broadcast
@@ -170,22 +172,22 @@ class _Packer:
 
     def pack(self, batches: Batches) -> Batches:
         """Pack shard after shard. One that many rows of one id have swollen is taken in parts."""
-        held, load, shard, sequence_id = [], 0, None, 0
-        for chunk in in_chunks(batches, "text", min(2**19, self.packing.shard_bytes)):
-            for start, stop in runs(chunk["shard"].to_numpy()):
-                rows = chunk.slice(start, stop - start)
-                next_shard = rows["shard"][0].as_py()
-                if held and (next_shard != shard or load > 2 * self.packing.shard_bytes + 2**22):
-                    yield (pieces := self._pack_shard(held, sequence_id))
-                    held, load, sequence_id = [], 0, pieces["sequence_id"][-1].as_py() + 1
-                if next_shard != shard:
-                    shard, sequence_id = next_shard, next_shard * 2**32
-                held.append(rows)
-                load += rows["text"].nbytes + len(rows) * _DOCUMENT_BYTES
-        if held:
-            yield self._pack_shard(held, sequence_id)
-
-    def _pack_shard(self, chunks: list[pa.RecordBatch], sequence_id: int) -> pa.RecordBatch:
+        chunks = (
+            chunk.slice(start, stop - start)
+            for chunk in in_chunks(batches, "text", _CHUNK_BYTES)
+            for start, stop in runs(chunk["shard"].to_numpy())
+        )
+        most = 2 * self.packing.shard_bytes // _CHUNK_BYTES + 8
+        for shard, of_shard in groupby(chunks, lambda chunk: chunk["shard"][0].as_py()):
+            row_id = sequence_id = shard * 2**32
+            while part := list(islice(of_shard, most)):
+                yield (pieces := self._pack_part(part, row_id, sequence_id))
+                row_id += sum(map(len, part))
+                sequence_id = pieces["sequence_id"][-1].as_py() + 1
+
+    def _pack_part(
+        self, chunks: list[pa.RecordBatch], row_id: int, sequence_id: int
+    ) -> pa.RecordBatch:
         definition, corpus = self.shared.value
         encoder, window = load_encoder(definition), self.packing.window
         encoded, postings = [], []
@@ -200,7 +202,7 @@ class _Packer:
         doc_ids = pa.concat_arrays([chunk["doc_id"] for chunk in chunks])
         nameless = doc_ids.is_null().to_numpy(zero_copy_only=False)
         new_id = run_starts(doc_ids.fill_null(0).to_numpy()) | run_starts(nameless)
-        families = np.maximum.accumulate(np.arange(len(sizes)) * new_id)
+        families = np.cumsum(new_id)
         index = Index(postings, len(sizes), corpus)
         order = fill_windows(
             sizes, families, lambda seed: index.scores(seed, self.packing.query_terms), window
@@ -214,13 +216,13 @@ class _Packer:
         origins = bounds_of(sizes)[owners] + starts
         pieces = {
             "doc_id": doc_ids.take(owners),
-            "copy": owners - families[owners],
+            "row_id": row_id + owners,
             "start": starts,
             "length": lengths,
             "doc_tokens": sizes[owners],
             "sequence_id": sequence_id + cuts[:-1] // window,
             "offset": cuts[:-1] % window,
-            "ids_crc32": [zlib.crc32(ids[a : a + n]) for a, n in zip(origins, lengths, strict=True)],
+            "ids_crc32": [zlib.crc32(ids[part]) for part in map(slice, origins, origins + lengths)],
         }
         if self.with_ids:
             stream = ids[ragged_range(origins, lengths)]
