@@ -4,10 +4,10 @@ The pairs of a bucket are never listed. Documents are dealt into *tiles* of a bo
 task compares those of a tile until it knows their components, which takes one comparison for each
 member of a group of copies. There are two passes:
 
-1. Documents that share buckets are put into the same tile as far as they fit. A group that needs
-   several tiles is tied together by a few members that visit a second one.
-2. A bucket that still spans several tiles and several components may hide a link. Its *outsiders*,
-   the members that are not in its largest component, meet all its members, block against block.
+1. Every bucket is cut into tiles, and a document joins only two: one of its largest bucket, and
+   one of any. That ties the tiles of a large group of copies together.
+2. A bucket that still spans several components may hide a link. Its *outsiders*, the members that
+   are not in its largest component, meet all its members, block against block.
 
 So no link is lost however large a bucket is. Only documents that share buckets without being
 similar cost time in proportion to their pairs, and that time is spread over the cluster.
@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradfree.llm.arrays import runs
+from gradfree.llm.arrays import in_company, run_starts, runs
 from gradfree.llm.chunks import map_groups
-from gradfree.llm.components import LINKS, connected_components, with_component
+from gradfree.llm.components import LINKS, connected_components
+from gradfree.llm.joins import join_summaries
 from gradfree.llm.workspace import Workspace
 
 BLOCK_BYTES = 2**21
 _DOCUMENT_BYTES = 2**10
-_VISITOR_ONE_IN = 16
 
 # Takes the contents of a chunk, and gives a function from one row and others to those like it.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
@@ -39,7 +39,7 @@ def with_representative(rows: DataFrame, digest: str) -> DataFrame:
     """Add the smallest ``doc_id`` among the rows with the same digest; a null equals nothing."""
     copies = rows.where(F.col(digest).isNotNull()).groupBy(digest)
     firsts = copies.agg(F.min("doc_id").alias("representative"), F.count("*").alias("n"))
-    joined = rows.join(firsts.where(F.col("n") > 1).drop("n"), digest, "left")
+    joined = join_summaries(rows, firsts.where(F.col("n") > 1).drop("n"), digest, "left")
     return joined.withColumn("representative", F.coalesce("representative", "doc_id"))
 
 
@@ -55,83 +55,88 @@ def components_within_buckets(
     ``members`` has ``doc_id``, ``bucket`` and the ``n_bytes`` of the document's content, and
     ``contents`` has ``doc_id`` and ``content``. The result is that of ``connected_components``.
     """
-    heads = members.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.count("*").alias("n"))
-    members = space.store(members.join(heads.where(F.col("n") > 1).drop("n"), "bucket"))
-    blocks = _blocks(members.withColumn("outsider", F.lit(False)), block_bytes)
-    candidates = space.store(blocks.join(contents, "doc_id"))
-
-    tiles = F.explode(F.array_distinct(F.array("block", "visited"))).alias("tile")
-    first_pass = candidates.select(tiles, F.col("doc_id").alias("component_id"), "content")
+    candidates = space.store(_candidates(members, block_bytes).join(contents, "doc_id"))
+    first_pass = candidates.withColumnRenamed("doc_id", "component_id")
     components = connected_components(_link_tiles(first_pass, matcher), space)
 
-    placed = members.join(candidates.select("doc_id", "block"), "doc_id")
-    unsettled = space.store(_unsettled(placed, components))
+    unsettled = space.store(_unsettled(candidates, components))
     if unsettled.isEmpty():
         return components
-    meetings = _meetings(space.store(unsettled.join(_blocks(unsettled, block_bytes), "doc_id")))
+    meetings = _meetings(unsettled, block_bytes)
     second_pass = meetings.join(candidates.select("doc_id", "content"), "doc_id")
-    return connected_components(components.union(_link_tiles(second_pass, matcher)), space)
+    links = space.store(_link_tiles(second_pass, matcher))
+    return components if links.isEmpty() else connected_components(components.union(links), space)
 
 
-def _blocks(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal out the documents that follow the same leader, the smallest id in their buckets."""
-    documents = members.groupBy("doc_id").agg(
-        F.min("head").alias("leader"),
-        F.max("outsider").alias("apart"),
-        (F.max("n_bytes") + _DOCUMENT_BYTES).alias("load"),
+def _candidates(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The documents that share a bucket, with their ``load``, those ``buckets`` and ``tiles``."""
+    members = members.withColumn("load", F.col("n_bytes") + _DOCUMENT_BYTES)
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("n"),
+        F.min("doc_id").alias("head"),
+        F.ceil(F.sum("load") / block_bytes).alias("n_tiles"),
     )
-    n_blocks = F.ceil(F.sum("load") / block_bytes).alias("n_blocks")
-    groups = documents.groupBy("leader", "apart").agg(n_blocks)
-
-    def block(draw: int) -> Column:
-        return F.xxhash64("leader", "apart", F.pmod(F.xxhash64("doc_id", F.lit(draw)), "n_blocks"))
-
-    visits = F.pmod(F.xxhash64("doc_id"), _VISITOR_ONE_IN) == 0
-    return documents.join(groups, ["leader", "apart"]).select(
-        "doc_id",
-        block(0).alias("block"),
-        F.when(visits, block(1)).otherwise(block(0)).alias("visited"),
+    lot = F.xxhash64("doc_id", "bucket")
+    tile = F.xxhash64("bucket", F.pmod(lot, "n_tiles"))
+    tiles = F.array(F.max_by(tile, F.struct("n", "bucket")), F.min_by(tile, lot))
+    shared = join_summaries(members, buckets.where(F.col("n") > 1), "bucket")
+    return shared.groupBy("doc_id").agg(
+        F.max("load").alias("load"),
+        F.collect_list(F.struct("bucket", "head")).alias("buckets"),
+        F.array_distinct(tiles).alias("tiles"),
     )
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that span blocks and components, with the outsiders marked."""
-    sizes = components.groupBy(F.col("parent").alias("component_id")).count()
-    labelled = with_component(members, "doc_id", components)
-    shares = labelled.groupBy("bucket", "component_id").agg(
-        F.min("block").alias("low"), F.max("block").alias("high")
+def _unsettled(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that span components and did not lie within one tile.
+
+    Buckets with the same ``head``, their smallest id, overlap much and are taken as one.
+    """
+    sized = join_summaries(components, components.groupBy("parent").count(), "parent")
+    members = candidates.join(sized, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id",
+        "load",
+        "count",
+        F.coalesce("parent", "doc_id").alias("component_id"),
+        F.col("tiles")[0].alias("tile"),
+        F.inline("buckets"),
     )
-    buckets = (
-        shares.join(sizes, "component_id", "left")
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
-            ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("open"),
-        )
+    several = [F.min(name) != F.max(name) for name in ("component_id", "tile")]
+    buckets = members.groupBy("bucket").agg(
+        F.max_by("component_id", F.struct("count", "component_id")).alias("largest"),
+        (several[0] & several[1]).alias("open"),
     )
-    outsider = (F.col("component_id") != F.col("largest")).alias("outsider")
-    return labelled.join(buckets.where("open"), "bucket").select(
-        "doc_id", "bucket", "n_bytes", "head", "component_id", outsider
+    return (
+        join_summaries(members, buckets.where("open"), "bucket")
+        .groupBy("head", "doc_id", "component_id", "load")
+        .agg(F.max(F.col("component_id") != F.col("largest")).alias("outsider"))
     )
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """The tiles that each document has to join; a tile is a pair of blocks."""
+def _meetings(members: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``tiles`` of each member: every block of outsiders meets every block of all members."""
+    sizes = members.groupBy("head").agg(
+        F.ceil(F.sum(F.when(F.col("outsider"), F.col("load"))) / block_bytes).alias("n_rows"),
+        F.ceil(F.sum("load") / block_bytes).alias("n_columns"),
+    )
 
-    def visit(guests: DataFrame, hosts: DataFrame) -> DataFrame:
-        places = hosts.select("bucket", F.col("block").alias("host")).distinct()
-        tile = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
-        return guests.join(places, "bucket").select("doc_id", "component_id", tile.alias("tile"))
+    def every(count: str, tile: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), tile)
 
-    outsiders, insiders = members.where("outsider"), members.where(~F.col("outsider"))
-    return visit(outsiders, members).union(visit(insiders, outsiders)).distinct()
+    row, column = (F.pmod(F.xxhash64("doc_id", F.lit(n)), n) for n in ("n_rows", "n_columns"))
+    as_member = every("n_rows", lambda each: F.xxhash64("head", each, column))
+    as_outsider = every("n_columns", lambda each: F.xxhash64("head", row, each))
+    tiles = F.when(F.col("outsider"), F.array_union(as_member, as_outsider)).otherwise(as_member)
+    sized = join_summaries(members, sizes, "head")
+    return sized.select("doc_id", "component_id", tiles.alias("tiles"))
 
 
 def _link_tiles(rows: DataFrame, matcher: Matcher) -> DataFrame:
     """Links that join the components within each tile; fewer than the tile has rows."""
 
     def link(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        alike = matcher(chunk["content"])
+        chunk = chunk.filter(in_company(run_starts(chunk["tile"].to_numpy())))
+        alike = matcher(chunk["content"]) if len(chunk) else None
         before = chunk["component_id"].to_numpy()
         after = before.copy()
         for start, stop in runs(chunk["tile"].to_numpy()):
@@ -146,5 +151,5 @@ def _link_tiles(rows: DataFrame, matcher: Matcher) -> DataFrame:
         moved = before != after
         return pa.record_batch({"node": before[moved], "parent": after[moved]})
 
-    narrow = rows.select("tile", "component_id", "content")
+    narrow = rows.select(F.explode("tiles").alias("tile"), "component_id", "content")
     return map_groups(narrow, "tile", "content", link, LINKS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradfree.llm.joins import join_summaries
 from gradfree.llm.workspace import Workspace
 
 LINKS = "node bigint, parent bigint"
@@ -21,10 +22,10 @@ def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
     """
     ends = ("node", "parent")
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = space.store(downward.where(F.col("node") != F.col("parent")).distinct())
+    edges = space.store(downward.where(F.col("node") != F.col("parent")))
     while not _only_stars(edges):
-        edges = space.store(_small_star(_large_star(edges)))
-    return edges
+        edges = space.store(_large_star(_small_star(edges)))
+    return _lowest(edges).withColumnRenamed("lowest", "parent")
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -40,21 +41,19 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the larger neighbours of every node to its smallest neighbour."""
-    moved = edges.join(_lowest(edges).withColumnRenamed("node", "parent"), "parent", "left")
+    above = _lowest(edges).withColumnRenamed("node", "parent")
+    moved = join_summaries(edges, above, "parent", "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to the smallest of them."""
     node = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    moved = edges.join(_lowest(edges), "node")
+    moved = join_summaries(edges, _lowest(edges), "node")
     return moved.select(node.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent is the end of no other edge."""
-    ends = edges.select("node", F.lit(True).alias("child")).union(
-        edges.select("parent", F.lit(False))
-    )
-    roles = ends.groupBy("node").agg(F.max("child").alias("child"), F.count("*").alias("degree"))
-    return roles.where(F.col("child") & (F.col("degree") > 1)).isEmpty()
+    """Whether no node has two parents, counting a parent as its own."""
+    claims = edges.union(edges.select("parent", "parent")).groupBy("node")
+    return claims.agg((F.min("parent") != F.max("parent")).alias("torn")).where("torn").isEmpty()
