@@ -26,6 +26,7 @@ from gradfree.llm.arrays import bounds_of, scramble, sorted_distinct
 from gradfree.llm.components import connected_components, with_component
 from gradfree.llm.documents import one_per_id
 from gradfree.llm.hnsw import NO_NODE, Graph
+from gradfree.llm.joins import join_summaries
 from gradfree.llm.workspace import stored, workspace
 from gradfree.session import ship_package
 
@@ -110,7 +111,7 @@ def _build_graphs(nodes: DataFrame, search: Search) -> DataFrame:
     """The nodes with their ``shard``, their ``place`` in it, and their ``edges`` on each layer."""
     nodes = nodes.withColumn("width", F.size("embedding"))
     n_shards = F.greatest(F.ceil(F.count("*") / search.shard_vectors), F.lit(search.min_shards))
-    nodes = nodes.join(nodes.groupBy("width").agg(n_shards.alias("n_shards")), "width")
+    nodes = join_summaries(nodes, nodes.groupBy("width").agg(n_shards.alias("n_shards")), "width")
     nodes = nodes.withColumn("shard", F.pmod(F.xxhash64("node"), "n_shards"))
 
     def build(shard: pa.Table) -> pa.Table:

@@ -33,6 +33,7 @@ from gradfree.llm.arrays import bounds_of, odd_constants, ragged_range, run_star
 from gradfree.llm.bwt import repeated_intervals, shard_transforms
 from gradfree.llm.chunks import map_chunks, map_groups, utf8_texts
 from gradfree.llm.documents import one_per_id, spare_name, utf8
+from gradfree.llm.joins import join_summaries
 from gradfree.llm.workspace import Workspace, stored, workspace
 
 GROUP_SEGMENTS = 2**13
@@ -142,7 +143,7 @@ class _Search:
             "anchor", F.ceil(F.col("n") / self.group_segments).alias("n_groups")
         )
         cuts = F.collect_list(F.struct("anchor", "skipped", "n_bytes", "n_groups")).alias("cuts")
-        return anchors.join(shared, "anchor").groupBy("doc_id", "start").agg(cuts)
+        return join_summaries(anchors, shared, "anchor").groupBy("doc_id", "start").agg(cuts)
 
     def _anchors(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         """The segments of each text, and whether each has its anchor in more than one place."""

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from gradfree.functions.batches import Batches, map_batches
 from gradfree.llm.arc import DESCRIPTION_SCHEME, ArcFile, ArcRecord, unpack
+from gradfree.llm.joins import join_summaries
 from gradfree.llm.workspace import stored, workspace
 from gradfree.sources.files import OwnFolder
 
@@ -141,7 +142,7 @@ def _revisits(records: DataFrame, precedence: Column | None, min_bytes: int) ->
     originals = responses.groupBy("payload_digest").agg(
         F.min(F.struct(rank, "record_id", "url", "date")).alias("original"), F.count("*").alias("n")
     )
-    repeats = responses.join(originals.where(F.col("n") > 1), "payload_digest")
+    repeats = join_summaries(responses, originals.where(F.col("n") > 1), "payload_digest")
     return (
         repeats.where(F.col("record_id") != F.col("original.record_id"))
         .groupBy("archive")
