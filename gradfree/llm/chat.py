@@ -66,8 +66,8 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All that lies under the loss mask, as it was before escaping."""
-    texts = F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s.start + 1, s.length)))
-    return F.array_join(texts, "")
+    texts = F.transform(loss_spans, lambda s: F.substring(formatted, s.start + 1, s.length))
+    return F.array_join(F.transform(texts, unescape), "")
 
 
 def escape(text: Column) -> Column:

@@ -93,7 +93,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
             F.min("recall").alias("audited_recall"),
         )
         totals = with_component(totals, "node", connected_components(found, space))
-        linked = vectors.where(usable).join(nodes, "embedding").drop("embedding").join(totals, "node")
+        linked = vectors.where(usable).join(nodes.join(totals, "node"), "embedding")
         everyone = linked.unionByName(vectors.where(~usable).select("vec_id"), True)
         component = F.coalesce("component_id", "vec_id")
         result = everyone.select(
@@ -250,7 +250,8 @@ def _pairs(left: _Shard, right: _Shard) -> Iterator[Pairs]:
     sparse = ~crowded_left[lefts] & ~crowded_right[rights]
     yield lefts[sparse], rights[sparse]
 
-    for rows, columns in ((crowded_left, np.ones_like(crowded_right)), (~crowded_left, crowded_right)):
+    everyone = np.ones_like(crowded_right)
+    for rows, columns in ((crowded_left, everyone), (~crowded_left, crowded_right)):
         rows, columns = np.flatnonzero(rows), np.flatnonzero(columns)
         others = right.vectors[columns].T
         for some in slices(len(rows), 64):

@@ -36,11 +36,11 @@ class Graph:
         sizes = [len(vectors)]
         while sizes[-1] > 2 * degree:
             sizes.append(-(-sizes[-1] // degree))
-        graph, random = cls(vectors, []), np.random.default_rng(0)
+        graph = cls(vectors, [])
         for size in reversed(sizes):
             edges = np.full((size, 2 * degree + _SHORTCUTS), NO_NODE, np.int32)
             for batch in slices(size, _BATCH):
-                graph._insert(edges, np.arange(size)[batch], degree, beam, random)
+                graph._insert(edges, np.arange(size)[batch], degree, beam)
             graph.layers.insert(0, edges)
         return graph
 
@@ -78,11 +78,9 @@ class Graph:
             walking, reached = walking[goes_on], edges[_nodes(chosen[goes_on])]
         return _nodes(beams), _cosines(beams)
 
-    def _insert(
-        self, edges: np.ndarray, new: np.ndarray, degree: int, beam: int, random: np.random.Generator
-    ) -> None:
+    def _insert(self, edges: np.ndarray, new: np.ndarray, degree: int, beam: int) -> None:
         """Add a batch of nodes to a layer, below the layers that the graph has so far."""
-        queries = self.vectors[new]
+        queries, random = self.vectors[new], np.random.default_rng(new[-1])
         # The nodes of a batch cannot find each other through the graph, so they are compared.
         nearest = np.argpartition(-queries @ queries.T, min(degree, len(new) - 1))
         candidates = new[nearest[:, : degree + 1]]
@@ -122,8 +120,8 @@ class Graph:
         taken = candidates != NO_NODE
         for place in range(candidates.shape[1] - 1):
             taken[:, place + 1 :] &= spares[:, place, place + 1 :] | ~taken[:, place, None]
-        entries = np.pad(np.where(taken, entries, _EMPTY), ((0, 0), (0, count)), constant_values=_EMPTY)
-        return _nodes(np.sort(entries)[:, :count])
+        padding = np.full((len(nodes), count), _EMPTY)
+        return _nodes(np.sort(np.hstack([np.where(taken, entries, _EMPTY), padding]))[:, :count])
 
 
 # A beam is sorted as plain integers. From the high bits down, each has the distance in units of

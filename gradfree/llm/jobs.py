@@ -73,7 +73,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The pieces of all documents, and where each lies in the training sequences."""
     packing = production_packing(tokenizer_dir)
     pieces = pack_documents(_documents(spark, data_dir), packing, with_ids=False)

@@ -147,7 +147,8 @@ def similar_prose_classes(
         sketches = space.store(with_representative(sketches, "digest").drop("digest"))
         distinct = sets.join(sketches.where("doc_id = representative"), "doc_id", "semi")
         schema = "doc_id bigint, size bigint, signature bigint"
-        members = _buckets(space.store(map_chunks(distinct, "content", _postings, schema)), threshold)
+        postings = space.store(map_chunks(distinct, "content", _postings, schema))
+        members = _buckets(postings, threshold)
         components = components_within_buckets(members, sets, matcher, space, block_bytes)
         kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
         classes = with_component(sketches, "representative", components)

@@ -5,8 +5,8 @@ their names. Here the sentences of labelled documents that name a group are pair
 name another, and the fit is penalised for scoring the two differently (counterfactual logit
 pairing, Garg et al., AIES 2019).
 
-The model is a logistic regression on the logarithms of a text's counts of words, word beginnings and
-word pairs. Its weights are not negative, so no amount of harmless text around it can hide abuse.
+The model is a logistic regression on the logarithms of a text's counts of words, word beginnings
+and word pairs. Its weights are not negative, so no amount of harmless text can hide abuse.
 """
 
 from __future__ import annotations

@@ -8,10 +8,10 @@ digests of the records are shuffled.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice
 
@@ -153,8 +153,8 @@ def _revisits(records: DataFrame, precedence: Column | None, min_bytes: int) ->
 def _write_warc_file(archive: dict, folder: str, compress_level: int) -> dict:
     originals = {revisit["offset"]: revisit["original"] for revisit in archive["revisits"] or ()}
     stem = re.sub(r"(\.arc)?(\.gz)?$", "", archive["path"].rpartition("/")[2])
-    name = "-".join([*re.findall("[A-Za-z0-9]+", stem[-200:]), f"{archive['archive'] % 2**64:016x}"])
-    name += ".warc.gz"
+    unique = f"{archive['archive'] % 2**64:016x}.warc.gz"
+    name = "-".join([*re.findall("[A-Za-z0-9]+", stem[-200:]), unique])
     source, n_records = ArcFile(archive["content"]), 0
 
     file_system, directory = FileSystem.from_uri(folder)
@@ -167,7 +167,7 @@ def _write_warc_file(archive: dict, folder: str, compress_level: int) -> dict:
             elif record.offset in originals:
                 headers |= _revisit_headers(originals[record.offset])
                 block = block[: _payload_start(headers["Content-Type"], block)]
-            stream.write(zlib.compress(_render(headers, block), compress_level, zlib.MAX_WBITS | 16))
+            stream.write(gzip.compress(_render(headers, block), compress_level, mtime=0))
     file_system.move(draft, f"{directory}/{name}")
     return {
         "path": archive["path"],
@@ -257,7 +257,7 @@ def _describe(offset: int, headers: Headers, block: bytes) -> dict:
 
 
 def _payload_start(media_type: str, block: bytes) -> int:
-    """An HTTP message has its payload after the first blank line; any other block is all payload."""
+    """The payload of an HTTP message follows a blank line; any other block is all payload."""
     if not media_type.startswith("application/http"):
         return 0
     blank = _BLANK_LINE.search(block)
@@ -265,4 +265,4 @@ def _payload_start(media_type: str, block: bytes) -> int:
 
 
 def _digest(content: bytes) -> str:
-    return "sha1:" + base64.b32encode(hashlib.sha1(content, usedforsecurity=False).digest()).decode()
+    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
