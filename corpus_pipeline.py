@@ -36,8 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeats(docs.withColumn(was_empty, F.zeroifnull(F.octet_length("text")) == 0))
     cut = cut.where(F.col(was_empty) | (F.col("text") != ""))
     if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.col(was_empty), F.col("n_chars")).otherwise(n_chars))
+        n_chars = F.when(F.col(was_empty), F.col("n_chars")).otherwise(F.length("text"))
+        cut = cut.withColumn("n_chars", n_chars)
     return cut.drop(was_empty)
 
 
