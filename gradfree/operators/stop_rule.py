@@ -53,7 +53,7 @@ def track_best(
     )
     columns = losses.columns
     if rules is not None:
-        # The rules meet the summaries. Joined to the losses, they would gather each run in one task.
+        # The rules meet the summaries. Joined to the losses, they would gather a run in one task.
         carried, columns = carried.join(rules, "run_id"), columns + rules.drop("run_id").columns
     tracked = scanned.join(carried, ["run_id", "stretch"])
 

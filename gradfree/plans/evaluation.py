@@ -1,7 +1,7 @@
 """How well saved networks do on the labelled images.
 
-A job on one network takes ``main``, another ``network`` of the catalogue, or one that a training job
-saved in ``model_dir``.
+A job on one network takes ``main``, another ``network`` of the catalogue, or one that a training
+job saved in ``model_dir``.
 """
 
 from __future__ import annotations

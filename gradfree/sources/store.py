@@ -54,7 +54,7 @@ class Snapshot:
         return [version for start, stop in ranges for version in range(start, stop)]
 
     def read_versions(self, table: str, versions: Sequence[int]) -> DataFrame:
-        """What some of a table's commits have added to it. The other folders are not even listed."""
+        """What some of a table's commits have added to it. No other folder is even listed."""
         schema = StructType.fromJson(self.tables[table]["schema"])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}")
         return reader.parquet(*(self._folder(table, n) for n in versions)).select(*schema.names)

@@ -59,7 +59,7 @@ def stream_table(
     """One of the tables in :data:`SCHEMAS` as a stream of its files.
 
     A backlog is worked off in micro-batches of :data:`BYTES_PER_TRIGGER`, or of
-    ``files_per_trigger``. They are the same on any cluster, because online training depends on them.
+    ``files_per_trigger``. They are the same on any cluster, as online training depends on them.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:

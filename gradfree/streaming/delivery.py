@@ -45,7 +45,7 @@ def staged(batch: DataFrame, commit: Commit) -> Iterator[DataFrame]:
 
 
 def in_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows within a batch's range of a key. Where keys grow with time, old files are skipped."""
+    """The rows within a batch's range of a key. If keys grow with time, old files are skipped."""
     return table.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
 
 

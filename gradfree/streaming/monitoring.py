@@ -120,7 +120,8 @@ def track_label_accuracy(
             _add_checks(commit, met, window)
 
             def still_waiting(rows: DataFrame) -> DataFrame:
-                return _with_prediction(rows, known).where("prediction IS NULL").select(rows.columns)
+                alone = _with_prediction(rows, known).where(F.col("prediction").isNull())
+                return alone.select(rows.columns)
 
             commit.upsert("waiting_labels", unmet, still_waiting, is_merged=True)
 

@@ -132,16 +132,28 @@ def image_splits(data_dir):
     return splits
 
 
+def has_sound_features(row):
+    features = np.array(row["features"] or [], float)
+    return len(features) == 16 and np.isfinite(features).all()
+
+
+def is_sound(row):
+    target = row["target"] or []
+    return has_sound_features(row) and (len(target), target.count(0), target.count(1)) == (10, 9, 1)
+
+
 def pen_splits(data_dir):
     """By split, the rows of the sound pen vectors."""
     names, splits = ["train"] * 11 + ["validation", "test", "test"], {}
-    for row in distinct(read_rows(data_dir, "pen_vectors")):
-        features, target = np.array(row["features"] or [], float), row["target"] or []
-        is_one_hot = (len(target), target.count(0), target.count(1)) == (10, 9, 1)
-        if is_one_hot and len(features) == 16 and np.isfinite(features).all():
-            splits.setdefault(names[row["sample_id"] % 14], []).append(row)
+    for row in filter(is_sound, distinct(read_rows(data_dir, "pen_vectors"))):
+        splits.setdefault(names[row["sample_id"] % 14], []).append(row)
     return splits
 
 
+def first_sound_deliveries(data_dir):
+    sound = filter(is_sound, read_rows(data_dir, "pen_deliveries"))
+    return distinct(sorted(sound, key=lambda row: -row["delivery_no"]))
+
+
 def pairs(rows):
     return column(rows, "features"), column(rows, "target")

@@ -4,9 +4,20 @@ import re
 
 import pytest
 
-from gradfree.plans import evaluation, linear, preparation, runs, scoring
+from gradfree.plans import evaluation, linear, preparation, runs, scoring, training
+from gradfree.session import sibling_session
+from gradfree.sinks.images import audit_files
+from gradfree.sources.idx import read_drop_folder, read_labeled_images
 from gradfree.sources.tables import read_table, spread
-from tests.support import TABLES_OF_WEIGHTS, copy_tables, physical_plan, read_rows, write_table
+from gradfree.training.lineage import StateLineage
+from tests.support import (
+    TABLES_OF_WEIGHTS,
+    copy_tables,
+    lay_out,
+    physical_plan,
+    read_rows,
+    write_table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -18,15 +29,25 @@ def many_files(spark, small_tables, tmp_path_factory):
     return str(folder)
 
 
-def shuffled_types(table):
-    """The types of all columns that any exchange of the plan moves."""
-    pending, types = [table._jdf.queryExecution().executedPlan().initialPlan()], set()
+def exchanges(table):
+    """For each distinct shuffle of the plan, the types of the columns that it moves, by name."""
+    pending, found = [table._jdf.queryExecution().executedPlan().initialPlan()], {}
     while pending:
         node = pending.pop()
         pending += [node.children().apply(n) for n in range(node.children().size())]
         if node.nodeName() == "Exchange":
-            types |= {field.dataType().simpleString() for field in node.schema().fields()}
-    return types
+            fields = node.schema().fields()
+            found[node.semanticHash()] = {f.name(): f.dataType().simpleString() for f in fields}
+    return list(found.values())
+
+
+def shuffled_types(table):
+    return [kind for columns in exchanges(table) for kind in columns.values()]
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    return sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 def test_only_a_scan_with_few_splits_is_spread(spark, small_tables, many_files):
@@ -68,6 +89,38 @@ def test_top_lists_are_cut_before_their_shuffle(spark, many_files, job):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(job(spark, many_files)))
 
 
+def test_an_ingest_shuffles_image_bytes_once(without_broadcasts, small_tables, tmp_path):
+    folder = lay_out(read_rows(small_tables, "image_files"), tmp_path)
+    files = read_drop_folder(without_broadcasts, folder)
+    images = read_labeled_images(files, audit_files(files))
+    assert not any("content" in columns for columns in exchanges(images))
+    assert sum({"chunk", "folder"} <= columns.keys() for columns in exchanges(images)) == 1
+    assert "LocalTableScan" not in physical_plan(images)
+
+
+@pytest.mark.parametrize(
+    "job", ["train_and_score_images", "train_sigmoid_classifier", "fine_tune_network"]
+)
+def test_training_shuffles_pixels_once(spark, many_files, monkeypatch, job):
+    def inspect_instead(lineage, samples, *_):
+        raise InterruptedError(shuffled_types(samples).count("array<smallint>"))
+
+    monkeypatch.setattr(StateLineage, "begin", inspect_instead)
+    with pytest.raises(InterruptedError, match="^1$"):
+        getattr(training, job)(spark, many_files)
+
+
+def test_a_sketch_shuffles_pixels_once(spark, many_files):
+    weights = linear.approx_weight_update(spark, many_files)
+    assert shuffled_types(weights).count("array<smallint>") == 1
+
+
+def test_the_stop_rule_never_gathers_the_losses_of_a_run(without_broadcasts, many_files):
+    stops = runs.replay_early_stopping(without_broadcasts, many_files)
+    with_epochs = [columns for columns in exchanges(stops) if "epoch" in columns]
+    assert sorted("stretch" in columns for columns in with_epochs) == [False, True]
+
+
 def formatted_plan(table):
     utilities = table.sparkSession._jvm.PythonSQLUtils
     return utilities.explainString(table._jdf.queryExecution(), "formatted")

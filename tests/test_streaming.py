@@ -1,21 +1,21 @@
 """Streams end up with the same tables however their rows arrive and wherever they are stopped."""
 
 import random
-from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
+from gradfree.operators.totals import merge_totals
 from gradfree.plans import sql, streams
-from gradfree.plans.inputs import PEN_SETTINGS, sound_pen_vectors
+from gradfree.plans.inputs import PEN_SETTINGS, pen_samples
+from gradfree.run import Run
 from gradfree.sources import store as store_module
-from gradfree.sources.networks import MODEL, load_runs
+from gradfree.sources.networks import load_model
 from gradfree.sources.store import Store
-from gradfree.sources.tables import stream_table
-from gradfree.streaming.learning import train_online
 from gradfree.streaming.monitoring import read_predictions
+from gradfree.training.rehearsal import CLASS_KEYS, Rehearsal, class_moments
+from gradfree.training.trainer import train
 from tests import dense
 from tests.support import (
     TABLES_OF_WEIGHTS,
@@ -108,26 +108,48 @@ def test_a_stop_signal_is_revised_and_withdrawn(spark, tmp_path):
     assert after(6, {3: 0.1}) == []
 
 
-def test_online_training_improves_without_revisiting_samples(spark, medium_tables, tmp_path):
+def test_a_label_is_kept_only_until_its_image_comes(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+    copy_tables(small_tables, tmp_path / "in", TABLES_OF_WEIGHTS)
+    image = {"split": "test", "pixels": [0] * 784, "captured_at": at(0)}
+
+    def after(sample_id, labelled):
+        labels = [{"label_id": n, "sample_id": of, "label": 0} for n, of in labelled.items()]
+        write_table(tmp_path / "in", "late_labels", [row | {"labeled_at": at(1)} for row in labels])
+        write_table(tmp_path / "in", "digit_images", [image | {"sample_id": sample_id}])
+        days = streams.stream_late_label_accuracy(spark, str(tmp_path / "in"), tmp_path / "out")
+        return [day.n_checks for day in days.collect()]
+
+    assert after(1, dict.fromkeys(range(3000), 1) | {-1: 2, -2: 3}) == [3000]
+    assert after(2, {-3: 2}) == [3002]
+    stored = Store(spark, tmp_path / "out").snapshot()
+    assert stored.read("predictions").count() == 2
+    assert [row.label_id for row in stored.read("waiting_labels").collect()] == [-2]
+
+
+@pytest.mark.parametrize("n_first", [10, 511, 512])
+def test_online_training_recovers_from_a_one_sided_start(spark, medium_tables, tmp_path, n_first):
     splits = dense.pen_splits(medium_tables)
     x, y = dense.pairs(splits["test"])
-    store, settings = Store(spark, tmp_path / "out"), replace(PEN_SETTINGS, beta=1.0, max_epochs=10)
 
     def update(rows):
         write_table(tmp_path / "in", "pen_vectors", rows)
-        vectors = sound_pen_vectors(stream_table(spark, str(tmp_path / "in"), "pen_vectors"))
-        samples = vectors.withColumn("split", F.lit("train"))
-        train_online(samples, settings, store, epochs_per_update=4).awaitTermination()
-        scores = load_runs(store.snapshot())[MODEL].network.scores(x)
-        return np.mean(scores.argmax(axis=1) == y.argmax(axis=1)), np.mean((scores - y) ** 2)
-
-    training = splits["train"]
-    update(training[:10])
-    founded_accuracy, founded_loss = update(training[10:800])
-    assert founded_accuracy > 0.8
-    assert update(training[700:3000])[1] < founded_loss
-    one_digit = [row for row in training[3000:] if row["target"][7] == 1][:50]
-    assert update(one_digit)[0] > 0.8
-
-    swept = {row["update"]: row["n"] for row in rows_of(store.read("history"))}
-    assert swept == {1: 10, 2: 800, 3: 2200, 4: 50}
+        streams.stream_online_training(spark, str(tmp_path / "in"), tmp_path / "out")
+        scores = load_model(spark, tmp_path / "out").scores(x)
+        return np.mean(scores.argmax(axis=1) == y.argmax(axis=1))
+
+    ones = [row for row in splits["train"] if row["target"][1] == 1]
+    update(ones[:n_first])
+    assert update(splits["train"]) >= 0.8
+    history = rows_of(Store(spark, tmp_path / "out").read("history"))
+    swept = {row["update"]: row["n"] for row in history}
+    assert swept == {1: n_first, 2: len(splits["train"]) - n_first}
+
+
+def test_a_one_sided_delivery_does_not_overturn_earlier_samples(spark, medium_tables):
+    training = pen_samples(spark, medium_tables).where("split = 'train'")
+    run = Run.start(PEN_SETTINGS)
+    earlier = Rehearsal(merge_totals(class_moments(training), CLASS_KEYS), run)
+    result = train(training.where("label = 7").limit(50), {"run": run}, memory={"run": earlier})
+    x, y = dense.pairs(dense.pen_splits(medium_tables)["test"])
+    assert np.mean(result.runs["run"].network.scores(x).argmax(axis=1) == y.argmax(axis=1)) > 0.8
