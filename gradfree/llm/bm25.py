@@ -1,4 +1,7 @@
-"""A shard of a BM25 inverted index, scored with the statistics of the whole corpus."""
+"""A shard of a BM25 inverted index, scored with the statistics of the whole corpus.
+
+A term is the stem of a word.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +22,7 @@ _K1, _B = 1.2, 0.75
 
 def postings_of(words: Words, first_document: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of term and document, as ``term * MAX_DOCUMENTS + document``, counted."""
-    terms = words.hashes.view(np.int64) & -MAX_DOCUMENTS
+    terms = words.stems.view(np.int64) & -MAX_DOCUMENTS
     pairs = np.sort(terms + words.owners + first_document)
     bounds = run_bounds(pairs)
     return pairs[bounds[:-1]], np.diff(bounds).astype(np.float32)

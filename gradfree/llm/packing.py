@@ -29,7 +29,7 @@ from gradfree.functions.batches import Batches, map_batches, to_vectors
 from gradfree.functions.moments import Totals
 from gradfree.llm.arrays import bounds_of, ragged_range, run_starts, runs, scramble
 from gradfree.llm.bm25 import TERM_BINS, CorpusStatistics, Index, postings_of, term_bins
-from gradfree.llm.chunks import in_chunks, map_chunks, utf8_texts
+from gradfree.llm.chunks import CHUNK_BYTES, in_chunks, map_chunks, utf8_texts
 from gradfree.llm.tokens import load_encoder
 from gradfree.llm.words import WITHOUT_PUNCTUATION, Words
 from gradfree.operators.totals import FAN_IN, merge_totals, read_totals
@@ -39,7 +39,6 @@ from gradfree.sources.files import read_bytes
 _ROUTES = 2**16
 _LONG_TERM_BYTES = 6
 _DOCUMENT_BYTES = 256
-_CHUNK_BYTES = 2**19
 
 _ROUTED = "shard bigint, doc_id bigint, text string"
 _PIECES = (
@@ -148,9 +147,9 @@ def _count(docs: DataFrame) -> Totals:
 
 
 def _routes(words: Words) -> np.ndarray:
-    least = np.full(len(words.bounds) - 1, 2**64 - 1, np.uint64)
-    long = np.flatnonzero(words.lengths >= _LONG_TERM_BYTES)
-    np.minimum.at(least, words.owners[long], scramble(words.prefixes(8)[long]))
+    none = np.uint64(2**64 - 1)
+    stems = np.append(np.where(words.lengths >= _LONG_TERM_BYTES, words.stems, none), none)
+    least = np.where(np.diff(words.bounds), np.minimum.reduceat(stems, words.bounds[:-1]), none)
     return (least & (_ROUTES - 1)).view(np.int64)
 
 
@@ -174,10 +173,10 @@ class _Packer:
         """Pack shard after shard. One that many rows of one id have swollen is taken in parts."""
         chunks = (
             chunk.slice(start, stop - start)
-            for chunk in in_chunks(batches, "text", _CHUNK_BYTES)
+            for chunk in in_chunks(batches, "text")
             for start, stop in runs(chunk["shard"].to_numpy())
         )
-        most = 2 * self.packing.shard_bytes // _CHUNK_BYTES + 8
+        most = 2 * self.packing.shard_bytes // CHUNK_BYTES + 8
         for shard, of_shard in groupby(chunks, lambda chunk: chunk["shard"][0].as_py()):
             row_id = sequence_id = shard * 2**32
             while part := list(islice(of_shard, most)):

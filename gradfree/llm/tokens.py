@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 from collections.abc import Sequence
 from itertools import chain
 
@@ -16,14 +17,18 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from gradfree.llm.arrays import bounds_of, ragged_range
+from gradfree.llm.merges import Merges
 from gradfree.llm.words import AS_WRITTEN, Words
 
 _CACHE_WORDS, _IDS_PER_WORD = 2**21, 8
-_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_STOPS = np.isin(np.arange(256), list(b".,;:!?"))
+
+# Whether two bytes of UTF-8 end in a letter of ASCII or Latin-1.
+_LETTERS = np.tile([bytes([byte]).isalpha() for byte in range(256)], (256, 1))
+_LETTERS[0xC3, 0x80:0xC0] = [chr(point).isalpha() for point in range(0xC0, 0x100)]
 
 # Has all that might make a word's ids depend on its neighbours, on spacing or on what ends it.
-_PROBE = " It's  a\ttest,\n\nof 12 Words.. and wörds; é. ́x (a)  don't. ΣΑΣ 語。 qzxv!\r\n"
+_PROBE = " It's  a\ttest,\n\nof 12 Words.. and wörds; é. \u0301x (a)  don't. ΣΑΣ 語。 qzxv!\r\n"
+_PROBE += "".join(f"a{mark}s b{mark}{mark} " for mark in string.punctuation)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,13 +48,14 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._tokenizer, self._merges = tokenizer, Merges(tokenizer)
         self._dtype = np.min_scalar_type(max(tokenizer.get_vocab().values()))
         self._hashes = np.zeros(_CACHE_WORDS, np.uint64)
         self._counts = np.zeros(_CACHE_WORDS, np.uint8)
         self._ids = np.zeros((_CACHE_WORDS, _IDS_PER_WORD), self._dtype)
-        self._spelling = _letter_spellings(tokenizer)
-        self._letters = frozenset(map(chr, self._spelling))
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        marks = set(string.punctuation).difference(added)
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
         by_word, _ = self._encode_by_word([_PROBE.encode()])
         self.by_word = by_word.tolist() == self._encode_whole(_PROBE)
 
@@ -60,7 +66,7 @@ class Encoder:
         return self._flatten([self._encode_whole(text.decode(errors="replace")) for text in texts])
 
     def _encode_by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = _with_stops_apart(Words.of(texts, AS_WRITTEN))
+        words = _with_marks_apart(Words.of(texts, AS_WRITTEN), self._is_mark)
         slots = (words.hashes & (_CACHE_WORDS - 1)).view(np.int64)
         known, counts = self._ids.take(slots, axis=0), self._counts.take(slots).astype(np.int64)
         starts = np.arange(len(slots)) * _IDS_PER_WORD
@@ -68,10 +74,7 @@ class Encoder:
         missed = np.flatnonzero(self._hashes.take(slots) != words.hashes)
         _, firsts, which = np.unique(words.hashes[missed], return_index=True, return_inverse=True)
         new = missed[firsts]
-        spans = zip(words.starts[new].tolist(), words.lengths[new].tolist(), strict=True)
-        strings = (words.data[start : start + n].decode(errors="replace") for start, n in spans)
-        new_ids, new_counts = self._flatten([self._encode_word(word) for word in strings])
-        new_starts = bounds_of(new_counts)[:-1]
+        new_ids, new_starts, new_counts = self._encode_new(words, new)
         starts[missed], counts[missed] = known.size + new_starts[which], new_counts[which]
 
         fitting = np.flatnonzero(new_counts <= _IDS_PER_WORD)
@@ -84,10 +87,19 @@ class Encoder:
         ids = np.concatenate([known.ravel(), new_ids]).take(ragged_range(starts, counts))
         return ids, np.diff(bounds_of(counts)[words.bounds])
 
-    def _encode_word(self, word: str) -> list[int]:
-        if self._letters.issuperset(word):
-            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
-        return self._encode_whole(word)
+    def _encode_new(self, words: Words, new: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids of some of the words, and for each where its own start and how many they are."""
+        with_space = words.lengths[new] + 1
+        data = np.frombuffer(words.data, np.uint8)[ragged_range(words.starts[new], with_space)]
+        data[np.cumsum(with_space) - 1] = ord(" ")
+        text = data.tobytes().decode(errors="replace")
+        ids, counts = self._merges.encode(text)
+
+        starts, strings = bounds_of(counts)[:-1], text.split(" ")
+        others = np.flatnonzero(counts == 0)
+        other_ids, counts[others] = self._flatten([self._encode_whole(strings[n]) for n in others])
+        starts[others] = len(ids) + bounds_of(counts[others])[:-1]
+        return np.concatenate([ids.astype(self._dtype), other_ids]), starts, counts
 
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -97,36 +109,13 @@ class Encoder:
         return ids, np.fromiter(map(len, lists), np.int64)
 
 
-def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
-    """How the tokenizer's model gets to see the Latin letters that never part a word.
-
-    A word of only these can go straight to the model. Normalising and splitting it would take
-    longer than the model does.
-    """
-    added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
-        return {}
-    normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-
-    def pieces(text: str) -> list[str]:
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalise(text))]
-
-    spellings = {}
-    for letter in filter(str.isalpha, map(chr, range(0x180))):
-        alone = "".join(pieces(letter))
-        if pieces(f"{letter}a{letter}{letter}") == [f"{alone}a{alone}{alone}"]:
-            spellings[ord(letter)] = alone
-    return spellings
-
-
-def _with_stops_apart(words: Words) -> Words:
-    """Make a word of the punctuation mark after a last letter, which leaves fewer distinct ones."""
-    data, last = np.frombuffer(words.data, np.uint8), words.starts + words.lengths - 1
-    parted = _STOPS.take(data.take(last)) & _LETTERS.take(data.take(last - 1))
-    after = np.flatnonzero(parted) + 1
-    return Words(
-        words.data,
-        np.insert(words.starts, after, last[parted]),
-        np.insert(words.lengths - parted, after, 1),
-        words.bounds + np.searchsorted(after, words.bounds, side="right"),
-    )
+def _with_marks_apart(words: Words, is_mark: bytes) -> Words:
+    """Also part words where punctuation follows a letter, which leaves fewer distinct ones."""
+    data = np.frombuffer(words.data, np.uint8)
+    marks = np.flatnonzero(np.frombuffer(words.data.translate(is_mark), bool))
+    cuts = marks[_LETTERS[data[marks - 2], data[marks - 1]]]
+    after = np.searchsorted(words.starts, cuts)
+    starts = np.insert(words.starts, after, cuts)
+    lengths = np.insert(words.starts + words.lengths, after - 1, cuts) - starts
+    bounds = words.bounds + np.searchsorted(after, words.bounds, side="right")
+    return Words(words.data, starts, lengths, bounds)
