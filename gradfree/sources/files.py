@@ -50,7 +50,8 @@ def listed_paths(scan: DataFrame) -> DataFrame:
     The names go from Spark's file index straight to the executors, not through Python or a plan.
     """
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    names = spark._jsc.parallelize(jvm.java.util.Arrays.asList(scan._jdf.inputFiles()))
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    names = spark._jsc.parallelize(jvm.scala.jdk.CollectionConverters.SeqHasAsJava(listed).asJava())
     paths = spark._jsparkSession.createDataset(names.rdd(), jvm.Encoders.STRING())
     return DataFrame(paths.toDF(), spark).toDF("path")
 

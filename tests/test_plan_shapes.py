@@ -30,19 +30,19 @@ def many_files(spark, small_tables, tmp_path_factory):
 
 
 def exchanges(table):
-    """For each distinct shuffle of the plan, the types of the columns that it moves, by name."""
+    """For each distinct shuffle of the plan, the name and type of each column that it moves."""
     pending, found = [table._jdf.queryExecution().executedPlan().initialPlan()], {}
     while pending:
         node = pending.pop()
         pending += [node.children().apply(n) for n in range(node.children().size())]
         if node.nodeName() == "Exchange":
             fields = node.schema().fields()
-            found[node.semanticHash()] = {f.name(): f.dataType().simpleString() for f in fields}
+            found[node.semanticHash()] = [(f.name(), f.dataType().simpleString()) for f in fields]
     return list(found.values())
 
 
 def shuffled_types(table):
-    return [kind for columns in exchanges(table) for kind in columns.values()]
+    return [kind for columns in exchanges(table) for _, kind in columns]
 
 
 @pytest.fixture
@@ -93,8 +93,9 @@ def test_an_ingest_shuffles_image_bytes_once(without_broadcasts, small_tables, t
     folder = lay_out(read_rows(small_tables, "image_files"), tmp_path)
     files = read_drop_folder(without_broadcasts, folder)
     images = read_labeled_images(files, audit_files(files))
-    assert not any("content" in columns for columns in exchanges(images))
-    assert sum({"chunk", "folder"} <= columns.keys() for columns in exchanges(images)) == 1
+    shuffled = [dict(columns).keys() for columns in exchanges(images)]
+    assert not any("content" in names for names in shuffled)
+    assert sum({"chunk", "folder"} <= names for names in shuffled) == 1
     assert "LocalTableScan" not in physical_plan(images)
 
 
@@ -117,7 +118,7 @@ def test_a_sketch_shuffles_pixels_once(spark, many_files):
 
 def test_the_stop_rule_never_gathers_the_losses_of_a_run(without_broadcasts, many_files):
     stops = runs.replay_early_stopping(without_broadcasts, many_files)
-    with_epochs = [columns for columns in exchanges(stops) if "epoch" in columns]
+    with_epochs = [columns for columns in map(dict, exchanges(stops)) if "epoch" in columns]
     assert sorted("stretch" in columns for columns in with_epochs) == [False, True]
 
 
