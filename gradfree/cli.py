@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from gradfree import plans
-from gradfree.plans.lifecycle import SAMPLE_WIDTHS, evaluate_model
+from gradfree.plans.lifecycle import SAMPLE_TABLES, evaluate_model
 from gradfree.plans.scoring import score_images
 from gradfree.plans.training import check_image_settings, train_from_image_files
 from gradfree.session import build_session
@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     evaluate = commands.add_parser("evaluate", help="measure a trained model on labelled samples")
     evaluate.add_argument("--model", required=True, help="output folder of a training job")
     evaluate.add_argument("--input", required=True, help="folder with the table")
-    evaluate.add_argument("--table", choices=SAMPLE_WIDTHS, default="digit_images")
+    evaluate.add_argument("--table", choices=SAMPLE_TABLES, default="digit_images")
     evaluate.set_defaults(command=_evaluate)
 
     score = commands.add_parser("score", help="score images with a trained model")

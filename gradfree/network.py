@@ -43,15 +43,6 @@ class Network:
         """The size of all weights."""
         return sum(matrix.nbytes for matrix in self.weights)
 
-    def checked(self, n_inputs: int, n_outputs: int) -> Network:
-        """The network itself if it has these widths; else ``ValueError``."""
-        if (self.layers[0], self.layers[-1]) != (n_inputs, n_outputs):
-            raise ValueError(
-                f"a network of widths {self.layers} does not map "
-                f"{n_inputs} inputs to {n_outputs} classes"
-            )
-        return self
-
     def keeping(self, units: Sequence[Sequence[int]]) -> Network:
         """The network with only the listed units of each hidden layer."""
         everything = slice(None)

@@ -30,6 +30,9 @@ from gradfree.sources.tables import read_table, spread
 MAIN_NETWORK = "main"
 COMPACT_NETWORK = "compact"
 
+IMAGES, PEN_VECTORS = "images", "pen vectors"
+_INPUT_WIDTHS = {IMAGES: IMAGE_PIXELS, PEN_VECTORS: PEN_FEATURES}
+
 IMAGE_SETTINGS = Settings((IMAGE_PIXELS, 256, 256, N_DIGITS), input_divisor=MAX_GREY)
 PEN_SETTINGS = Settings((PEN_FEATURES, 32, 32, N_DIGITS))
 
@@ -116,6 +119,13 @@ def sample_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sample_states").dropDuplicates(["network", "sample_id"])
 
 
+def checked_for(inputs: str, network: Network) -> Network:
+    """The network, if its widths suit :data:`IMAGES` or :data:`PEN_VECTORS`; else an error."""
+    if (network.layers[0], network.layers[-1]) != (_INPUT_WIDTHS[inputs], N_DIGITS):
+        raise ValueError(f"a network of widths {network.layers} does not map {inputs} to digits")
+    return network
+
+
 def image_network(
     spark: SparkSession,
     data_dir: str,
@@ -129,14 +139,14 @@ def image_network(
     ``name``. The ``default`` ones are known to use ReLU, so they need only their weights.
     """
     if model_dir:
-        return load_model(spark, model_dir, name).checked(IMAGE_PIXELS, N_DIGITS)
+        return checked_for(IMAGES, load_model(spark, model_dir, name))
     weight_rows = read_table(spark, data_dir, "network_weights")
     if name is None:
         return _on_pixels(_weights_of(weight_rows, "network", default))
     described = read_table(spark, data_dir, "networks").where(F.col("network") == name)
     if not (runs := load_catalogue(described, weight_rows)):
         raise ValueError(f"no network {name} in the table networks")
-    return runs[name].network.checked(IMAGE_PIXELS, N_DIGITS)
+    return checked_for(IMAGES, runs[name].network)
 
 
 def image_settings(network: Network, **changes) -> Settings:
@@ -154,7 +164,7 @@ def image_networks(
         runs = load_runs(Store(spark, model_dir).snapshot())
     else:
         runs = image_runs(spark, data_dir)
-    return {name: run.network.checked(IMAGE_PIXELS, N_DIGITS) for name, run in runs.items()}
+    return {name: checked_for(IMAGES, run.network) for name, run in runs.items()}
 
 
 def image_runs(spark: SparkSession, data_dir: str) -> dict[str, Run]:
@@ -166,7 +176,7 @@ def image_runs(spark: SparkSession, data_dir: str) -> dict[str, Run]:
 def pen_network(spark: SparkSession, data_dir: str, name: str) -> Network:
     """A saved network on pen vectors that is known to use ReLU."""
     weights = _weights_of(read_table(spark, data_dir, "network_weights"), "network", name)
-    return Network(weights).checked(PEN_FEATURES, N_DIGITS)
+    return checked_for(PEN_VECTORS, Network(weights))
 
 
 def stopped_runs(spark: SparkSession, data_dir: str) -> dict[str, Run]:
@@ -209,4 +219,4 @@ def _weights_of(weight_rows: DataFrame, key: str, value: object) -> Matrices:
 
 
 def _on_pixels(weights: Matrices) -> Network:
-    return Network(weights, "relu", MAX_GREY).checked(IMAGE_PIXELS, N_DIGITS)
+    return checked_for(IMAGES, Network(weights, "relu", MAX_GREY))

@@ -39,7 +39,7 @@ def test_saved_models_repeat_their_history_and_score_other_sets(spark, small_tab
     alone = lifecycle.evaluate_model(spark, tmp_path / "pen", small_tables, "pen_vectors")
     expected = sorted(row[1:5] for row in rows if row.model == "pen")[1:]
     assert_close([row[1:] for row in sorted(alone.collect())], [row[1:] for row in expected])
-    with pytest.raises(ValueError, match="does not map 784 inputs"):
+    with pytest.raises(ValueError, match="does not map images"):
         lifecycle.evaluate_model(spark, tmp_path / "pen", small_tables, "digit_images")
 
 
