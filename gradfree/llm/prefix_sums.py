@@ -45,23 +45,25 @@ def with_prefix_sums(
     order: Sequence[str],
     within: Sequence[str] = (),
     tie_break: Sequence[str] = (),
+    narrow: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under each name, the sum of an integer amount over the earlier rows of the same group.
 
     Rows are in ascending ``order``, nulls first, and ``within`` names the columns of the group.
     Both should be narrow, because about 32 of their values per partition are gathered to place the
-    cuts; wide columns can serve as ``tie_break``. The rows are read more than once and shuffled
-    once.
+    cuts; wide columns can serve as ``tie_break``. The rows are shuffled once. Cuts and totals need
+    further passes, over a ``narrow`` copy of the rows if there is one that is cheaper to read.
     """
     part, carried = spare_name("range"), spare_name("carried")
-    number, n_ranges = ordered_ranges(rows, [*within, *order])
-    ranged = rows.withColumn(part, number)
+    narrow = rows if narrow is None else narrow
+    number, n_ranges = ordered_ranges(narrow, [*within, *order])
 
     def sums_before(window: Window, terms: Mapping[str, Column]) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: F.sum(term).over(earlier).alias(name) for name, term in terms.items()}
 
-    totals = ranged.groupBy(part, *within).agg(*(F.sum(a).alias(n) for n, a in amounts.items()))
+    ranges = narrow.withColumn(part, number).groupBy(part, *within)
+    totals = ranges.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     across = sums_before(Window.partitionBy(*within).orderBy(part), {n: F.col(n) for n in amounts})
     # Only the first group of a range can have begun in an earlier one: at most one row per range.
     offsets = totals.select(F.struct(part, *within, *across.values()).alias(carried)).where(
@@ -70,7 +72,8 @@ def with_prefix_sums(
     inside = sums_before(Window.partitionBy(part, *within).orderBy(*order, *tie_break), amounts)
     same_group = [F.col(name).eqNullSafe(F.col(carried)[name]) for name in (part, *within)]
     return (
-        ranged.repartitionById(n_ranges, part)
+        rows.withColumn(part, number)
+        .repartitionById(n_ranges, part)
         .withColumns(inside)
         .join(F.broadcast(offsets), same_group, "left")
         .withColumns({n: F.zeroifnull(n) + F.zeroifnull(F.col(carried)[n]) for n in amounts})

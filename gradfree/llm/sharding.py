@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gradfree.llm.documents import spare_name, utf8
 from gradfree.llm.prefix_sums import with_prefix_sums
+from gradfree.llm.workspace import stored
 
 MAX_SHARDS = 2**22
 
@@ -26,19 +27,24 @@ def assign_shards(docs: DataFrame, n_shards: int, size: str | None = None) -> Da
         raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}")
     weight = F.col(size) if size else F.length(utf8(F.col("text"))) + 1
     sized = docs.withColumn("size", F.greatest(weight, F.lit(1)).cast("long"))
-    total = sized.agg(F.sum("size")).first()[0] or 1
+    sizes = stored(sized.select("doc_id", "size"), "sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 1
 
     before, opening = spare_name("before"), spare_name("opening")
-    summed = with_prefix_sums(sized, {before: F.col("size"), "slot": F.lit(1)}, ["doc_id", "size"])
     twice_middle = (2 * F.col(before) + F.col("size")).cast("decimal(20, 0)")
     shard = F.call_function("div", twice_middle * n_shards, F.lit(2 * total)).cast("int")
-    placed = summed.withColumn("shard", shard)
+    amounts = {before: F.col("size"), "slot": F.lit(1)}
+
+    def placed(rows: DataFrame) -> DataFrame:
+        summed = with_prefix_sums(rows, amounts, sizes.columns, narrow=sizes)
+        return summed.withColumn("shard", shard)
 
     # One small row for each shard, of which there are at most MAX_SHARDS.
-    openings = placed.groupBy("shard").agg(F.min("slot").alias("slot"))
+    openings = placed(sizes).groupBy("shard").agg(F.min("slot").alias("slot"))
     openings = F.broadcast(openings.select(F.struct("*").alias(opening)))
     return (
-        placed.join(openings, F.col("shard").eqNullSafe(F.col(opening)["shard"]))
+        placed(sized)
+        .join(openings, F.col("shard").eqNullSafe(F.col(opening)["shard"]))
         .withColumn("slot", F.col("slot") - F.col(opening)["slot"])
         .drop(before, opening)
     )
