@@ -141,12 +141,13 @@ def image_network(
     if model_dir:
         return checked_for(IMAGES, load_model(spark, model_dir, name))
     weight_rows = read_table(spark, data_dir, "network_weights")
+    network = _on_pixels(_weights_of(weight_rows, "network", name or default))
     if name is None:
-        return _on_pixels(_weights_of(weight_rows, "network", default))
-    described = read_table(spark, data_dir, "networks").where(F.col("network") == name)
-    if not (runs := load_catalogue(described, weight_rows)):
-        raise ValueError(f"no network {name} in the table networks")
-    return checked_for(IMAGES, runs[name].network)
+        return network
+    listed = load_settings(read_table(spark, data_dir, "networks").where(F.col("network") == name))
+    if name not in listed:
+        raise ValueError(f"the table networks does not tell the activation of {name}")
+    return replace(network, activation=listed[name].activation)
 
 
 def image_settings(network: Network, **changes) -> Settings:
