@@ -32,6 +32,8 @@ from gradfree.session import ship_package
 
 # The graphs work in single precision, and must not lose a pair to its rounding.
 _ROUNDING = 1e-4
+# A walk with so wide a beam takes longer than comparing a query with the whole shard.
+_SCAN_FROM_BEAM = 512
 # A wave pairs each shard with twice so many others, which bounds the copies in one shuffle.
 _DISTANCES_PER_WAVE = 8
 
@@ -181,14 +183,16 @@ class _Shard:
     def _answer(self, queries: np.ndarray, beam: int) -> tuple[Pairs, np.ndarray]:
         """Verified pairs of query and node, and which queries need the whole shard as their beam.
 
-        Those are the queries whose matches fill a quarter of the beam, because there may be more.
+        Those are the queries that have run into a crowd: matches and near misses fill a quarter of
+        their beam. A crowd may have more members than fit, and some that no edge leads to.
         """
-        crowded = np.full(len(queries), beam >= len(self.ids))
+        crowded = np.full(len(queries), beam >= min(len(self.ids), _SCAN_FROM_BEAM))
         pairs = [np.empty((2, 0), np.int64)]
         for some in slices(0 if crowded.all() else len(queries), 512):
             nodes, cosines = self.graph.search(queries[some].astype(np.float32), beam)
             near = (cosines >= self.search.threshold - _ROUNDING) & (nodes != NO_NODE)
-            crowded[some] = 4 * near.sum(axis=1) >= beam
+            close = (1 - cosines <= 1.5 * (1 - self.search.threshold)) & (nodes != NO_NODE)
+            crowded[some] = 4 * close.sum(axis=1) >= beam
             askers, nodes = np.nonzero(near)[0] + some.start, nodes[near]
             exact = np.einsum("ij,ij->i", queries[askers], self.vectors[nodes])
             pairs.append(np.stack([askers, nodes])[:, exact >= self.search.threshold])
