@@ -20,6 +20,10 @@ from gradfree.llm.arrays import bounds_of, in_company, ragged_range, run_starts
 SEPARATOR = 0
 SHARD_SYMBOLS = 2**15
 MAX_SYMBOLS = 2**21 - 1
+MAX_MERGED_SYMBOLS = 2**24 - 1
+
+_ROW_BITS = MAX_MERGED_SYMBOLS << 16
+_PASSES_PER_PRUNING = 4
 
 
 @dataclass(frozen=True)
@@ -90,21 +94,23 @@ def repeated_intervals(shards: Sequence[Transform], length: int) -> tuple[np.nda
     its interval. No common prefix runs past the end of a string.
     """
     symbols = np.concatenate([shard.symbols for shard in shards])
-    one_longer = _last_to_first(shards)
+    if len(symbols) > MAX_MERGED_SYMBOLS:
+        raise ValueError(f"a merge takes at most {MAX_MERGED_SYMBOLS} symbols")
+    # One integer holds a row's interval, the row that is one symbol longer, and that symbol.
+    steps = _last_to_first(shards) << 16 | symbols
     # The interleave starts as one interval, shard after shard. A suffix that cannot be made
     # `length` bytes longer within its string would drop out on the way, and is not taken along.
     rows = np.flatnonzero(np.concatenate([shard.preceding >= length for shard in shards]))
     starts = run_starts(np.zeros(len(rows), bool))
-    for _ in range(length):
-        before = symbols.take(rows)
-        order = np.argsort(before, kind="stable")
-        intervals = np.cumsum(starts, dtype=np.int32)
-        starts = run_starts(before.take(order)) | run_starts(intervals.take(order))
+    for done in range(1, length + 1):
+        entries = steps.take(rows) | np.cumsum(starts) << 40
+        entries = entries.take(np.argsort(entries.astype(symbols.dtype), kind="stable"))
+        starts = run_starts(entries & ~_ROW_BITS)
         # A suffix that is alone in its interval stays so as it grows: its prefix is unique.
-        shared = in_company(starts)
-        if not shared.all():
-            order, starts = order[shared], starts[shared]
-        rows = one_longer.take(rows.take(order))
+        if done % _PASSES_PER_PRUNING == 0 or done == length:
+            shared = in_company(starts)
+            entries, starts = entries[shared], starts[shared]
+        rows = (entries & _ROW_BITS) >> 16
     return np.concatenate([shard.places for shard in shards])[rows], starts
 
 

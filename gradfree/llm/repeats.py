@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradfree.llm.arrays import bounds_of, odd_constants, ragged_range, run_starts, sorted_distinct
-from gradfree.llm.bwt import repeated_intervals, shard_transforms
+from gradfree.llm.bwt import MAX_MERGED_SYMBOLS, repeated_intervals, shard_transforms
 from gradfree.llm.chunks import map_chunks, map_groups, utf8_texts
 from gradfree.llm.documents import one_per_id, spare_name, utf8
 from gradfree.llm.joins import join_summaries
@@ -61,6 +61,7 @@ def repeated_spans(
     texts = one_per_id(docs, "doc_id", "text").select(
         "doc_id", F.lit(0).alias("start"), utf8(F.col("text")).alias("content")
     )
+    group_segments = min(group_segments, MAX_MERGED_SYMBOLS // 4 // (min_bytes + _SEGMENT_WINDOWS))
     anchor_lengths = chain([min_bytes // 3, min_bytes * 7 // 8], repeat(min_bytes))
     with workspace(docs.sparkSession, "repeats") as space:
         repeats = []
@@ -130,6 +131,7 @@ class _Search:
         grouped = segments.select(
             F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", start), "n_groups")).alias("group"),
             (F.col("n_groups") > 1).alias("crowded"),
+            "repeats",
             "doc_id",
             start,
             F.substring("content", F.col("skipped") + 1, F.col("n_bytes")).alias("content"),
@@ -142,8 +144,9 @@ class _Search:
         shared = counts.where((F.col("n") > 1) | F.col("r")).select(
             "anchor", F.ceil(F.col("n") / self.group_segments).alias("n_groups")
         )
-        cuts = F.collect_list(F.struct("anchor", "skipped", "n_bytes", "n_groups")).alias("cuts")
-        return join_summaries(anchors, shared, "anchor").groupBy("doc_id", "start").agg(cuts)
+        cuts = F.collect_list(F.struct("anchor", "skipped", "n_bytes", "repeats", "n_groups"))
+        texts = join_summaries(anchors, shared, "anchor").groupBy("doc_id", "start")
+        return texts.agg(cuts.alias("cuts"))
 
     def _anchors(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         """The segments of each text, and whether each has its anchor in more than one place."""
@@ -188,18 +191,22 @@ class _Search:
         chunk = chunk.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         # Equal segments are indexed once. They are numbered in the order in which they first occur,
         # so the smallest place in an interval is the first occurrence of its window.
-        encoded = pc.dictionary_encode(chunk["content"])
-        segments, numbers = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-        bounds = bounds_of([len(segment) for segment in segments])
+        numbers = pc.dictionary_encode(chunk["content"]).indices.to_numpy()
+        is_first = run_starts(np.maximum.accumulate(numbers))
+        distinct = chunk.select(["group", "repeats"]).to_pandas()[is_first]
+        # A segment that is the only one of its group can share windows only with itself.
+        indexed = distinct.index[distinct.duplicated("group", keep=False) | distinct["repeats"]]
+        segments = chunk["content"].take(indexed.to_numpy()).to_pylist()
+
         places, opens = repeated_intervals(shard_transforms(segments), self.window_bytes)
-        repeated = np.zeros(bounds[-1], bool)
-        repeated[places] = True
-        repeated[np.minimum.reduceat(places, np.flatnonzero(opens))] = False
-
-        n_windows = np.diff(bounds)[numbers] - self.window_bytes + 1
-        copy = ~run_starts(np.maximum.accumulate(numbers))
-        later = repeated[ragged_range(bounds[numbers], n_windows)] | copy.repeat(n_windows)
-        return self._stretches(chunk, later, bounds_of(n_windows))
+        earliest = np.minimum.reduceat(places, np.flatnonzero(opens))
+        repeated = places[places != earliest[np.cumsum(opens) - 1]]
+
+        lengths = pc.binary_length(chunk["content"]).to_numpy()
+        bounds = bounds_of(lengths - self.window_bytes + 1)
+        later = np.repeat(~is_first, np.diff(bounds))
+        later[ragged_range(bounds[indexed], lengths[indexed])[repeated]] = True
+        return self._stretches(chunk, later, bounds)
 
     def _stretches(
         self, chunk: pa.RecordBatch, later: np.ndarray, bounds: np.ndarray

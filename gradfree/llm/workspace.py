@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gradfree.session import session_config
 from gradfree.sources.files import OwnFolder, fresh_folder, scratch_folder
 
-# Once a table is written, nothing reads the shuffles that made it, so they need not fill the disks.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, nothing reads the shuffles that made it, so they can leave the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join whose smaller side turns out to have small partitions need not sort the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 class Workspace:
@@ -39,6 +43,6 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    with session_config(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_config(rows.sparkSession, _WHILE_WRITING):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
