@@ -75,7 +75,7 @@ def convert_arc_files(
         path.alias("path"), "content", F.xxhash64(path, "content").alias("archive")
     )
 
-    def survey(archive: dict) -> Iterator[dict]:
+    def describe(archive: dict) -> Iterator[dict]:
         for record in ArcFile(archive["content"]):
             headers = _warc_headers(record, archive["archive"])
             yield archive | _describe(record.offset, headers, record.block)
@@ -84,7 +84,7 @@ def convert_arc_files(
         yield _write_warc_file(archive, folder, compress_level)
 
     with workspace(spark, "archives") as space:
-        records = space.store(_map_archives(archives, survey, _RECORDS + ", archive bigint"))
+        records = space.store(_map_archives(archives, describe, _RECORDS + ", archive bigint"))
         revisits = _revisits(records, precedence, min_revisit_bytes)
         marked = archives.join(space.store(revisits), "archive", "left")
         return stored(_map_archives(marked, write, _REPORTS).distinct(), "warc-files")
