@@ -39,7 +39,11 @@ from gradfree.llm.workspace import Workspace, stored, workspace
 GROUP_SEGMENTS = 2**13
 _SEGMENT_WINDOWS = 2**8
 
-_ANCHORS = "anchor bigint, doc_id bigint, start int, skipped int, n_bytes int, repeats boolean"
+# There is a segment for every 35 bytes or so, and a table costs by its values, so a segment has
+# only two. Its cut holds its length within these bits, and its offset in the text above them. The
+# lowest bit of its anchor tells whether it may repeat itself.
+_LENGTH_BITS = 20
+_ANCHORS = "doc_id bigint, start int, anchors array<bigint>, cuts array<bigint>"
 _FINDINGS = "doc_id bigint, start int, stop int, content binary"
 
 
@@ -127,29 +131,36 @@ class _Search:
             anchors = briefly.store(map_chunks(texts, "content", self._anchors, _ANCHORS))
             cuts = space.store(self._shared(anchors))
         segments = texts.join(cuts, ["doc_id", "start"]).select("*", F.inline("cuts"))
-        start = (F.col("start") + F.col("skipped")).alias("start")
+        skipped = F.shiftright("cut", _LENGTH_BITS).cast("int")
+        n_bytes = F.pmod("cut", 2**_LENGTH_BITS).cast("int")
+        start = (F.col("start") + skipped).alias("start")
+        share = F.pmod(F.xxhash64("doc_id", start), "n_groups")
         grouped = segments.select(
-            F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", start), "n_groups")).alias("group"),
+            F.xxhash64(F.shiftright("anchor", 1), share).alias("group"),
             (F.col("n_groups") > 1).alias("crowded"),
-            "repeats",
+            (F.pmod("anchor", 2) == 1).alias("repeats"),
             "doc_id",
             start,
-            F.substring("content", F.col("skipped") + 1, F.col("n_bytes")).alias("content"),
+            F.substring("content", skipped + 1, n_bytes).alias("content"),
         )
         return space.store(map_groups(grouped, "group", "content", self._compare, _FINDINGS))
 
-    def _shared(self, anchors: DataFrame) -> DataFrame:
+    def _shared(self, texts: DataFrame) -> DataFrame:
         """For each text, the ``cuts`` of its segments whose anchor occurs more than once."""
-        counts = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.max("repeats").alias("r"))
-        shared = counts.where((F.col("n") > 1) | F.col("r")).select(
-            "anchor", F.ceil(F.col("n") / self.group_segments).alias("n_groups")
+        key = F.shiftright("anchor", 1).alias("key")
+        counts = texts.select(F.explode("anchors").alias("anchor")).groupBy(key)
+        counts = counts.agg(
+            ((F.count("*") > 1) | (F.pmod(F.max("anchor"), 2) == 1)).alias("shared"),
+            F.ceil(F.count("*") / self.group_segments).alias("n_groups"),
         )
-        cuts = F.collect_list(F.struct("anchor", "skipped", "n_bytes", "repeats", "n_groups"))
-        texts = join_summaries(anchors, shared, "anchor").groupBy("doc_id", "start")
-        return texts.agg(cuts.alias("cuts"))
+        each = F.inline(F.arrays_zip("anchors", "cuts")).alias("anchor", "cut")
+        segments = texts.select("doc_id", "start", each).withColumn("key", key)
+        cuts = F.collect_list(F.struct("anchor", "cut", "n_groups")).alias("cuts")
+        shared = join_summaries(segments, counts.where("shared"), "key")
+        return shared.groupBy("doc_id", "start").agg(cuts)
 
     def _anchors(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        """The segments of each text, and whether each has its anchor in more than one place."""
+        """The anchor and cut of each segment of each text."""
         texts = utf8_texts(chunk["content"])
         bounds = bounds_of([len(text) for text in texts])
         hashes = self._substring_hashes(b"".join([*texts, bytes(self.window_bytes)]))
@@ -170,15 +181,13 @@ class _Search:
         most = _sliding(np.pad(least, reach - 1), reach, lambda a, b, _: np.maximum(a, b))
         placed = hashes[hashes == most]
         recurring = placed[~run_starts(placed)]
-        return pa.record_batch(
-            {
-                "anchor": least[starts].view(np.int64),
-                "doc_id": chunk["doc_id"].take(rows),
-                "start": chunk["start"].take(rows),
-                "skipped": (starts - bounds[rows]).astype(np.int32),
-                "n_bytes": (stops - starts + self.window_bytes - 1).astype(np.int32),
-                "repeats": np.isin(least[starts], recurring),
-            }
+        anchors = least[starts].view(np.int64) & ~1 | np.isin(least[starts], recurring)
+        cuts = (starts - bounds[rows]) << _LENGTH_BITS | (stops - starts + self.window_bytes - 1)
+        offsets = np.searchsorted(rows, np.arange(len(bounds))).astype(np.int32)
+        return (
+            chunk.select(["doc_id", "start"])
+            .append_column("anchors", pa.ListArray.from_arrays(offsets, anchors))
+            .append_column("cuts", pa.ListArray.from_arrays(offsets, cuts))
         )
 
     def _substring_hashes(self, data: bytes) -> np.ndarray:

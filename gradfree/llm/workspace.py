@@ -17,6 +17,8 @@ _WHILE_WRITING = {
     # A join whose smaller side turns out to have small partitions need not sort the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+# Texts, ids and hashes seldom repeat, so building dictionaries of them would be in vain.
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 class Workspace:
@@ -44,5 +46,5 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     with session_config(rows.sparkSession, _WHILE_WRITING):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
