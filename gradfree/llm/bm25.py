@@ -72,11 +72,9 @@ class Index:
         self._by_document = np.argsort(self._documents, kind="stable")
         self._document_bounds = bounds_of(np.bincount(self._documents, minlength=n_documents))
 
-    def scores(self, seed: int, n_terms: int) -> np.ndarray:
-        """Every document's score for a query of the seed's weightiest terms."""
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's score for a query of all the seed's terms."""
         own = self._by_document[self._document_bounds[seed] : self._document_bounds[seed + 1]]
-        if len(own) > n_terms:
-            own = own[np.argpartition(self._weights[own], -n_terms)[-n_terms:]]
         following = np.searchsorted(self._term_bounds, own, side="right")
         starts = self._term_bounds[following - 1]
         hits = ragged_range(starts, self._term_bounds[following] - starts)

@@ -54,12 +54,11 @@ class Packing:
     tokenizer: str
     end_id: int
     window: int = 4096
-    query_terms: int = 32
     shard_bytes: int = 2**23
 
     def __post_init__(self):
-        if min(self.window, self.query_terms) < 1 or not 1 <= self.shard_bytes <= 2**24:
-            raise ValueError("expected a window, query terms, and shards of at most 16 MiB")
+        if self.window < 1 or not 1 <= self.shard_bytes <= 2**24:
+            raise ValueError("expected a window and shards of at most 16 MiB")
 
 
 def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) -> DataFrame:
@@ -203,9 +202,7 @@ class _Packer:
         new_id = run_starts(doc_ids.fill_null(0).to_numpy()) | run_starts(nameless)
         families = np.cumsum(new_id)
         index = Index(postings, len(sizes), corpus)
-        order = fill_windows(
-            sizes, families, lambda seed: index.scores(seed, self.packing.query_terms), window
-        )
+        order = fill_windows(sizes, families, index.scores, window)
 
         # In that order the documents form one stream, which is cut where they or the windows end.
         bounds = bounds_of(sizes[order])

@@ -69,7 +69,7 @@ def test_scores_follow_the_formula():
         return np.log(1 + (12 - n + 0.5) / (n + 0.5)) * count * 2.2 / (count + damping)
 
     expected = [sum(weight(term, text) for term in set(texts[0])) for text in texts[1:]]
-    np.testing.assert_allclose(index.scores(0, n_terms=100)[1:], expected, rtol=1e-5)
+    np.testing.assert_allclose(index.scores(0)[1:], expected, rtol=1e-5)
 
 
 def test_copies_share_a_window_only_as_a_last_resort():
@@ -115,3 +115,10 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, tokenizer):
 
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), production_packing()).collect() == []
+
+
+def test_a_long_seed_finds_a_document_that_shares_only_its_lightest_terms(spark):
+    heavy, light = (" ".join(f"{letter}{n}" for n in range(40)) for letter in "hl")
+    texts = [f"{heavy} {heavy} {heavy} {light}", "nothing in common", light, heavy]
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), production_packing())
+    assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == [0, 2, 3, 1]
