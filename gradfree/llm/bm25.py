@@ -1,82 +1,217 @@
-"""A shard of a BM25 inverted index, scored with the statistics of the whole corpus.
+"""Exact BM25 search over an inverted index that is kept in shards.
 
-A term is the stem of a word.
+A query is all the distinct terms of a seed document. A block of queries visits every shard, and
+Spark merges what the tasks found, so the way the corpus is sharded does not change a ranking.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gradfree.llm.arrays import bounds_of, in_company, ragged_range, run_bounds, run_starts
+from gradfree.functions.batches import Batches, map_batches, slices, to_vectors
+from gradfree.llm.arrays import bounds_of, ragged_range, run_bounds
 from gradfree.llm.words import Words
+from gradfree.llm.workspace import Workspace
+from gradfree.session import session_config
 
-TERM_BINS = 2**18
-MAX_DOCUMENTS = 2**20
+INDEX = (
+    "row_ids array<bigint>, lengths array<bigint>, terms array<bigint>, holders array<bigint>, "
+    "documents binary, counts binary"
+)
+_COLUMNS = [column.split()[0] for column in INDEX.split(",")]
 
 # The customary constants of BM25: how soon a term's count saturates, and how much length counts.
 _K1, _B = 1.2, 0.75
 
+# A term that more than this share of the pairs of seed and document have in common is scored
+# sooner by a matrix product than through its postings. Either way it adds the same.
+_DENSE_SHARE = 1 / 100
+_DENSE_CELLS, _TILE_CELLS, _TILE_SEEDS = 2**23, 2**18, 256
 
-def postings_of(words: Words, first_document: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of term and document, as ``term * MAX_DOCUMENTS + document``, counted."""
-    terms = words.stems.view(np.int64) & -MAX_DOCUMENTS
-    pairs = np.sort(terms + words.owners + first_document)
-    bounds = run_bounds(pairs)
-    return pairs[bounds[:-1]], np.diff(bounds).astype(np.float32)
-
-
-def term_bins(postings: np.ndarray) -> np.ndarray:
-    """The bin under which each posting's term is counted in the corpus."""
-    return (postings // MAX_DOCUMENTS) & (TERM_BINS - 1)
+_WHILE_SEARCHING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**23),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
-class CorpusStatistics:
-    """All that BM25 needs to know of the corpus, in a size that does not grow with it."""
+class Queries:
+    """Query ``i`` has the ``terms`` at the ``places`` from ``bounds[i]`` to ``bounds[i + 1]``."""
 
+    terms: np.ndarray
     rarity: np.ndarray
-    mean_length: float
+    places: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
-    def of(cls, n_documents: int, n_terms: int, postings_per_bin: np.ndarray) -> CorpusStatistics:
-        """From the counts over all documents."""
-        holders = np.minimum(postings_per_bin, n_documents)
-        rarity = np.log1p((n_documents - holders + 0.5) / (holders + 0.5))
-        return cls(rarity.astype(np.float32), max(n_terms, 1) / max(n_documents, 1))
+    def of(cls, seeds: np.ndarray, postings: pa.Table, n_documents: int) -> Queries:
+        """From ascending seeds, and each ``seed`` and ``term`` with its corpus-wide ``holders``."""
+        postings = postings.sort_by("seed")
+        owners, terms, holders = (postings[n].to_numpy() for n in ("seed", "term", "holders"))
+        terms, places = np.unique(terms, return_inverse=True)
+        rarity = np.empty(len(terms))
+        rarity[places] = np.log1p((n_documents - holders + 0.5) / (holders + 0.5))
+        bounds = np.append(np.searchsorted(owners, seeds), len(owners))
+        return cls(terms, rarity, places.astype(np.int32), bounds)
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
 
 
+@dataclass(frozen=True)
 class Index:
-    """Finds the documents of a shard that are most like one of them."""
-
-    def __init__(
-        self,
-        postings: Sequence[tuple[np.ndarray, np.ndarray]],
-        n_documents: int,
-        corpus: CorpusStatistics,
-    ):
-        pairs, counts = map(np.concatenate, zip(*postings, strict=True))
-        documents = (pairs & (MAX_DOCUMENTS - 1)).astype(np.min_scalar_type(n_documents))
-        lengths = np.bincount(documents, counts, n_documents)
-        damping = (_K1 * (1 - _B + _B * lengths / corpus.mean_length)).astype(np.float32)
-
-        # A term that only one document of the shard has cannot lead from it to another.
-        order = np.argsort(pairs, kind="stable")
-        order = order[in_company(run_starts(pairs[order] // MAX_DOCUMENTS))]
-        pairs, counts, self._documents = pairs[order], counts[order], documents[order]
-        saturated = counts * (_K1 + 1) / (counts + damping[self._documents])
-        self._weights = corpus.rarity[term_bins(pairs)] * saturated
-        self._term_bounds = run_bounds(pairs // MAX_DOCUMENTS)
-        self._by_document = np.argsort(self._documents, kind="stable")
-        self._document_bounds = bounds_of(np.bincount(self._documents, minlength=n_documents))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's score for a query of all the seed's terms."""
-        own = self._by_document[self._document_bounds[seed] : self._document_bounds[seed + 1]]
-        following = np.searchsorted(self._term_bounds, own, side="right")
-        starts = self._term_bounds[following - 1]
-        hits = ragged_range(starts, self._term_bounds[following] - starts)
-        n_documents = len(self._document_bounds) - 1
-        return np.bincount(self._documents[hits], self._weights[hits], n_documents)
+    """A shard. Each of its ascending ``terms`` has ``holders`` postings: a document and a count."""
+
+    row_ids: np.ndarray
+    lengths: np.ndarray
+    terms: np.ndarray
+    holders: np.ndarray
+    documents: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, row_ids: np.ndarray, chunks: Iterable[Words]) -> Index:
+        """Index the words of consecutive chunks of texts."""
+        parts = [(words.stems.view(np.int64), np.diff(words.bounds)) for words in chunks]
+        hashes, lengths = map(np.concatenate, zip(*parts, strict=True))
+        terms, places = np.unique(hashes, return_inverse=True)
+        pairs = np.sort(places << 32 | np.repeat(np.arange(len(lengths)), lengths))
+        bounds = run_bounds(pairs)
+        pairs, counts = pairs[bounds[:-1]], np.diff(bounds).astype("<u4")
+        return cls(row_ids, lengths, terms, np.bincount(pairs >> 32), pairs.astype("<u4"), counts)
+
+    @classmethod
+    def read(cls, batches: Batches) -> Iterator[Index]:
+        """The shards in rows that :meth:`columns` made."""
+        for batch in batches:
+            for row in range(len(batch)):
+                *lists, documents, counts = (batch[name][row] for name in _COLUMNS)
+                postings = (np.frombuffer(each.as_py(), "<u4") for each in (documents, counts))
+                yield cls(*(each.values.to_numpy() for each in lists), *postings)
+
+    def columns(self) -> dict[str, pa.Array]:
+        """The shard as one row of the schema :data:`INDEX`."""
+        lists = {name: to_vectors(getattr(self, name)[None]) for name in _COLUMNS[:-2]}
+        return lists | {name: pa.array([getattr(self, name).tobytes()]) for name in _COLUMNS[-2:]}
+
+    def postings_of(self, seeds: np.ndarray) -> pa.RecordBatch:
+        """Each ``seed`` of this shard with each ``term`` of it, and the term's ``holders`` here."""
+        own = np.flatnonzero(np.isin(self.row_ids, seeds)[self.documents])
+        places = np.searchsorted(bounds_of(self.holders), own, side="right") - 1
+        columns = self.row_ids[self.documents[own]], self.terms[places], self.holders[places]
+        return pa.record_batch(list(columns), ["seed", "term", "holders"])
+
+    def scores(
+        self, queries: Queries, wanted: np.ndarray, mean_length: float
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """For one stretch of the queries after another, the scores of the ``wanted`` documents."""
+        width = int(wanted.sum())
+        holders, documents, weights = self._weights(queries, wanted, mean_length)
+        starts = bounds_of(holders)[:-1]
+
+        pairs = holders * np.bincount(queries.places, minlength=len(holders))
+        common = np.flatnonzero(pairs > _DENSE_SHARE * width * len(queries))
+        common = common[np.argsort(-pairs[common])[: _DENSE_CELLS // max(width, _TILE_SEEDS)]]
+        dense, lines = np.zeros((len(common), width)), np.full(len(holders), -1)
+        lines[common] = np.arange(len(common))
+        hits = ragged_range(starts[common], holders[common])
+        dense[lines[common].repeat(holders[common]), documents[hits]] = weights[hits]
+        holders[common] = 0
+
+        for tile in slices(len(queries), min(_TILE_SEEDS, _TILE_CELLS // width + 1)):
+            bounds = queries.bounds[tile.start : tile.stop + 1]
+            places, height = queries.places[bounds[0] : bounds[-1]], len(bounds) - 1
+            owners, line = np.arange(height).repeat(np.diff(bounds)), lines[places]
+            asked = np.zeros((height, len(common)))
+            asked[owners[line >= 0], line[line >= 0]] = 1
+            scores, n_hits = asked @ dense, holders[places]
+            hits = ragged_range(starts[places], n_hits)
+            cells = (owners * width).repeat(n_hits) + documents[hits]
+            scores += np.bincount(cells, weights[hits], scores.size).reshape(scores.shape)
+            yield tile, scores.astype(np.float32)
+
+    def _weights(
+        self, queries: Queries, wanted: np.ndarray, mean_length: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many wanted documents have each term of the queries, which, and with what weight."""
+        places = np.searchsorted(queries.terms, self.terms)
+        asked = np.searchsorted(queries.terms, self.terms, side="right") > places
+        kept = np.flatnonzero(asked.repeat(self.holders) & wanted[self.documents])
+        places = places.repeat(self.holders)[kept]
+        documents, counts = self.documents[kept], self.counts[kept]
+        damping = _K1 * (1 - _B + _B * self.lengths / mean_length)
+        weights = queries.rarity[places] * counts * (_K1 + 1) / (counts + damping[documents])
+        holders = np.bincount(places, minlength=len(queries.terms))
+        return holders, bounds_of(wanted).astype(np.int32)[documents], weights
+
+
+class Search:
+    """Ranks the documents of all shards. Their row ids count from 0 and have to fit 32 bits."""
+
+    def __init__(self, shards: DataFrame, lengths: np.ndarray, space: Workspace):
+        self._spark = shards.sparkSession
+        self._n_tasks = self._spark.sparkContext.defaultParallelism
+        self._shards = shards.select(_COLUMNS)
+        self._mean_length = max(lengths.sum(), 1) / max(len(lengths), 1)
+        terms = shards.select(F.inline(F.arrays_zip("terms", "holders"))).toDF("term", "holders")
+        totals = terms.groupBy("term").agg(F.sum("holders").alias("holders"))
+        # A term that only one document of the corpus has cannot lead from it to another.
+        self._vocabulary = space.store(totals.where(F.col("holders") > 1))
+
+    def rank(self, seeds: np.ndarray, wanted: np.ndarray, depth: int) -> dict[int, np.ndarray]:
+        """Each seed's ``depth`` best of the ``wanted`` rows, equal scores by ascending row id."""
+        seeds, mean_length = np.sort(seeds), self._mean_length
+
+        def search(batches: Batches) -> Batches:
+            queries, wanted = shared.value
+            best = np.empty((len(queries), 0), np.int64)
+            for index in Index.read(batches):
+                if (here := wanted[index.row_ids]).any():
+                    scores = index.scores(queries, here, mean_length)
+                    best = _best_links(best, scores, index.row_ids[here], depth)
+            yield pa.record_batch({"seed": seeds, "links": [links.tobytes() for links in best]})
+
+        def merge(batches: Batches) -> Batches:
+            for batch in batches:
+                links = (np.frombuffer(b"".join(each.as_py()), np.int64) for each in batch["links"])
+                rows = [np.sort(each)[:depth].astype("<u4").tobytes() for each in links]
+                yield pa.record_batch({"seed": batch["seed"], "rows": rows})
+
+        # A task keeps only the best links of all its shards, so fewer tasks shuffle less.
+        few_tasks = {"spark.sql.files.maxPartitionNum": str(self._n_tasks)}
+        with session_config(self._spark, _WHILE_SEARCHING | few_tasks):
+            shared = self._spark.sparkContext.broadcast((self._queries(seeds, len(wanted)), wanted))
+            found = map_batches(self._shards, search, "seed bigint, links binary")
+            found = found.groupBy("seed").agg(F.collect_list("links").alias("links"))
+            merged = map_batches(found.coalesce(self._n_tasks), merge, "seed bigint, rows binary")
+            rankings = merged.toArrow().to_pylist()
+            shared.destroy()
+        return {each["seed"]: np.frombuffer(each["rows"], "<u4") for each in rankings}
+
+    def _queries(self, seeds: np.ndarray, n_documents: int) -> Queries:
+        def look_up(batches: Batches) -> Batches:
+            for index in Index.read(batches):
+                yield index.postings_of(seeds).drop_columns("holders")
+
+        postings = map_batches(self._shards, look_up, "seed bigint, term bigint")
+        counted = postings.hint("shuffle_hash").join(self._vocabulary, "term")
+        return Queries.of(seeds, counted.coalesce(self._n_tasks).toArrow(), n_documents)
+
+
+def _best_links(
+    earlier: np.ndarray, tiles: Iterable[tuple[slice, np.ndarray]], row_ids: np.ndarray, depth: int
+) -> np.ndarray:
+    """A link is the negated bits of a score and then a row id, so the least links are the best."""
+    width = min(depth, earlier.shape[1] + len(row_ids))
+    best = np.empty((len(earlier), width), np.int64)
+    for tile, scores in tiles:
+        links = np.hstack([earlier[tile], row_ids - (scores.view(np.int32).astype(np.int64) << 32)])
+        links.partition(width - 1)
+        best[tile] = links[:, :width]
+    return best

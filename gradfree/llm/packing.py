@@ -1,23 +1,25 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-One pass counts the corpus's terms. A second sends every text, once, to a shard of the index. There
-a task tokenizes the texts and builds their inverted index. It starts a sequence with a seed
-document and fills it with the unused documents that BM25 ranks highest for that seed. The document
-that does not fit any more is cut, and its rest seeds the next sequence, so only the last sequence
-of a shard is padded.
-
-A seed draws on its own shard, so that no two tasks compete for a document. To put its neighbours
-there, documents are routed by the least hash of their long terms, which two documents share with a
-chance equal to the overlap of those terms. A common route is spread over all the shards it fills.
+Every text goes, once, to a shard, where a task tokenizes it and adds it to an inverted index. A
+sequence starts with a seed document and is filled with the unused documents of the whole corpus
+that BM25 ranks highest for that seed. The document that does not fit any more is cut, and its rest
+seeds a later sequence, so only one sequence is padded.
+
+Seeds query all shards in blocks. The application then serves them one by one, so that no two take
+the same document; for that it holds a few numbers for each document, but no text. A seed whose
+ranking was used up by those before it takes nothing and asks again. The work of the search grows
+with the number of sequences times the number of documents.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import groupby, islice
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,39 +28,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradfree.functions.batches import Batches, map_batches, to_vectors
-from gradfree.functions.moments import Totals
-from gradfree.llm.arrays import bounds_of, ragged_range, run_starts, runs, scramble
-from gradfree.llm.bm25 import TERM_BINS, CorpusStatistics, Index, postings_of, term_bins
-from gradfree.llm.chunks import CHUNK_BYTES, in_chunks, map_chunks, utf8_texts
+from gradfree.llm.arrays import bounds_of, ragged_range, run_starts, runs
+from gradfree.llm.bm25 import INDEX, Index, Search
+from gradfree.llm.chunks import in_chunks, utf8_texts
+from gradfree.llm.prefix_sums import with_prefix_sums
 from gradfree.llm.tokens import load_encoder
 from gradfree.llm.words import WITHOUT_PUNCTUATION, Words
-from gradfree.operators.totals import FAN_IN, merge_totals, read_totals
-from gradfree.session import check_broadcast_size
+from gradfree.llm.workspace import Workspace, stored, workspace
+from gradfree.session import check_broadcast_size, local_table, session_config
 from gradfree.sources.files import read_bytes
 
-_ROUTES = 2**16
-_LONG_TERM_BYTES = 6
 _DOCUMENT_BYTES = 256
 
-_ROUTED = "shard bigint, doc_id bigint, text string"
+_SHARDS = (
+    "shard bigint, doc_ids array<bigint>, sizes array<bigint>, n_terms array<bigint>, ids binary, "
+    + INDEX
+)
 _PIECES = (
     "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids_crc32 bigint"
 )
 
+# From seeds, a mask of the unused documents and a depth to the best of those for each seed.
+Rank = Callable[[np.ndarray, np.ndarray, int], Mapping[int, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Packing:
-    """The sequences to make: ``tokenizer`` is the path of a ``tokenizers`` file."""
+    """The sequences to make: ``tokenizer`` is the path of a ``tokenizers`` file.
+
+    A block of seeds has about ``block_size`` terms at most, and asks for as many neighbours in all.
+    """
 
     tokenizer: str
     end_id: int
     window: int = 4096
     shard_bytes: int = 2**23
+    block_size: int = 2**21
 
     def __post_init__(self):
-        if self.window < 1 or not 1 <= self.shard_bytes <= 2**24:
-            raise ValueError("expected a window and shards of at most 16 MiB")
+        if min(self.window, self.block_size) < 1 or not 1 <= self.shard_bytes <= 2**24:
+            raise ValueError("expected a window, a block size, and shards of at most 16 MiB")
 
 
 def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) -> DataFrame:
@@ -66,7 +76,7 @@ def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) ->
 
     A document is its token ids and then ``end_id``; a null or empty text is that id alone. Every
     row is packed and gets a unique ``row_id``, also if its id is null. Rows that share an id, such
-    as the copies in a mix, are kept out of each other's sequences while the shard has other
+    as the copies in a mix, are kept out of each other's sequences while the corpus has other
     documents. Equal scores go to the smaller id. Other columns are ignored.
 
     Returns for each piece ``doc_id``, ``row_id``, its ``start`` and ``length`` among the
@@ -75,19 +85,23 @@ def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) ->
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = _count(docs)
     definition = read_bytes(spark, packing.tokenizer).decode()
     check_broadcast_size(len(definition))
-    corpus = CorpusStatistics.of(*counts["sizes"], counts["postings"])
-    packer = _Packer(packing, spark.sparkContext.broadcast((definition, corpus)), with_ids)
-
-    n_shards = max(1, math.ceil(counts["routes"].sum() / packing.shard_bytes))
-    shares = bounds_of(counts["routes"]) / max(counts["routes"].sum(), 1) * n_shards
-    routed = map_chunks(docs, "text", lambda chunk: _route(chunk, shares), _ROUTED)
-    n_partitions = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sharded = routed.repartitionById(n_partitions, F.pmod("shard", n_partitions).cast("int"))
-    in_order = sharded.sortWithinPartitions("shard", "doc_id", "text")
-    return map_batches(in_order, packer.pack, _PIECES + ", ids array<int>" * with_ids)
+    build = partial(_build_shards, spark.sparkContext.broadcast(definition), packing.end_id)
+    schema = _PIECES + ", ids array<int>" * with_ids
+
+    amounts = {"row_id": F.lit(1), "shard": F.zeroifnull(F.octet_length("text")) + _DOCUMENT_BYTES}
+    numbered = with_prefix_sums(docs, amounts, ["doc_id"], tie_break=["text"])
+    numbered = numbered.withColumn("shard", F.floor(F.col("shard") / packing.shard_bytes))
+    with workspace(spark, "packing") as space:
+        # A row is a whole shard, so neither writer nor reader should gather many.
+        with session_config(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            shards = space.store(map_batches(numbered, build, _SHARDS))
+        if shards.isEmpty():
+            return local_table(spark, [], schema)
+        tokens = shards.select("shard", "doc_ids", "sizes", "ids")
+        placed = tokens.join(_place_pieces(shards, packing, space), "shard")
+        return stored(map_batches(placed, partial(_cut_pieces, with_ids), schema), "pieces")
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -106,121 +120,153 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
 
 
 def fill_windows(
-    sizes: np.ndarray, families: np.ndarray, scores_for: Callable[[int], np.ndarray], window: int
+    sizes: np.ndarray,
+    families: np.ndarray,
+    n_terms: np.ndarray,
+    rank: Rank,
+    window: int,
+    block_size: int = Packing.block_size,
 ) -> np.ndarray:
-    """The order in which documents of the given sizes fill consecutive windows.
+    """The stretches of tokens that fill consecutive windows, as rows of document, start and length.
 
-    Documents of one family, which have to be adjacent, share a window only as a last resort.
+    Documents of one family share a window only as a last resort.
     """
-    lows, highs = np.searchsorted(families, families), np.searchsorted(families, families, "right")
-    barred, order = np.zeros(len(sizes)), np.empty(len(sizes), np.int64)
-    scores, room = barred.copy(), 0
-    for place in range(len(sizes)):
-        order[place] = best = scores.argmax()
-        barred[best] = scores[best] = -np.inf
-        if sizes[best] > room:
-            scores = scores_for(best) + barred
-        relatives = scores[lows[best] : highs[best]]
-        np.minimum(relatives, -1, out=relatives)
-        room = (room - sizes[best]) % window
-    return order
-
-
-def _count(docs: DataFrame) -> Totals:
-    """Over all documents: their number and terms, postings per term bin, and bytes per route."""
-
-    def count(batches: Batches) -> Batches:
-        sizes, postings, routes = np.zeros(2), np.zeros(TERM_BINS), np.zeros(_ROUTES)
-        for chunk in in_chunks(batches, "text"):
-            texts = utf8_texts(chunk["text"])
-            words = Words.of(texts, WITHOUT_PUNCTUATION)
-            sizes += len(texts), len(words.starts)
-            np.add.at(postings, term_bins(postings_of(words)[0]), 1.0)
-            np.add.at(routes, _routes(words), [len(text) + _DOCUMENT_BYTES for text in texts])
-        for name, total in {"sizes": sizes, "postings": postings, "routes": routes}.items():
-            yield pa.record_batch({"term": [name], "total": to_vectors(total[None])})
-
-    partials = map_batches(docs.select("text"), count, "term string, total array<double>")
-    merged = merge_totals(merge_totals(partials, [], FAN_IN), [])
-    return read_totals([*count(iter(())), *merged.toArrow().to_batches()])
-
-
-def _routes(words: Words) -> np.ndarray:
-    none = np.uint64(2**64 - 1)
-    stems = np.append(np.where(words.lengths >= _LONG_TERM_BYTES, words.stems, none), none)
-    least = np.where(np.diff(words.bounds), np.minimum.reduceat(stems, words.bounds[:-1]), none)
-    return (least & (_ROUTES - 1)).view(np.int64)
-
-
-def _route(chunk: pa.RecordBatch, shares: np.ndarray) -> pa.RecordBatch:
-    """Give each route a stretch of the shards as long as its bytes, and each id a point on it."""
-    routes = _routes(Words.of(utf8_texts(chunk["text"]), WITHOUT_PUNCTUATION))
-    along = scramble(chunk["doc_id"].fill_null(0).to_numpy().view(np.uint64)) / 2**64
-    shards = (shares[routes] + along * (shares[routes + 1] - shares[routes])).astype(np.int64)
-    return chunk.add_column(0, "shard", pa.array(shards))
-
-
-@dataclass(frozen=True)
-class _Packer:
-    """What a task does with its shards. ``shared`` has the tokenizer and the corpus statistics."""
-
-    packing: Packing
-    shared: Broadcast
-    with_ids: bool
-
-    def pack(self, batches: Batches) -> Batches:
-        """Pack shard after shard. One that many rows of one id have swollen is taken in parts."""
-        chunks = (
-            chunk.slice(start, stop - start)
-            for chunk in in_chunks(batches, "text")
-            for start, stop in runs(chunk["shard"].to_numpy())
-        )
-        most = 2 * self.packing.shard_bytes // CHUNK_BYTES + 8
-        for shard, of_shard in groupby(chunks, lambda chunk: chunk["shard"][0].as_py()):
-            row_id = sequence_id = shard * 2**32
-            while part := list(islice(of_shard, most)):
-                yield (pieces := self._pack_part(part, row_id, sequence_id))
-                row_id += sum(map(len, part))
-                sequence_id = pieces["sequence_id"][-1].as_py() + 1
-
-    def _pack_part(
-        self, chunks: list[pa.RecordBatch], row_id: int, sequence_id: int
-    ) -> pa.RecordBatch:
-        definition, corpus = self.shared.value
-        encoder, window = load_encoder(definition), self.packing.window
-        encoded, postings = [], []
-        for chunk, first in zip(chunks, bounds_of([len(c) for c in chunks]), strict=False):
-            texts = utf8_texts(chunk["text"])
-            encoded.append(encoder.encode(texts))
-            postings.append(postings_of(Words.of(texts, WITHOUT_PUNCTUATION), first))
-        ids, counts = map(np.concatenate, zip(*encoded, strict=True))
-        ids = np.insert(ids.astype("<i4"), np.cumsum(counts), self.packing.end_id)
-        sizes = counts + 1
-
-        doc_ids = pa.concat_arrays([chunk["doc_id"] for chunk in chunks])
-        nameless = doc_ids.is_null().to_numpy(zero_copy_only=False)
-        new_id = run_starts(doc_ids.fill_null(0).to_numpy()) | run_starts(nameless)
-        families = np.cumsum(new_id)
-        index = Index(postings, len(sizes), corpus)
-        order = fill_windows(sizes, families, index.scores, window)
-
-        # In that order the documents form one stream, which is cut where they or the windows end.
-        bounds = bounds_of(sizes[order])
-        cuts = np.union1d(bounds, np.arange(0, bounds[-1], window))
-        places, lengths = np.searchsorted(bounds, cuts[:-1], side="right") - 1, np.diff(cuts)
-        owners, starts = order[places], cuts[:-1] - bounds[places]
+    stream = _Stream(sizes, families, window)
+    depth = least_depth = max(1, math.isqrt(block_size // 2))
+    while stream.left.any():
+        seeds = stream.next_seeds(depth)[: max(1, block_size // depth)]
+        seeds = seeds[bounds_of(n_terms[seeds])[:-1] < block_size]
+        rankings = rank(seeds, stream.unused, max(depth, block_size // len(seeds)))
+        n_unserved = 0
+        for seed in seeds.tolist():
+            while seed in rankings and stream.left[seed]:
+                if not (members := stream.choose(seed, rankings[seed])):
+                    n_unserved += 1
+                    break
+                stream.extend(members)
+                seed = members[-1]
+        if n_unserved > len(seeds) / 2:
+            depth *= 2
+        elif n_unserved < len(seeds) / 8:
+            depth = max(depth // 2, least_depth)
+    return np.array(stream.stretches).reshape(-1, 3)
+
+
+class _Stream:
+    """The full windows so far, and how many tokens of each document are ``left``."""
+
+    def __init__(self, sizes: np.ndarray, families: np.ndarray, window: int):
+        self.left, self.unused = sizes.copy(), np.ones(len(sizes), bool)
+        self.stretches = array("q")
+        self._sizes, self._families, self._window = sizes, families, window
+        self._n_open, self._open_in_family = len(sizes), np.bincount(families)
+
+    def next_seeds(self, depth: int) -> np.ndarray:
+        """Rests, then unused documents. When those run out, the rests count as unused again."""
+        rests, unused = np.flatnonzero((self.left > 0) & ~self.unused), np.flatnonzero(self.unused)
+        if len(unused) <= depth:
+            self.unused[rests] = True
+        return np.concatenate([rests, unused])
+
+    def choose(self, seed: int, ranking: np.ndarray) -> list[int]:
+        """The seed and what fills its last window; nothing if the ranking is too short to tell."""
+        members, present = [seed], {self._families[seed]}
+        room = -self.left[seed] % self._window
+        for row in ranking[self.unused[ranking]].tolist():
+            if room <= 0:
+                break
+            if self._families[row] not in present:
+                members.append(row)
+                present.add(self._families[row])
+                room -= self.left[row]
+        if room <= 0:
+            return members
+        if self._open_in_family[list(present)].sum() < self._n_open:
+            return []
+        relatives = np.setdiff1d(np.flatnonzero(self.left)[: self._window], members)
+        return members + relatives[bounds_of(self.left[relatives])[:-1] < room].tolist()
+
+    def extend(self, members: list[int]) -> None:
+        """Append documents, the last only up to the end of the last window that it fills."""
+        lengths = self.left[members]
+        if len(members) < self._n_open:
+            lengths[-1] -= lengths.sum() % self._window
+        starts = self._sizes[members] - self.left[members]
+        self.stretches.extend(np.column_stack([members, starts, lengths]).ravel().tolist())
+        self.left[members] -= lengths
+        self.unused[members] = False
+        finished = self._families[members][self.left[members] == 0]
+        np.subtract.at(self._open_in_family, finished, 1)
+        self._n_open -= len(finished)
+
+
+def _build_shards(tokenizer: Broadcast, end_id: int, batches: Batches) -> Batches:
+    """Tokenize and index runs of consecutive rows. A shard goes by the id of its first row."""
+    chunks = (
+        chunk.slice(start, stop - start)
+        for chunk in in_chunks(batches, "text")
+        for start, stop in runs(chunk["shard"].to_numpy())
+    )
+    for _, of_shard in groupby(chunks, lambda chunk: chunk["shard"][0].as_py()):
+        rows, encoder = pa.Table.from_batches(of_shard), load_encoder(tokenizer.value)
+        texts = [utf8_texts(chunk) for chunk in rows["text"].chunks]
+        ids, counts = map(np.concatenate, zip(*map(encoder.encode, texts), strict=True))
+        words = (Words.of(chunk, WITHOUT_PUNCTUATION) for chunk in texts)
+        index = Index.of(rows["row_id"].to_numpy(), words)
+        columns = {
+            "shard": index.row_ids[:1],
+            "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks()),
+            "sizes": to_vectors(counts[None].astype(np.int64) + 1),
+            "n_terms": to_vectors(np.bincount(index.documents, minlength=len(rows))[None]),
+            "ids": [np.insert(ids.astype("<i4"), np.cumsum(counts), end_id).tobytes()],
+        }
+        yield pa.record_batch(columns | index.columns())
+
+
+def _place_pieces(shards: DataFrame, packing: Packing, space: Workspace) -> DataFrame:
+    """Each ``shard`` with its ``pieces``: a matrix of row, start, length, sequence and offset."""
+    names, window = ("doc_ids", "sizes", "n_terms", "lengths"), packing.window
+    outline = shards.select("shard", *names).toArrow().sort_by("shard")
+    doc_ids, *numbers = (outline[name].combine_chunks().flatten() for name in names)
+    sizes, n_terms, n_words = (column.to_numpy() for column in numbers)
+    nameless = doc_ids.is_null().to_numpy(zero_copy_only=False)
+    new_id = run_starts(doc_ids.fill_null(0).to_numpy()) | run_starts(nameless) | nameless
+    rank = Search(shards, n_words, space).rank
+    stretches = fill_windows(sizes, np.cumsum(new_id), n_terms, rank, window, packing.block_size)
+
+    # The stretches form one stream, which is cut where they or the windows end.
+    bounds, firsts = bounds_of(stretches[:, 2]), outline["shard"].to_numpy()
+    cuts = np.union1d(bounds, np.arange(0, bounds[-1], window))
+    places = np.searchsorted(bounds, cuts[:-1], side="right") - 1
+    rows, starts = stretches[places, 0], stretches[places, 1] + cuts[:-1] - bounds[places]
+    homes = np.searchsorted(firsts, rows, side="right") - 1
+    sequences, offsets = np.divmod(cuts[:-1], window)
+    # The upper half of a sequence's id is the number of its seed's shard.
+    sequences += homes[offsets == 0][sequences] << 32
+    order = np.argsort(homes, kind="stable")
+    pieces = np.column_stack([rows, starts, np.diff(cuts), sequences, offsets])
+    by_shard = [pieces[order[start:stop]].tobytes() for start, stop in runs(homes[order])]
+    return shards.sparkSession.createDataFrame(pa.table({"shard": firsts, "pieces": by_shard}))
+
+
+def _cut_pieces(with_ids: bool, batches: Batches) -> Batches:
+    for shard in (row for batch in batches for row in batch.to_struct_array()):
+        placed = np.frombuffer(shard["pieces"].as_py(), np.int64).reshape(-1, 5)
+        rows, starts, lengths, sequences, offsets = placed.T
+        ids, sizes = np.frombuffer(shard["ids"].as_py(), "<i4"), shard["sizes"].values.to_numpy()
+        owners = rows - shard["shard"].as_py()
         origins = bounds_of(sizes)[owners] + starts
         pieces = {
-            "doc_id": doc_ids.take(owners),
-            "row_id": row_id + owners,
+            "doc_id": shard["doc_ids"].values.take(owners),
+            "row_id": rows,
             "start": starts,
             "length": lengths,
             "doc_tokens": sizes[owners],
-            "sequence_id": sequence_id + cuts[:-1] // window,
-            "offset": cuts[:-1] % window,
+            "sequence_id": sequences,
+            "offset": offsets,
             "ids_crc32": [zlib.crc32(ids[part]) for part in map(slice, origins, origins + lengths)],
         }
-        if self.with_ids:
+        if with_ids:
             stream = ids[ragged_range(origins, lengths)]
-            pieces["ids"] = pa.ListArray.from_arrays(cuts.astype(np.int32), stream)
-        return pa.record_batch(pieces)
+            pieces["ids"] = pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), stream)
+        yield pa.record_batch(pieces)

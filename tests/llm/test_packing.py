@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gradfree.llm.bm25 import TERM_BINS, CorpusStatistics, Index, postings_of, term_bins
+from gradfree.llm.bm25 import Index, Queries
 from gradfree.llm.jobs import production_packing
 from gradfree.llm.packing import assemble_sequences, fill_windows, pack_documents
 from gradfree.llm.tokens import Encoder, tokenizer_file
@@ -58,10 +58,11 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
 
 def test_scores_follow_the_formula():
     texts = [prose(seed, 30 + seed).split() for seed in range(12)]
-    postings = postings_of(Words.of([" ".join(t).encode() for t in texts], WITHOUT_PUNCTUATION))
+    words = Words.of([" ".join(t).encode() for t in texts], WITHOUT_PUNCTUATION)
     n_terms = sum(map(len, texts))
-    holders = np.bincount(term_bins(postings[0]), minlength=TERM_BINS)
-    index = Index([postings], 12, CorpusStatistics.of(12, n_terms, holders))
+    index, seeds = Index.of(np.arange(12), [words]), np.array([0])
+    queries = Queries.of(seeds, index.postings_of(seeds), 12)
+    ((_, scores),) = index.scores(queries, np.ones(12, bool), n_terms / 12)
 
     def weight(term, text):
         n, count = sum(term in each for each in texts), text.count(term)
@@ -69,12 +70,16 @@ def test_scores_follow_the_formula():
         return np.log(1 + (12 - n + 0.5) / (n + 0.5)) * count * 2.2 / (count + damping)
 
     expected = [sum(weight(term, text) for term in set(texts[0])) for text in texts[1:]]
-    np.testing.assert_allclose(index.scores(0)[1:], expected, rtol=1e-5)
+    np.testing.assert_allclose(scores[0, 1:], expected, rtol=1e-5)
 
 
 def test_copies_share_a_window_only_as_a_last_resort():
     families = np.array([0, 0, 2, 2])
-    order = fill_windows(np.full(4, 5), families, lambda n: 9.0 * (families == families[n]), 10)
+
+    def relatives_first(seeds, unused, depth):
+        return {seed: np.argsort(families != families[seed], kind="stable") for seed in seeds}
+
+    order = fill_windows(np.full(4, 5), families, np.full(4, 5), relatives_first, 10)[:, 0]
     assert order.tolist() == [0, 2, 1, 3]
 
 
@@ -122,3 +127,48 @@ def test_a_long_seed_finds_a_document_that_shares_only_its_lightest_terms(spark)
     texts = [f"{heavy} {heavy} {heavy} {light}", "nothing in common", light, heavy]
     pieces = pack_documents(documents(spark, list(enumerate(texts))), production_packing())
     assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == [0, 2, 3, 1]
+
+
+@pytest.mark.parametrize("shard_bytes", [8_000, 2**23])
+def test_seeds_get_the_best_unused_documents_of_all_shards(spark, shard_bytes):
+    texts = [prose(n, 60 + 7 * n % 200) for n in range(150)]
+    packing = replace(production_packing(), shard_bytes=shard_bytes)
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), packing).collect()
+    counts = [Counter(text.split()) for text in texts]
+    holders = Counter(term for each in counts for term in each)
+    mean_length = np.mean([each.total() for each in counts])
+
+    def score(seed, other):
+        damping = 1.2 * (0.25 + 0.75 * counts[other].total() / mean_length)
+        shared = [(holders[term], n) for term, n in counts[other].items() if term in counts[seed]]
+        return sum(np.log(151 / (held + 0.5)) * n * 2.2 / (n + damping) for held, n in shared)
+
+    unused = set(range(150))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id % 2**32, piece.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert piece.doc_id == max(sorted(unused), key=lambda other: score(seed, other))
+        unused.discard(piece.doc_id)
+    assert not unused
+
+
+@settings(derandomize=True, database=None, deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.integers(1, 25), st.integers(0, 8)), min_size=1, max_size=40),
+    st.integers(1, 60),
+)
+def test_seeds_that_want_the_same_documents_ask_again(rows, block_size):
+    sizes, families = np.array(rows).T
+
+    def same_for_all(seeds, unused, depth):
+        return dict.fromkeys(seeds, np.flatnonzero(unused)[::-1][:depth])
+
+    placed, position = np.zeros_like(sizes), 0
+    stretches = fill_windows(sizes, families, np.ones_like(sizes), same_for_all, 10, block_size)
+    for row, start, length in stretches:
+        assert start == placed[row] and length > 0
+        placed[row] += length
+        position += length
+        assert placed[row] == sizes[row] or position % 10 == 0
+    assert placed.tolist() == sizes.tolist()
