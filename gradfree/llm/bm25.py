@@ -1,5 +1,6 @@
 """Exact BM25 search over an inverted index that is kept in shards.
 
+A term is the 64-bit hash of a whole word, and its documents are counted over the whole corpus.
 A query is all the distinct terms of a seed document. A block of queries visits every shard, and
 Spark merges what the tasks found, so the way the corpus is sharded does not change a ranking.
 """
@@ -78,7 +79,7 @@ class Index:
     @classmethod
     def of(cls, row_ids: np.ndarray, chunks: Iterable[Words]) -> Index:
         """Index the words of consecutive chunks of texts."""
-        parts = [(words.stems.view(np.int64), np.diff(words.bounds)) for words in chunks]
+        parts = [(words.hashes.view(np.int64), np.diff(words.bounds)) for words in chunks]
         hashes, lengths = map(np.concatenate, zip(*parts, strict=True))
         terms, places = np.unique(hashes, return_inverse=True)
         pairs = np.sort(places << 32 | np.repeat(np.arange(len(lengths)), lengths))

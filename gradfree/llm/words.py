@@ -63,11 +63,6 @@ class Words:
         hashes[long] = np.add.reduceat(blocks, bounds_of(n_blocks)[:-1])
         return hashes
 
-    @cached_property
-    def stems(self) -> np.ndarray:
-        """A hash of the first eight bytes of each word, which most of its long forms share."""
-        return scramble(self.prefixes(8))
-
     def prefixes(self, n_bytes: int) -> np.ndarray:
         """The first bytes of each word, at most eight, as a number."""
         return self._read(self.starts, self.lengths, n_bytes)

@@ -172,3 +172,9 @@ def test_seeds_that_want_the_same_documents_ask_again(rows, block_size):
         position += length
         assert placed[row] == sizes[row] or position % 10 == 0
     assert placed.tolist() == sizes.tolist()
+
+
+def test_words_that_begin_alike_are_different_terms(spark):
+    texts = ["international", "internationalize", "international trade fair"]
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), production_packing())
+    assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == [0, 2, 1]
