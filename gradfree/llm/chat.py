@@ -12,7 +12,7 @@ is changed, and :func:`read_turns` gives back exactly what went in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradfree.llm.prefix_sums import with_prefix_sums
@@ -34,27 +34,38 @@ def format_conversations(
     role and text. A null role or text is empty, the rows without a ``conv_id`` are one
     conversation, and other columns are ignored. A conversation of more than about ``part_chars``
     characters is cut between turns into parts, each with a row of its own, so that no task has to
-    hold all of it.
+    hold all of it. Laid end to end, the parts are exactly the uncut text.
 
-    Returns ``conv_id``, ``part`` (null for a whole conversation, else ascending from 0), ``text``
-    and ``loss_spans``: the ``start``, from 0, and the ``length`` in code points of each text of
-    ``loss_role``.
+    Returns ``conv_id``, ``part`` (null for a whole conversation, else ascending from 0), ``text``,
+    ``loss_spans`` (the ``start``, from 0, and the ``length`` in code points of each text of
+    ``loss_role``) and ``continued_role``: the role of the block that the part before left open.
     """
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    parts = _with_part(turns.select("conv_id", "turn", *filled), part_chars)
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    blocks = parts.groupBy("conv_id", "part").agg(_merge_roles(in_order).alias("blocks"))
-    pieces = F.flatten(F.transform("blocks", lambda block: _pieces(block, loss_role)))
+    blocks = _blocks_by_part(turns.select("conv_id", "turn", *filled), part_chars)
+
+    def pieces_of(block: Column, place: Column) -> Column:
+        opens = (place > 0) | F.col("continued_role").isNull()
+        closes = (place < F.size("blocks") - 1) | F.col("open_role").isNull()
+        return _pieces(block, loss_role, opens, closes)
+
+    pieces = F.flatten(F.transform("blocks", pieces_of))
     return blocks.withColumn("pieces", pieces).select(
         "conv_id",
         "part",
         F.array_join("pieces.text", "").alias("text"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        "continued_role",
     )
 
 
-def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted text, merged turns apart again."""
+def read_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn of a formatted text, merged turns apart again.
+
+    A part of a conversation can begin within a block, so it needs its ``continued_role``.
+    """
+    if continued_role is not None:
+        reopened = F.concat(_header(continued_role), F.substr(formatted, F.lit(len(MORE) + 1)))
+        formatted = F.when(continued_role.isNull(), formatted).otherwise(reopened)
 
     def turns_of(block: Column) -> Column:
         role = unescape(F.substring_index(F.substring_index(block, BODY, 1), OPEN, -1))
@@ -80,19 +91,46 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _MARKER_TAIL, "<$1")
 
 
-def _with_part(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Number the parts of long conversations. The others need no running total."""
+def _blocks_by_part(turns: DataFrame, part_chars: int) -> DataFrame:
+    """The ``blocks`` of each part, and the roles of those that it shares with its neighbours.
+
+    Only long conversations are cut. The others need no running total.
+    """
+
+    def merged(parts: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+        return parts.groupBy("conv_id", "part").agg(_merge_roles(in_order).alias("blocks"))
+
+    def uncut(short: DataFrame) -> DataFrame:
+        no_roles = dict.fromkeys(["continued_role", "open_role"], F.lit(None).cast("string"))
+        return merged(short.withColumn("part", F.lit(None).cast("long"))).withColumns(no_roles)
+
     chars = F.length("role") + F.length("text") + _TURN_CHARS
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(chars).alias("chars"))
     long = stored(sizes.where(F.col("chars") > part_chars).drop("chars"), "long-conversations")
     if long.isEmpty():
-        return turns.withColumn("part", F.lit(None).cast("long"))
+        return uncut(turns)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     summed = with_prefix_sums(
         turns.join(long, is_long, "semi"), {"part": chars}, ["turn"], ["conv_id"], ["role", "text"]
     )
     cut = summed.withColumn("part", F.floor(F.col("part") / part_chars))
-    return cut.unionByName(turns.join(long, is_long, "anti"), allowMissingColumns=True)
+    is_own = is_long & (F.col("part") == F.col("long_part"))
+    parts = merged(cut).join(_roles_across_cuts(cut), is_own).drop("long_id", "long_part")
+    return parts.unionByName(uncut(turns.join(long, is_long, "anti")))
+
+
+def _roles_across_cuts(cut: DataFrame) -> DataFrame:
+    """For each part, the role that speaks on both sides of its start, and of its end, if any."""
+    order, first, last = F.struct("turn", "role"), F.col("first.role"), F.col("last.role")
+    parts = cut.groupBy(F.col("conv_id").alias("long_id"), F.col("part").alias("long_part"))
+    in_order = Window.partitionBy("long_id").orderBy("long_part")
+    return parts.agg(F.min(order).alias("first"), F.max(order).alias("last")).select(
+        "long_id",
+        "long_part",
+        F.when(F.lag(last).over(in_order) == first, first).alias("continued_role"),
+        F.when(F.lead(first).over(in_order) == last, last).alias("open_role"),
+    )
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -108,18 +146,22 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
-def _pieces(block: Column, loss_role: str) -> Column:
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(OPEN), escape(role), F.lit(BODY))
+
+
+def _pieces(block: Column, loss_role: str, opens: Column, closes: Column) -> Column:
     """A block as pieces of ``text``, each under the ``loss`` or not."""
 
     def piece(text: Column, loss: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
 
     def introduced(text: Column, place: Column) -> Column:
-        header = F.concat(F.lit(OPEN), escape(block.role), F.lit(BODY))
-        marker = F.when(place == 0, header).otherwise(MORE)
+        marker = F.when(opens & (place == 0), _header(block.role)).otherwise(MORE)
         return F.array(piece(marker), piece(escape(text), block.role == loss_role))
 
-    return F.array_append(F.flatten(F.transform(block.texts, introduced)), piece(F.lit(CLOSE)))
+    end = piece(F.when(closes, CLOSE).otherwise(""))
+    return F.array_append(F.flatten(F.transform(block.texts, introduced)), end)
 
 
 def _loss_spans(pieces: Column) -> Column:

@@ -55,5 +55,19 @@ def test_turns_and_loss_mask_make_the_round_trip(spark, part_chars):
         assert "".join(part[3] for part in parts) == "".join(answers)
 
 
+def test_parts_laid_end_to_end_are_the_uncut_text(spark):
+    roles = ["assistant"] * 9 + ["<text>"] * 5 + [""] * 4 + ["user", "assistant"] * 3
+    said = [(role, "long " * 900 if n == 4 else TRICKY[n % 6]) for n, role in enumerate(roles)]
+    table = turns(spark, [(None, n, *turn) for n, turn in enumerate(said)])
+    text = F.col("text")
+    read = read_turns(text, F.col("continued_role")), read_loss_text(text, F.col("loss_spans"))
+    cut = format_conversations(table, part_chars=700)
+    parts = cut.orderBy("part").select(text, *read).collect()
+    assert len(parts) > 5
+    assert "".join(part.text for part in parts) == format_conversations(table).first().text
+    assert [tuple(turn) for part in parts for turn in part[1]] == said
+    assert "".join(part[2] for part in parts) == "".join(t for r, t in said if r == "assistant")
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(turns(spark, [])).collect() == []
