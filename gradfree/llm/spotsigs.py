@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradfree.llm.arrays import bounds_of, scramble, sorted_distinct
+from gradfree.llm.arrays import bounds_of, run_starts, scramble, sorted_distinct
 from gradfree.llm.buckets import BLOCK_BYTES, components_within_buckets, with_representative
 from gradfree.llm.chunks import map_chunks, utf8_texts
 from gradfree.llm.components import with_component
@@ -46,6 +46,7 @@ class SpotSigs:
     anchors: Sequence[str] = tuple(COMMON_WORDS)
     chain_length: int = 2
     distance: int = 1
+    long_stretch: int = 16
 
     def __post_init__(self):
         if min(self.chain_length, self.distance) < 1:
@@ -59,14 +60,16 @@ class SpotSigs:
         """The distinct 64-bit signatures of each text, in order.
 
         Words are parted by ASCII white space and punctuation, with A-Z lower-cased. A chain ends
-        early with its text. In a text without any anchor every word starts a chain, so only a text
-        without words has no signature.
+        early with its text. Every word starts a chain in a stretch without anchors that is a whole
+        text or has ``long_stretch`` words or more. So a stray anchor does not hide the rest of a
+        text, and only a text without words has no signature.
         """
         words = Words.of(texts, WITHOUT_PUNCTUATION)
         is_anchor = np.zeros(len(words.starts), bool)
         is_anchor[self._anchor_index.find(words.hashes)[0]] = True
-        has_anchor = np.bincount(words.owners[is_anchor], minlength=len(texts)) > 0
-        spots = np.flatnonzero(is_anchor | ~has_anchor[words.owners])
+        stretches = np.cumsum(run_starts(is_anchor) | run_starts(words.owners))
+        enough = np.minimum(np.diff(words.bounds), self.long_stretch)[words.owners]
+        spots = np.flatnonzero(is_anchor | (np.bincount(stretches)[stretches] >= enough))
 
         content = np.append(words.hashes[~is_anchor], np.uint64(0))
         content_before = bounds_of(~is_anchor)

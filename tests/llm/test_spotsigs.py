@@ -1,5 +1,6 @@
 import re
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ ODD_TEXTS = [None, "", " .!", "the", "The THE of", "menu | home | shop", "menu h
 def chains(text, length=2, distance=1):
     separators = re.escape(string.punctuation + string.whitespace)
     parts = re.findall(f"[^{separators}]+", (text or "").encode().lower().decode())
-    spots = [n for n, word in enumerate(parts) if word in COMMON_WORDS] or range(len(parts))
+    anchors = [n for n, word in enumerate(parts) if word in COMMON_WORDS]
+    gaps = [range(start + 1, stop) for start, stop in pairwise([-1, *anchors, len(parts)])]
+    spots = anchors + [n for gap in gaps if len(gap) >= 16 or not anchors for n in gap]
     found = set()
     for spot in spots:
         content = [word for word in parts[spot + 1 : spot + 60] if word not in COMMON_WORDS]
@@ -36,6 +39,15 @@ def test_signatures_are_the_chains_after_anchors(length, distance):
             assert jaccard(a, b, floor=0.8) == (similarity if similarity >= 0.8 else 0)
 
 
+def test_a_stray_anchor_does_not_hide_the_rest_of_a_text():
+    # Lists of junk words, made up for the test.
+    one, other = (" ".join(f"{stem}{n}" for n in range(60)).encode() for stem in ("ka", "lo"))
+    footer = b" the small print"
+    bare, signed, unrelated = SpotSigs().signature_sets([one, one + footer, other + footer])
+    assert jaccard(bare, signed) > 0.9
+    assert jaccard(signed, unrelated) < 0.1
+
+
 def test_fingerprints_ignore_menus_and_cover_whole_texts(spark):
     article = prose(2, 30_000) + " the closing words"
     rows = [*[(1, article)] * 2, (None, "Home | Shop | " + article), (3, article + " is new")]
