@@ -60,3 +60,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def odd_constants(count: int, seed: int) -> np.ndarray:
     """Odd unsigned 64-bit numbers that look random and are the same on every machine."""
     return scramble(np.arange(1, count + 1, dtype=np.uint64) + (seed % 2**31 << 32)) | 1
+
+
+def pack_arrays(arrays: Sequence[np.ndarray]) -> bytes:
+    """Arrays of integers that are not negative, each in the narrowest type that holds it."""
+    narrow = [array.astype(np.min_scalar_type(array.max(initial=0))) for array in arrays]
+    header = [len(narrow), *(n for array in narrow for n in (array.itemsize, len(array)))]
+    padded = (array.tobytes() + bytes(-array.nbytes % 8) for array in narrow)
+    return b"".join([np.array(header, np.int64).tobytes(), *padded])
+
+
+def unpack_arrays(content: bytes) -> Iterator[np.ndarray]:
+    """Read-only views of the arrays that :func:`pack_arrays` was given."""
+    n_arrays = int(np.frombuffer(content, np.int64, 1)[0])
+    offset = 8 + 16 * n_arrays
+    for width, length in np.frombuffer(content, np.int64, 2 * n_arrays, 8).reshape(-1, 2).tolist():
+        yield np.frombuffer(content, f"u{width}", length, offset)
+        offset += width * length + -width * length % 8

@@ -1,218 +1,241 @@
-"""Exact BM25 search over an inverted index that is kept in shards.
+"""Exact top-k search by BM25 within one shard of an inverted index.
 
-A term is the 64-bit hash of a whole word, and its documents are counted over the whole corpus.
-A query is all the distinct terms of a seed document. A block of queries visits every shard, and
-Spark merges what the tasks found, so the way the corpus is sharded does not change a ranking.
+A query is all the distinct terms of a seed document. A shard gathers documents of like vocabulary
+into blocks, and knows each term's greatest weight in each block. The sum of those weights bounds
+what a query can score there. A query starts in the block with the highest bound and skips every
+block whose bound is below the k-th score that it has found (block-max pruning; Ding and Suel,
+SIGIR 2011). How the blocks are formed changes the cost of a search, but never a ranking.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pandas as pd
 
-from gradfree.functions.batches import Batches, map_batches, slices, to_vectors
-from gradfree.llm.arrays import bounds_of, ragged_range, run_bounds
-from gradfree.llm.words import Words
-from gradfree.llm.workspace import Workspace
-from gradfree.session import session_config
+from gradfree.llm.arrays import bounds_of, ragged_range, run_bounds, scramble
+from gradfree.llm.postings import Postings
 
-INDEX = (
-    "row_ids array<bigint>, lengths array<bigint>, terms array<bigint>, holders array<bigint>, "
-    "documents binary, counts binary"
-)
-_COLUMNS = [column.split()[0] for column in INDEX.split(",")]
+NO_SCORE = -1
 
-# The customary constants of BM25: how soon a term's count saturates, and how much length counts.
-_K1, _B = 1.2, 0.75
+# While a shard is built, a posting is one integer. These are the lowest bits of its parts.
+_COLUMN, _TERM, _BLOCK = 16, 28, 54
+BLOCK_DOCUMENTS = 2 ** (_TERM - _COLUMN)
 
-# A term that more than this share of the pairs of seed and document have in common is scored
-# sooner by a matrix product than through its postings. Either way it adds the same.
-_DENSE_SHARE = 1 / 100
-_DENSE_CELLS, _TILE_CELLS, _TILE_SEEDS = 2**23, 2**18, 256
-
-_WHILE_SEARCHING = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**23),
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# A term that this share of a block's documents have is spelled out as a row of weights, which is
+# added sooner than its postings are followed.
+_LONG_LIST_SHARE, _MOST_LONG_LISTS, _ROWS_AT_ONCE = 1 / 48, 4096, 128
+_TILE_QUERIES, _TILE_TERMS = 64, 2**14
+_TELLING_TERMS, _SAME_VOCABULARY = 256, 0.7
+_STRIPES = 8
 
 
 @dataclass(frozen=True)
 class Queries:
-    """Query ``i`` has the ``terms`` at the ``places`` from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Query ``i`` has the numbers of a shard's ``terms`` from ``bounds[i]`` to the next bound."""
 
     terms: np.ndarray
-    rarity: np.ndarray
-    places: np.ndarray
     bounds: np.ndarray
 
-    @classmethod
-    def of(cls, seeds: np.ndarray, postings: pa.Table, n_documents: int) -> Queries:
-        """From ascending seeds, and each ``seed`` and ``term`` with its corpus-wide ``holders``."""
-        postings = postings.sort_by("seed")
-        owners, terms, holders = (postings[n].to_numpy() for n in ("seed", "term", "holders"))
-        terms, places = np.unique(terms, return_inverse=True)
-        rarity = np.empty(len(terms))
-        rarity[places] = np.log1p((n_documents - holders + 0.5) / (holders + 0.5))
-        bounds = np.append(np.searchsorted(owners, seeds), len(owners))
-        return cls(terms, rarity, places.astype(np.int32), bounds)
-
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-
-@dataclass(frozen=True)
-class Index:
-    """A shard. Each of its ascending ``terms`` has ``holders`` postings: a document and a count."""
-
-    row_ids: np.ndarray
-    lengths: np.ndarray
-    terms: np.ndarray
-    holders: np.ndarray
-    documents: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, row_ids: np.ndarray, chunks: Iterable[Words]) -> Index:
-        """Index the words of consecutive chunks of texts."""
-        parts = [(words.hashes.view(np.int64), np.diff(words.bounds)) for words in chunks]
-        hashes, lengths = map(np.concatenate, zip(*parts, strict=True))
-        terms, places = np.unique(hashes, return_inverse=True)
-        pairs = np.sort(places << 32 | np.repeat(np.arange(len(lengths)), lengths))
-        bounds = run_bounds(pairs)
-        pairs, counts = pairs[bounds[:-1]], np.diff(bounds).astype("<u4")
-        return cls(row_ids, lengths, terms, np.bincount(pairs >> 32), pairs.astype("<u4"), counts)
-
-    @classmethod
-    def read(cls, batches: Batches) -> Iterator[Index]:
-        """The shards in rows that :meth:`columns` made."""
-        for batch in batches:
-            for row in range(len(batch)):
-                *lists, documents, counts = (batch[name][row] for name in _COLUMNS)
-                postings = (np.frombuffer(each.as_py(), "<u4") for each in (documents, counts))
-                yield cls(*(each.values.to_numpy() for each in lists), *postings)
-
-    def columns(self) -> dict[str, pa.Array]:
-        """The shard as one row of the schema :data:`INDEX`."""
-        lists = {name: to_vectors(getattr(self, name)[None]) for name in _COLUMNS[:-2]}
-        return lists | {name: pa.array([getattr(self, name).tobytes()]) for name in _COLUMNS[-2:]}
-
-    def postings_of(self, seeds: np.ndarray) -> pa.RecordBatch:
-        """Each ``seed`` of this shard with each ``term`` of it, and the term's ``holders`` here."""
-        own = np.flatnonzero(np.isin(self.row_ids, seeds)[self.documents])
-        places = np.searchsorted(bounds_of(self.holders), own, side="right") - 1
-        columns = self.row_ids[self.documents[own]], self.terms[places], self.holders[places]
-        return pa.record_batch(list(columns), ["seed", "term", "holders"])
-
-    def scores(
-        self, queries: Queries, wanted: np.ndarray, mean_length: float
-    ) -> Iterator[tuple[slice, np.ndarray]]:
-        """For one stretch of the queries after another, the scores of the ``wanted`` documents."""
-        width = int(wanted.sum())
-        holders, documents, weights = self._weights(queries, wanted, mean_length)
-        starts = bounds_of(holders)[:-1]
-
-        pairs = holders * np.bincount(queries.places, minlength=len(holders))
-        common = np.flatnonzero(pairs > _DENSE_SHARE * width * len(queries))
-        common = common[np.argsort(-pairs[common])[: _DENSE_CELLS // max(width, _TILE_SEEDS)]]
-        dense, lines = np.zeros((len(common), width)), np.full(len(holders), -1)
-        lines[common] = np.arange(len(common))
-        hits = ragged_range(starts[common], holders[common])
-        dense[lines[common].repeat(holders[common]), documents[hits]] = weights[hits]
-        holders[common] = 0
-
-        for tile in slices(len(queries), min(_TILE_SEEDS, _TILE_CELLS // width + 1)):
-            bounds = queries.bounds[tile.start : tile.stop + 1]
-            places, height = queries.places[bounds[0] : bounds[-1]], len(bounds) - 1
-            owners, line = np.arange(height).repeat(np.diff(bounds)), lines[places]
-            asked = np.zeros((height, len(common)))
-            asked[owners[line >= 0], line[line >= 0]] = 1
-            scores, n_hits = asked @ dense, holders[places]
-            hits = ragged_range(starts[places], n_hits)
-            cells = (owners * width).repeat(n_hits) + documents[hits]
-            scores += np.bincount(cells, weights[hits], scores.size).reshape(scores.shape)
-            yield tile, scores.astype(np.float32)
-
-    def _weights(
-        self, queries: Queries, wanted: np.ndarray, mean_length: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many wanted documents have each term of the queries, which, and with what weight."""
-        places = np.searchsorted(queries.terms, self.terms)
-        asked = np.searchsorted(queries.terms, self.terms, side="right") > places
-        kept = np.flatnonzero(asked.repeat(self.holders) & wanted[self.documents])
-        places = places.repeat(self.holders)[kept]
-        documents, counts = self.documents[kept], self.counts[kept]
-        damping = _K1 * (1 - _B + _B * self.lengths / mean_length)
-        weights = queries.rarity[places] * counts * (_K1 + 1) / (counts + damping[documents])
-        holders = np.bincount(places, minlength=len(queries.terms))
-        return holders, bounds_of(wanted).astype(np.int32)[documents], weights
-
-
-class Search:
-    """Ranks the documents of all shards. Their row ids count from 0 and have to fit 32 bits."""
-
-    def __init__(self, shards: DataFrame, lengths: np.ndarray, space: Workspace):
-        self._spark = shards.sparkSession
-        self._n_tasks = self._spark.sparkContext.defaultParallelism
-        self._shards = shards.select(_COLUMNS)
-        self._mean_length = max(lengths.sum(), 1) / max(len(lengths), 1)
-        terms = shards.select(F.inline(F.arrays_zip("terms", "holders"))).toDF("term", "holders")
-        totals = terms.groupBy("term").agg(F.sum("holders").alias("holders"))
-        # A term that only one document of the corpus has cannot lead from it to another.
-        self._vocabulary = space.store(totals.where(F.col("holders") > 1))
-
-    def rank(self, seeds: np.ndarray, wanted: np.ndarray, depth: int) -> dict[int, np.ndarray]:
-        """Each seed's ``depth`` best of the ``wanted`` rows, equal scores by ascending row id."""
-        seeds, mean_length = np.sort(seeds), self._mean_length
-
-        def search(batches: Batches) -> Batches:
-            queries, wanted = shared.value
-            best = np.empty((len(queries), 0), np.int64)
-            for index in Index.read(batches):
-                if (here := wanted[index.row_ids]).any():
-                    scores = index.scores(queries, here, mean_length)
-                    best = _best_links(best, scores, index.row_ids[here], depth)
-            yield pa.record_batch({"seed": seeds, "links": [links.tobytes() for links in best]})
-
-        def merge(batches: Batches) -> Batches:
-            for batch in batches:
-                links = (np.frombuffer(b"".join(each.as_py()), np.int64) for each in batch["links"])
-                rows = [np.sort(each)[:depth].astype("<u4").tobytes() for each in links]
-                yield pa.record_batch({"seed": batch["seed"], "rows": rows})
-
-        # A task keeps only the best links of all its shards, so fewer tasks shuffle less.
-        few_tasks = {"spark.sql.files.maxPartitionNum": str(self._n_tasks)}
-        with session_config(self._spark, _WHILE_SEARCHING | few_tasks):
-            shared = self._spark.sparkContext.broadcast((self._queries(seeds, len(wanted)), wanted))
-            found = map_batches(self._shards, search, "seed bigint, links binary")
-            found = found.groupBy("seed").agg(F.collect_list("links").alias("links"))
-            merged = map_batches(found.coalesce(self._n_tasks), merge, "seed bigint, rows binary")
-            rankings = merged.toArrow().to_pylist()
-            shared.destroy()
-        return {each["seed"]: np.frombuffer(each["rows"], "<u4") for each in rankings}
-
-    def _queries(self, seeds: np.ndarray, n_documents: int) -> Queries:
-        def look_up(batches: Batches) -> Batches:
-            for index in Index.read(batches):
-                yield index.postings_of(seeds).drop_columns("holders")
-
-        postings = map_batches(self._shards, look_up, "seed bigint, term bigint")
-        counted = postings.hint("shuffle_hash").join(self._vocabulary, "term")
-        return Queries.of(seeds, counted.coalesce(self._n_tasks).toArrow(), n_documents)
-
-
-def _best_links(
-    earlier: np.ndarray, tiles: Iterable[tuple[slice, np.ndarray]], row_ids: np.ndarray, depth: int
-) -> np.ndarray:
-    """A link is the negated bits of a score and then a row id, so the least links are the best."""
-    width = min(depth, earlier.shape[1] + len(row_ids))
-    best = np.empty((len(earlier), width), np.int64)
-    for tile, scores in tiles:
-        links = np.hstack([earlier[tile], row_ids - (scores.view(np.int32).astype(np.int64) << 32)])
-        links.partition(width - 1)
-        best[tile] = links[:, :width]
-    return best
+    def take(self, some: np.ndarray | slice) -> Queries:
+        """Some of the queries."""
+        starts, lengths = self.bounds[:-1][some], self.bounds[1:][some] - self.bounds[:-1][some]
+        return Queries(self.terms.take(ragged_range(starts, lengths)), bounds_of(lengths))
+
+
+class Shard:
+    """Weighed segments joined into one index. A document's place is that among its ``rows``."""
+
+    def __init__(self, segments: Sequence[Postings], block_documents: int = BLOCK_DOCUMENTS):
+        rows = np.concatenate([segment.rows for segment in segments])
+        self.rows, places = np.unique(rows, return_inverse=True)
+        self.blocks_skipped = 0
+        numbers, terms = pd.factorize(np.concatenate([segment.terms for segment in segments]))
+        numbers = np.split(numbers, bounds_of([len(each.terms) for each in segments])[1:-1])
+        segments = [replace(each, terms=own) for each, own in zip(segments, numbers, strict=True)]
+        self._terms = pd.Index(terms)
+
+        groups = _by_vocabulary(segments, len(terms))
+        blocks = [b for g in groups for b in np.array_split(g, -(-len(g) // block_documents))]
+        homes, limits = np.empty_like(rows), np.arange(1, len(blocks)) << _BLOCK
+        for number, members in enumerate(blocks):
+            homes[members] = number << _BLOCK | np.arange(len(members)) << _COLUMN
+        parts = []
+        for segment in segments:
+            postings, homes = homes.take(segment.documents), homes[len(segment.rows) :]
+            postings |= (segment.terms << _TERM).repeat(segment.holders)
+            postings |= segment.values
+            postings.sort()
+            parts.append(np.split(postings, np.searchsorted(postings, limits)))
+        self._blocks = [
+            _Block(places[members], np.concatenate(postings) & 2**_BLOCK - 1, len(terms))
+            for members, *postings in zip(blocks, *parts, strict=True)
+        ]
+
+    def queries(self, seeds: Sequence[Postings]) -> Queries:
+        """The documents of some segments as queries, without the terms that the shard lacks."""
+        numbers, lengths = [], []
+        for segment in seeds:
+            terms = self._terms.get_indexer(segment.terms).repeat(segment.holders)
+            pairs = np.sort((segment.documents.astype(np.int64) << 32 | terms)[terms >= 0])
+            numbers.append(pairs.astype(np.int32))
+            lengths.append(np.bincount(pairs >> 32, minlength=len(segment.rows)))
+        return Queries(np.concatenate(numbers), bounds_of(np.concatenate(lengths)))
+
+    def search(
+        self, queries: Queries, depth: int, lots: np.ndarray, spreads: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the places of its best documents and their scores; equal ones by row.
+
+        A query whose spread, a power of two, is above 1 considers one in so many documents: those
+        whose scrambled row id ends in the same bits as its lot. A ranking of fewer than ``depth``
+        documents is padded with :data:`NO_SCORE`.
+        """
+        ceilings = np.ones((len(self._blocks), len(queries)), np.int64)
+        for tile in np.array_split(np.arange(len(queries)), len(queries.terms) // 2**16 + 1):
+            some = queries.take(tile)
+            ceilings[:, tile] += [block.ceilings(some) for block in self._blocks]
+        likeliest, masks = ceilings.argmax(axis=0), (spreads - 1).astype(np.uint64)
+        # A link is one more than a score, then 32 bits that fall as the place rises.
+        best = np.zeros((len(queries), depth), np.int64)
+        for is_first in (True, False):
+            for number, block in enumerate(self._blocks):
+                due, hopeful = (likeliest == number) == is_first, ceilings[number] >= best[:, 0] >> 32
+                self.blocks_skipped += np.count_nonzero(due & ~hopeful)
+                tiles = _tiles(due & hopeful, queries)
+                long_lists = block.long_lists() if tiles else None
+                own_lots = scramble(self.rows[block.places].view(np.uint64))
+                for tile in tiles:
+                    dtype = np.min_scalar_type(max(ceilings[number, tile].max(), 2**8))
+                    scores = block.scores(queries.take(tile), long_lists, dtype)
+                    for row in np.flatnonzero(masks[tile]):
+                        scores[row] *= (own_lots ^ lots[tile[row]]) & masks[tile[row]] == 0
+                    rising = np.flatnonzero(scores.max(axis=1) >= best[tile, 0] >> 32)
+                    best[tile[rising]] = _improved(best[tile[rising]], scores[rising], block.places)
+        links = best[:, ::-1]
+        return (~links & 2**32 - 1) * (links > 0), (links >> 32) - 1
+
+
+class _Block:
+    """The inverted lists of some of a shard's documents, which have these ``places`` in it."""
+
+    def __init__(self, places: np.ndarray, postings: np.ndarray, n_terms: int):
+        postings.sort()
+        weights = postings.astype(np.uint16)
+        postings >>= _COLUMN
+        columns = postings.astype(np.uint16) & BLOCK_DOCUMENTS - 1
+        postings >>= _TERM - _COLUMN
+        bounds = run_bounds(postings)
+        terms, holders = postings[bounds[:-1]], np.diff(bounds)
+        self.places = places
+        # The last entry stands for all the terms that the block lacks.
+        self._entries = np.full(n_terms, len(terms), np.int32)
+        self._entries[terms] = np.arange(len(terms))
+        self._greatest = np.pad(np.maximum.reduceat(weights, bounds[:-1]), (0, 1))
+
+        next_longest = np.sort(holders)[:-_MOST_LONG_LISTS].max(initial=0)
+        is_long = holders > max(_LONG_LIST_SHARE * len(places), next_longest)
+        in_long = is_long.repeat(holders)
+        self._long = holders[is_long], columns[in_long], weights[in_long]
+        self._lines = np.append(np.cumsum(is_long) * is_long - 1, -1).astype(np.int16)
+        self._starts = bounds_of(np.append(holders * ~is_long, 0)).astype(np.int32)
+        self._columns, self._weights = columns[~in_long], weights[~in_long]
+
+    def ceilings(self, queries: Queries) -> np.ndarray:
+        """For each query, a score that no document of the block exceeds."""
+        greatest = self._greatest.take(self._entries.take(queries.terms))
+        return np.diff(bounds_of(greatest)[queries.bounds])
+
+    def long_lists(self) -> np.ndarray:
+        """A row of weights for each long list."""
+        holders, columns, weights = self._long
+        rows = np.zeros((len(holders), len(self.places)), np.uint16)
+        cells = np.arange(0, rows.size, len(self.places), np.int32).repeat(holders) + columns
+        rows.reshape(-1)[cells] = weights
+        return rows
+
+    def scores(self, queries: Queries, long_lists: np.ndarray, dtype: np.dtype) -> np.ndarray:
+        """A row for each query, with one more than the score of each document."""
+        scores = np.ones((len(queries), len(self.places)), dtype)
+        entries = self._entries.take(queries.terms).astype(np.int64)
+        lines, starts = self._lines.take(entries), self._starts.take(entries)
+        long = np.flatnonzero(lines >= 0)
+        lines, bounds = lines[long].astype(np.int64), np.searchsorted(long, queries.bounds).tolist()
+        for row, start, stop in zip(scores, bounds, bounds[1:]):
+            for first in range(start, stop, _ROWS_AT_ONCE):
+                some = long_lists.take(lines[first : min(first + _ROWS_AT_ONCE, stop)], 0)
+                row += np.add.reduce(some, 0, dtype)
+
+        holders = self._starts.take(entries + 1) - starts
+        hits, n_hits = ragged_range(starts, holders), np.diff(bounds_of(holders)[queries.bounds])
+        cells = np.arange(0, scores.size, len(self.places)).repeat(n_hits)
+        cells += self._columns.take(hits)
+        np.add.at(scores.reshape(-1), cells, self._weights.take(hits).astype(dtype, copy=False))
+        return scores
+
+
+def _by_vocabulary(segments: Sequence[Postings], n_terms: int) -> list[np.ndarray]:
+    """The numbers of all documents, in groups that use the same of the most widespread terms.
+
+    Groups are halved by 2-means for as long as the centres of the halves point different ways. The
+    most typical members of a group come first.
+    """
+    holders, columns = np.zeros(n_terms, np.int32), np.full(n_terms, -1, np.int16)
+    for segment in segments:
+        holders[segment.terms] += segment.holders
+    telling = np.argsort(-holders)[:_TELLING_TERMS]
+    columns[telling] = np.arange(len(telling))
+    firsts = bounds_of([len(segment.rows) for segment in segments])
+    used = np.zeros((firsts[-1], _TELLING_TERMS), np.float32)
+    for first, segment in zip(firsts, segments):
+        own = np.flatnonzero(columns[segment.terms] >= 0)
+        postings = ragged_range(bounds_of(segment.holders)[own], segment.holders[own])
+        terms = columns[segment.terms[own]].repeat(segment.holders[own])
+        used[first:][segment.documents[postings], terms] = 1
+    sizes = np.maximum(used.sum(axis=1), 1)
+
+    def split(group: np.ndarray, n_levels: int) -> list[np.ndarray]:
+        total = group @ used
+        half = group & (used[:, np.abs(total - group.sum() / 2).argmin()] > 0)
+        for _ in range(4):
+            centres = np.array([one := half @ used, total - one])
+            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1)
+            half = group & (used @ (centres[0] - centres[1]) > 0)
+        halves = half, group & ~half
+        is_lopsided = min(map(np.count_nonzero, halves)) <= len(group) / 32
+        if not n_levels or is_lopsided or centres[0] @ centres[1] > _SAME_VOCABULARY:
+            strangeness = used @ -np.log1p(total) / sizes
+            return [np.flatnonzero(group)[np.argsort(strangeness[group])]]
+        return [part for half in halves for part in split(half, n_levels - 1)]
+
+    return split(np.ones(len(used), bool), n_levels=4)
+
+
+def _tiles(chosen: np.ndarray, queries: Queries) -> list[np.ndarray]:
+    """The numbers of the chosen queries, in groups that have few queries and few terms."""
+    numbers = np.flatnonzero(chosen)
+    loads = np.maximum(np.diff(queries.bounds)[numbers], _TILE_TERMS // _TILE_QUERIES)
+    return np.split(numbers, run_bounds(bounds_of(loads)[:-1] // _TILE_TERMS)[1:])[:-1]
+
+
+def _improved(best: np.ndarray, scores: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Rows of ascending links, with the least ones replaced by better documents of a block."""
+    (height, width), depth = scores.shape, best.shape[1]
+    floors = np.maximum(best[:, 0] >> 32, 1).astype(scores.dtype)
+    if width >= _STRIPES * depth and not best[:, 0].all():
+        # The k-th highest of the maxima of disjoint groups is a floor for the k-th highest score.
+        stripes = scores[:, : width - width % _STRIPES].reshape(height, _STRIPES, -1)
+        floors = np.maximum(floors, np.partition(stripes.max(axis=1), -depth)[:, -depth])
+    cells = np.flatnonzero(scores >= floors[:, None])
+    rows, columns = np.divmod(cells, width)
+    counts = np.bincount(rows, minlength=height)
+    links = np.zeros((height, depth + counts.max(initial=0)), np.int64)
+    links[:, :depth] = best
+    found = scores.take(cells).astype(np.int64) << 32 | ~places[columns] & 2**32 - 1
+    links[rows, ragged_range(depth, counts)] = found
+    return np.sort(links)[:, -depth:]

@@ -24,6 +24,13 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
 
 
+def binary_rows(array: np.ndarray) -> pa.Array:
+    """The bytes of each row of an array, as a binary column."""
+    offsets = np.arange(len(array) + 1, dtype=np.int32) * (array.nbytes // max(len(array), 1))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(array.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(array), buffers)
+
+
 def in_chunks(
     batches: Iterable[pa.RecordBatch],
     content: str,

@@ -1,107 +1,115 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-Every text goes, once, to a shard, where a task tokenizes it and adds it to an inverted index. A
-sequence starts with a seed document and is filled with the unused documents of the whole corpus
-that BM25 ranks highest for that seed. The document that does not fit any more is cut, and its rest
-seeds a later sequence, so only one sequence is padded.
-
-Seeds query all shards in blocks. The application then serves them one by one, so that no two take
-the same document; for that it holds a few numbers for each document, but no text. A seed whose
-ranking was used up by those before it takes nothing and asks again. The work of the search grows
-with the number of sequences times the number of documents.
+Texts are tokenized and indexed where they are read, and are never shuffled. A long document first
+fills whole windows by itself. What is left of the corpus needs a known number of windows, and as
+many documents become seeds: those with the fewest terms, which have the least context of their own.
+Each seed starts a sequence and greedily fills it with the unused documents of the whole corpus that
+BM25 ranks highest for it; see ``bidding``. A document is cut only where a window ends, and all
+sequences together have less than one window of padding.
+
+Memory is bounded everywhere. The search is exact, so its work grows with the number of seeds times
+the number of documents that share their language.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
-from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradfree.functions.batches import Batches, map_batches, to_vectors
-from gradfree.llm.arrays import bounds_of, ragged_range, run_starts, runs
-from gradfree.llm.bm25 import INDEX, Index, Search
-from gradfree.llm.chunks import in_chunks, utf8_texts
+from gradfree.functions.batches import Batches, map_batches
+from gradfree.llm.arrays import bounds_of
+from gradfree.llm.bidding import ROW_LOAD, Bidding, fill_windows, open_pool
+from gradfree.llm.chunks import in_chunks, map_chunks, utf8_texts
+from gradfree.llm.postings import Corpus, Postings, count_holders
 from gradfree.llm.prefix_sums import with_prefix_sums
 from gradfree.llm.tokens import load_encoder
 from gradfree.llm.words import WITHOUT_PUNCTUATION, Words
-from gradfree.llm.workspace import Workspace, stored, workspace
-from gradfree.session import check_broadcast_size, local_table, session_config
+from gradfree.llm.workspace import stored, workspace
+from gradfree.session import check_broadcast_size, local_table
 from gradfree.sources.files import read_bytes
 
 _DOCUMENT_BYTES = 256
 
-_SHARDS = (
-    "shard bigint, doc_ids array<bigint>, sizes array<bigint>, n_terms array<bigint>, ids binary, "
-    + INDEX
+# The first document of a segment also has the postings of all, and the number of their terms.
+_ENCODED = (
+    "doc_id bigint, address bigint, segment bigint, digest bigint, doc_tokens bigint, "
+    "n_words bigint, n_terms bigint, ids binary, postings binary, n_entries bigint"
 )
+_PLACE = ("start", "length", "sequence_id", "offset")
 _PIECES = (
-    "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
+    "doc_id bigint, row_id bigint, doc_tokens bigint, start bigint, length bigint, "
     "sequence_id bigint, offset bigint, ids_crc32 bigint"
 )
 
-# From seeds, a mask of the unused documents and a depth to the best of those for each seed.
-Rank = Callable[[np.ndarray, np.ndarray, int], Mapping[int, np.ndarray]]
-
 
 @dataclass(frozen=True)
 class Packing:
     """The sequences to make: ``tokenizer`` is the path of a ``tokenizers`` file.
 
-    A block of seeds has about ``block_size`` terms at most, and asks for as many neighbours in all.
+    A segment of the index covers about ``segment_bytes`` of text, which does not change the result.
     """
 
     tokenizer: str
     end_id: int
     window: int = 4096
-    shard_bytes: int = 2**23
-    block_size: int = 2**21
+    segment_bytes: int = 6 * 2**20
+    bidding: Bidding = Bidding()
 
     def __post_init__(self):
-        if min(self.window, self.block_size) < 1 or not 1 <= self.shard_bytes <= 2**24:
-            raise ValueError("expected a window, a block size, and shards of at most 16 MiB")
+        if self.window < 1 or self.end_id < 0 or not 1 <= self.segment_bytes <= 2**24:
+            raise ValueError("expected a window, an id for ends, and segments of at most 16 MiB")
 
 
 def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) -> DataFrame:
     """Cut documents (``doc_id``, ``text``) into pieces and give each its place in a sequence.
 
-    A document is its token ids and then ``end_id``; a null or empty text is that id alone. Every
-    row is packed and gets a unique ``row_id``, also if its id is null. Rows that share an id, such
-    as the copies in a mix, are kept out of each other's sequences while the corpus has other
-    documents. Equal scores go to the smaller id. Other columns are ignored.
+    A document is its token ids and then ``end_id``; a null or empty text is that id alone, and a
+    very long one fills several sequences. Every row is packed, also if its id is null or repeated,
+    and gets a ``row_id``: its place in the order of the number of terms, the id and a hash of the
+    text. Equal scores go to the smaller ``row_id``. Rows that share an id, such as the copies in a
+    mix, share a sequence only if a seed finds nothing else. Other columns are ignored, and an empty
+    table gives no pieces.
 
     Returns for each piece ``doc_id``, ``row_id``, its ``start`` and ``length`` among the
-    ``doc_tokens`` of its document, its ``sequence_id`` and ``offset`` there, the CRC-32 of its ids
-    as little-endian 32-bit integers in ``ids_crc32`` and, if asked for, the ``ids``.
+    ``doc_tokens`` of its document, its ``sequence_id`` (gapless from 0) and ``offset`` there, the
+    CRC-32 of its ids as little-endian 32-bit integers in ``ids_crc32`` and, if asked, the ``ids``.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    spark, window = docs.sparkSession, packing.window
+    address = F.monotonically_increasing_id().alias("address")
+    docs = docs.select(F.col("doc_id").cast("long"), address, "text")
     definition = read_bytes(spark, packing.tokenizer).decode()
     check_broadcast_size(len(definition))
-    build = partial(_build_shards, spark.sparkContext.broadcast(definition), packing.end_id)
+    encode = partial(_encode, spark.sparkContext.broadcast(definition), packing)
     schema = _PIECES + ", ids array<int>" * with_ids
 
-    amounts = {"row_id": F.lit(1), "shard": F.zeroifnull(F.octet_length("text")) + _DOCUMENT_BYTES}
-    numbered = with_prefix_sums(docs, amounts, ["doc_id"], tie_break=["text"])
-    numbered = numbered.withColumn("shard", F.floor(F.col("shard") / packing.shard_bytes))
     with workspace(spark, "packing") as space:
-        # A row is a whole shard, so neither writer nor reader should gather many.
-        with session_config(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
-            shards = space.store(map_batches(numbered, build, _SHARDS))
-        if shards.isEmpty():
+        encoded = space.store(map_batches(docs, encode, _ENCODED))
+        outline = encoded.drop("ids", "postings").withColumn("rest", F.col("doc_tokens") % window)
+        sums = map(F.sum, ["n_words", "n_entries", "rest"])
+        n_documents, n_words, n_entries, n_left = outline.agg(F.count("*"), *sums).first()
+        if not n_documents:
             return local_table(spark, [], schema)
-        tokens = shards.select("shard", "doc_ids", "sizes", "ids")
-        placed = tokens.join(_place_pieces(shards, packing, space), "shard")
-        return stored(map_batches(placed, partial(_cut_pieces, with_ids), schema), "pieces")
+        n_seeds = -(-n_left // window)
+        rows = space.store(_numbered(outline, window, n_seeds))
+
+        items, segments = _items(rows, window), encoded.where(F.col("n_entries").isNotNull())
+        segments = segments.select("segment", "postings")
+        counted = segments.join(space.store(count_holders(segments, n_entries)), "segment", "left")
+        pool = space.store(open_pool(counted, items, Corpus(n_documents, n_words)))
+        grants = fill_windows(pool, items, packing.bidding, space)
+
+        placed = encoded.select("address", "ids").join(_places(rows, grants, window), "address")
+        return stored(map_chunks(placed, "ids", partial(_cut, with_ids), schema), "pieces")
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -119,154 +127,104 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     )
 
 
-def fill_windows(
-    sizes: np.ndarray,
-    families: np.ndarray,
-    n_terms: np.ndarray,
-    rank: Rank,
-    window: int,
-    block_size: int = Packing.block_size,
-) -> np.ndarray:
-    """The stretches of tokens that fill consecutive windows, as rows of document, start and length.
-
-    Documents of one family share a window only as a last resort.
-    """
-    stream = _Stream(sizes, families, window)
-    depth = least_depth = max(1, math.isqrt(block_size // 2))
-    while stream.left.any():
-        seeds = stream.next_seeds(depth)[: max(1, block_size // depth)]
-        seeds = seeds[bounds_of(n_terms[seeds])[:-1] < block_size]
-        rankings = rank(seeds, stream.unused, max(depth, block_size // len(seeds)))
-        n_unserved = 0
-        for seed in seeds.tolist():
-            while seed in rankings and stream.left[seed]:
-                if not (members := stream.choose(seed, rankings[seed])):
-                    n_unserved += 1
-                    break
-                stream.extend(members)
-                seed = members[-1]
-        if n_unserved > len(seeds) / 2:
-            depth *= 2
-        elif n_unserved < len(seeds) / 8:
-            depth = max(depth // 2, least_depth)
-    return np.array(stream.stretches).reshape(-1, 3)
-
-
-class _Stream:
-    """The full windows so far, and how many tokens of each document are ``left``."""
-
-    def __init__(self, sizes: np.ndarray, families: np.ndarray, window: int):
-        self.left, self.unused = sizes.copy(), np.ones(len(sizes), bool)
-        self.stretches = array("q")
-        self._sizes, self._families, self._window = sizes, families, window
-        self._n_open, self._open_in_family = len(sizes), np.bincount(families)
-
-    def next_seeds(self, depth: int) -> np.ndarray:
-        """Rests, then unused documents. When those run out, the rests count as unused again."""
-        rests, unused = np.flatnonzero((self.left > 0) & ~self.unused), np.flatnonzero(self.unused)
-        if len(unused) <= depth:
-            self.unused[rests] = True
-        return np.concatenate([rests, unused])
-
-    def choose(self, seed: int, ranking: np.ndarray) -> list[int]:
-        """The seed and what fills its last window; nothing if the ranking is too short to tell."""
-        members, present = [seed], {self._families[seed]}
-        room = -self.left[seed] % self._window
-        for row in ranking[self.unused[ranking]].tolist():
-            if room <= 0:
-                break
-            if self._families[row] not in present:
-                members.append(row)
-                present.add(self._families[row])
-                room -= self.left[row]
-        if room <= 0:
-            return members
-        if self._open_in_family[list(present)].sum() < self._n_open:
-            return []
-        relatives = np.setdiff1d(np.flatnonzero(self.left)[: self._window], members)
-        return members + relatives[bounds_of(self.left[relatives])[:-1] < room].tolist()
-
-    def extend(self, members: list[int]) -> None:
-        """Append documents, the last only up to the end of the last window that it fills."""
-        lengths = self.left[members]
-        if len(members) < self._n_open:
-            lengths[-1] -= lengths.sum() % self._window
-        starts = self._sizes[members] - self.left[members]
-        self.stretches.extend(np.column_stack([members, starts, lengths]).ravel().tolist())
-        self.left[members] -= lengths
-        self.unused[members] = False
-        finished = self._families[members][self.left[members] == 0]
-        np.subtract.at(self._open_in_family, finished, 1)
-        self._n_open -= len(finished)
-
-
-def _build_shards(tokenizer: Broadcast, end_id: int, batches: Batches) -> Batches:
-    """Tokenize and index runs of consecutive rows. A shard goes by the id of its first row."""
-    chunks = (
-        chunk.slice(start, stop - start)
-        for chunk in in_chunks(batches, "text")
-        for start, stop in runs(chunk["shard"].to_numpy())
-    )
-    for _, of_shard in groupby(chunks, lambda chunk: chunk["shard"][0].as_py()):
-        rows, encoder = pa.Table.from_batches(of_shard), load_encoder(tokenizer.value)
-        texts = [utf8_texts(chunk) for chunk in rows["text"].chunks]
-        ids, counts = map(np.concatenate, zip(*map(encoder.encode, texts), strict=True))
-        words = (Words.of(chunk, WITHOUT_PUNCTUATION) for chunk in texts)
-        index = Index.of(rows["row_id"].to_numpy(), words)
+def _segments(batches: Batches, segment_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    chunks, n_bytes = [], 0
+    for chunk in in_chunks(batches, "text", min(segment_bytes, 2**19)):
+        chunks.append(chunk)
+        n_bytes += chunk.nbytes + _DOCUMENT_BYTES * len(chunk)
+        if n_bytes >= segment_bytes:
+            yield chunks
+            chunks, n_bytes = [], 0
+    if chunks:
+        yield chunks
+
+
+def _encode(tokenizer: Broadcast, packing: Packing, batches: Batches) -> Batches:
+    """Tokenize and index runs of rows. A segment goes by the address of its first row."""
+    for chunks in _segments(batches, packing.segment_bytes):
+        texts, ids, sizes = [utf8_texts(chunk["text"]) for chunk in chunks], [], []
+        for stream, counts in map(load_encoder(tokenizer.value).encode, texts):
+            dtype = np.promote_types(stream.dtype, np.min_scalar_type(packing.end_id))
+            stream = np.insert(stream.astype(dtype), np.cumsum(counts), packing.end_id)
+            ids += [stream[start:stop].tobytes() for start, stop in pairwise(bounds_of(counts + 1))]
+            sizes.append(counts + 1)
+        rows = pa.concat_batches([chunk.drop_columns("text") for chunk in chunks])
+        first, n_rows = rows["address"][0].as_py(), len(rows)
+        postings = Postings.of(first, (Words.of(chunk, WITHOUT_PUNCTUATION) for chunk in texts))
         columns = {
-            "shard": index.row_ids[:1],
-            "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks()),
-            "sizes": to_vectors(counts[None].astype(np.int64) + 1),
-            "n_terms": to_vectors(np.bincount(index.documents, minlength=len(rows))[None]),
-            "ids": [np.insert(ids.astype("<i4"), np.cumsum(counts), end_id).tobytes()],
-        }
-        yield pa.record_batch(columns | index.columns())
-
-
-def _place_pieces(shards: DataFrame, packing: Packing, space: Workspace) -> DataFrame:
-    """Each ``shard`` with its ``pieces``: a matrix of row, start, length, sequence and offset."""
-    names, window = ("doc_ids", "sizes", "n_terms", "lengths"), packing.window
-    outline = shards.select("shard", *names).toArrow().sort_by("shard")
-    doc_ids, *numbers = (outline[name].combine_chunks().flatten() for name in names)
-    sizes, n_terms, n_words = (column.to_numpy() for column in numbers)
-    nameless = doc_ids.is_null().to_numpy(zero_copy_only=False)
-    new_id = run_starts(doc_ids.fill_null(0).to_numpy()) | run_starts(nameless) | nameless
-    rank = Search(shards, n_words, space).rank
-    stretches = fill_windows(sizes, np.cumsum(new_id), n_terms, rank, window, packing.block_size)
-
-    # The stretches form one stream, which is cut where they or the windows end.
-    bounds, firsts = bounds_of(stretches[:, 2]), outline["shard"].to_numpy()
-    cuts = np.union1d(bounds, np.arange(0, bounds[-1], window))
-    places = np.searchsorted(bounds, cuts[:-1], side="right") - 1
-    rows, starts = stretches[places, 0], stretches[places, 1] + cuts[:-1] - bounds[places]
-    homes = np.searchsorted(firsts, rows, side="right") - 1
-    sequences, offsets = np.divmod(cuts[:-1], window)
-    # The upper half of a sequence's id is the number of its seed's shard.
-    sequences += homes[offsets == 0][sequences] << 32
-    order = np.argsort(homes, kind="stable")
-    pieces = np.column_stack([rows, starts, np.diff(cuts), sequences, offsets])
-    by_shard = [pieces[order[start:stop]].tobytes() for start, stop in runs(homes[order])]
-    return shards.sparkSession.createDataFrame(pa.table({"shard": firsts, "pieces": by_shard}))
-
-
-def _cut_pieces(with_ids: bool, batches: Batches) -> Batches:
-    for shard in (row for batch in batches for row in batch.to_struct_array()):
-        placed = np.frombuffer(shard["pieces"].as_py(), np.int64).reshape(-1, 5)
-        rows, starts, lengths, sequences, offsets = placed.T
-        ids, sizes = np.frombuffer(shard["ids"].as_py(), "<i4"), shard["sizes"].values.to_numpy()
-        owners = rows - shard["shard"].as_py()
-        origins = bounds_of(sizes)[owners] + starts
-        pieces = {
-            "doc_id": shard["doc_ids"].values.take(owners),
-            "row_id": rows,
-            "start": starts,
-            "length": lengths,
-            "doc_tokens": sizes[owners],
-            "sequence_id": sequences,
-            "offset": offsets,
-            "ids_crc32": [zlib.crc32(ids[part]) for part in map(slice, origins, origins + lengths)],
+            "segment": np.full(n_rows, first),
+            "digest": [xxhash.xxh3_64_intdigest(text) >> 1 for chunk in texts for text in chunk],
+            "doc_tokens": np.concatenate(sizes),
+            "n_words": postings.lengths().astype(np.int64),
+            "n_terms": np.bincount(postings.documents, minlength=n_rows),
+            "ids": ids,
+            "postings": [postings.to_bytes(), *[None] * (n_rows - 1)],
+            "n_entries": [len(postings.terms), *[None] * (n_rows - 1)],
         }
-        if with_ids:
-            stream = ids[ragged_range(origins, lengths)]
-            pieces["ids"] = pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), stream)
-        yield pa.record_batch(pieces)
+        yield pa.record_batch({name: rows[name] for name in rows.schema.names} | columns)
+
+
+def _numbered(outline: DataFrame, window: int, n_seeds: int) -> DataFrame:
+    """Each document's ``row_id``, whether it ``is_seed``, and the ``first_whole`` of its windows."""
+    amounts = {"row_id": F.lit(1), "first_whole": F.floor(F.col("doc_tokens") / window)}
+    order = ["is_whole", "n_terms", "doc_id", "digest", "address"]
+    outline = outline.drop("n_words", "n_entries").withColumn("is_whole", F.col("rest") == 0)
+    return with_prefix_sums(outline, amounts, order).withColumns(
+        {"is_seed": F.col("row_id") < n_seeds, "first_whole": F.col("first_whole") + n_seeds}
+    )
+
+
+def _items(rows: DataFrame, window: int) -> DataFrame:
+    """The seeds with their room, and the other documents with the tokens that they have left."""
+    tokens = F.when(F.col("is_seed"), window - F.col("rest")).otherwise(F.col("rest"))
+    family = F.coalesce("doc_id", F.col("row_id") + (1 - 2**63))
+    return rows.where(~F.col("is_whole")).select(
+        "segment",
+        "address",
+        "row_id",
+        "is_seed",
+        (F.col("n_terms") + ROW_LOAD).alias("load"),
+        tokens.alias("tokens"),
+        F.lit(1).cast("long").alias("spread"),
+        F.array(family).alias("families"),
+    )
+
+
+def _places(rows: DataFrame, grants: DataFrame, window: int) -> DataFrame:
+    """Each document with the ``places`` of its pieces: its whole windows, and then its rest."""
+
+    def before(within: str, *order: str) -> Column:
+        return F.sum("length").over(Window.partitionBy(within).orderBy(*order)) - F.col("length")
+
+    def whole(number: Column) -> Column:
+        place = number * window, F.lit(window), F.col("first_whole") + number, F.lit(0)
+        return F.struct(*(value.cast("long").alias(name) for name, value in zip(_PLACE, place)))
+
+    seeds = rows.where("is_seed").selectExpr("row_id", "row_id", "-1", "0", "rest")
+    stretches = grants.union(seeds).withColumn("offset", before("seed", "round", "rank"))
+    stretches = stretches.withColumn("skipped", before("row_id", "round", "seed"))
+    in_wholes = F.col("doc_tokens") - F.col("rest")
+    placed = rows.join(stretches, "row_id", "left").withColumns(
+        {"start": in_wholes + F.col("skipped"), "sequence_id": F.col("seed")}
+    )
+    rests = F.collect_list(F.when(F.col("seed").isNotNull(), F.struct(*_PLACE)))
+    n_wholes = (in_wholes / window).cast("int")
+    wholes = F.transform(F.array_repeat(F.lit(0), n_wholes), lambda _, n: whole(n.cast("long")))
+    documents = placed.groupBy("row_id", "address", "doc_id", "doc_tokens", "rest", "first_whole")
+    return documents.agg(F.concat(wholes, rests).alias("places")).drop("rest", "first_whole")
+
+
+def _cut(with_ids: bool, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    sizes, content = chunk["doc_tokens"].to_numpy(), b"".join(chunk["ids"].to_pylist())
+    stream = np.frombuffer(content, f"u{len(content) // sizes.sum()}").astype("<i4")
+    owners, places = chunk["places"].value_parent_indices().to_numpy(), chunk["places"].flatten()
+    lengths = places.field("length").to_numpy()
+    origins = bounds_of(sizes)[owners] + places.field("start").to_numpy()
+    ids = [stream[origin : origin + length] for origin, length in zip(origins, lengths)]
+    pieces = {name: chunk[name].take(owners) for name in ("doc_id", "row_id", "doc_tokens")}
+    pieces |= {name: places.field(name) for name in _PLACE}
+    pieces["ids_crc32"] = [zlib.crc32(piece) for piece in ids]
+    if with_ids:
+        offsets = bounds_of(lengths).astype(np.int32)
+        pieces["ids"] = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+    return pa.record_batch(pieces)

@@ -42,6 +42,11 @@ def load_encoder(definition: str) -> Encoder:
     return Encoder(Tokenizer.from_str(definition))
 
 
+def release_encoder() -> None:
+    """Give back the memory of a worker's encoder, when it turns to other work."""
+    load_encoder.cache_clear()
+
+
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``."""
 

@@ -3,22 +3,65 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from gradfree.session import session_config
-from gradfree.sources.files import OwnFolder, fresh_folder, scratch_folder
+from gradfree.sources.files import OwnFolder, fresh_folder, qualified, scratch_folder
 
 _WHILE_WRITING = {
     # Once a table is written, nothing reads the shuffles that made it, so they can leave the disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A join whose smaller side turns out to have small partitions need not sort the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A batch is held both outside the executor's heap and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
 }
-# Texts, ids and hashes seldom repeat, so building dictionaries of them would be in vain.
-_WRITE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Texts, ids and hashes seldom repeat, so building dictionaries of them would be in vain.
+    "parquet.enable.dictionary": "false",
+    # Writers and readers hold a row group at a time, and a single row may have megabytes.
+    "parquet.block.size": str(2**24),
+    "parquet.page.size.row.check.min": "1",
+}
+# Hadoop's schemes for object stores that PyArrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def open_file_system(uri: str) -> tuple[FileSystem, str]:
+    """For use in a task, the file system of a path that Spark has qualified, and the path on it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), "/" + rest.lstrip("/")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
+@dataclass(frozen=True)
+class SharedTable:
+    """A stored table that every task of a stage reads for itself, a few rows at a time.
+
+    This is how blocks of queries pass the shards of an index: the shards stay where they are, and
+    the queries are neither copied by a shuffle nor brought to the application.
+    """
+
+    folder: str
+
+    def batches(self, columns: Sequence[str], n_rows: int) -> Iterator[pa.RecordBatch]:
+        """Some columns of all rows, in the same order for every reader."""
+        file_system, folder = open_file_system(self.folder)
+        files = file_system.get_file_info(FileSelector(folder))
+        for path in sorted(file.path for file in files if file.extension == "parquet"):
+            with pq.ParquetFile(path, filesystem=file_system) as file:
+                yield from file.iter_batches(n_rows, columns=list(columns), use_threads=False)
 
 
 class Workspace:
@@ -26,10 +69,22 @@ class Workspace:
 
     def __init__(self, folder: OwnFolder):
         self._folder = folder
+        self._tables: dict[DataFrame, OwnFolder] = {}
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and cut their lineage. They can be read until the workspace closes."""
-        return _write(rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+        folder = OwnFolder(rows.sparkSession, f"{self._folder.path}/{uuid.uuid4().hex}")
+        table = _write(rows, folder.path)
+        self._tables[table] = folder
+        return table
+
+    def share(self, table: DataFrame) -> SharedTable:
+        """Let tasks read a table that :meth:`store` has returned."""
+        return SharedTable(qualified(table.sparkSession, self._tables[table].path))
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that :meth:`store` has returned, when nothing is left that reads it."""
+        self._tables.pop(table).remove()
 
 
 @contextmanager
@@ -46,5 +101,5 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     with session_config(rows.sparkSession, _WHILE_WRITING):
-        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        rows.write.mode("append").options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,10 @@
 """Small corpora for the tests. All texts are made up."""
 
+import math
 import random
 import re
+import string
+from collections import Counter
 
 from gradfree.session import local_table
 
@@ -36,6 +39,12 @@ def split_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def plain_words(text):
+    """Parted by ASCII white space and punctuation, with A-Z lower-cased."""
+    separators = re.escape(string.punctuation + string.whitespace)
+    return re.findall(f"[^{separators}]+", (text or "").encode().lower().decode())
+
+
 def documents(spark, rows):
     """From tuples of id, text and perhaps source."""
     full = [(*row, "web")[:3] + ("mine",) * len(CLASHING) for row in rows]
@@ -61,3 +70,26 @@ def similar_sets(sets, percent):
         if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     return components(sets, links)
+
+
+class PlainBm25:
+    """BM25 by its formula, in sixty-fourths of a point."""
+
+    def __init__(self, texts, rounded=round):
+        counts = [Counter(plain_words(text)) for text in texts]
+        holders = Counter(term for each in counts for term in each)
+        mean_length = sum(each.total() for each in counts) / len(counts)
+
+        def weigh(each):
+            damping = 1.2 * (0.25 + 0.75 * each.total() / mean_length)
+            rarity = {term: math.log((len(texts) + 1) / (holders[term] + 0.5)) for term in each}
+            return {t: rounded(64 * rarity[t] * n * 2.2 / (n + damping)) for t, n in each.items()}
+
+        self._weights = [weigh(each) for each in counts]
+
+    def ranking(self, seed, rows):
+        """Pairs of row and score, the best first and equal ones by row."""
+        asked = self._weights[seed].keys()
+        weights = ((row, self._weights[row]) for row in rows)
+        scores = [(row, sum(own[term] for term in asked & own.keys())) for row, own in weights]
+        return sorted(scores, key=lambda pair: (-pair[1], pair[0]))

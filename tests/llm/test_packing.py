@@ -1,180 +1,156 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gradfree.llm.bm25 import Index, Queries
-from gradfree.llm.jobs import production_packing
-from gradfree.llm.packing import assemble_sequences, fill_windows, pack_documents
-from gradfree.llm.tokens import Encoder, tokenizer_file
-from gradfree.llm.words import WITHOUT_PUNCTUATION, Words
-from tests.llm.support import documents, prose
+from gradfree.llm import jobs
+from gradfree.llm.arrays import scramble
+from gradfree.llm.bidding import Bidding
+from gradfree.llm.packing import assemble_sequences, pack_documents
+from tests.llm.support import PlainBm25, documents, prose
 from tests.support import read_rows
 
-FRAGMENTS = [*"aBİſßŉéΣ語😀́.,!'1 \n\x0b\x1c\x85\xa0\0", "'s", "'ll", "word", "<|endoftext|>"]
-
-
-@pytest.fixture(scope="module")
-def tokenizer():
-    return Tokenizer.from_file(production_packing().tokenizer)
-
 
 @pytest.fixture(scope="module")
-def encoder():
-    return Encoder(Tokenizer.from_file(production_packing().tokenizer))
-
-
-def assert_encodes_alike(encoder, tokenizer, texts):
-    ids, counts = encoder.encode([text.encode() for text in texts])
-    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert counts.tolist() == [len(each) for each in expected]
-    assert ids.tolist() == [n for each in expected for n in each]
-
-
-@settings(derandomize=True, database=None, deadline=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text()))
-def test_remembered_words_give_the_ids_of_whole_texts(encoder, tokenizer, texts):
-    assert encoder.by_word
-    assert_encodes_alike(encoder, tokenizer, texts)
+def encode():
+    tokenizer = Tokenizer.from_file(jobs.production_packing().tokenizer)
+    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-def test_a_corpus_is_encoded_alike_when_new_and_when_remembered(encoder, tokenizer, small_tables):
-    texts = [row["text"] for row in read_rows(small_tables, "documents")]
-    for _ in range(2):
-        assert_encodes_alike(encoder, tokenizer, texts)
+def pack(spark, rows, **settings):
+    packed = pack_documents(documents(spark, rows), replace(jobs.production_packing(), **settings))
+    return packed.orderBy("sequence_id", "offset")
 
 
-def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
-    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    encoder = Encoder(tokenizer)
-    assert not encoder.by_word
-    assert_encodes_alike(encoder, tokenizer, ["Two  spaces,\nand a line.", ""])
-
-
-def test_scores_follow_the_formula():
-    texts = [prose(seed, 30 + seed).split() for seed in range(12)]
-    words = Words.of([" ".join(t).encode() for t in texts], WITHOUT_PUNCTUATION)
-    n_terms = sum(map(len, texts))
-    index, seeds = Index.of(np.arange(12), [words]), np.array([0])
-    queries = Queries.of(seeds, index.postings_of(seeds), 12)
-    ((_, scores),) = index.scores(queries, np.ones(12, bool), n_terms / 12)
-
-    def weight(term, text):
-        n, count = sum(term in each for each in texts), text.count(term)
-        damping = 1.2 * (0.25 + 0.75 * len(text) * 12 / n_terms)
-        return np.log(1 + (12 - n + 0.5) / (n + 0.5)) * count * 2.2 / (count + damping)
-
-    expected = [sum(weight(term, text) for term in set(texts[0])) for text in texts[1:]]
-    np.testing.assert_allclose(scores[0, 1:], expected, rtol=1e-5)
-
-
-def test_copies_share_a_window_only_as_a_last_resort():
-    families = np.array([0, 0, 2, 2])
-
-    def relatives_first(seeds, unused, depth):
-        return {seed: np.argsort(families != families[seed], kind="stable") for seed in seeds}
+def by_sequence(pieces):
+    sequences = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == sum(earlier.length for earlier in sequences[piece.sequence_id])
+        sequences[piece.sequence_id].append(piece)
+    return [sequences[number] for number in range(len(sequences))]
+
+
+def lot(number):
+    return int(scramble(np.array([number], np.uint64))[0])
+
+
+def fill_one_by_one(rows, sizes, window, bidding):
+    """The rules of bidding over all pairs, for rows in the order of their row ids."""
+    left = {row: size % window for row, size in enumerate(sizes) if size % window}
+    sequences = [[(seed, left.pop(seed))] for seed in range(math.ceil(sum(left.values()) / window))]
+    plain, spreads = PlainBm25([text for _, text in rows]), [1] * len(sequences)
+    for number in count():
+        if not left:
+            return sequences, number, max(spreads)
+        rooms = {seed: window - sum(n for _, n in taken) for seed, taken in enumerate(sequences)}
+        rooms = {seed: room for seed, room in rooms.items() if room}
+        due, share = [seed for seed in rooms if seed % 2 == number % 2], len(left) / len(rooms)
+        depth = min(max(math.ceil(bidding.windows_asked * share), bidding.least_depth), len(left))
+        widest, bids, offers = 2 ** int(math.log2(len(left) // depth)), [], defaultdict(list)
+        for seed in due:
+            own, spread = lot(seed + (number << 48)), min(spreads[seed], widest)
+            ranking = plain.ranking(seed, [row for row in left if (lot(row) - own) % spread == 0])
+            everything = [(row, n, -score, seed) for n, (row, score) in enumerate(ranking[:depth])]
+            ids = [rows[row][0] for row, _ in sequences[seed] + ranking]
+            before = len(sequences[seed])
+            fresh = [bid for bid in everything if ids.index(rows[bid[0]][0]) == before + bid[1]]
+            bids += fresh or everything
+        wanted = Counter()
+        for row, rank, _, seed in sorted(bids):
+            if not wanted[row] or wanted[row] + rooms[seed] <= left[row]:
+                offers[seed].append((rank, row))
+            wanted[row] += rooms[seed]
+        for seed in due:
+            before = len(sequences[seed])
+            for _, row in sorted(offers[seed]):
+                if length := min(rooms[seed], left[row]):
+                    sequences[seed].append((row, length))
+                    rooms[seed] -= length
+                    left[row] -= length
+            if len(sequences[seed]) - before < share / 8:
+                spreads[seed] = min(spreads[seed], widest) * bidding.backoff
+        left = {row: tokens for row, tokens in left.items() if tokens}
+
+
+@pytest.mark.parametrize(("shard_load", "backoff"), [(7000, 8), (2**23, 8), (2**23, 1)])
+def test_rounds_of_bids_equal_brute_force_however_the_index_is_sharded(
+    spark, encode, shard_load, backoff
+):
+    rows = [(n, prose(n, 10 + 7 * n % 130)) for n in range(150)]
+    rows += rows[20:50] + [(200 + n, "the same few words") for n in range(25)]
+    bidding = Bidding(windows_asked=2, least_depth=4, backoff=backoff, shard_load=shard_load)
+    pieces = pack(spark, rows, window=300, segment_bytes=shard_load, bidding=bidding).collect()
+
+    in_order = [(n, dict(rows)[n]) for _, n in sorted({(p.row_id, p.doc_id) for p in pieces})]
+    sizes = [len(encode(text)) for _, text in in_order]
+    keys = [(not size % 300, len(set(text.split())), n) for size, (n, text) in zip(sizes, in_order)]
+    assert keys == sorted(keys)
+    expected, n_rounds, widest_spread = fill_one_by_one(in_order, sizes, 300, bidding)
+    assert n_rounds > 4 and (widest_spread > 1) == (backoff > 1)
+    found = [[(piece.row_id, piece.length) for piece in each] for each in by_sequence(pieces)]
+    assert found[: len(expected)] == expected
+
+
+def test_every_id_lies_in_one_piece_and_padding_is_less_than_a_window(spark, encode):
+    rows = [(n, prose(n, n % 70)) for n in range(1, 150)] + [(150, "a " * 127)]
+    rows += [(-1, None), (0, prose(0, 9000)), (None, "no id"), (None, None), rows[5], (6, "tie")]
+    packed = pack(spark, rows, window=128, segment_bytes=30_000)
+    pieces, rebuilt = packed.collect(), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (piece.start, piece.length) == (len(rebuilt[piece[:2]]), len(piece.ids))
+        assert piece.ids_crc32 == zlib.crc32(np.array(piece.ids, "<u4"))
+        assert piece.start + piece.length == piece.doc_tokens or piece.offset + piece.length == 128
+        rebuilt[piece[:2]] += piece.ids
+    assert all(piece.doc_tokens == len(rebuilt[piece[:2]]) for piece in pieces)
+    expected = Counter((n, *encode(text)) for n, text in rows)
+    assert Counter((n, *ids) for (n, _), ids in rebuilt.items()) == expected
 
-    order = fill_windows(np.full(4, 5), families, np.full(4, 5), relatives_first, 10)[:, 0]
-    assert order.tolist() == [0, 2, 1, 3]
+    sequences = [[n for piece in each for n in piece.ids] for each in by_sequence(pieces)]
+    assert max(map(len, sequences)) == 128 > sum(128 - len(ids) for ids in sequences)
+    assembled = [row.ids for row in sorted(assemble_sequences(packed, 128, 0).collect())]
+    assert assembled == [(ids + [0] * 128)[:128] for ids in sequences]
 
 
 def test_a_seed_fills_its_window_with_its_own_topic(spark):
     topics = ["apple pear plum fruit", "train rail track station", "moon star comet orbit"]
-    docs = documents(spark, [(n, f"the {topics[n % 3]}") for n in range(24)])
-    sequences = defaultdict(set)
-    for piece in pack_documents(docs, replace(production_packing(), window=24)).collect():
-        sequences[piece.sequence_id].add(piece.doc_id % 3)
-    assert [len(topics) for topics in sequences.values()] == [1] * 6
+    pieces = pack(spark, [(n, f"the {topics[n % 3]}") for n in range(24)], window=24).collect()
+    assert [len({piece.doc_id % 3 for piece in each}) for each in by_sequence(pieces)] == [1] * 6
 
 
-def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, tokenizer):
-    rows = [(n, prose(n, n % 70)) for n in range(1, 150)]
-    rows += [(-1, None), (0, prose(0, 9000)), (None, "no id"), (None, None), rows[5], (6, "tie")]
-    packing = replace(production_packing(), window=128, shard_bytes=30_000)
-    packed = pack_documents(documents(spark, rows), packing)
-    pieces = packed.collect()
+def test_copies_share_a_window_only_as_a_last_resort(spark):
+    pieces = pack(spark, [(1, "apple pear"), (2, "moon star")] * 2, window=6).collect()
+    assert [{piece.doc_id for piece in each} for each in by_sequence(pieces)] == [{1, 2}] * 2
 
-    rebuilt, sequences = defaultdict(list), defaultdict(list)
-    for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, piece.length) == (len(rebuilt[piece[:2]]), len(piece.ids))
-        assert piece.ids_crc32 == zlib.crc32(np.array(piece.ids, "<u4"))
-        rebuilt[piece[:2]] += piece.ids
-    assert all(piece.doc_tokens == len(rebuilt[piece[:2]]) for piece in pieces)
-    expected = [(n, *tokenizer.encode(t or "", add_special_tokens=False).ids, 2) for n, t in rows]
-    assert Counter((n, *ids) for (n, _), ids in rebuilt.items()) == Counter(expected)
 
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == len(sequences[piece.sequence_id])
-        sequences[piece.sequence_id] += piece.ids
-    n_shards = len({number >> 32 for number in sequences})
-    assert max(map(len, sequences.values())) == 128
-    assert 1 < n_shards and sum(len(ids) < 128 for ids in sequences.values()) <= n_shards
-    assembled = {row.sequence_id: row.ids for row in assemble_sequences(packed, 128, 0).collect()}
-    assert assembled == {number: (ids + [0] * 128)[:128] for number, ids in sequences.items()}
+def test_one_id_without_any_words_fills_all_windows(spark):
+    pieces = pack(spark, [(7, None)] * 500, window=100).collect()
+    assert [len(each) for each in by_sequence(pieces)] == [100] * 5
+
+
+def test_a_seed_asks_with_all_its_terms_and_whole_words(spark):
+    heavy, light, other = (" ".join(f"{letter}{n}" for n in range(40)) for letter in "hlo")
+    filler, seed = f"{other} {other.replace('o', 'p')}", f"{heavy} {heavy} {light} international"
+    texts = [seed, *(f"{filler} {text}" for text in ("internationalize", "international", light))]
+    assert [piece.doc_id for piece in pack(spark, list(enumerate(texts))).collect()] == [0, 3, 2, 1]
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert pack_documents(documents(spark, []), production_packing()).collect() == []
-
-
-def test_a_long_seed_finds_a_document_that_shares_only_its_lightest_terms(spark):
-    heavy, light = (" ".join(f"{letter}{n}" for n in range(40)) for letter in "hl")
-    texts = [f"{heavy} {heavy} {heavy} {light}", "nothing in common", light, heavy]
-    pieces = pack_documents(documents(spark, list(enumerate(texts))), production_packing())
-    assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == [0, 2, 3, 1]
-
-
-@pytest.mark.parametrize("shard_bytes", [8_000, 2**23])
-def test_seeds_get_the_best_unused_documents_of_all_shards(spark, shard_bytes):
-    texts = [prose(n, 60 + 7 * n % 200) for n in range(150)]
-    packing = replace(production_packing(), shard_bytes=shard_bytes)
-    pieces = pack_documents(documents(spark, list(enumerate(texts))), packing).collect()
-    counts = [Counter(text.split()) for text in texts]
-    holders = Counter(term for each in counts for term in each)
-    mean_length = np.mean([each.total() for each in counts])
-
-    def score(seed, other):
-        damping = 1.2 * (0.25 + 0.75 * counts[other].total() / mean_length)
-        shared = [(holders[term], n) for term, n in counts[other].items() if term in counts[seed]]
-        return sum(np.log(151 / (held + 0.5)) * n * 2.2 / (n + damping) for held, n in shared)
-
-    unused = set(range(150))
-    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id % 2**32, piece.offset)):
-        if piece.offset == 0:
-            seed = piece.doc_id
-        else:
-            assert piece.doc_id == max(sorted(unused), key=lambda other: score(seed, other))
-        unused.discard(piece.doc_id)
-    assert not unused
-
-
-@settings(derandomize=True, database=None, deadline=None, max_examples=300)
-@given(
-    st.lists(st.tuples(st.integers(1, 25), st.integers(0, 8)), min_size=1, max_size=40),
-    st.integers(1, 60),
-)
-def test_seeds_that_want_the_same_documents_ask_again(rows, block_size):
-    sizes, families = np.array(rows).T
-
-    def same_for_all(seeds, unused, depth):
-        return dict.fromkeys(seeds, np.flatnonzero(unused)[::-1][:depth])
-
-    placed, position = np.zeros_like(sizes), 0
-    stretches = fill_windows(sizes, families, np.ones_like(sizes), same_for_all, 10, block_size)
-    for row, start, length in stretches:
-        assert start == placed[row] and length > 0
-        placed[row] += length
-        position += length
-        assert placed[row] == sizes[row] or position % 10 == 0
-    assert placed.tolist() == sizes.tolist()
-
-
-def test_words_that_begin_alike_are_different_terms(spark):
-    texts = ["international", "internationalize", "international trade fair"]
-    pieces = pack_documents(documents(spark, list(enumerate(texts))), production_packing())
-    assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == [0, 2, 1]
+    assert pack(spark, []).collect() == []
+
+
+def test_the_job_cuts_the_tokenizers_own_ids(spark, encode, small_tables):
+    ids = {row["doc_id"]: encode(row["text"]) for row in read_rows(small_tables, "documents")}
+    pieces, placed = jobs.packed_pieces(spark, small_tables).collect(), Counter()
+    for piece in sorted(pieces):
+        own = np.array(ids[piece.doc_id], "<u4")
+        assert (piece.start, piece.doc_tokens) == (placed[piece.doc_id], len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
+        placed[piece.doc_id] += piece.length
+    assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
+    lengths = [sum(piece.length for piece in each) for each in by_sequence(pieces)]
+    assert max(lengths) == 4096 and len(lengths) == math.ceil(placed.total() / 4096)
