@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+QUANTISED_LIMIT = 2**61
+
 
 def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """An integer id and its content, for operators whose results refer to rows by id.
@@ -30,6 +32,19 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def quantised(embedding: Column, steps_per_unit: int) -> Column:
+    """Each entry, as a double, times ``steps_per_unit`` and rounded down to an integer.
+
+    An entry that is not finite, or would be beyond ``QUANTISED_LIMIT``, becomes null.
+    """
+
+    def quantise(entry: Column) -> Column:
+        scaled = entry.cast("double") * steps_per_unit
+        return F.when(F.abs(scaled) <= QUANTISED_LIMIT, F.floor(scaled))
+
+    return F.transform(embedding, quantise)
+
+
 def spare_name(purpose: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     return f"{purpose}_{uuid.uuid4().int}"
