@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradfree.llm.documents import utf8
+from gradfree.llm.bit_slices import build_index, search_index
+from gradfree.llm.documents import quantised, utf8
 from gradfree.llm.embeddings import near_duplicate_vectors
 from gradfree.llm.minhash import MinHash, near_duplicate_classes
 from gradfree.llm.mixing import plan_mixture
@@ -111,5 +112,13 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id, the ten other vectors with the highest scores, in steps of 1/1024."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vector = quantised(F.col("embedding"), 1024).alias("vector")
+    queries = embeddings.where("vec_id % 100 = 0").select(F.col("vec_id").alias("query_id"), vector)
+    return search_index(build_index(spread(embeddings).select("vec_id", vector)), queries, k=10)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))

@@ -35,3 +35,22 @@ reach AS (
 SELECT doc_id, n AS n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 """
+
+HIGHEST_INNER_PRODUCTS = """
+WITH entries AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place,
+        floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, sum(query.x * other.x)::BIGINT AS score
+    FROM entries query JOIN entries other USING (place)
+    WHERE query.vec_id % 100 = 0 AND other.vec_id <> query.vec_id
+    GROUP BY ALL
+)
+SELECT query_id, (row_number() OVER best)::INT AS rank, vec_id, score
+FROM scores
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 10
+"""
