@@ -39,13 +39,14 @@ def expected_audits(rows, costs=Costs()):
 
 def test_a_conversation_worked_by_hand(spark):
     turns = [(0, "system", "Be brief."), (1, "user", "Hi."), (1, "user", "Hi."), (2, "user", "Hello!")]
-    turns += [(5, "user", " "), (6, "user", "And"), (7, "assistant", "Yes?")]
+    turns += [(5, "user", " "), (6, "user", "And"), (7, "user", "Yes?")]
     rows = table(spark, [(9, *turn) for turn in reversed(turns)])
-    assert audit_repairs(rows).first()[:8] == (9, 2, 1, 1, 1, 4, 9, "KKDRDDD")
+    # Either of two rows can become the answer at the same cost, and D comes before R.
+    assert audit_repairs(rows).first()[:8] == (9, 2, 1, 1, 1, 5, 9, "KKDDDDR")
     assert repair_conversations(rows).collect() == [
         (9, 0, "system", "Be brief."),
         (9, 1, "user", "Hi."),
-        (9, 3, "assistant", "Hello!"),
+        (9, 6, "assistant", "Yes?"),
     ]
 
 
