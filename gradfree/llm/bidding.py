@@ -20,7 +20,7 @@ is left fits into half a shard, one task plays the remaining rounds by the same
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count, groupby, islice
@@ -35,9 +35,9 @@ from gradfree.functions.batches import Batches, map_batches, slices
 from gradfree.llm.arrays import ragged_range, run_bounds, run_starts, scramble
 from gradfree.llm.bm25 import NO_SCORE, Shard
 from gradfree.llm.chunks import binary_rows, map_groups
-from gradfree.llm.postings import Corpus, Postings
+from gradfree.llm.postings import Corpus, Postings, joined_counts
 from gradfree.llm.tokens import release_encoder
-from gradfree.llm.workspace import SharedTable, Workspace
+from gradfree.llm.workspace import Lookup, SharedTable, Workspace
 from gradfree.session import arrow_table, local_table
 
 GRANTS = "seed bigint, row_id bigint, round bigint, rank bigint, length bigint"
@@ -45,6 +45,7 @@ GRANTS = "seed bigint, row_id bigint, round bigint, rank bigint, length bigint"
 # A row weighs on a shard like so many postings, besides its own.
 ROW_LOAD = 64
 
+_SIDES = ("seeds", "unused")
 _MEMBERS = "array<struct<row_id:bigint, tokens:bigint, spread:bigint, families:array<bigint>>>"
 _POOL = (
     f"segment bigint, seeds {_MEMBERS}, unused {_MEMBERS}, "
@@ -106,28 +107,32 @@ class _Round:
         return 1 << (self.n_unused // self.depth).bit_length() - 1
 
 
-def open_pool(segments: DataFrame, items: DataFrame, corpus: Corpus) -> DataFrame:
+def open_pool(
+    segments: DataFrame, counts: DataFrame, items: DataFrame, corpus: Corpus, space: Workspace
+) -> DataFrame:
     """For each ``segment``, its seeds and its unused documents, each with their weighed postings.
 
-    The segments have ``postings`` and ``in_corpus``, and name a document by its ``address``. An
-    item has that ``segment`` and ``address``, its ``row_id`` and ``load``, whether it ``is_seed``,
-    the ``tokens`` that it has or has room for, its ``spread`` and the ``families`` of its rows.
+    The segments have ``postings``, which name a document by its ``address``, and ``counts`` is from
+    ``count_holders``. An item has that ``segment`` and ``address``, its ``row_id`` and ``load``,
+    whether it ``is_seed``, the ``tokens`` that it has or has room for, its ``spread`` and the
+    ``families`` of its rows.
     """
 
-    def weigh(row: dict) -> dict:
-        in_corpus = np.frombuffer(b"".join(row["in_corpus"] or []), np.int64)
-        postings = Postings.from_bytes(row["postings"]).weighed(in_corpus, corpus)
+    def weigh(row: dict) -> dict[str, Postings]:
+        postings = Postings.from_bytes(row["postings"])
+        postings = postings.weighed(joined_counts(row["in_corpus"] or []), corpus)
         names = {each["address"]: each["row_id"] for each in row["seeds"] + row["unused"]}
-        return dict.fromkeys(["seeds", "unused"], postings.renamed(names))
+        return dict.fromkeys(_SIDES, postings.renamed(names))
 
-    return _narrowed(segments, items, weigh, "address")
+    roster = _roster(items, "address").join(counts, "segment", "left")
+    return _narrowed(segments, space.lookup(roster, "segment", segments.count()), weigh, space)
 
 
 def fill_windows(pool: DataFrame, items: DataFrame, bidding: Bidding, space: Workspace) -> DataFrame:
     """Give out all tokens of the unused items, for which the seeds must have room.
 
-    The pool is that of :func:`open_pool`, stored in the workspace, and is used up. Returns each
-    stretch with its ``seed``, ``row_id`` and ``length``, the ``round`` in which it was won and the
+    The pool is that of :func:`open_pool`, and is used up. Returns each stretch with
+    its ``seed``, ``row_id`` and ``length``, the ``round`` in which it was won and the
     ``rank`` of that bid.
     """
     spark, is_seed = items.sparkSession, F.col("is_seed")
@@ -138,7 +143,8 @@ def fill_windows(pool: DataFrame, items: DataFrame, bidding: Bidding, space: Wor
         if not now.n_unused:
             break
         if number:
-            spent, pool = pool, space.store(_narrowed(pool, items, _stored_postings))
+            roster = space.lookup(_roster(items), "segment", pool.count())
+            spent, pool = pool, _narrowed(pool.drop(*_SIDES), roster, _stored_postings, space)
             space.release(spent)
         if 2 * load <= bidding.shard_load:
             grants.append(space.store(map_batches(pool.coalesce(1), partial(_play_out, now), GRANTS)))
@@ -154,28 +160,36 @@ def fill_windows(pool: DataFrame, items: DataFrame, bidding: Bidding, space: Wor
     return reduce(DataFrame.unionByName, grants)
 
 
-def _stored_postings(row: dict) -> dict:
-    return {side: Postings.from_bytes(row[f"{side}_postings"]) for side in ("seeds", "unused")}
+def _stored_postings(row: dict) -> dict[str, Postings]:
+    return {side: Postings.from_bytes(row[f"{side}_postings"]) for side in _SIDES}
 
 
-def _narrowed(segments: DataFrame, items: DataFrame, postings_of, *also: str) -> DataFrame:
-    """The pool with only these items."""
-
-    def narrow(batches: Batches) -> Batches:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            for side, postings in postings_of(row).items():
-                rows = np.array([member["row_id"] for member in row[side]], np.int64)
-                row[f"{side}_postings"] = postings.only(rows).to_bytes()
-            yield pa.RecordBatch.from_pylist([row], schema)
-
-    schema, is_seed = arrow_table([], _POOL).schema, F.col("is_seed")
-    member = F.struct("row_id", "tokens", "spread", "families", *also)
-    members = items.groupBy("segment").agg(
+def _roster(items: DataFrame, *also: str) -> DataFrame:
+    member, is_seed = F.struct("row_id", "tokens", "spread", "families", *also), F.col("is_seed")
+    return items.groupBy("segment").agg(
         F.collect_list(F.when(is_seed, member)).alias("seeds"),
         F.collect_list(F.when(~is_seed, member)).alias("unused"),
     )
-    joined = segments.drop("seeds", "unused").join(members.hint("shuffle_hash"), "segment")
-    return map_batches(joined, narrow, _POOL)
+
+
+def _narrowed(
+    segments: DataFrame,
+    roster: Lookup,
+    postings_of: Callable[[dict], dict[str, Postings]],
+    space: Workspace,
+) -> DataFrame:
+    """A pool with the members that the roster lists. The postings are not shuffled."""
+    schema = arrow_table([], _POOL).schema
+
+    def narrow(batches: Batches) -> Batches:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if members := roster.get(row["segment"]):
+                for side, postings in postings_of(row | members).items():
+                    rows = np.array([member["row_id"] for member in members[side]], np.int64)
+                    members[f"{side}_postings"] = postings.only(rows).to_bytes()
+                yield pa.RecordBatch.from_pylist([members], schema)
+
+    return space.store(map_batches(segments, narrow, _POOL))
 
 
 @dataclass(frozen=True)
@@ -306,7 +320,7 @@ def _after(items: DataFrame, granted: DataFrame, now: _Round) -> DataFrame:
 def _play_out(now: _Round, batches: Batches) -> Batches:
     """All further rounds, for a pool that is smaller than a shard."""
     batches = list(batches)
-    seeds, unused = (next(_Side.gathered(batches, side, 2**62)) for side in ("seeds", "unused"))
+    seeds, unused = (next(_Side.gathered(batches, side, 2**62)) for side in _SIDES)
     while len(unused.members):
         now = _Round(now.bidding, now.number, len(seeds.members), len(unused.members))
         if rankings := list(_rankings(now, Shard(unused.segments), unused.members, seeds)):

@@ -104,8 +104,8 @@ def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) ->
 
         items, segments = _items(rows, window), encoded.where(F.col("n_entries").isNotNull())
         segments = segments.select("segment", "postings")
-        counted = segments.join(space.store(count_holders(segments, n_entries)), "segment", "left")
-        pool = space.store(open_pool(counted, items, Corpus(n_documents, n_words)))
+        counts = count_holders(segments, n_entries)
+        pool = open_pool(segments, counts, items, Corpus(n_documents, n_words), space)
         grants = fill_windows(pool, items, packing.bidding, space)
 
         placed = encoded.select("address", "ids").join(_places(rows, grants, window), "address")

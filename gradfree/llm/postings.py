@@ -108,9 +108,9 @@ class Postings:
 def count_holders(segments: DataFrame, n_entries: int) -> DataFrame:
     """For each ``segment`` of ``postings``, how many documents of all have each of its terms.
 
-    The counts, ``in_corpus``, are a list of byte strings that together hold one 64-bit integer for
-    each term. ``n_entries`` is the sum of the segments' numbers of terms. Terms travel as arrays,
-    in buckets by their hashes, and even the commonest is there only once for each segment.
+    The counts, ``in_corpus``, are read by :func:`joined_counts`. ``n_entries`` is the sum of the
+    segments' numbers of terms. Terms travel as arrays, in buckets by their hashes, and even the
+    commonest is there only once for each segment.
     """
     cores = segments.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(-(-n_entries // _TERMS_PER_BUCKET), cores)
@@ -136,10 +136,15 @@ def count_holders(segments: DataFrame, n_entries: int) -> DataFrame:
         places, _ = pd.factorize(terms)
         totals = np.bincount(places, holders).astype(np.int64)[places]
         answers = np.split(totals, bounds_of([len(part) // 16 for part in parts])[1:-1])
-        return chunk.set_column(2, "entries", pa.array([each.tobytes() for each in answers]))
+        return chunk.set_column(2, "entries", pa.array([pack_arrays([each]) for each in answers]))
 
     schema = "bucket bigint, segment bigint, entries binary"
     dealt = map_batches(segments.select("segment", "postings"), deal, schema)
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"]
     counted = map_groups(dealt, "bucket", "entries", count, schema)
     return counted.groupBy("segment").agg(in_order.alias("in_corpus"))
+
+
+def joined_counts(parts: Iterable[bytes]) -> np.ndarray:
+    """A segment's counts from :func:`count_holders`, one for each of its terms."""
+    return np.concatenate([np.zeros(0, np.uint8), *(next(unpack_arrays(part)) for part in parts)])

@@ -10,8 +10,9 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradfree.session import session_config
 from gradfree.sources.files import OwnFolder, fresh_folder, qualified, scratch_folder
@@ -30,9 +31,9 @@ _WRITE_OPTIONS = {
     # Texts, ids and hashes seldom repeat, so building dictionaries of them would be in vain.
     "parquet.enable.dictionary": "false",
     # Writers and readers hold a row group at a time, and a single row may have megabytes.
-    "parquet.block.size": str(2**24),
     "parquet.page.size.row.check.min": "1",
 }
+_KEYS_PER_BUCKET = 32
 # Hadoop's schemes for object stores that PyArrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -64,6 +65,27 @@ class SharedTable:
                 yield from file.iter_batches(n_rows, columns=list(columns), use_threads=False)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table, partitioned by an integer key, from which a task reads the few rows it needs.
+
+    It stands in for a join with rows of many megabytes each, which would have to be shuffled.
+    """
+
+    folder: str
+    key: str
+    n_buckets: int
+
+    def get(self, value: int) -> dict:
+        """The row with a key; empty if there is none."""
+        file_system, folder = open_file_system(f"{self.folder}/bucket={value % self.n_buckets}")
+        if file_system.get_file_info(folder).type == FileType.NotFound:
+            return {}
+        wanted = [(self.key, "=", value)]
+        rows = pq.read_table(folder, filesystem=file_system, filters=wanted, use_threads=False)
+        return next(iter(rows.to_pylist()), {})
+
+
 class Workspace:
     """A scratch folder for intermediate tables."""
 
@@ -82,6 +104,15 @@ class Workspace:
         """Let tasks read a table that :meth:`store` has returned."""
         return SharedTable(qualified(table.sparkSession, self._tables[table].path))
 
+    def lookup(self, rows: DataFrame, key: str, n_keys: int) -> Lookup:
+        """Store rows, of which there are about ``n_keys``, for tasks to find by their unique key."""
+        spark, path = rows.sparkSession, f"{self._folder.path}/{uuid.uuid4().hex}"
+        n_buckets = n_keys // _KEYS_PER_BUCKET | 1
+        dealt = rows.withColumn("bucket", F.pmod(key, F.lit(n_buckets)).cast("int"))
+        dealt = dealt.repartitionById(n_buckets, "bucket").sortWithinPartitions("bucket", key)
+        _write(dealt, path, ["bucket"], row_group_bytes=2**18)
+        return Lookup(qualified(spark, path), key, n_buckets)
+
     def release(self, table: DataFrame) -> None:
         """Remove a table that :meth:`store` has returned, when nothing is left that reads it."""
         self._tables.pop(table).remove()
@@ -99,7 +130,10 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return _write(rows, fresh_folder(rows.sparkSession, purpose))
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _write(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), row_group_bytes: int = 2**24
+) -> DataFrame:
+    options = _WRITE_OPTIONS | {"parquet.block.size": row_group_bytes}
     with session_config(rows.sparkSession, _WHILE_WRITING):
-        rows.write.mode("append").options(**_WRITE_OPTIONS).parquet(path)
+        rows.write.mode("append").partitionBy(*partition_by).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

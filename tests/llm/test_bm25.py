@@ -3,9 +3,9 @@ import pytest
 
 from gradfree.llm.arrays import scramble
 from gradfree.llm.bm25 import NO_SCORE, Shard
-from gradfree.llm.postings import STEPS_PER_POINT, Corpus, Postings
+from gradfree.llm.postings import Corpus, Postings
 from gradfree.llm.words import WITHOUT_PUNCTUATION, Words
-from tests.llm.support import PlainBm25, prose
+from tests.llm.support import PlainBm25, plain_words, prose
 from tests.support import read_rows
 
 
@@ -23,7 +23,7 @@ def search(texts, seeds, depth, block_documents, spread=1):
 
 def in_two_languages(count):
     texts = [prose(n % 250, n * 7 % 120) for n in range(count)]
-    return [text.replace(" ", "x ") if n % 3 else text for n, text in enumerate(texts)]
+    return [f"{text} ".replace(" ", "x ") if n % 3 else text for n, text in enumerate(texts)]
 
 
 @pytest.mark.parametrize(("depth", "block_documents"), [(1, 4096), (5, 50), (400, 7)])
@@ -62,5 +62,6 @@ def test_whole_weights_rank_as_the_formula_does(medium_tables):
     for seed, ranking in zip(seeds, search(texts, seeds, 10, 256)[1]):
         expected = dict(formula.ranking(seed, others)[:10])
         n_agreed += len(expected.keys() & dict(ranking).keys())
-        assert all(abs(expected.get(row, score) - score) < STEPS_PER_POINT for row, score in ranking)
+        rounding = len(set(plain_words(texts[seed]))) / 2
+        assert all(abs(expected.get(row, score) - score) <= rounding for row, score in ranking)
     assert n_agreed >= 0.98 * 10 * len(seeds)
