@@ -104,7 +104,8 @@ def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) ->
 
         items, segments = _items(rows, window), encoded.where(F.col("n_entries").isNotNull())
         segments = segments.select("segment", "postings")
-        counts = count_holders(segments, n_entries)
+        longest_query = rows.where("is_seed").agg(F.max("n_terms")).first()[0] or 0
+        counts = count_holders(segments, n_entries, longest_query)
         pool = open_pool(segments, counts, items, Corpus(n_documents, n_words), space)
         grants = fill_windows(pool, items, packing.bidding, space)
 

@@ -26,6 +26,7 @@ K1, B = 1.2, 0.75
 STEPS_PER_POINT = 64
 
 _TERMS_PER_BUCKET = 2**19
+_ENTRY = np.dtype([("term", np.uint64), ("holders", np.uint32), ("asked", bool)])
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class Postings:
     def weighed(self, in_corpus: np.ndarray, corpus: Corpus) -> Postings:
         """Turn counts into weights, given how many documents ``in_corpus`` have each term.
 
-        A term that only one document has cannot lead from it to another, and is left out.
+        A term with a count below 2 cannot lead from one document to another, and is left out.
         """
         damping = K1 * (1 - B + B * self.lengths() * corpus.n_documents / max(corpus.n_words, 1))
         shared = in_corpus > 1
@@ -95,20 +96,25 @@ class Postings:
         """With other ids for the rows, and -1 for those that get none."""
         return replace(self, rows=np.array([names.get(row, -1) for row in self.rows.tolist()]))
 
+    def holders_among(self, marked: np.ndarray) -> np.ndarray:
+        """For each term, how many of its postings are marked."""
+        return np.diff(np.cumsum(marked, dtype=np.int32).take(self.holders.cumsum() - 1), prepend=0)
+
     def only(self, rows: np.ndarray) -> Postings:
         """The postings of some of the rows."""
         wanted = np.isin(self.rows, rows)
-        kept = np.flatnonzero(wanted.take(self.documents))
-        holders = np.diff(np.searchsorted(kept, bounds_of(self.holders)))
+        marked = wanted.take(self.documents)
+        kept, holders = np.flatnonzero(marked), self.holders_among(marked)
         documents = bounds_of(wanted).astype(np.uint32).take(self.documents.take(kept))
         terms, holders = self.terms[holders > 0], holders[holders > 0]
         return Postings(self.rows[wanted], terms, holders, documents, self.values.take(kept))
 
 
-def count_holders(segments: DataFrame, n_entries: int) -> DataFrame:
+def count_holders(segments: DataFrame, n_entries: int, longest_query: int) -> DataFrame:
     """For each ``segment`` of ``postings``, how many documents of all have each of its terms.
 
-    The counts, ``in_corpus``, are read by :func:`joined_counts`. ``n_entries`` is the sum of the
+    The counts, ``in_corpus``, are read by :func:`joined_counts`. A term that no document of up to
+    ``longest_query`` terms has will never be asked for, and gets 0. ``n_entries`` is the sum of the
     segments' numbers of terms. Terms travel as arrays, in buckets by their hashes, and even the
     commonest is there only once for each segment.
     """
@@ -120,7 +126,9 @@ def count_holders(segments: DataFrame, n_entries: int) -> DataFrame:
             postings = Postings.from_bytes(segment["postings"])
             buckets = ((postings.terms >> 32) * n_buckets >> 32).view(np.int64)
             bounds = run_bounds(buckets)
-            entries = np.column_stack([postings.terms.view(np.int64), postings.holders])
+            asks = np.bincount(postings.documents) <= longest_query
+            asked = postings.holders_among(asks.take(postings.documents)) > 0
+            entries = np.rec.fromarrays([postings.terms, postings.holders, asked], _ENTRY)
             parts = [part.tobytes() for part in np.split(entries, bounds[1:])[:-1]]
             yield pa.record_batch(
                 {
@@ -132,10 +140,11 @@ def count_holders(segments: DataFrame, n_entries: int) -> DataFrame:
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         parts = chunk["entries"].to_pylist()
-        terms, holders = np.frombuffer(b"".join(parts), np.int64).reshape(-1, 2).T
-        places, _ = pd.factorize(terms)
-        totals = np.bincount(places, holders).astype(np.int64)[places]
-        answers = np.split(totals, bounds_of([len(part) // 16 for part in parts])[1:-1])
+        entries = np.frombuffer(b"".join(parts), _ENTRY)
+        places, _ = pd.factorize(entries["term"].copy())
+        totals = np.bincount(places, entries["holders"]) * (np.bincount(places, entries["asked"]) > 0)
+        bounds = bounds_of([len(part) // _ENTRY.itemsize for part in parts])
+        answers = np.split(totals.astype(np.int64).take(places), bounds[1:-1])
         return chunk.set_column(2, "entries", pa.array([pack_arrays([each]) for each in answers]))
 
     schema = "bucket bigint, segment bigint, entries binary"
