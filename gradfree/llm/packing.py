@@ -20,6 +20,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
@@ -33,7 +34,7 @@ from gradfree.llm.chunks import in_chunks, map_chunks, utf8_texts
 from gradfree.llm.postings import Corpus, Postings, count_holders
 from gradfree.llm.prefix_sums import with_prefix_sums
 from gradfree.llm.tokens import load_encoder
-from gradfree.llm.words import WITHOUT_PUNCTUATION, Words
+from gradfree.llm.words import WITHOUT_PUNCTUATION, Vocabulary
 from gradfree.llm.workspace import stored, workspace
 from gradfree.session import check_broadcast_size, local_table
 from gradfree.sources.files import read_bytes
@@ -144,14 +145,16 @@ def _encode(tokenizer: Broadcast, packing: Packing, batches: Batches) -> Batches
     """Tokenize and index runs of rows. A segment goes by the address of its first row."""
     for chunks in _segments(batches, packing.segment_bytes):
         texts, ids, sizes = [utf8_texts(chunk["text"]) for chunk in chunks], [], []
-        for stream, counts in map(load_encoder(tokenizer.value).encode, texts):
+        encoder, vocabulary = load_encoder(tokenizer.value), Vocabulary(texts)
+        by_word = vocabulary.expand(map(encoder.encode_words, vocabulary.parts))
+        for stream, counts in by_word if encoder.by_word else map(encoder.encode, texts):
             dtype = np.promote_types(stream.dtype, np.min_scalar_type(packing.end_id))
             stream = np.insert(stream.astype(dtype), np.cumsum(counts), packing.end_id)
             ids += [stream[start:stop].tobytes() for start, stop in pairwise(bounds_of(counts + 1))]
             sizes.append(counts + 1)
         rows = pa.concat_batches([chunk.drop_columns("text") for chunk in chunks])
         first, n_rows = rows["address"][0].as_py(), len(rows)
-        postings = Postings.of(first, (Words.of(chunk, WITHOUT_PUNCTUATION) for chunk in texts))
+        postings = _indexed(first, vocabulary)
         columns = {
             "segment": np.full(n_rows, first),
             "digest": [xxhash.xxh3_64_intdigest(text) >> 1 for chunk in texts for text in chunk],
@@ -165,6 +168,14 @@ def _encode(tokenizer: Broadcast, packing: Packing, batches: Batches) -> Batches
         yield pa.record_batch({name: rows[name] for name in rows.schema.names} | columns)
 
 
+def _indexed(first_row: int, vocabulary: Vocabulary) -> Postings:
+    parts = [part.respelled(WITHOUT_PUNCTUATION) for part in vocabulary.parts]
+    places, terms = pd.factorize(np.concatenate([part.hashes for part in parts]), sort=True)
+    counts = np.concatenate([np.diff(part.bounds) for part in parts])
+    places, lengths = map(np.concatenate, zip(*vocabulary.expand([(places, counts)]), strict=True))
+    return Postings.of(first_row, places, lengths, terms)
+
+
 def _numbered(outline: DataFrame, window: int, n_seeds: int) -> DataFrame:
     """Each document's ``row_id``, whether it ``is_seed``, and the ``first_whole`` of its windows."""
     amounts = {"row_id": F.lit(1), "first_whole": F.floor(F.col("doc_tokens") / window)}

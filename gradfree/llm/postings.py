@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from gradfree.functions.batches import Batches, map_batches
 from gradfree.llm.arrays import bounds_of, pack_arrays, run_bounds, unpack_arrays
 from gradfree.llm.chunks import map_groups
-from gradfree.llm.words import Words
 
 # The customary constants of BM25: how soon a term's count saturates, and how much length counts.
 K1, B = 1.2, 0.75
@@ -52,11 +51,8 @@ class Postings:
     values: np.ndarray
 
     @classmethod
-    def of(cls, first_row: int, chunks: Iterable[Words]) -> Postings:
-        """Index the words of consecutive chunks of texts."""
-        parts = [(words.hashes, np.diff(words.bounds)) for words in chunks]
-        hashes, lengths = map(np.concatenate, zip(*parts, strict=True))
-        places, terms = pd.factorize(hashes, sort=True)
+    def of(cls, first_row: int, places: np.ndarray, lengths: np.ndarray, terms: np.ndarray) -> Postings:
+        """Index consecutive texts of these ``lengths``, whose words have ``places`` in the terms."""
         pairs = np.sort(places << 32 | np.arange(len(lengths)).repeat(lengths))
         bounds = run_bounds(pairs)
         pairs, rows = pairs[bounds[:-1]], first_row + np.arange(len(lengths))

@@ -61,17 +61,18 @@ class Encoder:
         added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         marks = set(string.punctuation).difference(added)
         self._is_mark = bytes(chr(byte) in marks for byte in range(256))
-        by_word, _ = self._encode_by_word([_PROBE.encode()])
+        by_word, _ = self.encode_words(Words.of([_PROBE.encode()], AS_WRITTEN))
         self.by_word = by_word.tolist() == self._encode_whole(_PROBE)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts laid end to end, and how many each text has."""
         if self.by_word:
-            return self._encode_by_word(texts)
+            return self.encode_words(Words.of(texts, AS_WRITTEN))
         return self._flatten([self._encode_whole(text.decode(errors="replace")) for text in texts])
 
-    def _encode_by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words = _with_marks_apart(Words.of(texts, AS_WRITTEN), self._is_mark)
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts that are already split at white space, if ``by_word`` holds."""
+        words = _with_marks_apart(words, self._is_mark)
         slots = (words.hashes & (_CACHE_WORDS - 1)).view(np.int64)
         known, counts = self._ids.take(slots, axis=0), self._counts.take(slots).astype(np.int64)
         starts = np.arange(len(slots)) * _IDS_PER_WORD

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
-from gradfree.llm.arrays import bounds_of, odd_constants, ragged_range, scramble
+from gradfree.llm.arrays import bounds_of, odd_constants, ragged_range, run_starts, scramble
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
@@ -40,11 +41,26 @@ class Words:
     def of(cls, texts: Sequence[bytes], spelling: bytes) -> Words:
         """Split UTF-8 texts in one of the ways above."""
         data = b" ".join([b"", *texts, b" " * 8]).translate(spelling)
+        return cls._between_spaces(data, bounds_of([len(text) + 1 for text in texts]))
+
+    @classmethod
+    def _between_spaces(cls, data: bytes, text_bounds: np.ndarray) -> Words:
         inside = np.frombuffer(data, np.uint8) != _SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts = edges[::2] + 1
-        bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
-        return cls(data, starts, edges[1::2] - edges[::2], bounds)
+        return cls(data, starts, edges[1::2] - edges[::2], np.searchsorted(starts, text_bounds))
+
+    def as_texts(self, some: np.ndarray) -> Words:
+        """Some of the words, each as a text of its own."""
+        lengths = self.lengths[some]
+        data = np.frombuffer(self.data, np.uint8).take(ragged_range(self.starts[some], lengths + 1))
+        starts, bounds = bounds_of(lengths + 1)[:-1] + 1, np.arange(len(some) + 1)
+        return Words(b"".join([b" ", data, b" " * 8]), starts, lengths, bounds)
+
+    def respelled(self, spelling: bytes) -> Words:
+        """The same texts, split further in another of the ways above."""
+        text_bounds = np.append(self.starts, len(self.data))[self.bounds]
+        return self._between_spaces(self.data.translate(spelling), text_bounds)
 
     @cached_property
     def owners(self) -> np.ndarray:
@@ -72,6 +88,28 @@ class Words:
         return from_every_byte[starts] & _LOW_BYTES[np.minimum(lengths, n_bytes)]
 
 
+class Vocabulary:
+    """The distinct words of some chunks of texts, so that whatever a word needs is done once."""
+
+    def __init__(self, chunks: Iterable[Sequence[bytes]]):
+        chunks = [Words.of(texts, AS_WRITTEN) for texts in chunks]
+        numbers, _ = pd.factorize(np.concatenate([words.hashes for words in chunks]), size_hint=2**17)
+        cuts = bounds_of([len(words.starts) for words in chunks])[1:-1]
+        are_new = np.split(run_starts(np.maximum.accumulate(numbers)), cuts)
+        self.parts = [words.as_texts(np.flatnonzero(new)) for words, new in zip(chunks, are_new)]
+        self._texts = [(own, words.bounds) for words, own in zip(chunks, np.split(numbers, cuts))]
+
+    def expand(
+        self, results: Iterable[tuple[np.ndarray, np.ndarray]]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From values and their count for each word of the ``parts``, the same for each text."""
+        values, counts = map(np.concatenate, zip(*results, strict=True))
+        starts = bounds_of(counts)
+        for numbers, bounds in self._texts:
+            own = counts.take(numbers)
+            yield values.take(ragged_range(starts.take(numbers), own)), np.diff(bounds_of(own)[bounds])
+
+
 class HashIndex:
     """Finds hashes in a list. Most are not in it, and a bit table turns those away unsearched."""
 

@@ -11,7 +11,9 @@ from tests.support import read_rows
 
 def search(texts, seeds, depth, block_documents, spread=1):
     """The shard of all but the seeds, put together from two segments, and the seeds' rankings."""
-    counted = Postings.of(0, [Words.of([text.encode() for text in texts], WITHOUT_PUNCTUATION)])
+    words = Words.of([text.encode() for text in texts], WITHOUT_PUNCTUATION)
+    terms, places = np.unique(words.hashes, return_inverse=True)
+    counted = Postings.of(0, places, np.diff(words.bounds), terms)
     weighed = counted.weighed(counted.holders, Corpus(len(texts), counted.values.sum()))
     weighed, others = Postings.from_bytes(weighed.to_bytes()), np.setdiff1d(counted.rows, seeds)
     shard = Shard([weighed.only(others[1::2]), weighed.only(others[::2])], block_documents)
