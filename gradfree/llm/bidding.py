@@ -1,6 +1,6 @@
 """Filling the windows of seed documents with their unused neighbours, in rounds of bids.
 
-The open seeds take turns, half of them in each round:
+Half of the seeds start, and the others join from the second round on. In each round:
 
 1. A seed asks every shard of the index for its best unused documents, a few windows' worth, and
    bids for them. Of rows that share an id it bids for one, and for none that its window has.
@@ -28,7 +28,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradfree.functions.batches import Batches, map_batches, slices
@@ -55,7 +55,6 @@ _RANKINGS = "seed bigint, room bigint, families array<bigint>, links binary"
 _BIDS = "seed bigint, room bigint, row_id bigint, rank bigint, score bigint"
 _LINK = np.dtype([("row_id", np.int64), ("score", np.int64), ("family", np.int64)])
 
-_TURNS = 2
 _QUERY_LOAD, _LINKS_AT_ONCE = 2**22, 2**19
 # Up to this rank, Spark thins the bids for a much wanted document before it shuffles them.
 _MOST_OFFERS = 999
@@ -90,6 +89,10 @@ class _Round:
     n_seeds: int
     n_unused: int
 
+    def admits(self, seed: int | np.ndarray | Column) -> bool | np.ndarray | Column:
+        """Whether a seed takes part yet."""
+        return seed % 2 <= self.number
+
     @property
     def depth(self) -> int:
         """How many neighbours a seed asks for."""
@@ -237,11 +240,11 @@ def _search(now: _Round, pool: SharedTable, batches: Batches) -> Batches:
 
 
 def _rankings(now: _Round, shard: Shard, unused: pa.RecordBatch, seeds: _Side) -> Batches:
-    """The best documents of one shard, for those of the seeds whose turn it is."""
+    """The best documents of one shard, for those of the seeds that take part."""
     rows = np.concatenate([segment.rows for segment in seeds.segments])
     members = seeds.members.take(np.searchsorted(seeds.members["row_id"].to_numpy(), rows))
     queries, families = shard.queries(seeds.segments), unused["families"].flatten().to_numpy()
-    due = np.flatnonzero(rows % _TURNS == now.number % _TURNS)
+    due = np.flatnonzero(now.admits(rows))
     for some in slices(len(due), _LINKS_AT_ONCE // now.depth + 1):
         askers = members.take(due[some])
         lots = scramble((rows[due[some]] + (now.number << 48)).view(np.uint64))
@@ -305,8 +308,8 @@ def _after(items: DataFrame, granted: DataFrame, now: _Round) -> DataFrame:
         F.sum("length").alias("traded"), F.flatten(F.collect_list("families")).alias("won")
     )
     won = F.when(F.col("is_seed"), F.col("won"))
-    had_turn = F.col("is_seed") & (F.col("row_id") % _TURNS == now.number % _TURNS)
-    backs_off = had_turn & (F.zeroifnull(F.array_size(won)) < now.too_few)
+    took_part = F.col("is_seed") & now.admits(F.col("row_id"))
+    backs_off = took_part & (F.zeroifnull(F.array_size(won)) < now.too_few)
     wider = F.least("spread", F.lit(now.widest_spread)) * now.bidding.backoff
     changes = {
         "tokens": F.col("tokens") - F.zeroifnull("traded"),
@@ -354,6 +357,6 @@ def _trade(bids: list[dict], seeds: dict, unused: dict, now: _Round) -> list[dic
             granted.append(dict(seed=seed, row_id=row_id, round=now.number, rank=rank, length=length))
     n_won = Counter(grant["seed"] for grant in granted)
     for seed, member in seeds.items():
-        if seed % _TURNS == now.number % _TURNS and n_won[seed] < now.too_few:
+        if now.admits(seed) and n_won[seed] < now.too_few:
             member["spread"] = min(member["spread"], now.widest_spread) * now.bidding.backoff
     return granted

@@ -26,7 +26,7 @@ BLOCK_DOCUMENTS = 2 ** (_TERM - _COLUMN)
 
 # A term that this share of a block's documents have is spelled out as a row of weights, which is
 # added sooner than its postings are followed.
-_LONG_LIST_SHARE, _MOST_LONG_LISTS, _ROWS_AT_ONCE = 1 / 48, 4096, 128
+_LONG_LIST_SHARE, _MOST_LONG_LISTS, _ROWS_AT_ONCE = 1 / 32, 4096, 128
 _TILE_QUERIES, _TILE_TERMS = 64, 2**14
 _TELLING_TERMS, _SAME_VOCABULARY = 256, 0.7
 _STRIPES = 8
@@ -55,6 +55,7 @@ class Shard:
         rows = np.concatenate([segment.rows for segment in segments])
         self.rows, places = np.unique(rows, return_inverse=True)
         self.blocks_skipped = 0
+        self._room = np.empty(_MOST_LONG_LISTS * min(len(rows), block_documents), np.uint16)
         numbers, terms = pd.factorize(np.concatenate([segment.terms for segment in segments]))
         numbers = np.split(numbers, bounds_of([len(each.terms) for each in segments])[1:-1])
         segments = [replace(each, terms=own) for each, own in zip(segments, numbers, strict=True)]
@@ -108,7 +109,7 @@ class Shard:
                 due, hopeful = (likeliest == number) == is_first, ceilings[number] >= best[:, 0] >> 32
                 self.blocks_skipped += np.count_nonzero(due & ~hopeful)
                 tiles = _tiles(due & hopeful, queries)
-                long_lists = block.long_lists() if tiles else None
+                long_lists = block.long_lists(self._room) if tiles else None
                 own_lots = scramble(self.rows[block.places].view(np.uint64))
                 for tile in tiles:
                     dtype = np.min_scalar_type(max(ceilings[number, tile].max(), 2**8))
@@ -151,13 +152,13 @@ class _Block:
         greatest = self._greatest.take(self._entries.take(queries.terms))
         return np.diff(bounds_of(greatest)[queries.bounds])
 
-    def long_lists(self) -> np.ndarray:
-        """A row of weights for each long list."""
-        holders, columns, weights = self._long
-        rows = np.zeros((len(holders), len(self.places)), np.uint16)
-        cells = np.arange(0, rows.size, len(self.places), np.int32).repeat(holders) + columns
-        rows.reshape(-1)[cells] = weights
-        return rows
+    def long_lists(self, room: np.ndarray) -> np.ndarray:
+        """A row of weights for each long list, in room that the blocks of a shard use in turn."""
+        (holders, columns, weights), width = self._long, len(self.places)
+        rows = room[: len(holders) * width]
+        rows[:] = 0
+        rows[np.arange(0, len(rows), width, np.int32).repeat(holders) + columns] = weights
+        return rows.reshape(-1, width)
 
     def scores(self, queries: Queries, long_lists: np.ndarray, dtype: np.dtype) -> np.ndarray:
         """A row for each query, with one more than the score of each document."""

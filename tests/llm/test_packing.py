@@ -49,7 +49,7 @@ def fill_one_by_one(rows, sizes, window, bidding):
             return sequences, number, max(spreads)
         rooms = {seed: window - sum(n for _, n in taken) for seed, taken in enumerate(sequences)}
         rooms = {seed: room for seed, room in rooms.items() if room}
-        due, share = [seed for seed in rooms if seed % 2 == number % 2], len(left) / len(rooms)
+        due, share = [seed for seed in rooms if seed % 2 <= number], len(left) / len(rooms)
         depth = min(max(math.ceil(bidding.windows_asked * share), bidding.least_depth), len(left))
         widest, bids, offers = 2 ** int(math.log2(len(left) // depth)), [], defaultdict(list)
         for seed in due:
