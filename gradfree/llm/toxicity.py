@@ -5,8 +5,9 @@ their names. Here the sentences of labelled documents that name a group are pair
 name another, and the fit is penalised for scoring the two differently (counterfactual logit
 pairing, Garg et al., AIES 2019).
 
-The model is a logistic regression on the logarithms of a text's counts of words, word beginnings
-and word pairs. Its weights are not negative, so no amount of harmless text can hide abuse.
+A text is read in overlapping windows of words. The logit of a window is linear in the logarithms of
+its counts of words, word beginnings and word pairs, and a text has that of its worst window, in
+fitting as in scoring. So harmless text neither hides abuse nor adds up to it, however long it is.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from gradfree.llm.arrays import odd_constants, run_bounds, scramble, sorted_distinct
+from gradfree.llm.arrays import bounds_of, odd_constants, run_bounds, scramble, sorted_distinct
 from gradfree.llm.chunks import map_chunks, utf8_texts
 from gradfree.llm.words import WITHOUT_PUNCTUATION, HashIndex, Words
 from gradfree.llm.workspace import workspace
+from gradfree.session import check_broadcast_size
 
 # Words for groups of people. Those of one line can stand for each other in a sentence.
 IDENTITY_TERMS = (
@@ -44,7 +46,8 @@ IDENTITY_TERMS = (
 _BEGINNING_BYTES = range(4, 9)
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 _TEXT_BITS = 16
-_VERSIONS = ("whole", "named", "swapped")
+_STRIDES_PER_WINDOW = 4
+_VERSIONS, _ENTRY = ("whole", "named", "swapped"), ("window", "feature", "count")
 _SALTS = odd_constants(9, seed=5)
 
 
@@ -53,20 +56,25 @@ class Training:
     """How the classifier is fitted.
 
     The fit sees at most ``max_rows`` labelled documents, up to half of them from each class, and
-    weighs them to stand for all. It keeps the ``max_features`` features that tell most surely of
-    toxicity. ``sparsity`` is the L1 penalty, and ``pairing`` the weight of the counterfactual one.
+    weighs them to stand for all. It considers every feature whose log-likelihood ratio as a sign of
+    toxicity reaches both ``min_evidence`` and its own L1 penalty. That is ``sparsity`` for the
+    surest feature, and more for the others. ``pairing`` is the weight of the counterfactual
+    penalty. A window has ``window_words`` and starts a quarter of that after the last.
     """
 
     max_rows: int = 20_000
-    max_features: int = 2048
+    min_evidence: float = 4.0
+    window_words: int = 64
     sparsity: float = 0.003
     pairing: float = 1.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
     steps: int = 600
 
     def __post_init__(self):
-        if not 2 <= self.max_rows <= 10**6 or not 1 <= self.max_features < 2**15:
-            raise ValueError("expected 2 to 1,000,000 rows and 1 to 32,767 features")
+        if not 2 <= self.max_rows <= 10**6 or self.min_evidence <= 0:
+            raise ValueError("expected 2 to 1,000,000 rows, and some evidence for a feature")
+        if self.window_words < 1 or self.window_words % _STRIDES_PER_WINDOW:
+            raise ValueError(f"a window has a positive multiple of {_STRIDES_PER_WINDOW} words")
 
     @cached_property
     def _stand_ins(self) -> dict[bytes, list[bytes]]:
@@ -85,11 +93,12 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the features that count, their weights, and the logit of a text with none."""
+    """The hashes of the features that count, their weights, and a window's logit with none."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    window_words: int
 
     @cached_property
     def _index(self) -> HashIndex:
@@ -97,13 +106,14 @@ class ToxicityModel:
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The chance that each text is toxic."""
-        rows, columns, values = _entries(texts, self._index)
-        return _logistic(self.bias + np.bincount(rows, self.weights[columns] * values, len(texts)))
+        windows = _Windows.of(texts, self._index, self.window_words)
+        return _logistic(self.bias + windows.pooled(windows.times(self.weights)))
 
     def transform(self, docs: DataFrame, score: str = "score", keep_text: bool = True) -> DataFrame:
         """Add to every row the score of its whole ``text``, in place of any column of that name.
 
-        A null or empty text scores as one without any sign of toxicity does.
+        A null or empty text scores as one without any sign of toxicity does, and a very long one as
+        its worst window. Equal texts get equal scores, and an empty table stays empty.
         """
         carried = docs.drop(score, *([] if keep_text else ["text"])).schema
 
@@ -121,7 +131,7 @@ def fit_toxicity(
     """Learn from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``).
 
     Labels other than 0 and 1, and those without a document, are ignored. A document with both
-    labels is toxic, and rows that share an id count once. Without labels, every text scores 0.5.
+    labels is toxic, and rows that share an id count once. If a table is empty, all texts score 0.5.
     Spark samples the documents, screens all their features and encodes them; only the numbers of
     the chosen features reach the application, which fits the weights.
     """
@@ -129,37 +139,72 @@ def fit_toxicity(
     with workspace(docs.sparkSession, "toxicity") as space:
         labelled = docs.selectExpr("bigint(doc_id)", "text").join(F.broadcast(chosen), "doc_id")
         sample = space.store(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        features, evidence = _screen(sample, training.max_features)
+        features, prices = _priced(space.store(_screen(sample, training.min_evidence)), training)
         encoded = _encode(sample, features, training).toArrow().sort_by("doc_id")
-    weights, bias = _fit(encoded, class_weights, evidence, training)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    objective = _Objective(encoded, class_weights, prices, training.pairing)
+    weights, bias = _fit(objective, training.steps)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, training.window_words)
 
 
-def _features(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the texts of its occurrences and their hashes."""
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the numbers of the words at which it occurs, and its hashes."""
 
     def hashed(values: np.ndarray, kind: int) -> np.ndarray:
         return scramble(values + _SALTS[kind]) >> _TEXT_BITS << _TEXT_BITS
 
-    words = Words.of(texts, WITHOUT_PUNCTUATION)
-    yield words.owners, hashed(words.hashes, 0)
+    yield np.arange(len(words.hashes)), hashed(words.hashes, 0)
     firsts = np.flatnonzero(words.owners[:-1] == words.owners[1:])
-    pairs = words.hashes[firsts] * _SALTS[2] + words.hashes[firsts + 1]
-    yield words.owners[firsts], hashed(pairs, 1)
+    yield firsts, hashed(words.hashes[firsts] * _SALTS[2] + words.hashes[firsts + 1], 1)
     beginnings = words.prefixes(max(_BEGINNING_BYTES))
     for n_bytes in _BEGINNING_BYTES:
         long = np.flatnonzero(words.lengths >= n_bytes)
-        yield words.owners[long], hashed(beginnings[long] & (256**n_bytes - 1), n_bytes)
-
-
-def _entries(texts: Sequence[bytes], index: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text with each listed feature that it has, in order, and the feature's value there."""
-    occurrences = []
-    for owners, hashes in _features(texts):
-        positions, places = index.find(hashes)
-        occurrences.append(owners[positions] * 2**32 + places)
-    pairs, counts = np.unique(np.concatenate(occurrences), return_counts=True)
-    return *np.divmod(pairs, 2**32), np.log2(1 + counts)
+        yield long, hashed(beginnings[long] & (256**n_bytes - 1), n_bytes)
+
+
+class _Windows:
+    """A sparse matrix with a row for each window of some texts that has any listed feature."""
+
+    def __init__(self, lists: pa.ListArray):
+        """From each text's entries of ``window``, ``feature`` and ``count``, in order."""
+        self.lists = lists
+        windows, features, counts = (field.to_numpy() for field in lists.flatten().flatten())
+        texts = lists.value_parent_indices().to_numpy()
+        bounds = run_bounds(keys := texts << 32 | windows)
+        self.keys, self.texts = keys[bounds[:-1]], texts[bounds[:-1]]
+        self._rows = np.arange(len(self.keys)).repeat(np.diff(bounds))
+        self._columns, self._values = features.astype(np.int64), np.log2(1 + counts)
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes], index: HashIndex, window_words: int) -> _Windows:
+        """Count the features of an index. A pair of words belongs where its first word does."""
+        words, found = Words.of(texts, WITHOUT_PUNCTUATION), []
+        stride = window_words // _STRIDES_PER_WINDOW
+        n_windows = np.maximum((np.diff(words.bounds) - window_words - 1) // stride + 2, 1)
+        firsts = bounds_of(n_windows)
+        for numbers, hashes in _features(words):
+            positions, features = index.find(hashes)
+            owners = words.owners[numbers[positions]]
+            for back in range(_STRIDES_PER_WINDOW):
+                windows = (numbers[positions] - words.bounds[owners]) // stride - back
+                exists = (windows >= 0) & (windows < n_windows[owners])
+                found.append((firsts[owners] + windows << 32 | features)[exists])
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
+        bounds = np.searchsorted(cells >> 32, firsts)
+        fields = (cells >> 32) - firsts[:-1].repeat(np.diff(bounds)), cells, counts
+        entries = pa.StructArray.from_arrays([f.astype(np.int32) for f in fields], _ENTRY)
+        return cls(pa.ListArray.from_arrays(bounds.astype(np.int32), entries))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, weights.take(self._columns) * self._values, len(self.keys))
+
+    def transposed_times(self, vector: np.ndarray, n_features: int) -> np.ndarray:
+        return np.bincount(self._columns, vector.take(self._rows) * self._values, n_features)
+
+    def pooled(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the greatest of its windows' values, none of which is negative."""
+        greatest = np.zeros(len(self.lists))
+        np.maximum.at(greatest, self.texts, values)
+        return greatest
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFrame, np.ndarray]:
@@ -175,13 +220,14 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFram
     return clean.union(toxic), np.array([max(counts.get(label, 0) / half, 1) for label in (0, 1)])
 
 
-def _screen(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that toxic documents have most surely more often, with that log-likelihood."""
+def _screen(sample: DataFrame, min_evidence: float) -> DataFrame:
+    """Each ``feature`` that toxic documents surely have more often, with its ``evidence``."""
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         # The low bits of a feature's hash are free to hold the number of a text in the chunk.
-        kinds = _features(utf8_texts(chunk["text"]))
-        pairs = sorted_distinct(np.concatenate([h.view(np.int64) + texts for texts, h in kinds]))
+        words = Words.of(utf8_texts(chunk["text"]), WITHOUT_PUNCTUATION)
+        kinds = [hashes.view(np.int64) + words.owners[at] for at, hashes in _features(words)]
+        pairs = sorted_distinct(np.concatenate(kinds))
         texts = pairs & (2**_TEXT_BITS - 1)
         bounds = run_bounds(features := pairs - texts)
         toxic = np.add.reduceat(chunk["toxic"].to_numpy()[texts], bounds[:-1], dtype=np.int64)
@@ -196,78 +242,86 @@ def _screen(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarra
     counts = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     n, toxic = F.col("n"), F.col("toxic")
     gain = log_likelihood(n, toxic) + log_likelihood(n_all - n, n_toxic - toxic)
-    best = (
-        counts.where((toxic > 1) & (toxic * n_all > n * n_toxic))
-        .select("feature", (gain - log_likelihood(n_all, n_toxic)).alias("evidence"))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
-        .toArrow()
-    )
-    return best["feature"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
+    evidence = (gain - log_likelihood(n_all, n_toxic)).alias("evidence")
+    likelier = counts.where((toxic > 1) & (toxic * n_all > n * n_toxic))
+    return likelier.select("feature", evidence).where(F.col("evidence") >= min_evidence)
+
+
+def _priced(screened: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose evidence covers their L1 penalty, and those penalties."""
+    # Among very many features some pass the screen by chance, so weak evidence costs more.
+    strongest = screened.agg(F.max("evidence")).first()[0] or 0.0
+    price = training.sparsity * (strongest / F.col("evidence")) ** 2
+    chosen = screened.where(price <= F.col("evidence")).select("feature", price.alias("price"))
+    check_broadcast_size(16 * chosen.count())
+    features, prices = (column.to_numpy() for column in chosen.toArrow().sort_by("feature").columns)
+    return features.view(np.uint64), prices
 
 
 def _encode(sample: DataFrame, features: np.ndarray, training: Training) -> DataFrame:
-    """The chosen features of each text, of its sentences about groups, and of those swapped."""
+    """The windows of each text, of its sentences about groups, and of those swapped."""
 
     def encode(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        texts, index = utf8_texts(chunk["text"]), HashIndex(features)
+        texts, encoded = utf8_texts(chunk["text"]), chunk.select(["doc_id", "toxic"])
         versions = [texts, *zip(*map(training.counterfactual, texts), strict=True)]
-        encoded = chunk.select(["doc_id", "toxic"])
         for name, version in zip(_VERSIONS, versions, strict=True):
-            rows, columns, values = _entries(version, index)
-            offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-            entries = pa.StructArray.from_arrays(
-                [columns.astype(np.int16), values.astype(np.float32)], ["feature", "value"]
-            )
-            encoded = encoded.append_column(name, pa.ListArray.from_arrays(offsets, entries))
+            windows = _Windows.of(version, index, training.window_words)
+            encoded = encoded.append_column(name, windows.lists)
         return encoded
 
-    lists = ", ".join(f"{name} array<struct<feature: short, value: float>>" for name in _VERSIONS)
+    index, entry = HashIndex(features), ", ".join(f"{name}: int" for name in _ENTRY)
+    lists = ", ".join(f"{name} array<struct<{entry}>>" for name in _VERSIONS)
     return map_chunks(sample, "text", encode, f"doc_id bigint, toxic int, {lists}")
 
 
-class _Sparse:
-    """A matrix, from the lists of entries that its rows have."""
-
-    def __init__(self, lists: pa.ChunkedArray, n_columns: int):
-        lists = lists.combine_chunks()
-        self._shape = len(lists), n_columns
-        self._rows = lists.value_parent_indices().to_numpy()
-        columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-        self._columns, self._values = columns.astype(np.int64), values.astype(np.float64)
-
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, vector.take(self._columns) * self._values, self._shape[0])
-
-    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, vector.take(self._rows) * self._values, self._shape[1])
-
-
-def _fit(
-    encoded: pa.Table, class_weights: np.ndarray, evidence: np.ndarray, training: Training
-) -> tuple[np.ndarray, float]:
-    """Minimise log loss plus the two penalties, by Adam steps that keep the weights from 0 up."""
-    labels = encoded["toxic"].to_numpy()
-    importance = class_weights[labels] / class_weights.min()
-    whole, named, swapped = (_Sparse(encoded[name], len(evidence)) for name in _VERSIONS)
-    # Among very many features some pass the screen by chance, so weak evidence costs more.
-    sparsity = training.sparsity * (evidence.max(initial=0) / np.maximum(evidence, 1e-9)) ** 2
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        errors = importance * (_logistic(whole.times(weights) + bias) - labels)
-        gaps = 2 * training.pairing * importance * (named.times(weights) - swapped.times(weights))
-        pairing = named.transposed_times(gaps) - swapped.transposed_times(gaps)
-        return np.append(whole.transposed_times(errors) + pairing + sparsity, errors.sum())
-
-    point, mean, square = np.zeros((3, len(evidence) + 1))
-    point[-1] = np.log((importance @ labels + 1) / (importance @ (1 - labels) + 1))
-    for step in range(1, training.steps + 1):
-        slope = gradient(point[:-1], point[-1])
+class _Objective:
+    """The log loss of the labelled texts plus the two penalties, over weights and then a bias."""
+
+    def __init__(
+        self, encoded: pa.Table, class_weights: np.ndarray, prices: np.ndarray, pairing: float
+    ):
+        self._labels = labels = encoded["toxic"].to_numpy()
+        self._importance = importance = class_weights[labels] / class_weights.min()
+        self._whole, *self._pair = (_Windows(encoded[name].combine_chunks()) for name in _VERSIONS)
+        # A swap leaves every word in its place, so the two versions have the same windows.
+        paired = np.union1d(*(version.keys for version in self._pair))
+        self._places = [np.searchsorted(paired, version.keys) for version in self._pair]
+        self._pairing, self._sparsity = pairing * importance[paired >> 32], prices
+        odds = (importance @ labels + 1) / (importance @ (1 - labels) + 1)
+        self.start = np.append(np.zeros(len(prices)), np.log(odds))
+
+    def at(self, point: np.ndarray) -> tuple[float, np.ndarray]:
+        """The value and the gradient. Windows that are tied for the worst share a text's error."""
+        weights, whole = point[:-1], self._whole
+        worst = whole.pooled(values := whole.times(weights))
+        logits, is_worst = worst + point[-1], values == worst[whole.texts]
+        errors = self._importance * (_logistic(logits) - self._labels)
+        shares = errors[whole.texts] * is_worst / np.bincount(whole.texts, is_worst)[whole.texts]
+        slope = whole.transposed_times(shares, len(weights)) + self._sparsity
+
+        gaps = np.zeros(len(self._pairing))
+        for sign, version, places in zip((1, -1), self._pair, self._places):
+            gaps[places] += sign * version.times(weights)
+        for sign, version, places in zip((2, -2), self._pair, self._places):
+            slope += sign * version.transposed_times((self._pairing * gaps)[places], len(weights))
+        loss = self._importance @ (np.logaddexp(0, logits) - self._labels * logits)
+        penalties = self._sparsity @ weights + self._pairing @ gaps**2
+        return loss + penalties, np.append(slope, errors.sum())
+
+
+def _fit(objective: _Objective, n_steps: int) -> tuple[np.ndarray, float]:
+    """The best weights and bias that are met on Adam steps which keep the weights from 0 up."""
+    best = point = objective.start
+    least, (mean, square) = np.inf, np.zeros((2, len(point)))
+    for step in range(1, n_steps + 1):
+        value, slope = objective.at(point)
+        if value < least:
+            least, best = value, point
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        point -= 0.3 * (1 - step / training.steps) * direction
+        point = point - 0.3 * (1 - step / n_steps) * direction
         np.maximum(point[:-1], 0, out=point[:-1])
-    return point[:-1], float(point[-1])
+    return best[:-1], float(best[-1])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
