@@ -9,8 +9,10 @@ member of a group of copies. There are two passes:
 2. A bucket that still spans several components may hide a link. Its *outsiders*, the members that
    are not in its largest component, meet all its members, block against block.
 
-So no link is lost however large a bucket is. Only documents that share buckets without being
-similar cost time in proportion to their pairs, and that time is spread over the cluster.
+Pages made from one template share buckets without being similar, so nearly all are outsiders. Where
+the outsiders are more than a block, the members get finer buckets instead, one for each of their
+rarest elements; see ``jaccard``. So no link is lost however large a bucket is, and only documents
+that share rare elements without being similar cost time in proportion to their pairs.
 """
 
 from __future__ import annotations
@@ -49,19 +51,31 @@ def components_within_buckets(
     matcher: Matcher,
     space: Workspace,
     block_bytes: int = BLOCK_BYTES,
+    prefixes_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The components of the documents that share a bucket and that the matcher finds alike.
 
     ``members`` has ``doc_id``, ``bucket`` and the ``n_bytes`` of the document's content, and
-    ``contents`` has ``doc_id`` and ``content``. The result is that of ``connected_components``.
+    ``contents`` has ``doc_id`` and ``content``. Unless the buckets are by rare elements already,
+    ``prefixes_of`` gives the ``jaccard.prefixes`` of some contents. The result is that of
+    ``connected_components``.
     """
     candidates = space.store(_candidates(members, block_bytes).join(contents, "doc_id"))
     first_pass = candidates.withColumnRenamed("doc_id", "component_id")
     components = connected_components(_link_tiles(first_pass, matcher), space)
 
-    unsettled = space.store(_unsettled(candidates, components))
-    if unsettled.isEmpty():
+    placed = _with_components(candidates.drop("content"), components)
+    tiled = placed.select("*", F.col("tiles")[0].alias("tile"), F.inline("buckets"))
+    unsettled = space.store(_unsettled(tiled.withColumn("leads", F.lit(True))))
+    loads = unsettled.where("outsider").groupBy("head").agg(F.sum("load").alias("outside"))
+    heaviest = loads.agg(F.max("outside")).first()[0]
+    if heaviest is None:
         return components
+    if prefixes_of and heaviest > block_bytes:
+        sized, is_hot = join_summaries(unsettled, loads, "head"), F.col("outside") > block_bytes
+        hot = candidates.join(sized.where(is_hot), "doc_id", "semi").select("doc_id", "content")
+        finer = _unsettled(_by_element(space.store(prefixes_of(hot)), placed))
+        unsettled = space.store(sized.where(~is_hot).drop("outside").unionByName(finer))
     meetings = _meetings(unsettled, block_bytes)
     second_pass = meetings.join(candidates.select("doc_id", "content"), "doc_id")
     links = space.store(_link_tiles(second_pass, matcher))
@@ -87,29 +101,39 @@ def _candidates(members: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _unsettled(candidates: DataFrame, components: DataFrame) -> DataFrame:
+def _with_components(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each document's ``component_id``, and the ``count`` of its links if it has a parent."""
+    sized = join_summaries(components, components.groupBy("parent").count(), "parent")
+    joined = candidates.join(sized, F.col("doc_id") == F.col("node"), "left")
+    return joined.withColumn("component_id", F.coalesce("parent", "doc_id"))
+
+
+def _by_element(prefixes: DataFrame, placed: DataFrame) -> DataFrame:
+    """The members of a bucket for each element, none of whom have met in a tile."""
+    members = prefixes.select("doc_id", F.col("element").alias("bucket"), "leads")
+    heads = members.groupBy("bucket").agg(F.xxhash64(F.min("doc_id")).alias("head"))
+    headed = join_summaries(members, heads, "bucket")
+    return headed.join(placed, "doc_id").withColumn("tile", F.col("doc_id"))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
     """The members of the buckets that span components and did not lie within one tile.
 
-    Buckets with the same ``head``, their smallest id, overlap much and are taken as one.
+    A missing link has an end outside the bucket's largest component, and also one that ``leads``.
+    Whichever kind is fewer counts as the outsiders. Buckets with the same ``head``, which stands
+    for their smallest id, overlap much and are taken as one.
     """
-    sized = join_summaries(components, components.groupBy("parent").count(), "parent")
-    members = candidates.join(sized, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id",
-        "load",
-        "count",
-        F.coalesce("parent", "doc_id").alias("component_id"),
-        F.col("tiles")[0].alias("tile"),
-        F.inline("buckets"),
-    )
     several = [F.min(name) != F.max(name) for name in ("component_id", "tile")]
     buckets = members.groupBy("bucket").agg(
         F.max_by("component_id", F.struct("count", "component_id")).alias("largest"),
-        (several[0] & several[1]).alias("open"),
+        (several[0] & several[1] & F.bool_or("leads")).alias("open"),
+        (F.count_if("leads") < F.count("*") - F.zeroifnull(F.max("count"))).alias("few_lead"),
     )
+    apart = F.col("component_id") != F.col("largest")
     return (
         join_summaries(members, buckets.where("open"), "bucket")
         .groupBy("head", "doc_id", "component_id", "load")
-        .agg(F.max(F.col("component_id") != F.col("largest")).alias("outsider"))
+        .agg(F.max(F.when(F.col("few_lead"), F.col("leads")).otherwise(apart)).alias("outsider"))
     )
 
 

@@ -1,12 +1,27 @@
-"""Exact Jaccard similarity between sets of hashes."""
+"""Exact Jaccard similarity between sets of hashes, and a filter that loses no similar pair.
+
+Put the elements of all sets in one order, the rarest first. Two similar sets then share one of the
+first few elements of each, its *prefix*, and for the smaller set it is one of even fewer, its
+*lead* (Xiao et al., WWW 2008). Sets that share only what many have, such as a template, do not.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradfree.llm.arrays import bounds_of, ragged_range
+from gradfree.llm.joins import join_summaries
+
+POSTINGS = "doc_id bigint, size bigint, element bigint"
+
+# With fewer candidates than this, comparing them is quicker than filtering them.
+_FILTER_FROM = 32
 
 
 def jaccard(left: np.ndarray, right: np.ndarray, floor: float = 0.0) -> float:
@@ -24,25 +39,85 @@ def jaccard(left: np.ndarray, right: np.ndarray, floor: float = 0.0) -> float:
     return similarity if similarity >= floor else 0.0
 
 
+def postings_of(doc_ids: pa.Array, sets: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """A row of the schema :data:`POSTINGS` for each element of each document's set."""
+    sizes = np.array([len(elements) for elements in sets])
+    columns = doc_ids.to_numpy().repeat(sizes), sizes.repeat(sizes), np.concatenate(sets)
+    return pa.record_batch([each.view(np.int64) for each in columns], ["doc_id", "size", "element"])
+
+
+def prefixes(postings: DataFrame, threshold: float) -> DataFrame:
+    """The postings in each set's prefix that another set has too, and whether each ``leads``."""
+    shared = postings.groupBy("element").count().where(F.col("count") > 1)
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("all")
+    sets = join_summaries(postings, shared, "element").groupBy("doc_id", "size").agg(by_rarity)
+    in_prefix, in_lead = (
+        F.greatest(F.size("all") - F.ceil(F.col("size") * share) + 1, F.lit(0)).cast("int")
+        for share in _least_shares(threshold)
+    )
+    first = F.posexplode(F.slice("all", 1, in_prefix)).alias("place", "element")
+    placed = sets.select("doc_id", "size", in_lead.alias("in_lead"), first)
+    return placed.selectExpr("doc_id", "size", "element", "place < in_lead AS leads")
+
+
 class SetFamily:
     """Non-empty sets with their elements renumbered, so that one is soon compared with many."""
 
-    def __init__(self, sets: Sequence[np.ndarray]):
+    def __init__(self, sets: Sequence[np.ndarray], threshold: float):
+        self._threshold = threshold
         self._sizes = np.array([len(elements) for elements in sets])
         self._bounds = bounds_of(self._sizes)
         universe, self._elements = np.unique(np.concatenate(sets), return_inverse=True)
         self._marked = np.zeros(len(universe), bool)
 
-    def similar(self, row: int, others: np.ndarray, threshold: float) -> np.ndarray:
-        """Those of the other sets that reach the threshold, pruned first by their sizes."""
+    def possible(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other sets that neither their sizes nor their prefixes rule out."""
         size, sizes = self._sizes[row], self._sizes[others]
-        possible = np.minimum(size, sizes) / np.maximum(size, sizes) >= threshold
-        others, sizes = others[possible], sizes[possible]
+        others = others[np.minimum(size, sizes) / np.maximum(size, sizes) >= self._threshold]
+        if len(others) < _FILTER_FROM:
+            return others
+        met, (prefix, lead) = np.zeros(len(self._sizes), bool), self._beginnings
+        met[prefix.holders(lead.of(row))] = met[lead.holders(prefix.of(row))] = True
+        return others[met[others]]
+
+    def similar(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other sets that reach the threshold."""
         if not len(others):
             return others
-        own = self._elements[self._bounds[row] : self._bounds[row + 1]]
+        own, sizes = self._elements[self._bounds[row] : self._bounds[row + 1]], self._sizes[others]
         self._marked[own] = True
         hits = self._marked[self._elements[ragged_range(self._bounds[others], sizes)]]
         self._marked[own] = False
         shared = np.add.reduceat(hits, bounds_of(sizes)[:-1], dtype=np.int64)
-        return others[shared / (size + sizes - shared) >= threshold]
+        return others[shared / (len(own) + sizes - shared) >= self._threshold]
+
+    @cached_property
+    def _beginnings(self) -> list[_Beginnings]:
+        ranks = np.argsort(np.argsort(np.bincount(self._elements)))
+        sizes, starts = self._sizes, self._bounds[:-1]
+        in_order = np.sort(np.arange(len(sizes)).repeat(sizes) << 32 | ranks[self._elements])
+        needed = (np.ceil(sizes * share).astype(int) for share in _least_shares(self._threshold))
+        return [_Beginnings(in_order, starts, sizes - n + 1) for n in needed]
+
+
+class _Beginnings:
+    """The first few elements of each set, from sorted pairs of set and element in 32 bits each."""
+
+    def __init__(self, pairs: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        sets, self._elements = np.divmod(pairs[ragged_range(starts, lengths)], 2**32)
+        order, self._bounds = np.argsort(self._elements), bounds_of(lengths)
+        self._sorted, self._sets = self._elements[order], sets[order]
+
+    def of(self, row: int) -> np.ndarray:
+        return self._elements[self._bounds[row] : self._bounds[row + 1]]
+
+    def holders(self, elements: np.ndarray) -> np.ndarray:
+        starts, stops = np.searchsorted(self._sorted, [elements, elements + 1])
+        return self._sets[ragged_range(starts, stops - starts)]
+
+
+def _least_shares(threshold: float) -> tuple[float, float]:
+    """How much of a set any similar set has, and how much one has that is not smaller."""
+    # A little slack keeps rounding from pruning a pair that is just at the threshold.
+    slack = threshold * (1 - 1e-9)
+    return slack, 2 * slack / (1 + slack)

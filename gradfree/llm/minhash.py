@@ -25,7 +25,7 @@ from gradfree.llm.buckets import BLOCK_BYTES, components_within_buckets, with_re
 from gradfree.llm.chunks import map_chunks, utf8_texts
 from gradfree.llm.components import with_component
 from gradfree.llm.documents import one_per_id
-from gradfree.llm.jaccard import SetFamily
+from gradfree.llm.jaccard import POSTINGS, SetFamily, postings_of, prefixes
 from gradfree.llm.words import LOWER_CASE, Words
 from gradfree.llm.workspace import stored, workspace
 
@@ -103,17 +103,22 @@ class MinHash:
             }
         )
 
+    def postings(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        """A row for each shingle of each document's ``content``."""
+        return postings_of(chunk["doc_id"], self.shingle_sets(utf8_texts(chunk["content"])))
+
     def matcher(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
         """A function that picks, from other rows, those that are near duplicates of one row."""
         sets = self.shingle_sets(utf8_texts(texts))
-        signatures, family = self.signatures(sets), SetFamily(sets)
+        signatures, family = self.signatures(sets), SetFamily(sets, self.threshold)
         length = signatures.shape[1]
         # By Hoeffding's inequality, a similar pair hardly ever agrees on fewer minima than this.
         fewest = self.threshold * length - math.sqrt(-math.log(self.miss_probability) * length / 2)
 
         def alike(row: int, others: np.ndarray) -> np.ndarray:
+            others = family.possible(row, others)
             agreed = (signatures[others] == signatures[row]).sum(axis=1)
-            return family.similar(row, others[agreed >= fewest], self.threshold)
+            return family.similar(row, others[agreed >= fewest])
 
         return alike
 
@@ -125,11 +130,17 @@ def near_duplicate_classes(
 
     Words are parted by ASCII white space, with A-Z lower-cased. A text with fewer words than a
     shingle has one shingle of them all. A null or blank text has none and is linked with nothing.
-    Other columns are ignored; for null and repeated ids see ``one_per_id``.
+    A very long one is shingled whole, and equal ones are always linked. Other columns are ignored,
+    and an empty table gives no rows. For null and repeated ids see ``one_per_id``.
 
     Returns for each document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links lead to) and ``kept`` (whether that is its own).
     """
+
+    def rarest_shingles(some: DataFrame) -> DataFrame:
+        postings = space.store(map_chunks(some, "content", minhash.postings, POSTINGS))
+        return prefixes(postings, minhash.threshold)
+
     docs = one_per_id(docs, "doc_id", "text")
     with workspace(docs.sparkSession, "minhash") as space:
         sketches = space.store(map_chunks(docs, "text", minhash.sketch, _SKETCHES))
@@ -137,7 +148,9 @@ def near_duplicate_classes(
         distinct = sketches.where("doc_id = representative AND n_shingles > 0")
         members = distinct.select("doc_id", "n_bytes", F.explode("buckets").alias("bucket"))
         texts = docs.withColumnRenamed("text", "content")
-        components = components_within_buckets(members, texts, minhash.matcher, space, block_bytes)
+        components = components_within_buckets(
+            members, texts, minhash.matcher, space, block_bytes, rarest_shingles
+        )
         kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
         classes = with_component(sketches, "representative", components)
         return stored(classes.select("doc_id", "n_shingles", "component_id", kept), "classes")

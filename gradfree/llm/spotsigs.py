@@ -2,13 +2,15 @@
 
 Common words such as "the" and "is" are frequent in prose and rare in menus and advertisements. A
 *spot signature* is such an anchor with the next few content words, and a fingerprint is the set of
-a text's signatures. Two fingerprints are compared by Jaccard similarity.
+a text's signatures. The first word of a line or sentence is an anchor too, so that text without
+common words has a fingerprint as well. Two fingerprints are compared by Jaccard similarity.
 """
 
 from __future__ import annotations
 
 import base64
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradfree.llm.arrays import bounds_of, run_starts, scramble, sorted_distinct
+from gradfree.llm.arrays import bounds_of, scramble, sorted_distinct
 from gradfree.llm.buckets import BLOCK_BYTES, components_within_buckets, with_representative
 from gradfree.llm.chunks import map_chunks, utf8_texts
 from gradfree.llm.components import with_component
 from gradfree.llm.documents import one_per_id
-from gradfree.llm.jaccard import SetFamily, jaccard
+from gradfree.llm.jaccard import POSTINGS, SetFamily, jaccard, postings_of, prefixes
 from gradfree.llm.words import WITHOUT_PUNCTUATION, HashIndex, Words
 from gradfree.llm.workspace import stored, workspace
 
@@ -38,6 +40,9 @@ COMMON_WORDS = (
     "el los las una es son y del al por para con se no"
 ).split()
 
+_IS_BREAK = bytes(chr(byte) in "\n\r.!?" for byte in range(256))
+_IS_SPACE = np.isin(np.arange(256), list(string.whitespace.encode()))
+
 
 @dataclass(frozen=True)
 class SpotSigs:
@@ -46,7 +51,6 @@ class SpotSigs:
     anchors: Sequence[str] = tuple(COMMON_WORDS)
     chain_length: int = 2
     distance: int = 1
-    long_stretch: int = 16
 
     def __post_init__(self):
         if min(self.chain_length, self.distance) < 1:
@@ -60,16 +64,14 @@ class SpotSigs:
         """The distinct 64-bit signatures of each text, in order.
 
         Words are parted by ASCII white space and punctuation, with A-Z lower-cased. A chain ends
-        early with its text. Every word starts a chain in a stretch without anchors that is a whole
-        text or has ``long_stretch`` words or more. So a stray anchor does not hide the rest of a
-        text, and only a text without words has no signature.
+        early with its text. A sentence ends at one of ``.!?`` before white space. So a menu adds
+        one signature for each of its lines however long they are, and only a text without words has
+        none.
         """
         words = Words.of(texts, WITHOUT_PUNCTUATION)
         is_anchor = np.zeros(len(words.starts), bool)
         is_anchor[self._anchor_index.find(words.hashes)[0]] = True
-        stretches = np.cumsum(run_starts(is_anchor) | run_starts(words.owners))
-        enough = np.minimum(np.diff(words.bounds), self.long_stretch)[words.owners]
-        spots = np.flatnonzero(is_anchor | (np.bincount(stretches)[stretches] >= enough))
+        spots = np.flatnonzero(is_anchor | _opens_a_sentence(texts, words))
 
         content = np.append(words.hashes[~is_anchor], np.uint64(0))
         content_before = bounds_of(~is_anchor)
@@ -82,6 +84,17 @@ class SpotSigs:
         return [sorted_distinct(signatures[start:stop]) for start, stop in pairwise(bounds)]
 
 
+def _opens_a_sentence(texts: Sequence[bytes], words: Words) -> np.ndarray:
+    """For each word, whether it is the first of its line or sentence."""
+    joined = b"\n".join([b"", *texts, b" "])
+    data, marks = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(_IS_BREAK), bool)
+    marks = np.flatnonzero(marks)
+    ends = marks[_IS_SPACE[data[marks]] | _IS_SPACE[data[marks + 1]]]
+    opens = np.zeros(len(words.starts) + 1, bool)
+    opens[np.searchsorted(words.starts, ends)] = True
+    return opens[:-1]
+
+
 def fingerprint_texts(
     rows: DataFrame, others: Sequence[str] = (), floor: float = 0.0, spots: SpotSigs = SpotSigs()
 ) -> DataFrame:
@@ -91,7 +104,8 @@ def fingerprint_texts(
     null or wordless text is empty. Each text column named in ``others`` is replaced with
     ``<name>_fingerprint`` and ``near_<name>``, the similarity to the text's: 1 for two empty
     fingerprints, and 0 below ``floor``, for which sets of too unequal lengths are not compared.
-    Every row gives one row, and the other columns stay unless they have the name of a new one.
+    Texts of any length are read whole. Every row gives one row, also a repeated one, so an empty
+    table stays empty. The other columns stay unless they have the name of a new one.
     """
     added = ["fingerprint string", "n_signatures bigint"]
     added += [f"{name}_fingerprint string, near_{name} double" for name in others]
@@ -124,8 +138,9 @@ def similar_prose_classes(
 
     Fingerprints are partitioned by length, so that similar ones are in the same or in adjacent
     partitions. Within those, only fingerprints that share one of their rarest signatures are
-    compared. A null or wordless text is linked with nothing. Other columns are ignored; for null
-    and repeated ids see ``one_per_id``.
+    compared. A null or wordless text is linked with nothing, and a very long one is read whole.
+    Other columns are ignored, and an empty table gives no rows. For null and repeated ids see
+    ``one_per_id``.
 
     Returns for each document ``doc_id``, ``n_signatures``, ``component_id`` (the smallest id that
     links lead to) and ``kept`` (whether that is its own).
@@ -138,8 +153,8 @@ def similar_prose_classes(
         return pa.record_batch({"doc_id": chunk["doc_id"], "content": [s.tobytes() for s in sets]})
 
     def matcher(contents: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        family = SetFamily([np.frombuffer(content, np.int64) for content in contents.to_pylist()])
-        return lambda row, others: family.similar(row, others, threshold)
+        family = SetFamily(_sets(contents), threshold)
+        return lambda row, others: family.similar(row, family.possible(row, others))
 
     docs = one_per_id(docs, "doc_id", "text")
     with workspace(docs.sparkSession, "spotsigs") as space:
@@ -149,8 +164,7 @@ def similar_prose_classes(
         sketches = sets.select("doc_id", size.alias("n_signatures"), digest)
         sketches = space.store(with_representative(sketches, "digest").drop("digest"))
         distinct = sets.join(sketches.where("doc_id = representative"), "doc_id", "semi")
-        schema = "doc_id bigint, size bigint, signature bigint"
-        postings = space.store(map_chunks(distinct, "content", _postings, schema))
+        postings = space.store(map_chunks(distinct, "content", _postings, POSTINGS))
         members = _buckets(postings, threshold)
         components = components_within_buckets(members, sets, matcher, space, block_bytes)
         kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
@@ -158,31 +172,21 @@ def similar_prose_classes(
         return stored(classes.select("doc_id", "n_signatures", "component_id", kept), "classes")
 
 
+def _sets(contents: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(content, np.int64) for content in contents.to_pylist()]
+
+
 def _postings(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    contents = chunk["content"].to_pylist()
-    sizes = np.array([len(content) // 8 for content in contents])
-    return pa.record_batch(
-        {
-            "doc_id": chunk["doc_id"].to_numpy().repeat(sizes),
-            "size": sizes.repeat(sizes),
-            "signature": np.frombuffer(b"".join(contents), np.int64),
-        }
-    )
+    return postings_of(chunk["doc_id"], _sets(chunk["content"]))
 
 
 def _buckets(postings: DataFrame, threshold: float) -> DataFrame:
     """Put each set into a bucket for each of its rarest signatures and two length partitions."""
-    # A little slack keeps rounding from pruning a pair that is just at the threshold.
-    slack = threshold * (1 - 1e-9)
-    shared = postings.groupBy("signature").count().where(F.col("count") > 1)
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
-    sets = postings.join(shared, "signature").groupBy("doc_id", "size").agg(by_rarity.alias("all"))
-    # A similar set has `threshold * size` of these signatures, so one that is not among the last.
-    n_rarest = F.greatest(F.size("all") - F.ceil(F.col("size") * slack) + 1, F.lit(0))
-    partition = F.floor(F.log("size") / -math.log(slack))
+    # A little slack keeps rounding from parting a pair that is just at the threshold.
+    partition = F.floor(F.log("size") / (1e-9 - math.log(threshold)))
     return (
-        sets.withColumn("signature", F.explode(F.slice("all", 1, n_rarest.cast("int"))))
+        prefixes(postings, threshold)
         .withColumn("partition", F.explode(F.array(partition, partition + 1)))
-        .withColumns({"bucket": F.xxhash64("partition", "signature"), "n_bytes": 8 * F.col("size")})
+        .withColumns({"bucket": F.xxhash64("partition", "element"), "n_bytes": 8 * F.col("size")})
         .select("doc_id", "bucket", "n_bytes")
     )

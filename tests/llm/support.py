@@ -93,3 +93,19 @@ class PlainBm25:
         weights = ((row, self._weights[row]) for row in rows)
         scores = [(row, sum(own[term] for term in asked & own.keys())) for row, own in weights]
         return sorted(scores, key=lambda pair: (-pair[1], pair[0]))
+
+
+def spot_chains(text, anchors, length=2, distance=1):
+    """The set of chains that start at an anchor, a line or a sentence."""
+    sentences = map(plain_words, re.split(r"[\n\r]|[.!?](?=[\x20\x09-\x0D])", text or ""))
+    marked = [(word, not n or word in anchors) for each in sentences for n, word in enumerate(each)]
+    found = set()
+    for place, (word, is_spot) in enumerate(marked):
+        if is_spot:
+            content = [other for other, _ in marked[place + 1 : place + 60] if other not in anchors]
+            found.add((word, *content[distance - 1 :: distance][:length]))
+    return found
+
+
+def overlap(left, right):
+    return len(left & right) / len(left | right) if left | right else 1

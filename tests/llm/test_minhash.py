@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from gradfree.llm import jobs, sql
+from gradfree.llm import buckets, jobs, sql
 from gradfree.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, edited, prose, similar_sets, words
 from tests.support import assert_same_rows, query_tables
@@ -31,6 +31,28 @@ def test_classes_equal_those_of_all_pairs_also_when_groups_span_many_tiles(spark
     assert firsts[rows[-1][0]] == firsts[rows[-2][0]]
 
 
+def test_pages_of_one_template_meet_only_if_they_share_a_rare_shingle(spark, monkeypatch):
+    def page(n, n_own):
+        return " ".join([prose(1, 160), *(f"p{n}w{place}" for place in range(n_own))])
+
+    # With 20 words of its own, a page's rarest shingles include some of the template.
+    texts = [page(n, 40 if n % 2 else 20) for n in range(300)]
+    texts += [page(n, 38) for n in range(1, 40, 2)] + [page(1000 + n, 12) for n in range(4)]
+    meetings, plan_meetings = [], buckets._meetings
+
+    def watched(members, block_bytes):
+        meetings.extend(plan_meetings(members, block_bytes).collect())
+        return plan_meetings(members, block_bytes)
+
+    monkeypatch.setattr(buckets, "_meetings", watched)
+    docs = documents(spark, list(enumerate(texts)))
+    found = near_duplicate_classes(docs, MinHash(3, 0.85), block_bytes=12_000).collect()
+    firsts = similar_sets({n: shingles(text, 3) for n, text in enumerate(texts)}, 85)
+    assert {row.doc_id: row.component_id for row in found} == firsts
+    assert len(set(firsts.values())) == 301
+    assert 0 < sum(len(row.tiles) for row in meetings) < 4 * len(texts)
+
+
 def test_signatures_estimate_the_similarity():
     minhash = MinHash(1, 0.8)
     texts = [" ".join(map(str, range(start, start + 90))).encode() for start in range(0, 3000, 10)]

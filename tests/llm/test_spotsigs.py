@@ -1,28 +1,16 @@
-import re
-import string
-from itertools import pairwise
-
 import pytest
 from pyspark.sql import functions as F
 
 from gradfree.llm.jaccard import jaccard
 from gradfree.llm.spotsigs import COMMON_WORDS, SpotSigs, fingerprint_texts, similar_prose_classes
-from tests.llm.support import documents, edited, prose, similar_sets, words
+from tests.llm.support import documents, edited, overlap, prose, similar_sets, spot_chains, words
 
 ODD_TEXTS = [None, "", " .!", "the", "The THE of", "menu | home | shop", "menu home shop", "is x"]
+ODD_TEXTS += ["One. Two!\tthree?four www.site.org five\rsix\n\n- seven ... eight.", "\nend."]
 
 
 def chains(text, length=2, distance=1):
-    separators = re.escape(string.punctuation + string.whitespace)
-    parts = re.findall(f"[^{separators}]+", (text or "").encode().lower().decode())
-    anchors = [n for n, word in enumerate(parts) if word in COMMON_WORDS]
-    gaps = [range(start + 1, stop) for start, stop in pairwise([-1, *anchors, len(parts)])]
-    spots = anchors + [n for gap in gaps if len(gap) >= 16 or not anchors for n in gap]
-    found = set()
-    for spot in spots:
-        content = [word for word in parts[spot + 1 : spot + 60] if word not in COMMON_WORDS]
-        found.add((parts[spot], *content[distance - 1 :: distance][:length]))
-    return found
+    return spot_chains(text, set(COMMON_WORDS), length, distance)
 
 
 @pytest.mark.parametrize(("length", "distance"), [(2, 1), (3, 2)])
@@ -34,28 +22,41 @@ def test_signatures_are_the_chains_after_anchors(length, distance):
     for a, left in zip(found, expected):
         assert len(a) == len(left)
         for b, right in zip(found, expected):
-            similarity = len(left & right) / len(left | right) if left | right else 1
+            similarity = overlap(left, right)
             assert jaccard(a, b) == similarity
             assert jaccard(a, b, floor=0.8) == (similarity if similarity >= 0.8 else 0)
 
 
+def junk(stem, n_words, per_line):
+    """A list of words that are made up for the test."""
+    return "".join(f"{stem}{n}" + (" | " if (n + 1) % per_line else "\n") for n in range(n_words))
+
+
+def likeness(*texts):
+    return jaccard(*SpotSigs().signature_sets([text.encode() for text in texts]))
+
+
 def test_a_stray_anchor_does_not_hide_the_rest_of_a_text():
-    # Lists of junk words, made up for the test.
-    one, other = (" ".join(f"{stem}{n}" for n in range(60)).encode() for stem in ("ka", "lo"))
-    footer = b" the small print"
-    bare, signed, unrelated = SpotSigs().signature_sets([one, one + footer, other + footer])
-    assert jaccard(bare, signed) > 0.9
-    assert jaccard(signed, unrelated) < 0.1
+    one, other, footer = junk("ka", 60, 2), junk("lo", 60, 2), " the small print"
+    assert likeness(one, one + footer) > 0.9
+    assert likeness(one + footer, other + footer) < 0.1
+    assert likeness(junk("ka", 60, 60) + footer, junk("lo", 60, 60) + footer) < 0.5
+
+
+def test_the_length_of_a_menu_does_not_matter():
+    article = prose(1, 200)
+    found = {likeness(junk("ka", n, n) + article, junk("lo", n, n) + article) for n in (15, 16, 60)}
+    assert len(found) == 1 and found.pop() > 0.95
 
 
-def test_fingerprints_ignore_menus_and_cover_whole_texts(spark):
+def test_fingerprints_all_but_ignore_menus_and_cover_whole_texts(spark):
     article = prose(2, 30_000) + " the closing words"
-    rows = [*[(1, article)] * 2, (None, "Home | Shop | " + article), (3, article + " is new")]
+    rows = [*[(1, article)] * 2, (None, "Home | Shop | Cart\n" + article), (3, article + " is new")]
     docs = documents(spark, [*rows, (4, None)]).withColumn("other", F.lit(article))
     found = fingerprint_texts(docs.withColumn("fingerprint", F.lit(0)), ["other"]).collect()
-    assert [row.fingerprint == row.other_fingerprint for row in found] == [1, 1, 1, 0, 0]
+    assert [row.fingerprint == row.other_fingerprint for row in found] == [1, 1, 0, 0, 0]
     n = len(chains(article))
-    assert [row.near_other for row in found] == [1, 1, 1, n / (n + 1), 0]
+    assert [row.near_other for row in found] == [1, 1, n / (n + 1), n / (n + 1), 0]
     assert (found[-1].fingerprint, found[-1].n_signatures, found[-1].size) == ("", 0, "mine")
     assert fingerprint_texts(docs.limit(0)).collect() == []
 
