@@ -1,19 +1,19 @@
 """Near-duplicate embeddings, by a small-world graph for each shard.
 
-Distinct vectors are dealt into shards of a bounded size, and a task builds each shard's graph. Then
-every vector queries every shard: a task takes two shards and searches each with the vectors of the
-other, so a pair has two chances to be found. Before a search, the beam is widened until an audit
-against brute force passes. Cosines are verified in double precision. Pairs never leave a task, only
-their counts and enough links to join the components.
+Distinct vectors are dealt into shards of a bounded size. A task builds each shard's graph, and
+widens its beam until an audit against brute force passes. Then every vector queries every shard: a
+task loads one graph and lets the stored vectors pass it in blocks, so a pair has two chances to be
+found. Cosines are verified in double precision, and only links leave a task. For a query in a crowd
+of near copies those are not listed, but counted and reduced to enough to join the components.
 
-Memory per task is bounded, but the searches grow with the vectors times the shards.
+What is shuffled and stored grows with the vectors. The searches grow with vectors times shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradfree.functions.batches import slices, to_matrix
-from gradfree.llm.arrays import bounds_of, scramble, sorted_distinct
+from gradfree.llm.arrays import bounds_of, scramble
 from gradfree.llm.components import connected_components, with_component
 from gradfree.llm.documents import one_per_id
 from gradfree.llm.hnsw import NO_NODE, Graph
 from gradfree.llm.joins import join_summaries
-from gradfree.llm.workspace import stored, workspace
+from gradfree.llm.workspace import SharedTable, stored, workspace
 from gradfree.session import ship_package
 
 # The graphs work in single precision, and must not lose a pair to its rounding.
 _ROUNDING = 1e-4
-# A walk with so wide a beam takes longer than comparing a query with the whole shard.
-_SCAN_FROM_BEAM = 512
-# A wave pairs each shard with twice so many others, which bounds the copies in one shuffle.
-_DISTANCES_PER_WAVE = 8
+_QUERY_BLOCK, _SCAN_CELLS = 1024, 2**19
 
-_FINDINGS = "node bigint, parent bigint, n_linked bigint, beam int, recall double"
-
-Pairs = tuple[np.ndarray, np.ndarray]
+# What a task reports of a ``node`` from the shard ``home``, about its partners in another
+# ``shard``: a single one, how many there are in all, or how many of them are in a crowd. Each
+# report also names a ``parent`` in the node's component, which for a single partner is that
+# partner.
+_PAIR, _ALL, _CROWDED = range(3)
+_FINDINGS = ("kind", "node", "home", "shard", "parent", "n_linked")
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,8 @@ class Search:
 
     An audit takes ``audit_queries`` of the real queries, and as many probes that lie just at the
     threshold from a vector of the shard, where links are hardest to find. Both sets have to reach
-    ``min_recall``. ``min_shards`` lets several tasks share the work on a small table.
+    ``min_recall``. A shard has about ``shard_values`` entries, and so 131,072 vectors of 64.
+    ``min_shards`` lets several tasks share the building on a small table.
     """
 
     threshold: float = 0.9
@@ -56,13 +57,13 @@ class Search:
     audit_queries: int = 256
     degree: int = 16
     first_beam: int = 32
-    shard_vectors: int = 2**14
-    min_shards: int = 4
+    shard_values: int = 2**23
+    min_shards: int = 2
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 <= self.min_recall <= 1):
             raise ValueError("the threshold must be between 0 and 1, and the recall from 0 to 1")
-        if min(self.degree, self.first_beam) < 2 or min(self.shard_vectors, self.min_shards) < 1:
+        if min(self.degree, self.first_beam) < 2 or min(self.shard_values, self.min_shards) < 1:
             raise ValueError("expected a degree and beam of at least 2, and at least one shard")
 
 
@@ -70,8 +71,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     """Group the vectors (``vec_id``, ``embedding``) that are linked by a high cosine.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
-    nothing, nor are vectors of different lengths. Equal vectors are always linked. Other columns
-    are ignored; for null and repeated ids see ``one_per_id``.
+    nothing, nor are vectors of different lengths, however long. Equal vectors are always linked.
+    Other columns are ignored, and an empty table gives no rows. For null and repeated ids see
+    ``one_per_id``.
 
     Returns for each vector ``vec_id``, ``n_links`` (the others linked directly), ``component_id``
     (the smallest id that links lead to), ``kept`` (whether that is its own), and of its searches
@@ -81,26 +83,25 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     vectors = one_per_id(embeddings, "vec_id", "embedding")
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     usable = (finite & F.exists("embedding", lambda x: x != 0)).eqNullSafe(True)
+    digest = F.array(*(F.xxhash64(F.lit(salt), "embedding") for salt in range(2))).alias("digest")
     with workspace(embeddings.sparkSession, "embeddings") as space:
-        copies = vectors.where(usable).groupBy("embedding")
+        copies = vectors.where(usable).groupBy("embedding", F.size("embedding").alias("width"))
         nodes = space.store(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        graphs = space.store(_build_graphs(nodes, search))
-        distances = range((graphs.agg(F.max("n_shards")).first()[0] or 0) // 2 + 1)
-        waves = [distances[some] for some in slices(len(distances), _DISTANCES_PER_WAVE)]
-        found = reduce(DataFrame.union, (space.store(_query(graphs, w, search)) for w in waves))
-
-        totals = found.groupBy("node").agg(
-            F.sum("n_linked").alias("n_linked"),
-            F.max("beam").alias("widest_beam"),
-            F.min("recall").alias("audited_recall"),
-        )
+        graphs = space.store(_build_graphs(nodes, space.share(nodes), search))
+        found = space.store(_query(graphs, space.share(graphs), search))
+
+        totals = nodes.select("node", "copies", "width", digest).join(_count(found), "node", "left")
         totals = with_component(totals, "node", connected_components(found, space))
-        linked = vectors.where(usable).join(nodes.join(totals, "node"), "embedding")
+        audits = graphs.groupBy("width").agg(
+            F.max("beam").alias("widest_beam"), F.min("recall").alias("audited_recall")
+        )
+        totals = join_summaries(totals, audits, "width")
+        linked = join_summaries(vectors.where(usable).select("vec_id", digest), totals, "digest")
         everyone = linked.unionByName(vectors.where(~usable).select("vec_id"), True)
         component = F.coalesce("component_id", "vec_id")
         result = everyone.select(
             "vec_id",
-            F.zeroifnull(F.col("n_linked") + F.col("copies") - 1).alias("n_links"),
+            (F.zeroifnull("n_linked") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             component.alias("component_id"),
             (component == F.col("vec_id")).alias("kept"),
             "widest_beam",
@@ -109,160 +110,178 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         return stored(result, "classes")
 
 
-def _build_graphs(nodes: DataFrame, search: Search) -> DataFrame:
-    """The nodes with their ``shard``, their ``place`` in it, and their ``edges`` on each layer."""
-    nodes = nodes.withColumn("width", F.size("embedding"))
-    n_shards = F.greatest(F.ceil(F.count("*") / search.shard_vectors), F.lit(search.min_shards))
-    nodes = join_summaries(nodes, nodes.groupBy("width").agg(n_shards.alias("n_shards")), "width")
-    nodes = nodes.withColumn("shard", F.pmod(F.xxhash64("node"), "n_shards"))
-
-    def build(shard: pa.Table) -> pa.Table:
-        shard = shard.take(np.argsort(scramble(shard["node"].to_numpy().view(np.uint64))))
-        points = _unit_vectors(shard).astype(np.float32)
-        layers = Graph.build(points, search.degree, search.first_beam).layers
-        owners = np.concatenate([np.arange(len(layer)) for layer in layers])
-        lists = np.concatenate(layers)[np.argsort(owners, kind="stable")]
-        offsets = bounds_of(np.bincount(owners) * lists.shape[1]).astype(np.int32)
-        shard = shard.append_column("place", pa.array(np.arange(len(shard))))
-        return shard.append_column("edges", pa.ListArray.from_arrays(offsets, lists.ravel()))
-
-    schema = f"{nodes.schema.toNullable().toDDL()}, place bigint, edges array<int>"
-    return nodes.groupBy("width", "shard").applyInArrow(build, schema)
-
-
-def _query(graphs: DataFrame, distances: range, search: Search) -> DataFrame:
-    """Compare the pairs of shards that are so far apart when all are arranged in a ring."""
-    steps = sorted({sign * distance for distance in distances for sign in (1, -1)})
-    possible = F.filter(F.lit(steps), lambda step: 2 * F.abs(step) <= F.col("n_shards"))
-    partners = F.transform(possible, lambda step: F.pmod(F.col("shard") + step, F.col("n_shards")))
-    paired = graphs.withColumn("partner", F.explode(F.array_distinct(partners))).withColumns(
-        {"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")}
-    )
-
-    def compare(rows: pa.Table) -> pa.Table:
-        numbers = sorted(pc.unique(rows["shard"]).to_pylist())
-        shards = [_Shard(rows.filter(pc.field("shard") == number), search) for number in numbers]
-        return _compare(shards, with_itself=rows["low"][0] == rows["high"][0])
-
-    # The rows are few for the work that they cause, so the partitions must not be merged by size.
-    n_partitions = int(graphs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = paired.repartition(n_partitions, "width", "low", "high").groupBy("width", "low", "high")
-    return tiles.applyInArrow(compare, _FINDINGS)
-
-
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = to_matrix(rows["embedding"].combine_chunks()).astype(np.float64)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+def _build_graphs(nodes: DataFrame, queries: SharedTable, search: Search) -> DataFrame:
+    """The nodes with their ``shard``, ``place`` and ``edges``, and its ``beam`` and ``recall``."""
+    needed = F.ceil(F.sum("width") / search.shard_values)
+    widths = nodes.groupBy("width").agg(F.greatest(needed, F.lit(search.min_shards)).alias("shard"))
+    n_tasks = widths.agg(F.max("shard")).first()[0] or 1
+    shard = F.pmod(F.xxhash64("node"), "shard").cast("int")
+    nodes = join_summaries(nodes, widths, "width").withColumn("shard", shard)
+
+    def build(rows: pa.Table) -> pa.Table:
+        rows = rows.take(np.argsort(scramble(rows["node"].to_numpy().view(np.uint64))))
+        shard = _Shard(rows, search)
+        blocks = _of_width(queries.batches(["width", "embedding"], search.audit_queries), rows)
+        beam, recall = shard.audit(_unit(to_matrix(next(blocks)["embedding"])))
+        added = {
+            "place": pa.array(np.arange(len(rows))),
+            "edges": _edge_lists(shard.graph.layers),
+            "beam": pa.repeat(pa.scalar(beam, pa.int32()), len(rows)),
+            "recall": pa.repeat(recall, len(rows)),
+        }
+        return pa.table({name: rows[name] for name in rows.column_names} | added)
+
+    added = "place bigint, edges array<int>, beam int, recall double"
+    shards = nodes.repartitionById(n_tasks, "shard").groupBy("shard", "width")
+    return shards.applyInArrow(build, f"{nodes.schema.toNullable().toDDL()}, {added}")
+
+
+def _query(graphs: DataFrame, queries: SharedTable, search: Search) -> DataFrame:
+    """Let all queries pass each graph. With fewer graphs than cores, a few tasks share each."""
+    n_shards = (graphs.agg(F.max("shard")).first()[0] or 0) + 1
+    n_lanes = -(-graphs.sparkSession.sparkContext.defaultParallelism // n_shards)
+
+    def answer(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("place")
+        shard, columns = _Shard(rows, search), ["width", "node", "shard", "copies", "embedding"]
+        blocks = _of_width(queries.batches(columns, _QUERY_BLOCK), rows)
+        for block in islice(blocks, key[0].as_py() % n_lanes, None, n_lanes):
+            yield pa.concat_batches(list(shard.findings(block, rows["beam"][0].as_py())))
+
+    first = F.col("shard") * n_lanes
+    tasks = graphs.withColumn("task", F.explode(F.sequence(first, first + n_lanes - 1)))
+    tasks = tasks.repartitionById(n_shards * n_lanes, "task").groupBy("task", "width")
+    return tasks.applyInArrow(answer, ", ".join(f"{name} bigint" for name in _FINDINGS))
+
+
+def _count(found: DataFrame) -> DataFrame:
+    """For each ``node``, the vectors of other nodes that it is linked with, each once."""
+    kind = F.col("kind")
+    crowded = found.where(kind == _ALL).selectExpr("node AS parent", "shard AS home")
+    listed = found.where(kind == _PAIR).join(crowded, ["parent", "home"], "anti").distinct()
+    counted = listed.unionByName(found.where(kind.isin(_ALL, _CROWDED))).groupBy("node", "shard")
+    in_shard = F.coalesce(F.max(F.when(kind == _ALL, F.col("n_linked"))), F.sum("n_linked"))
+    return counted.agg(in_shard.alias("n")).groupBy("node").agg(F.sum("n").alias("n_linked"))
+
+
+def _of_width(blocks: Iterator[pa.RecordBatch], shard: pa.Table) -> Iterator[pa.RecordBatch]:
+    return filter(len, (each.filter(pc.equal(each["width"], shard["width"][0])) for each in blocks))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _edge_lists(layers: list[np.ndarray]) -> pa.ListArray:
+    """For each node, its edges on all the layers that it is on."""
+    owners = np.concatenate([np.arange(len(layer)) for layer in layers])
+    lists = np.concatenate(layers)[np.argsort(owners, kind="stable")]
+    offsets = bounds_of(np.bincount(owners) * lists.shape[1]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, lists.ravel())
+
+
+def _layers(edges: pa.ListArray) -> list[np.ndarray]:
+    lengths = edges.value_lengths().to_numpy()
+    lists, heights = edges.flatten().to_numpy().reshape(-1, lengths[-1]), lengths // lengths[-1]
+    firsts = bounds_of(heights)[:-1]
+    return [lists[firsts[heights > level] + level] for level in range(heights[0])]
+
+
+def _report(*columns: np.ndarray | int) -> pa.RecordBatch:
+    return pa.record_batch([c.astype(np.int64) for c in np.broadcast_arrays(*columns)], _FINDINGS)
+
+
 class _Shard:
-    """A stored graph in a task, with the beam and recall of the search that its vectors made."""
+    """The nodes of a shard in the order of their places. Without ``edges``, they get a graph."""
 
     def __init__(self, rows: pa.Table, search: Search):
-        rows = rows.sort_by("place")
-        self.search, self.beam, self.recall = search, 0, 1.0
-        self.ids, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        self.vectors = _unit_vectors(rows)
-        edges = rows["edges"].combine_chunks()
-        lengths = pc.list_value_length(edges).to_numpy()
-        lists, heights = edges.flatten().to_numpy().reshape(-1, lengths[-1]), lengths // lengths[-1]
-        firsts = bounds_of(heights)[:-1]
-        layers = [lists[firsts[heights > level] + level] for level in range(heights[0])]
-        self.graph = Graph(self.vectors.astype(np.float32), layers)
-
-    def ask(self, other: _Shard) -> tuple[Pairs, np.ndarray]:
-        """Search another shard for this one's vectors, with a beam that has passed the audit."""
-        random, self.beam = np.random.default_rng(0), self.search.first_beam
-        audits = [self._some(random), other._probes(random)]
-        while (recall := min(other._recall(q, self.beam) for q in audits)) < self.search.min_recall:
-            self.beam *= 2
-        self.recall = recall
-        return other._answer(self.vectors, self.beam)
-
-    def _answer(self, queries: np.ndarray, beam: int) -> tuple[Pairs, np.ndarray]:
-        """Verified pairs of query and node, and which queries need the whole shard as their beam.
+        self._rows, self._search = rows, search
+        self._ids, self._copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        self._given = to_matrix(rows["embedding"].combine_chunks())
+        points = np.empty(self._given.shape, np.float32)
+        for some in slices(len(points), _QUERY_BLOCK):
+            points[some] = _unit(self._given[some])
+        if "edges" in rows.column_names:
+            self.graph = Graph(points, _layers(rows["edges"].combine_chunks()))
+        else:
+            self.graph = Graph.build(points, search.degree, search.first_beam)
+
+    def audit(self, queries: np.ndarray) -> tuple[int, float]:
+        """The first beam with which some real queries and the probes pass, and their recall."""
+        beam, audits = self._search.first_beam, [queries, self._probes()]
+        while (recall := min(self._recall(q, beam) for q in audits)) < self._search.min_recall:
+            beam += beam // 2
+        return beam, recall
+
+    def findings(self, block: pa.RecordBatch, beam: int) -> Iterator[pa.RecordBatch]:
+        """What a block of queries and the shard have to do with each other, from both sides."""
+        ids, homes, copies = (block[name].to_numpy() for name in ("node", "shard", "copies"))
+        queries, here = _unit(to_matrix(block["embedding"])), self._rows["shard"][0].as_py()
+        askers, places, crowded = self._answer(queries, beam)
+        listed = ~crowded[askers] & (ids[askers] != self._ids[places])
+        askers, places = askers[listed], places[listed]
+        found = self._ids[places]
+        yield _report(_PAIR, ids[askers], homes[askers], here, found, self._copies[places])
+        yield _report(_PAIR, found, here, homes[askers], ids[askers], copies[askers])
+
+        for home in np.unique(homes[crowded]):
+            own = np.flatnonzero(crowded & (homes == home))
+            nodes, weights = np.append(ids[own], self._ids), np.append(copies[own], self._copies)
+            n_linked, roots = np.zeros_like(nodes), np.arange(len(nodes))
+            for askers, places in self._scan(queries[own]):
+                apart = nodes[askers] != self._ids[places]
+                ends = askers[apart], places[apart] + len(own)
+                for one, other in (ends, ends[::-1]):
+                    np.add.at(n_linked, one, weights[other])
+                roots = _unite(roots, *ends)
+            asked, met = slice(len(own)), np.flatnonzero(n_linked[len(own) :]) + len(own)
+            yield _report(_ALL, nodes[asked], home, here, nodes[roots[asked]], n_linked[asked])
+            yield _report(_CROWDED, nodes[met], here, home, nodes[roots[met]], n_linked[met])
+
+    def _answer(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Verified pairs of query and place, and which queries need the whole shard as their beam.
 
         Those are the queries that have run into a crowd: matches and near misses fill a quarter of
         their beam. A crowd may have more members than fit, and some that no edge leads to.
         """
-        crowded = np.full(len(queries), beam >= min(len(self.ids), _SCAN_FROM_BEAM))
-        pairs = [np.empty((2, 0), np.int64)]
-        for some in slices(0 if crowded.all() else len(queries), 512):
-            nodes, cosines = self.graph.search(queries[some].astype(np.float32), beam)
-            near = (cosines >= self.search.threshold - _ROUNDING) & (nodes != NO_NODE)
-            close = (1 - cosines <= 1.5 * (1 - self.search.threshold)) & (nodes != NO_NODE)
-            crowded[some] = 4 * close.sum(axis=1) >= beam
-            askers, nodes = np.nonzero(near)[0] + some.start, nodes[near]
-            exact = np.einsum("ij,ij->i", queries[askers], self.vectors[nodes])
-            pairs.append(np.stack([askers, nodes])[:, exact >= self.search.threshold])
-        return tuple(np.hstack(pairs)), crowded
+        threshold = self._search.threshold
+        places, cosines = self.graph.search(queries.astype(np.float32), beam)
+        near = (cosines >= threshold - _ROUNDING) & (places != NO_NODE)
+        close = (1 - cosines <= 1.5 * (1 - threshold)) & (places != NO_NODE)
+        crowded = (4 * close.sum(axis=1) >= beam) | (beam >= len(self._ids))
+        askers, places = np.nonzero(near)[0], places[near]
+        linked = np.einsum("ij,ij->i", queries[askers], _unit(self._given[places])) >= threshold
+        return askers[linked], places[linked], crowded
+
+    def _scan(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All linked pairs of query and place, in blocks of a bounded size."""
+        for some in slices(len(self._ids), _SCAN_CELLS // max(queries.shape) + 1):
+            cosines = queries @ _unit(self._given[some]).T
+            askers, places = np.nonzero(cosines >= self._search.threshold)
+            yield askers, places + some.start
 
     def _recall(self, queries: np.ndarray, beam: int) -> float:
         """The mean share of its true links that a query finds, over the queries that have any."""
-        true = queries @ self.vectors.T >= self.search.threshold
-        linked = true.any(axis=1)
-        pairs, crowded = self._answer(queries[linked], beam)
-        found = np.zeros_like(true := true[linked])
-        found[pairs] = found[crowded] = True
-        return float(np.mean((found & true).sum(axis=1) / true.sum(axis=1))) if len(true) else 1.0
-
-    def _some(self, random: np.random.Generator) -> np.ndarray:
-        return self.vectors[random.permutation(len(self.ids))[: self.search.audit_queries]]
+        true = sum(np.bincount(askers, minlength=len(queries)) for askers, _ in self._scan(queries))
+        askers, _, crowded = self._answer(queries, beam)
+        found = np.where(crowded, true, np.bincount(askers, minlength=len(queries)))
+        return float(np.mean(found[true > 0] / true[true > 0])) if true.any() else 1.0
 
-    def _probes(self, random: np.random.Generator) -> np.ndarray:
+    def _probes(self) -> np.ndarray:
         """Some of the shard's vectors, each turned aside almost as far as a link allows."""
-        vectors = self._some(random)
+        random = np.random.default_rng(0)
+        some = random.permutation(len(self._ids))[: self._search.audit_queries]
+        vectors = _unit(self._given[some])
         aside = random.normal(size=vectors.shape)
         aside -= vectors * np.einsum("ij,ij->i", aside, vectors)[:, None]
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-        angle = 0.999 * np.arccos(self.search.threshold)
+        angle = 0.999 * np.arccos(self._search.threshold)
         return np.cos(angle) * vectors + np.sin(angle) * aside
 
 
-def _compare(shards: list[_Shard], with_itself: bool) -> pa.Table:
-    """For each vector of one or two shards, its links to the other and its component among them."""
-    left, right = shards[0], shards[-1]
-    ids = np.concatenate([shard.ids for shard in shards])
-    shift = len(ids) - len(right.ids)
-    n_linked, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for lefts, rights in _pairs(left, right) if with_itself or shift else ():
-        np.add.at(n_linked, lefts, right.copies[rights] * (lefts != rights + shift))
-        if shift:
-            np.add.at(n_linked, rights + shift, left.copies[lefts])
-        roots = _unite(roots, lefts, rights + shift)
-    smallest = ids.copy()
-    np.minimum.at(smallest, roots, ids)
-    sizes = [len(shard.ids) for shard in shards]
-    return pa.table(
-        {
-            "node": ids,
-            "parent": smallest[roots],
-            "n_linked": n_linked,
-            "beam": np.repeat([shard.beam for shard in shards], sizes).astype(np.int32),
-            "recall": np.repeat([shard.recall for shard in shards], sizes),
-        }
-    )
-
-
-def _pairs(left: _Shard, right: _Shard) -> Iterator[Pairs]:
-    """The linked pairs of places in two shards, each once, in blocks of a bounded size."""
-    forth, crowded_left = left.ask(right)
-    back, crowded_right = (forth, crowded_left) if left is right else right.ask(left)
-    both = np.concatenate([forth[0] * 2**32 + forth[1], back[1] * 2**32 + back[0]])
-    lefts, rights = np.divmod(sorted_distinct(both), 2**32)
-    sparse = ~crowded_left[lefts] & ~crowded_right[rights]
-    yield lefts[sparse], rights[sparse]
-
-    everyone = np.ones_like(crowded_right)
-    for rows, columns in ((crowded_left, everyone), (~crowded_left, crowded_right)):
-        rows, columns = np.flatnonzero(rows), np.flatnonzero(columns)
-        others = right.vectors[columns].T
-        for some in slices(len(rows), 64):
-            lefts, rights = np.nonzero(left.vectors[rows[some]] @ others >= left.search.threshold)
-            yield rows[some][lefts], columns[rights]
-
-
 def _unite(roots: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
     """Merge the sets of the two ends of each pair. Every element points at the root of its set."""
     while (apart := roots[lefts] != roots[rights]).any():

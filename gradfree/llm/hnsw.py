@@ -14,7 +14,7 @@ from gradfree.functions.batches import slices
 
 NO_NODE = -1
 
-_BATCH = 512
+_BATCH, _GATHERED_VALUES = 512, 2**17
 _UPPER_BEAM = 4
 # Edges to random nodes, which lead a search out of a crowd of near copies.
 _SHORTCUTS = 2
@@ -57,18 +57,20 @@ class Graph:
         self, edges: np.ndarray, queries: np.ndarray, reached: np.ndarray, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Follow the edges of the best node not yet expanded, until a beam has no such node."""
-        seen = np.zeros((len(queries), len(edges) + 1), bool)
-        seen[:, NO_NODE] = True
         beams = np.full((len(queries), width), _EMPTY)
         walking = np.arange(len(queries))
         while len(walking):
-            rows, columns = np.nonzero(~seen[walking[:, None], reached])
-            askers, nodes = walking[rows], reached[rows, columns]
-            seen[askers, nodes] = True
-            cosines = np.einsum("ij,ij->i", self.vectors.take(nodes, 0), queries.take(askers, 0))
-            found = np.full(reached.shape, _EMPTY)
-            found[rows, columns] = _entries(cosines, nodes)
-            best = np.sort(np.hstack([beams[walking], found]))[:, :width]
+            cosines = np.empty(reached.shape, np.float32)
+            at_once = _GATHERED_VALUES // (reached.shape[1] * queries.shape[1]) + 1
+            for some in slices(len(walking), at_once):
+                points = self.vectors.take(reached[some], 0)
+                np.einsum("ijk,ik->ij", points, queries[walking[some]], out=cosines[some])
+            found = np.where(reached == NO_NODE, _EMPTY, _entries(cosines, reached))
+            best = np.sort(np.hstack([beams[walking], found]))
+            # A node that is reached again sorts just before its old entry, or falls out as that
+            # did.
+            best[:, :-1][best[:, :-1] >> 1 == best[:, 1:] >> 1] = _EMPTY
+            best = np.sort(best)[:, :width]
 
             first_open = np.arange(len(best)), (best & 1).argmin(axis=1)
             chosen = best[first_open]

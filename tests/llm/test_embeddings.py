@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradfree.llm import embeddings
+from gradfree.llm import embeddings, jobs
 from gradfree.llm.embeddings import Search, near_duplicate_vectors
 from gradfree.llm.hnsw import Graph
 from gradfree.session import local_table
@@ -39,8 +39,7 @@ def test_a_graph_finds_nearest_neighbours_beside_a_crowd_of_near_copies(size):
     np.testing.assert_allclose(cosines[:, 0], exact, atol=1e-5)
 
 
-def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "_DISTANCES_PER_WAVE", 2)
+def test_links_and_components_equal_those_of_all_pairs(spark):
     random = np.random.default_rng(2)
     apart, angles = random.normal(size=(600, 16)), np.arange(8) * 0.4
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 14)))
@@ -51,7 +50,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
     useless = [None, [], [0.0] * 16, [0.0] * 16, [NAN] * 16, [NAN] * 16, [INF, 1.0], [None, 1.0]]
     others = [[1e300, 1e300], [1e-300, 1e-300], [5.0], [-5.0]]
     rows = list(enumerate(vectors.tolist() + useless + others))
-    found = search(spark, [*rows, rows[3], (None, rows[3][1])], shard_vectors=170)
+    found = search(spark, [*rows, rows[3], (None, rows[3][1])], shard_values=170 * 16)
     expected = by_brute_force(vectors) + [(m, 0, m, True) for m in range(n, n + 12)]
     expected[n + 8 : n + 10] = [(n + 8, 1, n + 8, True), (n + 9, 1, n + 8, False)]
     assert [row[:4] for row in found] == expected
@@ -69,5 +68,18 @@ def test_beams_widen_until_the_audit_passes(spark):
     assert (n_links <= true).all() and n_links.sum() >= 0.95 * true.sum() > 0
 
 
+def test_the_job_equals_brute_force_and_stores_only_links(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(3000, 64))
+    vectors = np.vstack([vectors, vectors[:40] + 0.2 * vectors[40:80]]).astype(np.float32)
+    table = local_table(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    n_stored, count = [], embeddings._count
+    monkeypatch.setattr(embeddings, "_count", lambda t: n_stored.append(t.count()) or count(t))
+    found = jobs.near_duplicate_embeddings(spark, str(tmp_path)).collect()
+    assert sorted(row[:4] for row in found) == by_brute_force(vectors.astype(float))
+    assert n_stored[0] <= 4 * 40
+
+
 def test_no_vectors_give_no_rows(spark):
     assert search(spark, []) == []
