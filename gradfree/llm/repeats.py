@@ -54,8 +54,9 @@ def repeated_spans(
 
     Earlier means in a document with a smaller id, or further up in the same one, also if the two
     overlap. Nothing matches across documents, and null, empty and shorter texts have no repeats.
-    Other columns are ignored; for null and repeated ids see ``one_per_id``. ``group_segments``
-    bounds the segments of one anchor in one task, and does not change the result.
+    A very long text is searched whole. Other columns are ignored, and an empty table gives no rows.
+    For null and repeated ids see ``one_per_id``. ``group_segments`` bounds the segments of one
+    anchor in one task, and does not change the result.
 
     Returns, for each document that has any, ``doc_id`` and ``spans``: the maximal runs of covered
     bytes in order, each with its ``start`` from 0 and its exclusive ``stop``.
@@ -91,11 +92,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """The rows with all their columns, and their ``text`` without the :func:`repeated_spans`.
 
     A span can end within a character. To leave valid text, a character goes with its first byte.
-    Null texts and rows without an id stay as they are. Rows that share an id are taken to be
-    copies, and lose the same spans.
+    Null texts and rows without an id stay as they are. Of rows that share an id, those with the
+    text that stands for it lose its spans, and any other stays as it is.
     """
     found = spare_name("repeats")
-    spans = repeated_spans(docs, min_bytes).select(F.struct("*").alias(found))
+    digest = F.xxhash64("text")
+    digests = one_per_id(docs, "doc_id", "text").select("doc_id", digest.alias("digest"))
+    spans = repeated_spans(docs, min_bytes).join(digests, "doc_id")
+    same = [F.col("doc_id") == F.col(found)["doc_id"], digest == F.col(found)["digest"]]
     content = F.col("text").cast("binary")
 
     def character_start(offset: Column) -> Column:
@@ -109,7 +113,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
         lambda span: F.struct(*(character_start(span[at]).alias(at) for at in ("start", "stop"))),
     )
     return (
-        docs.join(spans, F.col("doc_id") == F.col(found)["doc_id"], "left")
+        docs.join(spans.select(F.struct("*").alias(found)), same, "left")
         .withColumn(found, whole)
         .withColumn("text", without_spans(content, F.col(found)).cast("string"))
         .drop(found)

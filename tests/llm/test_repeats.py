@@ -73,6 +73,12 @@ def test_what_is_left_is_valid_text_with_all_other_columns(spark):
     assert texts == ["abcd", "abcdé éwxyz", "12", "12", "3ĩ4", "", None]
 
 
+def test_another_text_with_the_same_id_loses_nothing(spark):
+    rows = [(1, "z" + prose(1, 60)), (2, "z" + prose(1, 60)), (2, "a short text of its own")]
+    left = remove_repeats(documents(spark, rows)).collect()
+    assert sorted(row[:2] for row in left) == [rows[0], (2, ""), rows[2]]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
