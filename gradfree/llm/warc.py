@@ -2,7 +2,7 @@
 
 Archives come as rows of ``path`` and ``content``, as Spark's ``binaryFile`` source gives them. A
 task holds one archive at a time, which is 100 MB by custom. To find repeated payloads, only the
-digests of the records are shuffled.
+digests of the records are shuffled; the task that writes a file looks its revisits up.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,8 +24,8 @@ from pyspark.sql.types import StructType
 from gradfree.functions.batches import Batches, map_batches
 from gradfree.llm.arc import DESCRIPTION_SCHEME, ArcFile, ArcRecord, unpack
 from gradfree.llm.joins import join_summaries
-from gradfree.llm.workspace import stored, workspace
-from gradfree.sources.files import OwnFolder
+from gradfree.llm.workspace import open_file_system, stored, workspace
+from gradfree.sources.files import OwnFolder, qualified
 
 # Fixed by the WARC standard: the first line of a record, and the profile of a repeated payload.
 _VERSION_LINE = "WARC/1.1"
@@ -63,13 +62,14 @@ def convert_arc_files(
 
     Names and identifiers depend only on the input, and a file appears whole, so a task that is run
     again does no harm. Rows with equal path and content are one archive, a null path is empty, and
-    null content has no records. Damaged stretches are skipped and reported.
+    null content has no records. Damaged stretches are skipped and reported. An empty table gives an
+    empty folder and no rows.
 
     Returns for each archive its ``path``, ``warc_path``, ``n_records``, ``n_revisits``,
     ``unreadable_bytes`` and whether it was ``unpacked_whole``.
     """
     spark = archives.sparkSession
-    folder = OwnFolder(spark, output_dir).path
+    folder = qualified(spark, OwnFolder(spark, output_dir).path)
     path = F.coalesce("path", F.lit(""))
     archives = archives.select(
         path.alias("path"), "content", F.xxhash64(path, "content").alias("archive")
@@ -81,13 +81,14 @@ def convert_arc_files(
             yield archive | _describe(record.offset, headers, record.block)
 
     def write(archive: dict) -> Iterator[dict]:
-        yield _write_warc_file(archive, folder, compress_level)
+        yield _write_warc_file(archive | revisits.get(archive["archive"]), folder, compress_level)
 
     with workspace(spark, "archives") as space:
         records = space.store(_map_archives(archives, describe, _RECORDS + ", archive bigint"))
-        revisits = _revisits(records, precedence, min_revisit_bytes)
-        marked = archives.join(space.store(revisits), "archive", "left")
-        return stored(_map_archives(marked, write, _REPORTS).distinct(), "warc-files")
+        n_archives = records.agg(F.approx_count_distinct("archive")).first()[0]
+        by_archive = _revisits(records, precedence, min_revisit_bytes)
+        revisits = space.lookup(by_archive, "archive", n_archives)
+        return stored(_map_archives(archives, write, _REPORTS).distinct(), "warc-files")
 
 
 def load_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,13 +152,13 @@ def _revisits(records: DataFrame, precedence: Column | None, min_bytes: int) ->
 
 
 def _write_warc_file(archive: dict, folder: str, compress_level: int) -> dict:
-    originals = {revisit["offset"]: revisit["original"] for revisit in archive["revisits"] or ()}
+    originals = {revisit["offset"]: revisit["original"] for revisit in archive.get("revisits", ())}
     stem = re.sub(r"(\.arc)?(\.gz)?$", "", archive["path"].rpartition("/")[2])
     unique = f"{archive['archive'] % 2**64:016x}.warc.gz"
     name = "-".join([*re.findall("[A-Za-z0-9]+", stem[-200:]), unique])
     source, n_records = ArcFile(archive["content"]), 0
 
-    file_system, directory = FileSystem.from_uri(folder)
+    file_system, directory = open_file_system(folder)
     draft = f"{directory}/.{uuid.uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None) as stream:
         for n_records, record in enumerate(source, 1):

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import os
 
 import pytest
 from pyspark.errors import PythonException
@@ -107,6 +108,12 @@ def test_archives_make_the_round_trip(spark, tmp_path):
         read_warc_records(archives(spark, [("altered", altered)])).collect()
 
 
+def test_a_relative_folder_is_the_one_that_spark_means(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "out 100%")
+    (report,) = convert_arc_files(archives(spark, [("a.arc", description(1))]), folder).collect()
+    assert [f"file:{file}" for file in (tmp_path / "out 100%").iterdir()] == [report.warc_path]
+
+
 def test_no_archives_give_no_files_and_no_folder_is_used_twice(spark, tmp_path):
     assert convert_arc_files(archives(spark, []), str(tmp_path / "out")).collect() == []
     assert read_warc_records(load_archives(spark, str(tmp_path / "out"))).collect() == []
