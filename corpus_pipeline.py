@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
-tables. All but the last return documents with the columns that they were given.
+tables. All but the last return documents with the columns that they were given, whatever their
+names. Every stage turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -19,19 +20,32 @@ from gradfree.llm.workspace import stored, workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the table ``labels``, finds toxic."""
+    """Drop the documents that a classifier, fitted to the table ``labels``, finds toxic.
+
+    Null and empty texts stay, and a very long one goes only if one of its passages is toxic. Only
+    the text counts, so repeated rows stay or go together, and an id may be null or shared.
+    """
     score = spare_name("toxicity")
     scored = jobs.production_toxicity(spark, sf_dir, docs).transform(docs, score)
     return scored.where(F.col(score) < jobs.TOXIC_FROM).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their 5-word shingles."""
+    """Keep the first of each group of documents that share 80% of their 5-word shingles.
+
+    Texts are compared whole, however long, and of equal ones the smallest id stays. Null and blank
+    texts stay, as do rows without an id. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeats of 100 bytes or more, and drop the documents that this leaves empty."""
+    """Cut out repeats of 100 bytes or more, and drop the documents that this leaves empty.
+
+    The first occurrence, by id and then by place, stays, also within one very long text. Texts that
+    were null or empty stay, as do rows without an id. Repeated rows do not count as repeats of each
+    other, and lose the same passages.
+    """
     was_empty = spare_name("was_empty")
     cut = remove_repeats(docs.withColumn(was_empty, F.zeroifnull(F.octet_length("text")) == 0))
     cut = cut.where(F.col(was_empty) | (F.col("text") != ""))
@@ -42,12 +56,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that every source has its share of the words."""
+    """Repeat or leave out documents, so that every source has its share of the words.
+
+    A null source is a source, and a null or empty text a document without words. Rows that are
+    equal in id, source and text are one document. A very long text is taken whole or not at all.
+    """
     return mix_sources(docs, **jobs.MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with their ids, in training sequences."""
+    """Tokenize the documents and place their pieces, with their ids, in training sequences.
+
+    Every row is packed, also one with a null or repeated id; copies go to different sequences where
+    they can. A null or empty text is the end id alone, and a very long one fills several sequences.
+    """
     return pack_documents(docs, jobs.production_packing())
 
 

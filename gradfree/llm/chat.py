@@ -34,7 +34,8 @@ def format_conversations(
     role and text. A null role or text is empty, the rows without a ``conv_id`` are one
     conversation, and other columns are ignored. A conversation of more than about ``part_chars``
     characters is cut between turns into parts, each with a row of its own, so that no task has to
-    hold all of it. Laid end to end, the parts are exactly the uncut text.
+    hold all of it. Laid end to end, the parts are exactly the uncut text. An empty table gives no
+    rows.
 
     Returns ``conv_id``, ``part`` (null for a whole conversation, else ascending from 0), ``text``,
     ``loss_spans`` (the ``start``, from 0, and the ``length`` in code points of each text of

@@ -34,7 +34,9 @@ def plan_mixture(
     ``max_copies`` times its own words; what it cannot take goes to the others by weight. A null
     source is a source like any other, last in order of name. A source that a mapping of weights
     leaves out weighs nothing. A null or blank text has no words, but is drawn like the others.
-    Rows that are equal in id, source and text are one document, also if any of these is null.
+    Rows that are equal in id, source and text are one document, also if any of these is null. A
+    very long text is counted whole and taken whole or not at all. Other columns are ignored, and an
+    empty table gives no rows.
 
     Returns for each document ``doc_id``, ``source``, ``text_hash``, its ``size`` in words, its
     source's ``source_size`` and ``target``, and the ``copies`` to take.

@@ -18,7 +18,8 @@ def assign_shards(docs: DataFrame, n_shards: int, size: str | None = None) -> Da
     A document goes to the shard that holds its middle byte, so no shard misses its target by more
     than the largest document; a shard stays empty if one document covers it. A document weighs the
     UTF-8 bytes of its ``text`` (none for a null) and one for a separator, or else what the column
-    ``size`` says, at least 1. Every row is placed: null ids come first, and equal ids by size.
+    ``size`` says, at least 1. Every row is placed: null ids come first, and equal ids by size. A
+    very long text is never cut, and an empty table gives no rows.
 
     Returns the rows with ``size``, ``shard`` and ``slot``, the place in the shard from 0. These
     replace columns of the same names.

@@ -1,9 +1,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from gradfree.llm import jobs
 from gradfree.llm.mixing import mix_sources, plan_mixture
 from tests.llm.support import documents, prose, split_words
+from tests.support import read_rows
 
 
 def test_targets_are_capped_and_met_within_one_document(spark):
@@ -40,6 +43,36 @@ def test_each_document_is_emitted_its_due_rounded_and_reruns_agree(spark):
     assert Counter(mix_sources(docs.repartition(3), {"up": 5, "down": 1}, 0.5).collect()) == found
 
 
+def test_the_job_takes_a_copy_for_each_integer_that_the_prefix_sums_cross(spark, small_tables):
+    mixture = jobs.source_mixture(spark, small_tables)
+    rows = mixture.withColumn("offset", F.pmod(F.xxhash64(F.lit(0), "source"), 2**24)).collect()
+    given = {row["doc_id"]: row for row in read_rows(small_tables, "documents")}
+    sizes, totals = {n: len(split_words(row["text"])) for n, row in given.items()}, Counter()
+    for n, row in given.items():
+        totals[row["source"]] += sizes[n]
+    weights, targets = dict(zip(sorted(totals), [3, 1, 2] * len(totals))), {}
+    for source in sorted(totals, key=lambda source: totals[source] / weights[source]):
+        share = weights[source] / sum(weights[other] for other in totals if other not in targets)
+        left = 1.5 * totals.total() - sum(targets.values())
+        targets[source] = min(share * left, 2 * totals[source])
+
+    assert sorted(row.doc_id for row in rows) == sorted(given)
+    reached = {row.source: row.offset / 2**24 for row in rows}
+    for row in sorted(rows, key=lambda row: (sizes[row.doc_id], row.doc_id)):
+        before = reached[row.source]
+        reached[row.source] += targets[row.source] / totals[row.source]
+        assert (row.size, row.source_size) == (sizes[row.doc_id], totals[row.source])
+        assert row.target == pytest.approx(targets[row.source])
+        assert row.taken == row.size * (int(reached[row.source]) - int(before))
+
+
+def test_a_very_long_text_is_counted_and_taken_whole(spark):
+    rows = [(1, prose(1, 200_000)), (2, "two words")]
+    assert plan_mixture(documents(spark, rows), [1]).first().source_size == 200_002
+    mixed = mix_sources(documents(spark, rows), [1], budget=2)
+    assert sorted(row[:2] for row in mixed.collect()) == sorted(rows * 2)
+
+
 def test_no_documents_give_no_rows(spark):
     assert mix_sources(documents(spark, []), [1]).collect() == []
     with pytest.raises(ValueError, match="below 0"):

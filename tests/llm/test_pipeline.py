@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from gradfree.session import local_table
 from tests.llm.support import documents, edited, prose
@@ -42,3 +44,36 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, m
     copies = Counter(row.doc_id for row in inputs[-1])
     assert {copies[n] for n in cut if n % 2 == 0} == {2} and 1 in copies.values()
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == copies
+
+
+@pytest.fixture
+def labels_dir(spark, tmp_path):
+    labels = local_table(spark, [(n, int(n < 10)) for n in range(40)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    return str(tmp_path)
+
+
+def test_every_stage_has_a_defined_result_for_odd_rows(spark, labels_dir):
+    plain = [(n, prose(n, 20) + " grobnik" * (n < 10), "a") for n in range(40)]
+    odd = [(None, None, None), (None, prose(50, 30), "a"), (51, None, "a"), (52, "", None)]
+    odd += [(53, prose(53, 60_000), "a"), (54, "one text", "a"), (54, "another text", "a")]
+    twice, tied = (55, prose(55, 40), "a"), (56, prose(55, 40), "a")
+    docs, results = documents(spark, [*plain, *odd, twice, twice, tied]), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, labels_dir).checkpoint()
+        results.append(docs.collect())
+
+    clean, distinct, cut, mixed = (Counter(row[:3] for row in rows) for rows in results[:-1])
+    assert clean == Counter([*plain[10:], *odd, twice, twice, tied])
+    assert distinct == cut == clean - Counter([tied])
+    assert mixed.keys() == {row for row in cut if row[2]} and set(mixed.values()) == {1, 2}
+    assert all(row.content == "mine" for rows in results[:-1] for row in rows)
+    packed = Counter(piece.doc_id for piece in results[-1] if piece.start == 0)
+    assert packed == Counter(row[0] for row in mixed.elements())
+
+
+def test_every_stage_turns_an_empty_table_into_one(spark, labels_dir):
+    docs = documents(spark, [])
+    results = [stage(spark, docs, labels_dir) for _, stage in corpus_pipeline.STAGES]
+    assert [result.count() for result in results] == [0] * 5
+    assert [result.dtypes for result in results[:-1]] == [docs.dtypes] * 4
