@@ -131,7 +131,9 @@ def open_pool(
     return _narrowed(segments, space.lookup(roster, "segment", segments.count()), weigh, space)
 
 
-def fill_windows(pool: DataFrame, items: DataFrame, bidding: Bidding, space: Workspace) -> DataFrame:
+def fill_windows(
+    pool: DataFrame, items: DataFrame, bidding: Bidding, space: Workspace
+) -> DataFrame:
     """Give out all tokens of the unused items, for which the seeds must have room.
 
     The pool is that of :func:`open_pool`, and is used up. Returns each stretch with
@@ -150,7 +152,8 @@ def fill_windows(pool: DataFrame, items: DataFrame, bidding: Bidding, space: Wor
             spent, pool = pool, _narrowed(pool.drop(*_SIDES), roster, _stored_postings, space)
             space.release(spent)
         if 2 * load <= bidding.shard_load:
-            grants.append(space.store(map_batches(pool.coalesce(1), partial(_play_out, now), GRANTS)))
+            last_rounds = map_batches(pool.coalesce(1), partial(_play_out, now), GRANTS)
+            grants.append(space.store(last_rounds))
             break
         n_tasks = max(spark.sparkContext.defaultParallelism, load * 9 // 8 // bidding.shard_load)
         shards = pool.select("unused", "unused_postings").coalesce(n_tasks)
@@ -234,7 +237,8 @@ def _search(now: _Round, pool: SharedTable, batches: Batches) -> Batches:
     for unused in _Side.gathered(batches, "unused", now.bidding.shard_load):
         shard = Shard(unused.segments)
         unused.segments.clear()
-        for seeds in _Side.gathered(pool.batches(["seeds", "seeds_postings"], 8), "seeds", _QUERY_LOAD):
+        passing = pool.batches(["seeds", "seeds_postings"], n_rows=8)
+        for seeds in _Side.gathered(passing, "seeds", _QUERY_LOAD):
             yield from _rankings(now, shard, unused.members, seeds)
         del shard
 
@@ -295,8 +299,8 @@ def _granted(bids: DataFrame, items: DataFrame, now: _Round) -> DataFrame:
         .join(items.select("row_id", "tokens", "families"), "row_id")
         .where((F.col("place") == 1) | (F.col("wanted") <= F.col("tokens")))
     )
-    taken_before = F.sum("tokens").over(Window.partitionBy("seed").orderBy("rank")) - F.col("tokens")
-    length = F.least("tokens", F.col("room") - taken_before).alias("length")
+    taken = F.sum("tokens").over(Window.partitionBy("seed").orderBy("rank")) - F.col("tokens")
+    length = F.least("tokens", F.col("room") - taken).alias("length")
     number = F.lit(now.number).cast("long").alias("round")
     return offers.select("seed", "row_id", number, "rank", length, "families").where("length > 0")
 
@@ -354,7 +358,8 @@ def _trade(bids: list[dict], seeds: dict, unused: dict, now: _Round) -> list[dic
             seeds[seed]["tokens"] -= length
             seeds[seed]["families"] += unused[row_id]["families"]
             unused[row_id]["tokens"] -= length
-            granted.append(dict(seed=seed, row_id=row_id, round=now.number, rank=rank, length=length))
+            bid = {"seed": seed, "row_id": row_id, "round": now.number, "rank": rank}
+            granted.append(bid | {"length": length})
     n_won = Counter(grant["seed"] for grant in granted)
     for seed, member in seeds.items():
         if now.admits(seed) and n_won[seed] < now.too_few:

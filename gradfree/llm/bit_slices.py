@@ -61,8 +61,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
 
     A score is the inner product, in which entries that a shorter vector lacks count as 0. Equal
     scores go to the smaller id, and rows with the query's own id are passed over. Queries take part
-    as the rows of an index do; for repeated ids see ``one_per_id``. With fewer than ``k`` other rows
-    a query gets them all, so an empty index gives no rows.
+    as the rows of an index do; for repeated ids see ``one_per_id``. With fewer than ``k`` other
+    rows a query gets them all, so an empty index gives no rows.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
@@ -198,7 +198,7 @@ def _search(queries: SharedTable, k: int, index: Batches) -> Batches:
         for block in queries.batches(["query_id", "vector"], 1024):
             vectors, weights = block["vector"], np.zeros((len(block), len(minima)), np.int64)
             lengths = np.minimum(vectors.value_lengths().to_numpy(), len(minima))
-            entries = vectors.values.to_numpy()[ragged_range(vectors.offsets.to_numpy()[:-1], lengths)]
-            weights[np.arange(len(minima)) < lengths[:, None]] = entries
+            entries = ragged_range(vectors.offsets.to_numpy()[:-1], lengths)
+            weights[np.arange(len(minima)) < lengths[:, None]] = vectors.values.to_numpy()[entries]
             found = np.hstack(list(shard.top_rows(block["query_id"].to_numpy(), weights, k)))
             yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])

@@ -106,7 +106,8 @@ class Shard:
         best = np.zeros((len(queries), depth), np.int64)
         for is_first in (True, False):
             for number, block in enumerate(self._blocks):
-                due, hopeful = (likeliest == number) == is_first, ceilings[number] >= best[:, 0] >> 32
+                due = (likeliest == number) == is_first
+                hopeful = ceilings[number] >= best[:, 0] >> 32
                 self.blocks_skipped += np.count_nonzero(due & ~hopeful)
                 tiles = _tiles(due & hopeful, queries)
                 long_lists = block.long_lists(self._room) if tiles else None

@@ -177,7 +177,7 @@ def _indexed(first_row: int, vocabulary: Vocabulary) -> Postings:
 
 
 def _numbered(outline: DataFrame, window: int, n_seeds: int) -> DataFrame:
-    """Each document's ``row_id``, whether it ``is_seed``, and the ``first_whole`` of its windows."""
+    """Each document's ``row_id``, whether it ``is_seed``, and its ``first_whole`` window."""
     amounts = {"row_id": F.lit(1), "first_whole": F.floor(F.col("doc_tokens") / window)}
     order = ["is_whole", "n_terms", "doc_id", "digest", "address"]
     outline = outline.drop("n_words", "n_entries").withColumn("is_whole", F.col("rest") == 0)

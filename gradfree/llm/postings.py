@@ -51,8 +51,10 @@ class Postings:
     values: np.ndarray
 
     @classmethod
-    def of(cls, first_row: int, places: np.ndarray, lengths: np.ndarray, terms: np.ndarray) -> Postings:
-        """Index consecutive texts of these ``lengths``, whose words have ``places`` in the terms."""
+    def of(
+        cls, first_row: int, places: np.ndarray, lengths: np.ndarray, terms: np.ndarray
+    ) -> Postings:
+        """Index texts of these ``lengths``, whose words have these ``places`` in the terms."""
         pairs = np.sort(places << 32 | np.arange(len(lengths)).repeat(lengths))
         bounds = run_bounds(pairs)
         pairs, rows = pairs[bounds[:-1]], first_row + np.arange(len(lengths))
@@ -138,7 +140,8 @@ def count_holders(segments: DataFrame, n_entries: int, longest_query: int) -> Da
         parts = chunk["entries"].to_pylist()
         entries = np.frombuffer(b"".join(parts), _ENTRY)
         places, _ = pd.factorize(entries["term"].copy())
-        totals = np.bincount(places, entries["holders"]) * (np.bincount(places, entries["asked"]) > 0)
+        totals = np.bincount(places, entries["holders"])
+        totals *= np.bincount(places, entries["asked"]) > 0
         bounds = bounds_of([len(part) // _ENTRY.itemsize for part in parts])
         answers = np.split(totals.astype(np.int64).take(places), bounds[1:-1])
         return chunk.set_column(2, "entries", pa.array([pack_arrays([each]) for each in answers]))

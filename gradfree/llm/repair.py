@@ -61,15 +61,15 @@ def plan_repairs(
 ) -> DataFrame:
     """The cheapest edits that make conversations (``conv_id``, ``turn``, ``role``, ``text``) legal.
 
-    By the initials of its roles, a legal conversation is empty, or has perhaps a system row and then
-    one or more pairs of user and assistant. Rows go by turn, nulls first, and then by role and text.
-    A row's ``fault`` is the first of ``blank`` (only ASCII white space), ``duplicate`` (its role and
-    text came earlier) and ``truncated`` (it does not end in one of ``.!?``). The first two have to
-    be deleted. Of equally cheap scripts, the alphabetically first is taken.
+    By the initials of its roles, a legal conversation is empty, or has perhaps a system row and
+    then one or more pairs of user and assistant. Rows go by turn, nulls first, and then by role and
+    text. A row's ``fault`` is the first of ``blank`` (only ASCII white space), ``duplicate`` (its
+    role and text came earlier) and ``truncated`` (it does not end in one of ``.!?``). The first two
+    have to be deleted. Of equally cheap scripts, the alphabetically first is taken.
 
     A null role or text is empty, and the rows without an id are one conversation. A text of any
-    length is kept whole. Other columns are ignored, and an empty table gives no rows. A conversation
-    is spilled after each ``block_chars``, which does not change the result.
+    length is kept whole. Other columns are ignored, and an empty table gives no rows. A
+    conversation is spilled after each ``block_chars``, which does not change the result.
 
     Returns for each edit ``conv_id``, its ``step`` from 0, the ``edit`` (``K`` for keep, ``R`` for
     rerole, ``D`` for delete, ``I`` for the insertion of an empty row), its ``cost``, the row's
@@ -90,9 +90,9 @@ def audit_repairs(
     """The edits of :func:`plan_repairs`, summed up for each conversation as they stream by.
 
     Returns ``conv_id``, the ``gaps`` (numbers missing between its turns), how many rows are
-    ``blank``, ``duplicate`` and ``truncated``, the ``illegal`` pairs of adjacent roles, the ``cost``,
-    the edits as one ``audit`` string, and ``repaired_sha256``: the digest of the repaired rows as
-    ``role:text``, joined by line feeds.
+    ``blank``, ``duplicate`` and ``truncated``, the ``illegal`` pairs of adjacent roles, the
+    ``cost``, the edits as one ``audit`` string, and ``repaired_sha256``: the digest of the repaired
+    rows as ``role:text``, joined by line feeds.
     """
     return _map_conversations(turns, costs, block_chars, _audited, _AUDITS)
 
@@ -174,7 +174,7 @@ class _Spill:
 
 
 def _steps(costs: Costs, block_chars: int, prefix: str, rows: Iterable[tuple]) -> Iterator[_Step]:
-    """The edits for the rows of one conversation: forwards, back along the pointers, and forwards."""
+    """The edits for one conversation: forwards, back along the pointers, and forwards again."""
     spill = _Spill(prefix)
     try:
         front, held, pointers, n_chars = turn_edits.FIRST_FRONT, [], bytearray(), 0

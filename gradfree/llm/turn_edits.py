@@ -1,9 +1,9 @@
 """The cheapest edits that give a conversation a legal order of roles, found one row at a time.
 
-By the initials of its roles, a legal conversation is ``(s?(ua)+)?``. A dynamic programme follows the
-four states of that pattern. Between two rows it needs only its *front*: the states that can still
-win, with their costs above the least, in the order of the edit scripts that lead to them. Each row
-leaves four bytes of backpointers, from which the script is read backwards at the end.
+By the initials of its roles, a legal conversation is ``(s?(ua)+)?``. A dynamic programme follows
+the four states of that pattern. Between two rows it needs only its *front*: the states that can
+still win, with their costs above the least, in the order of the edit scripts that lead to them.
+Each row leaves four bytes of backpointers, from which the script is read backwards at the end.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ def advance(front: Front, initial: str, fault: str | None, costs: Costs) -> tupl
     pointers = bytearray(len(STATES))
     for reached, (_, _, move, state) in best.items():
         pointers[reached] = MOVES.index(move) * len(STATES) + state
-    # Two inserts and a delete let the cheapest state go on as any other would. Forgetting the states
-    # that are further behind leaves few different fronts, so most steps come from the cache.
+    # Two inserts and a delete let the cheapest state go on as any other would. Forgetting the
+    # states that are further behind leaves few different fronts, so most steps come from the cache.
     least, slack = min(best.values())[0], 2 * costs.insert + costs.delete
     in_order = sorted(best, key=lambda reached: best[reached][1:])
     behind = ((reached, best[reached][0] - least) for reached in in_order)

@@ -98,7 +98,7 @@ def fit_whitening(rows: DataFrame, n_components: int) -> Whitening:
     widths = _usable(rows).groupBy(F.size("vector").alias("width")).count()
     width, _ = widths.orderBy(F.desc("count"), "width").first() or (0, 0)
     if width > MAX_WIDTH:
-        raise ValueError(f"most vectors have {width} entries, but at most {MAX_WIDTH} are supported")
+        raise ValueError(f"most vectors have {width} entries, but the limit is {MAX_WIDTH}")
     schema = "cell bigint, shift bigint, total decimal(28, 0)"
     partial = map_batches(_usable(rows.select("vector"), width), _exact_products, schema)
     totals = partial.groupBy("cell", "shift").sum("total").toArrow()
@@ -162,7 +162,8 @@ def _exact_products(batches: Batches) -> Batches:
                 digits[-1:] = digits[-1] & 2**_DIGIT_BITS - 1, digits[-1] >> _DIGIT_BITS
             digits = [digit.astype(np.float64) for digit in digits]
             for (low, one), (high, other) in product(enumerate(digits), repeat=2):
-                totals[(low + high) * _DIGIT_BITS] += (one.T @ other).astype(np.int64).astype(object)
+                products = (one.T @ other).astype(np.int64)
+                totals[(low + high) * _DIGIT_BITS] += products.astype(object)
     for shift, total in totals.items():
         cells = np.flatnonzero(np.triu(np.ones(total.shape, bool)))
         values = pa.array(total.take(cells).tolist(), pa.decimal128(28, 0))

@@ -93,7 +93,8 @@ class Vocabulary:
 
     def __init__(self, chunks: Iterable[Sequence[bytes]]):
         chunks = [Words.of(texts, AS_WRITTEN) for texts in chunks]
-        numbers, _ = pd.factorize(np.concatenate([words.hashes for words in chunks]), size_hint=2**17)
+        hashes = np.concatenate([words.hashes for words in chunks])
+        numbers, _ = pd.factorize(hashes, size_hint=len(hashes) // 8)
         cuts = bounds_of([len(words.starts) for words in chunks])[1:-1]
         are_new = np.split(run_starts(np.maximum.accumulate(numbers)), cuts)
         self.parts = [words.as_texts(np.flatnonzero(new)) for words, new in zip(chunks, are_new)]
@@ -107,7 +108,8 @@ class Vocabulary:
         starts = bounds_of(counts)
         for numbers, bounds in self._texts:
             own = counts.take(numbers)
-            yield values.take(ragged_range(starts.take(numbers), own)), np.diff(bounds_of(own)[bounds])
+            stream = values.take(ragged_range(starts.take(numbers), own))
+            yield stream, np.diff(bounds_of(own)[bounds])
 
 
 class HashIndex:

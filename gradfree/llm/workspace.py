@@ -105,7 +105,7 @@ class Workspace:
         return SharedTable(qualified(table.sparkSession, self._tables[table].path))
 
     def lookup(self, rows: DataFrame, key: str, n_keys: int) -> Lookup:
-        """Store rows, of which there are about ``n_keys``, for tasks to find by their unique key."""
+        """Store about ``n_keys`` rows, for tasks to find by their unique key."""
         spark, path = rows.sparkSession, f"{self._folder.path}/{uuid.uuid4().hex}"
         n_buckets = n_keys // _KEYS_PER_BUCKET | 1
         dealt = rows.withColumn("bucket", F.pmod(key, F.lit(n_buckets)).cast("int"))

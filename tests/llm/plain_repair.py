@@ -26,7 +26,8 @@ def cheapest(rows, rerole=1, delete=2, insert=5, truncated=5):
     def with_inserts(best):
         for _ in range(3):
             for last, initial in [(a, b) for a in FOLLOWERS for b in FOLLOWERS[a] if b in ROLES]:
-                best[last] = min(best[last], before(best[initial], insert, "I", ROLES[initial] + ":"))
+                inserted = before(best[initial], insert, "I", ROLES[initial] + ":")
+                best[last] = min(best[last], inserted)
         return best
 
     def before(rest, cost, edit, *lines):
@@ -56,4 +57,5 @@ def audit(rows, costs=()):
     illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in pairwise(rows))
     cost, script, lines = cheapest(rows, *costs)
     counts = map(faults.count, ["blank", "duplicate", "truncated"])
-    return gaps, *counts, illegal, cost, script, hashlib.sha256("\n".join(lines).encode()).hexdigest()
+    digest = hashlib.sha256("\n".join(lines).encode()).hexdigest()
+    return gaps, *counts, illegal, cost, script, digest

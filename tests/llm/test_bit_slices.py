@@ -21,13 +21,14 @@ def by_brute_force(rows, queries, k):
 
 def assert_shard_is_exact(vectors, queries, k):
     ids = np.random.default_rng(0).permutation(len(vectors))
-    found = np.hstack(list(SlicedShard.of(ids, vectors).top_rows(np.arange(len(queries)), queries, k)))
+    shard = SlicedShard.of(ids, vectors)
+    found = np.hstack(list(shard.top_rows(np.arange(len(queries)), queries, k)))
     expected = by_brute_force(list(zip(ids, vectors.tolist())), enumerate(queries.tolist()), k)
     assert sorted(found.T.tolist()) == sorted([query, n, score] for query, _, n, score in expected)
 
 
 @settings(derandomize=True, database=None, deadline=None, max_examples=200)
-@given(st.integers(1, 140), st.integers(0, 6), st.integers(0, 29), st.integers(0, 29), st.integers(1, 12))
+@given(st.integers(1, 140), st.integers(0, 6), *[st.integers(0, 29)] * 2, st.integers(1, 12))
 def test_a_shard_finds_the_exact_top_rows(n_rows, width, row_bits, query_bits, k):
     random = np.random.default_rng(n_rows)
     vectors = random.integers(1 - 2**row_bits, 2**row_bits, (n_rows, width))

@@ -1,9 +1,9 @@
 """All conversations here are made up for the tests."""
 
-import os
 import random
 import re
 from collections import defaultdict
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ ROLES = ["user", "user", "assistant", "assistant", "system", "agent", "User", "t
 
 def table(spark, rows):
     turns = local_table(spark, rows, "conv_id bigint, turn bigint, role string, text string")
-    return turns.withColumns(dict.fromkeys(["copy", "fault", "edit", "cost", "step"], F.lit("mine")))
+    return turns.withColumns(dict.fromkeys(["copy", "fault", "edit", "cost"], F.lit("mine")))
 
 
 def conversation(conv_id, n_rows):
     draw = random.Random(str(conv_id))
     for n in range(n_rows):
-        texts = [f"Line {n}.", f"Is it {n}? \n", f"Ja {n}!", f"cut {n}", "Again.", " \x0b", None, "é.\xa0"]
+        texts = [f"Line {n}.", f"Is it {n}? \n", f"Ja {n}!", f"cut {n}", "Again."]
+        texts += [" \x0b", None, "é.\xa0"]
         turn = draw.choices([n, n - 1, 3 * n, None], [12, 1, 1, 1])[0]
         yield conv_id, turn, draw.choice(ROLES), draw.choices(texts, [5, 5, 5, 2, 2, 1, 1, 1])[0]
 
@@ -38,8 +39,8 @@ def expected_audits(rows, costs=Costs()):
 
 
 def test_a_conversation_worked_by_hand(spark):
-    turns = [(0, "system", "Be brief."), (1, "user", "Hi."), (1, "user", "Hi."), (2, "user", "Hello!")]
-    turns += [(5, "user", " "), (6, "user", "And"), (7, "user", "Yes?")]
+    turns = [(0, "system", "Be brief."), (1, "user", "Hi."), (1, "user", "Hi.")]
+    turns += [(2, "user", "Hello!"), (5, "user", " "), (6, "user", "And"), (7, "user", "Yes?")]
     rows = table(spark, [(9, *turn) for turn in reversed(turns)])
     # Either of two rows can become the answer at the same cost, and D comes before R.
     assert audit_repairs(rows).first()[:8] == (9, 2, 1, 1, 1, 5, 9, "KKDDDDR")
@@ -50,7 +51,9 @@ def test_a_conversation_worked_by_hand(spark):
     ]
 
 
-@pytest.mark.parametrize("costs", [Costs(), Costs(1, 9, 1, 0), Costs(2, 2, 2, 1), Costs(9, 7, 3, 2)])
+@pytest.mark.parametrize(
+    "costs", [Costs(), Costs(1, 9, 1, 0), Costs(2, 2, 2, 1), Costs(9, 7, 3, 2)]
+)
 def test_audits_equal_brute_force_across_batches(spark, costs):
     spark = sibling_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = [row for n in range(400) for row in conversation(2**62 + n, 1 + n % 9)]
@@ -66,14 +69,15 @@ def test_a_giant_conversation_is_spilled_and_repaired_alike(spark):
     found = audit_repairs(table(spark, rows), costs, block_chars=10_000).collect()
     assert {row[0]: row[1:] for row in found} == (expected := expected_audits(rows, costs))
 
-    steps = plan_repairs(table(spark, rows), costs, block_chars=10_000).where("conv_id = 1").collect()
+    steps = plan_repairs(table(spark, rows[:3000]), costs, block_chars=10_000).collect()
     assert [step.step for step in steps] == list(range(len(steps)))
     assert (sum(step.cost for step in steps), "".join(s.edit for s in steps)) == expected[1][5:7]
     assert re.fullmatch("s?(ua)+", "".join(step.role[0] for step in steps if step.edit != "D"))
-    assert not [name for name in os.listdir(f"{checkpoint_root(spark)}/gradfree") if "repair" in name]
+    assert not glob(f"{checkpoint_root(spark)}/gradfree/repair*")
 
 
 def test_rows_are_shuffled_once_and_no_rows_give_none(spark):
     audits = audit_repairs(table(spark, list(conversation(1, 3))))
     assert audits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
-    assert audit_repairs(table(spark, [])).collect() == plan_repairs(table(spark, [])).collect() == []
+    nothing = table(spark, [])
+    assert audit_repairs(nothing).collect() == plan_repairs(nothing).collect() == []

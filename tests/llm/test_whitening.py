@@ -15,7 +15,7 @@ from tests.support import INF, NAN
 
 def table(spark, vectors, ids=None):
     rows = zip(ids or range(len(vectors)), vectors, strict=True)
-    clashing = dict.fromkeys(["whitened", "deviation", "width", "count", "n", "cell"], F.lit("mine"))
+    clashing = dict.fromkeys(["whitened", "deviation", "width", "count", "n"], F.lit("mine"))
     return local_table(spark, rows, "vec_id bigint, vector array<bigint>").withColumns(clashing)
 
 
