@@ -21,12 +21,12 @@ from gradfree.llm.postings import Postings
 NO_SCORE = -1
 
 # While a shard is built, a posting is one integer. These are the lowest bits of its parts.
-_COLUMN, _TERM, _BLOCK = 16, 28, 54
+_COLUMN, _TERM, _BLOCK = 16, 29, 55
 BLOCK_DOCUMENTS = 2 ** (_TERM - _COLUMN)
 
 # A term that this share of a block's documents have is spelled out as a row of weights, which is
 # added sooner than its postings are followed.
-_LONG_LIST_SHARE, _MOST_LONG_LISTS, _ROWS_AT_ONCE = 1 / 32, 4096, 128
+_LONG_LIST_SHARE, _MOST_LONG_LISTS = 1 / 32, 3072
 _TILE_QUERIES, _TILE_TERMS = 64, 2**14
 _TELLING_TERMS, _SAME_VOCABULARY = 256, 0.7
 _STRIPES = 8
@@ -153,25 +153,25 @@ class _Block:
         greatest = self._greatest.take(self._entries.take(queries.terms))
         return np.diff(bounds_of(greatest)[queries.bounds])
 
-    def long_lists(self, room: np.ndarray) -> np.ndarray:
+    def long_lists(self, room: np.ndarray) -> list[np.ndarray]:
         """A row of weights for each long list, in room that the blocks of a shard use in turn."""
         (holders, columns, weights), width = self._long, len(self.places)
         rows = room[: len(holders) * width]
         rows[:] = 0
         rows[np.arange(0, len(rows), width, np.int32).repeat(holders) + columns] = weights
-        return rows.reshape(-1, width)
+        return list(rows.reshape(-1, width))
 
-    def scores(self, queries: Queries, long_lists: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    def scores(self, queries: Queries, long_lists: list[np.ndarray], dtype: np.dtype) -> np.ndarray:
         """A row for each query, with one more than the score of each document."""
         scores = np.ones((len(queries), len(self.places)), dtype)
         entries = self._entries.take(queries.terms).astype(np.int64)
         lines, starts = self._lines.take(entries), self._starts.take(entries)
         long = np.flatnonzero(lines >= 0)
-        lines, bounds = lines[long].astype(np.int64), np.searchsorted(long, queries.bounds).tolist()
-        for row, start, stop in zip(scores, bounds, bounds[1:]):
-            for first in range(start, stop, _ROWS_AT_ONCE):
-                some = long_lists.take(lines[first : min(first + _ROWS_AT_ONCE, stop)], 0)
-                row += np.add.reduce(some, 0, dtype)
+        rows = [long_lists[line] for line in lines[long].tolist()]
+        bounds = np.searchsorted(long, queries.bounds).tolist()
+        for total, start, stop in zip(scores, bounds, bounds[1:]):
+            for row in rows[start:stop]:
+                total += row
 
         holders = self._starts.take(entries + 1) - starts
         hits, n_hits = ragged_range(starts, holders), np.diff(bounds_of(holders)[queries.bounds])
