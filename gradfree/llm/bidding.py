@@ -19,6 +19,7 @@ is left fits into half a shard, one task plays the remaining rounds by the same
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -38,7 +39,7 @@ from gradfree.llm.chunks import binary_rows, map_groups
 from gradfree.llm.postings import Corpus, Postings, joined_counts
 from gradfree.llm.tokens import release_encoder
 from gradfree.llm.workspace import Lookup, SharedTable, Workspace
-from gradfree.session import arrow_table, local_table
+from gradfree.session import local_table
 
 GRANTS = "seed bigint, row_id bigint, round bigint, rank bigint, length bigint"
 
@@ -55,6 +56,8 @@ _RANKINGS = "seed bigint, room bigint, families array<bigint>, links binary"
 _BIDS = "seed bigint, room bigint, row_id bigint, rank bigint, score bigint"
 _LINK = np.dtype([("row_id", np.int64), ("score", np.int64), ("family", np.int64)])
 
+# Tasks get uneven shares of the pool, and a second shard costs one more pass over all seeds.
+_HEADROOM = 1.15
 _QUERY_LOAD, _LINKS_AT_ONCE = 2**22, 2**19
 # Up to this rank, Spark thins the bids for a much wanted document before it shuffles them.
 _MOST_OFFERS = 999
@@ -122,23 +125,23 @@ def open_pool(
     """
 
     def weigh(row: dict) -> dict[str, Postings]:
-        postings = Postings.from_bytes(row["postings"])
-        postings = postings.weighed(joined_counts(row["in_corpus"] or []), corpus)
-        names = {each["address"]: each["row_id"] for each in row["seeds"] + row["unused"]}
-        return dict.fromkeys(_SIDES, postings.renamed(names))
+        in_corpus = joined_counts(row["in_corpus"].as_py() or [])
+        postings = Postings.from_bytes(row["postings"].as_buffer()).weighed(in_corpus, corpus)
+        names = (column.to_numpy() for column in row["names"].values.flatten())
+        return dict.fromkeys(_SIDES, postings.renamed(*names))
 
-    roster = _roster(items, "address").join(counts, "segment", "left")
-    return _narrowed(segments, space.lookup(roster, "segment", segments.count()), weigh, space)
+    renaming = F.collect_list(F.struct("address", "row_id")).alias("names")
+    roster = _roster(items, renaming).join(counts, "segment", "left")
+    return _narrowed(segments, space.lookup(roster, "segment", corpus.n_segments), weigh, space)
 
 
 def fill_windows(
-    pool: DataFrame, items: DataFrame, bidding: Bidding, space: Workspace
+    pool: DataFrame, items: DataFrame, corpus: Corpus, bidding: Bidding, space: Workspace
 ) -> DataFrame:
     """Give out all tokens of the unused items, for which the seeds must have room.
 
-    The pool is that of :func:`open_pool`, and is used up. Returns each stretch with
-    its ``seed``, ``row_id`` and ``length``, the ``round`` in which it was won and the
-    ``rank`` of that bid.
+    The pool is that of :func:`open_pool`, and is used up. Returns each stretch with its ``seed``,
+    ``row_id`` and ``length``, the ``round`` in which it was won and the ``rank`` of that bid.
     """
     spark, is_seed = items.sparkSession, F.col("is_seed")
     grants = [local_table(spark, [], GRANTS)]
@@ -148,14 +151,15 @@ def fill_windows(
         if not now.n_unused:
             break
         if number:
-            roster = space.lookup(_roster(items), "segment", pool.count())
+            roster = space.lookup(_roster(items), "segment", corpus.n_segments)
             spent, pool = pool, _narrowed(pool.drop(*_SIDES), roster, _stored_postings, space)
             space.release(spent)
         if 2 * load <= bidding.shard_load:
             last_rounds = map_batches(pool.coalesce(1), partial(_play_out, now), GRANTS)
             grants.append(space.store(last_rounds))
             break
-        n_tasks = max(spark.sparkContext.defaultParallelism, load * 9 // 8 // bidding.shard_load)
+        n_shards = math.ceil(_HEADROOM * load / bidding.shard_load)
+        n_tasks = max(n_shards, spark.sparkContext.defaultParallelism)
         shards = pool.select("unused", "unused_postings").coalesce(n_tasks)
         rankings = map_batches(shards, partial(_search, now, space.share(pool)), _RANKINGS)
         bids = map_groups(rankings, "seed", "links", partial(_bids, now.depth), _BIDS)
@@ -167,14 +171,15 @@ def fill_windows(
 
 
 def _stored_postings(row: dict) -> dict[str, Postings]:
-    return {side: Postings.from_bytes(row[f"{side}_postings"]) for side in _SIDES}
+    return {side: Postings.from_bytes(row[f"{side}_postings"].as_buffer()) for side in _SIDES}
 
 
-def _roster(items: DataFrame, *also: str) -> DataFrame:
-    member, is_seed = F.struct("row_id", "tokens", "spread", "families", *also), F.col("is_seed")
+def _roster(items: DataFrame, *also: Column) -> DataFrame:
+    member, is_seed = F.struct("row_id", "tokens", "spread", "families"), F.col("is_seed")
     return items.groupBy("segment").agg(
         F.collect_list(F.when(is_seed, member)).alias("seeds"),
         F.collect_list(F.when(~is_seed, member)).alias("unused"),
+        *also,
     )
 
 
@@ -185,15 +190,15 @@ def _narrowed(
     space: Workspace,
 ) -> DataFrame:
     """A pool with the members that the roster lists. The postings are not shuffled."""
-    schema = arrow_table([], _POOL).schema
 
     def narrow(batches: Batches) -> Batches:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            if members := roster.get(row["segment"]):
+        for row in (dict(row) for batch in batches for row in batch.to_struct_array()):
+            if members := roster.get(row["segment"].as_py()):
+                columns = {name: pa.repeat(members[name], 1) for name in ("segment", *_SIDES)}
                 for side, postings in postings_of(row | members).items():
-                    rows = np.array([member["row_id"] for member in members[side]], np.int64)
-                    members[f"{side}_postings"] = postings.only(rows).to_bytes()
-                yield pa.RecordBatch.from_pylist([members], schema)
+                    rows = members[side].values.field("row_id").to_numpy()
+                    columns[f"{side}_postings"] = [postings.only(rows).to_bytes()]
+                yield pa.record_batch(columns)
 
     return space.store(map_batches(segments, narrow, _POOL))
 

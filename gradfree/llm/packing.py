@@ -96,19 +96,20 @@ def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) ->
     with workspace(spark, "packing") as space:
         encoded = space.store(map_batches(docs, encode, _ENCODED))
         outline = encoded.drop("ids", "postings").withColumn("rest", F.col("doc_tokens") % window)
-        sums = map(F.sum, ["n_words", "n_entries", "rest"])
-        n_documents, n_words, n_entries, n_left = outline.agg(F.count("*"), *sums).first()
+        outline = space.store(outline.hint("rebalance", "segment"))
+        totals = [*map(F.count, ["*", "n_entries"]), *map(F.sum, ["n_words", "n_entries", "rest"])]
+        n_documents, n_segments, n_words, n_entries, n_left = outline.agg(*totals).first()
         if not n_documents:
             return local_table(spark, [], schema)
-        n_seeds = -(-n_left // window)
+        corpus, n_seeds = Corpus(n_documents, n_words, n_segments), -(-n_left // window)
         rows = space.store(_numbered(outline, window, n_seeds))
 
         items, segments = _items(rows, window), encoded.where(F.col("n_entries").isNotNull())
         segments = segments.select("segment", "postings")
         longest_query = rows.where("is_seed").agg(F.max("n_terms")).first()[0] or 0
         counts = count_holders(segments, n_entries, longest_query)
-        pool = open_pool(segments, counts, items, Corpus(n_documents, n_words), space)
-        grants = fill_windows(pool, items, packing.bidding, space)
+        pool = open_pool(segments, counts, items, corpus, space)
+        grants = fill_windows(pool, items, corpus, packing.bidding, space)
 
         placed = encoded.select("address", "ids").join(_places(rows, grants, window), "address")
         return stored(map_chunks(placed, "ids", partial(_cut, with_ids), schema), "pieces")

@@ -7,7 +7,7 @@ numbers, so a score does not depend on the order in which they are added.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -34,6 +34,7 @@ class Corpus:
 
     n_documents: int
     n_words: int
+    n_segments: int
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class Postings:
         return cls(rows, terms, np.bincount(pairs >> 32), pairs.astype(np.uint32), np.diff(bounds))
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> Postings:
+    def from_bytes(cls, content: bytes | pa.Buffer) -> Postings:
         """The segment that :meth:`to_bytes` was called on."""
         rows, terms, holders, documents, values = unpack_arrays(content)
         rows, holders = rows.astype(np.int64), holders.astype(np.int64)
@@ -90,9 +91,11 @@ class Postings:
         weights = np.rint(weights, out=weights).astype(np.uint16)
         return Postings(self.rows, self.terms[shared], holders, documents, weights)
 
-    def renamed(self, names: Mapping[int, int]) -> Postings:
-        """With other ids for the rows, and -1 for those that get none."""
-        return replace(self, rows=np.array([names.get(row, -1) for row in self.rows.tolist()]))
+    def renamed(self, old: np.ndarray, new: np.ndarray) -> Postings:
+        """With new ids for some of the rows, which are still in order, and -1 for the others."""
+        rows = np.full(len(self.rows), -1)
+        rows[np.searchsorted(self.rows, old)] = new
+        return replace(self, rows=rows)
 
     def holders_among(self, marked: np.ndarray) -> np.ndarray:
         """For each term, how many of its postings are marked."""

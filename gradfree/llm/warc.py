@@ -81,7 +81,8 @@ def convert_arc_files(
             yield archive | _describe(record.offset, headers, record.block)
 
     def write(archive: dict) -> Iterator[dict]:
-        yield _write_warc_file(archive | revisits.get(archive["archive"]), folder, compress_level)
+        own = {name: value.as_py() for name, value in revisits.get(archive["archive"]).items()}
+        yield _write_warc_file(archive | own, folder, compress_level)
 
     with workspace(spark, "archives") as space:
         records = space.store(_map_archives(archives, describe, _RECORDS + ", archive bigint"))

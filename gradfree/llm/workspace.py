@@ -76,14 +76,14 @@ class Lookup:
     key: str
     n_buckets: int
 
-    def get(self, value: int) -> dict:
+    def get(self, value: int) -> dict[str, pa.Scalar]:
         """The row with a key; empty if there is none."""
         file_system, folder = open_file_system(f"{self.folder}/bucket={value % self.n_buckets}")
         if file_system.get_file_info(folder).type == FileType.NotFound:
             return {}
         wanted = [(self.key, "=", value)]
         rows = pq.read_table(folder, filesystem=file_system, filters=wanted, use_threads=False)
-        return next(iter(rows.to_pylist()), {})
+        return {name: rows[name][0] for name in rows.column_names if len(rows)}
 
 
 class Workspace:

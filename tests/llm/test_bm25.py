@@ -14,7 +14,7 @@ def search(texts, seeds, depth, block_documents, spread=1):
     words = Words.of([text.encode() for text in texts], WITHOUT_PUNCTUATION)
     terms, places = np.unique(words.hashes, return_inverse=True)
     counted = Postings.of(0, places, np.diff(words.bounds), terms)
-    weighed = counted.weighed(counted.holders, Corpus(len(texts), counted.values.sum()))
+    weighed = counted.weighed(counted.holders, Corpus(len(texts), counted.values.sum(), 1))
     weighed, others = Postings.from_bytes(weighed.to_bytes()), np.setdiff1d(counted.rows, seeds)
     shard = Shard([weighed.only(others[1::2]), weighed.only(others[::2])], block_documents)
     lots, spreads = np.array(seeds, np.uint64), np.full(len(seeds), spread)
