@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gradfree.operators.samples import thin_out_copies
@@ -44,11 +43,6 @@ def staged(batch: DataFrame, commit: Commit) -> Iterator[DataFrame]:
         yield commit.spark.read.schema(batch.schema).parquet(folder.path)
 
 
-def in_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows within a batch's range of a key. If keys grow with time, old files are skipped."""
-    return table.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
-
-
 def start(writer: DataStreamWriter, store: Store, trigger: Trigger) -> StreamingQuery:
     """Start a stream that keeps its progress in the output folder and resumes from there.
 

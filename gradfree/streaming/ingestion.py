@@ -10,7 +10,8 @@ from gradfree.session import checkpointed, collect_small
 from gradfree.sinks.images import VERDICT_COLUMNS, store_shards
 from gradfree.sources.idx import audit_shards, inspect_files
 from gradfree.sources.store import Commit, Store
-from gradfree.streaming.delivery import Trigger, commit_batches, in_range_of
+from gradfree.streaming.delivery import Trigger, commit_batches
+from gradfree.streaming.lookups import in_ranges_of, store_by_key
 
 
 def ingest_files(files: DataFrame, store: Store, trigger: Trigger = None) -> StreamingQuery:
@@ -25,9 +26,10 @@ def ingest_files(files: DataFrame, store: Store, trigger: Trigger = None) -> Str
 
 def _ingest_batch(files: DataFrame, commit: Commit) -> None:
     arrived = commit.append("uploads", inspect_files(files)).select(VERDICT_COLUMNS)
-    commit.upsert("verdicts", arrived.withColumn("stored_in", F.lit(commit.version)), _last_copies)
+    verdicts = arrived.withColumn("stored_in", F.lit(commit.version))
+    store_by_key(commit, "verdicts", _last_copies(verdicts), "shard_id", _last_copies)
 
-    known = in_range_of(commit.read("verdicts"), arrived, "shard_id")
+    known = in_ranges_of(commit.read("verdicts"), arrived, "shard_id")
     affected = known.join(arrived.select("shard_id").distinct(), "shard_id", "semi")
     audit = checkpointed(audit_shards(_last_copies(affected)))
     folders = audit.where("is_current AND shard_status = 'ok'").select("stored_in").distinct()

@@ -17,14 +17,8 @@ from gradfree.operators.metrics import accuracy
 from gradfree.operators.samples import image_status
 from gradfree.operators.scoring import feed_forward, judge
 from gradfree.sources.store import Commit, Store
-from gradfree.streaming.delivery import (
-    Trigger,
-    commit_batches,
-    first_deliveries,
-    in_range_of,
-    staged,
-    start,
-)
+from gradfree.streaming.delivery import Trigger, commit_batches, first_deliveries, staged, start
+from gradfree.streaming.lookups import in_ranges_of, store_by_key
 
 DAILY_METRICS_TABLE = "daily_metrics"
 LABEL_ACCURACY_TABLE = "label_accuracy"
@@ -110,20 +104,24 @@ def track_label_accuracy(
         with staged(batch, commit) as new:
             new_predictions = new.where(F.col("label_id").isNull()).select(predictions.columns)
             new_labels = new.where(F.col("label_id").isNotNull()).select(labels.columns)
-            commit.upsert("predictions", new_predictions, _by_sample)
+            store_by_key(commit, "predictions", new_predictions, "sample_id")
             known = commit.read("predictions")
-            met = _with_prediction(new_labels, in_range_of(known, new_labels, "sample_id"))
-            unmet = met.where(F.col("prediction").isNull()).select(labels.columns)
+
+            def looked_up(some: DataFrame) -> DataFrame:
+                return _with_prediction(some, in_ranges_of(known, some, "sample_id"))
+
+            def alone(some: DataFrame) -> DataFrame:
+                return some.where(F.col("prediction").isNull()).select(labels.columns)
+
+            met = looked_up(new_labels)
+            unmet = alone(met)
             if "waiting_labels" in commit:
-                waiting = in_range_of(commit.read("waiting_labels"), new_predictions, "sample_id")
+                waiting = in_ranges_of(commit.read("waiting_labels"), new_predictions, "sample_id")
                 met = met.unionByName(_with_prediction(waiting, new_predictions))
             _add_checks(commit, met, window)
-
-            def still_waiting(rows: DataFrame) -> DataFrame:
-                alone = _with_prediction(rows, known).where(F.col("prediction").isNull())
-                return alone.select(rows.columns)
-
-            commit.upsert("waiting_labels", unmet, still_waiting, is_merged=True)
+            store_by_key(
+                commit, "waiting_labels", unmet, "sample_id", lambda rows: alone(looked_up(rows))
+            )
 
     arrivals = first_deliveries(predictions, "sample_id").unionByName(
         first_deliveries(valid, "label_id"), allowMissingColumns=True
@@ -138,10 +136,6 @@ def _with_prediction(labels: DataFrame, predictions: DataFrame) -> DataFrame:
     return salted.join(wanted, ["sample_id", "salt"], "left").drop("salt")
 
 
-def _by_sample(rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions("sample_id")
-
-
 def _add_checks(commit: Commit, labels: DataFrame, window: timedelta) -> None:
     delay = F.unix_micros("labeled_at") - F.unix_micros("captured_at")
     checks = labels.where(delay.between(0, window // _MICROSECOND)).select(

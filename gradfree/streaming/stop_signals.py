@@ -11,7 +11,8 @@ from gradfree.operators.run_logs import latest_losses
 from gradfree.operators.stop_rule import replay
 from gradfree.settings import DEFAULT_PATIENCE
 from gradfree.sources.store import Commit, Snapshot, Store
-from gradfree.streaming.delivery import Trigger, commit_batches, in_range_of, staged
+from gradfree.streaming.delivery import Trigger, commit_batches, staged
+from gradfree.streaming.lookups import in_ranges_of, store_by_key
 
 
 def signal_stops(
@@ -25,9 +26,9 @@ def signal_stops(
 
     def revise(batch: DataFrame, commit: Commit) -> None:
         with staged(latest_losses(batch), commit) as reports:
-            commit.upsert("losses", reports, latest_losses, is_merged=True)
-            recent = in_range_of(commit.read("losses"), reports, "run_id")
-            heard_from = recent.join(reports.select("run_id").distinct(), "run_id", "semi")
+            store_by_key(commit, "losses", reports, "run_id", latest_losses)
+            nearby = in_ranges_of(commit.read("losses"), reports, "run_id")
+            heard_from = nearby.join(reports.select("run_id").distinct(), "run_id", "semi")
             standings = replay(latest_losses(heard_from).withColumn("patience", F.lit(patience)))
             revised = standings.drop("epochs_saved").withColumn("revision", F.lit(commit.version))
             commit.upsert("standings", revised, _newest)
