@@ -50,11 +50,13 @@ def approx_weight_update(spark: SparkSession, data_dir: str, seed: int = DEFAULT
     """Fit the layer from pixels to digits on a sketch, within a few percent of the least error.
 
     The products that make an exact fit expensive are taken of a fixed number of sketch rows,
-    however many samples there are. The one shuffle that gathers those rows also drops the copies.
+    however many samples there are. The one shuffle of the samples also drops their copies, and has
+    several keys for each split of the table, however large that is.
     """
     training = labelled_deliveries(spark, data_dir).where(F.col("split") == TRAIN)
     pairs = training.withColumn("target", one_hot(F.col("label"), N_DIGITS))
-    sketch = least_squares.sketched_moments(pairs, "features", "target", seed, MAX_GREY)
+    n_salts = least_squares.salts_for_sketch(IMAGE_PIXELS, training.rdd.getNumPartitions())
+    sketch = least_squares.sketched_moments(pairs, "features", "target", seed, MAX_GREY, n_salts)
     nothing = _training_pairs(training.limit(0), IMAGE_PIXELS)
     zeros = least_squares.moments(nothing, "features", "target", solver="normal")
     return least_squares.weight_entries(least_squares.solve_moments(sketch.union(zeros)))
