@@ -111,15 +111,18 @@ def stream_online_training(
     output_dir: str | None = None,
     trigger: Trigger = None,
     files_per_update: int | None = None,
+    bytes_per_update: int | None = None,
 ) -> DataFrame:
     """Keep training a network on pen vectors as they arrive, never sweeping old ones again.
 
-    Every micro-batch is one ``update`` that publishes fresh weights. The result has each update's
-    epochs, with loss and accuracy on the train, validation and test samples that it brought.
+    Every micro-batch is one ``update`` that publishes fresh weights. It takes all that has arrived,
+    however much that is. ``files_per_update`` or ``bytes_per_update`` cut a backlog into several
+    updates, and so change the model. The result has each update's epochs, with loss and accuracy on
+    the train, validation and test samples that it brought.
     """
     store = Store(spark, output_dir)
-    sound = sound_pen_vectors(stream_table(spark, data_dir, "pen_vectors", files_per_update))
-    samples = sound.withColumn("split", split_of(F.col("sample_id")))
+    vectors = stream_table(spark, data_dir, "pen_vectors", files_per_update, bytes_per_update)
+    samples = sound_pen_vectors(vectors).withColumn("split", split_of(F.col("sample_id")))
     learning.train_online(samples, PEN_SETTINGS, store, trigger).awaitTermination()
     history = _so_far(store, HISTORY_TABLE, f"{HISTORY_SCHEMA}, `update` int")
     return history.select("update", "epoch", "split", "n", "loss", "accuracy")

@@ -54,18 +54,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """One of the tables in :data:`SCHEMAS` as a stream of its files.
 
-    A backlog is worked off in micro-batches of :data:`BYTES_PER_TRIGGER`, or of
-    ``files_per_trigger``. They are the same on any cluster, as online training depends on them.
+    A backlog is worked off in micro-batches of ``files_per_trigger``, or else of
+    ``bytes_per_trigger``, or else at once. They are the same on any cluster.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    elif bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -127,6 +127,22 @@ def test_a_label_is_kept_only_until_its_image_comes(spark, small_tables, tmp_pat
     assert [row.label_id for row in stored.read("waiting_labels").collect()] == [-2]
 
 
+@pytest.mark.parametrize(("bytes_per_update", "n_updates"), [(None, 1), (1, 2)])
+def test_a_backlog_is_cut_into_updates_only_on_request(
+    spark, small_tables, tmp_path, monkeypatch, bytes_per_update, n_updates
+):
+    def count_batches(samples, *_):
+        writer = samples.writeStream.foreachBatch(lambda _, number: batches.append(number))
+        return writer.trigger(availableNow=True).start()
+
+    batches, rows = [], read_rows(small_tables, "pen_vectors")
+    for part in range(2):
+        write_table(tmp_path, "pen_vectors", rows[part::2])
+    monkeypatch.setattr(streams.learning, "train_online", count_batches)
+    streams.stream_online_training(spark, str(tmp_path), bytes_per_update=bytes_per_update)
+    assert len(batches) == n_updates
+
+
 @pytest.mark.parametrize("n_first", [10, 511, 512])
 def test_online_training_recovers_from_a_one_sided_start(spark, medium_tables, tmp_path, n_first):
     splits = dense.pen_splits(medium_tables)
