@@ -8,16 +8,19 @@ of the size of the covariance matrix are shuffled. For the components, see ``spe
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradfree.functions.batches import Batches, map_batches, slices, to_matrix, to_vectors
+from gradfree.functions.batches import Batches, map_batches, slices, to_vectors
 from gradfree.llm.documents import QUANTISED_LIMIT
 from gradfree.llm.spectrum import MAX_WIDTH, leading_eigenpairs
 
@@ -58,27 +61,27 @@ class Whitening:
         carried = rows.drop("vector", *added.names).schema
 
         def whiten(batches: Batches) -> Batches:
-            for batch in filter(len, batches):
-                whitened, deviations = self.apply(to_matrix(batch["vector"]))
+            for batch, vectors in _usable(batches, len(self.sums)):
+                whitened, deviations = self.apply(vectors)
                 columns = [*batch.select(carried.names).columns, to_vectors(whitened), deviations]
                 yield pa.record_batch(columns, [*carried.names, *added.names])
 
-        return map_batches(_usable(rows, len(self.sums)), whiten, StructType([*carried, *added]))
+        return map_batches(rows, whiten, StructType([*carried, *added]))
 
     def identity_error(self, rows: DataFrame) -> float:
         """How far any entry of the covariance of the whitened rows is from that of the identity."""
 
         def sum_products(batches: Batches) -> Batches:
-            total = np.zeros((len(self.variances) + 1,) * 2)
-            for batch in filter(len, batches):
-                values = _with_ones(self.apply(to_matrix(batch["vector"]))[0])
+            total = np.zeros((size, size))
+            for _, vectors in _usable(batches, len(self.sums)):
+                values = _with_ones(self.apply(vectors)[0])
                 total += values.T @ values
             yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
 
-        vectors, size = _usable(rows.select("vector"), len(self.sums)), len(self.variances) + 1
-        partial = map_batches(vectors, sum_products, "cell bigint, total double")
+        size = len(self.variances) + 1
+        of_tasks = map_batches(rows.select("vector"), sum_products, "cell bigint, total double")
         means = np.zeros((size, size))
-        for cell, total in partial.groupBy("cell").sum("total").collect():
+        for cell, total in of_tasks.groupBy("cell").sum("total").collect():
             means.flat[cell] = total
         means /= max(means[0, 0], 1)
         covariance = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
@@ -95,13 +98,13 @@ def fit_whitening(rows: DataFrame, n_components: int) -> Whitening:
     """
     if n_components < 1:
         raise ValueError("expected at least one component")
-    widths = _usable(rows).groupBy(F.size("vector").alias("width")).count()
-    width, _ = widths.orderBy(F.desc("count"), "width").first() or (0, 0)
+    widths = rows.groupBy(F.greatest(F.size("vector"), F.lit(0)).alias("width")).count()
+    width, _ = widths.orderBy(F.col("width") == 0, F.desc("count"), "width").first() or (0, 0)
     if width > MAX_WIDTH:
         raise ValueError(f"most vectors have {width} entries, but the limit is {MAX_WIDTH}")
     schema = "cell bigint, shift bigint, total decimal(28, 0)"
-    partial = map_batches(_usable(rows.select("vector"), width), _exact_products, schema)
-    totals = partial.groupBy("cell", "shift").sum("total").toArrow()
+    of_tasks = map_batches(rows.select("vector"), partial(_exact_products, width), schema)
+    totals = of_tasks.groupBy("cell", "shift").sum("total").toArrow()
     products = np.zeros((width + 1, width + 1), object)
     for cell, shift, total in zip(*(column.to_pylist() for column in totals.columns)):
         products.flat[cell] += int(total) << shift
@@ -140,11 +143,15 @@ def whitening_report(rows: DataFrame, n_components: int = 32) -> DataFrame:
     )
 
 
-def _usable(rows: DataFrame, width: int | None = None) -> DataFrame:
-    rows = rows.withColumn("vector", F.col("vector").cast("array<bigint>"))
-    in_range = F.forall("vector", lambda entry: entry.between(-QUANTISED_LIMIT, QUANTISED_LIMIT))
-    fits = F.size("vector") > 0 if width is None else F.size("vector") == (width or -1)
-    return rows.where(fits & in_range)
+def _usable(batches: Batches, width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows of each batch that can take part, if there are any, and their vectors."""
+    for batch in batches if width else ():
+        batch = batch.filter(pc.equal(batch["vector"].value_lengths(), width))
+        entries = batch["vector"].flatten().cast(pa.int64()).fill_null(QUANTISED_LIMIT + 1)
+        vectors = entries.to_numpy().reshape(-1, width)
+        in_range = ((vectors >= -QUANTISED_LIMIT) & (vectors <= QUANTISED_LIMIT)).all(axis=1)
+        if in_range.any():
+            yield batch.filter(in_range), vectors[in_range]
 
 
 def _with_ones(matrix: np.ndarray) -> np.ndarray:
@@ -152,12 +159,12 @@ def _with_ones(matrix: np.ndarray) -> np.ndarray:
     return np.pad(matrix, ((0, 0), (1, 0)), constant_values=1)
 
 
-def _exact_products(batches: Batches) -> Batches:
+def _exact_products(width: int, batches: Batches) -> Batches:
     """The upper triangle of a task's sums of products, as totals that are still to be shifted."""
     totals = defaultdict(int)
-    for batch in batches:
-        for some in slices(len(batch), _EXACT_ROWS):
-            digits = [_with_ones(to_matrix(batch["vector"][some]))]
+    for _, vectors in _usable(batches, width):
+        for some in slices(len(vectors), _EXACT_ROWS):
+            digits = [_with_ones(vectors[some])]
             while np.abs(digits[-1]).max() >> _DIGIT_BITS:
                 digits[-1:] = digits[-1] & 2**_DIGIT_BITS - 1, digits[-1] >> _DIGIT_BITS
             digits = [digit.astype(np.float64) for digit in digits]
