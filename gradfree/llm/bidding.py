@@ -10,8 +10,9 @@ Half of the seeds start, and the others join from the second round on. In each r
    is unused again.
 
 Seeds that are much alike want the same documents, and few of them can be served in a round. So a
-seed that came away with almost nothing backs off: it next bids for the best of a pseudo-random
-share of the documents, which reaches further down its ranking and parts it from its rivals.
+seed that came away with almost nothing spreads its bids. It still bids for its very best, but after
+them also for the best of a pseudo-random share of the documents. That reaches further down its
+ranking, and parts it from its rivals.
 
 Seeds, unused documents and their postings are tables, which shrink from round to round. When what
 is left fits into half a shard, one task plays the remaining rounds by the same rules.
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradfree.functions.batches import Batches, map_batches, slices
-from gradfree.llm.arrays import ragged_range, run_bounds, run_starts, scramble
+from gradfree.llm.arrays import ragged_range, run_starts, scramble
 from gradfree.llm.bm25 import NO_SCORE, Shard
 from gradfree.llm.chunks import binary_rows, map_groups
 from gradfree.llm.postings import Corpus, Postings, joined_counts
@@ -52,7 +53,7 @@ _POOL = (
     f"segment bigint, seeds {_MEMBERS}, unused {_MEMBERS}, "
     "seeds_postings binary, unused_postings binary"
 )
-_RANKINGS = "seed bigint, room bigint, families array<bigint>, links binary"
+_RANKINGS = "seed bigint, room bigint, families array<bigint>, tier bigint, links binary"
 _BIDS = "seed bigint, room bigint, row_id bigint, rank bigint, score bigint"
 _LINK = np.dtype([("row_id", np.int64), ("score", np.int64), ("family", np.int64)])
 
@@ -68,21 +69,22 @@ class Bidding:
     """How seeds ask for neighbours.
 
     A seed bids for ``windows_asked`` times its share of the unused documents, and for at least
-    ``least_depth``. Backing off multiplies its spread by ``backoff``; with 1 it always bids for its
-    very best, at the cost of more rounds. ``shard_load``, the postings that a task indexes at a
-    time, does not change the result.
+    ``least_depth``. Its further bids are for the best of one in ``spread`` documents, and each
+    round in vain multiplies that by ``widening``. With 1 there are no further bids, at the cost of
+    many more rounds. ``shard_load``, the postings that a task indexes at a time, does not change
+    the result.
     """
 
     windows_asked: int = 4
     least_depth: int = 16
-    backoff: int = 8
+    widening: int = 8
     shard_load: int = 2**23
 
     def __post_init__(self):
         if min(self.windows_asked, self.least_depth, self.shard_load) < 1:
             raise ValueError("a seed has to ask for something, and a shard has to hold something")
-        if self.backoff < 1 or self.backoff.bit_count() > 1:
-            raise ValueError("the backoff must be a power of two")
+        if self.widening < 1 or self.widening.bit_count() > 1:
+            raise ValueError("the widening must be a power of two")
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ class _Round:
 
     @property
     def too_few(self) -> float:
-        """A seed that gets fewer documents than this, an eighth of its share, backs off."""
+        """A seed that gets fewer documents than this, an eighth of its share, spreads wider."""
         return self.n_unused / self.n_seeds / 8
 
     @property
@@ -259,39 +261,46 @@ def _rankings(now: _Round, shard: Shard, unused: pa.RecordBatch, seeds: _Side) -
         lots = scramble((rows[due[some]] + (now.number << 48)).view(np.uint64))
         spreads = np.minimum(askers["spread"].to_numpy(), now.widest_spread)
         places, scores = shard.search(queries.take(due[some]), now.depth, lots, spreads)
-        for part in slices(len(askers), 2**16 // now.depth + 1):
-            found = [shard.rows[places[part]], scores[part], families[places[part]]]
-            columns = askers[part].select(["row_id", "tokens", "families"]).columns
-            links = binary_rows(np.stack(found, axis=2))
-            yield pa.record_batch([*columns, links], ["seed", "room", "families", "links"])
+        tiers, owners = np.nonzero(scores[..., 0] != NO_SCORE)
+        for part in slices(len(owners), 2**16 // now.depth + 1):
+            own = tiers[part], owners[part]
+            links = np.stack([shard.rows[places[own]], scores[own], families[places[own]]], axis=2)
+            columns = askers.select(["row_id", "tokens", "families"]).take(owners[part]).columns
+            names = ["seed", "room", "families", "tier", "links"]
+            yield pa.record_batch([*columns, tiers[part], binary_rows(links)], names)
 
 
 def _bids(depth: int, rankings: pa.RecordBatch) -> pa.RecordBatch:
-    """Merge the rankings of all shards, which come seed by seed, and keep one row of each family.
+    """Merge the rankings that all shards have for some seeds, and keep one row of each family.
 
     A seed takes further rows of its families only if its ranking has nothing else.
     """
-    bounds = run_bounds(rankings["seed"].to_numpy())
-    seeds, n_seeds = rankings.take(bounds[:-1]), len(bounds) - 1
+    lists = 2 * rankings["seed"].to_numpy() + rankings["tier"].to_numpy()
+    _, firsts, lists = np.unique(lists, return_index=True, return_inverse=True)
     links = np.frombuffer(b"".join(rankings["links"].to_pylist()), _LINK).reshape(-1, depth)
-    owners = np.arange(n_seeds).repeat(np.diff(bounds))
-    floors = np.maximum(np.maximum.reduceat(links["score"][:, -1], bounds[:-1]), NO_SCORE + 1)
-    rows, columns = np.nonzero(links["score"] >= floors[owners, None])
-    owners, links = owners[rows], links[rows, columns]
-    ranks = ragged_range(0, np.bincount(owners))
-    best = np.lexsort((links["row_id"], -links["score"], owners))[ranks < depth]
-    owners, links, ranks = owners[best], links[best], ranks[ranks < depth]
-
-    holders = np.append(seeds["families"].value_parent_indices().to_numpy(), owners)
-    families = np.append(seeds["families"].flatten().to_numpy(), links["family"])
-    order = np.lexsort((families, holders))
-    is_first = np.empty(len(order), bool)
-    is_first[order] = run_starts(holders[order]) | run_starts(families[order])
-    fresh = is_first[len(order) - len(links) :]
-    kept = fresh | (np.bincount(owners[fresh], minlength=n_seeds) == 0)[owners]
-    columns = seeds.select(["seed", "room"]).take(owners[kept]).columns
-    columns += [links["row_id"][kept], ranks[kept], links["score"][kept]]
-    return pa.record_batch(columns, ["seed", "room", "row_id", "rank", "score"])
+    floors = np.zeros(len(firsts), np.int64)
+    np.maximum.at(floors, lists, links["score"][:, -1])
+    rows, columns = np.nonzero(links["score"] >= floors[lists, None])
+    lists, links = lists[rows], links[rows, columns]
+    ranks = ragged_range(0, np.bincount(lists))
+    best = np.lexsort((links["row_id"], -links["score"], lists))[ranks < depth]
+    links, askers = links[best], rankings.select(["seed", "room", "tier"]).take(firsts[lists[best]])
+    ranks = ranks[ranks < depth] + depth * askers["tier"].to_numpy()
+
+    seeds, held = askers["seed"].to_numpy(), rankings["families"].take(firsts)
+    holders = rankings["seed"].to_numpy()[firsts[held.value_parent_indices()]]
+    families = np.append(held.flatten(), links["family"])
+    fresh = _first_times(np.append(holders, seeds), families)[len(holders) :]
+    kept = np.where(np.isin(seeds, seeds[fresh]), fresh, _first_times(seeds, links["row_id"]))
+    columns = [askers["seed"], askers["room"], links["row_id"], ranks, links["score"]]
+    return pa.record_batch(columns, ["seed", "room", "row_id", "rank", "score"]).filter(kept)
+
+
+def _first_times(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each pair of owner and value, whether no earlier pair equals it."""
+    order, is_first = np.lexsort((values, owners)), np.empty(len(owners), bool)
+    is_first[order] = run_starts(owners[order]) | run_starts(values[order])
+    return is_first
 
 
 def _granted(bids: DataFrame, items: DataFrame, now: _Round) -> DataFrame:
@@ -318,11 +327,11 @@ def _after(items: DataFrame, granted: DataFrame, now: _Round) -> DataFrame:
     )
     won = F.when(F.col("is_seed"), F.col("won"))
     took_part = F.col("is_seed") & now.admits(F.col("row_id"))
-    backs_off = took_part & (F.zeroifnull(F.array_size(won)) < now.too_few)
-    wider = F.least("spread", F.lit(now.widest_spread)) * now.bidding.backoff
+    in_vain = took_part & (F.zeroifnull(F.array_size(won)) < now.too_few)
+    wider = F.least("spread", F.lit(now.widest_spread)) * now.bidding.widening
     changes = {
         "tokens": F.col("tokens") - F.zeroifnull("traded"),
-        "spread": F.when(backs_off, wider).otherwise(F.col("spread")),
+        "spread": F.when(in_vain, wider).otherwise(F.col("spread")),
         "families": F.coalesce(F.array_union("families", won), "families"),
     }
     changed = items.join(traded, "row_id", "left").withColumns(changes)
@@ -336,7 +345,7 @@ def _play_out(now: _Round, batches: Batches) -> Batches:
     while len(unused.members):
         now = _Round(now.bidding, now.number, len(seeds.members), len(unused.members))
         if rankings := list(_rankings(now, Shard(unused.segments), unused.members, seeds)):
-            bids = [bid for batch in rankings for bid in _bids(now.depth, batch).to_pylist()]
+            bids = _bids(now.depth, pa.concat_batches(rankings)).to_pylist()
             sides = [{m["row_id"]: m for m in side.members.to_pylist()} for side in (seeds, unused)]
             if granted := _trade(bids, *sides, now):
                 yield pa.RecordBatch.from_pylist(granted)
@@ -368,5 +377,5 @@ def _trade(bids: list[dict], seeds: dict, unused: dict, now: _Round) -> list[dic
     n_won = Counter(grant["seed"] for grant in granted)
     for seed, member in seeds.items():
         if now.admits(seed) and n_won[seed] < now.too_few:
-            member["spread"] = min(member["spread"], now.widest_spread) * now.bidding.backoff
+            member["spread"] = min(member["spread"], now.widest_spread) * now.bidding.widening
     return granted

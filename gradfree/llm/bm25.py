@@ -56,7 +56,8 @@ class Shard:
         self.rows, places = np.unique(rows, return_inverse=True)
         self.blocks_skipped = 0
         self._room = np.empty(_MOST_LONG_LISTS * min(len(rows), block_documents), np.uint16)
-        numbers, terms = pd.factorize(np.concatenate([segment.terms for segment in segments]))
+        terms = np.concatenate([segment.terms for segment in segments])
+        numbers, terms = pd.factorize(terms, size_hint=len(terms) // 4)
         numbers = np.split(numbers, bounds_of([len(each.terms) for each in segments])[1:-1])
         segments = [replace(each, terms=own) for each, own in zip(segments, numbers, strict=True)]
         self._terms = pd.Index(terms)
@@ -93,7 +94,8 @@ class Shard:
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the places of its best documents and their scores; equal ones by row.
 
-        A query whose spread, a power of two, is above 1 considers one in so many documents: those
+        There are two tiers of rankings. The first is of all documents. The second is only for a
+        query whose spread, a power of two, is above 1, and is of one in so many documents: those
         whose scrambled row id ends in the same bits as its lot. A ranking of fewer than ``depth``
         documents is padded with :data:`NO_SCORE`.
         """
@@ -103,11 +105,11 @@ class Shard:
             ceilings[:, tile] += [block.ceilings(some) for block in self._blocks]
         likeliest, masks = ceilings.argmax(axis=0), (spreads - 1).astype(np.uint64)
         # A link is one more than a score, then 32 bits that fall as the place rises.
-        best = np.zeros((len(queries), depth), np.int64)
+        best = np.zeros((2, len(queries), depth), np.int64)
         for is_first in (True, False):
             for number, block in enumerate(self._blocks):
                 due = (likeliest == number) == is_first
-                hopeful = ceilings[number] >= best[:, 0] >> 32
+                hopeful = ceilings[number] >= np.where(masks, best[1, :, 0], best[0, :, 0]) >> 32
                 self.blocks_skipped += np.count_nonzero(due & ~hopeful)
                 tiles = _tiles(due & hopeful, queries)
                 long_lists = block.long_lists(self._room) if tiles else None
@@ -115,11 +117,13 @@ class Shard:
                 for tile in tiles:
                     dtype = np.min_scalar_type(max(ceilings[number, tile].max(), 2**8))
                     scores = block.scores(queries.take(tile), long_lists, dtype)
-                    for row in np.flatnonzero(masks[tile]):
-                        scores[row] *= (own_lots ^ lots[tile[row]]) & masks[tile[row]] == 0
-                    rising = np.flatnonzero(scores.max(axis=1) >= best[tile, 0] >> 32)
-                    best[tile[rising]] = _improved(best[tile[rising]], scores[rising], block.places)
-        links = best[:, ::-1]
+                    _improve(best[0], tile, scores, block.places)
+                    if (spread := masks[tile] > 0).any():
+                        tile, scores = tile[spread], scores[spread]
+                        for own, lot, mask in zip(scores, lots[tile], masks[tile]):
+                            own *= own_lots & mask == lot & mask
+                        _improve(best[1], tile, scores, block.places)
+        links = best[..., ::-1]
         return (~links & 2**32 - 1) * (links > 0), (links >> 32) - 1
 
 
@@ -225,19 +229,22 @@ def _tiles(chosen: np.ndarray, queries: Queries) -> list[np.ndarray]:
     return np.split(numbers, run_bounds(bounds_of(loads)[:-1] // _TILE_TERMS)[1:])[:-1]
 
 
-def _improved(best: np.ndarray, scores: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Rows of ascending links, with the least ones replaced by better documents of a block."""
+def _improve(best: np.ndarray, tile: np.ndarray, scores: np.ndarray, places: np.ndarray) -> None:
+    """Replace the least of some queries' ascending links with better documents of a block."""
+    floors = np.maximum(best[tile, 0] >> 32, 1)
+    rising = np.flatnonzero(scores.max(axis=1) >= floors)
+    if len(rising) < len(tile):
+        tile, scores, floors = tile[rising], scores[rising], floors[rising]
     (height, width), depth = scores.shape, best.shape[1]
-    floors = np.maximum(best[:, 0] >> 32, 1).astype(scores.dtype)
-    if width >= _STRIPES * depth and not best[:, 0].all():
+    if width >= _STRIPES * depth and not best[tile, 0].all():
         # The k-th highest of the maxima of disjoint groups is a floor for the k-th highest score.
         stripes = scores[:, : width - width % _STRIPES].reshape(height, _STRIPES, -1)
         floors = np.maximum(floors, np.partition(stripes.max(axis=1), -depth)[:, -depth])
-    cells = np.flatnonzero(scores >= floors[:, None])
+    cells = np.flatnonzero(scores >= floors.astype(scores.dtype)[:, None])
     rows, columns = np.divmod(cells, width)
     counts = np.bincount(rows, minlength=height)
     links = np.zeros((height, depth + counts.max(initial=0)), np.int64)
-    links[:, :depth] = best
+    links[:, :depth] = best[tile]
     found = scores.take(cells).astype(np.int64) << 32 | ~places[columns] & 2**32 - 1
     links[rows, ragged_range(depth, counts)] = found
-    return np.sort(links)[:, -depth:]
+    best[tile] = np.sort(links)[:, -depth:]

@@ -19,7 +19,8 @@ def search(texts, seeds, depth, block_documents, spread=1):
     shard = Shard([weighed.only(others[1::2]), weighed.only(others[::2])], block_documents)
     lots, spreads = np.array(seeds, np.uint64), np.full(len(seeds), spread)
     places, scores = shard.search(shard.queries([weighed.only(seeds)]), depth, lots, spreads)
-    links = zip(shard.rows[places].tolist(), scores.tolist())
+    tier = int(spread > 1)
+    links = zip(shard.rows[places[tier]].tolist(), scores[tier].tolist())
     return shard, [[link for link in zip(*own) if link[1] != NO_SCORE] for own in links]
 
 
@@ -42,7 +43,7 @@ def test_upper_bounds_skip_the_blocks_of_another_language():
     assert shard.blocks_skipped >= len(seeds)
 
 
-def test_a_seed_that_has_backed_off_ranks_its_share_of_the_documents():
+def test_the_second_tier_ranks_a_seeds_share_of_the_documents():
     texts, seeds = in_two_languages(200), [5, 6, 7, 8]
     lots, plain = scramble(np.arange(200, dtype=np.uint64)) % 4, PlainBm25(texts)
     shares = [[n for n in range(200) if lots[n] == seed % 4 and n not in seeds] for seed in seeds]

@@ -53,13 +53,13 @@ def fill_one_by_one(rows, sizes, window, bidding):
         depth = min(max(math.ceil(bidding.windows_asked * share), bidding.least_depth), len(left))
         widest, bids, offers = 2 ** int(math.log2(len(left) // depth)), [], defaultdict(list)
         for seed in due:
-            own, spread = lot(seed + (number << 48)), min(spreads[seed], widest)
-            ranking = plain.ranking(seed, [row for row in left if (lot(row) - own) % spread == 0])
-            everything = [(row, n, -score, seed) for n, (row, score) in enumerate(ranking[:depth])]
-            ids = [rows[row][0] for row, _ in sequences[seed] + ranking]
-            before = len(sequences[seed])
-            fresh = [bid for bid in everything if ids.index(rows[bid[0]][0]) == before + bid[1]]
-            bids += fresh or everything
+            draw, spread = lot(seed + (number << 48)), min(spreads[seed], widest)
+            ranking = plain.ranking(seed, left)
+            further = [link for link in ranking if (lot(link[0]) - draw) % spread == 0]
+            links = ranking[:depth] + further[:depth]
+            own = {(row, links.index((row, score)), -score, seed) for row, score in links}
+            ids, before = [rows[row][0] for row, _ in sequences[seed] + links], len(sequences[seed])
+            bids += [bid for bid in own if ids.index(rows[bid[0]][0]) == before + bid[1]] or own
         wanted = Counter()
         for row, rank, _, seed in sorted(bids):
             if not wanted[row] or wanted[row] + rooms[seed] <= left[row]:
@@ -73,17 +73,17 @@ def fill_one_by_one(rows, sizes, window, bidding):
                     rooms[seed] -= length
                     left[row] -= length
             if len(sequences[seed]) - before < share / 8:
-                spreads[seed] = min(spreads[seed], widest) * bidding.backoff
+                spreads[seed] = min(spreads[seed], widest) * bidding.widening
         left = {row: tokens for row, tokens in left.items() if tokens}
 
 
-@pytest.mark.parametrize(("shard_load", "backoff"), [(7000, 8), (2**23, 8), (2**23, 1)])
+@pytest.mark.parametrize(("shard_load", "widening"), [(7000, 8), (2**23, 8), (2**23, 1)])
 def test_rounds_of_bids_equal_brute_force_however_the_index_is_sharded(
-    spark, encode, shard_load, backoff
+    spark, encode, shard_load, widening
 ):
     rows = [(n, prose(n, 10 + 7 * n % 130)) for n in range(150)]
     rows += rows[20:50] + [(200 + n, "the same few words") for n in range(25)]
-    bidding = Bidding(windows_asked=2, least_depth=4, backoff=backoff, shard_load=shard_load)
+    bidding = Bidding(windows_asked=2, least_depth=4, widening=widening, shard_load=shard_load)
     pieces = pack(spark, rows, window=300, segment_bytes=shard_load, bidding=bidding).collect()
 
     in_order = [(n, dict(rows)[n]) for _, n in sorted({(p.row_id, p.doc_id) for p in pieces})]
@@ -91,7 +91,7 @@ def test_rounds_of_bids_equal_brute_force_however_the_index_is_sharded(
     keys = [(not size % 300, len(set(text.split())), n) for size, (n, text) in zip(sizes, in_order)]
     assert keys == sorted(keys)
     expected, n_rounds, widest_spread = fill_one_by_one(in_order, sizes, 300, bidding)
-    assert n_rounds > 4 and (widest_spread > 1) == (backoff > 1)
+    assert n_rounds > 4 and (widest_spread > 1) == (widening > 1)
     found = [[(piece.row_id, piece.length) for piece in each] for each in by_sequence(pieces)]
     assert found[: len(expected)] == expected
 
