@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from io import StringIO
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -39,7 +39,7 @@ _ROW_CHARS = 128
 _LEGAL_NEIGHBOURS = {("s", "u"), ("u", "a"), ("a", "u")}
 _STEPS = (
     "conv_id bigint, step bigint, edit string, cost bigint, turn bigint, given_role string, "
-    "fault string, role string, text string"
+    "fault string, new_turn bigint, role string, text string"
 )
 _AUDITS = ", ".join(
     [*(f"{name} bigint" for name in ("conv_id", *COUNTS)), "audit string, repaired_sha256 string"]
@@ -73,7 +73,8 @@ def plan_repairs(
 
     Returns for each edit ``conv_id``, its ``step`` from 0, the ``edit`` (``K`` for keep, ``R`` for
     rerole, ``D`` for delete, ``I`` for the insertion of an empty row), its ``cost``, the row's
-    ``turn``, ``given_role`` and ``fault``, its ``role`` afterwards and its ``text``.
+    ``turn``, ``given_role`` and ``fault``, unless it is deleted its ``new_turn`` (gapless from 0)
+    and its ``role`` afterwards, and its ``text``.
     """
     return _map_conversations(turns, costs, block_chars, _numbered, _STEPS)
 
@@ -81,7 +82,7 @@ def plan_repairs(
 def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     """``conv_id``, ``turn``, ``role`` and ``text`` after :func:`plan_repairs`, with new turns."""
     kept = plan_repairs(turns, costs).where(F.col("edit") != "D")
-    return kept.select("conv_id", F.col("step").alias("turn"), "role", "text")
+    return kept.select("conv_id", F.col("new_turn").alias("turn"), "role", "text")
 
 
 def audit_repairs(
@@ -221,7 +222,9 @@ def _edited(rows: list, moves_backwards: list[tuple[str, int]], costs: Costs) ->
 
 
 def _numbered(steps: Iterator[_Step]) -> Iterator[tuple]:
-    return ((number, *step) for number, step in enumerate(steps))
+    new_turns = count()
+    for number, (edit, *given, role, text) in enumerate(steps):
+        yield number, edit, *given, None if edit == "D" else next(new_turns), role, text
 
 
 def _audited(steps: Iterator[_Step]) -> Iterator[tuple]:

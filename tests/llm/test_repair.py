@@ -47,7 +47,7 @@ def test_a_conversation_worked_by_hand(spark):
     assert repair_conversations(rows).collect() == [
         (9, 0, "system", "Be brief."),
         (9, 1, "user", "Hi."),
-        (9, 6, "assistant", "Yes?"),
+        (9, 2, "assistant", "Yes?"),
     ]
 
 
