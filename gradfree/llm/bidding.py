@@ -81,8 +81,8 @@ class Bidding:
     shard_load: int = 2**23
 
     def __post_init__(self):
-        if min(self.windows_asked, self.least_depth, self.shard_load) < 1:
-            raise ValueError("a seed has to ask for something, and a shard has to hold something")
+        if min(self.windows_asked, self.least_depth) < 1 or not 1 <= self.shard_load <= 2**25:
+            raise ValueError("expected some neighbours, and shards of up to 2 ** 25 postings")
         if self.widening < 1 or self.widening.bit_count() > 1:
             raise ValueError("the widening must be a power of two")
 

@@ -99,11 +99,12 @@ def spot_chains(text, anchors, length=2, distance=1):
     """The set of chains that start at an anchor, a line or a sentence."""
     sentences = map(plain_words, re.split(r"[\n\r]|[.!?](?=[\x20\x09-\x0D])", text or ""))
     marked = [(word, not n or word in anchors) for each in sentences for n, word in enumerate(each)]
-    found = set()
-    for place, (word, is_spot) in enumerate(marked):
+    found, content, n_before = set(), [word for word, _ in marked if word not in anchors], 0
+    for word, is_spot in marked:
+        n_before += word not in anchors
         if is_spot:
-            content = [other for other, _ in marked[place + 1 : place + 60] if other not in anchors]
-            found.add((word, *content[distance - 1 :: distance][:length]))
+            following = content[n_before : n_before + length * distance]
+            found.add((word, *following[distance - 1 :: distance]))
     return found
 
 

@@ -42,11 +42,11 @@ def test_a_conversation_worked_by_hand(spark):
     turns = [(0, "system", "Be brief."), (1, "user", "Hi."), (1, "user", "Hi.")]
     turns += [(2, "user", "Hello!"), (5, "user", " "), (6, "user", "And"), (7, "user", "Yes?")]
     rows = table(spark, [(9, *turn) for turn in reversed(turns)])
-    # Either of two rows can become the answer at the same cost, and D comes before R.
-    assert audit_repairs(rows).first()[:8] == (9, 2, 1, 1, 1, 5, 9, "KKDDDDR")
+    # Any two of the three sound user rows can stay at the same cost, and D comes before K and R.
+    assert audit_repairs(rows).first()[:8] == (9, 2, 1, 1, 1, 5, 9, "KDDKDDR")
     assert repair_conversations(rows).collect() == [
         (9, 0, "system", "Be brief."),
-        (9, 1, "user", "Hi."),
+        (9, 1, "user", "Hello!"),
         (9, 2, "assistant", "Yes?"),
     ]
 
