@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from gradfree.functions.batches import Batches, map_batches, slices
 from gradfree.llm.arrays import ragged_range, run_starts, scramble
 from gradfree.llm.bm25 import NO_SCORE, Shard
-from gradfree.llm.chunks import binary_rows, map_groups
+from gradfree.llm.chunks import from_binary, map_groups, to_binary
 from gradfree.llm.postings import Corpus, Postings, joined_counts
 from gradfree.llm.tokens import release_encoder
 from gradfree.llm.workspace import Lookup, SharedTable, Workspace
@@ -55,7 +55,6 @@ _POOL = (
 )
 _RANKINGS = "seed bigint, room bigint, families array<bigint>, tier bigint, links binary"
 _BIDS = "seed bigint, room bigint, row_id bigint, rank bigint, score bigint"
-_LINK = np.dtype([("row_id", np.int64), ("score", np.int64), ("family", np.int64)])
 
 # Tasks get uneven shares of the pool, and a second shard costs one more pass over all seeds.
 _HEADROOM = 1.15
@@ -264,10 +263,10 @@ def _rankings(now: _Round, shard: Shard, unused: pa.RecordBatch, seeds: _Side) -
         tiers, owners = np.nonzero(scores[..., 0] != NO_SCORE)
         for part in slices(len(owners), 2**16 // now.depth + 1):
             own = tiers[part], owners[part]
-            links = np.stack([shard.rows[places[own]], scores[own], families[places[own]]], axis=2)
+            links = np.hstack([shard.rows[places[own]], scores[own], families[places[own]]])
             columns = askers.select(["row_id", "tokens", "families"]).take(owners[part]).columns
             names = ["seed", "room", "families", "tier", "links"]
-            yield pa.record_batch([*columns, tiers[part], binary_rows(links)], names)
+            yield pa.record_batch([*columns, tiers[part], to_binary(links)], names)
 
 
 def _bids(depth: int, rankings: pa.RecordBatch) -> pa.RecordBatch:
@@ -277,7 +276,8 @@ def _bids(depth: int, rankings: pa.RecordBatch) -> pa.RecordBatch:
     """
     lists = 2 * rankings["seed"].to_numpy() + rankings["tier"].to_numpy()
     _, firsts, lists = np.unique(lists, return_index=True, return_inverse=True)
-    links = np.frombuffer(b"".join(rankings["links"].to_pylist()), _LINK).reshape(-1, depth)
+    links = np.hsplit(from_binary(rankings["links"]), 3)
+    links = np.rec.fromarrays(links, names=["row_id", "score", "family"])
     floors = np.zeros(len(firsts), np.int64)
     np.maximum.at(floors, lists, links["score"][:, -1])
     rows, columns = np.nonzero(links["score"] >= floors[lists, None])
