@@ -57,7 +57,7 @@ _RANKINGS = "seed bigint, room bigint, families array<bigint>, tier bigint, link
 _BIDS = "seed bigint, room bigint, row_id bigint, rank bigint, score bigint"
 
 # Tasks get uneven shares of the pool, and a second shard costs one more pass over all seeds.
-_HEADROOM = 1.15
+_HEADROOM = 1.1
 _QUERY_LOAD, _LINKS_AT_ONCE = 2**22, 2**19
 # Up to this rank, Spark thins the bids for a much wanted document before it shuffles them.
 _MOST_OFFERS = 999
@@ -147,7 +147,8 @@ def fill_windows(
     spark, is_seed = items.sparkSession, F.col("is_seed")
     grants = [local_table(spark, [], GRANTS)]
     for number in count():
-        *counts, load = items.agg(F.count_if(is_seed), F.count_if(~is_seed), F.sum("load")).first()
+        loads = F.sum("load"), F.sum(F.when(~is_seed, F.col("load")))
+        *counts, load, indexed = items.agg(*map(F.count_if, [is_seed, ~is_seed]), *loads).first()
         now = _Round(bidding, number, *counts)
         if not now.n_unused:
             break
@@ -159,7 +160,7 @@ def fill_windows(
             last_rounds = map_batches(pool.coalesce(1), partial(_play_out, now), GRANTS)
             grants.append(space.store(last_rounds))
             break
-        n_shards = math.ceil(_HEADROOM * load / bidding.shard_load)
+        n_shards = math.ceil(_HEADROOM * indexed / bidding.shard_load)
         n_tasks = max(n_shards, spark.sparkContext.defaultParallelism)
         shards = pool.select("unused", "unused_postings").coalesce(n_tasks)
         rankings = map_batches(shards, partial(_search, now, space.share(pool)), _RANKINGS)
