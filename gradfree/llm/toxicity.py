@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from gradfree.llm.arrays import bounds_of, odd_constants, run_bounds, scramble, sorted_distinct
+from gradfree.functions.batches import Batches, map_batches
+from gradfree.llm.arrays import (
+    bounds_of,
+    odd_constants,
+    run_bounds,
+    run_starts,
+    scramble,
+    sorted_distinct,
+)
 from gradfree.llm.chunks import map_chunks, utf8_texts
 from gradfree.llm.words import WITHOUT_PUNCTUATION, HashIndex, Words
 from gradfree.llm.workspace import workspace
@@ -60,6 +68,9 @@ class Training:
     toxicity reaches both ``min_evidence`` and its own L1 penalty. That is ``sparsity`` for the
     surest feature, and more for the others. ``pairing`` is the weight of the counterfactual
     penalty. A window has ``window_words`` and starts a quarter of that after the last.
+
+    The weights are fitted in ``passes``. Each adds, for every text, the window that the weights of
+    the pass before find worst, so the application holds a few windows of a text however long it is.
     """
 
     max_rows: int = 20_000
@@ -68,11 +79,14 @@ class Training:
     sparsity: float = 0.003
     pairing: float = 1.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
+    passes: int = 3
     steps: int = 600
 
     def __post_init__(self):
-        if not 2 <= self.max_rows <= 10**6 or self.min_evidence <= 0:
-            raise ValueError("expected 2 to 1,000,000 rows, and some evidence for a feature")
+        if not 2 <= self.max_rows <= 10**6:
+            raise ValueError("expected 2 to 1,000,000 rows")
+        if min(self.min_evidence, self.sparsity, self.passes) <= 0:
+            raise ValueError("the evidence, the L1 penalty and the passes must be above 0")
         if self.window_words < 1 or self.window_words % _STRIDES_PER_WINDOW:
             raise ValueError(f"a window has a positive multiple of {_STRIDES_PER_WINDOW} words")
 
@@ -107,7 +121,7 @@ class ToxicityModel:
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The chance that each text is toxic."""
         windows = _Windows.of(texts, self._index, self.window_words)
-        return _logistic(self.bias + windows.pooled(windows.times(self.weights)))
+        return _logistic(self.bias + windows.worst(self.weights)[0])
 
     def transform(self, docs: DataFrame, score: str = "score", keep_text: bool = True) -> DataFrame:
         """Add to every row the score of its whole ``text``, in place of any column of that name.
@@ -132,17 +146,20 @@ def fit_toxicity(
 
     Labels other than 0 and 1, and those without a document, are ignored. A document with both
     labels is toxic, and rows that share an id count once. If a table is empty, all texts score 0.5.
-    Spark samples the documents, screens all their features and encodes them; only the numbers of
-    the chosen features reach the application, which fits the weights.
+    Spark samples the documents, screens all their features and searches all their windows. The
+    application fits the weights to the worst of those.
     """
     chosen, class_weights = _sample(docs, labels, training.max_rows)
     with workspace(docs.sparkSession, "toxicity") as space:
         labelled = docs.selectExpr("bigint(doc_id)", "text").join(F.broadcast(chosen), "doc_id")
         sample = space.store(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
         features, prices = _priced(space.store(_screen(sample, training.min_evidence)), training)
-        encoded = _encode(sample, features, training).toArrow().sort_by("doc_id")
-    objective = _Objective(encoded, class_weights, prices, training.pairing)
-    weights, bias = _fit(objective, training.steps)
+        encoded, tried = space.store(_encode(sample, features, training)), [1 / prices]
+        for _ in range(training.passes):
+            worst = _worst_windows(encoded, tried).toArrow().sort_by("doc_id")
+            objective = _Objective(worst, class_weights, prices, training.pairing)
+            weights, bias = _fit(objective, training.steps)
+            tried.append(weights)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias, training.window_words)
 
 
@@ -169,9 +186,8 @@ class _Windows:
         self.lists = lists
         windows, features, counts = (field.to_numpy() for field in lists.flatten().flatten())
         texts = lists.value_parent_indices().to_numpy()
-        bounds = run_bounds(keys := texts << 32 | windows)
-        self.keys, self.texts = keys[bounds[:-1]], texts[bounds[:-1]]
-        self._rows = np.arange(len(self.keys)).repeat(np.diff(bounds))
+        opens = run_starts(texts) | run_starts(windows)
+        self._texts, self._rows = texts[opens], np.cumsum(opens) - 1
         self._columns, self._values = features.astype(np.int64), np.log2(1 + counts)
 
     @classmethod
@@ -194,17 +210,24 @@ class _Windows:
         entries = pa.StructArray.from_arrays([f.astype(np.int32) for f in fields], _ENTRY)
         return cls(pa.ListArray.from_arrays(bounds.astype(np.int32), entries))
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, weights.take(self._columns) * self._values, len(self.keys))
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's greatest sum of weights in a window, and the first rows that reach those."""
+        sums = np.bincount(self._rows, weights.take(self._columns) * self._values)
+        greatest = np.zeros(len(self.lists))
+        np.maximum.at(greatest, self._texts, sums)
+        rows = np.flatnonzero(sums == greatest[self._texts])
+        return greatest, rows[run_starts(self._texts[rows])]
 
-    def transposed_times(self, vector: np.ndarray, n_features: int) -> np.ndarray:
-        return np.bincount(self._columns, vector.take(self._rows) * self._values, n_features)
+    def slope(self, rows: np.ndarray, of_texts: np.ndarray, n_features: int) -> np.ndarray:
+        """The sum of some rows, each times the number that is given for its text."""
+        factors = np.bincount(rows, of_texts[self._texts[rows]], len(self._texts))
+        return np.bincount(self._columns, factors.take(self._rows) * self._values, n_features)
 
-    def pooled(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the greatest of its windows' values, none of which is negative."""
-        greatest = np.zeros(len(self.lists))
-        np.maximum.at(greatest, self.texts, values)
-        return greatest
+    def only(self, rows: np.ndarray) -> pa.ListArray:
+        """The lists with the entries of some rows."""
+        kept = np.isin(self._rows, rows)
+        offsets = bounds_of(kept)[bounds_of(self.lists.value_lengths().to_numpy())]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), self.lists.flatten().filter(kept))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFrame, np.ndarray]:
@@ -221,7 +244,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFram
 
 
 def _screen(sample: DataFrame, min_evidence: float) -> DataFrame:
-    """Each ``feature`` that toxic documents surely have more often, with its ``evidence``."""
+    """Each ``feature`` that toxic documents have over twice as often, with its ``evidence``."""
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         # The low bits of a feature's hash are free to hold the number of a text in the chunk.
@@ -243,7 +266,7 @@ def _screen(sample: DataFrame, min_evidence: float) -> DataFrame:
     n, toxic = F.col("n"), F.col("toxic")
     gain = log_likelihood(n, toxic) + log_likelihood(n_all - n, n_toxic - toxic)
     evidence = (gain - log_likelihood(n_all, n_toxic)).alias("evidence")
-    likelier = counts.where((toxic > 1) & (toxic * n_all > n * n_toxic))
+    likelier = counts.where((toxic > 1) & (toxic * (n_all - n_toxic) > 2 * (n - toxic) * n_toxic))
     return likelier.select("feature", evidence).where(F.col("evidence") >= min_evidence)
 
 
@@ -274,6 +297,21 @@ def _encode(sample: DataFrame, features: np.ndarray, training: Training) -> Data
     return map_chunks(sample, "text", encode, f"doc_id bigint, toxic int, {lists}")
 
 
+def _worst_windows(encoded: DataFrame, tried: Sequence[np.ndarray]) -> DataFrame:
+    """Of each version of each text, the windows that are the worst under some of the weights."""
+
+    def choose(batches: Batches) -> Batches:
+        for batch in batches:
+            chosen = batch.select(["doc_id", "toxic"])
+            for name in _VERSIONS:
+                windows = _Windows(batch[name])
+                rows = np.concatenate([windows.worst(weights)[1] for weights in tried])
+                chosen = chosen.append_column(name, windows.only(rows))
+            yield chosen
+
+    return map_batches(encoded, choose, encoded.schema)
+
+
 class _Objective:
     """The log loss of the labelled texts plus the two penalties, over weights and then a bias."""
 
@@ -282,31 +320,22 @@ class _Objective:
     ):
         self._labels = labels = encoded["toxic"].to_numpy()
         self._importance = importance = class_weights[labels] / class_weights.min()
-        self._whole, *self._pair = (_Windows(encoded[name].combine_chunks()) for name in _VERSIONS)
-        # A swap leaves every word in its place, so the two versions have the same windows.
-        paired = np.union1d(*(version.keys for version in self._pair))
-        self._places = [np.searchsorted(paired, version.keys) for version in self._pair]
-        self._pairing, self._sparsity = pairing * importance[paired >> 32], prices
+        self._versions = [_Windows(encoded[name].combine_chunks()) for name in _VERSIONS]
+        self._pairing, self._prices = pairing * importance, prices
         odds = (importance @ labels + 1) / (importance @ (1 - labels) + 1)
         self.start = np.append(np.zeros(len(prices)), np.log(odds))
 
     def at(self, point: np.ndarray) -> tuple[float, np.ndarray]:
-        """The value and the gradient. Windows that are tied for the worst share a text's error."""
-        weights, whole = point[:-1], self._whole
-        worst = whole.pooled(values := whole.times(weights))
-        logits, is_worst = worst + point[-1], values == worst[whole.texts]
-        errors = self._importance * (_logistic(logits) - self._labels)
-        shares = errors[whole.texts] * is_worst / np.bincount(whole.texts, is_worst)[whole.texts]
-        slope = whole.transposed_times(shares, len(weights)) + self._sparsity
-
-        gaps = np.zeros(len(self._pairing))
-        for sign, version, places in zip((1, -1), self._pair, self._places):
-            gaps[places] += sign * version.times(weights)
-        for sign, version, places in zip((2, -2), self._pair, self._places):
-            slope += sign * version.transposed_times((self._pairing * gaps)[places], len(weights))
+        """The value and the gradient."""
+        weights, bias = point[:-1], point[-1]
+        (whole, named, swapped), rows = zip(*(each.worst(weights) for each in self._versions))
+        logits, gaps = whole + bias, named - swapped
         loss = self._importance @ (np.logaddexp(0, logits) - self._labels * logits)
-        penalties = self._sparsity @ weights + self._pairing @ gaps**2
-        return loss + penalties, np.append(slope, errors.sum())
+        errors = self._importance * (_logistic(logits) - self._labels)
+        factors = errors, 2 * self._pairing * gaps, -2 * self._pairing * gaps
+        slope = sum(v.slope(r, f, len(weights)) for v, r, f in zip(self._versions, rows, factors))
+        penalties = self._prices @ weights + self._pairing @ gaps**2
+        return loss + penalties, np.append(slope + self._prices, errors.sum())
 
 
 def _fit(objective: _Objective, n_steps: int) -> tuple[np.ndarray, float]:
