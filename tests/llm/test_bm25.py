@@ -51,6 +51,14 @@ def test_the_second_tier_ranks_a_seeds_share_of_the_documents():
     assert search(texts, seeds, 10, 64, spread=4)[1] == expected
 
 
+def test_row_ids_may_need_64_bits():
+    counted = Postings.of(2**40, np.array([0, 1, 1, 0]), np.array([1, 1, 2]), np.uint64([5, 9]))
+    weighed = Postings.from_bytes(counted.weighed(counted.holders, Corpus(3, 4, 1)).to_bytes())
+    shard, seed = Shard([weighed.only(counted.rows[1:])]), weighed.only(counted.rows[:1])
+    places, _ = shard.search(shard.queries([seed]), 2, np.uint64([0]), np.array([1]))
+    assert shard.rows[places[0, 0]].tolist() == [2**40 + 2, 2**40 + 1]
+
+
 def test_scores_of_very_long_copies_do_not_overflow():
     long = " ".join(f"w{n}" for n in range(30_000))
     texts = [long, long, *(prose(n, 10) for n in range(20))]

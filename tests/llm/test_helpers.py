@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradfree.llm.chunks import map_groups
 from gradfree.llm.components import LINKS, connected_components
 from gradfree.llm.prefix_sums import ordered_ranges, with_prefix_sums
-from gradfree.llm.words import LOWER_CASE, HashIndex, Words
+from gradfree.llm.words import LOWER_CASE, WITHOUT_PUNCTUATION, HashIndex, Vocabulary, Words
 from gradfree.llm.workspace import workspace
 from gradfree.session import local_table, sibling_session
 from gradfree.sources.files import exists
@@ -27,6 +27,32 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(flat)) == len(set(found.hashes)) == len(set(zip(flat, found.hashes)))
 
 
+@settings(derandomize=True, database=None, deadline=None)
+@given(st.lists(st.lists(st.text("aAbé.,' \n", max_size=30), min_size=1), min_size=1, max_size=3))
+def test_work_on_distinct_words_expands_to_that_on_whole_texts(chunks):
+    chunks = [[text.encode() for text in texts] for texts in chunks]
+    vocabulary = Vocabulary(chunks)
+    parts = [part.respelled(WITHOUT_PUNCTUATION) for part in vocabulary.parts]
+    expanded = vocabulary.expand((part.hashes, np.diff(part.bounds)) for part in parts)
+    for texts, (hashes, counts) in zip(chunks, expanded, strict=True):
+        whole = Words.of(texts, WITHOUT_PUNCTUATION)
+        assert hashes.tolist() == whole.hashes.tolist()
+        assert counts.tolist() == np.diff(whole.bounds).tolist()
+
+
+def test_stored_tables_can_be_read_without_spark_until_they_are_released(spark):
+    rows = spark.range(-100, 100, 2, 3).selectExpr("id * 5 AS key", "string(id) AS value")
+    with workspace(spark, "test") as space:
+        table, lookup = space.store(rows), space.lookup(rows, "key", n_keys=150)
+        batches = list(space.share(table).batches(["key"], n_rows=7))
+        assert pa.concat_batches(batches)["key"].to_pylist() == list(range(-500, 500, 10))
+        assert [lookup.get(key)["value"].as_py() for key in (-500, 20)] == ["-100", "4"]
+        assert lookup.get(5) == lookup.get(1) == {}
+        files = table.inputFiles()
+        space.release(table)
+        assert not any(exists(spark, file) for file in files)
+
+
 def test_hashes_are_found_in_any_list():
     sought = np.array([7, 2**63, 3, 7], np.uint64)
     positions, places = HashIndex(np.array([2**63, 7], np.uint64)).find(sought)

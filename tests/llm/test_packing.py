@@ -12,6 +12,7 @@ from gradfree.llm import jobs
 from gradfree.llm.arrays import scramble
 from gradfree.llm.bidding import Bidding
 from gradfree.llm.packing import assemble_sequences, pack_documents
+from gradfree.llm.tokens import tokenizer_file
 from tests.llm.support import PlainBm25, documents, prose
 from tests.support import read_rows
 
@@ -139,6 +140,21 @@ def test_a_seed_asks_with_all_its_terms_and_whole_words(spark):
     assert [piece.doc_id for piece in pack(spark, list(enumerate(texts))).collect()] == [0, 3, 2, 1]
 
 
+def test_documents_that_fill_whole_windows_need_no_seed(spark):
+    pieces = pack(spark, [(1, "a b c"), (2, "a b c d e f g")], window=4).collect()
+    assert [(piece.doc_id, piece.start, piece.sequence_id) for piece in pieces] == [
+        (1, 0, 0),
+        (2, 0, 1),
+        (2, 4, 2),
+    ]
+
+
+def test_a_tokenizer_that_keeps_white_space_packs_whole_texts(spark):
+    path, text = tokenizer_file("byte_bpe_50k.json"), "Two  spaces,\nand a line."
+    (piece,) = pack(spark, [(1, text)], tokenizer=path, end_id=70_000).collect()
+    assert piece.ids == [*Tokenizer.from_file(path).encode(text).ids, 70_000]
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack(spark, []).collect() == []
 
