@@ -61,6 +61,8 @@ _HEADROOM = 1.1
 _QUERY_LOAD, _LINKS_AT_ONCE = 2**22, 2**19
 # Up to this rank, Spark thins the bids for a much wanted document before it shuffles them.
 _MOST_OFFERS = 999
+# A wider spread than this could outgrow 64 bits in the next step.
+_MOST_TO_SQUARE = 2**28
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,9 @@ class Bidding:
 
     A seed bids for ``windows_asked`` times its share of the unused documents, and for at least
     ``least_depth``. Its further bids are for the best of one in ``spread`` documents, and each
-    round in vain multiplies that by ``widening``. With 1 there are no further bids, at the cost of
-    many more rounds. ``shard_load``, the postings that a task indexes at a time, does not change
-    the result.
+    round in vain squares that and multiplies it by ``widening``, so that a few rounds part a crowd
+    of any size. With 1 there are no further bids, at the cost of many more rounds. ``shard_load``,
+    the postings that a task indexes at a time, does not change the result.
     """
 
     windows_asked: int = 4
@@ -82,8 +84,8 @@ class Bidding:
     def __post_init__(self):
         if min(self.windows_asked, self.least_depth) < 1 or not 1 <= self.shard_load <= 2**25:
             raise ValueError("expected some neighbours, and shards of up to 2 ** 25 postings")
-        if self.widening < 1 or self.widening.bit_count() > 1:
-            raise ValueError("the widening must be a power of two")
+        if not 1 <= self.widening <= 64 or self.widening.bit_count() > 1:
+            raise ValueError("the widening must be a power of two, up to 64")
 
 
 @dataclass(frozen=True)
@@ -329,7 +331,8 @@ def _after(items: DataFrame, granted: DataFrame, now: _Round) -> DataFrame:
     won = F.when(F.col("is_seed"), F.col("won"))
     took_part = F.col("is_seed") & now.admits(F.col("row_id"))
     in_vain = took_part & (F.zeroifnull(F.array_size(won)) < now.too_few)
-    wider = F.least("spread", F.lit(now.widest_spread)) * now.bidding.widening
+    spread = F.least("spread", F.lit(min(now.widest_spread, _MOST_TO_SQUARE)))
+    wider = spread * spread * now.bidding.widening
     changes = {
         "tokens": F.col("tokens") - F.zeroifnull("traded"),
         "spread": F.when(in_vain, wider).otherwise(F.col("spread")),
@@ -378,5 +381,6 @@ def _trade(bids: list[dict], seeds: dict, unused: dict, now: _Round) -> list[dic
     n_won = Counter(grant["seed"] for grant in granted)
     for seed, member in seeds.items():
         if now.admits(seed) and n_won[seed] < now.too_few:
-            member["spread"] = min(member["spread"], now.widest_spread) * now.bidding.widening
+            spread = min(member["spread"], now.widest_spread, _MOST_TO_SQUARE)
+            member["spread"] = spread * spread * now.bidding.widening
     return granted

@@ -74,7 +74,7 @@ def fill_one_by_one(rows, sizes, window, bidding):
                     rooms[seed] -= length
                     left[row] -= length
             if len(sequences[seed]) - before < share / 8:
-                spreads[seed] = min(spreads[seed], widest) * bidding.widening
+                spreads[seed] = min(spreads[seed], widest) ** 2 * bidding.widening
         left = {row: tokens for row, tokens in left.items() if tokens}
 
 
