@@ -15,7 +15,7 @@ them also for the best of a pseudo-random share of the documents. That reaches f
 ranking, and parts it from its rivals.
 
 Seeds, unused documents and their postings are tables, which shrink from round to round. When what
-is left fits into half a shard, one task plays the remaining rounds by the same rules.
+is left fits into a quarter of a shard, one task plays the remaining rounds by the same rules.
 """
 
 from __future__ import annotations
@@ -158,7 +158,7 @@ def fill_windows(
             roster = space.lookup(_roster(items), "segment", corpus.n_segments)
             spent, pool = pool, _narrowed(pool.drop(*_SIDES), roster, _stored_postings, space)
             space.release(spent)
-        if 2 * load <= bidding.shard_load:
+        if 4 * load <= bidding.shard_load:
             last_rounds = map_batches(pool.coalesce(1), partial(_play_out, now), GRANTS)
             grants.append(space.store(last_rounds))
             break

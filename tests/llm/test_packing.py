@@ -78,14 +78,14 @@ def fill_one_by_one(rows, sizes, window, bidding):
         left = {row: tokens for row, tokens in left.items() if tokens}
 
 
-@pytest.mark.parametrize(("shard_load", "widening"), [(7000, 8), (2**23, 8), (2**23, 1)])
+@pytest.mark.parametrize(("shard_load", "widening"), [(14_000, 8), (2**23, 8), (2**23, 1)])
 def test_rounds_of_bids_equal_brute_force_however_the_index_is_sharded(
     spark, encode, shard_load, widening
 ):
     rows = [(n, prose(n, 10 + 7 * n % 130)) for n in range(150)]
     rows += rows[20:50] + [(200 + n, "the same few words") for n in range(25)]
     bidding = Bidding(windows_asked=2, least_depth=4, widening=widening, shard_load=shard_load)
-    pieces = pack(spark, rows, window=300, segment_bytes=shard_load, bidding=bidding).collect()
+    pieces = pack(spark, rows, window=300, segment_bytes=7000, bidding=bidding).collect()
 
     in_order = [(n, dict(rows)[n]) for _, n in sorted({(p.row_id, p.doc_id) for p in pieces})]
     sizes = [len(encode(text)) for _, text in in_order]
