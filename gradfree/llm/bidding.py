@@ -7,12 +7,12 @@ Half of the seeds start, and the others join from the second round on. In each r
 2. A document is offered to the seed in whose ranking it stands highest. It is also offered to the
    next bidders for as long as it could fill all their windows.
 3. A seed takes its offers, the best first, until its window is full. What is left of the last one
-   is unused again.
+   is unused again. This auction is held a few times over, among the bids that are still open.
 
-Seeds that are much alike want the same documents, and few of them can be served in a round. So a
-seed that came away with almost nothing spreads its bids. It still bids for its very best, but after
-them also for the best of a pseudo-random share of the documents. That reaches further down its
-ranking, and parts it from its rivals.
+Only a seed that has run out of neighbours searches again. Seeds that are much alike want the same
+documents, and few of them can be served in a round, so such a seed spreads its bids. It still bids
+for its very best, but after them also for the best of a pseudo-random share of the documents. That
+reaches further down its ranking, and parts it from its rivals.
 
 Seeds, unused documents and their postings are tables, which shrink from round to round. When what
 is left fits into a quarter of a shard, one task plays the remaining rounds by the same rules.
@@ -21,7 +21,6 @@ is left fits into a quarter of a shard, one task plays the remaining rounds by t
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -42,7 +41,7 @@ from gradfree.llm.tokens import release_encoder
 from gradfree.llm.workspace import Lookup, SharedTable, Workspace
 from gradfree.session import local_table
 
-GRANTS = "seed bigint, row_id bigint, round bigint, rank bigint, length bigint"
+GRANTS = "seed bigint, row_id bigint, auction bigint, rank bigint, length bigint"
 
 # A row weighs on a shard like so many postings, besides its own.
 ROW_LOAD = 64
@@ -59,6 +58,7 @@ _BIDS = "seed bigint, room bigint, row_id bigint, rank bigint, score bigint"
 # Tasks get uneven shares of the pool, and a second shard costs one more pass over all seeds.
 _HEADROOM = 1.1
 _QUERY_LOAD, _LINKS_AT_ONCE = 2**22, 2**19
+_AUCTIONS_PER_ROUND = 3
 # Up to this rank, Spark thins the bids for a much wanted document before it shuffles them.
 _MOST_OFFERS = 999
 # A wider spread than this could outgrow 64 bits in the next step.
@@ -106,9 +106,9 @@ class _Round:
         return min(max(asked, self.bidding.least_depth), self.n_unused)
 
     @property
-    def too_few(self) -> float:
-        """A seed that gets fewer documents than this, an eighth of its share, spreads wider."""
-        return self.n_unused / self.n_seeds / 8
+    def auctions(self) -> range:
+        """The numbers of the round's auctions, counted over all rounds."""
+        return range(self.number * _AUCTIONS_PER_ROUND, (self.number + 1) * _AUCTIONS_PER_ROUND)
 
     @property
     def widest_spread(self) -> int:
@@ -144,7 +144,7 @@ def fill_windows(
     """Give out all tokens of the unused items, for which the seeds must have room.
 
     The pool is that of :func:`open_pool`, and is used up. Returns each stretch with its ``seed``,
-    ``row_id`` and ``length``, the ``round`` in which it was won and the ``rank`` of that bid.
+    ``row_id`` and ``length``, the ``auction`` in which it was won and the ``rank`` of that bid.
     """
     spark, is_seed = items.sparkSession, F.col("is_seed")
     grants = [local_table(spark, [], GRANTS)]
@@ -166,8 +166,10 @@ def fill_windows(
         n_tasks = max(n_shards, spark.sparkContext.defaultParallelism)
         shards = pool.select("unused", "unused_postings").coalesce(n_tasks)
         rankings = map_batches(shards, partial(_search, now, space.share(pool)), _RANKINGS)
-        bids = map_groups(rankings, "seed", "links", partial(_bids, now.depth), _BIDS)
-        granted = space.store(_granted(bids, items, now))
+        bids = space.store(map_groups(rankings, "seed", "links", partial(_bids, now.depth), _BIDS))
+        granted = local_table(spark, [], f"{GRANTS}, families array<bigint>")
+        for auction in now.auctions:
+            granted = granted.union(space.store(_granted(bids, items, granted, auction)))
         items = space.store(_after(items, granted, now))
         grants.append(granted.drop("families"))
     space.release(pool)
@@ -306,19 +308,26 @@ def _first_times(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
     return is_first
 
 
-def _granted(bids: DataFrame, items: DataFrame, now: _Round) -> DataFrame:
-    """The stretches that the seeds win in a round."""
+def _granted(bids: DataFrame, items: DataFrame, earlier: DataFrame, auction: int) -> DataFrame:
+    """The stretches that the seeds win in an auction, after those of the round's earlier ones."""
+
+    def remaining(rows: DataFrame, key: str, amount: str) -> DataFrame:
+        gone = earlier.groupBy(key).agg(F.sum("length").alias("gone"))
+        left = rows.join(gone, key, "left").withColumn(amount, F.col(amount) - F.zeroifnull("gone"))
+        return left.where(F.col(amount) > 0).drop("gone")
+
+    unused = remaining(items.select("row_id", "tokens", "families"), "row_id", "tokens")
     rivals = Window.partitionBy("row_id").orderBy("rank", F.desc("score"), "seed")
-    leading = bids.withColumn("place", F.row_number().over(rivals))
+    leading = remaining(bids, "seed", "room").withColumn("place", F.row_number().over(rivals))
     leading = leading.where(F.col("place") <= _MOST_OFFERS)
     offers = (
         leading.withColumn("wanted", F.sum("room").over(rivals))
-        .join(items.select("row_id", "tokens", "families"), "row_id")
+        .join(unused, "row_id")
         .where((F.col("place") == 1) | (F.col("wanted") <= F.col("tokens")))
     )
     taken = F.sum("tokens").over(Window.partitionBy("seed").orderBy("rank")) - F.col("tokens")
     length = F.least("tokens", F.col("room") - taken).alias("length")
-    number = F.lit(now.number).cast("long").alias("round")
+    number = F.lit(auction).cast("long").alias("auction")
     return offers.select("seed", "row_id", number, "rank", length, "families").where("length > 0")
 
 
@@ -330,12 +339,11 @@ def _after(items: DataFrame, granted: DataFrame, now: _Round) -> DataFrame:
     )
     won = F.when(F.col("is_seed"), F.col("won"))
     took_part = F.col("is_seed") & now.admits(F.col("row_id"))
-    in_vain = took_part & (F.zeroifnull(F.array_size(won)) < now.too_few)
     spread = F.least("spread", F.lit(min(now.widest_spread, _MOST_TO_SQUARE)))
     wider = spread * spread * now.bidding.widening
     changes = {
         "tokens": F.col("tokens") - F.zeroifnull("traded"),
-        "spread": F.when(in_vain, wider).otherwise(F.col("spread")),
+        "spread": F.when(took_part, wider).otherwise(F.col("spread")),
         "families": F.coalesce(F.array_union("families", won), "families"),
     }
     changed = items.join(traded, "row_id", "left").withColumns(changes)
@@ -351,7 +359,11 @@ def _play_out(now: _Round, batches: Batches) -> Batches:
         if rankings := list(_rankings(now, Shard(unused.segments), unused.members, seeds)):
             bids = _bids(now.depth, pa.concat_batches(rankings)).to_pylist()
             sides = [{m["row_id"]: m for m in side.members.to_pylist()} for side in (seeds, unused)]
-            if granted := _trade(bids, *sides, now):
+            granted = [grant for number in now.auctions for grant in _trade(bids, *sides, number)]
+            for seed in filter(now.admits, sides[0]):
+                spread = min(sides[0][seed]["spread"], now.widest_spread, _MOST_TO_SQUARE)
+                sides[0][seed]["spread"] = spread * spread * now.bidding.widening
+            if granted:
                 yield pa.RecordBatch.from_pylist(granted)
             open_ones = ([member for member in side.values() if member["tokens"]] for side in sides)
             seeds, unused = (
@@ -361,26 +373,20 @@ def _play_out(now: _Round, batches: Batches) -> Batches:
         now = _Round(now.bidding, now.number + 1, now.n_seeds, now.n_unused)
 
 
-def _trade(bids: list[dict], seeds: dict, unused: dict, now: _Round) -> list[dict]:
-    """What :func:`_granted` returns. The members become what :func:`_after` makes of them."""
-    offers, granted = [], []
-    bids.sort(key=lambda bid: (bid["row_id"], bid["rank"], -bid["score"], bid["seed"]))
-    for row_id, rivals in groupby(bids, itemgetter("row_id")):
+def _trade(bids: list[dict], seeds: dict, unused: dict, auction: int) -> Iterator[dict]:
+    """What :func:`_granted` returns. The members' tokens and families are kept up to date."""
+    standing = (bid for bid in bids if seeds[bid["seed"]]["tokens"])
+    in_order = sorted((bid["row_id"], bid["rank"], -bid["score"], bid["seed"]) for bid in standing)
+    offers = []
+    for row_id, rivals in groupby(in_order, itemgetter(0)):
         wanted = 0
-        for place, bid in enumerate(islice(rivals, _MOST_OFFERS)):
-            wanted += bid["room"]
+        for place, (_, rank, _, seed) in enumerate(islice(rivals, _MOST_OFFERS)):
+            wanted += seeds[seed]["tokens"]
             if not place or wanted <= unused[row_id]["tokens"]:
-                offers.append((bid["seed"], bid["rank"], row_id))
+                offers.append((seed, rank, row_id))
     for seed, rank, row_id in sorted(offers):
         if length := min(seeds[seed]["tokens"], unused[row_id]["tokens"]):
             seeds[seed]["tokens"] -= length
             seeds[seed]["families"] += unused[row_id]["families"]
             unused[row_id]["tokens"] -= length
-            bid = {"seed": seed, "row_id": row_id, "round": now.number, "rank": rank}
-            granted.append(bid | {"length": length})
-    n_won = Counter(grant["seed"] for grant in granted)
-    for seed, member in seeds.items():
-        if now.admits(seed) and n_won[seed] < now.too_few:
-            spread = min(member["spread"], now.widest_spread, _MOST_TO_SQUARE)
-            member["spread"] = spread * spread * now.bidding.widening
-    return granted
+            yield dict(seed=seed, row_id=row_id, auction=auction, rank=rank, length=length)

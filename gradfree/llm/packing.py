@@ -214,8 +214,8 @@ def _places(rows: DataFrame, grants: DataFrame, window: int) -> DataFrame:
         return F.struct(*(value.cast("long").alias(name) for name, value in zip(_PLACE, place)))
 
     seeds = rows.where("is_seed").selectExpr("row_id", "row_id", "-1", "0", "rest")
-    stretches = grants.union(seeds).withColumn("offset", before("seed", "round", "rank"))
-    stretches = stretches.withColumn("skipped", before("row_id", "round", "seed"))
+    stretches = grants.union(seeds).withColumn("offset", before("seed", "auction", "rank"))
+    stretches = stretches.withColumn("skipped", before("row_id", "auction", "seed"))
     in_wholes = F.col("doc_tokens") - F.col("rest")
     placed = rows.join(stretches, "row_id", "left").withColumns(
         {"start": in_wholes + F.col("skipped"), "sequence_id": F.col("seed")}

@@ -52,7 +52,7 @@ def fill_one_by_one(rows, sizes, window, bidding):
         rooms = {seed: room for seed, room in rooms.items() if room}
         due, share = [seed for seed in rooms if seed % 2 <= number], len(left) / len(rooms)
         depth = min(max(math.ceil(bidding.windows_asked * share), bidding.least_depth), len(left))
-        widest, bids, offers = 2 ** int(math.log2(len(left) // depth)), [], defaultdict(list)
+        widest, bids = 2 ** int(math.log2(len(left) // depth)), []
         for seed in due:
             draw, spread = lot(seed + (number << 48)), min(spreads[seed], widest)
             ranking = plain.ranking(seed, left)
@@ -61,20 +61,19 @@ def fill_one_by_one(rows, sizes, window, bidding):
             own = {(row, links.index((row, score)), -score, seed) for row, score in links}
             ids, before = [rows[row][0] for row, _ in sequences[seed] + links], len(sequences[seed])
             bids += [bid for bid in own if ids.index(rows[bid[0]][0]) == before + bid[1]] or own
-        wanted = Counter()
-        for row, rank, _, seed in sorted(bids):
-            if not wanted[row] or wanted[row] + rooms[seed] <= left[row]:
-                offers[seed].append((rank, row))
-            wanted[row] += rooms[seed]
-        for seed in due:
-            before = len(sequences[seed])
-            for _, row in sorted(offers[seed]):
+        for _ in range(3):
+            wanted, offers = Counter(), []
+            for row, rank, _, seed in sorted(bid for bid in bids if rooms[bid[-1]]):
+                if not wanted[row] or wanted[row] + rooms[seed] <= left[row]:
+                    offers.append((seed, rank, row))
+                wanted[row] += rooms[seed]
+            for seed, _, row in sorted(offers):
                 if length := min(rooms[seed], left[row]):
                     sequences[seed].append((row, length))
                     rooms[seed] -= length
                     left[row] -= length
-            if len(sequences[seed]) - before < share / 8:
-                spreads[seed] = min(spreads[seed], widest) ** 2 * bidding.widening
+        for seed in filter(rooms.get, due):
+            spreads[seed] = min(spreads[seed], widest) ** 2 * bidding.widening
         left = {row: tokens for row, tokens in left.items() if tokens}
 
 
@@ -84,7 +83,7 @@ def test_rounds_of_bids_equal_brute_force_however_the_index_is_sharded(
 ):
     rows = [(n, prose(n, 10 + 7 * n % 130)) for n in range(150)]
     rows += rows[20:50] + [(200 + n, "the same few words") for n in range(25)]
-    bidding = Bidding(windows_asked=2, least_depth=4, widening=widening, shard_load=shard_load)
+    bidding = Bidding(windows_asked=1, least_depth=2, widening=widening, shard_load=shard_load)
     pieces = pack(spark, rows, window=300, segment_bytes=7000, bidding=bidding).collect()
 
     in_order = [(n, dict(rows)[n]) for _, n in sorted({(p.row_id, p.doc_id) for p in pieces})]
