@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gradfree.llm import jobs
 from gradfree.llm.jaccard import jaccard
 from gradfree.llm.spotsigs import COMMON_WORDS, SpotSigs, fingerprint_texts, similar_prose_classes
 from tests.llm.support import documents, edited, overlap, prose, similar_sets, spot_chains, words
+from tests.support import read_rows
 
 ODD_TEXTS = [None, "", " .!", "the", "The THE of", "menu | home | shop", "menu home shop", "is x"]
 ODD_TEXTS += ["One. Two!\tthree?four www.site.org five\rsix\n\n- seven ... eight.", "\nend."]
@@ -75,3 +77,9 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 def test_no_documents_give_no_classes(spark):
     assert similar_prose_classes(documents(spark, [])).collect() == []
+
+
+def test_the_job_equals_all_pairs(spark, small_tables):
+    sets = {row["doc_id"]: chains(row["text"]) for row in read_rows(small_tables, "documents")}
+    found = jobs.similar_prose_documents(spark, small_tables).collect()
+    assert {row.doc_id: row.component_id for row in found} == similar_sets(sets, 80)
