@@ -12,6 +12,7 @@ from gradfree.functions.batches import to_vectors
 from gradfree.operators.updates import init_state
 from gradfree.run import Run
 from gradfree.settings import Settings
+from gradfree.sources.files import OwnFolder
 from gradfree.training import lineage
 from gradfree.training import trainer as trainer_module
 from gradfree.training.starts import stored_start
@@ -117,6 +118,39 @@ def test_the_paths_for_large_jobs_give_the_same_weights(samples, monkeypatch):
         assert_matches_brute_force(samples, run)
 
 
+@pytest.fixture
+def large_state(monkeypatch):
+    """Any state counts as too large for memory, and has a file for each block."""
+    monkeypatch.setattr(lineage, "MAX_MEMORY_SHARE", 0)
+    monkeypatch.setattr(lineage, "FILE_BYTES", 1)
+
+
+def bytes_in(folder):
+    return sum(path.stat().st_size for path in folder.rglob("[!.]*") if path.is_file())
+
+
+def test_a_state_too_large_for_memory_is_stored_once(
+    spark, samples, checkpoints, large_state, monkeypatch
+):
+    run, peaks, remove_file = Run.start(replace(SETTINGS, max_epochs=4)), [], OwnFolder.remove_file
+
+    def measure_and_remove(folder, name):
+        peaks.append(bytes_in(checkpoints))
+        remove_file(folder, name)
+
+    with Trainer(samples, {"run": run}, partitions=16) as trainer:
+        trainer.sweep()
+        trainer.sweep()
+        one_copy = bytes_in(checkpoints)
+        monkeypatch.setattr(OwnFolder, "remove_file", measure_and_remove)
+        while not trainer.finished:
+            trainer.sweep()
+            assert cached_tables(spark) == 0
+    assert one_copy < max(peaks) < 1.4 * one_copy
+    assert not list(checkpoints.iterdir())
+    assert_matches_brute_force(samples, trainer.runs["run"])
+
+
 def test_losing_every_cached_partition_changes_nothing(spark, samples):
     with Trainer(samples, {"run": Run.start(SETTINGS)}, partitions=3) as trainer:
         while not trainer.finished:
