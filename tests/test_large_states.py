@@ -5,10 +5,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from gradfree.plans import inputs, selection
+from gradfree.plans import inputs, lifecycle, selection
 from gradfree.training import lineage
 from gradfree.training.trainer import Trainer
-from tests.support import assert_same_rows, cached_tables, rows_of, write_table
+from tests.support import assert_same_rows, cached_tables, random_pixels, rows_of, write_table
 
 PEN_SETTINGS = replace(inputs.PEN_SETTINGS, warmup_sweeps=1, max_epochs=2)
 
@@ -26,9 +26,31 @@ def tables(spark, tmp_path_factory):
         for number, features in enumerate(random.normal(size=(700, 16)))
     ]
     write_table(folder, "pen_vectors", vectors)
+    splits = ["train"] * 6 + ["validation", "test"]
+    images = [
+        {"sample_id": n, "split": splits[n % 8], "pixels": pixels.tolist(), "label": n % 10}
+        for n, pixels in enumerate(random_pixels(1600, seed=7))
+    ]
+    write_table(folder, "digit_images", images)
+    write_table(folder, "late_labels", [])
+    for name, width in (("narrow", 4), ("wide", 12)):
+        write_network(folder, name, width, random)
     return str(folder)
 
 
+def write_network(folder, name, width, random):
+    shape = {"input_kind": "pixels", "n_inputs": 784, "n_hidden": width, "n_outputs": 10}
+    settings = {"h_function": 1, "beta": 5.0, "gamma": 5.0}
+    counters = {"epochs_done": 1, "best_loss": 1.0, "stale_epochs": 0}
+    write_table(folder, "networks", [{"network": name} | shape | settings | counters])
+    units = [
+        {"network": name, "layer": layer, "out_idx": unit, "weights": weights.tolist()}
+        for layer, size in enumerate([(width, 784), (width, width), (10, width)], start=1)
+        for unit, weights in enumerate(random.normal(size=size))
+    ]
+    write_table(folder, "network_weights", units)
+
+
 @pytest.fixture
 def turns_without_memory(spark, tables, monkeypatch):
     """Runs a job with and without room for its state, and tells which runs then shared sweeps."""
@@ -54,3 +76,7 @@ def turns_without_memory(spark, tables, monkeypatch):
 
 def test_folds_take_turns(turns_without_memory):
     assert turns_without_memory(selection.cross_validate, n_folds=3) == [["0"], ["1"], ["2"]]
+
+
+def test_retrained_networks_take_turns(turns_without_memory):
+    assert turns_without_memory(lifecycle.retrain_and_promote, epochs=3) == [["narrow"], ["wide"]]
