@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -65,16 +65,20 @@ def with_constant(features: Column) -> Column:
     return F.concat(features, F.array(F.lit(1.0).cast("float")))
 
 
-def assemble_images(images: DataFrame, width: int, n_classes: int, divisor: float) -> DataFrame:
+def assemble_images(
+    images: DataFrame, width: int, n_classes: int, divisor: float, order: Sequence[str] = ()
+) -> DataFrame:
     """Give each image a ``status`` and, if that is ``ok``, scaled ``features`` and a ``target``.
 
-    Only rejected images keep their ``pixels``, for whoever has to look into them.
+    Only rejected images keep their ``pixels``, for whoever has to look into them. Each partition is
+    sorted by the ``order`` columns, if any, while its rows are still a quarter of their final size.
     """
     pixels, label = F.col("pixels"), F.col("label")
     usable = F.col("status") == OK
-    return images.withColumn(
+    judged = images.withColumn(
         "status", image_status(pixels, width, otherwise=label_status(label, n_classes))
-    ).withColumns(
+    )
+    return (judged.sortWithinPartitions(*order) if order else judged).withColumns(
         {
             "features": F.when(usable, F.transform(pixels, lambda grey: grey / divisor)),
             "target": F.when(usable, one_hot(label, n_classes)),
@@ -135,6 +139,21 @@ def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
     return map_batches(rows, thin_out, rows.schema)
 
 
+def first_copies(scan: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """One row for each key of a file scan, in partitions of at most about so many rows.
+
+    ``dropDuplicates`` sorts whole splits of rows that hold arrays. Here the keys alone choose the
+    rows, which are dealt out by their places in the files, so no flood of copies crowds a task.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * (scan.count() // (cores * rows_per_task) + 1)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
+    placed = scan.withColumn("_place", place)
+    firsts = placed.groupBy(key).agg(F.min("_place").alias("_place")).drop(key)
+    placed, firsts = (rows.repartition(n_tasks, "_place") for rows in (placed, firsts))
+    return placed.join(firsts.hint("shuffle_hash"), "_place").drop("_place")
+
+
 @contextmanager
 def held(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block, and release it also after a failure."""

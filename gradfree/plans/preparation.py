@@ -15,6 +15,9 @@ from gradfree.sources.tables import read_table
 
 SAMPLE_PARTITIONS = 400
 
+# Pixels compress so well that tasks sized by stored or shuffled bytes would sort gigabytes.
+IMAGES_PER_TASK = 2**15
+
 
 def assemble_samples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -24,11 +27,11 @@ def assemble_samples(
     One pass writes the table ``samples``, divided by ``status`` and ``split``. Images of another
     size or without a digit for a label are not padded or guessed, but kept under their reason.
     """
-    images = read_table(spark, data_dir, "digit_images").dropDuplicates(["sample_id"])
-    assembled = samples.assemble_images(
-        images.select("sample_id", "split", "label", "pixels"), IMAGE_PIXELS, N_DIGITS, MAX_GREY
-    )
-    stored = Store(spark, output_dir).publish("samples", assembled, ["status", "split"])
+    delivered = read_table(spark, data_dir, "digit_images")
+    images = samples.first_copies(delivered, "sample_id", IMAGES_PER_TASK)
+    needed, folders = images.select("sample_id", "split", "label", "pixels"), ["status", "split"]
+    assembled = samples.assemble_images(needed, IMAGE_PIXELS, N_DIGITS, MAX_GREY, order=folders)
+    stored = Store(spark, output_dir).publish("samples", assembled, folders)
     accepted = stored.where(F.col("status") == samples.OK)
     return accepted.select("sample_id", "split", "label", "features", "target")
 

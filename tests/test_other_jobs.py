@@ -144,3 +144,15 @@ def test_weights_that_do_not_fit_together_are_refused(
     write_table(tmp_path, "network_weights", spoil(rows))
     with pytest.raises(ValueError, match=message):
         scoring.score_images(spark, str(tmp_path), network="compact")
+
+
+def test_a_task_assembles_a_bounded_number_of_images(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(preparation, "IMAGES_PER_TASK", 50, raising=False)
+    image = {"split": "train", "label": 3, "pixels": [51] * 784}
+    ids = [*range(600), 7, 7, None, None]
+    write_table(tmp_path, "digit_images", [image | {"sample_id": number} for number in ids])
+    assembled = preparation.assemble_samples(spark, str(tmp_path), tmp_path / "out")
+    rows = assembled.selectExpr("sample_id", "features", "input_file_name() AS file").collect()
+    assert Counter(row.sample_id for row in rows) == Counter(set(ids))
+    assert all(row.features == [0.2] * 784 for row in rows)
+    assert max(Counter(row.file for row in rows).values()) <= 75
