@@ -6,13 +6,22 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from gradfree.functions.batches import slices, to_vectors
+from gradfree.functions.md5 import md5_prefixes
+from gradfree.session import ship_package
+
 # The increment and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# So many digests in the making stay in the processor's cache.
+_DIGESTS_AT_ONCE = 2**15
+
 
 def _mix(bits: np.ndarray) -> np.ndarray:
     bits = (bits ^ (bits >> np.uint64(30))) * _MULTIPLIERS[0]
@@ -33,9 +42,20 @@ def portable_vector(sample_id: Column, width: int, seed: int, stream: int) -> Co
 
     Element ``j`` is the first 32 bits of the digest of ``<seed>:z<stream>:<id>:<j>`` over 2^32.
     """
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf("array<double>")
+    def drawn(sample_ids: pa.Array) -> pa.Array:
+        return to_vectors(_portable_rows(sample_ids.cast(pa.string()), width, f"{seed}:z{stream}"))
+
+    return drawn(sample_id.cast("string"))
 
-    def element(position: Column) -> Column:
-        digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:z{stream}"), sample_id, position))
-        return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2.0**32
 
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), element)
+def _portable_rows(sample_ids: pa.StringArray, width: int, prefix: str) -> np.ndarray:
+    rows, positions = np.empty((len(sample_ids), width)), pa.array(map(str, range(width)))
+    owners = pc.binary_join_element_wise(prefix, sample_ids, ":", null_handling="skip")
+    for some in slices(len(rows), _DIGESTS_AT_ONCE // width + 1):
+        row, column = np.indices(rows[some].shape).reshape(2, -1)
+        texts = pc.binary_join_element_wise(owners[some].take(row), positions.take(column), ":")
+        rows[some] = md5_prefixes(texts).reshape(-1, width) / 2.0**32
+    return rows

@@ -1,5 +1,7 @@
 """Worked examples and properties of the formulas."""
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,7 +13,7 @@ from gradfree.functions import updates, vectors
 from gradfree.functions.batches import in_tiles, map_vectors, one_hot_rows, split_by, to_matrix
 from gradfree.functions.draws import portable_vector, uniform_rows
 from gradfree.functions.moments import SOLVERS, Totals
-from tests.support import INF, NAN, assert_close
+from tests.support import INF, NAN, assert_close, physical_plan
 
 numbers = st.floats(-50, 50)
 penalties = st.floats(0.1, 20)
@@ -139,6 +141,18 @@ def test_portable_start(spark):
     np.testing.assert_allclose(drawn, expected, atol=1e-6)
 
 
+@pytest.mark.parametrize("seed", [42, -(10**44)])
+def test_portable_start_digests_whole_batches_exactly(spark, seed):
+    ids = [None, -(2**63), 2**63 - 1, *(7**power for power in range(22))]
+    table = spark.createDataFrame([(number,) for number in ids], "id bigint")
+    drawn = table.select("id", portable_vector(F.col("id"), 3000, seed, stream=2))
+    assert "md5(" not in physical_plan(drawn)
+    for number, values in drawn.collect():
+        owner = f"{seed}:z2" if number is None else f"{seed}:z2:{number}"
+        digests = (hashlib.md5(f"{owner}:{j}".encode()).hexdigest() for j in range(3000))
+        assert values == [int(digest[:8], 16) / 2**32 for digest in digests]
+
+
 @pytest.mark.parametrize("rows", [[[1.0], [1.0, 2.0]], [[1.0], None], [[1.0], [None]]])
 def test_ragged_or_null_vectors_are_no_matrix(rows):
     with pytest.raises(ValueError, match="non-null elements"):
