@@ -4,13 +4,24 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from gradfree.plans import inputs, lifecycle, selection
+from gradfree.plans import inputs, lifecycle, selection, streams, training
 from gradfree.training import lineage
 from gradfree.training.trainer import Trainer
-from tests.support import assert_same_rows, cached_tables, random_pixels, rows_of, write_table
+from tests.support import (
+    assert_same_rows,
+    cached_tables,
+    images_file,
+    labels_file,
+    random_pixels,
+    rows_of,
+    upload,
+    write_table,
+)
 
 PEN_SETTINGS = replace(inputs.PEN_SETTINGS, warmup_sweeps=1, max_epochs=2)
+IMAGE_SETTINGS = replace(inputs.IMAGE_SETTINGS, layers=(784, 8, 10), warmup_sweeps=1, max_epochs=2)
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +44,12 @@ def tables(spark, tmp_path_factory):
     ]
     write_table(folder, "digit_images", images)
     write_table(folder, "late_labels", [])
+    uploads = [
+        upload(1, 1, "images", images_file(random_pixels(1200, seed=8))),
+        upload(2, 1, "labels", labels_file([n % 10 for n in range(1200)])),
+    ]
+    write_table(folder, "image_files", uploads)
+    write_table(folder, "pen_deliveries", [row | {"delivery_no": 1} for row in vectors[:50]])
     for name, width in (("narrow", 4), ("wide", 12)):
         write_network(folder, name, width, random)
     return str(folder)
@@ -54,7 +71,9 @@ def write_network(folder, name, width, random):
 @pytest.fixture
 def turns_without_memory(spark, tables, monkeypatch):
     """Runs a job with and without room for its state, and tells which runs then shared sweeps."""
-    monkeypatch.setattr(selection, "PEN_SETTINGS", PEN_SETTINGS)
+    for module in (selection, streams, training):
+        monkeypatch.setattr(module, "PEN_SETTINGS", PEN_SETTINGS)
+    monkeypatch.setattr(training, "IMAGE_SETTINGS", IMAGE_SETTINGS)
     turns, sweep = {}, Trainer.sweep
 
     def sweep_without_caching(trainer, *arguments, **options):
@@ -80,3 +99,7 @@ def test_folds_take_turns(turns_without_memory):
 
 def test_retrained_networks_take_turns(turns_without_memory):
     assert turns_without_memory(lifecycle.retrain_and_promote, epochs=3) == [["narrow"], ["wide"]]
+
+
+def test_training_and_scoring_images_caches_no_large_state(turns_without_memory):
+    assert len(turns_without_memory(training.train_and_score_images)) == 1
