@@ -103,3 +103,7 @@ def test_retrained_networks_take_turns(turns_without_memory):
 
 def test_training_and_scoring_images_caches_no_large_state(turns_without_memory):
     assert len(turns_without_memory(training.train_and_score_images)) == 1
+
+
+def test_training_from_files_caches_no_large_state(turns_without_memory):
+    assert len(turns_without_memory(training.train_from_image_files)) == 1
