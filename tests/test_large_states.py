@@ -107,3 +107,7 @@ def test_training_and_scoring_images_caches_no_large_state(turns_without_memory)
 
 def test_training_from_files_caches_no_large_state(turns_without_memory):
     assert len(turns_without_memory(training.train_from_image_files)) == 1
+
+
+def test_a_sigmoid_network_caches_no_large_state(turns_without_memory):
+    assert len(turns_without_memory(training.train_sigmoid_classifier)) == 1
