@@ -111,3 +111,11 @@ def test_training_from_files_caches_no_large_state(turns_without_memory):
 
 def test_a_sigmoid_network_caches_no_large_state(turns_without_memory):
     assert len(turns_without_memory(training.train_sigmoid_classifier)) == 1
+
+
+def test_a_table_without_a_key_caches_no_large_state(turns_without_memory):
+    def classify(spark, _):
+        table = spark.range(500).selectExpr("id", "id % 17 / 17 AS x", "int(id % 17 > 8) AS label")
+        return training.classify_table(table, [F.col("x")], (0, 1), "id", 2, hidden_layers=[2])
+
+    assert len(turns_without_memory(classify)) == 1
