@@ -101,6 +101,10 @@ def test_retrained_networks_take_turns(turns_without_memory):
     assert turns_without_memory(lifecycle.retrain_and_promote, epochs=3) == [["narrow"], ["wide"]]
 
 
+def test_restarts_take_turns(turns_without_memory):
+    assert turns_without_memory(selection.random_restarts, seeds=(1, 2)) == [["0"], ["1"]]
+
+
 def test_training_and_scoring_images_caches_no_large_state(turns_without_memory):
     assert len(turns_without_memory(training.train_and_score_images)) == 1
 
