@@ -105,6 +105,11 @@ def test_restarts_take_turns(turns_without_memory):
     assert turns_without_memory(selection.random_restarts, seeds=(1, 2)) == [["0"], ["1"]]
 
 
+def test_the_points_of_a_grid_take_turns(turns_without_memory):
+    turns = turns_without_memory(selection.settings_grid_search, betas=[1.0], gammas=[5.0])
+    assert turns == [["0"], ["1"]]
+
+
 def test_training_and_scoring_images_caches_no_large_state(turns_without_memory):
     assert len(turns_without_memory(training.train_and_score_images)) == 1
 
