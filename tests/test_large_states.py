@@ -128,3 +128,7 @@ def test_a_table_without_a_key_caches_no_large_state(turns_without_memory):
         return training.classify_table(table, [F.col("x")], (0, 1), "id", 2, hidden_layers=[2])
 
     assert len(turns_without_memory(classify)) == 1
+
+
+def test_neither_of_two_models_caches_a_large_state(turns_without_memory):
+    assert len(turns_without_memory(lifecycle.train_and_evaluate_models)) == 2
