@@ -20,7 +20,7 @@ NEWTON_STEPS = 2
 def activate(values: np.ndarray, activation: str) -> np.ndarray:
     """The activation function ``h``."""
     if activation == "relu":
-        return np.maximum(values, 0.0)
+        return np.clip(values, 0.0, np.inf)
     with np.errstate(over="ignore"):
         return 1.0 / (1.0 + np.exp(-values))
 
@@ -54,17 +54,26 @@ def hidden_update(
     """
     upper = activations * (gamma / (gamma + beta))
     upper += projection * (beta / (gamma + beta))
-    np.maximum(upper, 0.0, out=upper)
+    upper.clip(0.0, np.inf, out=upper)
     if activation == "relu":
         # Against the cost of 0, the candidates save (gamma + beta) upper^2 and beta lower^2.
-        return np.where(upper * -np.sqrt((gamma + beta) / beta) <= projection, upper, projection)
+        return _select(upper * -np.sqrt((gamma + beta) / beta) <= projection, upper, projection)
 
     def cost(candidate: np.ndarray) -> np.ndarray:
         misfit = activations - activate(candidate, activation)
         return gamma * misfit**2 + beta * (candidate - projection) ** 2
 
     lower = np.minimum(projection, 0.0)
-    return np.where(cost(upper) <= cost(lower), upper, lower)
+    return _select(cost(upper) <= cost(lower), upper, lower)
+
+
+def _select(condition: np.ndarray, chosen: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """``np.where`` for doubles, without its branch, which the processor cannot predict here."""
+    chosen, otherwise = (np.asarray(each, float).view(np.int64) for each in (chosen, otherwise))
+    bits = chosen ^ otherwise
+    bits *= condition
+    bits ^= otherwise
+    return bits.view(float)
 
 
 def newton_hidden_update(

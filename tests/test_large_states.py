@@ -110,6 +110,10 @@ def test_the_points_of_a_grid_take_turns(turns_without_memory):
     assert turns == [["0"], ["1"]]
 
 
+def test_small_training_sets_share_a_turn(turns_without_memory):
+    assert turns_without_memory(selection.training_size_curve) == [["0", "1"], ["2"]]
+
+
 def test_training_and_scoring_images_caches_no_large_state(turns_without_memory):
     assert len(turns_without_memory(training.train_and_score_images)) == 1
 
