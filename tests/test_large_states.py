@@ -136,3 +136,9 @@ def test_a_table_without_a_key_caches_no_large_state(turns_without_memory):
 
 def test_neither_of_two_models_caches_a_large_state(turns_without_memory):
     assert len(turns_without_memory(lifecycle.train_and_evaluate_models)) == 2
+
+
+def test_runs_that_divide_the_samples_share_their_sweeps(turns_without_memory, monkeypatch):
+    monkeypatch.setattr("gradfree.training.per_group.MAX_TASK_BYTES", 2**16)
+    turns = turns_without_memory(selection.compare_writer_networks)
+    assert [len(turn) for turn in turns] == [1, 3]
