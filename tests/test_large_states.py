@@ -142,3 +142,7 @@ def test_runs_that_divide_the_samples_share_their_sweeps(turns_without_memory, m
     monkeypatch.setattr("gradfree.training.per_group.MAX_TASK_BYTES", 2**16)
     turns = turns_without_memory(selection.compare_writer_networks)
     assert [len(turn) for turn in turns] == [1, 3]
+
+
+def test_an_online_update_caches_no_large_state(turns_without_memory):
+    assert len(turns_without_memory(streams.stream_online_training)) == 1
