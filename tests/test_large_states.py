@@ -146,3 +146,7 @@ def test_runs_that_divide_the_samples_share_their_sweeps(turns_without_memory, m
 
 def test_an_online_update_caches_no_large_state(turns_without_memory):
     assert len(turns_without_memory(streams.stream_online_training)) == 1
+
+
+def test_early_stopping_caches_no_large_state(turns_without_memory):
+    assert len(turns_without_memory(training.train_early_stopping)) == 1
