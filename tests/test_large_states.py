@@ -1,14 +1,17 @@
 """Jobs hold little, and give the same results, when their state is too large for memory."""
 
+import time
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gradfree.plans import inputs, lifecycle, selection, streams, training
+from gradfree.run import Run
 from gradfree.training import lineage
-from gradfree.training.trainer import Trainer
+from gradfree.training.trainer import Trainer, train
 from tests.support import (
     assert_same_rows,
     cached_tables,
@@ -150,3 +153,35 @@ def test_an_online_update_caches_no_large_state(turns_without_memory):
 
 def test_early_stopping_caches_no_large_state(turns_without_memory):
     assert len(turns_without_memory(training.train_early_stopping)) == 1
+
+
+@pytest.fixture
+def shuffles_at_first_sweep(spark, monkeypatch):
+    """Runs a job up to its first sweep, and tells how many bytes of its shuffles are left then."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.rglob("shuffle_*.data")}
+
+    def measure(job, *arguments):
+        earlier = shuffle_files()
+
+        def interrupt(trainer):
+            # Spark removes the files in the background.
+            deadline = time.monotonic() + 3
+            while shuffle_files() - earlier and time.monotonic() < deadline:
+                time.sleep(0.1)
+            raise InterruptedError(sum(path.stat().st_size for path in shuffle_files() - earlier))
+
+        monkeypatch.setattr(Trainer, "sweep", interrupt)
+        with pytest.raises(InterruptedError) as interruption:
+            job(*arguments)
+        return interruption.value.args[0]
+
+    return measure
+
+
+def test_the_shuffle_that_places_the_samples_is_freed(spark, tables, shuffles_at_first_sweep):
+    samples, runs = inputs.image_samples(spark, tables), {"run": Run.start(IMAGE_SETTINGS)}
+    assert shuffles_at_first_sweep(train, samples, runs) == 0
