@@ -24,3 +24,16 @@ def test_mostly_blank_images_are_stored_in_a_fraction_of_their_bytes():
     assert read.to_batch() == block.to_batch()
     for name in ("sample_ids", "features", "targets"):
         np.testing.assert_array_equal(getattr(read, name), getattr(block, name), strict=True)
+
+
+def test_a_dense_state_is_stored_in_less_room_and_keeps_every_bit():
+    random = np.random.default_rng(2)
+    activations = [1 / (1 + np.exp(random.normal(size=(N_ROWS, width)))) for width in (32, 16)]
+    multiplier = random.normal(size=(10, N_ROWS)).T
+    multiplier[0, :6] = np.nan, np.inf, -np.inf, -0.0, 5e-324, 1.7e308
+    state, block = [multiplier, *activations], image_block()
+    row = image_block(multiplier=multiplier, activations=activations).to_batch()
+    assert row.nbytes - block.to_batch().nbytes < 0.87 * sum(matrix.nbytes for matrix in state)
+    (read,) = read_blocks([row], RUNS)
+    for found, wanted in zip([read.multiplier, *read.activations], state, strict=True):
+        assert (found.shape, found.tobytes()) == (wanted.shape, wanted.tobytes())
