@@ -151,6 +151,14 @@ def test_a_state_too_large_for_memory_is_stored_once(
     assert_matches_brute_force(samples, trainer.runs["run"])
 
 
+def test_a_very_large_state_is_replaced_in_finer_slices(spark):
+    state = lineage.StateLineage(spark, checkpoint_interval=10, partitions=None)
+    state._file_bytes = {f"{number}.arrow": 25 * 2**20 for number in range(1280)}
+    slices = list(state._slices())
+    assert [name for names in slices for name in names] == list(state._file_bytes)
+    assert {len(names) for names in slices} == {1280 // 32}
+
+
 def test_losing_every_cached_partition_changes_nothing(spark, samples):
     with Trainer(samples, {"run": Run.start(SETTINGS)}, partitions=3) as trainer:
         while not trainer.finished:
