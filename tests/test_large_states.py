@@ -185,3 +185,10 @@ def shuffles_at_first_sweep(spark, monkeypatch):
 def test_the_shuffle_that_places_the_samples_is_freed(spark, tables, shuffles_at_first_sweep):
     samples, runs = inputs.image_samples(spark, tables), {"run": Run.start(IMAGE_SETTINGS)}
     assert shuffles_at_first_sweep(train, samples, runs) == 0
+
+
+def test_restarts_that_take_turns_keep_no_shuffles(
+    spark, tables, shuffles_at_first_sweep, monkeypatch
+):
+    monkeypatch.setattr(lineage, "MAX_MEMORY_SHARE", 0)
+    assert shuffles_at_first_sweep(selection.random_restarts, spark, tables) == 0
