@@ -159,6 +159,17 @@ def test_a_very_large_state_is_replaced_in_finer_slices(spark):
     assert {len(names) for names in slices} == {1280 // 32}
 
 
+def test_a_large_state_is_not_cached_although_memory_has_room(spark, samples, monkeypatch):
+    monkeypatch.setattr(lineage, "MAX_CACHED_BYTES_PER_CORE", 2**10)
+    runs = {str(beta): Run.start(replace(SETTINGS, beta=beta)) for beta in (1.0, 5.0)}
+    with Trainer(samples, runs) as trainer:
+        while not trainer.finished:
+            trainer.sweep()
+            assert cached_tables(spark) == 0
+    for run in trainer.runs.values():
+        assert_matches_brute_force(samples, run)
+
+
 def test_losing_every_cached_partition_changes_nothing(spark, samples):
     with Trainer(samples, {"run": Run.start(SETTINGS)}, partitions=3) as trainer:
         while not trainer.finished:
