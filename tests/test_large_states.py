@@ -192,3 +192,11 @@ def test_restarts_that_take_turns_keep_no_shuffles(
 ):
     monkeypatch.setattr(lineage, "MAX_MEMORY_SHARE", 0)
     assert shuffles_at_first_sweep(selection.random_restarts, spark, tables) == 0
+
+
+def test_shuffled_image_files_are_freed_before_models_are_trained(
+    spark, tables, shuffles_at_first_sweep
+):
+    n_pixels = 1200 * 784
+    left = shuffles_at_first_sweep(lifecycle.train_and_evaluate_models, spark, tables)
+    assert left < n_pixels / 100
