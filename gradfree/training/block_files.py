@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from itertools import filterfalse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -62,10 +61,5 @@ def write_file(folder: str, name: str, rows: Batches) -> Batches:
     file_system.move(draft, f"{path}/{name}{_ARROW}")
 
 
-def only_sums(rows: Batches) -> Batches:
-    """The sums among the single rows of a pass."""
-    return filterfalse(_is_block, rows)
-
-
 def _is_block(row: pa.RecordBatch) -> bool:
     return not row["split"].null_count

@@ -17,6 +17,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 
+import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,8 +28,8 @@ from gradfree.operators.totals import FAN_IN, merge_totals, read_totals
 from gradfree.run import Run
 from gradfree.session import broadcast_weights, releasing_shuffles, sibling_session, storage_memory
 from gradfree.sources.files import OwnFolder, scratch_folder, uri
-from gradfree.training.block_files import SUFFIXES, can_open, only_sums, read_files, write_file
-from gradfree.training.blocks import PASS_SCHEMA, block_rows, stored_bytes
+from gradfree.training.block_files import SUFFIXES, can_open, read_files, write_file
+from gradfree.training.blocks import PASS_SCHEMA, Block, block_rows, read_blocks, stored_bytes
 
 # Just below the size at which Spark cuts files, to leave room for its cost of opening one.
 PARTITION_BYTES = 120 * 2**20
@@ -74,9 +75,11 @@ _READ_CONFIG = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-# What a task does in a pass: from its rows and the runs, to blocks and partial sums.
-Work = Callable[[Batches, Mapping[str, Run]], Batches]
-_Step = Callable[[Batches], Batches]
+# What a task does at first: from its samples and the runs, to rows of blocks and partial sums.
+Entry = Callable[[Batches, Mapping[str, Run]], Batches]
+# What it does in a pass: from its blocks and the runs, to new blocks and rows of results.
+Work = Callable[[Iterator[Block], Mapping[str, Run]], Iterator[Block | pa.RecordBatch]]
+_Step = Callable[[Iterator], Iterator]
 
 
 def cache_room(spark: SparkSession) -> float:
@@ -101,7 +104,7 @@ class StateLineage:
         self._unstored: list[_Step] = []
         self._ancestors = ExitStack()
 
-    def begin(self, samples: DataFrame, work: Work, runs: Mapping[str, Run]) -> dict[str, Totals]:
+    def begin(self, samples: DataFrame, work: Entry, runs: Mapping[str, Run]) -> dict[str, Totals]:
         """Make the first blocks from sample rows. Returns the sums by run."""
         widths = [run.settings.layers for run in runs.values()]
         block_bytes = max((block_rows(each) * stored_bytes(each) for each in widths), default=1)
@@ -118,15 +121,15 @@ class StateLineage:
         ``redo`` must yield the same blocks as ``work``, and no sums.
         """
         shared = self._share(runs)
-        step = _step(work, shared)
+        step, only_sums = self._pass(work, shared), self._pass(work, shared, keep=False)
         if not keep:
-            return self._sums(self._map(step, PASS_SCHEMA), runs)
+            return self._sums(self._map(only_sums, PASS_SCHEMA), runs)
         self._depth += 1
         is_due = self._depth >= self._checkpoint_interval
         if self._storage is None and (is_due or self._depth > MAX_REDONE_PASSES):
             return self._rewrite(step, runs)
         if self._storage is None:
-            partials = self._map(lambda batches: only_sums(step(batches)), PASS_SCHEMA)
+            partials = self._map(only_sums, PASS_SCHEMA)
             self._unstored.append(_step(redo, shared))
             return self._sums(partials, runs)
         rows = self._map(step, PASS_SCHEMA)
@@ -140,7 +143,7 @@ class StateLineage:
 
     def map_blocks(self, work: Work, runs: Mapping[str, Run], schema: StructType) -> DataFrame:
         """A table computed from the current blocks, valid until they are replaced."""
-        return self._map(_step(work, self._share(runs)), schema)
+        return self._map(self._pass(work, self._share(runs)), schema)
 
     def close(self) -> None:
         """Release the cached blocks, their checkpoint and the broadcast weights."""
@@ -154,6 +157,22 @@ class StateLineage:
         self._ancestors.callback(shared.destroy)
         return shared
 
+    def _pass(self, work: Work, runs: Broadcast, keep: bool = True) -> _Step:
+        """The unstored passes and a new one. A block is unpacked once, and packed only if kept."""
+        steps = [*self._unstored, _step(work, runs)]
+
+        def run_steps(batches: Batches) -> Batches:
+            results = read_blocks(batches, runs.value)
+            for step in steps:
+                results = step(results)
+            for result in results:
+                if not isinstance(result, Block):
+                    yield result
+                elif keep:
+                    yield result.to_batch()
+
+        return run_steps
+
     def _map(self, step: _Step, schema: StructType) -> DataFrame:
         if self._storage is None:
             return self._map_files(list(self._file_bytes), step, schema)
@@ -163,15 +182,13 @@ class StateLineage:
         self, names: Sequence[str], step: _Step, schema: StructType, target: str | None = None
     ) -> DataFrame:
         """Map the blocks of some of the checkpoint's files. A ``target`` takes the new blocks."""
-        source, steps = uri(self._spark, self._folder.path), [*self._unstored, step]
+        source = uri(self._spark, self._folder.path)
         n_tasks = min(self._partitions(sum(map(self._file_bytes.get, names))), len(names))
         self._n_partitions = n_tasks
 
         def map_share(batches: Batches) -> Batches:
             for first in (number for batch in batches for number in batch["id"].to_pylist()):
-                rows = read_files(source, names[first::n_tasks])
-                for each in steps:
-                    rows = each(rows)
+                rows = step(read_files(source, names[first::n_tasks]))
                 yield from write_file(target, names[first].split(".")[0], rows) if target else rows
 
         return map_batches(self._spark.range(n_tasks, numPartitions=n_tasks), map_share, schema)
@@ -252,5 +269,5 @@ class StateLineage:
         return {name: read_totals(by_run[name]) for name in runs}
 
 
-def _step(work: Work, runs: Broadcast) -> _Step:
-    return lambda batches: work(batches, runs.value)
+def _step(work: Entry | Work, runs: Broadcast) -> _Step:
+    return lambda given: work(given, runs.value)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +23,7 @@ from gradfree.functions.batches import Batches, split_by, to_vectors
 from gradfree.run import Run
 from gradfree.session import in_waves, local_table, releasing_shuffles
 from gradfree.sources.files import scratch_folder
-from gradfree.training.blocks import read_blocks, stored_bytes, totals_to_batches
+from gradfree.training.blocks import Block, stored_bytes, totals_to_batches
 from gradfree.training.lineage import StateLineage, cache_room
 from gradfree.training.starts import Start, random_start, stored_start
 from gradfree.training.sweep import EpochReport, Memory, Progress, SamplePass
@@ -125,7 +125,7 @@ class Trainer:
         keep_blocks = not is_last or keep_state or self._has_state
         for progress in active:
             progress.refit()
-        work = partial(_advance_partition, keep_state=keep_state, keep_blocks=keep_blocks)
+        work = partial(_advance_partition, keep_state=keep_state)
         redo = partial(work, is_redone=True)
         sums = self._lineage.advance(work, redo, self.runs, keep=keep_blocks)
         self._has_state = keep_state
@@ -315,23 +315,20 @@ def _enter_partition(batches: Batches, runs: Mapping[str, Run], start: Start) ->
 
 
 def _advance_partition(
-    batches: Batches,
-    runs: Mapping[str, Run],
-    keep_state: bool,
-    keep_blocks: bool,
-    is_redone: bool = False,
-) -> Batches:
+    blocks: Iterator[Block], runs: Mapping[str, Run], keep_state: bool, is_redone: bool = False
+) -> Iterator[Block | pa.RecordBatch]:
     passes = _Passes(runs, is_redone)
-    for block in read_blocks(batches, runs):
+    for block in blocks:
         if runs[block.run].sweeps_left:
             block = passes[block.run].advance(block, keep_state)
-        if keep_blocks:
-            yield block.to_batch()
+        yield block
     yield from passes.partial_sums()
 
 
-def _unstack_partition(batches: Batches, runs: Mapping[str, Run], vectors: list[str]) -> Batches:
-    for block in read_blocks(batches, runs):
+def _unstack_partition(
+    blocks: Iterator[Block], runs: Mapping[str, Run], vectors: list[str]
+) -> Batches:
+    for block in blocks:
         if not block.pre_activations:
             continue
         n_rows = len(block.sample_ids)

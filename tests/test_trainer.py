@@ -15,6 +15,7 @@ from gradfree.settings import Settings
 from gradfree.sources.files import OwnFolder
 from gradfree.training import lineage
 from gradfree.training import trainer as trainer_module
+from gradfree.training.blocks import totals_to_batches
 from gradfree.training.starts import stored_start
 from gradfree.training.trainer import Trainer, train
 from tests import dense
@@ -170,6 +171,22 @@ def test_a_large_state_is_not_cached_although_memory_has_room(spark, samples, mo
         assert_matches_brute_force(samples, run)
 
 
+def test_blocks_are_not_packed_between_a_redone_pass_and_the_next(samples, large_state):
+    def double(blocks, runs):
+        # A matrix of this width could not be read back.
+        return (replace(block, pre_activations=[2.0 * block.sample_ids]) for block in blocks)
+
+    def add_up(blocks, runs):
+        for block in blocks:
+            yield replace(block, pre_activations=())
+            yield from totals_to_batches("run", {"ids": block.pre_activations[0].sum()[None]})
+
+    with Trainer(samples, {"run": Run.start(SETTINGS)}) as trainer:
+        trainer._lineage.advance(double, double, trainer.runs, keep=True)
+        sums = trainer._lineage.advance(add_up, add_up, trainer.runs, keep=True)
+    assert sums["run"]["ids"].tolist() == [2 * sum(range(300))]
+
+
 def test_losing_every_cached_partition_changes_nothing(spark, samples):
     with Trainer(samples, {"run": Run.start(SETTINGS)}, partitions=3) as trainer:
         while not trainer.finished:
