@@ -16,6 +16,8 @@ ACTIVATIONS = ("relu", "sigmoid")
 
 NEWTON_STEPS = 2
 
+_FEW_EXCEPTIONS = 1 / 64
+
 
 def activate(values: np.ndarray, activation: str) -> np.ndarray:
     """The activation function ``h``."""
@@ -68,8 +70,18 @@ def hidden_update(
 
 
 def _select(condition: np.ndarray, chosen: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-    """``np.where`` for doubles, without its branch, which the processor cannot predict here."""
-    chosen, otherwise = (np.asarray(each, float).view(np.int64) for each in (chosen, otherwise))
+    """``np.where`` for doubles, which may overwrite ``chosen``.
+
+    A few exceptions are copied in. Many are mixed in without a branch, which the processor could
+    not predict.
+    """
+    chosen, otherwise = np.asarray(chosen, float), np.asarray(otherwise, float)
+    n_exceptions = condition.size - np.count_nonzero(condition)
+    if n_exceptions <= _FEW_EXCEPTIONS * condition.size:
+        if n_exceptions:
+            np.copyto(chosen, otherwise, where=~condition)
+        return chosen
+    chosen, otherwise = chosen.view(np.int64), otherwise.view(np.int64)
     bits = chosen ^ otherwise
     bits *= condition
     bits ^= otherwise

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from math import inf, nan
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +17,9 @@ def is_finite(value: Column) -> Column:
 
 def all_finite(vector: Column) -> Column:
     """Whether every element is a finite number."""
-    return F.forall(vector, is_finite)
+    # Unlike ``forall``, these are compiled. A search in vain gives null if an element is null.
+    flaws = [F.array_contains(vector, F.lit(flaw).cast("float")) for flaw in (nan, inf, -inf)]
+    return F.when(vector.isNotNull(), reduce(or_, flaws).eqNullSafe(False))
 
 
 def has_width(vector: Column, width: int) -> Column:
