@@ -78,12 +78,19 @@ class InputBasis(NamedTuple):
     def of(cls, gram: np.ndarray) -> InputBasis:
         """Decompose a Gram matrix. Inputs that are always zero get no part in any direction."""
         gram = _square(_finite(gram))
-        live = np.flatnonzero(gram.diagonal() > 0)
-        energies, live_directions = np.linalg.eigh(gram[np.ix_(live, live)])
-        kept = energies >= SINGULAR_CUTOFF**2 * energies.max(initial=0.0)
-        directions = np.zeros((len(gram), np.count_nonzero(kept)))
-        directions[live] = live_directions[:, kept]
-        return cls(directions, energies[kept])
+        live = gram.diagonal() > 0
+        if live.all():
+            return cls._of_live(gram)
+        live_directions, energies = cls._of_live(gram[np.ix_(live, live)])
+        directions = np.zeros((len(gram), len(energies)))
+        directions[live] = live_directions
+        return cls(directions, energies)
+
+    @classmethod
+    def _of_live(cls, gram: np.ndarray) -> InputBasis:
+        energies, directions = np.linalg.eigh(gram)
+        first = energies.searchsorted(SINGULAR_CUTOFF**2 * energies[-1]) if len(gram) else 0
+        return cls(np.ascontiguousarray(directions[:, first:]), energies[first:])
 
     def fit(self, cross: np.ndarray) -> np.ndarray:
         """The minimum-norm least-squares weights for the outputs that ``cross`` sums up."""

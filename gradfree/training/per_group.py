@@ -160,9 +160,13 @@ def _train_in_task(rows: pa.RecordBatch, settings: Settings) -> tuple[Run, list[
         for block in entry.enter("group", split, of_split, random_start)
     ]
     progress, reports = Progress("group", run, entry.totals), []
-    while progress.run.sweeps_left:
+    while sweeps_left := progress.run.sweeps_left:
         sweep = SamplePass(progress.refit())
-        blocks = [sweep.advance(block) for block in blocks]
+        if sweeps_left > 1:
+            blocks = [sweep.advance(block) for block in blocks]
+        else:
+            for block in blocks:
+                sweep.evaluate(block)
         reports = progress.record(sweep.totals)
     return progress.run, reports
 

@@ -99,6 +99,10 @@ class SamplePass:
             pre_activations=pre_activations if keep_pre_activations else (),
         )
 
+    def evaluate(self, block: Block) -> None:
+        """Only measure the run's weights, which is all that is left to do after its last refit."""
+        self._evaluate(block, self._run.network.scores(block.features))
+
     def _hidden(self, activations: np.ndarray, projection: np.ndarray) -> np.ndarray:
         settings = self._run.settings
         penalties = settings.beta, settings.gamma

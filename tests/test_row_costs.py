@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gradfree.functions.moments import InputBasis
 from gradfree.functions.updates import hidden_update
 from gradfree.functions.vectors import all_finite, is_finite
 from tests.support import NAN, physical_plan
@@ -38,3 +39,17 @@ def test_a_hidden_update_with_few_units_off_makes_no_third_matrix(n_off):
     expected = np.where(projection < 0, projection, activations / 2 + projection / 2)
     np.testing.assert_array_equal(hidden_update(*arguments), expected)
     assert peak_bytes(hidden_update, *arguments) < 2.5 * projection.nbytes
+
+
+def test_a_refit_without_dead_inputs_makes_no_copies_of_their_directions():
+    inputs = np.random.default_rng(4).normal(size=(300, 100))
+    gram = inputs.T @ inputs
+    assert peak_bytes(InputBasis.of, gram) < 1.5 * gram.nbytes
+
+
+@pytest.mark.parametrize("n_dead", [0, 2, 6])
+def test_a_refit_on_fewer_samples_than_inputs_has_the_least_norm(n_dead):
+    inputs, outputs = np.random.default_rng(5).normal(size=(2, 3, 6))
+    inputs[:, :n_dead] = 0
+    weights = InputBasis.of(inputs.T @ inputs).fit(outputs.T @ inputs)
+    np.testing.assert_allclose(weights, outputs.T @ np.linalg.pinv(inputs).T, atol=1e-9)
