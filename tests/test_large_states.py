@@ -195,8 +195,16 @@ def test_restarts_that_take_turns_keep_no_shuffles(
 
 
 def test_shuffled_image_files_are_freed_before_models_are_trained(
-    spark, tables, shuffles_at_first_sweep
+    spark, tables, shuffles_at_first_sweep, monkeypatch
 ):
-    n_pixels = 1200 * 784
+    n_pixels, cleanups, ingest = 1200 * 784, [], training.ingest_image_files
+
+    def note_and_ingest(*arguments):
+        cleanups.append(spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled"))
+        return ingest(*arguments)
+
+    monkeypatch.setattr(training, "ingest_image_files", note_and_ingest)
     left = shuffles_at_first_sweep(lifecycle.train_and_evaluate_models, spark, tables)
     assert left < n_pixels / 100
+    # A garbage collection could also have freed them, but only by chance.
+    assert cleanups == ["true"]
