@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -49,6 +50,23 @@ def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+class Ragged:
+    """Lists of numbers laid end to end. Arrow copies a list in one go, not number by number."""
+
+    def __init__(self, values: np.ndarray, bounds: np.ndarray):
+        self._dtype = values.dtype
+        offsets = np.multiply(bounds, values.itemsize, dtype=np.int64)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+        self._lists = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+    def take(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of some of the lists, and their bounds."""
+        _, offsets, content = self._lists.take(some).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(some) + 1)
+        bounds = bounds >> self._dtype.itemsize.bit_length() - 1
+        return np.frombuffer(content, self._dtype, bounds[-1]), bounds
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit integers."""
     # The shifts and multipliers of the SplitMix64 finaliser.

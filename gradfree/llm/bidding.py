@@ -162,9 +162,9 @@ def fill_windows(
             last_rounds = map_batches(pool.coalesce(1), partial(_play_out, now), GRANTS)
             grants.append(space.store(last_rounds))
             break
+        # Every seed passes every shard, so there are no more of them than memory calls for.
         n_shards = math.ceil(_HEADROOM * indexed / bidding.shard_load)
-        n_tasks = max(n_shards, spark.sparkContext.defaultParallelism)
-        shards = pool.select("unused", "unused_postings").coalesce(n_tasks)
+        shards = pool.select("unused", "unused_postings").coalesce(n_shards)
         rankings = map_batches(shards, partial(_search, now, space.share(pool)), _RANKINGS)
         bids = space.store(map_groups(rankings, "seed", "links", partial(_bids, now.depth), _BIDS))
         granted = local_table(spark, [], f"{GRANTS}, families array<bigint>")

@@ -11,25 +11,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
-from gradfree.llm.arrays import bounds_of, ragged_range, run_bounds, scramble
+from gradfree.functions.batches import slices
+from gradfree.llm.arrays import Ragged, bounds_of, ragged_range, run_bounds, scramble
 from gradfree.llm.postings import Postings
 
 NO_SCORE = -1
 
 # While a shard is built, a posting is one integer. These are the lowest bits of its parts.
-_COLUMN, _TERM, _BLOCK = 16, 29, 55
+_COLUMN, _TERM, _BLOCK = 16, 30, 56
 BLOCK_DOCUMENTS = 2 ** (_TERM - _COLUMN)
+# A link is one more than a score, then bits that fall as the place rises. While links are sorted,
+# the number of their query in its tile stands before both.
+_SCORE, _QUERY = 22, 54
 
 # A term that this share of a block's documents have is spelled out as a row of weights, which is
 # added sooner than its postings are followed.
-_LONG_LIST_SHARE, _MOST_LONG_LISTS = 1 / 32, 3072
-_TILE_QUERIES, _TILE_TERMS = 64, 2**14
+_LONG_LIST_SHARE, _MOST_SPELLED_OUT = 1 / 16, 2**25
+# Most queries have several of the longest lists. These form a few teams, and the sum of each subset
+# of a team is spelled out too, so that a query adds one row for a team ("four Russians").
+_TEAMS, _TEAM_SIZE = 5, 6
+# Narrower rows are copied together and summed sooner than they are added one by one.
+_WIDEST_TO_COPY = 2**12
+_HIT = np.dtype([("column", np.uint16), ("weight", np.uint16)])
+_TILE_QUERIES, _TILE_TERMS, _TILE_CELLS, _LISTS_AT_ONCE = 256, 2**14, 2**21, 32
 _TELLING_TERMS, _SAME_VOCABULARY = 256, 0.7
-_STRIPES = 8
+# A term is foreign to a group if another uses it so many times as often.
+_FOREIGN_FROM, _MOST_FOREIGN = 4, 1
+_STRIPES, _FOLDS = 16, 4
 
 
 @dataclass(frozen=True)
@@ -42,10 +56,13 @@ class Queries:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def take(self, some: np.ndarray | slice) -> Queries:
+    def take(self, some: np.ndarray) -> Queries:
         """Some of the queries."""
-        starts, lengths = self.bounds[:-1][some], self.bounds[1:][some] - self.bounds[:-1][some]
-        return Queries(self.terms.take(ragged_range(starts, lengths)), bounds_of(lengths))
+        return Queries(*self._lists.take(some))
+
+    @cached_property
+    def _lists(self) -> Ragged:
+        return Ragged(self.terms, self.bounds)
 
 
 class Shard:
@@ -55,7 +72,6 @@ class Shard:
         rows = np.concatenate([segment.rows for segment in segments])
         self.rows, places = np.unique(rows, return_inverse=True)
         self.blocks_skipped = 0
-        self._room = np.empty(_MOST_LONG_LISTS * min(len(rows), block_documents), np.uint16)
         terms = np.concatenate([segment.terms for segment in segments])
         numbers, terms = pd.factorize(terms, size_hint=len(terms) // 4)
         numbers = np.split(numbers, bounds_of([len(each.terms) for each in segments])[1:-1])
@@ -64,29 +80,40 @@ class Shard:
 
         groups = _by_vocabulary(segments, len(terms))
         blocks = [b for g in groups for b in np.array_split(g, -(-len(g) // block_documents))]
+        if len(blocks) > 2 ** (63 - _BLOCK):
+            raise ValueError("too many documents for one shard")
+        lots = _mirrored(scramble(rows.view(np.uint64)))
+        blocks = [members[np.argsort(lots[members])] for members in blocks]
         homes, limits = np.empty_like(rows), np.arange(1, len(blocks)) << _BLOCK
         for number, members in enumerate(blocks):
             homes[members] = number << _BLOCK | np.arange(len(members)) << _COLUMN
-        parts = []
-        for segment in segments:
-            postings, homes = homes.take(segment.documents), homes[len(segment.rows) :]
-            postings |= (segment.terms << _TERM).repeat(segment.holders)
-            postings |= segment.values
-            postings.sort()
-            parts.append(np.split(postings, np.searchsorted(postings, limits)))
+        bounds = bounds_of([len(segment.values) for segment in segments])
+        postings = np.empty(bounds[-1], np.int64)
+        for segment, own in zip(segments, np.split(postings, bounds[1:-1]), strict=True):
+            own[:], homes = homes.take(segment.documents), homes[len(segment.rows) :]
+            own |= (segment.terms << _TERM).repeat(segment.holders)
+            own |= segment.values
+        postings.sort()
+        parts = np.split(postings, np.searchsorted(postings, limits))
+        postings &= 2**_BLOCK - 1
+        n_lines = max(_MOST_SPELLED_OUT // len(rows), _TEAMS * _TEAM_SIZE)
         self._blocks = [
-            _Block(places[members], np.concatenate(postings) & 2**_BLOCK - 1, len(terms))
-            for members, *postings in zip(blocks, *parts, strict=True)
+            _Block(places[members], lots[members], own, len(terms), n_lines)
+            for members, own in zip(blocks, parts, strict=True)
         ]
 
     def queries(self, seeds: Sequence[Postings]) -> Queries:
         """The documents of some segments as queries, without the terms that the shard lacks."""
         numbers, lengths = [], []
         for segment in seeds:
-            terms = self._terms.get_indexer(segment.terms).repeat(segment.holders)
-            pairs = np.sort((segment.documents.astype(np.int64) << 32 | terms)[terms >= 0])
-            numbers.append(pairs.astype(np.int32))
-            lengths.append(np.bincount(pairs >> 32, minlength=len(segment.rows)))
+            terms, shift = self._terms.get_indexer(segment.terms), len(self._terms).bit_length()
+            dtype = np.uint32 if len(segment.rows) << shift < 2**32 else np.uint64
+            pairs = segment.documents.astype(dtype) << shift
+            pairs |= terms.astype(dtype).repeat(segment.holders)
+            pairs = np.sort(pairs[(terms >= 0).repeat(segment.holders)])
+            numbers.append((pairs & 2**shift - 1).astype(np.int32))
+            firsts = np.arange(len(segment.rows) + 1, dtype=dtype) << shift
+            lengths.append(np.diff(np.searchsorted(pairs, firsts)))
         return Queries(np.concatenate(numbers), bounds_of(np.concatenate(lengths)))
 
     def search(
@@ -104,92 +131,133 @@ class Shard:
             some = queries.take(tile)
             ceilings[:, tile] += [block.ceilings(some) for block in self._blocks]
         likeliest, masks = ceilings.argmax(axis=0), (spreads - 1).astype(np.uint64)
-        # A link is one more than a score, then 32 bits that fall as the place rises.
+        shares = np.column_stack([_mirrored(lots & masks), _mirrored(lots | ~masks)])
         best = np.zeros((2, len(queries), depth), np.int64)
         for is_first in (True, False):
             for number, block in enumerate(self._blocks):
                 due = (likeliest == number) == is_first
-                hopeful = ceilings[number] >= np.where(masks, best[1, :, 0], best[0, :, 0]) >> 32
+                floors = np.where(masks, best[1, :, 0], best[0, :, 0]) >> _SCORE
+                hopeful = ceilings[number] >= floors
                 self.blocks_skipped += np.count_nonzero(due & ~hopeful)
-                tiles = _tiles(due & hopeful, queries)
-                long_lists = block.long_lists(self._room) if tiles else None
-                own_lots = scramble(self.rows[block.places].view(np.uint64))
-                for tile in tiles:
+                for tile in _tiles(due & hopeful, queries, len(block.places)):
                     dtype = np.min_scalar_type(max(ceilings[number, tile].max(), 2**8))
-                    scores = block.scores(queries.take(tile), long_lists, dtype)
+                    scores = block.scores(queries.take(tile), dtype)
                     _improve(best[0], tile, scores, block.places)
                     if (spread := masks[tile] > 0).any():
                         tile, scores = tile[spread], scores[spread]
-                        for own, lot, mask in zip(scores, lots[tile], masks[tile]):
-                            own *= own_lots & mask == lot & mask
+                        block.keep_shares(scores, shares[tile])
                         _improve(best[1], tile, scores, block.places)
         links = best[..., ::-1]
-        return (~links & 2**32 - 1) * (links > 0), (links >> 32) - 1
+        return (~links & 2**_SCORE - 1) * (links > 0), (links >> _SCORE) - 1
 
 
 class _Block:
-    """The inverted lists of some of a shard's documents, which have these ``places`` in it."""
+    """The inverted lists of some of a shard's documents, which have these ``places`` in it.
 
-    def __init__(self, places: np.ndarray, postings: np.ndarray, n_terms: int):
-        postings.sort()
+    The postings ascend, and so do the documents' mirrored ``lots``. At most ``n_lines`` rows of
+    weights are spelled out.
+    """
+
+    def __init__(
+        self, places: np.ndarray, lots: np.ndarray, postings: np.ndarray, n_terms: int, n_lines: int
+    ):
         weights = postings.astype(np.uint16)
         postings >>= _COLUMN
         columns = postings.astype(np.uint16) & BLOCK_DOCUMENTS - 1
         postings >>= _TERM - _COLUMN
         bounds = run_bounds(postings)
         terms, holders = postings[bounds[:-1]], np.diff(bounds)
-        self.places = places
+        self.places, self._lots = places, lots
+        self._width = len(places) + -len(places) % (_STRIPES * _FOLDS)
         # The last entry stands for all the terms that the block lacks.
         self._entries = np.full(n_terms, len(terms), np.int32)
         self._entries[terms] = np.arange(len(terms))
-        self._greatest = np.pad(np.maximum.reduceat(weights, bounds[:-1]), (0, 1))
+        self._greatest = np.zeros(n_terms, np.uint16)
+        self._greatest[terms] = np.maximum.reduceat(weights, bounds[:-1])
 
-        next_longest = np.sort(holders)[:-_MOST_LONG_LISTS].max(initial=0)
-        is_long = holders > max(_LONG_LIST_SHARE * len(places), next_longest)
-        in_long = is_long.repeat(holders)
-        self._long = holders[is_long], columns[in_long], weights[in_long]
-        self._lines = np.append(np.cumsum(is_long) * is_long - 1, -1).astype(np.int16)
-        self._starts = bounds_of(np.append(holders * ~is_long, 0)).astype(np.int32)
-        self._columns, self._weights = columns[~in_long], weights[~in_long]
+        long = np.flatnonzero(holders > _LONG_LIST_SHARE * len(places))
+        self._team_size = min(_TEAM_SIZE, (n_lines // _TEAMS // 2).bit_length() - 1)
+        long = long[np.argsort(-holders[long])][: n_lines - (_TEAMS << self._team_size)]
+        self._long, self._lines = long, np.full(len(terms) + 1, -1, np.int32)
+        self._lines[long] = np.arange(len(long))
+        hits = np.rec.fromarrays([columns, weights], _HIT).view(np.uint32)
+        self._lists = Ragged(hits, np.append(bounds, len(hits)))
 
     def ceilings(self, queries: Queries) -> np.ndarray:
         """For each query, a score that no document of the block exceeds."""
-        greatest = self._greatest.take(self._entries.take(queries.terms))
-        return np.diff(bounds_of(greatest)[queries.bounds])
-
-    def long_lists(self, room: np.ndarray) -> list[np.ndarray]:
-        """A row of weights for each long list, in room that the blocks of a shard use in turn."""
-        (holders, columns, weights), width = self._long, len(self.places)
-        rows = room[: len(holders) * width]
-        rows[:] = 0
-        rows[np.arange(0, len(rows), width, np.int32).repeat(holders) + columns] = weights
-        return list(rows.reshape(-1, width))
-
-    def scores(self, queries: Queries, long_lists: list[np.ndarray], dtype: np.dtype) -> np.ndarray:
-        """A row for each query, with one more than the score of each document."""
-        scores = np.ones((len(queries), len(self.places)), dtype)
-        entries = self._entries.take(queries.terms).astype(np.int64)
-        lines, starts = self._lines.take(entries), self._starts.take(entries)
-        long = np.flatnonzero(lines >= 0)
-        rows = [long_lists[line] for line in lines[long].tolist()]
-        bounds = np.searchsorted(long, queries.bounds).tolist()
-        for total, start, stop in zip(scores, bounds, bounds[1:]):
-            for row in rows[start:stop]:
-                total += row
-
-        holders = self._starts.take(entries + 1) - starts
-        hits, n_hits = ragged_range(starts, holders), np.diff(bounds_of(holders)[queries.bounds])
-        cells = np.arange(0, scores.size, len(self.places)).repeat(n_hits)
-        cells += self._columns.take(hits)
-        np.add.at(scores.reshape(-1), cells, self._weights.take(hits).astype(dtype, copy=False))
+        return np.diff(bounds_of(self._greatest.take(queries.terms))[queries.bounds])
+
+    @cached_property
+    def _spelled_out(self) -> np.ndarray:
+        """A row of weights for each subset of a team, and then for each long list.
+
+        The first team's rows have one more for every document.
+        """
+        n_subsets = _TEAMS << self._team_size
+        table = np.zeros((n_subsets + len(self._long), self._width), np.uint16)
+        teams, rows = table[:n_subsets].reshape(_TEAMS, -1, self._width), table[n_subsets:]
+        for some in slices(len(rows), _LISTS_AT_ONCE):
+            cells, weights = self._hits(self._long[some], np.arange(len(rows[some]) + 1))
+            rows[some].reshape(-1)[cells] = weights
+        teams[0, 0, : len(self.places)] = 1
+        for line, row in enumerate(rows[: _TEAMS * self._team_size]):
+            team, n_without = teams[line // self._team_size], 1 << line % self._team_size
+            np.add(team[:n_without], row, out=team[n_without : 2 * n_without])
+        return table
+
+    def scores(self, queries: Queries, dtype: np.dtype) -> np.ndarray:
+        """A row for each query, with one more than the score of each document, padded with 0."""
+        entries, size = self._entries.take(queries.terms), self._team_size
+        lines = self._lines.take(entries).astype(np.intp)
+        in_teams = np.flatnonzero((lines >= 0) & (lines < _TEAMS * size))
+        members = bounds_of(1 << lines.take(in_teams))[in_teams.searchsorted(queries.bounds)]
+        subsets = np.diff(members)[:, None] >> np.arange(_TEAMS) * size & 2**size - 1
+        owners, teams = np.nonzero((subsets > 0) | (np.arange(_TEAMS) == 0))
+        alone = np.flatnonzero(lines >= _TEAMS * size)
+        rows, bounds = lines.take(alone) + (_TEAMS << size), alone.searchsorted(queries.bounds)
+        rows = np.insert(rows, bounds.take(owners), subsets[owners, teams] + (teams << size))
+        bounds += owners.searchsorted(np.arange(len(bounds)))
+
+        scores, table = np.empty((len(queries), self._width), dtype), self._spelled_out
+        for total, (start, stop) in zip(scores, pairwise(bounds.tolist())):
+            if self._width <= _WIDEST_TO_COPY:
+                np.add.reduce(table.take(rows[start:stop], 0), 0, dtype, total)
+            else:
+                total[...] = table[rows[start]]
+                for row in rows[start + 1 : stop].tolist():
+                    total += table[row]
+        short = np.flatnonzero(lines < 0)
+        cells, weights = self._hits(entries[short], short.searchsorted(queries.bounds))
+        np.add.at(scores.reshape(-1), cells, weights.astype(dtype, copy=False))
         return scores
 
+    def keep_shares(self, scores: np.ndarray, shares: np.ndarray) -> None:
+        """Clear each row of scores outside a share, given by its first and last mirrored lot."""
+        starts = self._lots.searchsorted(shares[:, 0]).tolist()
+        stops = self._lots.searchsorted(shares[:, 1], side="right").tolist()
+        for own, start, stop in zip(scores, starts, stops):
+            own[:start] = own[stop:] = 0
+
+    def _hits(self, entries: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells and weights of some lists, where those between two bounds share a row."""
+        hits, hit_bounds = self._lists.take(entries)
+        hits, n_hits = hits.view(_HIT), np.diff(hit_bounds[bounds])
+        cells = (np.arange(len(n_hits)) * self._width).repeat(n_hits)
+        cells += hits["column"]
+        return cells, hits["weight"]
+
+
+def _mirrored(lots: np.ndarray) -> np.ndarray:
+    """With their bits in reverse order, lots that end in the same bits form one range."""
+    bits = np.unpackbits(lots.byteswap().view(np.uint8))
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
 
 def _by_vocabulary(segments: Sequence[Postings], n_terms: int) -> list[np.ndarray]:
     """The numbers of all documents, in groups that use the same of the most widespread terms.
 
-    Groups are halved by 2-means for as long as the centres of the halves point different ways. The
-    most typical members of a group come first.
+    Groups are halved by 2-means for as long as the centres of the halves point different ways.
+    Documents with terms of another group, which would raise the bounds of theirs, form a last one.
     """
     holders, columns = np.zeros(n_terms, np.int32), np.full(n_terms, -1, np.int16)
     for segment in segments:
@@ -203,7 +271,6 @@ def _by_vocabulary(segments: Sequence[Postings], n_terms: int) -> list[np.ndarra
         postings = ragged_range(bounds_of(segment.holders)[own], segment.holders[own])
         terms = columns[segment.terms[own]].repeat(segment.holders[own])
         used[first:][segment.documents[postings], terms] = 1
-    sizes = np.maximum(used.sum(axis=1), 1)
 
     def split(group: np.ndarray, n_levels: int) -> list[np.ndarray]:
         total = group @ used
@@ -215,36 +282,39 @@ def _by_vocabulary(segments: Sequence[Postings], n_terms: int) -> list[np.ndarra
         halves = half, group & ~half
         is_lopsided = min(map(np.count_nonzero, halves)) <= len(group) / 32
         if not n_levels or is_lopsided or centres[0] @ centres[1] > _SAME_VOCABULARY:
-            strangeness = used @ -np.log1p(total) / sizes
-            return [np.flatnonzero(group)[np.argsort(strangeness[group])]]
+            return [group]
         return [part for half in halves for part in split(half, n_levels - 1)]
 
-    return split(np.ones(len(used), bool), n_levels=4)
+    groups = np.array(split(np.ones(len(used), bool), n_levels=4))
+    rates = groups @ used / groups.sum(axis=1, keepdims=True)
+    n_foreign = (_FOREIGN_FROM * rates < rates.max(axis=0)) @ used.T
+    is_mixed = (groups & (n_foreign > _MOST_FOREIGN)).any(axis=0)
+    return [np.flatnonzero(group) for group in (*groups & ~is_mixed, is_mixed) if group.any()]
 
 
-def _tiles(chosen: np.ndarray, queries: Queries) -> list[np.ndarray]:
-    """The numbers of the chosen queries, in groups that have few queries and few terms."""
-    numbers = np.flatnonzero(chosen)
-    loads = np.maximum(np.diff(queries.bounds)[numbers], _TILE_TERMS // _TILE_QUERIES)
+def _tiles(chosen: np.ndarray, queries: Queries, width: int) -> list[np.ndarray]:
+    """The numbers of the chosen queries, in groups that have few queries, terms and scores."""
+    numbers, height = np.flatnonzero(chosen), min(_TILE_QUERIES, _TILE_CELLS // width)
+    loads = np.maximum(np.diff(queries.bounds)[numbers], _TILE_TERMS // height)
     return np.split(numbers, run_bounds(bounds_of(loads)[:-1] // _TILE_TERMS)[1:])[:-1]
 
 
 def _improve(best: np.ndarray, tile: np.ndarray, scores: np.ndarray, places: np.ndarray) -> None:
     """Replace the least of some queries' ascending links with better documents of a block."""
-    floors = np.maximum(best[tile, 0] >> 32, 1)
-    rising = np.flatnonzero(scores.max(axis=1) >= floors)
-    if len(rising) < len(tile):
-        tile, scores, floors = tile[rising], scores[rising], floors[rising]
-    (height, width), depth = scores.shape, best.shape[1]
-    if width >= _STRIPES * depth and not best[tile, 0].all():
+    (height, width), held, depth = scores.shape, best.take(tile, axis=0), best.shape[1]
+    floors = np.clip(held[:, 0] >> _SCORE, 1, np.iinfo(scores.dtype).max).astype(scores.dtype)
+    peaks = scores.reshape(height, _STRIPES, -1).max(axis=1)
+    if width >= _STRIPES * depth and not held[:, 0].all():
         # The k-th highest of the maxima of disjoint groups is a floor for the k-th highest score.
-        stripes = scores[:, : width - width % _STRIPES].reshape(height, _STRIPES, -1)
-        floors = np.maximum(floors, np.partition(stripes.max(axis=1), -depth)[:, -depth])
-    cells = np.flatnonzero(scores >= floors.astype(scores.dtype)[:, None])
+        n_folds = _FOLDS if width >= _STRIPES * _FOLDS**2 * depth else 1
+        highest = peaks.reshape(height, n_folds, -1).max(axis=1).astype(np.uint32)
+        floors = np.maximum(floors, np.sort(highest)[:, -depth].astype(scores.dtype))
+    rows, groups = np.divmod(np.flatnonzero(peaks >= floors[:, None]), width // _STRIPES)
+    cells = (rows * width + groups)[:, None] + np.arange(0, width, width // _STRIPES)
+    cells = cells.take(np.flatnonzero(scores.take(cells) >= floors.take(rows)[:, None]))
     rows, columns = np.divmod(cells, width)
-    counts = np.bincount(rows, minlength=height)
-    links = np.zeros((height, depth + counts.max(initial=0)), np.int64)
-    links[:, :depth] = best[tile]
-    found = scores.take(cells).astype(np.int64) << 32 | ~places[columns] & 2**32 - 1
-    links[rows, ragged_range(depth, counts)] = found
-    best[tile] = np.sort(links)[:, -depth:]
+    found = scores.take(cells).astype(np.int64) << _SCORE | ~places.take(columns) & 2**_SCORE - 1
+    links = np.append(np.arange(height)[:, None] << _QUERY | held, rows << _QUERY | found)
+    links.sort()
+    stops = links.searchsorted(np.arange(1, height + 1) << _QUERY)
+    best[tile] = links.take(stops[:, None] + np.arange(-depth, 0)) & 2**_QUERY - 1

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from gradfree.llm.arrays import scramble
-from gradfree.llm.bm25 import NO_SCORE, Shard
+from gradfree.llm.bm25 import BLOCK_DOCUMENTS, NO_SCORE, Shard
 from gradfree.llm.postings import Corpus, Postings
 from gradfree.llm.words import WITHOUT_PUNCTUATION, Words
 from tests.llm.support import PlainBm25, plain_words, prose
@@ -43,6 +43,27 @@ def test_upper_bounds_skip_the_blocks_of_another_language():
     assert shard.blocks_skipped >= len(seeds)
 
 
+def test_a_few_bilingual_documents_do_not_keep_another_language_from_being_skipped():
+    def written(language, seed, n_common):
+        common = "".join(f"c{(seed + n) % 40} " for n in range(n_common))
+        return f"{common}{prose(seed, 60)} ".replace(" ", "xy"[language % 2] + " ")
+
+    texts, seeds = [written(n, n, 36) for n in range(600)], [*range(40)]
+    texts += [written(n, n, 36) + written(n + 1, n + 100, 5) for n in range(600, 660)]
+    shard, found = search(texts, seeds, depth=5, block_documents=4096)
+    plain, others = PlainBm25(texts), [n for n in range(len(texts)) if n not in seeds]
+    assert found == [plain.ranking(seed, others)[:5] for seed in seeds]
+    assert shard.blocks_skipped >= len(seeds)
+
+
+@pytest.mark.parametrize("spread", [1, 8])
+def test_rankings_in_a_wide_block_equal_brute_force(spread):
+    texts, seeds = [f"the of is {prose(n, n % 90)}" for n in range(5000)], [*range(0, 5000, 17)]
+    shard, found = search(texts, seeds, 3, BLOCK_DOCUMENTS, spread)
+    lots, plain = scramble(shard.rows.view(np.uint64)) % spread, PlainBm25(texts)
+    assert found == [plain.ranking(n, shard.rows[lots == n % spread].tolist())[:3] for n in seeds]
+
+
 def test_the_second_tier_ranks_a_seeds_share_of_the_documents():
     texts, seeds = in_two_languages(200), [5, 6, 7, 8]
     lots, plain = scramble(np.arange(200, dtype=np.uint64)) % 4, PlainBm25(texts)
