@@ -47,13 +47,15 @@ GRANTS = "seed bigint, row_id bigint, auction bigint, rank bigint, length bigint
 ROW_LOAD = 64
 
 _SIDES = ("seeds", "unused")
+_MEMBER = ("row_id", "tokens", "spread", "families")
 _MEMBERS = "array<struct<row_id:bigint, tokens:bigint, spread:bigint, families:array<bigint>>>"
 _POOL = (
     f"segment bigint, seeds {_MEMBERS}, unused {_MEMBERS}, "
     "seeds_postings binary, unused_postings binary"
 )
 _RANKINGS = "seed bigint, room bigint, families array<bigint>, tier bigint, links binary"
-_BIDS = "seed bigint, room bigint, row_id bigint, rank bigint, score bigint"
+_LINK = ("row_id", "score", "family", "tokens")
+_BIDS = ", ".join(f"{name} bigint" for name in ("seed", "room", "rank", *_LINK))
 
 # Tasks get uneven shares of the pool, and a second shard costs one more pass over all seeds.
 _HEADROOM = 1.1
@@ -126,16 +128,15 @@ def open_pool(
     whether it ``is_seed``, the ``tokens`` that it has or has room for, its ``spread`` and the
     ``families`` of its rows.
     """
+    in_corpus = space.lookup(counts, "segment", corpus.n_segments)
 
-    def weigh(row: dict) -> dict[str, Postings]:
-        in_corpus = joined_counts(row["in_corpus"].as_py() or [])
-        postings = Postings.from_bytes(row["postings"].as_buffer()).weighed(in_corpus, corpus)
-        names = (column.to_numpy() for column in row["names"].values.flatten())
+    def weigh(row: dict, members: pa.Table) -> dict[str, Postings]:
+        holders = joined_counts(in_corpus.rows(row["segment"].as_py()))
+        postings = Postings.from_bytes(row["postings"].as_buffer()).weighed(holders, corpus)
+        names = members["address"].to_numpy(), members["row_id"].to_numpy()
         return dict.fromkeys(_SIDES, postings.renamed(*names))
 
-    renaming = F.collect_list(F.struct("address", "row_id")).alias("names")
-    roster = _roster(items, renaming).join(counts, "segment", "left")
-    return _narrowed(segments, space.lookup(roster, "segment", corpus.n_segments), weigh, space)
+    return _narrowed(segments, space.lookup(items, "segment", corpus.n_segments), weigh, space)
 
 
 def fill_windows(
@@ -155,7 +156,7 @@ def fill_windows(
         if not now.n_unused:
             break
         if number:
-            roster = space.lookup(_roster(items), "segment", corpus.n_segments)
+            roster = space.lookup(items.drop("address", "load"), "segment", corpus.n_segments)
             spent, pool = pool, _narrowed(pool.drop(*_SIDES), roster, _stored_postings, space)
             space.release(spent)
         if 4 * load <= bidding.shard_load:
@@ -167,43 +168,37 @@ def fill_windows(
         shards = pool.select("unused", "unused_postings").coalesce(n_shards)
         rankings = map_batches(shards, partial(_search, now, space.share(pool)), _RANKINGS)
         bids = space.store(map_groups(rankings, "seed", "links", partial(_bids, now.depth), _BIDS))
-        granted = local_table(spark, [], f"{GRANTS}, families array<bigint>")
+        granted = local_table(spark, [], f"{GRANTS}, family bigint")
         for auction in now.auctions:
-            granted = granted.union(space.store(_granted(bids, items, granted, auction)))
+            granted = granted.union(space.store(_granted(bids, granted, auction)))
         items = space.store(_after(items, granted, now))
-        grants.append(granted.drop("families"))
+        grants.append(granted.drop("family"))
     space.release(pool)
     return reduce(DataFrame.unionByName, grants)
 
 
-def _stored_postings(row: dict) -> dict[str, Postings]:
+def _stored_postings(row: dict, members: pa.Table) -> dict[str, Postings]:
     return {side: Postings.from_bytes(row[f"{side}_postings"].as_buffer()) for side in _SIDES}
 
 
-def _roster(items: DataFrame, *also: Column) -> DataFrame:
-    member, is_seed = F.struct("row_id", "tokens", "spread", "families"), F.col("is_seed")
-    return items.groupBy("segment").agg(
-        F.collect_list(F.when(is_seed, member)).alias("seeds"),
-        F.collect_list(F.when(~is_seed, member)).alias("unused"),
-        *also,
-    )
-
-
 def _narrowed(
     segments: DataFrame,
     roster: Lookup,
-    postings_of: Callable[[dict], dict[str, Postings]],
+    postings_of: Callable[[dict, pa.Table], dict[str, Postings]],
     space: Workspace,
 ) -> DataFrame:
     """A pool with the members that the roster lists. The postings are not shuffled."""
 
     def narrow(batches: Batches) -> Batches:
         for row in (dict(row) for batch in batches for row in batch.to_struct_array()):
-            if members := roster.get(row["segment"].as_py()):
-                columns = {name: pa.repeat(members[name], 1) for name in ("segment", *_SIDES)}
-                for side, postings in postings_of(row | members).items():
-                    rows = members[side].values.field("row_id").to_numpy()
-                    columns[f"{side}_postings"] = [postings.only(rows).to_bytes()]
+            if len(members := roster.rows(row["segment"].as_py())):
+                columns = {"segment": pa.repeat(row["segment"], 1), **dict.fromkeys(_SIDES)}
+                for side, postings in postings_of(row, members).items():
+                    own = members.filter(members["is_seed"].to_numpy() == (side == "seeds"))
+                    fields = [own[name].combine_chunks() for name in _MEMBER]
+                    listed = pa.StructArray.from_arrays(fields, _MEMBER)
+                    columns[side] = pa.ListArray.from_arrays([0, len(own)], listed)
+                    columns[f"{side}_postings"] = [postings.only(fields[0].to_numpy()).to_bytes()]
                 yield pa.record_batch(columns)
 
     return space.store(map_batches(segments, narrow, _POOL))
@@ -259,7 +254,7 @@ def _rankings(now: _Round, shard: Shard, unused: pa.RecordBatch, seeds: _Side) -
     rows = np.concatenate([segment.rows for segment in seeds.segments])
     members = seeds.members.take(np.searchsorted(seeds.members["row_id"].to_numpy(), rows))
     queries, families = shard.queries(seeds.segments), unused["families"].flatten().to_numpy()
-    due = np.flatnonzero(now.admits(rows))
+    due, tokens = np.flatnonzero(now.admits(rows)), unused["tokens"].to_numpy()
     for some in slices(len(due), _LINKS_AT_ONCE // now.depth + 1):
         askers = members.take(due[some])
         lots = scramble((rows[due[some]] + (now.number << 48)).view(np.uint64))
@@ -268,7 +263,8 @@ def _rankings(now: _Round, shard: Shard, unused: pa.RecordBatch, seeds: _Side) -
         tiers, owners = np.nonzero(scores[..., 0] != NO_SCORE)
         for part in slices(len(owners), 2**16 // now.depth + 1):
             own = tiers[part], owners[part]
-            links = np.hstack([shard.rows[places[own]], scores[own], families[places[own]]])
+            found = places[own]
+            links = np.hstack([shard.rows[found], scores[own], families[found], tokens[found]])
             columns = askers.select(["row_id", "tokens", "families"]).take(owners[part]).columns
             names = ["seed", "room", "families", "tier", "links"]
             yield pa.record_batch([*columns, tiers[part], to_binary(links)], names)
@@ -281,12 +277,12 @@ def _bids(depth: int, rankings: pa.RecordBatch) -> pa.RecordBatch:
     """
     lists = 2 * rankings["seed"].to_numpy() + rankings["tier"].to_numpy()
     _, firsts, lists = np.unique(lists, return_index=True, return_inverse=True)
-    links = np.hsplit(from_binary(rankings["links"]), 3)
-    links = np.rec.fromarrays(links, names=["row_id", "score", "family"])
+    links = np.hsplit(from_binary(rankings["links"]), len(_LINK))
+    scores = links[_LINK.index("score")]
     floors = np.zeros(len(firsts), np.int64)
-    np.maximum.at(floors, lists, links["score"][:, -1])
-    rows, columns = np.nonzero(links["score"] >= floors[lists, None])
-    lists, links = lists[rows], links[rows, columns]
+    np.maximum.at(floors, lists, scores[:, -1])
+    rows, columns = np.nonzero(scores >= floors[lists, None])
+    lists, links = lists[rows], np.rec.fromarrays([of[rows, columns] for of in links], names=_LINK)
     ranks = ragged_range(0, np.bincount(lists))
     best = np.lexsort((links["row_id"], -links["score"], lists))[ranks < depth]
     links, askers = links[best], rankings.select(["seed", "room", "tier"]).take(firsts[lists[best]])
@@ -297,8 +293,8 @@ def _bids(depth: int, rankings: pa.RecordBatch) -> pa.RecordBatch:
     families = np.append(held.flatten(), links["family"])
     fresh = _first_times(np.append(holders, seeds), families)[len(holders) :]
     kept = np.where(np.isin(seeds, seeds[fresh]), fresh, _first_times(seeds, links["row_id"]))
-    columns = [askers["seed"], askers["room"], links["row_id"], ranks, links["score"]]
-    return pa.record_batch(columns, ["seed", "room", "row_id", "rank", "score"]).filter(kept)
+    columns = [askers["seed"], askers["room"], ranks, *(links[name] for name in _LINK)]
+    return pa.record_batch(columns, ["seed", "room", "rank", *_LINK]).filter(kept)
 
 
 def _first_times(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -308,34 +304,35 @@ def _first_times(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
     return is_first
 
 
-def _granted(bids: DataFrame, items: DataFrame, earlier: DataFrame, auction: int) -> DataFrame:
+def _granted(bids: DataFrame, earlier: DataFrame, auction: int) -> DataFrame:
     """The stretches that the seeds win in an auction, after those of the round's earlier ones."""
 
     def remaining(rows: DataFrame, key: str, amount: str) -> DataFrame:
+        if not auction % _AUCTIONS_PER_ROUND:
+            return rows
         gone = earlier.groupBy(key).agg(F.sum("length").alias("gone"))
         left = rows.join(gone, key, "left").withColumn(amount, F.col(amount) - F.zeroifnull("gone"))
         return left.where(F.col(amount) > 0).drop("gone")
 
-    unused = remaining(items.select("row_id", "tokens", "families"), "row_id", "tokens")
-    rivals = Window.partitionBy("row_id").orderBy("rank", F.desc("score"), "seed")
-    leading = remaining(bids, "seed", "room").withColumn("place", F.row_number().over(rivals))
-    leading = leading.where(F.col("place") <= _MOST_OFFERS)
-    offers = (
-        leading.withColumn("wanted", F.sum("room").over(rivals))
-        .join(unused, "row_id")
-        .where((F.col("place") == 1) | (F.col("wanted") <= F.col("tokens")))
-    )
-    taken = F.sum("tokens").over(Window.partitionBy("seed").orderBy("rank")) - F.col("tokens")
+    def so_far(key: str, *order: str | Column) -> Window:
+        return Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    rivals = so_far("row_id", "rank", F.desc("score"), "seed")
+    standing = {"place": F.row_number().over(rivals), "wanted": F.sum("room").over(rivals)}
+    leading = remaining(bids, "seed", "room").withColumns(standing)
+    leading = remaining(leading.where(F.col("place") <= _MOST_OFFERS), "row_id", "tokens")
+    offers = leading.where((F.col("place") == 1) | (F.col("wanted") <= F.col("tokens")))
+    taken = F.sum("tokens").over(so_far("seed", "rank")) - F.col("tokens")
     length = F.least("tokens", F.col("room") - taken).alias("length")
     number = F.lit(auction).cast("long").alias("auction")
-    return offers.select("seed", "row_id", number, "rank", length, "families").where("length > 0")
+    return offers.select("seed", "row_id", number, "rank", length, "family").where("length > 0")
 
 
 def _after(items: DataFrame, granted: DataFrame, now: _Round) -> DataFrame:
     """The seeds that still have room, and the documents that still have tokens."""
     both_ends = granted.withColumn("row_id", F.explode(F.array("seed", "row_id")))
     traded = both_ends.groupBy("row_id").agg(
-        F.sum("length").alias("traded"), F.flatten(F.collect_list("families")).alias("won")
+        F.sum("length").alias("traded"), F.collect_list("family").alias("won")
     )
     won = F.when(F.col("is_seed"), F.col("won"))
     took_part = F.col("is_seed") & now.admits(F.col("row_id"))

@@ -28,7 +28,7 @@ def to_binary(matrix: np.ndarray) -> pa.Array:
     """Rows of 64-bit integers as a binary column, ordered so that their zero bytes compress."""
     by_significance = matrix.view(np.uint8).reshape(*matrix.shape, 8).swapaxes(1, 2)
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * 8 * matrix.shape[1]
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(by_significance.tobytes())]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(by_significance.flatten())]
     return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 

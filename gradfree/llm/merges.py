@@ -9,14 +9,38 @@ from __future__ import annotations
 import json
 
 import numpy as np
-import pandas as pd
 from tokenizers import Tokenizer
 
-from gradfree.llm.arrays import bounds_of, ragged_range
+from gradfree.llm.arrays import bounds_of, odd_constants, ragged_range
 
 _LATIN_END = 0x180
 _WIDTH = 24
 _NO_ID, _NO_RANK = -1, 2**32 - 1
+_SLOT_BITS, (_MIX,) = 19, odd_constants(1, seed=2)
+
+
+class _PairRanks:
+    """The places of pairs in a list. A table answers for all but those that share a slot of it."""
+
+    def __init__(self, pairs: np.ndarray):
+        absent, self._shared = len(pairs), len(pairs) + 1
+        self._pairs, slots = np.append(pairs, [2**62] * 2), self._slots(pairs)
+        crowded = np.flatnonzero(np.bincount(slots).take(slots) > 1)
+        crowded = np.append(crowded[np.argsort(pairs[crowded])], absent)
+        self._crowded = crowded, self._pairs[crowded]
+        self._table = np.full(2**_SLOT_BITS, absent, np.min_scalar_type(self._shared))
+        self._table[slots] = np.arange(len(pairs))
+        self._table[slots[crowded[:-1]]] = self._shared
+
+    def of(self, pairs: np.ndarray) -> np.ndarray:
+        places, (crowded, in_order) = self._table.take(self._slots(pairs)), self._crowded
+        unsure = np.flatnonzero(places == self._shared)
+        places[unsure] = crowded.take(in_order.searchsorted(pairs.take(unsure)))
+        return places | (self._pairs.take(places) != pairs) * np.uint32(_NO_RANK)
+
+    @staticmethod
+    def _slots(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * _MIX >> 64 - _SLOT_BITS).view(np.int64)
 
 
 class Merges:
@@ -27,7 +51,8 @@ class Merges:
         special = ("dropout", "continuing_subword_prefix", "ignore_merges")
         applies = model["type"] == "BPE" and not any(map(model.get, special))
         vocabulary, pairs = (model["vocab"], model["merges"]) if applies else ({}, [])
-        self._pairs = pd.Index([vocabulary[a] << 32 | vocabulary[b] for a, b in pairs], np.int64)
+        numbered = [vocabulary[a] << 32 | vocabulary[b] for a, b in pairs]
+        self._ranks = _PairRanks(np.array(numbered, np.int64))
         self._merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
 
         # For each code point, its symbols within a word and then those at a word's end.
@@ -52,25 +77,31 @@ class Merges:
 
         lengths *= plain.repeat(np.diff(bounds))
         spelled = self._symbols[ragged_range(bounds_of(self._lengths)[letters], lengths)]
-        rows = np.full((len(plain), _WIDTH), _NO_ID)
-        rows[np.arange(_WIDTH) < (n_symbols * plain)[:, None]] = spelled
-        self._merge(rows.reshape(-1))
-        return rows[rows != _NO_ID], (rows != _NO_ID).sum(axis=1)
-
-    def _merge(self, ids: np.ndarray) -> None:
+        ids, counts = np.full(len(plain) * _WIDTH, _NO_ID), n_symbols * plain
+        cells = ragged_range(np.arange(0, len(ids), _WIDTH), counts)
+        ids[cells] = spelled
+        self._merge(ids, cells)
+        ids = ids.take(cells)
+        kept = np.flatnonzero(ids != _NO_ID)
+        return ids.take(kept), np.diff(kept.searchsorted(bounds_of(counts)))
+
+    def _merge(self, ids: np.ndarray, cells: np.ndarray) -> None:
         """In every row, keep merging the adjacent pair of the lowest rank, the first on ties."""
-        following, preceding = np.arange(1 - len(ids), 1), np.arange(-1, len(ids) - 1)
+        to_next, to_previous = np.ones((2, len(ids)), np.int8)
         ranks = np.full(len(ids), _NO_RANK, np.uint32)
-        rows, changed = np.arange(len(ids) // _WIDTH), np.flatnonzero(ids != _NO_ID)
+        rows, changed, following = np.arange(len(ids) // _WIDTH), cells, cells + 1
         while len(changed):
-            ranks[changed] = self._pairs.get_indexer(ids[changed] << 32 | ids[following[changed]])
+            ranks[changed] = self._ranks.of(ids.take(changed) << 32 | ids.take(following))
             left = rows * _WIDTH + ranks.reshape(-1, _WIDTH).take(rows, axis=0).argmin(axis=1)
-            left = left[ranks[left] != _NO_RANK]
-            rows, right = left // _WIDTH, following[left]
-            ids[left], ids[right], ranks[right] = self._merged[ranks[left]], _NO_ID, _NO_RANK
-            following[left] = after = following[right]
-            preceding[after] = left
-            changed = np.concatenate([preceding[left], left])
+            lowest = ranks.take(left)
+            merging = np.flatnonzero(lowest != _NO_RANK)
+            rows, left = rows.take(merging), left.take(merging)
+            before, right = left - to_previous.take(left), left + to_next.take(left)
+            after = right + to_next.take(right)
+            ids[left] = self._merged.take(lowest.take(merging))
+            ids[right], ranks[right] = _NO_ID, _NO_RANK
+            to_next[left] = to_previous[after] = (after - left).astype(np.int8)
+            changed, following = np.concatenate([before, left]), np.concatenate([left, after])
 
 
 def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:

@@ -1,6 +1,6 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-Texts are tokenized and indexed where they are read, and are never shuffled. A long document first
+Texts are tokenized, indexed and cut where they lie, and are never shuffled. A long document first
 fills whole windows by itself. What is left of the corpus needs a known number of windows, and as
 many documents become seeds: those with the fewest terms, which have the least context of their own.
 Each seed starts a sequence and greedily fills it with the unused documents of the whole corpus that
@@ -16,7 +16,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,18 +28,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradfree.functions.batches import Batches, map_batches
-from gradfree.llm.arrays import bounds_of
+from gradfree.llm.arrays import bounds_of, ragged_range, runs, sorted_distinct
 from gradfree.llm.bidding import ROW_LOAD, Bidding, fill_windows, open_pool
-from gradfree.llm.chunks import in_chunks, map_chunks, utf8_texts
+from gradfree.llm.chunks import in_chunks, utf8_texts
 from gradfree.llm.postings import Corpus, Postings, count_holders
 from gradfree.llm.prefix_sums import with_prefix_sums
 from gradfree.llm.tokens import load_encoder
 from gradfree.llm.words import WITHOUT_PUNCTUATION, Vocabulary
-from gradfree.llm.workspace import stored, workspace
+from gradfree.llm.workspace import Lookup, stored, workspace
 from gradfree.session import check_broadcast_size, local_table
 from gradfree.sources.files import read_bytes
 
 _DOCUMENT_BYTES = 256
+# A light pass takes so much in each task, or it would mostly be starting tasks and opening files.
+_SEGMENTS_PER_TASK = 16
 
 # The first document of a segment also has the postings of all, and the number of their terms.
 _ENCODED = (
@@ -102,17 +104,21 @@ def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) ->
         if not n_documents:
             return local_table(spark, [], schema)
         corpus, n_seeds = Corpus(n_documents, n_words, n_segments), -(-n_left // window)
-        rows = space.store(_numbered(outline, window, n_seeds))
+        cores = spark.sparkContext.defaultParallelism
+        n_tasks = -(-n_segments // (_SEGMENTS_PER_TASK * cores)) * cores
+        rows = space.store(_numbered(outline, window, n_seeds).coalesce(n_tasks))
 
         items, segments = _items(rows, window), encoded.where(F.col("n_entries").isNotNull())
         segments = segments.select("segment", "postings")
         longest_query = rows.where("is_seed").agg(F.max("n_terms")).first()[0] or 0
-        counts = count_holders(segments, n_entries, longest_query)
+        counts = count_holders(segments.coalesce(n_tasks), n_entries, longest_query)
         pool = open_pool(segments, counts, items, corpus, space)
         grants = fill_windows(pool, items, corpus, packing.bidding, space)
 
-        placed = encoded.select("address", "ids").join(_places(rows, grants, window), "address")
-        return stored(map_chunks(placed, "ids", partial(_cut, with_ids), schema), "pieces")
+        places = space.lookup(_places(rows, grants, window), "segment", n_segments)
+        tokenized = encoded.select("segment", "address", "doc_id", "doc_tokens", "ids")
+        cut = partial(_pieces, places, with_ids)
+        return stored(map_batches(tokenized.coalesce(n_tasks), cut, schema), "pieces")
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -171,10 +177,11 @@ def _encode(tokenizer: Broadcast, packing: Packing, batches: Batches) -> Batches
 
 def _indexed(first_row: int, vocabulary: Vocabulary) -> Postings:
     parts = [part.respelled(WITHOUT_PUNCTUATION) for part in vocabulary.parts]
-    places, terms = pd.factorize(np.concatenate([part.hashes for part in parts]), sort=True)
+    hashes = np.concatenate([part.hashes for part in parts])
+    terms = sorted_distinct(hashes)
+    places = pd.Index(terms).get_indexer(hashes).astype(np.int32)
     counts = np.concatenate([np.diff(part.bounds) for part in parts])
-    places, lengths = map(np.concatenate, zip(*vocabulary.expand([(places, counts)]), strict=True))
-    return Postings.of(first_row, places, lengths, terms)
+    return Postings.of(first_row, *vocabulary.scatter(places, counts), terms)
 
 
 def _numbered(outline: DataFrame, window: int, n_seeds: int) -> DataFrame:
@@ -204,38 +211,54 @@ def _items(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _places(rows: DataFrame, grants: DataFrame, window: int) -> DataFrame:
-    """Each document with the ``places`` of its pieces: its whole windows, and then its rest."""
+    """The places of all pieces: a document's whole windows come first, and then its rest."""
 
     def before(within: str, *order: str) -> Column:
-        return F.sum("length").over(Window.partitionBy(within).orderBy(*order)) - F.col("length")
+        so_far = Window.rowsBetween(Window.unboundedPreceding, 0).partitionBy(within)
+        return F.sum("length").over(so_far.orderBy(*order)) - F.col("length")
 
-    def whole(number: Column) -> Column:
-        place = number * window, F.lit(window), F.col("first_whole") + number, F.lit(0)
-        return F.struct(*(value.cast("long").alias(name) for name, value in zip(_PLACE, place)))
+    def placed(pieces: DataFrame, *place: Column) -> DataFrame:
+        named = (value.cast("long").alias(name) for name, value in zip(_PLACE, place, strict=True))
+        return pieces.select("segment", "address", "row_id", *named)
 
     seeds = rows.where("is_seed").selectExpr("row_id", "row_id", "-1", "0", "rest")
     stretches = grants.union(seeds).withColumn("offset", before("seed", "auction", "rank"))
     stretches = stretches.withColumn("skipped", before("row_id", "auction", "seed"))
-    in_wholes = F.col("doc_tokens") - F.col("rest")
-    placed = rows.join(stretches, "row_id", "left").withColumns(
-        {"start": in_wholes + F.col("skipped"), "sequence_id": F.col("seed")}
-    )
-    rests = F.collect_list(F.when(F.col("seed").isNotNull(), F.struct(*_PLACE)))
-    n_wholes = (in_wholes / window).cast("int")
-    wholes = F.transform(F.array_repeat(F.lit(0), n_wholes), lambda _, n: whole(n.cast("long")))
-    documents = placed.groupBy("row_id", "address", "doc_id", "doc_tokens", "rest", "first_whole")
-    return documents.agg(F.concat(wholes, rests).alias("places")).drop("rest", "first_whole")
+    in_wholes, number = F.col("doc_tokens") - F.col("rest"), F.col("number")
+    rests = in_wholes + F.col("skipped"), *map(F.col, ["length", "seed", "offset"])
+    numbers = F.explode(F.sequence(F.lit(0), (in_wholes / window).cast("long") - 1))
+    long = rows.where(in_wholes > 0).withColumn("number", numbers)
+    wholes = number * window, F.lit(window), F.col("first_whole") + number, F.lit(0)
+    return placed(long, *wholes).union(placed(rows.join(stretches, "row_id"), *rests))
+
+
+def _pieces(places: Lookup, with_ids: bool, batches: Batches) -> Batches:
+    """Cut tokenized documents, with the places of one segment at hand at a time."""
+
+    @lru_cache(maxsize=1)
+    def places_in(segment: int) -> pa.RecordBatch:
+        in_order = places.rows(segment).sort_by([("address", "ascending"), ("start", "ascending")])
+        return pa.concat_batches(in_order.to_batches())
+
+    for chunk in in_chunks(batches, "ids"):
+        segments = chunk["segment"].to_numpy()
+        for start, stop in runs(segments):
+            yield _cut(chunk[start:stop], places_in(int(segments[start])), with_ids)
 
 
-def _cut(with_ids: bool, chunk: pa.RecordBatch) -> pa.RecordBatch:
+def _cut(chunk: pa.RecordBatch, places: pa.RecordBatch, with_ids: bool) -> pa.RecordBatch:
     sizes, content = chunk["doc_tokens"].to_numpy(), b"".join(chunk["ids"].to_pylist())
     stream = np.frombuffer(content, f"u{len(content) // sizes.sum()}").astype("<i4")
-    owners, places = chunk["places"].value_parent_indices().to_numpy(), chunk["places"].flatten()
-    lengths = places.field("length").to_numpy()
-    origins = bounds_of(sizes)[owners] + places.field("start").to_numpy()
-    ids = [stream[origin : origin + length] for origin, length in zip(origins, lengths)]
-    pieces = {name: chunk[name].take(owners) for name in ("doc_id", "row_id", "doc_tokens")}
-    pieces |= {name: places.field(name) for name in _PLACE}
+    wanted = chunk["address"].to_numpy()
+    firsts, stops = places["address"].to_numpy().searchsorted([wanted, wanted + 1])
+    owners = np.arange(len(chunk)).repeat(stops - firsts)
+    places = places.take(ragged_range(firsts, stops - firsts))
+    lengths = places["length"].to_numpy()
+    origins = bounds_of(sizes)[owners] + places["start"].to_numpy()
+    ids = [stream[origin : origin + n] for origin, n in zip(origins.tolist(), lengths.tolist())]
+    pieces = {"doc_id": chunk["doc_id"].take(owners), "row_id": places["row_id"]}
+    pieces["doc_tokens"] = sizes[owners]
+    pieces |= {name: places[name] for name in _PLACE}
     pieces["ids_crc32"] = [zlib.crc32(piece) for piece in ids]
     if with_ids:
         offsets = bounds_of(lengths).astype(np.int32)

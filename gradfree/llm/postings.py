@@ -7,14 +7,12 @@ numbers, so a score does not depend on the order in which they are added.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gradfree.functions.batches import Batches, map_batches
 from gradfree.llm.arrays import bounds_of, pack_arrays, run_bounds, unpack_arrays
@@ -56,10 +54,15 @@ class Postings:
         cls, first_row: int, places: np.ndarray, lengths: np.ndarray, terms: np.ndarray
     ) -> Postings:
         """Index texts of these ``lengths``, whose words have these ``places`` in the terms."""
-        pairs = np.sort(places << 32 | np.arange(len(lengths)).repeat(lengths))
+        shift = len(lengths).bit_length()
+        dtype = np.uint32 if len(terms) + 1 << shift <= 2**32 else np.int64
+        pairs = places.astype(dtype) << shift
+        pairs |= np.arange(len(lengths), dtype=dtype).repeat(lengths)
+        pairs.sort()
         bounds = run_bounds(pairs)
-        pairs, rows = pairs[bounds[:-1]], first_row + np.arange(len(lengths))
-        return cls(rows, terms, np.bincount(pairs >> 32), pairs.astype(np.uint32), np.diff(bounds))
+        pairs, rows = pairs.take(bounds[:-1]), first_row + np.arange(len(lengths))
+        documents = (pairs & 2**shift - 1).astype(np.uint32, copy=False)
+        return cls(rows, terms, np.diff(run_bounds(pairs >> shift)), documents, np.diff(bounds))
 
     @classmethod
     def from_bytes(cls, content: bytes | pa.Buffer) -> Postings:
@@ -114,7 +117,7 @@ class Postings:
 def count_holders(segments: DataFrame, n_entries: int, longest_query: int) -> DataFrame:
     """For each ``segment`` of ``postings``, how many documents of all have each of its terms.
 
-    The counts, ``in_corpus``, are read by :func:`joined_counts`. A term that no document of up to
+    The rows of a segment are read by :func:`joined_counts`. A term that no document of up to
     ``longest_query`` terms has will never be asked for, and gets 0. ``n_entries`` is the sum of the
     segments' numbers of terms. Terms travel as arrays, in buckets by their hashes, and even the
     commonest is there only once for each segment.
@@ -151,11 +154,10 @@ def count_holders(segments: DataFrame, n_entries: int, longest_query: int) -> Da
 
     schema = "bucket bigint, segment bigint, entries binary"
     dealt = map_batches(segments.select("segment", "postings"), deal, schema)
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"]
-    counted = map_groups(dealt, "bucket", "entries", count, schema)
-    return counted.groupBy("segment").agg(in_order.alias("in_corpus"))
+    return map_groups(dealt, "bucket", "entries", count, schema).toDF("part", "segment", "counts")
 
 
-def joined_counts(parts: Iterable[bytes]) -> np.ndarray:
-    """A segment's counts from :func:`count_holders`, one for each of its terms."""
+def joined_counts(rows: pa.Table) -> np.ndarray:
+    """From a segment's rows of :func:`count_holders`, one count for each of its terms."""
+    parts = rows.sort_by("part")["counts"].to_pylist() if len(rows) else []
     return np.concatenate([np.zeros(0, np.uint8), *(next(unpack_arrays(part)) for part in parts)])

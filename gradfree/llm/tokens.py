@@ -98,12 +98,12 @@ class Encoder:
         with_space = words.lengths[new] + 1
         data = np.frombuffer(words.data, np.uint8)[ragged_range(words.starts[new], with_space)]
         data[np.cumsum(with_space) - 1] = ord(" ")
-        text = data.tobytes().decode(errors="replace")
-        ids, counts = self._merges.encode(text)
+        ids, counts = self._merges.encode(data.tobytes().decode(errors="replace"))
 
-        starts, strings = bounds_of(counts)[:-1], text.split(" ")
-        others = np.flatnonzero(counts == 0)
-        other_ids, counts[others] = self._flatten([self._encode_whole(strings[n]) for n in others])
+        starts, others = bounds_of(counts)[:-1], np.flatnonzero(counts == 0)
+        spans = zip(words.starts[new[others]].tolist(), words.lengths[new[others]].tolist())
+        strings = (words.data[start : start + n].decode(errors="replace") for start, n in spans)
+        other_ids, counts[others] = self._flatten([*map(self._encode_whole, strings)])
         starts[others] = len(ids) + bounds_of(counts[others])[:-1]
         return np.concatenate([ids.astype(self._dtype), other_ids]), starts, counts
 

@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from gradfree.llm.arrays import bounds_of, odd_constants, ragged_range, run_starts, scramble
+from gradfree.llm.arrays import Ragged, bounds_of, odd_constants, ragged_range, run_starts, scramble
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
@@ -105,11 +105,23 @@ class Vocabulary:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """From values and their count for each word of the ``parts``, the same for each text."""
         values, counts = map(np.concatenate, zip(*results, strict=True))
-        starts = bounds_of(counts)
+        by_word = Ragged(values, bounds_of(counts))
         for numbers, bounds in self._texts:
-            own = counts.take(numbers)
-            stream = values.take(ragged_range(starts.take(numbers), own))
-            yield stream, np.diff(bounds_of(own)[bounds])
+            stream, word_bounds = by_word.take(numbers)
+            yield stream, np.diff(word_bounds[bounds])
+
+    def scatter(self, values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What :meth:`expand` gives, joined; quicker where nearly all words have one value."""
+        starts, streams, lengths = bounds_of(counts), [], []
+        firsts, is_unusual = np.pad(values, (0, 1)).take(starts[:-1]), counts != 1
+        for numbers, bounds in self._texts:
+            unusual = np.flatnonzero(is_unusual.take(numbers))
+            own = counts.take(numbers[unusual])
+            theirs = values.take(ragged_range(starts.take(numbers[unusual]), own))
+            places = (unusual - np.arange(len(unusual))).repeat(own)
+            streams.append(np.insert(np.delete(firsts.take(numbers), unusual), places, theirs))
+            lengths.append(np.diff(bounds + bounds_of(own - 1)[unusual.searchsorted(bounds)]))
+        return np.concatenate(streams), np.concatenate(lengths)
 
 
 class HashIndex:

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,13 +79,23 @@ class Lookup:
 
     def get(self, value: int) -> dict[str, pa.Scalar]:
         """The row with a key; empty if there is none."""
-        file_system, folder = open_file_system(f"{self.folder}/bucket={value % self.n_buckets}")
-        if file_system.get_file_info(folder).type == FileType.NotFound:
-            return {}
-        wanted = [(self.key, "=", value)]
-        rows = pq.read_table(folder, filesystem=file_system, filters=wanted, use_threads=False)
+        rows = self.rows(value)
         return {name: rows[name][0] for name in rows.column_names if len(rows)}
 
+    def rows(self, value: int) -> pa.Table:
+        """All rows with a key. If there are none, the table may also lack its columns."""
+        file_system, folder = open_file_system(f"{self.folder}/bucket={value % self.n_buckets}")
+        files, found = file_system.get_file_info(FileSelector(folder, allow_not_found=True)), []
+        for path in sorted(file.path for file in files if file.extension == "parquet"):
+            with pq.ParquetFile(path, filesystem=file_system) as file:
+                column = [each.path for each in file.schema].index(self.key)
+                for number in range(file.num_row_groups):
+                    keys = file.metadata.row_group(number).column(column).statistics
+                    if keys is None or not keys.has_min_max or keys.min <= value <= keys.max:
+                        rows = file.read_row_group(number, use_threads=False)
+                        found.append(rows.filter(pc.equal(rows[self.key], value)))
+        return pa.concat_tables(found or [pa.table({})])
+
 
 class Workspace:
     """A scratch folder for intermediate tables."""
@@ -105,7 +116,7 @@ class Workspace:
         return SharedTable(qualified(table.sparkSession, self._tables[table].path))
 
     def lookup(self, rows: DataFrame, key: str, n_keys: int) -> Lookup:
-        """Store about ``n_keys`` rows, for tasks to find by their unique key."""
+        """Store rows with about ``n_keys`` distinct keys, for tasks to find by their key."""
         spark, path = rows.sparkSession, f"{self._folder.path}/{uuid.uuid4().hex}"
         n_buckets = n_keys // _KEYS_PER_BUCKET | 1
         dealt = rows.withColumn("bucket", F.pmod(key, F.lit(n_buckets)).cast("int"))

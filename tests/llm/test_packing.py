@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from gradfree.llm import jobs
+from gradfree.llm import jobs, workspace
 from gradfree.llm.arrays import scramble
 from gradfree.llm.bidding import Bidding
 from gradfree.llm.packing import assemble_sequences, pack_documents
@@ -116,6 +116,23 @@ def test_every_id_lies_in_one_piece_and_padding_is_less_than_a_window(spark, enc
     assert assembled == [(ids + [0] * 128)[:128] for ids in sequences]
 
 
+def test_token_ids_are_cut_where_they_lie_without_a_join(spark, encode, monkeypatch):
+    plans, write = [], workspace._write
+
+    def note_plan(rows, *args, **settings):
+        if "ids" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *args, **settings)
+
+    monkeypatch.setattr(workspace, "_write", note_plan)
+    rows, rebuilt = [(n, prose(n, 3 * n)) for n in range(60)], defaultdict(list)
+    pieces = pack(spark, rows, window=128, segment_bytes=2000).collect()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        rebuilt[piece.doc_id] += piece.ids
+    assert rebuilt == {n: encode(text) for n, text in rows}
+    assert plans and not any("Join" in plan or "Exchange" in plan for plan in plans)
+
+
 def test_a_seed_fills_its_window_with_its_own_topic(spark):
     topics = ["apple pear plum fruit", "train rail track station", "moon star comet orbit"]
     pieces = pack(spark, [(n, f"the {topics[n % 3]}") for n in range(24)], window=24).collect()
