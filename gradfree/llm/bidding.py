@@ -14,13 +14,14 @@ documents, and few of them can be served in a round, so such a seed spreads its
 for its very best, but after them also for the best of a pseudo-random share of the documents. That
 reaches further down its ranking, and parts it from its rivals.
 
-Seeds, unused documents and their postings are tables, which shrink from round to round. When what
-is left fits into a quarter of a shard, one task plays the remaining rounds by the same rules.
+A task keeps the rankings of its own seeds while the shards pass it, so a seed sends one list of
+bids, however many shards there are. Seeds, unused documents and their postings are tables, and the
+index is built anew whenever most of it is used up. When what is left fits into a quarter of a
+shard, one task plays the remaining rounds by the same rules.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -33,9 +34,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradfree.functions.batches import Batches, map_batches, slices
-from gradfree.llm.arrays import ragged_range, run_starts, scramble
-from gradfree.llm.bm25 import NO_SCORE, Shard
-from gradfree.llm.chunks import from_binary, map_groups, to_binary
+from gradfree.llm.arrays import run_starts, scramble
+from gradfree.llm.bm25 import NO_SCORE, Queries, Shard, into_blocks
 from gradfree.llm.postings import Corpus, Postings, joined_counts
 from gradfree.llm.tokens import release_encoder
 from gradfree.llm.workspace import Lookup, SharedTable, Workspace
@@ -47,19 +47,21 @@ GRANTS = "seed bigint, row_id bigint, auction bigint, rank bigint, length bigint
 ROW_LOAD = 64
 
 _SIDES = ("seeds", "unused")
-_MEMBER = ("row_id", "tokens", "spread", "families")
-_MEMBERS = "array<struct<row_id:bigint, tokens:bigint, spread:bigint, families:array<bigint>>>"
+_MEMBER = ("row_id", "is_seed", "load", "tokens", "spread", "families")
 _POOL = (
-    f"segment bigint, seeds {_MEMBERS}, unused {_MEMBERS}, "
-    "seeds_postings binary, unused_postings binary"
+    "part bigint, members array<struct<row_id:bigint, is_seed:boolean, load:bigint, "
+    "tokens:bigint, spread:bigint, families:array<bigint>>>, seeds binary, unused binary"
 )
-_RANKINGS = "seed bigint, room bigint, families array<bigint>, tier bigint, links binary"
 _LINK = ("row_id", "score", "family", "tokens")
-_BIDS = ", ".join(f"{name} bigint" for name in ("seed", "room", "rank", *_LINK))
-
-# Tasks get uneven shares of the pool, and a second shard costs one more pass over all seeds.
-_HEADROOM = 1.1
-_QUERY_LOAD, _LINKS_AT_ONCE = 2**22, 2**19
+_ROW_ID, _SCORE = map(_LINK.index, ["row_id", "score"])
+_BID = ("seed", "room", "rank", *_LINK)
+_BIDS = ", ".join(f"{name} bigint" for name in _BID)
+
+# The pool is built anew when it is so many times as large as what is left of it.
+_MOST_OUTGROWN = 4
+# Seeds that weigh one in so many parts of a shard make it worth a task's while to read the index.
+_SEARCHES_PER_SHARD = 8
+_LINK_LOAD, _LINKS_AT_ONCE, _BIDS_PER_BATCH = 2, 2**19, 2**16
 _AUCTIONS_PER_ROUND = 3
 # Up to this rank, Spark thins the bids for a much wanted document before it shuffles them.
 _MOST_OFFERS = 999
@@ -119,56 +121,66 @@ class _Round:
 
 
 def open_pool(
-    segments: DataFrame, counts: DataFrame, items: DataFrame, corpus: Corpus, space: Workspace
+    segments: DataFrame,
+    counts: DataFrame,
+    items: DataFrame,
+    corpus: Corpus,
+    bidding: Bidding,
+    space: Workspace,
 ) -> DataFrame:
-    """For each ``segment``, its seeds and its unused documents, each with their weighed postings.
+    """Weigh the postings, and store them in parts: of ``seeds``, or blocks of ``unused`` documents.
 
     The segments have ``postings``, which name a document by its ``address``, and ``counts`` is from
     ``count_holders``. An item has that ``segment`` and ``address``, its ``row_id`` and ``load``,
     whether it ``is_seed``, the ``tokens`` that it has or has room for, its ``spread`` and the
-    ``families`` of its rows.
+    ``families`` of its rows. Each ``part`` lists its items as ``members``.
     """
     in_corpus = space.lookup(counts, "segment", corpus.n_segments)
+    roster = space.lookup(items, "segment", corpus.n_segments)
 
-    def weigh(row: dict, members: pa.Table) -> dict[str, Postings]:
-        holders = joined_counts(in_corpus.rows(row["segment"].as_py()))
-        postings = Postings.from_bytes(row["postings"].as_buffer()).weighed(holders, corpus)
-        names = members["address"].to_numpy(), members["row_id"].to_numpy()
-        return dict.fromkeys(_SIDES, postings.renamed(*names))
+    def weighed(batches: Batches) -> Iterator[_Items]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            if len(members := roster.rows(row["segment"].as_py())):
+                holders = joined_counts(in_corpus.rows(row["segment"].as_py()))
+                postings = Postings.from_bytes(row["postings"].as_buffer()).weighed(holders, corpus)
+                names = members["address"].to_numpy(), members["row_id"].to_numpy()
+                yield from _Items.of([postings.renamed(*names)], members.to_batches()).sides()
 
-    return _narrowed(segments, space.lookup(items, "segment", corpus.n_segments), weigh, space)
+    return _pooled(segments, weighed, bidding, space)
 
 
-def fill_windows(
-    pool: DataFrame, items: DataFrame, corpus: Corpus, bidding: Bidding, space: Workspace
-) -> DataFrame:
+def fill_windows(pool: DataFrame, corpus: Corpus, bidding: Bidding, space: Workspace) -> DataFrame:
     """Give out all tokens of the unused items, for which the seeds must have room.
 
     The pool is that of :func:`open_pool`, and is used up. Returns each stretch with its ``seed``,
     ``row_id`` and ``length``, the ``auction`` in which it was won and the ``rank`` of that bid.
     """
-    spark, is_seed = items.sparkSession, F.col("is_seed")
-    grants = [local_table(spark, [], GRANTS)]
+    grants, is_seed = [local_table(pool.sparkSession, [], GRANTS)], F.col("is_seed")
+    items, roster, pooled = _members(pool), None, 0
     for number in count():
-        loads = F.sum("load"), F.sum(F.when(~is_seed, F.col("load")))
-        *counts, load, indexed = items.agg(*map(F.count_if, [is_seed, ~is_seed]), *loads).first()
+        loads = F.sum("load"), F.sum(F.when(is_seed, F.col("load")))
+        *counts, load, asking = items.agg(*map(F.count_if, [is_seed, ~is_seed]), *loads).first()
         now = _Round(bidding, number, *counts)
         if not now.n_unused:
             break
+        pooled, is_last = pooled or load, 4 * load <= bidding.shard_load
         if number:
-            roster = space.lookup(items.drop("address", "load"), "segment", corpus.n_segments)
-            spent, pool = pool, _narrowed(pool.drop(*_SIDES), roster, _stored_postings, space)
+            roster = space.lookup(items, "part", corpus.n_segments)
+        if number and (is_last or _MOST_OUTGROWN * load <= pooled):
+            parts = pool.coalesce(-(-pooled // (_MOST_OUTGROWN * bidding.shard_load)))
+            spent, pool = pool, _pooled(parts, partial(_parts, roster=roster), bidding, space)
+            items, roster, pooled = _members(pool), None, load
             space.release(spent)
-        if 4 * load <= bidding.shard_load:
+        if is_last:
             last_rounds = map_batches(pool.coalesce(1), partial(_play_out, now), GRANTS)
             grants.append(space.store(last_rounds))
             break
-        # Every seed passes every shard, so there are no more of them than memory calls for.
-        n_shards = math.ceil(_HEADROOM * indexed / bidding.shard_load)
-        shards = pool.select("unused", "unused_postings").coalesce(n_shards)
-        rankings = map_batches(shards, partial(_search, now, space.share(pool)), _RANKINGS)
-        bids = space.store(map_groups(rankings, "seed", "links", partial(_bids, now.depth), _BIDS))
-        granted = local_table(spark, [], f"{GRANTS}, family bigint")
+        asking = (asking + _LINK_LOAD * now.depth * now.n_seeds) // (1 if number else 2)
+        n_tasks = min(-(-_SEARCHES_PER_SHARD * asking // bidding.shard_load), corpus.n_segments)
+        seeds = pool.drop("unused").where(F.col("seeds").isNotNull()).repartition(n_tasks)
+        search = partial(_search, now, space.share(pool), roster)
+        bids = space.store(map_batches(seeds, search, _BIDS))
+        granted = local_table(pool.sparkSession, [], f"{GRANTS}, family bigint")
         for auction in now.auctions:
             granted = granted.union(space.store(_granted(bids, granted, auction)))
         items = space.store(_after(items, granted, now))
@@ -177,124 +189,154 @@ def fill_windows(
     return reduce(DataFrame.unionByName, grants)
 
 
-def _stored_postings(row: dict, members: pa.Table) -> dict[str, Postings]:
-    return {side: Postings.from_bytes(row[f"{side}_postings"].as_buffer()) for side in _SIDES}
-
-
-def _narrowed(
-    segments: DataFrame,
-    roster: Lookup,
-    postings_of: Callable[[dict, pa.Table], dict[str, Postings]],
-    space: Workspace,
-) -> DataFrame:
-    """A pool with the members that the roster lists. The postings are not shuffled."""
-
-    def narrow(batches: Batches) -> Batches:
-        for row in (dict(row) for batch in batches for row in batch.to_struct_array()):
-            if len(members := roster.rows(row["segment"].as_py())):
-                columns = {"segment": pa.repeat(row["segment"], 1), **dict.fromkeys(_SIDES)}
-                for side, postings in postings_of(row, members).items():
-                    own = members.filter(members["is_seed"].to_numpy() == (side == "seeds"))
-                    fields = [own[name].combine_chunks() for name in _MEMBER]
-                    listed = pa.StructArray.from_arrays(fields, _MEMBER)
-                    columns[side] = pa.ListArray.from_arrays([0, len(own)], listed)
-                    columns[f"{side}_postings"] = [postings.only(fields[0].to_numpy()).to_bytes()]
-                yield pa.record_batch(columns)
-
-    return space.store(map_batches(segments, narrow, _POOL))
-
-
 @dataclass(frozen=True)
-class _Side:
-    """Segments of seeds, or of unused documents, and their members in the order of the row ids."""
+class _Items:
+    """Segments of seeds or unused documents, and their members in the order of the row ids."""
 
     segments: list[Postings]
     members: pa.RecordBatch
 
     @classmethod
-    def gathered(cls, batches: Iterable[pa.RecordBatch], side: str, limit: int) -> Iterator[_Side]:
-        """Rows of the pool, put together until their load reaches a limit."""
+    def of(cls, segments: list[Postings], members: list[pa.RecordBatch]) -> _Items:
+        return cls(segments, pa.concat_batches(members).select(_MEMBER).sort_by("row_id"))
+
+    @classmethod
+    def gathered(cls, parts: Iterable[_Items], limit: int) -> Iterator[_Items]:
+        """Parts put together until their load reaches a limit."""
         segments, members, load = [], [], 0
-        for batch in batches:
-            for own, content in zip(batch[side], batch[f"{side}_postings"]):
-                if load >= limit:
-                    yield cls.of(segments, pa.concat_arrays(members))
-                    segments, members, load = [], [], 0
-                if len(own):
-                    segments.append(Postings.from_bytes(content.as_py()))
-                    members.append(pa.concat_arrays([own.values]))
-                    load += len(segments[-1].values) + ROW_LOAD * len(own)
+        for part in (part for part in parts if part.segments):
+            segments += part.segments
+            members.append(part.members)
+            load += sum(len(each.values) for each in part.segments) + ROW_LOAD * len(part.members)
+            if load >= limit:
+                yield cls.of(segments, members)
+                segments, members, load = [], [], 0
         if segments:
-            yield cls.of(segments, pa.concat_arrays(members))
+            yield cls.of(segments, members)
 
-    @classmethod
-    def of(cls, segments: list[Postings], members: pa.StructArray) -> _Side:
-        return cls(segments, pa.RecordBatch.from_struct_array(members).sort_by("row_id"))
+    def listed(self, rows: np.ndarray) -> pa.RecordBatch:
+        """The members with these row ids."""
+        return self.members.take(self.members["row_id"].to_numpy().searchsorted(rows))
 
-    def only(self, members: pa.RecordBatch) -> _Side:
+    def only(self, members: pa.RecordBatch) -> _Items:
         rows = members["row_id"].to_numpy()
         narrowed = (segment.only(rows) for segment in self.segments)
-        return _Side([segment for segment in narrowed if len(segment.rows)], members)
+        return _Items([segment for segment in narrowed if len(segment.rows)], members)
+
+    def sides(self) -> tuple[_Items, ...]:
+        """The seeds, and the unused documents."""
+        is_seed = self.members["is_seed"].to_numpy(zero_copy_only=False)
+        return tuple(self.only(self.members.filter(side)) for side in (is_seed, ~is_seed))
+
+    def due(self, now: _Round) -> _Items:
+        """Those of the seeds that take part in a round."""
+        return self.only(self.members.filter(now.admits(self.members["row_id"].to_numpy())))
 
 
-def _search(now: _Round, pool: SharedTable, batches: Batches) -> Batches:
-    """Index a task's unused documents, and let all seeds pass them block by block."""
+def _members(pool: DataFrame) -> DataFrame:
+    return pool.select("part", F.inline("members"))
+
+
+def _pooled(
+    rows: DataFrame, read: Callable[[Batches], Iterator[_Items]], bidding: Bidding, space: Workspace
+) -> DataFrame:
+    """A pool of the items that are read from some rows. The postings are not shuffled."""
+
+    def index(batches: Batches) -> Batches:
+        release_encoder()
+        for items in _Items.gathered(read(batches), bidding.shard_load):
+            seeds, unused = items.sides()
+            for side, parts in zip(_SIDES, [seeds.segments, into_blocks(unused.segments)]):
+                for part in parts:
+                    own = items.listed(part.rows).to_struct_array()
+                    members = pa.ListArray.from_arrays([0, len(own)], own)
+                    content = dict.fromkeys(_SIDES, pa.nulls(1, pa.binary()))
+                    content[side] = [part.to_bytes()]
+                    yield pa.record_batch({"part": part.rows[:1], "members": members, **content})
+            del items, seeds, unused
+
+    # Every search reads all blocks, and would spend much of its time unpacking them.
+    return space.store(map_batches(rows, index, _POOL), compressed=False)
+
+
+def _parts(batches: Batches, roster: Lookup | None = None) -> Iterator[_Items]:
+    """The parts of a pool whose postings were read, with the members that a roster still lists."""
+    for row in (dict(row) for batch in batches for row in batch.to_struct_array()):
+        for content in (row[side] for side in _SIDES if side in row and row[side].is_valid):
+            postings = Postings.from_bytes(content.as_buffer())
+            if roster is None:
+                members = pa.RecordBatch.from_struct_array(row["members"].values)
+                yield _Items.of([postings], [members])
+            elif len(members := roster.rows(row["part"].as_py())):
+                yield _Items.of([postings.only(members["row_id"].to_numpy())], members.to_batches())
+
+
+def _search(now: _Round, pool: SharedTable, roster: Lookup | None, batches: Batches) -> Batches:
+    """The bids of a task's seeds, for which it reads the unused documents one shard at a time."""
+
+    def shards() -> Iterator[_Items]:
+        # The last block may overshoot the limit, so that is set below the load of a shard.
+        blocks = pool.batches(["part", "unused", *["members"] * (roster is None)], n_rows=1)
+        return _Items.gathered(_parts(blocks, roster), now.bidding.shard_load // 2)
+
     release_encoder()
-    for unused in _Side.gathered(batches, "unused", now.bidding.shard_load):
-        shard = Shard(unused.segments)
-        unused.segments.clear()
-        passing = pool.batches(["seeds", "seeds_postings"], n_rows=8)
-        for seeds in _Side.gathered(passing, "seeds", _QUERY_LOAD):
-            yield from _rankings(now, shard, unused.members, seeds)
-        del shard
+    due = (part.due(now) for part in _parts(batches, roster))
+    # Tasks get uneven shares of the seeds, and a second group costs another pass over the index.
+    for seeds in _Items.gathered(due, 2 * now.bidding.shard_load // _SEARCHES_PER_SHARD):
+        yield from _bids(now, seeds, shards)
 
 
-def _rankings(now: _Round, shard: Shard, unused: pa.RecordBatch, seeds: _Side) -> Batches:
-    """The best documents of one shard, for those of the seeds that take part."""
+def _bids(now: _Round, seeds: _Items, shards: Callable[[], Iterable[_Items]]) -> Batches:
+    """The bids of some seeds for their best documents in all shards."""
     rows = np.concatenate([segment.rows for segment in seeds.segments])
-    members = seeds.members.take(np.searchsorted(seeds.members["row_id"].to_numpy(), rows))
-    queries, families = shard.queries(seeds.segments), unused["families"].flatten().to_numpy()
-    due, tokens = np.flatnonzero(now.admits(rows)), unused["tokens"].to_numpy()
-    for some in slices(len(due), _LINKS_AT_ONCE // now.depth + 1):
-        askers = members.take(due[some])
-        lots = scramble((rows[due[some]] + (now.number << 48)).view(np.uint64))
-        spreads = np.minimum(askers["spread"].to_numpy(), now.widest_spread)
-        places, scores = shard.search(queries.take(due[some]), now.depth, lots, spreads)
+    queries, numbers = Shard.queries(seeds.segments), np.arange(len(rows))
+    for some in slices(len(rows), _LINKS_AT_ONCE // now.depth + 1):
+        askers = seeds.listed(rows[some])
+        links = _rankings(now, askers, queries.take(numbers[some]), shards())
+        for part in slices(len(askers), _BIDS_PER_BATCH // now.depth + 1):
+            yield _one_of_each_family(askers[part], np.hstack(links[:, part]))
+
+
+def _rankings(
+    now: _Round, askers: pa.RecordBatch, queries: Queries, shards: Iterable[_Items]
+) -> np.ndarray:
+    """The best links of all shards, by tier, seed and rank. A shard only adds to what is held."""
+    lots = scramble((askers["row_id"].to_numpy() + (now.number << 48)).view(np.uint64))
+    spreads = np.minimum(askers["spread"].to_numpy(), now.widest_spread)
+    best = np.full((2, len(askers), now.depth, len(_LINK)), NO_SCORE)
+    for unused in shards:
+        shard, floors = Shard(unused.segments, block_documents=None), best[:, :, -1, _SCORE]
+        places, scores = shard.search(queries, now.depth, lots, spreads, least=floors)
+        families = unused.members["families"].flatten().to_numpy()
+        known = np.column_stack([shard.rows, shard.rows, families, unused.members["tokens"]])
+        del shard, unused
         tiers, owners = np.nonzero(scores[..., 0] != NO_SCORE)
-        for part in slices(len(owners), 2**16 // now.depth + 1):
+        for part in slices(len(owners), _BIDS_PER_BATCH // now.depth + 1):
             own = tiers[part], owners[part]
-            found = places[own]
-            links = np.hstack([shard.rows[found], scores[own], families[found], tokens[found]])
-            columns = askers.select(["row_id", "tokens", "families"]).take(owners[part]).columns
-            names = ["seed", "room", "families", "tier", "links"]
-            yield pa.record_batch([*columns, tiers[part], to_binary(links)], names)
+            found = known.take(places[own], axis=0)
+            found[..., _SCORE] = scores[own]
+            links = np.hstack([best[own], found])
+            order = np.lexsort((links[..., _ROW_ID], -links[..., _SCORE]))[:, : now.depth]
+            order += np.arange(len(links))[:, None] * 2 * now.depth
+            best[own] = links.reshape(-1, len(_LINK)).take(order, axis=0)
+    return best
 
 
-def _bids(depth: int, rankings: pa.RecordBatch) -> pa.RecordBatch:
-    """Merge the rankings that all shards have for some seeds, and keep one row of each family.
+def _one_of_each_family(askers: pa.RecordBatch, links: np.ndarray) -> pa.RecordBatch:
+    """Bids from each seed's links by rank, without further rows of a family that it has.
 
-    A seed takes further rows of its families only if its ranking has nothing else.
+    A seed takes such rows only if its ranking has nothing else.
     """
-    lists = 2 * rankings["seed"].to_numpy() + rankings["tier"].to_numpy()
-    _, firsts, lists = np.unique(lists, return_index=True, return_inverse=True)
-    links = np.hsplit(from_binary(rankings["links"]), len(_LINK))
-    scores = links[_LINK.index("score")]
-    floors = np.zeros(len(firsts), np.int64)
-    np.maximum.at(floors, lists, scores[:, -1])
-    rows, columns = np.nonzero(scores >= floors[lists, None])
-    lists, links = lists[rows], np.rec.fromarrays([of[rows, columns] for of in links], names=_LINK)
-    ranks = ragged_range(0, np.bincount(lists))
-    best = np.lexsort((links["row_id"], -links["score"], lists))[ranks < depth]
-    links, askers = links[best], rankings.select(["seed", "room", "tier"]).take(firsts[lists[best]])
-    ranks = ranks[ranks < depth] + depth * askers["tier"].to_numpy()
-
-    seeds, held = askers["seed"].to_numpy(), rankings["families"].take(firsts)
-    holders = rankings["seed"].to_numpy()[firsts[held.value_parent_indices()]]
-    families = np.append(held.flatten(), links["family"])
-    fresh = _first_times(np.append(holders, seeds), families)[len(holders) :]
-    kept = np.where(np.isin(seeds, seeds[fresh]), fresh, _first_times(seeds, links["row_id"]))
-    columns = [askers["seed"], askers["room"], ranks, *(links[name] for name in _LINK)]
-    return pa.record_batch(columns, ["seed", "room", "rank", *_LINK]).filter(kept)
+    owners, ranks = np.nonzero(links[..., _SCORE] != NO_SCORE)
+    rows, scores, families, tokens = links[owners, ranks].T
+    held = askers["families"]
+    holders = held.value_parent_indices().to_numpy()
+    fresh = _first_times(np.append(holders, owners), np.append(held.flatten(), families))
+    fresh = fresh[len(holders) :]
+    stuck = np.flatnonzero(~np.isin(owners, owners[fresh]))
+    fresh[stuck] = _first_times(owners[stuck], rows[stuck])
+    bidders = askers.select(["row_id", "tokens"]).take(owners).columns
+    return pa.record_batch([*bidders, ranks, rows, scores, families, tokens], _BID).filter(fresh)
 
 
 def _first_times(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -349,12 +391,16 @@ def _after(items: DataFrame, granted: DataFrame, now: _Round) -> DataFrame:
 
 def _play_out(now: _Round, batches: Batches) -> Batches:
     """All further rounds, for a pool that is smaller than a shard."""
-    batches = list(batches)
-    seeds, unused = (next(_Side.gathered(batches, side, 2**62)) for side in _SIDES)
+    seeds, unused = next(_Items.gathered(_parts(batches), 2**62)).sides()
+    unused = _Items(list(into_blocks(unused.segments)), unused.members)
+
+    def shards() -> list[_Items]:
+        return [unused]
+
     while len(unused.members):
         now = _Round(now.bidding, now.number, len(seeds.members), len(unused.members))
-        if rankings := list(_rankings(now, Shard(unused.segments), unused.members, seeds)):
-            bids = _bids(now.depth, pa.concat_batches(rankings)).to_pylist()
+        if (due := seeds.due(now)).segments:
+            bids = [bid for batch in _bids(now, due, shards) for bid in batch.to_pylist()]
             sides = [{m["row_id"]: m for m in side.members.to_pylist()} for side in (seeds, unused)]
             granted = [grant for number in now.auctions for grant in _trade(bids, *sides, number)]
             for seed in filter(now.admits, sides[0]):

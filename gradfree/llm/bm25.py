@@ -1,15 +1,16 @@
-"""Exact top-k search by BM25 within one shard of an inverted index.
+"""Exact top-k search by BM25, in one shard of an inverted index after the other.
 
 A query is all the distinct terms of a seed document. A shard gathers documents of like vocabulary
 into blocks, and knows each term's greatest weight in each block. The sum of those weights bounds
 what a query can score there. A query starts in the block with the highest bound and skips every
-block whose bound is below the k-th score that it has found (block-max pruning; Ding and Suel,
-SIGIR 2011). How the blocks are formed changes the cost of a search, but never a ranking.
+block whose bound is below the k-th score that it has found, here or in an earlier shard (block-max
+pruning; Ding and Suel, SIGIR 2011). How the blocks are formed changes the cost of a search, but
+never a ranking.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
@@ -23,7 +24,7 @@ from gradfree.llm.postings import Postings
 
 NO_SCORE = -1
 
-# While a shard is built, a posting is one integer. These are the lowest bits of its parts.
+# While blocks are formed, a posting is one integer. These are the lowest bits of its parts.
 _COLUMN, _TERM, _BLOCK = 16, 30, 56
 BLOCK_DOCUMENTS = 2 ** (_TERM - _COLUMN)
 # A link is one more than a score, then bits that fall as the place rises. While links are sorted,
@@ -48,8 +49,9 @@ _STRIPES, _FOLDS = 16, 4
 
 @dataclass(frozen=True)
 class Queries:
-    """Query ``i`` has the numbers of a shard's ``terms`` from ``bounds[i]`` to the next bound."""
+    """Query ``i`` has the ``terms`` from ``bounds[i]`` to the next: places in a ``vocabulary``."""
 
+    vocabulary: pd.Index
     terms: np.ndarray
     bounds: np.ndarray
 
@@ -58,83 +60,96 @@ class Queries:
 
     def take(self, some: np.ndarray) -> Queries:
         """Some of the queries."""
-        return Queries(*self._lists.take(some))
+        return Queries(self.vocabulary, *self._lists.take(some))
 
     @cached_property
     def _lists(self) -> Ragged:
         return Ragged(self.terms, self.bounds)
 
 
+def into_blocks(
+    segments: Sequence[Postings], block_documents: int = BLOCK_DOCUMENTS
+) -> Iterator[Postings]:
+    """Regroup weighed segments by vocabulary. A block stays one when documents are taken out."""
+    if not segments:
+        return
+    rows = np.concatenate([segment.rows for segment in segments])
+    segments, terms = _with_numbered_terms(segments)
+    groups = _by_vocabulary(segments, len(terms))
+    blocks = [b for g in groups for b in np.array_split(g, -(-len(g) // block_documents))]
+    if len(blocks) > 2 ** (63 - _BLOCK):
+        raise ValueError("too many documents for one shard")
+    lots = _lots(rows)
+    blocks = [members[np.argsort(lots[members])] for members in blocks]
+    homes, limits = np.empty_like(rows), np.arange(1, len(blocks)) << _BLOCK
+    for number, members in enumerate(blocks):
+        homes[members] = number << _BLOCK | np.arange(len(members)) << _COLUMN
+    bounds = bounds_of([len(segment.values) for segment in segments])
+    postings = np.empty(bounds[-1], np.int64)
+    for segment, own in zip(segments, np.split(postings, bounds[1:-1]), strict=True):
+        own[:], homes = homes.take(segment.documents), homes[len(segment.rows) :]
+        own |= (segment.terms << _TERM).repeat(segment.holders)
+        own |= segment.values
+    postings.sort()
+    for members, own in zip(blocks, np.split(postings, postings.searchsorted(limits)), strict=True):
+        weights = own.astype(np.uint16)
+        own >>= _COLUMN
+        columns = own.astype(np.uint16) & BLOCK_DOCUMENTS - 1
+        own >>= _TERM - _COLUMN
+        bounds = run_bounds(own)
+        numbers = own.take(bounds[:-1]) & 2 ** (_BLOCK - _TERM) - 1
+        yield Postings(rows[members], terms.take(numbers), np.diff(bounds), columns, weights)
+
+
 class Shard:
-    """Weighed segments joined into one index. A document's place is that among its ``rows``."""
+    """Weighed segments joined into one index. A document's place is that among its ``rows``.
+
+    Without ``block_documents``, the segments must be blocks from :func:`into_blocks` already.
+    """
 
-    def __init__(self, segments: Sequence[Postings], block_documents: int = BLOCK_DOCUMENTS):
-        rows = np.concatenate([segment.rows for segment in segments])
-        self.rows, places = np.unique(rows, return_inverse=True)
+    def __init__(self, segments: Sequence[Postings], block_documents: int | None = BLOCK_DOCUMENTS):
+        self._blocks = list(into_blocks(segments, block_documents) if block_documents else segments)
+        self.rows = np.sort(np.concatenate([block.rows for block in self._blocks]))
         self.blocks_skipped = 0
-        terms = np.concatenate([segment.terms for segment in segments])
-        numbers, terms = pd.factorize(terms, size_hint=len(terms) // 4)
-        numbers = np.split(numbers, bounds_of([len(each.terms) for each in segments])[1:-1])
-        segments = [replace(each, terms=own) for each, own in zip(segments, numbers, strict=True)]
-        self._terms = pd.Index(terms)
-
-        groups = _by_vocabulary(segments, len(terms))
-        blocks = [b for g in groups for b in np.array_split(g, -(-len(g) // block_documents))]
-        if len(blocks) > 2 ** (63 - _BLOCK):
-            raise ValueError("too many documents for one shard")
-        lots = _mirrored(scramble(rows.view(np.uint64)))
-        blocks = [members[np.argsort(lots[members])] for members in blocks]
-        homes, limits = np.empty_like(rows), np.arange(1, len(blocks)) << _BLOCK
-        for number, members in enumerate(blocks):
-            homes[members] = number << _BLOCK | np.arange(len(members)) << _COLUMN
-        bounds = bounds_of([len(segment.values) for segment in segments])
-        postings = np.empty(bounds[-1], np.int64)
-        for segment, own in zip(segments, np.split(postings, bounds[1:-1]), strict=True):
-            own[:], homes = homes.take(segment.documents), homes[len(segment.rows) :]
-            own |= (segment.terms << _TERM).repeat(segment.holders)
-            own |= segment.values
-        postings.sort()
-        parts = np.split(postings, np.searchsorted(postings, limits))
-        postings &= 2**_BLOCK - 1
-        n_lines = max(_MOST_SPELLED_OUT // len(rows), _TEAMS * _TEAM_SIZE)
-        self._blocks = [
-            _Block(places[members], lots[members], own, len(terms), n_lines)
-            for members, own in zip(blocks, parts, strict=True)
-        ]
-
-    def queries(self, seeds: Sequence[Postings]) -> Queries:
-        """The documents of some segments as queries, without the terms that the shard lacks."""
-        numbers, lengths = [], []
+
+    @staticmethod
+    def queries(seeds: Sequence[Postings]) -> Queries:
+        """The documents of some segments as queries, which suit any shard."""
+        (seeds, vocabulary), terms, lengths = _with_numbered_terms(seeds), [], []
         for segment in seeds:
-            terms, shift = self._terms.get_indexer(segment.terms), len(self._terms).bit_length()
-            dtype = np.uint32 if len(segment.rows) << shift < 2**32 else np.uint64
-            pairs = segment.documents.astype(dtype) << shift
-            pairs |= terms.astype(dtype).repeat(segment.holders)
-            pairs = np.sort(pairs[(terms >= 0).repeat(segment.holders)])
-            numbers.append((pairs & 2**shift - 1).astype(np.int32))
-            firsts = np.arange(len(segment.rows) + 1, dtype=dtype) << shift
-            lengths.append(np.diff(np.searchsorted(pairs, firsts)))
-        return Queries(np.concatenate(numbers), bounds_of(np.concatenate(lengths)))
+            by_document = np.argsort(segment.documents, kind="stable")
+            terms.append(segment.terms.astype(np.int32).repeat(segment.holders).take(by_document))
+            lengths.append(np.bincount(segment.documents, minlength=len(segment.rows)))
+        bounds = bounds_of(np.concatenate(lengths))
+        return Queries(pd.Index(vocabulary), np.concatenate(terms), bounds)
 
     def search(
-        self, queries: Queries, depth: int, lots: np.ndarray, spreads: np.ndarray
+        self,
+        queries: Queries,
+        depth: int,
+        lots: np.ndarray,
+        spreads: np.ndarray,
+        least: np.ndarray | int = NO_SCORE,
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the places of its best documents and their scores; equal ones by row.
 
         There are two tiers of rankings. The first is of all documents. The second is only for a
         query whose spread, a power of two, is above 1, and is of one in so many documents: those
-        whose scrambled row id ends in the same bits as its lot. A ranking of fewer than ``depth``
-        documents is padded with :data:`NO_SCORE`.
+        whose scrambled row id ends in the same bits as its lot. A ranking has no score below its
+        ``least``, and one of fewer than ``depth`` documents is padded with :data:`NO_SCORE`.
         """
-        ceilings = np.ones((len(self._blocks), len(queries)), np.int64)
+        blocks = [_Block(block, self.rows, queries.vocabulary) for block in self._blocks]
+        ceilings = np.ones((len(blocks), len(queries)), np.int64)
         for tile in np.array_split(np.arange(len(queries)), len(queries.terms) // 2**16 + 1):
             some = queries.take(tile)
-            ceilings[:, tile] += [block.ceilings(some) for block in self._blocks]
+            ceilings[:, tile] += [block.ceilings(some) for block in blocks]
         likeliest, masks = ceilings.argmax(axis=0), (spreads - 1).astype(np.uint64)
         shares = np.column_stack([_mirrored(lots & masks), _mirrored(lots | ~masks)])
-        best = np.zeros((2, len(queries), depth), np.int64)
+        # A ranking starts with stand-ins, which every document of their score goes before.
+        best = np.empty((2, len(queries), depth), np.int64)
+        best[...] = np.expand_dims(least + 1 << _SCORE, -1)
         for is_first in (True, False):
-            for number, block in enumerate(self._blocks):
+            for number, block in enumerate(blocks):
                 due = (likeliest == number) == is_first
                 floors = np.where(masks, best[1, :, 0], best[0, :, 0]) >> _SCORE
                 hopeful = ceilings[number] >= floors
@@ -147,41 +162,38 @@ class Shard:
                         tile, scores = tile[spread], scores[spread]
                         block.keep_shares(scores, shares[tile])
                         _improve(best[1], tile, scores, block.places)
-        links = best[..., ::-1]
+        links = np.where(best & 2**_SCORE - 1, best, 0)[..., ::-1]
         return (~links & 2**_SCORE - 1) * (links > 0), (links >> _SCORE) - 1
 
 
 class _Block:
-    """The inverted lists of some of a shard's documents, which have these ``places`` in it.
+    """The inverted lists of some of a shard's ``rows``, for the terms of a ``vocabulary``.
 
-    The postings ascend, and so do the documents' mirrored ``lots``. At most ``n_lines`` rows of
-    weights are spelled out.
+    The documents have these ``places`` in the shard, and their mirrored lots ascend.
     """
 
-    def __init__(
-        self, places: np.ndarray, lots: np.ndarray, postings: np.ndarray, n_terms: int, n_lines: int
-    ):
-        weights = postings.astype(np.uint16)
-        postings >>= _COLUMN
-        columns = postings.astype(np.uint16) & BLOCK_DOCUMENTS - 1
-        postings >>= _TERM - _COLUMN
-        bounds = run_bounds(postings)
-        terms, holders = postings[bounds[:-1]], np.diff(bounds)
-        self.places, self._lots = places, lots
-        self._width = len(places) + -len(places) % (_STRIPES * _FOLDS)
+    def __init__(self, postings: Postings, rows: np.ndarray, vocabulary: pd.Index):
+        self.places, self._lots = rows.searchsorted(postings.rows), _lots(postings.rows)
+        self._width = len(self.places) + -len(self.places) % (_STRIPES * _FOLDS)
+        self._postings, numbers = postings, vocabulary.get_indexer(postings.terms)
+        asked = np.flatnonzero(numbers >= 0)
         # The last entry stands for all the terms that the block lacks.
-        self._entries = np.full(n_terms, len(terms), np.int32)
-        self._entries[terms] = np.arange(len(terms))
-        self._greatest = np.zeros(n_terms, np.uint16)
-        self._greatest[terms] = np.maximum.reduceat(weights, bounds[:-1])
+        self._entries = np.full(len(vocabulary), len(numbers), np.int32)
+        self._entries[numbers[asked]] = asked
+        greatest = np.maximum.reduceat(postings.values, bounds_of(postings.holders)[:-1])
+        self._greatest = np.pad(greatest, (0, 1)).take(self._entries)
 
-        long = np.flatnonzero(holders > _LONG_LIST_SHARE * len(places))
+        n_lines = max(_MOST_SPELLED_OUT // len(rows), _TEAMS * _TEAM_SIZE)
+        long = asked[postings.holders[asked] > _LONG_LIST_SHARE * len(self.places)]
         self._team_size = min(_TEAM_SIZE, (n_lines // _TEAMS // 2).bit_length() - 1)
-        long = long[np.argsort(-holders[long])][: n_lines - (_TEAMS << self._team_size)]
-        self._long, self._lines = long, np.full(len(terms) + 1, -1, np.int32)
+        long = long[np.argsort(-postings.holders[long])][: n_lines - (_TEAMS << self._team_size)]
+        self._long, self._lines = long, np.full(len(numbers) + 1, -1, np.int32)
         self._lines[long] = np.arange(len(long))
-        hits = np.rec.fromarrays([columns, weights], _HIT).view(np.uint32)
-        self._lists = Ragged(hits, np.append(bounds, len(hits)))
+
+    @cached_property
+    def _lists(self) -> Ragged:
+        hits = np.rec.fromarrays([self._postings.documents, self._postings.values], _HIT)
+        return Ragged(hits.view(np.uint32), bounds_of(np.pad(self._postings.holders, (0, 1))))
 
     def ceilings(self, queries: Queries) -> np.ndarray:
         """For each query, a score that no document of the block exceeds."""
@@ -247,6 +259,18 @@ class _Block:
         return cells, hits["weight"]
 
 
+def _with_numbered_terms(segments: Sequence[Postings]) -> tuple[list[Postings], np.ndarray]:
+    """The segments with places for their terms, and the distinct terms that these are places in."""
+    terms = np.concatenate([segment.terms for segment in segments])
+    numbers, terms = pd.factorize(terms, size_hint=len(terms) // 4)
+    numbers = np.split(numbers, bounds_of([len(each.terms) for each in segments])[1:-1])
+    return [replace(each, terms=own) for each, own in zip(segments, numbers, strict=True)], terms
+
+
+def _lots(rows: np.ndarray) -> np.ndarray:
+    return _mirrored(scramble(rows.view(np.uint64)))
+
+
 def _mirrored(lots: np.ndarray) -> np.ndarray:
     """With their bits in reverse order, lots that end in the same bits form one range."""
     bits = np.unpackbits(lots.byteswap().view(np.uint8))

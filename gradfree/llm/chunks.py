@@ -24,20 +24,6 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
 
 
-def to_binary(matrix: np.ndarray) -> pa.Array:
-    """Rows of 64-bit integers as a binary column, ordered so that their zero bytes compress."""
-    by_significance = matrix.view(np.uint8).reshape(*matrix.shape, 8).swapaxes(1, 2)
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * 8 * matrix.shape[1]
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(by_significance.flatten())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
-
-
-def from_binary(column: pa.Array) -> np.ndarray:
-    """The matrix that :func:`to_binary` was given."""
-    by_significance = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-    return by_significance.reshape(len(column), 8, -1).swapaxes(1, 2).copy().view(np.int64)[..., 0]
-
-
 def in_chunks(
     batches: Iterable[pa.RecordBatch],
     content: str,

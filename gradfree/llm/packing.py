@@ -109,11 +109,11 @@ def pack_documents(docs: DataFrame, packing: Packing, with_ids: bool = True) ->
         rows = space.store(_numbered(outline, window, n_seeds).coalesce(n_tasks))
 
         items, segments = _items(rows, window), encoded.where(F.col("n_entries").isNotNull())
-        segments = segments.select("segment", "postings")
+        segments = segments.select("segment", "postings").coalesce(n_tasks)
         longest_query = rows.where("is_seed").agg(F.max("n_terms")).first()[0] or 0
-        counts = count_holders(segments.coalesce(n_tasks), n_entries, longest_query)
-        pool = open_pool(segments, counts, items, corpus, space)
-        grants = fill_windows(pool, items, corpus, packing.bidding, space)
+        counts = count_holders(segments, n_entries, longest_query)
+        pool = open_pool(segments, counts, items, corpus, packing.bidding, space)
+        grants = fill_windows(pool, corpus, packing.bidding, space)
 
         places = space.lookup(_places(rows, grants, window), "segment", n_segments)
         tokenized = encoded.select("segment", "address", "doc_id", "doc_tokens", "ids")

@@ -37,7 +37,7 @@ class Corpus:
 
 @dataclass(frozen=True)
 class Postings:
-    """A segment. Each of its ascending ``terms`` has ``holders`` postings.
+    """A segment, whose ``terms`` ascend, or a block. Each term has ``holders`` postings.
 
     A posting is a place in the ``rows``, in ``documents``, and one of the ``values``:
     how often the term stands there or, in a segment that has been weighed, its weight.
@@ -107,9 +107,11 @@ class Postings:
     def only(self, rows: np.ndarray) -> Postings:
         """The postings of some of the rows."""
         wanted = np.isin(self.rows, rows)
-        marked = wanted.take(self.documents)
-        kept, holders = np.flatnonzero(marked), self.holders_among(marked)
-        documents = bounds_of(wanted).astype(np.uint32).take(self.documents.take(kept))
+        if wanted.all():
+            return self
+        kept = np.flatnonzero(wanted.take(self.documents) if wanted.any() else [])
+        holders = np.diff(kept.searchsorted(bounds_of(self.holders)))
+        documents = bounds_of(wanted).astype(self.documents.dtype).take(self.documents.take(kept))
         terms, holders = self.terms[holders > 0], holders[holders > 0]
         return Postings(self.rows[wanted], terms, holders, documents, self.values.take(kept))
 

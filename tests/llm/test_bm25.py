@@ -80,6 +80,19 @@ def test_row_ids_may_need_64_bits():
     assert shard.rows[places[0, 0]].tolist() == [2**40 + 2, 2**40 + 1]
 
 
+def test_a_floor_from_earlier_shards_keeps_its_ties_and_drops_what_is_below():
+    words, lengths = np.array([0, 1, 0, 1, 0, 2, 0, 2, 2, 2]), np.full(5, 2)
+    counted = Postings.of(0, words, lengths, np.uint64([5, 7, 9]))
+    weighed = counted.weighed(counted.holders, Corpus(5, 10, 1))
+    shard, queries = Shard([weighed.only([1, 2, 3, 4])]), Shard.queries([weighed.only([0])])
+    asking = queries, 4, np.uint64([0]), np.array([1])
+    _, unbounded = shard.search(*asking)
+    places, scores = shard.search(*asking, least=unbounded[..., 1])
+    assert shard.rows[places[0, 0, :3]].tolist() == [1, 2, 3]
+    assert scores[0, 0].tolist() == [*unbounded[0, 0, :3], NO_SCORE]
+    assert (shard.search(*asking, least=unbounded[..., 0] + 1)[1] == NO_SCORE).all()
+
+
 def test_scores_of_very_long_copies_do_not_overflow():
     long = " ".join(f"w{n}" for n in range(30_000))
     texts = [long, long, *(prose(n, 10) for n in range(20))]

@@ -133,6 +133,30 @@ def test_token_ids_are_cut_where_they_lie_without_a_join(spark, encode, monkeypa
     assert plans and not any("Join" in plan or "Exchange" in plan for plan in plans)
 
 
+def test_more_shards_make_no_more_rows_for_a_seed(spark, monkeypatch):
+    frame, rows = type(spark.range(0)), [(n, prose(n, 20 + n % 30)) for n in range(120)]
+    in_arrow, made = frame.mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counting(table, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                made.add(len(batch) * ("room" in batch.schema.names))
+                yield batch
+
+        return in_arrow(table, counted, schema)
+
+    def stop_at_the_first_auction(bids, *_):
+        raise InterruptedError(bids.count())
+
+    monkeypatch.setattr(frame, "mapInArrow", counting)
+    monkeypatch.setattr("gradfree.llm.bidding._granted", stop_at_the_first_auction)
+    for shard_load in (20_000, 1000):
+        made.value, bidding = 0, Bidding(shard_load=shard_load)
+        with pytest.raises(InterruptedError) as stopped:
+            pack(spark, rows, window=1000, segment_bytes=2000, bidding=bidding)
+        assert 0 < made.value == stopped.value.args[0]
+
+
 def test_a_seed_fills_its_window_with_its_own_topic(spark):
     topics = ["apple pear plum fruit", "train rail track station", "moon star comet orbit"]
     pieces = pack(spark, [(n, f"the {topics[n % 3]}") for n in range(24)], window=24).collect()
