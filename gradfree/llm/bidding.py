@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from gradfree.functions.batches import Batches, map_batches, slices
 from gradfree.llm.arrays import run_starts, scramble
 from gradfree.llm.bm25 import NO_SCORE, Queries, Shard, into_blocks
+from gradfree.llm.joins import join_summaries
 from gradfree.llm.postings import Corpus, Postings, joined_counts
 from gradfree.llm.tokens import release_encoder
 from gradfree.llm.workspace import Lookup, SharedTable, Workspace
@@ -179,10 +180,7 @@ def fill_windows(pool: DataFrame, corpus: Corpus, bidding: Bidding, space: Works
         n_tasks = min(-(-_SEARCHES_PER_SHARD * asking // bidding.shard_load), corpus.n_segments)
         seeds = pool.drop("unused").where(F.col("seeds").isNotNull()).repartition(n_tasks)
         search = partial(_search, now, space.share(pool), roster)
-        bids = space.store(map_batches(seeds, search, _BIDS))
-        granted = local_table(pool.sparkSession, [], f"{GRANTS}, family bigint")
-        for auction in now.auctions:
-            granted = granted.union(space.store(_granted(bids, granted, auction)))
+        granted = _auctioned(space.store(map_batches(seeds, search, _BIDS)), now, space)
         items = space.store(_after(items, granted, now))
         grants.append(granted.drop("family"))
     space.release(pool)
@@ -346,23 +344,35 @@ def _first_times(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
     return is_first
 
 
-def _granted(bids: DataFrame, earlier: DataFrame, auction: int) -> DataFrame:
-    """The stretches that the seeds win in an auction, after those of the round's earlier ones."""
+def _auctioned(bids: DataFrame, now: _Round, space: Workspace) -> DataFrame:
+    """The stretches that the seeds win in all auctions of a round."""
+    granted = []
+    for auction in now.auctions:
+        if granted:
+            bids = space.store(_still_open(bids, granted[-1]))
+        granted.append(space.store(_granted(bids, auction)))
+    return reduce(DataFrame.union, granted)
 
-    def remaining(rows: DataFrame, key: str, amount: str) -> DataFrame:
-        if not auction % _AUCTIONS_PER_ROUND:
-            return rows
-        gone = earlier.groupBy(key).agg(F.sum("length").alias("gone"))
-        left = rows.join(gone, key, "left").withColumn(amount, F.col(amount) - F.zeroifnull("gone"))
-        return left.where(F.col(amount) > 0).drop("gone")
+
+def _still_open(bids: DataFrame, granted: DataFrame) -> DataFrame:
+    """The bids of seeds that still have room for documents that still have tokens, up to date."""
+    for key, amount in (("row_id", "tokens"), ("seed", "room")):
+        gone = granted.groupBy(key).agg(F.sum("length").alias("gone"))
+        bids = join_summaries(bids, gone, key, "left")
+        bids = bids.withColumn(amount, F.col(amount) - F.zeroifnull("gone")).drop("gone")
+        bids = bids.where(F.col(amount) > 0)
+    return bids
+
+
+def _granted(bids: DataFrame, auction: int) -> DataFrame:
+    """The stretches that the seeds win in an auction among open bids."""
 
     def so_far(key: str, *order: str | Column) -> Window:
         return Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     rivals = so_far("row_id", "rank", F.desc("score"), "seed")
     standing = {"place": F.row_number().over(rivals), "wanted": F.sum("room").over(rivals)}
-    leading = remaining(bids, "seed", "room").withColumns(standing)
-    leading = remaining(leading.where(F.col("place") <= _MOST_OFFERS), "row_id", "tokens")
+    leading = bids.withColumns(standing).where(F.col("place") <= _MOST_OFFERS)
     offers = leading.where((F.col("place") == 1) | (F.col("wanted") <= F.col("tokens")))
     taken = F.sum("tokens").over(so_far("seed", "rank")) - F.col("tokens")
     length = F.least("tokens", F.col("room") - taken).alias("length")

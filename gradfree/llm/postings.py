@@ -152,7 +152,9 @@ def count_holders(segments: DataFrame, n_entries: int, longest_query: int) -> Da
         totals *= np.bincount(places, entries["asked"]) > 0
         bounds = bounds_of([len(part) // _ENTRY.itemsize for part in parts])
         answers = np.split(totals.astype(np.int64).take(places), bounds[1:-1])
-        return chunk.set_column(2, "entries", pa.array([pack_arrays([each]) for each in answers]))
+        # In two halves, or a few large counts would widen all the others.
+        halves = [pack_arrays([each >> 16, each & 2**16 - 1]) for each in answers]
+        return chunk.set_column(2, "entries", pa.array(halves))
 
     schema = "bucket bigint, segment bigint, entries binary"
     dealt = map_batches(segments.select("segment", "postings"), deal, schema)
@@ -162,4 +164,5 @@ def count_holders(segments: DataFrame, n_entries: int, longest_query: int) -> Da
 def joined_counts(rows: pa.Table) -> np.ndarray:
     """From a segment's rows of :func:`count_holders`, one count for each of its terms."""
     parts = rows.sort_by("part")["counts"].to_pylist() if len(rows) else []
-    return np.concatenate([np.zeros(0, np.uint8), *(next(unpack_arrays(part)) for part in parts)])
+    counts = (high.astype(np.int64) << 16 | low for high, low in map(unpack_arrays, parts))
+    return np.concatenate([np.zeros(0, np.int64), *counts])

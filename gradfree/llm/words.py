@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from gradfree.llm.arrays import Ragged, bounds_of, odd_constants, ragged_range, run_starts, scramble
+from gradfree.llm.arrays import Ragged, bounds_of, odd_constants, ragged_range, scramble
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
@@ -94,10 +94,12 @@ class Vocabulary:
     def __init__(self, chunks: Iterable[Sequence[bytes]]):
         chunks = [Words.of(texts, AS_WRITTEN) for texts in chunks]
         hashes = np.concatenate([words.hashes for words in chunks])
-        numbers, _ = pd.factorize(hashes, size_hint=len(hashes) // 8)
+        numbers, distinct = pd.factorize(hashes, size_hint=len(hashes) // 8)
         cuts = bounds_of([len(words.starts) for words in chunks])[1:-1]
-        are_new = np.split(run_starts(np.maximum.accumulate(numbers)), cuts)
-        self.parts = [words.as_texts(np.flatnonzero(new)) for words, new in zip(chunks, are_new)]
+        firsts = np.full(len(distinct), len(numbers))
+        np.minimum.at(firsts, numbers, np.arange(len(numbers)))
+        new = zip(chunks, np.split(firsts, firsts.searchsorted(cuts)), [0, *cuts])
+        self.parts = [words.as_texts(own - start) for words, own, start in new]
         self._texts = [(own, words.bounds) for words, own in zip(chunks, np.split(numbers, cuts))]
 
     def expand(

@@ -3,8 +3,9 @@ import pytest
 
 from gradfree.llm.arrays import scramble
 from gradfree.llm.bm25 import BLOCK_DOCUMENTS, NO_SCORE, Shard
-from gradfree.llm.postings import Corpus, Postings
+from gradfree.llm.postings import Corpus, Postings, count_holders, joined_counts
 from gradfree.llm.words import WITHOUT_PUNCTUATION, Words
+from gradfree.session import local_table
 from tests.llm.support import PlainBm25, plain_words, prose
 from tests.support import read_rows
 
@@ -93,6 +94,15 @@ def test_a_floor_from_earlier_shards_keeps_its_ties_and_drops_what_is_below():
     assert (shard.search(*asking, least=unbounded[..., 0] + 1)[1] == NO_SCORE).all()
 
 
+def test_one_very_common_term_does_not_widen_the_counts_of_the_others(spark):
+    words, terms = np.append(np.zeros(70_000, int), np.arange(1, 1000)), np.arange(1000, dtype="u8")
+    segment = Postings.of(0, words, np.ones_like(words), terms).to_bytes()
+    segments = local_table(spark, [(0, segment)], "segment bigint, postings binary")
+    rows = count_holders(segments, len(terms), longest_query=1).toArrow()
+    assert joined_counts(rows).tolist() == [70_000] + [1] * 999
+    assert sum(map(len, rows["counts"].to_pylist())) < 4 * len(terms)
+
+
 def test_scores_of_very_long_copies_do_not_overflow():
     long = " ".join(f"w{n}" for n in range(30_000))
     texts = [long, long, *(prose(n, 10) for n in range(20))]

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from gradfree.llm import jobs, workspace
 from gradfree.llm.arrays import scramble
-from gradfree.llm.bidding import Bidding
+from gradfree.llm.bidding import Bidding, _granted
 from gradfree.llm.packing import assemble_sequences, pack_documents
 from gradfree.llm.tokens import tokenizer_file
 from tests.llm.support import PlainBm25, documents, prose
@@ -157,6 +157,27 @@ def test_more_shards_make_no_more_rows_for_a_seed(spark, monkeypatch):
         assert 0 < made.value == stopped.value.args[0]
 
 
+def test_a_later_auction_ranks_only_the_bids_that_are_still_open(spark, monkeypatch):
+    auctions = []
+
+    def stop_at_the_second_auction(bids, *others):
+        granted = _granted(bids, *others)
+        auctions.append((bids.collect(), granted.collect()))
+        if len(auctions) == 2:
+            raise InterruptedError
+        return granted
+
+    monkeypatch.setattr("gradfree.llm.bidding._granted", stop_at_the_second_auction)
+    rows = [(n, prose(n, 20 + n % 30)) for n in range(120)]
+    with pytest.raises(InterruptedError):
+        pack(spark, rows, window=400, bidding=Bidding(shard_load=20_000))
+    (first, granted), (second, _) = auctions
+    gone = sum((Counter({g.seed: g.length, g.row_id: g.length}) for g in granted), Counter())
+    left = {(b.seed, b.row_id, b.room - gone[b.seed], b.tokens - gone[b.row_id]) for b in first}
+    still_open = {bid for bid in left if min(bid[2:]) > 0}
+    assert still_open and {(b.seed, b.row_id, b.room, b.tokens) for b in second} == still_open
+
+
 def test_a_seed_fills_its_window_with_its_own_topic(spark):
     topics = ["apple pear plum fruit", "train rail track station", "moon star comet orbit"]
     pieces = pack(spark, [(n, f"the {topics[n % 3]}") for n in range(24)], window=24).collect()
